@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 # A year in which every day of the calendar exists, for times whose own year isn't known yet.
 LEAP_YEAR = 2000
 
+EPOCH = datetime(1970, 1, 1)
+ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -103,7 +106,17 @@ def latest_occurrence(timestamp: Column, limit: Column) -> Column:
 
 
 def between_zones(timestamp: Column, source: str, target: str) -> Column:
-    """A wall-clock time of one zone as the wall-clock time of another."""
+    """A wall-clock time of one zone as the wall-clock time of another.
+
+    ``convert_timezone`` would do, but looks both zones up again for every row.
+    """
     if source == target:
         return timestamp
-    return F.convert_timezone(F.lit(source), F.lit(target), timestamp)
+    seconds = seconds_between(moment(EPOCH), timestamp)
+    moved = F.from_utc_timestamp(F.to_utc_timestamp(F.timestamp_seconds(seconds), source), target)
+    return timestamp + (F.unix_seconds(moved) - seconds) * timedelta(seconds=1)
+
+
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """A timestamp with a zone as the tables hold it."""
+    return moment(EPOCH) + F.unix_micros(instant) * timedelta(microseconds=1)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from natledger.functions.measures import total
+from natledger.session import checkpoint
 from natledger.sources.filesystem import Folder
 from natledger.store import Store, Table, append
 from natledger.store.tables import LOG_LINES
@@ -58,27 +60,53 @@ class Backups:
 
 
 def compare_stores(source: Store, copy: Store) -> DataFrame:
-    """For each table: the copy's rows and null cells, and the rows that only one side has."""
-    reports = (_compare(table, source.read(table), copy.read(table)) for table in source.tables())
-    return reduce(DataFrame.unionByName, reports)
+    """For each table: the copy's rows and null cells, and the rows that only one side has.
+
+    Each side is first reduced to a checksum, which needs no shuffle. Rows are matched one by one
+    only in a table whose checksums disagree.
+    """
+    sides = {table: _side_by_side(table, source, copy) for table in source.tables()}
+    totals = checkpoint(reduce(DataFrame.unionByName, map(_totals, sides, sides.values())))
+    damaged = {row.table_name for row in totals.where("checksum_difference != 0").collect()}
+    differing = [
+        F.when(F.col("table_name") == table.name, _unmatched_rows(table, rows))
+        for table, rows in sides.items()
+        if table.name in damaged
+    ]
+    report = totals.withColumn("differing_rows", F.coalesce(*differing, F.lit(0).cast("long")))
+    return report.drop("checksum_difference")
+
+
+def _side_by_side(table: Table, source: Store, copy: Store) -> DataFrame:
+    """The rows of both sides, with a ``sign`` of 1 for the copy's and -1 for the source's."""
+    originals = source.read(table).withColumn("sign", F.lit(-1))
+    return originals.unionByName(copy.read(table).withColumn("sign", F.lit(1)))
+
+
+def _totals(table: Table, rows: DataFrame) -> DataFrame:
+    # The hash skips nulls, so their places are hashed as well.
+    nulls = [F.isnull(name).cast("int") for name in table.columns]
+    checksum = F.xxhash64(*_comparable(table), *nulls).cast("decimal(20,0)")
+    in_copy = F.col("sign") > 0
+    return rows.agg(
+        F.lit(table.name).alias("table_name"),
+        F.count_if(in_copy).alias("row_count"),
+        total(F.when(in_copy, sum(nulls))).alias("null_cells"),
+        total(F.when(in_copy, checksum).otherwise(-checksum)).alias("checksum_difference"),
+    )
 
 
-def _compare(table: Table, source: DataFrame, copy: DataFrame) -> DataFrame:
-    sides = source.withColumn("is_copy", F.lit(False)).unionByName(
-        copy.withColumn("is_copy", F.lit(True))
-    )
-    in_copy, in_source = F.col("in_copy"), F.col("in_source")
-    nulls = sum(F.isnull(name).cast("int") for name in table.columns)
-    return (
-        sides.groupBy(*table.columns)
-        .agg(F.count_if("is_copy").alias("in_copy"), F.count_if(~F.col("is_copy")).alias("in_source"))
-        .agg(
-            F.lit(table.name).alias("table_name"),
-            total(in_copy).alias("row_count"),
-            total(in_copy * nulls).alias("null_cells"),
-            total(F.abs(in_copy - in_source)).alias("differing_rows"),
-        )
-    )
+def _unmatched_rows(table: Table, rows: DataFrame) -> Column:
+    balances = rows.groupBy(*_comparable(table)).agg(F.sum("sign").alias("balance"))
+    return balances.agg(total(F.abs("balance"))).scalar()
+
+
+def _comparable(table: Table) -> list[Column]:
+    """A table's columns, with maps as sorted entries, since maps can't be hashed or grouped."""
+    return [
+        F.array_sort(F.map_entries(f.name)) if isinstance(f.dataType, MapType) else F.col(f.name)
+        for f in table.fields
+    ]
 
 
 def _copy(source: Store, target: Store, extra: dict[Table, DataFrame]) -> None:

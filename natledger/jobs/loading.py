@@ -1,6 +1,6 @@
 """The loaders: raw lines become connections, hotspots, users and the other outputs.
 
-A batch is parsed once and checkpointed. Everything derived from it, and the manifest entries that
+A batch is parsed once and staged. Everything derived from it, and the manifest entries that
 mark its lines as read, goes into a single commit, so each line counts exactly once however often
 its file is submitted and wherever a run stops.
 """
@@ -28,8 +28,8 @@ from natledger.operators.parsing import (
     rejected_lines,
 )
 from natledger.operators.users import tally_users, updated_devices, updated_users
-from natledger.session import checkpoint
-from natledger.sources.log_files import LogFiles, LogTree, number_lines
+from natledger.session import Materializer, checkpoint, staging_area
+from natledger.sources.log_files import LogFiles, LogSource
 from natledger.store import Store, Write, append, replace, upsert
 from natledger.store.tables import (
     ALIASES,
@@ -53,11 +53,7 @@ def load_files(
 
 
 def load_source(
-    store: Store,
-    source: LogFiles | LogTree,
-    config: LoaderConfig,
-    now: datetime,
-    dry_run: bool = False,
+    store: Store, source: LogSource, config: LoaderConfig, now: datetime, dry_run: bool = False
 ) -> DataFrame:
     """Load what is new in the files that appeared, grew or were replaced since the last pass.
 
@@ -65,13 +61,15 @@ def load_source(
     every file would parse.
     """
     if dry_run:
-        return preview_lines(number_lines(source.scan()), config.line_format)
+        return preview_lines(source.lines(), config.line_format)
     pending = pending_files(source.listing(), store.read(MANIFEST))
     pending = number_rows(pending.orderBy("file_path"))
     for done in range(0, pending.count(), config.files_per_batch):
         files = pending.where(F.col("row_no").between(done + 1, done + config.files_per_batch))
-        paths = [row.file_path for row in files.select("file_path").collect()]
-        store.commit(*scanned_batch_writes(store, source.scan(paths), files, config, now))
+        with staging_area(store.spark) as stage:
+            judged = judge_scan(source, source.scan(files), config, stage)
+            unread = unread_lines(judged, files, config.hold_back_unfinished)
+            store.commit(*batch_writes(store, unread, files, config, now))
         store.compact()
     return _outcomes_at(store, now)
 
@@ -90,23 +88,33 @@ def load_table(
     pending = checkpoint(pending_files(files, store.read(MANIFEST)))
     if not pending.isEmpty():
         unread = unread_lines(lines, pending, config.hold_back_unfinished)
-        judged = number_rows(judge_lines(unread, config.line_format))
-        store.commit(*_batch_writes(store, judged, pending, config, now))
+        with staging_area(store.spark) as stage:
+            judged = number_rows(judge_lines(unread, config.line_format), materialize=stage)
+            store.commit(*batch_writes(store, judged, pending, config, now))
         store.compact()
     return _outcomes_at(store, now)
 
 
-def scanned_batch_writes(
-    store: Store, scanned: DataFrame, pending: DataFrame | None, config: LoaderConfig, now: datetime
+def judge_scan(
+    source: LogSource, scanned: DataFrame, config: LoaderConfig, stage: Materializer
+) -> DataFrame:
+    """Judge and number scanned lines in a single pass over their files."""
+    return source.number(judge_lines(scanned, config.line_format), stage)
+
+
+def batch_writes(
+    store: Store, judged: DataFrame, pending: DataFrame, config: LoaderConfig, now: datetime
 ) -> list[Write]:
-    """All that a batch of scanned files changes. Without ``pending``, the scan is the listing."""
-    judged = number_lines(judge_lines(scanned, config.line_format))
-    if pending is None:
-        files = judged.select("source_file", "file_mtime", "file_size").distinct()
-        listing = files.toDF("file_path", "mtime", "size_bytes")
-        pending = checkpoint(pending_files(listing, store.read(MANIFEST)))
-    unread = unread_lines(judged, pending, config.hold_back_unfinished)
-    return _batch_writes(store, unread, pending, config, now)
+    """All that the unread lines of some pending files change, once judged and numbered."""
+    judged, registry = _assign_hotspots(store, judged, config, now)
+    audit = checkpoint(audit_files(judged))
+    return [
+        *registry,
+        *_connection_writes(store, judged, config, now),
+        append(QUARANTINE, rejected_lines(judged)),
+        append(SYSTEM_LOG, file_events(audit, now)),
+        upsert(MANIFEST, manifest_entries(pending, audit)),
+    ]
 
 
 def quarantine_rejects(store: Store, lines: DataFrame, line_format: LineFormat) -> DataFrame:
@@ -162,20 +170,6 @@ def import_connections(store: Store, connections: DataFrame) -> None:
     store.commit(append(CONNECTIONS, rows))
 
 
-def _batch_writes(
-    store: Store, judged: DataFrame, pending: DataFrame, config: LoaderConfig, now: datetime
-) -> list[Write]:
-    judged, registry = _assign_hotspots(store, judged, config, now)
-    audit = checkpoint(audit_files(judged))
-    return [
-        *registry,
-        *_connection_writes(store, judged, config, now),
-        append(QUARANTINE, rejected_lines(judged)),
-        append(SYSTEM_LOG, file_events(audit, now)),
-        upsert(MANIFEST, manifest_entries(pending, audit)),
-    ]
-
-
 def _assign_hotspots(
     store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
 ) -> tuple[DataFrame, list[Write]]:

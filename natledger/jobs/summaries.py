@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from natledger.functions.times import day_of, month_of
 from natledger.operators.joins import touched_by
-from natledger.operators.periods import day_spans, whole_months, within_spans
+from natledger.operators.periods import near, spans_of, whole_months
 from natledger.operators.sketches import device_digests
 from natledger.operators.summaries import daily_summaries, monthly_summaries, with_summary_keys
 from natledger.session import checkpoint
@@ -55,11 +55,11 @@ def summary_refresh(store: Store, connections: DataFrame, changed: DataFrame) ->
         return []
     days = changed.select("hotspot_id", day_of("event_time").alias("event_time")).distinct()
     days = checkpoint(with_summary_keys(days))
-    spans = day_spans(days)
+    spans = spans_of(days)
     writes = []
     for table in tables:
         keys = _recountable(store, table, days).select(*table.key).distinct()
-        rows = within_spans(connections, whole_months(spans) if _is_monthly(table) else spans)
+        rows = near(connections, whole_months(spans) if _is_monthly(table) else spans)
         recounted = checkpoint(SUMMARIES[table](touched_by(with_summary_keys(rows), keys, table.key)))
         writes.append(upsert(table, recounted, keys.join(recounted, list(table.key), "left_anti")))
     return writes

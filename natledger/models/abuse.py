@@ -12,7 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natledger.functions.times import moment, slot_number
@@ -36,8 +36,8 @@ def device_features(connections: DataFrame) -> DataFrame:
     tests = {**{name: uses(name) for name in SERVICE_PORTS}, "high": uses_high_port(), "udp": is_udp()}
     bursts = connections.groupBy("src_mac", slot_number("event_time", BURST_SECONDS)).agg(
         F.count("*").alias("connections"),
-        F.count_distinct("dst_ip").alias("addresses"),
-        F.count_distinct("dst_port").alias("ports"),
+        _variety("dst_ip").alias("addresses"),
+        _variety("dst_port").alias("ports"),
         *(F.count_if(test).alias(kind) for kind, test in tests.items()),
     )
     return bursts.groupBy(F.col("src_mac").alias("mac_address")).agg(
@@ -101,3 +101,12 @@ def classify_devices(
     scored = score(devices, model)
     write_export(held_out_quality(scored), f"{folder}/quality", "json")
     return scored.select("mac_address", "label_use", "connection_count", "abuse_score")
+
+
+def _variety(column: str) -> Column:
+    """How many of 64 hash buckets a group's values fill: a distinct count that levels off.
+
+    That tells a scan from browsing just as well as the exact count, and needs no extra shuffle.
+    """
+    bucket = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(column), 64))
+    return F.bit_count(F.bit_or(bucket))

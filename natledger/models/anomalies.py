@@ -20,6 +20,8 @@ from natledger.session import checkpoint
 HOUR = ["hotspot_id", "day", "hour"]
 LEVEL_RADIUS_DAYS = 14
 HOURS_PER_WEEK = 168
+# In learning what is normal, no hour counts for more than this quantile of the busy ones.
+ORDINARY_HOURS = 0.99
 # The connections at which a hotspot's own weekly rhythm weighs as much as the network's.
 RHYTHM_EVIDENCE = 10_000
 # An hour without traffic is normal, and gets no row, unless this many connections were expected.
@@ -46,7 +48,7 @@ def score_hours(connections: DataFrame) -> DataFrame:
     volume, mix = (F.col(name) / F.col(f"{name}_scale") for name in ("volume", "mix"))
     return deviations.join(scales, "hotspot_id").select(
         "hotspot_id",
-        (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hour")).alias("hour_start"),
+        _hour_start().alias("hour_start"),
         seen,
         expected,
         volume.alias("volume_score"),
@@ -92,14 +94,23 @@ def _mix_deviations(services: DataFrame) -> DataFrame:
 
 def _with_expected_volume(hours: DataFrame) -> DataFrame:
     """The busy hours and the notable silent ones, with their ``expected_connections``."""
-    rhythm = checkpoint(_weekly_rhythm(hours))
+    limits = hours.groupBy("hotspot_id").agg(
+        F.percentile("connection_count", ORDINARY_HOURS).alias("ceiling"),
+        F.min(_hour_start()).alias("first_hour"),
+        F.max(_hour_start()).alias("last_hour"),
+    )
+    ordinary = hours.join(limits, "hotspot_id").withColumn(
+        "connection_count", F.least("connection_count", "ceiling")
+    )
+    rhythm = checkpoint(_weekly_rhythm(ordinary))
     peaks = rhythm.groupBy("hotspot_id").agg(F.max("share").alias("peak_share"))
     silence_matters = F.col("weekly_level") * F.col("peak_share") >= NOTABLE_SILENCE
     all_hours = F.sequence(F.lit(0), F.lit(23))
     return (
-        _weekly_levels(hours)
-        .join(peaks, "hotspot_id")
+        _weekly_levels(ordinary)
+        .join(peaks.join(limits, "hotspot_id"), "hotspot_id")
         .withColumn("hour", F.explode(F.when(silence_matters, all_hours).otherwise(F.col("busy"))))
+        .where(_hour_start().between(F.col("first_hour"), F.col("last_hour")))
         .withColumn("hour_of_week", _hour_of_week())
         .join(rhythm, ["hotspot_id", "hour_of_week"])
         .select(*HOUR, (F.col("weekly_level") * F.col("share")).alias("expected_connections"))
@@ -142,6 +153,10 @@ def _weekly_rhythm(hours: DataFrame) -> DataFrame:
     return own.join(network, "hour_of_week").select("hotspot_id", "hour_of_week", share.alias("share"))
 
 
+def _hour_start() -> Column:
+    return F.col("day").cast("timestamp_ntz") + F.make_dt_interval(hours="hour")
+
+
 def _hour_of_week() -> Column:
     return F.weekday("day") * 24 + F.col("hour")
 

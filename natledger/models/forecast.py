@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from natledger.functions.measures import or_zero
+from natledger.functions.measures import or_zero, total
 from natledger.functions.times import day_of
 from natledger.operators.periods import on_days
 from natledger.session import checkpoint
@@ -43,12 +43,12 @@ def forecast_traffic(connections: DataFrame, start: date, days: int = 14) -> Dat
     return (
         trends.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("weekday", F.pmod("day", 7))
-        .join(factors, ["hotspot_id", "weekday"], "left")
+        .join(factors, ["hotspot_id", "weekday"])
         .join(daily, ["hotspot_id", "day"], "left")
         .select(
             "hotspot_id",
             F.date_add(F.lit(start), "day").alias("forecast_date"),
-            (level * F.coalesce("factor", F.lit(1.0))).alias("predicted_connections"),
+            (level * F.col("factor")).alias("predicted_connections"),
             or_zero("count").alias("actual_connections"),
         )
     )
@@ -70,11 +70,18 @@ def _recent_history(past: DataFrame) -> DataFrame:
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
-    """How each weekday compares with a hotspot's average day."""
+    """How each weekday compares with a straight line through a hotspot's history."""
+    hotspot = Window.partitionBy("hotspot_id")
+    from_middle = F.col("day") - F.avg("day").over(hotspot)
+    rise = or_zero(F.regr_slope("count", "day").over(hotspot)) * from_middle
+    line = F.greatest(F.avg("count").over(hotspot) + rise, F.lit(0.0))
+    weekday = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")
+    whole_weeks = history.where(F.col("day") == -1).select("hotspot_id", weekday)
     weekdays = (
-        history.withColumn("average", F.avg("count").over(Window.partitionBy("hotspot_id")))
+        history.withColumn("line", line)
+        .unionByName(whole_weeks, allowMissingColumns=True)
         .groupBy("hotspot_id", "weekday")
-        .agg(F.sum("count").alias("seen"), F.sum("average").alias("flat"))
+        .agg(total("count").alias("seen"), total("line").alias("flat"))
     )
     network = weekdays.groupBy("weekday").agg(
         ((F.sum("seen") + 1) / (F.sum("flat") + 1)).alias("usual")

@@ -27,10 +27,10 @@ def service_shares(connections: DataFrame) -> DataFrame:
 def segment_devices(connections: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each device's shares and ``segment``. Devices with equal shares train as one heavy point."""
     devices = checkpoint(service_shares(connections))
-    if devices.isEmpty():
+    profiles = checkpoint(devices.groupBy(*SHARES).count())
+    if len(profiles.take(2)) < 2:
         return devices.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    profiles = checkpoint(devices.groupBy(*SHARES).count())
     clustering = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
     model = clustering.fit(vectors.transform(profiles))
     return model.transform(vectors.transform(devices)).drop("features")

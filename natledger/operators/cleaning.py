@@ -80,7 +80,9 @@ def refill(connections: DataFrame, line_format: LineFormat) -> DataFrame:
     Stored values always win. Every row keeps its id and its place, so nothing is shuffled.
     """
     line = F.when(is_incomplete(), F.col("raw_line"))
-    lines = connections.select(F.struct("*").alias("stored"), line.alias("line_text"))
+    lines = connections.select(
+        F.struct("*").alias("stored"), line.alias("line_text"), F.col("event_time").alias("file_mtime")
+    )
     is_usable = F.col("verdict") == ACCEPTED
 
     def value(name: str) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natledger.functions.times import moment, second_text
+from natledger.functions.times import ISO_MICROSECONDS, moment, second_text, slot_number
 from natledger.store.tables import CONNECTION_COLUMNS, SEARCH_DOCUMENTS
 
 CACHE_KEY_PREFIX = "connection"
@@ -30,21 +30,18 @@ def cache_entries(
 ) -> DataFrame:
     """The cache at ``now``: for each device and second, the last connection stored lately."""
     stored = F.col("created_at")
-    second = F.translate(second_text("event_time"), "-: ", "")
-    key = F.concat_ws(":", F.lit(CACHE_KEY_PREFIX), "src_mac", second)
+    second = F.translate(second_text("winner.event_time"), "-: ", "")
     winner = F.max_by(F.struct(*CONNECTION_COLUMNS), F.struct("created_at", "id"))
     return (
         connections.where((stored > moment(now - lifetime)) & (stored <= moment(now)))
-        .groupBy(key.alias("cache_key"))
+        .groupBy(slot_number("event_time", 1), "src_mac")
         .agg(winner.alias("winner"))
         .select(
-            "cache_key",
+            F.concat_ws(":", F.lit(CACHE_KEY_PREFIX), "src_mac", second).alias("cache_key"),
             F.col("winner.id").alias("connection_id"),
             "winner.dst_ip",
             "winner.packet_size",
             (F.col("winner.created_at") + lifetime).alias("expires_at"),
-            F.to_json("winner", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}).alias(
-                "record"
-            ),
+            F.to_json("winner", {"timestampNTZFormat": ISO_MICROSECONDS}).alias("record"),
         )
     )

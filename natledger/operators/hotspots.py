@@ -24,11 +24,14 @@ def hotspot_ids(hotspots: DataFrame) -> DataFrame:
     return hotspots.select(F.col("id").alias("hotspot_id"))
 
 
+def is_hotspot(hotspot: int | str) -> Column:
+    """Whether a row of the registry has an id or an exact name."""
+    return F.col("name" if isinstance(hotspot, str) else "id") == hotspot
+
+
 def select_hotspot(hotspots: DataFrame, hotspot: int | str | None) -> DataFrame:
     """The hotspot with an id or an exact name, or all of them for ``None``."""
-    if hotspot is None:
-        return hotspots
-    return hotspots.where(F.col("name" if isinstance(hotspot, str) else "id") == hotspot)
+    return hotspots if hotspot is None else hotspots.where(is_hotspot(hotspot))
 
 
 def with_hotspot_name(rows: DataFrame, hotspots: DataFrame, how: str = "inner") -> DataFrame:

@@ -6,17 +6,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.measures import or_zero
 from natledger.functions.network import protocol_family
-from natledger.functions.times import end_of, moment, start_of
+from natledger.functions.times import day_of, end_of, moment, start_of
 from natledger.operators.hotspots import select_hotspot, with_hotspot_name
 from natledger.operators.joins import touched_by
-from natledger.operators.ordering import Order, number_rows, top_per_group, top_rows
+from natledger.operators.ordering import Order, number_rows, top_rows
+from natledger.operators.paging import Selection, check_page, newest_first, newest_pages
 from natledger.operators.periods import during, on_days
 from natledger.operators.statistics import row_count
 from natledger.operators.users import USER_KEY
@@ -38,6 +39,17 @@ class ConnectionPage:
     day: date | None = None
     hotspot: int | str | None = None
 
+    def condition(self) -> Column:
+        """The filters as a test on connections that have their ``hotspot_name``."""
+        wanted = [
+            (F.col("src_ip"), self.src_ip),
+            (protocol_family("protocol"), self.protocol and self.protocol.upper()),
+            (day_of("event_time"), self.day),
+            (F.col("hotspot_name" if isinstance(self.hotspot, str) else "hotspot_id"), self.hotspot),
+        ]
+        tests = (column == value for column, value in wanted if value is not None)
+        return reduce(and_, tests, F.lit(True))
+
 
 @dataclass(frozen=True)
 class UserPage:
@@ -49,10 +61,6 @@ class UserPage:
     hotspot: int | str | None = None
 
 
-def newest_first() -> Order:
-    return [F.desc("event_time"), F.desc("id")]
-
-
 def last_seen_first() -> Order:
     return [F.desc("last_seen"), "mac_address", F.asc_nulls_first("hotspot_id"), "id"]
 
@@ -108,7 +116,7 @@ def filter_connections(
 def search_connections(
     connections: DataFrame, hotspots: DataFrame, terms: Sequence[str], limit: int = 100
 ) -> DataFrame:
-    """The latest connections that contain each term, in any case, found in one scan.
+    """The latest connections that contain each term, in any case.
 
     In a term, ``%`` stands for any text and ``_`` for one character.
     """
@@ -117,10 +125,8 @@ def search_connections(
         raise ValueError("a search needs a term that isn't empty")
     named = with_hotspot_name(connections.select(*CONNECTION_COLUMNS), hotspots)
     lowered = named.withColumns({f"lower_{name}": F.lower(name) for name in SEARCHED_COLUMNS})
-    found = F.array(*(F.when(_contains(term), term) for term in terms))
-    hits = lowered.select(F.explode(found).alias("term"), *named.columns).where("term IS NOT NULL")
-    latest = top_per_group(hits, ["term"], newest_first(), limit)
-    return latest.select("term", "row_no", *named.columns)
+    hits = newest_pages(lowered, {term: Selection(_contains(term)) for term in terms}, limit)
+    return hits.select(F.col("request").alias("term"), "row_no", *named.columns)
 
 
 def browse_connections(
@@ -130,18 +136,13 @@ def browse_connections(
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """The page of connections that each named request asks for, newest first."""
-    pages = []
-    for name, request in requests.items():
-        rows = on_days(connections, request.day, request.day)
-        if request.src_ip is not None:
-            rows = rows.where(F.col("src_ip") == request.src_ip)
-        if request.protocol is not None:
-            rows = rows.where(protocol_family("protocol") == F.upper(F.lit(request.protocol)))
-        rows = with_hotspot_name(rows, select_hotspot(hotspots, request.hotspot))
-        pages.append(_page(rows, newest_first(), name, request.page, page_size))
+    selections = {name: Selection(each.condition(), each.page) for name, each in requests.items()}
+    if all(days := [request.day for request in requests.values()]):
+        connections = on_days(connections, min(days), max(days))
+    pages = newest_pages(with_hotspot_name(connections, hotspots), selections, page_size)
     state = F.when(F.col("connection_state") == "new", "new").otherwise("active")
     columns = ["id", "event_time", "hotspot_name", "src_ip", "src_mac", "dst_ip", "protocol"]
-    return reduce(DataFrame.unionByName, pages).select(
+    return pages.select(
         "request", "row_no", "total_pages", *columns, "dst_port", state.alias("state_label")
     )
 
@@ -197,8 +198,7 @@ def _matching_users(users: DataFrame, hotspots: DataFrame, request: UserPage) ->
 
 
 def _page(rows: DataFrame, order: Order, request: str, page: int, size: int) -> DataFrame:
-    if page < 1 or size < 1:
-        raise ValueError("pages start at 1 and hold at least one row")
+    check_page(page, size)
     return top_rows(rows, order, size, skip=(page - 1) * size).withColumns(
         {"request": F.lit(request), "total_pages": F.ceil(row_count(rows) / size)}
     )

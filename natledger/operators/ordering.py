@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from natledger.functions.measures import or_zero
 from natledger.functions.times import day_of, slot_number
 from natledger.operators.joins import join_null_safe
-from natledger.session import checkpoint
+from natledger.session import Materializer, checkpoint
 
 Order = Sequence[Column | str]
 
@@ -32,13 +32,15 @@ ID_BLOCK_BITS = 15
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, name: str = "row_no", after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str = "row_no", after: int = 0, materialize: Materializer = checkpoint
+) -> DataFrame:
     """Number the rows in their present order, without gaps, from ``after`` + 1.
 
-    The rows are checkpointed first, so a retried task gives every row the same number again. Only
+    The rows are materialised first, so a retried task gives every row the same number again. Only
     one count per partition leaves the executors.
     """
-    rows = checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))
+    rows = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(rows.groupBy(partition).count().collect())
     firsts = [after + 1]
@@ -147,8 +149,8 @@ def runs(events: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Gives the keys, ``run_no``, the value, ``first_time``, ``last_time``, ``row_count`` and
     ``next_time``, when the following run starts.
     """
-    pieces = _runs_within_slices(events, keys, value)
-    ends = pieces.groupBy(*keys, *SLICE).agg(
+    pieces = checkpoint(_runs_within_slices(events, keys, value))
+    ends = pieces.groupBy(*SLICE, *keys).agg(
         F.min_by(value, "piece_no").alias("first_value"),
         F.max_by(value, "piece_no").alias("last_value"),
         F.count("*").alias("pieces"),
@@ -224,7 +226,7 @@ def _runs_within_slices(events: DataFrame, keys: Sequence[str], value: str) -> D
 
 
 def _within_slice(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, *SLICE).orderBy("event_time", "id")
+    return Window.partitionBy(*SLICE, *keys).orderBy("event_time", "id")
 
 
 def _earlier_slices(keys: Sequence[str]) -> WindowSpec:

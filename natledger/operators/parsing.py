@@ -116,10 +116,9 @@ def judge_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     month, day, clock, out, state, mac, protocol, endpoints, size, origin = _items("parts", 10)
     rows = rows.withColumn("ends", _computed_once(F.regexp_extract(endpoints, _ENDPOINTS, 0)))
     source, destination = (F.substring_index("ends", "->", side) for side in (1, -1))
-    local_time = _local_time(month, day, clock, line_format)
-    rows = rows.withColumns(
+    rows = _with_local_time(rows, month, day, clock, line_format).withColumns(
         {
-            "event_time": between_zones(local_time, line_format.zone, "UTC"),
+            "event_time": between_zones(F.col("local_time"), line_format.zone, "UTC"),
             "hotspot_name": F.substring_index(origin, " ", 1),
             "in_interface": F.substring_index(origin, " ", -1),
             "out_interface": out,
@@ -133,7 +132,8 @@ def judge_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
             "packet_size": size.try_cast("int"),
         }
     )
-    return rows.withColumn("verdict", _computed_once(_verdict())).drop("line_text", "parts", "ends")
+    judged = rows.withColumn("verdict", _computed_once(_verdict()))
+    return judged.drop("line_text", "parts", "ends", "local_time")
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
@@ -175,9 +175,9 @@ def date_lines(lines: DataFrame, listing: DataFrame, zone: str, now: datetime) -
     rows = lines.join(changed, "source_file", "left")
     rows = rows.withColumn("file_mtime", F.coalesce("mtime", moment(now)))
     rows = _with_match(rows, "parts", "line_text", rf"\s*{_TIME}\S", ("$1", "$2", "$3"))
-    local_time = _local_time(*_items("parts", 3), LineFormat(zone=zone))
     return (
-        rows.withColumn("local_time", _computed_once(local_time))
+        _with_local_time(rows, *_items("parts", 3), LineFormat(zone=zone))
+        .withColumn("local_time", _computed_once(F.col("local_time")))
         .where(F.col("local_time").isNotNull())
         .select(
             *LINE_KEY,
@@ -210,11 +210,15 @@ def _items(array: str, count: int) -> list[Column]:
     return [column[index] for index in range(count)]
 
 
-def _local_time(month: Column, day: Column, clock: Column, line_format: LineFormat) -> Column:
-    if line_format.year is not None:
-        return syslog_time(line_format.year, month, day, clock)
+def _with_local_time(
+    rows: DataFrame, month: Column, day: Column, clock: Column, line_format: LineFormat
+) -> DataFrame:
+    rows = rows.withColumn("local_time", syslog_time(line_format.year or LEAP_YEAR, month, day, clock))
+    if line_format.year:
+        return rows
     limit = between_zones(F.col("file_mtime") + CLOCK_TOLERANCE, "UTC", line_format.zone)
-    return latest_occurrence(syslog_time(LEAP_YEAR, month, day, clock), limit)
+    dated = latest_occurrence(F.col("local_time"), F.col("limit"))
+    return rows.withColumn("limit", limit).withColumn("local_time", dated).drop("limit")
 
 
 def _verdict() -> Column:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Iterable
 from datetime import date, datetime
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +23,11 @@ from natledger.functions.times import (
 )
 from natledger.store.tables import MONTH
 
+# Two times or two dates within one month.
+Span = tuple[date, date]
+
+MAX_GAPS = 7
+
 
 def during(
     rows: DataFrame,
@@ -43,31 +51,37 @@ def on_days(rows: DataFrame, first: date | None = None, last: date | None = None
     return during(rows, first and start_of(first), last and end_of(last))
 
 
-def day_spans(rows: DataFrame, time: ColumnOrName = "event_time") -> list[tuple[date, date]]:
-    """The first and last day that ``rows`` touch in each month: at most one pair per month."""
-    spans = rows.groupBy(month_of(time)).agg(F.min(day_of(time)), F.max(day_of(time)))
-    return sorted((first, last) for _, first, last in spans.collect())
+def spans_of(rows: DataFrame, time: ColumnOrName = "event_time") -> list[Span]:
+    """The earliest and latest time, or date, of ``rows`` on each day that they touch."""
+    extremes = rows.groupBy(day_of(time).alias("day")).agg(F.min(time), F.max(time))
+    return [(first, last) for _, first, last in extremes.collect()]
 
 
-def whole_months(spans: list[tuple[date, date]]) -> list[tuple[date, date]]:
-    """``day_spans`` widened to their months."""
-    return [
-        (first.replace(day=1), last.replace(day=monthrange(last.year, last.month)[1]))
-        for first, last in spans
-    ]
+def whole_months(spans: Iterable[Span]) -> list[Span]:
+    months = {(first.year, first.month) for first, _ in spans}
+    return [(date(*month, 1), date(*month, monthrange(*month)[1])) for month in months]
 
 
-def within_spans(
-    rows: DataFrame, spans: list[tuple[date, date]], column: str = "event_time"
-) -> DataFrame:
-    """The rows on the days that ``day_spans`` found."""
+def near(rows: DataFrame, spans: Iterable[Span], column: str = "event_time") -> DataFrame:
+    """At least the rows within some spans, in which a date stands for its whole day.
+
+    Only the widest gaps between the spans are cut out, which keeps the filter cheap.
+    """
+    ranges = sorted(
+        (first, last) if isinstance(first, datetime) else (start_of(first), end_of(last))
+        for first, last in set(spans)
+    )
+    if not ranges:
+        return rows.limit(0)
+    if MONTH in rows.columns:
+        rows = rows.where(F.col(MONTH).isin(sorted({label_of(first) for first, _ in ranges})))
+    gaps = [(before[1], after[0]) for before, after in pairwise(ranges)]
+    widest = sorted(nlargest(MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
     kind = rows.schema[column].dataType.simpleString()
-    tests = []
-    for first, last in spans:
-        bounds = (f"CAST('{bound}' AS {kind})" for bound in (start_of(first), end_of(last)))
-        month = f"{MONTH} = '{label_of(first)}' AND " if MONTH in rows.columns else ""
-        tests.append(f"({month}{column} BETWEEN {' AND '.join(bounds)})")
-    return rows.where(" OR ".join(tests) or "false")
+    edges = (ranges[0][0], *chain.from_iterable(widest), ranges[-1][1])
+    bounds = [f"CAST('{edge}' AS {kind})" for edge in edges]
+    tests = (f"{column} BETWEEN {low} AND {high}" for low, high in zip(bounds[::2], bounds[1::2]))
+    return rows.where(" OR ".join(tests))
 
 
 def months_of(rows: DataFrame, time: str = "event_time") -> set[str]:

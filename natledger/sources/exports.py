@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from natledger.functions.times import ISO_MICROSECONDS
 from natledger.sources.filesystem import escape_glob
 
-_TIMES = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+_TIMES = {"timestampNTZFormat": ISO_MICROSECONDS, "timestampFormat": f"{ISO_MICROSECONDS}XXX"}
 FORMAT_OPTIONS = {
     # RFC 4180 quoting. A null is an empty field, and an empty string is a pair of quotes.
     "csv": {
@@ -21,6 +19,7 @@ FORMAT_OPTIONS = {
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 class Folder:
@@ -56,5 +58,15 @@ class Folder:
         self._fs.delete(draft, False)
         return False
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Make a uniquely named subfolder, and remove it again on leaving."""
+        own = self._child(f"scratch-{uuid.uuid4().hex}")
+        self._fs.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._fs.delete(own, True)
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

@@ -5,46 +5,122 @@ Spark's listings leave out empty files and files whose names start with ``_`` or
 
 from __future__ import annotations
 
+import copy
+import re
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.measures import or_zero
 from natledger.functions.text import drop_undecodable_bytes, strip
+from natledger.functions.times import utc_wall_clock
 from natledger.operators.files import folder_name, is_watched
 from natledger.operators.joins import lookup_table
 from natledger.operators.ordering import number_rows
+from natledger.session import Materializer, checkpoint, with_settings
 from natledger.sources.filesystem import Folder, escape_glob
-from natledger.store.tables import LOG_FILES
 
-SCAN_SCHEMA = (
-    "source_file STRING, file_mtime TIMESTAMP_NTZ, file_size BIGINT, block_start BIGINT, "
-    "line_bytes INT, line_text STRING"
-)
+# Spark's defaults suit large columnar files. Log files are many and small, and costly per byte.
+READER_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.files.maxPartitionBytes": "64m",
+}
 BYTE_ORDER_MARK_BYTES = 3
 COMPRESSED_FILE = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-class LogFiles:
-    """Files named one by one, by folder or by glob pattern. Each is known by its full path."""
+class LogSource(ABC):
+    """A set of log files, each known by a name that stays the same from pass to pass."""
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
-        self.spark = spark
-        self.paths = [str(path) for path in paths]
+    def __init__(self, spark: SparkSession) -> None:
+        listing_tasks = str(spark.sparkContext.defaultParallelism)
+        self.spark = with_settings(
+            spark,
+            {
+                **READER_SETTINGS,
+                "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+            },
+        )
 
     def listing(self) -> DataFrame:
-        return _list_files(self.spark, self.paths, _full_path())
+        """The name, size and last change of each file."""
+        found = self.spark.read.load(self._paths(), "binaryFile", recursiveFileLookup=True)
+        files = found.select(
+            self._name_of(F.col("path")).alias("file_path"),
+            F.lit(False).alias("is_dir"),
+            F.col("length").alias("size_bytes"),
+            utc_wall_clock("modificationTime").alias("mtime"),
+        )
+        return files.where(self._is_wanted("file_path")).distinct()
+
+    def scan(self, files: DataFrame | None = None) -> DataFrame:
+        """The lines, not yet numbered, of the whole listing or of a part of it."""
+        # Spark plans every file scan from a list of paths.
+        names = (self.listing() if files is None else files).select("file_path").collect()
+        paths = [escape_glob(self._path_of(name)) for (name,) in names]
+        return _scanned_lines(self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
+
+    def number(self, scanned: DataFrame, materialize: Materializer = checkpoint) -> DataFrame:
+        """Add ``source_file``, ``line_no``, ``has_newline`` and a ``row_no`` unique across files.
+
+        Large files are read in blocks by many tasks. Only each block's line count is shuffled, and
+        the files are read just once, so it does no harm if they grow meanwhile. Transformations
+        may come between the scan and this step as long as they keep every line in its place.
+        """
+        lines = number_rows(scanned, materialize=materialize)
+        blocks = (
+            _block_offsets(lines)
+            .withColumn("source_file", self._name_of(_decoded("file_uri")))
+            .where(self._is_wanted("source_file"))
+        )
+        return (
+            lines.join(lookup_table(blocks), ["file_uri", "block_start"])
+            .withColumn("line_no", F.col("row_no") + F.col("shift"))
+            .withColumn("has_newline", ~F.col("line_no").eqNullSafe(F.col("open_line")))
+            .drop("file_uri", "block_start", "line_bytes", "shift", "open_line")
+        )
+
+    def lines(self) -> DataFrame:
+        """Every line of the listing's files, numbered."""
+        return self.number(self.scan())
+
+    def clean_lines(self) -> DataFrame:
+        """Every line that isn't blank, stripped, with its file, folder and place in the file."""
+        folder, text = folder_name("source_file"), strip("line_text")
+        return (
+            self.lines()
+            .select("source_file", folder.alias("source_dir"), "line_no", text.alias("line_text"))
+            .where(F.col("line_text") != "")
+        )
+
+    @abstractmethod
+    def _paths(self) -> list[str]:
+        """The glob patterns below which the files lie."""
+
+    def _is_wanted(self, name: str) -> Column:
+        return F.lit(True)
 
-    def scan(self, files: Sequence[str] | None = None) -> DataFrame:
-        """The lines, not yet numbered, of all files or of the given ones from the listing."""
-        paths = self.paths if files is None else [escape_glob(file) for file in files]
-        text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        return _scanned_lines(text, _full_path())
+    def _name_of(self, path: Column) -> Column:
+        return path
 
+    def _path_of(self, name: str) -> str:
+        return name
 
-class LogTree:
+
+class LogFiles(LogSource):
+    """Files given one by one, by folder or by glob pattern. Each is known by its full path."""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
+        super().__init__(spark)
+        self._patterns = [str(path) for path in paths]
+
+    def _paths(self) -> list[str]:
+        return self._patterns
+
+
+class LogTree(LogSource):
     """Roots with one folder per hotspot, whose ``root/folder/name.log`` files are watched.
 
     A file is known by that relative path, so a tree can move without being loaded again. A root
@@ -52,132 +128,67 @@ class LogTree:
     """
 
     def __init__(self, spark: SparkSession, roots: Sequence[str] | Mapping[str, str]) -> None:
-        self.spark = spark
+        super().__init__(spark)
+        self._watched_only = True
         if isinstance(roots, Mapping):
-            self.roots = {name: Folder(spark, path) for name, path in roots.items()}
+            self._roots = {name: Folder(spark, path) for name, path in roots.items()}
         else:
             folders = [Folder(spark, path) for path in roots]
-            self.roots = {folder.path.rpartition("/")[2]: folder for folder in folders}
-        if len(self.roots) < len(roots):
-            raise ValueError("several roots have the same last name; name them in a mapping")
-
-    def folders(self) -> DataFrame:
-        """The ``root/folder`` directories, empty ones too, in the shape of a listing."""
-        paths = [f"{name}/{each}" for name, root in self.roots.items() for each in root.subfolders()]
-        listed = F.explode(F.split(F.lit("\0".join(paths) or None).cast("string"), "\0"))
-        return self.spark.range(1, numPartitions=1).select(
-            listed.alias("file_path"),
-            F.lit(True).alias("is_dir"),
-            F.lit(0).cast("long").alias("size_bytes"),
-            F.lit(None).cast("timestamp_ntz").alias("mtime"),
-        )
+            self._roots = {folder.path.rpartition("/")[2]: folder for folder in folders}
+        if not roots or len(self._roots) < len(roots):
+            raise ValueError("a tree needs roots with distinct last names, or a mapping of names")
 
-    def files(self) -> DataFrame:
-        """All files at any depth."""
-        listings = [
-            _list_files(self.spark, [escape_glob(root.path)], _path_below(name, root))
-            for name, root in self.roots.items()
-            if root.exists()
-        ]
-        return self._union(listings, LOG_FILES.schema)
+    def all_files(self) -> LogTree:
+        """The same tree with its unwatched files too, such as rotated and archived ones."""
+        whole = copy.copy(self)
+        whole._watched_only = False
+        return whole
 
-    def listing(self) -> DataFrame:
-        """The watched files."""
-        return self.files().where(is_watched("file_path"))
-
-    def scan(self, files: Sequence[str] | None = None) -> DataFrame:
-        """The lines, not yet numbered, of all watched files or of the given ones."""
-        scans = []
-        for name, root in self.roots.items():
-            if files is None:
-                paths = [root.path] if root.exists() else []
-            else:
-                own = (file for file in files if file.startswith(f"{name}/"))
-                paths = [root.path + file.removeprefix(name) for file in own]
-            if paths:
-                reader = self.spark.read.options(lineSep="\n", recursiveFileLookup=True)
-                text = reader.text([escape_glob(path) for path in paths], pathGlobFilter="*.log")
-                scans.append(_scanned_lines(text, _path_below(name, root)))
-        return self._union(scans, SCAN_SCHEMA).where(is_watched("source_file"))
+    def folders(self) -> DataFrame:
+        """The ``root/folder`` directories, empty ones too, as ``file_path`` and ``is_dir``."""
+        roots = self._roots.items()
+        paths = "\0".join(f"{name}/{each}" for name, root in roots for each in root.subfolders())
+        listed = F.explode(F.split(F.lit(paths), "\0")).alias("file_path")
+        rows = self.spark.range(1, numPartitions=1).select(listed, F.lit(True).alias("is_dir"))
+        return rows.where(F.col("file_path") != "")
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """The lines of watched files as they appear, also under roots that appear later."""
-        streams = []
-        for name, root in self.roots.items():
-            reader = self.spark.readStream.options(
-                lineSep="\n",
-                recursiveFileLookup=True,
-                maxFilesPerTrigger=files_per_batch,
-                # Spark would otherwise ignore a file that arrives with a week-old date.
-                maxFileAge="36500d",
-            )
-            text = reader.text(f"{escape_glob(root.path)}/*", pathGlobFilter="*.log")
-            streams.append(_scanned_lines(text, _path_below(name, root)))
-        return reduce(DataFrame.unionByName, streams).where(is_watched("source_file"))
-
-    def _union(self, parts: list[DataFrame], schema: str) -> DataFrame:
-        return reduce(DataFrame.unionByName, parts, self.spark.createDataFrame([], schema).limit(0))
-
-
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``line_no``, ``has_newline`` and a ``row_no`` unique across files to scanned lines.
-
-    Large files are read in blocks by many tasks. Only each block's line count is shuffled, and the
-    files are read just once, so it does no harm if they grow meanwhile. Transformations may come
-    between the scan and this step as long as they keep every line in its place.
-    """
-    lines = number_rows(scanned)
-    blocks = lines.groupBy("source_file", "file_size", "block_start").agg(
-        F.min("row_no").alias("first_row"),
-        F.count("*").alias("lines"),
-        F.sum(F.col("line_bytes") + 1).alias("bytes"),
-    )
-    whole_file = Window.partitionBy("source_file")
-    earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    # The reader drops line feeds and a byte order mark, so only sizes show how a file ends.
-    unaccounted = F.col("file_size") - F.sum("bytes").over(whole_file)
-    is_open = ~unaccounted.isin(0, BYTE_ORDER_MARK_BYTES) & ~F.rlike(
-        "source_file", F.lit(COMPRESSED_FILE)
-    )
-    blocks = blocks.select(
-        "source_file",
-        "block_start",
-        (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_row")).alias("shift"),
-        F.when(is_open, F.sum("lines").over(whole_file)).alias("open_line"),
-    )
-    return (
-        lines.join(lookup_table(blocks), ["source_file", "block_start"])
-        .withColumn("line_no", F.col("row_no") + F.col("shift"))
-        .withColumn("has_newline", ~F.col("line_no").eqNullSafe(F.col("open_line")))
-        .drop("block_start", "line_bytes", "shift", "open_line")
-    )
+        """The lines, not yet numbered, of files as they appear, also under roots made later."""
+        uris = [re.match(r"(\w+:(?://[^/]*)?/)(.*)", root.path) for root in self._roots.values()]
+        if len({uri[1] for uri in uris}) > 1:
+            raise ValueError("the roots of one stream must lie on one file system")
+        any_root = uris[0][1] + "{" + ",".join(escape_glob(uri[2]) for uri in uris) + "}"
+        reader = self.spark.readStream.options(
+            lineSep="\n",
+            recursiveFileLookup=True,
+            maxFilesPerTrigger=files_per_batch,
+            # Spark would otherwise ignore a file that arrives with a week-old date.
+            maxFileAge="36500d",
+        )
+        return _scanned_lines(reader.text(f"{any_root}/*/*.log"))
 
+    def _paths(self) -> list[str]:
+        return [escape_glob(root.path) for root in self._roots.values() if root.exists()]
 
-def clean_lines(source: LogFiles | LogTree) -> DataFrame:
-    """Every line that isn't blank, stripped, with its file, folder and place in the file."""
-    lines = number_lines(source.scan().drop("file_mtime"))
-    return lines.select(
-        "source_file",
-        folder_name("source_file").alias("source_dir"),
-        "line_no",
-        strip("line_text").alias("line_text"),
-    ).where(F.col("line_text") != "")
+    def _is_wanted(self, name: str) -> Column:
+        return is_watched(name) if self._watched_only else F.lit(True)
 
+    def _name_of(self, path: Column) -> Column:
+        names = {root.path: name for name, root in self._roots.items()}
+        deepest_first = sorted(names, key=len, reverse=True)
+        root = F.regexp_extract(path, rf"\A({'|'.join(map(re.escape, deepest_first))})/", 1)
+        lookup = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
+        return F.concat(lookup[root], F.substr(path, F.length(root) + 1))
 
-def _list_files(spark: SparkSession, paths: list[str], name: Column) -> DataFrame:
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        name.alias("file_path"),
-        F.lit(False).alias("is_dir"),
-        F.col("length").alias("size_bytes"),
-        _file_mtime().alias("mtime"),
-    ).distinct()
+    def _path_of(self, name: str) -> str:
+        root, _, below = name.partition("/")
+        return f"{self._roots[root].path}/{below}"
 
 
-def _scanned_lines(text: DataFrame, name: Column) -> DataFrame:
+def _scanned_lines(text: DataFrame) -> DataFrame:
     return text.select(
-        name.alias("source_file"),
-        _file_mtime().alias("file_mtime"),
+        F.col("_metadata.file_path").alias("file_uri"),
+        utc_wall_clock("_metadata.file_modification_time").alias("file_mtime"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.octet_length("value").alias("line_bytes"),
@@ -185,17 +196,26 @@ def _scanned_lines(text: DataFrame, name: Column) -> DataFrame:
     )
 
 
-def _full_path() -> Column:
-    """The current file's path. Spark gives a URI, in which a plus sign isn't a space."""
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.when(uri.contains("%"), decoded).otherwise(uri)
-
-
-def _path_below(name: str, root: Folder) -> Column:
-    return F.concat(F.lit(name), F.substr(_full_path(), F.lit(len(root.path) + 1)))
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """Each block's ``shift`` from row to line numbers, and its file's unfinished ``open_line``."""
+    blocks = lines.groupBy("file_uri", "file_size", "block_start").agg(
+        F.min("row_no").alias("first_row"),
+        F.count("*").alias("lines"),
+        F.sum(F.col("line_bytes") + 1).alias("bytes"),
+    )
+    whole_file = Window.partitionBy("file_uri")
+    earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader drops line feeds and a byte order mark, so only sizes show how a file ends.
+    unaccounted = F.col("file_size") - F.sum("bytes").over(whole_file)
+    is_closed = unaccounted.isin(0, BYTE_ORDER_MARK_BYTES) | F.col("file_uri").rlike(COMPRESSED_FILE)
+    return blocks.select(
+        "file_uri",
+        "block_start",
+        (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_row")).alias("shift"),
+        F.when(~is_closed, F.sum("lines").over(whole_file)).alias("open_line"),
+    )
 
 
-def _file_mtime() -> Column:
-    since_epoch = F.unix_micros("_metadata.file_modification_time") * F.expr("INTERVAL 1 MICROSECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch
+def _decoded(uri: str) -> Column:
+    """A URI as a path. Unlike in a form, a plus sign isn't a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

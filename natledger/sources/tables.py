@@ -14,14 +14,20 @@ PARSE_BYTES_PER_TASK = 128 * 1024
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def parquet_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, str]:
+    """The paths of those tables that the folder holds as ``<table>.parquet``."""
+    folder, names = Folder(spark, data_dir), {table: f"{table.name}.parquet" for table in tables}
+    return {table: f"{folder.path}/{name}" for table, name in names.items() if folder.exists(name)}
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Some tables of a folder, read with their declared schemas; a store's as of one commit."""
-    paths = [_parquet_path(spark, data_dir, table) for table in tables]
-    store = None if all(paths) else Store(spark, data_dir)
+    paths = parquet_tables(spark, data_dir, *tables)
+    store = None if paths.keys() == set(tables) else Store(spark, data_dir)
     frames = []
-    for table, path in zip(tables, paths):
-        if path:
-            frames.append(spark.read.schema(table.schema).parquet(escape_glob(path)))
+    for table in tables:
+        if table in paths:
+            frames.append(spark.read.schema(table.schema).parquet(escape_glob(paths[table])))
         elif store.has(table):
             frames.append(store.read(table))
         else:
@@ -40,7 +46,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     is parsed where it lies, without a shuffle.
     """
     lines = read_table(spark, data_dir, LOG_LINES)
-    path = _parquet_path(spark, data_dir, LOG_LINES)
+    path = parquet_tables(spark, data_dir, LOG_LINES).get(LOG_LINES)
     size = Folder(spark, path).size() if path else 0
     tasks = min(spark.sparkContext.defaultParallelism, size // PARSE_BYTES_PER_TASK)
     splits = size // SMALLEST_SPLIT_BYTES + 1
@@ -55,14 +61,9 @@ def new_store(spark: SparkSession, data_dir: str, out_dir: str | None, *tables:
     store = Store(spark, out_dir or new_work_folder(spark, "store"))
     if store.version:
         raise FileExistsError(f"there is a store at {store.root} already")
-    paths = {table.name: _parquet_path(spark, data_dir, table) for table in tables}
-    store.create(*tables, attach={name: path for name, path in paths.items() if path})
-    stored = [table for table in tables if not paths[table.name]]
+    paths = parquet_tables(spark, data_dir, *tables)
+    store.create(*tables, attach=paths)
+    stored = [table for table in tables if table not in paths]
     if stored:
-        store.commit(*(append(table, read_table(spark, data_dir, table)) for table in stored))
+        store.commit(*map(append, stored, read_tables(spark, data_dir, *stored)))
     return store
-
-
-def _parquet_path(spark: SparkSession, data_dir: str, table: Table) -> str | None:
-    folder, name = Folder(spark, data_dir), f"{table.name}.parquet"
-    return f"{folder.path}/{name}" if folder.exists(name) else None

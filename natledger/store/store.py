@@ -122,16 +122,15 @@ class Store:
         rows = change(self._read(table, chosen.__contains__))
         return Write(table, rows, chosen.__contains__, last_id=entry.last_id)
 
-    def create(self, *tables: Table, attach: Mapping[str, str] | None = None) -> None:
+    def create(self, *tables: Table, attach: Mapping[Table, str] | None = None) -> None:
         """Add the tables that are missing, leaving the others as they are.
 
-        ``attach`` gives tables, by name, existing files to start from. Those are read where they
-        lie and never changed.
+        ``attach`` gives tables existing files to start from. Those are read where they lie and
+        never changed.
         """
         entries = dict(self._entries)
         for table in tables:
-            paths = [attach[table.name]] if attach and table.name in attach else []
-            attached = [Folder(self.spark, path).path for path in paths]
+            attached = [Folder(self.spark, attach[table]).path] if table in (attach or {}) else []
             entries.setdefault(table.name, _Entry(asdict(table), attached))
         if len(entries) > len(self._entries):
             self._publish(entries, self.marks)
@@ -188,11 +187,9 @@ class Store:
             rows = rows.unionByName(deleted, allowMissingColumns=True)
         if table.month_of:
             rows = rows.withColumn(MONTH, month_label(table.month_of))
-        if table.partition and not table.in_arrival_order:
-            rows = rows.hint("rebalance", table.partition)
-        if table.month_of:
-            # Time-ordered row groups let a read skip most of a month.
-            rows = rows.sortWithinPartitions(MONTH, table.month_of)
+        if table.month_of and not table.in_arrival_order:
+            # Few files for each month, in time order, so that a read can skip most of their pages.
+            rows = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, table.month_of)
         name = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/tables/{table.name}/{name}"
         rows.write.save(path, table.format, partitionBy=table.partition)

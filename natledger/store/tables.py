@@ -149,3 +149,15 @@ LEGAL_REQUESTS = Table(
     "window_end TIMESTAMP_NTZ, mac_address STRING, src_ip STRING, dst_ip STRING, hotspot_id BIGINT",
 )
 DEVICE_LABELS = Table("device_labels", "mac_address STRING, abusive INT, reviewed_at TIMESTAMP_NTZ")
+
+# The tables that a new store can take over from another system.
+ADOPTABLE = (
+    HOTSPOTS,
+    ALIASES,
+    CONNECTIONS,
+    USERS,
+    MANIFEST,
+    IP_RANGES,
+    LEGAL_REQUESTS,
+    DEVICE_LABELS,
+)

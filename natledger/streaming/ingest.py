@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from natledger.functions.times import utc_now
 from natledger.jobs.config import STREAM_LOAD, LoaderConfig
-from natledger.jobs.loading import scanned_batch_writes
+from natledger.jobs.loading import batch_writes, judge_scan
 from natledger.jobs.registry import activate_folders
+from natledger.operators.files import pending_files, unread_lines
+from natledger.session import checkpoint, staging_area
 from natledger.sources.log_files import LogTree
-from natledger.store import Store, Write
+from natledger.store import Store
+from natledger.store.tables import MANIFEST
 from natledger.streaming.publishing import Publisher
 
 
@@ -30,11 +33,17 @@ def watch_tree(
     For files that keep growing, run ``load_source``; the two share the manifest.
     """
 
-    def batch_writes(store: Store, scanned: DataFrame) -> list[Write]:
+    def commit(scanned: DataFrame, marks: Mapping[str, int]) -> None:
         now = clock()
         activate_folders(store, tree.folders(), now)
-        return scanned_batch_writes(store, scanned, None, config, now)
+        with staging_area(store.spark) as stage:
+            judged = judge_scan(tree, scanned, config, stage)
+            files = judged.select("source_file", "file_mtime", "file_size").distinct()
+            listing = files.toDF("file_path", "mtime", "size_bytes")
+            pending = checkpoint(pending_files(listing, store.read(MANIFEST)))
+            unread = unread_lines(judged, pending, config.hold_back_unfinished)
+            store.commit(*batch_writes(store, unread, pending, config, now), marks=marks)
 
     activate_folders(store, tree.folders(), clock())
     publisher = Publisher(store, None if once else config.poll_seconds)
-    return publisher.start("ingest", tree.stream(config.files_per_batch), batch_writes)
+    return publisher.start_committing("ingest", tree.stream(config.files_per_batch), commit)

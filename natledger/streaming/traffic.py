@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from natledger.functions.measures import total
+from natledger.functions.measures import or_zero, total
 from natledger.functions.times import day_of
-from natledger.operators.joins import broadcast_if_small, join_null_safe, touched_by
-from natledger.operators.periods import day_spans, during, within_spans
+from natledger.operators.joins import broadcast_if_small, join_null_safe, lookup_table, touched_by
+from natledger.operators.periods import during, near, spans_of
 from natledger.operators.statistics import per_device
 from natledger.operators.users import USER_KEY
 from natledger.operators.visits import SESSION_GAP, activity_spans, number_sessions
@@ -54,8 +54,10 @@ SESSIONS = Table(
 )
 SCAN_TARGETS = Table(
     "live_scan_targets",
-    "hotspot_id BIGINT, mac_address STRING, window_start TIMESTAMP_NTZ, dst_ip STRING, dst_port INT",
+    "hotspot_id BIGINT, mac_address STRING, window_start TIMESTAMP_NTZ, dst_ip STRING, "
+    "dst_port INT",
     month_of="window_start",
+    in_arrival_order=True,
 )
 SCAN_ALERTS = Table(
     "live_scan_alerts",
@@ -144,18 +146,26 @@ def _session_writes(store: Store, batch: DataFrame) -> list[Write]:
 
 
 def _scan_writes(store: Store, batch: DataFrame) -> list[Write]:
-    targets = checkpoint(
+    key = list(SCAN_ALERTS.key)
+    targets = (
         batch.dropna(subset=["hotspot_id", "dst_port"])
         .withColumn("window_start", F.window("event_time", SCAN_WINDOW)["start"])
         .withColumnRenamed("src_mac", "mac_address")
         .select(SCAN_TARGETS.columns)
-        .distinct()
     )
-    earlier = _stored(store, SCAN_TARGETS, targets, SCAN_ALERTS.key)
+    sizes = checkpoint(targets.groupBy(key).count())
+    earlier = checkpoint(_stored(store, SCAN_TARGETS, sizes, key))
+    # Few windows have enough rows for an alert, and only those need their targets told apart.
+    suspects = (
+        sizes.join(earlier.groupBy(key).agg(F.count("*").alias("before")), key, "left")
+        .where(F.col("count") + or_zero("before") >= SCAN_TARGETS_TO_ALERT)
+        .select(key)
+    )
     alerts = (
         earlier.unionByName(targets)
+        .join(lookup_table(suspects), key, "left_semi")
         .distinct()
-        .groupBy(*SCAN_ALERTS.key)
+        .groupBy(key)
         .agg(
             F.count("*").alias("target_count"),
             F.count_distinct("dst_ip").alias("address_count"),
@@ -172,7 +182,7 @@ def _stored(store: Store, table: Table, batch: DataFrame, keys: Sequence[str]) -
     if not store.has(table):
         return rows.select(table.columns)
     if table.month_of:
-        rows = within_spans(rows, day_spans(batch, table.month_of), table.month_of)
+        rows = near(rows, spans_of(batch, table.month_of), table.month_of)
     return touched_by(rows.select(table.columns), batch, keys)
 
 
