@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from natledger.functions.times import moment
 from natledger.jobs.config import LoaderConfig
+from natledger.jobs.registry import registration
 from natledger.operators.documents import cache_entries, search_documents
 from natledger.operators.events import file_events, file_outcomes
 from natledger.operators.files import audit_files, manifest_entries, pending_files, unread_lines
-from natledger.operators.hotspots import reject_unknown_hosts, unseen_hosts, with_hotspot_id
+from natledger.operators.hotspots import logged_hosts, reject_unknown_hosts, with_hotspot_id
 from natledger.operators.ordering import number_rows
 from natledger.operators.parsing import (
     LineFormat,
@@ -150,11 +151,9 @@ def merge_users(store: Store, parsed: DataFrame, now: datetime) -> None:
     """Add parsed lines to the user tally alone, registering their unseen hosts."""
     needed = ["source_file", "line_no", "hotspot_name", "src_mac", "event_time", "packet_size"]
     parsed = checkpoint(parsed.select(needed))
-    hotspots = store.read(HOTSPOTS)
-    hotspots = hotspots.unionByName(unseen_hosts(hotspots, parsed, now))
-    tally = checkpoint(tally_users(with_hotspot_id(parsed, hotspots)))
-    users = updated_users(store.read(USERS), tally, now)
-    store.commit(replace(HOTSPOTS, hotspots), upsert(USERS, users))
+    registry = registration(store, logged_hosts(parsed), now)
+    tally = checkpoint(tally_users(with_hotspot_id(parsed, registry.rows)))
+    store.commit(registry, _user_write(store, tally, now))
 
 
 def merge_devices(store: Store, connections: DataFrame) -> None:
@@ -174,11 +173,10 @@ def _assign_hotspots(
     store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
 ) -> tuple[DataFrame, list[Write]]:
     """The lines with their ``hotspot_id``, and the change to the registry that this needs."""
-    hotspots = store.read(HOTSPOTS)
     if not config.register_hosts:
-        return reject_unknown_hosts(judged, store.read(ALIASES), hotspots), []
-    hotspots = hotspots.unionByName(unseen_hosts(hotspots, accepted_lines(judged), now))
-    return with_hotspot_id(judged, hotspots), [replace(HOTSPOTS, hotspots)]
+        return reject_unknown_hosts(judged, store.read(ALIASES), store.read(HOTSPOTS)), []
+    registry = registration(store, logged_hosts(accepted_lines(judged)), now)
+    return with_hotspot_id(judged, registry.rows), [registry]
 
 
 def _connection_writes(
@@ -198,7 +196,7 @@ def _connection_writes(
     if {"users", "devices"} & set(config.outputs):
         tally = checkpoint(tally_users(connections))
         if "users" in config.outputs:
-            writes.append(upsert(USERS, updated_users(store.read(USERS), tally, now)))
+            writes.append(_user_write(store, tally, now))
         if "devices" in config.outputs:
             writes.append(upsert(DEVICES, updated_devices(store.read(DEVICES), tally)))
     if "search_documents" in config.outputs:
@@ -208,5 +206,11 @@ def _connection_writes(
     return writes
 
 
+def _user_write(store: Store, tally: DataFrame, now: datetime) -> Write:
+    last_id = store.last_id(USERS)
+    users = updated_users(store.read(USERS), tally, last_id, now)
+    return upsert(USERS, users, last_id=last_id + tally.count())
+
+
 def _outcomes_at(store: Store, now: datetime) -> DataFrame:
     return file_outcomes(store.read(SYSTEM_LOG).where(F.col("created_at") == moment(now)))

@@ -7,21 +7,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natledger.jobs.summaries import summary_refresh
+from natledger.jobs.summaries import SUMMARIES, summary_refresh
 from natledger.operators.events import notice
 from natledger.operators.files import hotspot_folders
 from natledger.operators.hotspots import (
-    activate,
+    folder_hotspots,
     hotspot_ids,
-    roster_newcomers,
+    logged_hosts,
+    reactivated,
+    roster_entries,
     survivors,
-    unseen_hosts,
+    unregistered,
+    with_newcomers,
 )
 from natledger.operators.joins import broadcast_if_small, lookup_table
 from natledger.operators.periods import months_of
 from natledger.operators.users import merge_repeated_users
 from natledger.session import checkpoint
-from natledger.store import Store, append, replace
+from natledger.store import Store, Write, append, replace
 from natledger.store.tables import (
     ALIASES,
     CONNECTIONS,
@@ -35,6 +38,19 @@ from natledger.store.tables import (
 )
 
 CORE_TABLES = (HOTSPOTS, USERS, CONNECTIONS, DAILY_SUMMARIES, MONTHLY_SUMMARIES, SYSTEM_LOG)
+DERIVED_TABLES = (USERS, DEVICES, *SUMMARIES)
+
+
+def registration(
+    store: Store, wanted: DataFrame, now: datetime, hotspots: DataFrame | None = None
+) -> Write:
+    """The registry's next version: the stored or given hotspots, plus the wanted ones they lack."""
+    hotspots = store.read(HOTSPOTS) if hotspots is None else hotspots
+    newcomers = checkpoint(unregistered(wanted, hotspots))
+    last_id, count = _last_hotspot_id(store), newcomers.count()
+    if count:
+        hotspots = with_newcomers(hotspots, newcomers, last_id, now)
+    return replace(HOTSPOTS, hotspots, last_id + count)
 
 
 def initialize(store: Store, roster: DataFrame | None, now: datetime) -> None:
@@ -42,14 +58,13 @@ def initialize(store: Store, roster: DataFrame | None, now: datetime) -> None:
     store.create(*CORE_TABLES)
     writes = [append(SYSTEM_LOG, notice(store.spark, "setup", "The store is ready", now))]
     if roster is not None:
-        writes.append(append(HOTSPOTS, roster_newcomers(store.read(HOTSPOTS), roster, now)))
+        writes.append(registration(store, roster_entries(roster, now), now))
     store.commit(*writes)
 
 
 def register_hosts(store: Store, parsed: DataFrame, now: datetime) -> None:
     """Register the hosts of parsed lines that no hotspot is named after."""
-    hotspots = store.read(HOTSPOTS)
-    store.commit(replace(HOTSPOTS, hotspots.unionByName(unseen_hosts(hotspots, parsed, now))))
+    store.commit(registration(store, logged_hosts(parsed), now))
 
 
 def activate_folders(store: Store, listing: DataFrame, now: datetime) -> None:
@@ -60,28 +75,25 @@ def activate_folders(store: Store, listing: DataFrame, now: datetime) -> None:
     found = hotspot_folders(listing).select("name")
     names = checkpoint(found.subtract(store.read(DISCOVERED_FOLDERS)))
     if not names.isEmpty():
-        registry = activate(store.read(HOTSPOTS), names, now)
-        store.commit(replace(HOTSPOTS, registry), append(DISCOVERED_FOLDERS, names))
+        known = reactivated(store.read(HOTSPOTS), names, now)
+        registry = registration(store, folder_hotspots(names, now), now, known)
+        store.commit(registry, append(DISCOVERED_FOLDERS, names))
 
 
 def delete_hotspots(store: Store, condition: Column) -> None:
-    """Delete the hotspots that meet a condition, and their rows in all tables, in one commit."""
+    """Delete the hotspots that meet a condition, with their connections, users and summaries."""
     hotspots = store.read(HOTSPOTS)
     doomed = lookup_table(hotspot_ids(hotspots.where(condition)))
 
     def others(rows: DataFrame) -> DataFrame:
         return rows.join(doomed, "hotspot_id", "left_anti")
 
-    writes = [replace(HOTSPOTS, hotspots.where(~condition.eqNullSafe(True)))]
-    for table in store.tables():
-        if "hotspot_id" not in table.columns:
-            continue
-        if table.month_of:
-            affected = store.read(table).join(doomed, "hotspot_id", "left_semi")
-            writes.append(store.rewrite(table, months_of(affected, table.month_of), others))
-        else:
-            writes.append(replace(table, others(store.read(table))))
-    store.commit(*writes)
+    affected = store.read(CONNECTIONS).join(doomed, "hotspot_id", "left_semi")
+    store.commit(
+        replace(HOTSPOTS, hotspots.where(~condition.eqNullSafe(True)), _last_hotspot_id(store)),
+        store.rewrite(CONNECTIONS, months_of(affected), others),
+        *(replace(each, others(store.read(each))) for each in filter(store.has, DERIVED_TABLES)),
+    )
 
 
 def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
@@ -94,16 +106,16 @@ def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
     moves = broadcast_if_small(mapping.where("hotspot_id != survivor_id").drop("canonical_name"))
 
     def moved(rows: DataFrame) -> DataFrame:
-        rows = rows.join(moves, "hotspot_id", "left")
-        return rows.withColumn("hotspot_id", F.coalesce("survivor_id", "hotspot_id")).drop(
-            "survivor_id"
-        )
+        new_id = F.coalesce("survivor_id", "hotspot_id")
+        changed = rows.join(moves, "hotspot_id", "left").withColumn("hotspot_id", new_id)
+        return changed.select(rows.columns)
 
     registered = hotspot_ids(hotspots)
     merged = merge_repeated_users(moved(users.join(registered, "hotspot_id", "left_semi")), now)
     leaving = connections.join(moves, "hotspot_id", "left_semi")
+    remaining = hotspots.join(moves, F.col("id") == F.col("hotspot_id"), "left_anti")
     writes = [
-        replace(HOTSPOTS, hotspots.join(moves, F.col("id") == F.col("hotspot_id"), "left_anti")),
+        replace(HOTSPOTS, remaining, _last_hotspot_id(store)),
         replace(USERS, merged.unionByName(users.join(registered, "hotspot_id", "left_anti"))),
         store.rewrite(CONNECTIONS, months_of(leaving), moved),
         *summary_refresh(store, moved(connections), leaving.unionByName(moved(leaving))),
@@ -112,3 +124,8 @@ def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
         writes.append(replace(DEVICES, moved(store.read(DEVICES))))
     store.commit(*writes)
     return mapping
+
+
+def _last_hotspot_id(store: Store) -> int:
+    """Adopted history may refer to hotspots that are gone, whose ids mustn't be given out again."""
+    return store.last_id(HOTSPOTS, also_used_in={USERS: "hotspot_id", CONNECTIONS: "hotspot_id"})

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natledger.operators.joins import lookup_table
 from natledger.session import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` of a two-column table of links: the lowest node of its ``component`` and
-    the component's ``size``. Nodes linked only to themselves are left out.
+    """Each linked ``node`` with the lowest node of its ``component``, and that one's ``size``.
+
+    ``links`` has two columns. Nodes that are linked only to themselves are left out.
 
     In each step every node joins the neighbour, or itself, with the lowest hash. That removes a
     fixed share of the nodes on average, so even a long chain takes logarithmically many steps, and
@@ -35,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(components, "leader").drop("leader")
+    return labels.join(lookup_table(components), "leader").drop("leader")
 
 
 def _tidy(links: DataFrame) -> DataFrame:

@@ -45,33 +45,46 @@ def with_hotspot_id(parsed: DataFrame, hotspots: DataFrame) -> DataFrame:
     return parsed.join(lookup_table(hotspot_names(hotspots)), "hotspot_name", "left")
 
 
-def roster_newcomers(hotspots: DataFrame, roster: DataFrame, now: datetime) -> DataFrame:
-    """New hotspots for the unregistered names of a roster; a name's first entry wins."""
+def roster_entries(roster: DataFrame, now: datetime) -> DataFrame:
+    """The hotspots that a roster asks for; a name's first entry wins as a whole."""
     details = F.struct("location", "ip_range", "description")
     entries = roster.groupBy("name").agg(F.min_by(details, "entry_no").alias("entry"))
-    wanted = entries.select("name", "entry.*", moment(now).alias("created_at"))
-    return _new_hotspots(hotspots, _unregistered(wanted, hotspots), now)
+    return entries.select("name", "entry.*", moment(now).alias("created_at"))
 
 
-def unseen_hosts(hotspots: DataFrame, parsed: DataFrame, now: datetime) -> DataFrame:
-    """New hotspots for the unregistered hosts of some lines, dated by their first line."""
-    lines = _unregistered(parsed.withColumnRenamed("hotspot_name", "name"), hotspots)
+def logged_hosts(parsed: DataFrame) -> DataFrame:
+    """The hotspots that some lines ask for, each dated by its first line to arrive."""
     first_time = F.min_by("event_time", F.struct(*LINE_KEY))
-    return _new_hotspots(hotspots, lines.groupBy("name").agg(first_time.alias("created_at")), now)
+    return parsed.groupBy(F.col("hotspot_name").alias("name")).agg(first_time.alias("created_at"))
 
 
-def activate(hotspots: DataFrame, names: DataFrame, now: datetime) -> DataFrame:
-    """The registry with every name in it and active; a new hotspot is located at its name."""
-    names = names.select("name").distinct()
+def folder_hotspots(names: DataFrame, now: datetime) -> DataFrame:
+    """The hotspots that distinct folder names ask for, each located at its name."""
+    return names.select("name", F.col("name").alias("location"), moment(now).alias("created_at"))
+
+
+def unregistered(wanted: DataFrame, hotspots: DataFrame) -> DataFrame:
+    return wanted.join(hotspots.select("name"), "name", "left_anti")
+
+
+def with_newcomers(
+    hotspots: DataFrame, newcomers: DataFrame, last_id: int, now: datetime
+) -> DataFrame:
+    """The registry with new, active hotspots, whose ids follow ``last_id`` in order of name."""
+    numbered = number_rows(newcomers.orderBy("name"), "id", after=last_id)
+    rows = numbered.withColumns({"status": F.lit(ACTIVE), "updated_at": moment(now)})
+    return hotspots.unionByName(rows, allowMissingColumns=True)
+
+
+def reactivated(hotspots: DataFrame, names: DataFrame, now: datetime) -> DataFrame:
+    """The registry with the hotspots of some distinct names set back to active."""
     is_named = F.col("is_named")
-    known = (
-        hotspots.join(names.withColumn("is_named", F.lit(True)), "name", "left")
+    return (
+        hotspots.join(names.select("name", F.lit(True).alias("is_named")), "name", "left")
         .withColumn("status", F.when(is_named, ACTIVE).otherwise(F.col("status")))
         .withColumn("updated_at", F.when(is_named, moment(now)).otherwise(F.col("updated_at")))
         .select(hotspots.columns)
     )
-    wanted = names.withColumns({"location": F.col("name"), "created_at": moment(now)})
-    return known.unionByName(_new_hotspots(hotspots, _unregistered(wanted, hotspots), now))
 
 
 def match_hosts(
@@ -114,15 +127,3 @@ def _with_canonical_name(rows: DataFrame, aliases: DataFrame, host: str) -> Data
         .withColumn("canonical_name", F.coalesce("canonical_name", host))
         .drop("host_alias")
     )
-
-
-def _unregistered(rows: DataFrame, hotspots: DataFrame) -> DataFrame:
-    return rows.join(hotspots.select("name"), "name", "left_anti")
-
-
-def _new_hotspots(hotspots: DataFrame, wanted: DataFrame, now: datetime) -> DataFrame:
-    """Whole, active registry rows, with ids above all existing ones in the order of their names."""
-    last_id = hotspots.agg(F.max("id")).first()[0] or 0
-    numbered = number_rows(wanted.orderBy("name"), "id", after=last_id)
-    rows = numbered.withColumns({"status": F.lit(ACTIVE), "updated_at": moment(now)})
-    return hotspots.limit(0).unionByName(rows, allowMissingColumns=True)

@@ -14,8 +14,7 @@ from natledger.functions.network import (
     leading_bits,
 )
 from natledger.functions.times import month_of
-from natledger.operators.joins import fits_broadcast
-from natledger.session import checkpoint
+from natledger.operators.joins import lookup_table, measured
 
 BLOCK_COLUMNS = ("range_id", "prefix_length", "country", "isp")
 
@@ -41,10 +40,10 @@ def with_block(rows: DataFrame, ranges: DataFrame, address: str = "dst_ip") -> D
     While the cells fit a broadcast the rows aren't shuffled at all. Beyond that, each distinct
     address is looked up once, so a popular one weighs no more than any other.
     """
-    cells = checkpoint(_cells(ranges))
+    cells, is_small = measured(_cells(ranges))
+    locate = _locate_in_place if is_small else _locate_by_shuffle
     blocks = cells.select("cell", F.struct(*BLOCK_COLUMNS).alias("block"))
-    locate = _locate_in_place if fits_broadcast(cells) else _locate_by_shuffle
-    return locate(rows, blocks, address).select(*rows.columns, "block.*")
+    return locate(rows, blocks, address).select(*rows.columns, *BLOCK_COLUMNS)
 
 
 def traffic_by_country_isp(connections: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def _locate_in_place(rows: DataFrame, blocks: DataFrame, address: str) -> DataFr
         candidates = F.broadcast(blocks.toDF(f"cell_{level}", f"block_{level}"))
         rows = rows.join(candidates, cell == F.col(f"cell_{level}"), "left")
         found.append(f"block_{level}")
-    return rows.withColumn("block", F.coalesce(*found))
+    return rows.withColumn("block", F.coalesce(*found)).select("*", "block.*")
 
 
 def _locate_by_shuffle(rows: DataFrame, blocks: DataFrame, address: str) -> DataFrame:
@@ -122,8 +121,9 @@ def _locate_by_shuffle(rows: DataFrame, blocks: DataFrame, address: str) -> Data
         .join(blocks.hint("merge"), "cell")
         .groupBy(address)
         .agg(F.max_by("block", "block.prefix_length").alias("block"))
+        .select(address, "block.*")
     )
-    return rows.join(located, address, "left")
+    return rows.join(lookup_table(located), address, "left")
 
 
 def _two_to(power: Column) -> Column:

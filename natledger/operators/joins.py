@@ -12,27 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natledger.functions.measures import or_zero
 from natledger.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of flat columns is small enough to send to every executor."""
-    text_bytes = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(text_bytes, F.lit(8 * (len(rows.columns) + 1)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpoint a table of flat columns, and tell whether it is small enough to broadcast."""
+    rows = checkpoint(rows)
+    return rows, _is_small(rows)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for a broadcast, or else for a sort-merge join, whose hot keys Spark splits."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows for a broadcast, or else for a sort-merge join whose hot keys Spark splits.
 
+    Spark can split a hot key only if both sides come straight from a shuffle, which an aggregate on
+    the join key wouldn't without the checkpoint.
+    """
+    return _hinted(*measured(rows))
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """``broadcast_if_small`` for rows that are too costly to compute twice."""
-    return broadcast_if_small(checkpoint(rows))
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``lookup_table`` for rows that come from a checkpoint already."""
+    return _hinted(rows, _is_small(rows))
 
 
 def join_null_safe(
@@ -40,10 +42,21 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on keys in which null equals null, keeping the left side's key columns."""
     renamed = {name: f"other_{name}" for name in keys}
-    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose keys occur in a checkpointed batch; a small batch costs no shuffle."""
     return join_null_safe(stored, broadcast_if_small(batch.select(*keys)), keys, "left_semi")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    fixed = str(8 * (len(rows.columns) + 1))
+    texts = (f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    size = rows.selectExpr(f"sum({' + '.join([fixed, *texts])})").first()[0] or 0
+    return size <= BROADCAST_LIMIT_BYTES
+
+
+def _hinted(rows: DataFrame, is_small: bool) -> DataFrame:
+    return F.broadcast(rows) if is_small else rows.hint("merge")

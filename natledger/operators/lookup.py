@@ -17,7 +17,7 @@ from natledger.functions.times import day_of, end_of, moment, start_of
 from natledger.operators.hotspots import select_hotspot, with_hotspot_name
 from natledger.operators.joins import touched_by
 from natledger.operators.ordering import Order, number_rows, top_rows
-from natledger.operators.paging import Selection, check_page, newest_first, newest_pages
+from natledger.operators.paging import Selection, newest_first, newest_pages, rows_before
 from natledger.operators.periods import during, on_days
 from natledger.operators.statistics import row_count
 from natledger.operators.users import USER_KEY
@@ -124,8 +124,7 @@ def search_connections(
     if not terms or not all(terms):
         raise ValueError("a search needs a term that isn't empty")
     named = with_hotspot_name(connections.select(*CONNECTION_COLUMNS), hotspots)
-    lowered = named.withColumns({f"lower_{name}": F.lower(name) for name in SEARCHED_COLUMNS})
-    hits = newest_pages(lowered, {term: Selection(_contains(term)) for term in terms}, limit)
+    hits = newest_pages(named, {term: Selection(_contains(term)) for term in terms}, limit)
     return hits.select(F.col("request").alias("term"), "row_no", *named.columns)
 
 
@@ -179,12 +178,12 @@ def browse_users(
 
 
 def _contains(term: str) -> Column:
-    pattern = F.lower(F.lit("%" + term.replace("\\", "\\\\") + "%"))
+    pattern = "%" + term.lower().replace("\\", "\\\\") + "%"
     # A pattern with wildcards runs as a regular expression; its longest plain piece is a cheap
     # test that spares most rows from it.
-    piece = F.lower(F.lit(max(term.replace("_", "%").split("%"), key=len)))
-    columns = (F.col(f"lower_{name}") for name in SEARCHED_COLUMNS)
-    return reduce(or_, (column.contains(piece) & F.like(column, pattern) for column in columns))
+    piece = max(term.lower().replace("_", "%").split("%"), key=len)
+    columns = map(F.lower, SEARCHED_COLUMNS)
+    return reduce(or_, (column.contains(piece) & column.like(pattern) for column in columns))
 
 
 def _matching_users(users: DataFrame, hotspots: DataFrame, request: UserPage) -> DataFrame:
@@ -198,7 +197,6 @@ def _matching_users(users: DataFrame, hotspots: DataFrame, request: UserPage) ->
 
 
 def _page(rows: DataFrame, order: Order, request: str, page: int, size: int) -> DataFrame:
-    check_page(page, size)
-    return top_rows(rows, order, size, skip=(page - 1) * size).withColumns(
+    return top_rows(rows, order, size, rows_before(page, size)).withColumns(
         {"request": F.lit(request), "total_pages": F.ceil(row_count(rows) / size)}
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from natledger.functions.measures import or_zero
 from natledger.functions.times import day_of, slot_number
-from natledger.operators.joins import join_null_safe
+from natledger.operators.joins import join_null_safe, measured
 from natledger.session import Materializer, checkpoint
 
 Order = Sequence[Column | str]
@@ -184,11 +184,11 @@ def latest_as_of(
     The ``latest`` column holds that event's ``event_time``, ``id`` and ``values``, or is null.
     Questions are sorted in among the events, so the two are never paired off.
     """
-    questions = questions.select(*keys, "asked_at").distinct()
-    moments = (
-        events.join(questions.select(*keys), list(keys), "left_semi")
-        .groupBy(*keys, F.col("event_time").alias("asked_at"))
-        .agg(F.max(F.struct("event_time", "id", *values)).alias("event"))
+    questions, are_few = measured(questions.select(*keys, "asked_at").distinct())
+    if are_few:
+        events = events.join(F.broadcast(questions.select(*keys)), list(keys), "left_semi")
+    moments = events.groupBy(F.col("event_time").alias("asked_at"), *keys).agg(
+        F.max(F.struct("event_time", "id", *values)).alias("event")
     )
     timeline = moments.unionByName(questions, allowMissingColumns=True).withColumn(
         "day", day_of("asked_at")

@@ -6,17 +6,15 @@ number of pages and the few days that a page lies in, and only those days are th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.times import day_of
-from natledger.operators.joins import broadcast_if_small
 from natledger.operators.ordering import Order, top_per_group
 from natledger.operators.periods import near
-from natledger.session import checkpoint
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,58 +29,72 @@ def newest_first() -> Order:
     return [F.desc("event_time"), F.desc("id")]
 
 
-def check_page(page: int, size: int) -> None:
+def rows_before(page: int, size: int) -> int:
     if page < 1 or size < 1:
         raise ValueError("pages start at 1 and hold at least one row")
+    return (page - 1) * size
 
 
 def newest_pages(rows: DataFrame, selections: Mapping[str, Selection], size: int) -> DataFrame:
-    """The rows on each named selection's page, with its ``request`` name, their ``row_no`` among
-    all its matches, and its ``total_pages``. All selections share the two passes."""
-    for selection in selections.values():
-        check_page(selection.page, size)
-    days = checkpoint(_days_on_page(_matches(rows, selections, size), size))
-    reach = F.max(F.col("skip") - F.col("newer") + size)
-    wanted_days, deepest = days.agg(F.collect_set("day"), reach).first()
-    candidates = (
-        _matches(near(rows, [(day, day) for day in wanted_days]), selections, size)
-        .withColumn("day", day_of("event_time"))
-        .join(broadcast_if_small(days), ["request", "skip", "day"])
-    )
+    """The rows on the page of each named selection; all selections share the two passes.
+
+    Adds the name as ``request``, the ``row_no`` among all its matches, and its ``total_pages``.
+    """
+    wanted = [
+        (each.condition, _tag(name, skip=rows_before(each.page, size)))
+        for name, each in selections.items()
+    ]
+    places = _page_places(_tagged(rows, wanted), size).collect()
+    on_page_days = [
+        (
+            day_of("event_time").between(min(days), max(days)) & selections[name].condition,
+            _tag(name, skip=skip, newer=newer, total_pages=total_pages),
+        )
+        for name, skip, newer, total_pages, days in places
+    ]
+    nowhere = [(F.lit(False), _tag("", skip=0, newer=0, total_pages=0))]
+    nearby = near(rows, [(day, day) for place in places for day in place.days])
+    depth = size + max((place.skip - place.newer for place in places), default=0)
     return (
-        top_per_group(candidates, ["request"], newest_first(), deepest or size)
+        top_per_group(_tagged(nearby, on_page_days or nowhere), ["request"], newest_first(), depth)
         .withColumn("row_no", F.col("row_no") + F.col("newer"))
         .where(F.col("row_no").between(F.col("skip") + 1, F.col("skip") + size))
         .select("request", "row_no", "total_pages", *rows.columns)
     )
 
 
-def _matches(rows: DataFrame, selections: Mapping[str, Selection], size: int) -> DataFrame:
-    """Each row once for every selection that it matches, with the rows to ``skip`` for that."""
-    tags = {
-        name: F.struct(
-            F.lit(name).alias("request"), F.lit((each.page - 1) * size).cast("long").alias("skip")
-        )
-        for name, each in selections.items()
-    }
-    if len(selections) == 1:
+def _tag(request: str, **numbers: int) -> Column:
+    fields = (F.lit(number).cast("long").alias(name) for name, number in numbers.items())
+    return F.struct(F.lit(request).alias("request"), *fields)
+
+
+def _tagged(rows: DataFrame, tags: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Each row once for every condition that it meets, with the fields of that condition's tag."""
+    if len(tags) == 1:
         # A lone condition can be pushed down into the scan.
-        ((name, selection),) = selections.items()
-        return rows.where(selection.condition).select("*", F.inline(F.array(tags[name])))
-    matched = F.array(*(F.when(each.condition, tags[name]) for name, each in selections.items()))
-    return rows.select("*", F.inline(matched)).where(F.col("request").isNotNull())
+        ((condition, tag),) = tags
+        return rows.where(condition).select("*", F.inline(F.array(tag)))
+    met = F.array(*(F.when(condition, tag) for condition, tag in tags))
+    # In a projection of their own, the conditions share the expressions that they have in common.
+    tagged = rows.withColumn("tags", met).select(*rows.columns, F.inline_outer("tags"))
+    return tagged.where(F.col("request").isNotNull())
 
 
-def _days_on_page(matches: DataFrame, size: int) -> DataFrame:
-    """The days that each page touches, ``size`` at most, and the matches ``newer`` than them all."""
+def _page_places(matches: DataFrame, size: int) -> DataFrame:
+    """A row for each page with rows: its ``days``, and the matches that are ``newer`` than them."""
     request = Window.partitionBy("request")
     through, skip = F.col("through"), F.col("skip")
     before = through - F.col("count")
+    is_on_page = (through > skip) & (before < skip + size)
     return (
         matches.groupBy("request", "skip", day_of("event_time").alias("day"))
         .count()
         .withColumn("through", F.sum("count").over(request.orderBy(F.desc("day"))))
-        .withColumn("total_pages", F.ceil(F.max(through).over(request) / size))
-        .where((through > skip) & (before < skip + size))
-        .select("request", "skip", "day", "total_pages", F.min(before).over(request).alias("newer"))
+        .groupBy("request", "skip")
+        .agg(
+            F.min(F.when(is_on_page, before)).alias("newer"),
+            F.ceil(F.max(through) / size).alias("total_pages"),
+            F.collect_list(F.when(is_on_page, F.col("day"))).alias("days"),
+        )
+        .where(F.col("newer").isNotNull())
     )

@@ -116,7 +116,11 @@ def judge_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     month, day, clock, out, state, mac, protocol, endpoints, size, origin = _items("parts", 10)
     rows = rows.withColumn("ends", _computed_once(F.regexp_extract(endpoints, _ENDPOINTS, 0)))
     source, destination = (F.substring_index("ends", "->", side) for side in (1, -1))
-    rows = _with_local_time(rows, month, day, clock, line_format).withColumns(
+    local_time = syslog_time(line_format.year or LEAP_YEAR, month, day, clock)
+    rows = rows.withColumn("local_time", local_time)
+    if not line_format.year:
+        rows = _in_latest_year(rows, line_format.zone)
+    rows = rows.withColumns(
         {
             "event_time": between_zones(F.col("local_time"), line_format.zone, "UTC"),
             "hotspot_name": F.substring_index(origin, " ", 1),
@@ -171,14 +175,15 @@ def date_lines(lines: DataFrame, listing: DataFrame, zone: str, now: datetime) -
     A line gets the latest year that doesn't put it after its file's last change in ``listing``, or
     after ``now`` for an unlisted file.
     """
+    rows = _with_match(lines, "parts", "line_text", rf"\s*{_TIME}\S", ("$1", "$2", "$3"))
+    yearless = _computed_once(syslog_time(LEAP_YEAR, *_items("parts", 3)))
     changed = listing.select(F.col("file_path").alias("source_file"), "mtime")
-    rows = lines.join(changed, "source_file", "left")
-    rows = rows.withColumn("file_mtime", F.coalesce("mtime", moment(now)))
-    rows = _with_match(rows, "parts", "line_text", rf"\s*{_TIME}\S", ("$1", "$2", "$3"))
     return (
-        _with_local_time(rows, *_items("parts", 3), LineFormat(zone=zone))
-        .withColumn("local_time", _computed_once(F.col("local_time")))
+        rows.select(*LINE_KEY, yearless.alias("local_time"))
         .where(F.col("local_time").isNotNull())
+        .join(changed, "source_file", "left")
+        .withColumn("file_mtime", F.coalesce("mtime", moment(now)))
+        .transform(_in_latest_year, zone)
         .select(
             *LINE_KEY,
             F.year("local_time").alias("log_year"),
@@ -210,13 +215,9 @@ def _items(array: str, count: int) -> list[Column]:
     return [column[index] for index in range(count)]
 
 
-def _with_local_time(
-    rows: DataFrame, month: Column, day: Column, clock: Column, line_format: LineFormat
-) -> DataFrame:
-    rows = rows.withColumn("local_time", syslog_time(line_format.year or LEAP_YEAR, month, day, clock))
-    if line_format.year:
-        return rows
-    limit = between_zones(F.col("file_mtime") + CLOCK_TOLERANCE, "UTC", line_format.zone)
+def _in_latest_year(rows: DataFrame, zone: str) -> DataFrame:
+    """Move each ``local_time`` from ``LEAP_YEAR`` to the latest year that its file allows."""
+    limit = between_zones(F.col("file_mtime") + CLOCK_TOLERANCE, "UTC", zone)
     dated = latest_occurrence(F.col("local_time"), F.col("limit"))
     return rows.withColumn("limit", limit).withColumn("local_time", dated).drop("limit")
 

@@ -40,8 +40,8 @@ def roaming_zones(
 ) -> DataFrame:
     """Each hotspot's zone: all hotspots that a chain of ``similar_hotspots`` joins it to."""
     registered = hotspot_ids(hotspots)
-    visits = connections.join(registered, "hotspot_id", "left_semi").select("hotspot_id", "src_mac")
-    visits = checkpoint(visits.distinct())
+    visits = connections.select("hotspot_id", "src_mac").distinct()
+    visits = checkpoint(visits.join(registered, "hotspot_id"))
     components = connected_components(similar_hotspots(visits, overlap))
     zones = registered.join(components, F.col("hotspot_id") == F.col("node"), "left").select(
         "hotspot_id",

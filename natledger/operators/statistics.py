@@ -77,8 +77,9 @@ def with_statistics(hotspots: DataFrame, users: DataFrame, connections: DataFram
     wanted = hotspot_ids(hotspots.where(is_active))
 
     def per_hotspot(rows: DataFrame, *measures: Column) -> DataFrame:
-        own = rows.join(wanted, "hotspot_id", "left_semi")
-        return own.groupBy(F.col("hotspot_id").alias("id")).agg(*measures)
+        # Spark moves this join ahead of the aggregate wherever it can broadcast it.
+        totals = rows.groupBy("hotspot_id").agg(*measures).join(wanted, "hotspot_id", "left_semi")
+        return totals.withColumnRenamed("hotspot_id", "id")
 
     visitors = per_hotspot(users, F.count_distinct("mac_address").alias("unique_users"))
     traffic = per_hotspot(

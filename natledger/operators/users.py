@@ -32,10 +32,12 @@ def tally_users(connections: DataFrame) -> DataFrame:
     )
 
 
-def updated_users(users: DataFrame, tally: DataFrame, now: datetime) -> DataFrame:
-    """The user rows that a load's checkpointed tally changes or adds, as they are afterwards."""
+def updated_users(users: DataFrame, tally: DataFrame, last_id: int, now: datetime) -> DataFrame:
+    """The user rows that a load's checkpointed tally changes or adds, as they are afterwards.
+
+    New users get ids above ``last_id``, by no more than the tally has rows.
+    """
     stored = touched_by(users, tally, USER_KEY).select(*USER_KEY, F.struct("*").alias("old"))
-    last_id = users.agg(F.max("id")).first()[0] or 0
     pairs = number_rows(tally.join(stored, USER_KEY, "left"), "new_id", after=last_id)
     return pairs.select(
         F.coalesce("old.id", "new_id").alias("id"),

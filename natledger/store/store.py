@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.times import month_label
+from natledger.operators.joins import join_null_safe
 from natledger.sources.filesystem import Folder, escape_glob
 from natledger.store.tables import MONTH, Table
 
@@ -38,7 +39,10 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """Rows to add to a table in a commit, in place of the folders that ``replaces`` picks."""
+    """Rows to add to a table in a commit, in place of the folders that ``replaces`` picks.
+
+    A writer that knows a ``last_id`` that no id will exceed saves the next writer a scan.
+    """
 
     table: Table
     rows: DataFrame
@@ -48,20 +52,22 @@ class Write:
 
 
 def append(table: Table, rows: DataFrame, last_id: int | None = None) -> Write:
-    """Add rows. A caller that knows the table's highest id from now on saves the next a scan."""
+    """Add rows."""
     return Write(table, rows, last_id=last_id)
 
 
-def upsert(table: Table, rows: DataFrame, deleted_keys: DataFrame | None = None) -> Write:
+def upsert(
+    table: Table, rows: DataFrame, deleted_keys: DataFrame | None = None, last_id: int | None = None
+) -> Write:
     """Add rows, at most one per key, that supersede the stored rows with the same keys."""
     if not table.key:
         raise ValueError(f"{table.name} has no key to upsert by")
-    return Write(table, rows, deleted_keys=deleted_keys)
+    return Write(table, rows, deleted_keys=deleted_keys, last_id=last_id)
 
 
-def replace(table: Table, rows: DataFrame) -> Write:
+def replace(table: Table, rows: DataFrame, last_id: int | None = None) -> Write:
     """Make ``rows`` the whole table."""
-    return Write(table, rows, replaces=lambda folder: True)
+    return Write(table, rows, replaces=lambda folder: True, last_id=last_id)
 
 
 @dataclass
@@ -102,10 +108,15 @@ class Store:
         """A table's rows, with ``event_month`` if it is kept by month. A missing table is empty."""
         return self._read(table, lambda folder: True)
 
-    def last_id(self, table: Table) -> int:
-        """A number that no id of the table exceeds."""
+    def last_id(self, table: Table, also_used_in: Mapping[Table, str] | None = None) -> int:
+        """A number that no id exceeds, in the table or in the given columns of other tables."""
         known = self._entry(table).last_id
-        return known if known is not None else self.read(table).agg(F.max("id")).first()[0] or 0
+        if known is not None:
+            return known
+        ids = self.read(table).select("id")
+        for other, column in (also_used_in or {}).items():
+            ids = ids.union(self.read(other).select(column))
+        return ids.agg(F.max("id")).first()[0] or 0
 
     def rewrite(
         self, table: Table, months: Collection[str], change: Callable[[DataFrame], DataFrame]
@@ -185,8 +196,7 @@ class Store:
         if write.deleted_keys is not None:
             deleted = write.deleted_keys.select(*table.key, F.lit(True).alias("is_deleted"))
             rows = rows.unionByName(deleted, allowMissingColumns=True)
-        if table.month_of:
-            rows = rows.withColumn(MONTH, month_label(table.month_of))
+        rows = _with_month(rows, table)
         if table.month_of and not table.in_arrival_order:
             # Few files for each month, in time order, so that a read can skip most of their pages.
             rows = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, table.month_of)
@@ -206,31 +216,26 @@ class Store:
         attached, settled, recent = (
             list(filter(wanted, each)) for each in (entry.attached, entry.settled, entry.recent)
         )
-        month = [MONTH] if table.month_of else []
-        columns = table.columns + month
-        rows = self._scan(table, settled if table.key else settled + recent).select(columns)
+        rows = self._scan(table, settled if table.key else settled + recent)
+        rows = rows.select(*table.columns, *([MONTH] if table.month_of else []))
         if attached:
-            given = self.spark.read.load(list(map(escape_glob, attached)), table.format, table.schema)
-            if table.month_of:
-                given = given.withColumn(MONTH, month_label(table.month_of))
-            rows = rows.unionByName(given)
+            paths = [escape_glob(path) for path in attached]
+            given = self.spark.read.load(paths, table.format, table.schema)
+            rows = rows.unionByName(_with_month(given, table))
         if not (table.key and recent):
             return rows
         changes = self._scan(table, recent)
-        changed = changes.select(*(F.col(name).alias(f"changed_{name}") for name in table.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in table.key]
+        unchanged = _without_keys_of(rows, changes, table)
         if len({folder.partition("/")[0] for folder in recent}) > 1:
-            latest_first = Window.partitionBy(*table.key, *month).orderBy(F.desc("write"))
-            changes = changes.withColumn("age", F.row_number().over(latest_first)).where("age = 1")
-        current = changes.where(F.isnull("is_deleted")).select(columns)
-        return rows.join(changed, same_key, "left_anti").unionByName(current)
+            changes = _latest_per_key(changes, table)
+        return unchanged.unionByName(changes.where(F.isnull("is_deleted")).select(rows.columns))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, is_deleted BOOLEAN, write STRING"
         if table.month_of:
             schema += f", {MONTH} STRING"
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.read.schema(schema).parquet().limit(0)
         home = f"{self.root}/tables/{table.name}"
         paths = [escape_glob(f"{home}/{folder}") for folder in folders]
         return self.spark.read.load(paths, table.format, schema, basePath=home)
@@ -262,6 +267,23 @@ class Store:
         return version
 
 
+def _with_month(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.withColumn(MONTH, month_label(table.month_of)) if table.month_of else rows
+
+
+def _without_keys_of(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
+    # Not an anti-join, because Spark pushes a reader's semi-join only through an outer one.
+    marked = join_null_safe(rows, changes.select(*table.key, "write"), table.key, "left")
+    return marked.where(F.isnull("write")).drop("write")
+
+
+def _latest_per_key(changes: DataFrame, table: Table) -> DataFrame:
+    # With the month among the window's keys, a filter on it still prunes folders.
+    same_key = Window.partitionBy(*table.key, *([MONTH] if table.month_of else []))
+    age = F.row_number().over(same_key.orderBy(F.desc("write")))
+    return changes.withColumn("age", age).where(F.col("age") == 1)
+
+
 def _record(entry: _Entry, write: Write, folders: list[str]) -> None:
     """Enter a finished write into a table's part of the next commit."""
     lists = (entry.attached, entry.settled, entry.recent)

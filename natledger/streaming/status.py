@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from natledger.functions.measures import total
 from natledger.functions.times import moment
 from natledger.operators.hotspots import ACTIVE
+from natledger.operators.joins import touched_by
 from natledger.operators.lookup import recent_connections
 from natledger.operators.parsing import LineFormat, parse_lines
 from natledger.operators.statistics import row_count
 from natledger.session import checkpoint
-from natledger.store import Store, Table, Write, replace, upsert
+from natledger.store import Store, Table, Write, append, replace, upsert
 from natledger.streaming.publishing import Publisher
 
 LATE_AFTER = timedelta(hours=1)
@@ -27,9 +28,8 @@ DEVICE_STATE = Table(
     "total_connections BIGINT",
     key=("mac_address",),
 )
-PROTOCOL_TOTALS = Table(
-    "live_protocols", "protocol STRING, connection_count BIGINT, bytes BIGINT, new_devices BIGINT"
-)
+PROTOCOL_TOTALS = Table("live_protocols", "protocol STRING, connection_count BIGINT, bytes BIGINT")
+SEEN_DEVICES = Table("live_seen_devices", "src_mac STRING")
 LATEST_CONNECTIONS = Table(
     "live_latest",
     "row_no BIGINT, id BIGINT, hotspot_id BIGINT, src_ip STRING, src_mac STRING, protocol STRING, "
@@ -62,29 +62,22 @@ def track_devices(lines: DataFrame, publisher: Publisher, line_format: LineForma
 
 def track_dashboard(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
     """Keep the totals, the protocol counts and the latest connections of ``dashboard`` current."""
-    # A device's first sighting travels beside the connections, as a row without an id.
-    first_sightings = connections.select("src_mac").dropDuplicates()
     rows = connections.select(*LATEST_CONNECTIONS.columns[1:], "packet_size")
-    events = rows.unionByName(first_sightings, allowMissingColumns=True)
-    return publisher.start("dashboard", events, _dashboard_writes)
+    return publisher.start("dashboard", rows, _dashboard_writes)
 
 
 def dashboard(store: Store, hotspots: DataFrame) -> DataFrame:
     """The last published dashboard: a row per protocol, each with the overall figures."""
     protocols = store.read(PROTOCOL_TOTALS)
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "id")))["id"]
-    latest_ids = store.read(LATEST_CONNECTIONS).agg(F.array_join(in_order.cast("array<string>"), ","))
-    overall = {
-        "unique_users": "new_devices",
-        "total_connections": "connection_count",
-        "total_bytes": "bytes",
-    }
-    return protocols.where(F.col("connection_count") > 0).select(
+    ids = F.sort_array(F.collect_list(F.struct("row_no", "id")))["id"].cast("array<string>")
+    return protocols.select(
         "protocol",
         "connection_count",
         row_count(hotspots).alias("hotspot_count"),
-        *(protocols.agg(total(part)).scalar().alias(name) for name, part in overall.items()),
-        latest_ids.scalar().alias("latest_ids"),
+        row_count(store.read(SEEN_DEVICES)).alias("unique_users"),
+        protocols.agg(total("connection_count")).scalar().alias("total_connections"),
+        protocols.agg(total("bytes")).scalar().alias("total_bytes"),
+        store.read(LATEST_CONNECTIONS).agg(F.array_join(ids, ",")).scalar().alias("latest_ids"),
     )
 
 
@@ -114,19 +107,18 @@ def hotspot_health(store: Store, hotspots: DataFrame, now: datetime) -> DataFram
     return health.fillna(0).withColumn("is_silent", is_silent)
 
 
-def _dashboard_writes(store: Store, events: DataFrame) -> list[Write]:
-    events = checkpoint(events)
-    added = events.groupBy("protocol").agg(
-        F.count("id").alias("connection_count"),
-        total("packet_size").alias("bytes"),
-        F.count_if(F.isnull("id")).alias("new_devices"),
-    )
-    sums = (F.sum(name).alias(name) for name in PROTOCOL_TOTALS.columns[1:])
-    protocols = store.read(PROTOCOL_TOTALS).unionByName(added).groupBy("protocol").agg(*sums)
-    contenders = store.read(LATEST_CONNECTIONS).unionByName(
-        events.where(F.col("id").isNotNull()), allowMissingColumns=True
+def _dashboard_writes(store: Store, batch: DataFrame) -> list[Write]:
+    protocols = (
+        store.read(PROTOCOL_TOTALS)
+        .union(batch.select("protocol", F.lit(1), "packet_size"))
+        .groupBy("protocol")
+        .agg(F.sum("connection_count").alias("connection_count"), total("bytes").alias("bytes"))
     )
+    contenders = store.read(LATEST_CONNECTIONS).unionByName(batch, allowMissingColumns=True)
+    devices = checkpoint(batch.select("src_mac").distinct())
+    known = touched_by(store.read(SEEN_DEVICES), devices, ["src_mac"])
     return [
         replace(PROTOCOL_TOTALS, protocols),
         replace(LATEST_CONNECTIONS, recent_connections(contenders)),
+        append(SEEN_DEVICES, devices.join(known, "src_mac", "left_anti")),
     ]

@@ -1,7 +1,7 @@
 """Live views over time: daily statistics, sliding-window traffic, sessions and scan alerts.
 
 Each batch is reduced first, then merged with the stored rows that it touches. Only the changed
-rows are written.
+rows are written. Columns are chosen on the stream, since Spark can no longer prune a batch.
 """
 
 from __future__ import annotations
@@ -69,22 +69,26 @@ SCAN_ALERTS = Table(
 
 def track_daily_stats(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
     """Keep ``DAILY_STATS`` current, with exact device counts however late a row comes."""
-    return publisher.start("daily_stats", connections, _daily_stats_writes)
+    rows = connections.select("hotspot_id", "event_time", "src_mac", "packet_size")
+    return publisher.start("daily_stats", rows, _daily_stats_writes)
 
 
 def track_window_traffic(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
     """Keep ``WINDOW_TRAFFIC`` current: each hotspot's past hour, every quarter of an hour."""
-    return publisher.start("window_traffic", connections, _window_traffic_writes)
+    rows = connections.select("hotspot_id", "event_time", "packet_size")
+    return publisher.start("window_traffic", rows, _window_traffic_writes)
 
 
 def track_sessions(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
     """Keep ``SESSIONS`` current. A late row may extend a session or join two."""
-    return publisher.start("sessions", connections, _session_writes)
+    rows = connections.select("hotspot_id", "event_time", "src_mac", "packet_size")
+    return publisher.start("sessions", rows, _session_writes)
 
 
 def track_scans(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
     """Keep ``SCAN_ALERTS`` current: devices that contact many targets within a few minutes."""
-    return publisher.start("scans", connections, _scan_writes)
+    rows = connections.select("hotspot_id", "event_time", "src_mac", "dst_ip", "dst_port")
+    return publisher.start("scans", rows, _scan_writes)
 
 
 def _daily_stats_writes(store: Store, batch: DataFrame) -> list[Write]:

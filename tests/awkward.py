@@ -6,6 +6,7 @@ Values come from short lists, so that rows collide in every way that an operator
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -14,6 +15,8 @@ from natledger.store import Table, tables
 from tests.samples import NOW, line, mac, write_table
 
 NAMES = [WATCHED_HOTSPOT, "Cafe", "cafe", "CAFE", "büfe ş", "gw1", "park", "pier", "idle", "x32"]
+# Some rows refer to a hotspot that is gone, by the very id that would be given out next.
+UNKNOWN_ID = len(NAMES) + 1
 HOSTS = [*NAMES[:4], "gw1", "GW2", "gw3", "Park", "new-site", "NEW-SITE", "a,b", "büfe", "stranger"]
 MACS = [WATCHED_DEVICE, WATCHED_DEVICE.upper(), "00:00:00:00:00:00", "00-00-00-00-00-00"]
 MACS += ["unknown", "", "02-00:00-00:00-01", mac(1) + "\n", *map(mac, range(1, 40))]
@@ -84,7 +87,7 @@ def _tables(random: Random) -> dict[Table, list[tuple]]:
         return value if random.random() < 0.45 else None
 
     def connection(number: int) -> tuple:
-        hotspot = pick([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 99, None])
+        hotspot = pick([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, UNKNOWN_ID, None])
         device = pick(MACS[:8] if random.random() < 0.02 else MACS[(hotspot or 0) % 9 * 5 :][:6])
         ports = [0, 53, 80, 443, 1023, 1024, 65535, 65536, -1, None]
         return (
@@ -100,7 +103,7 @@ def _tables(random: Random) -> dict[Table, list[tuple]]:
     connections += [
         (3 * port + 2, *scanner, pick(TARGETS), port, *[None] * 6, time()) for port in range(25)
     ]
-    pairs = random.sample([(each, hotspot) for each in MACS for hotspot in (1, 2, 3, 6, 99, None)], 200)
+    pairs = random.sample(list(product(MACS, (1, 2, 3, 6, UNKNOWN_ID, None))), 200)
     folders = {path[:end] for path in FILES for end, sign in enumerate(path) if sign == "/"}
     folders |= {"r1/NEW-SITE", "r2/empty", "r3", "r1/cafe/archived/dir.log"}
     files = [(path, False, pick([0, 10, 20]), time()) for path in [*FILES[1:], "r1/cafe/none.log"]]

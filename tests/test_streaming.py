@@ -83,13 +83,24 @@ def test_a_running_view_picks_up_files_as_they_come(spark, store, tmp_path):
     ]
 
 
-def test_a_batch_that_is_delivered_again_counts_once(spark, store, deliver, monkeypatch):
+@pytest.fixture
+def deliver_and_die(deliver, monkeypatch):
+    """Deliver rows, but stop after their commit and before Spark notes the batch as done."""
+
     def die(*_):
-        raise OSError("stopped after the commit, before Spark noted the batch as done")
+        raise OSError("the process is gone")
+
+    def run(*delivery):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(Store, "compact", die)
+            deliver(*delivery)
+
+    return run
+
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Store, "compact", die)
-        deliver(status.track_dashboard, connection_rows({"event_time": at(9)}, {"protocol": None}))
+def test_a_batch_that_is_delivered_again_counts_once(spark, store, deliver, deliver_and_die):
+    first = connection_rows({"event_time": at(9)}, {"protocol": None})
+    deliver_and_die(status.track_dashboard, first)
     deliver(status.track_dashboard, connection_rows({}, {"src_mac": mac(2)}, first_id=3))
 
     shown = status.dashboard(store, hotspots(spark, "cafe"))
@@ -99,9 +110,9 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, store, deliver, monk
     ]
 
 
-def test_a_late_line_does_not_move_a_device_back(store, deliver):
+def test_device_state_survives_a_repeated_batch_and_a_late_line(store, deliver, deliver_and_die):
     view = partial(status.track_devices, line_format=LineFormat(LENIENT, 2024))
-    deliver(view, [{"line_text": line(host="park")}, {"line_text": "junk"}], LOG_LINES)
+    deliver_and_die(view, [{"line_text": line(host="park")}, {"line_text": "junk"}], LOG_LINES)
     deliver(view, [{"line_text": line("Jan  1 00:00:00", host="zoo")}], LOG_LINES)
     assert values(store.read(status.DEVICE_STATE), *status.DEVICE_STATE.columns) == [
         (mac(1), "park", datetime(2024, 1, 1), datetime(2024, 3, 5, 9, 15, 2), 2)
