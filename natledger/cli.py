@@ -197,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
         for command in (init, load, sync, watch, replay, live, summarize, retain, repair)
         + (delete_hotspot, backup, restore, expired_logs, unused, table)
     }
-    parsers[run] = add(run, epilog=catalog.describe(), formatter_class=argparse.RawTextHelpFormatter)
+    as_written = argparse.RawDescriptionHelpFormatter
+    parsers[run] = add(run, epilog=catalog.describe(), formatter_class=as_written)
 
     def option(name: str, *users: Command, **details) -> None:
         for command in users:
@@ -209,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     option("backups", backup, restore, help="the folder of snapshots")
     option("roots", sync, watch, backup, expired_logs, nargs="*", help="the log tree's roots")
     option("--config", load, sync, watch, replay, type=Path, help="JSON with loader settings")
-    option("--dry-run", load, sync, action="store_true", help="only preview each file's first lines")
+    option("--dry-run", load, sync, action="store_true", help="only preview each file's start")
     option("--once", watch, live, action="store_true", help="drain what is there, then stop")
     option("view", live, choices=LIVE_VIEWS)
     option("inbox", live)

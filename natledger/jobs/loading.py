@@ -182,7 +182,7 @@ def _assign_hotspots(
 def _connection_writes(
     store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
 ) -> list[Write]:
-    """The accepted lines as connections, whose ids follow their ``row_no``, and all derived rows."""
+    """The accepted lines as connections, with ids after their ``row_no``, and all derived rows."""
     last_id = store.last_id(CONNECTIONS)
     last_row = judged.agg(F.max("row_no")).first()[0] or 0
     connections = accepted_lines(judged).withColumns(

@@ -70,7 +70,7 @@ def register_hosts(store: Store, parsed: DataFrame, now: datetime) -> None:
 def activate_folders(store: Store, listing: DataFrame, now: datetime) -> None:
     """Register or reactivate a hotspot for each folder name that no earlier pass has seen.
 
-    Names are remembered, so a hotspot that is retired later stays retired though its folder remains.
+    Names are remembered, so a hotspot that is retired later stays so though its folder remains.
     """
     found = hotspot_folders(listing).select("name")
     names = checkpoint(found.subtract(store.read(DISCOVERED_FOLDERS)))

@@ -60,7 +60,8 @@ def summary_refresh(store: Store, connections: DataFrame, changed: DataFrame) ->
     for table in tables:
         keys = _recountable(store, table, days).select(*table.key).distinct()
         rows = near(connections, whole_months(spans) if _is_monthly(table) else spans)
-        recounted = checkpoint(SUMMARIES[table](touched_by(with_summary_keys(rows), keys, table.key)))
+        rows = touched_by(with_summary_keys(rows), keys, table.key)
+        recounted = checkpoint(SUMMARIES[table](rows))
         writes.append(upsert(table, recounted, keys.join(recounted, list(table.key), "left_anti")))
     return writes
 

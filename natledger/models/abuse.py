@@ -33,7 +33,7 @@ UNINFORMED_SCORE = 0.5
 
 def device_features(connections: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every device."""
-    tests = {**{name: uses(name) for name in SERVICE_PORTS}, "high": uses_high_port(), "udp": is_udp()}
+    tests = dict(zip(KINDS, (*map(uses, SERVICE_PORTS), uses_high_port(), is_udp())))
     bursts = connections.groupBy("src_mac", slot_number("event_time", BURST_SECONDS)).agg(
         F.count("*").alias("connections"),
         _variety("dst_ip").alias("addresses"),
@@ -80,7 +80,9 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     """One row: the test devices of each kind, and the area under their ROC curve if it exists."""
     held_out = scored.where(F.col("label_use") == "test")
     counts = dict(held_out.groupBy("abusive").count().collect())
-    judge = BinaryClassificationEvaluator(rawPredictionCol="abuse_score", labelCol="abusive", numBins=0)
+    judge = BinaryClassificationEvaluator(
+        rawPredictionCol="abuse_score", labelCol="abusive", numBins=0
+    )
     area = judge.evaluate(held_out) if len(counts) == 2 else None
     return scored.sparkSession.range(1, numPartitions=1).select(
         F.lit(counts.get(1, 0)).alias("abusive_devices"),
@@ -92,7 +94,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
 def classify_devices(
     connections: DataFrame, labels: DataFrame, test_from: datetime, folder: str
 ) -> DataFrame:
-    """Train, save the ``model`` and its ``quality`` in a new folder, and score with the saved one."""
+    """Train, save the ``model`` and its ``quality`` in a folder, and score with the saved model."""
     devices = checkpoint(with_labels(device_features(connections), labels, test_from))
     model = train(devices)
     if model is not None:

@@ -150,7 +150,8 @@ def _weekly_rhythm(hours: DataFrame) -> DataFrame:
     hotspot = Window.partitionBy("hotspot_id")
     borrowed = RHYTHM_EVIDENCE * F.col("network") / F.sum("network").over(hotspot)
     share = (F.col("own") + borrowed) / (F.sum("own").over(hotspot) + RHYTHM_EVIDENCE)
-    return own.join(network, "hour_of_week").select("hotspot_id", "hour_of_week", share.alias("share"))
+    blended = own.join(network, "hour_of_week")
+    return blended.select("hotspot_id", "hour_of_week", share.alias("share"))
 
 
 def _hour_start() -> Column:

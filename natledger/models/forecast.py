@@ -86,12 +86,13 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
     network = weekdays.groupBy("weekday").agg(
         ((F.sum("seen") + 1) / (F.sum("flat") + 1)).alias("usual")
     )
-    factor = (F.col("seen") + WEEKDAY_EVIDENCE * F.col("usual")) / (F.col("flat") + WEEKDAY_EVIDENCE)
+    borrowed = WEEKDAY_EVIDENCE * F.col("usual")
+    factor = (F.col("seen") + borrowed) / (F.col("flat") + WEEKDAY_EVIDENCE)
     return weekdays.join(network, "weekday").select("hotspot_id", "weekday", factor.alias("factor"))
 
 
 def _trends(history: DataFrame) -> DataFrame:
-    """Each hotspot's ``level`` on the first forecast day and its daily ``slope``, weekdays aside."""
+    """Each hotspot's ``level`` on the first forecast day and daily ``slope``, weekdays aside."""
     adjusted = F.col("count") / F.col("factor")
     explained = F.regr_r2(adjusted, "day")
     noise = F.try_divide(TREND_EVIDENCE * (1 - explained), explained * (F.count("*") - 2))

@@ -81,7 +81,9 @@ def refill(connections: DataFrame, line_format: LineFormat) -> DataFrame:
     """
     line = F.when(is_incomplete(), F.col("raw_line"))
     lines = connections.select(
-        F.struct("*").alias("stored"), line.alias("line_text"), F.col("event_time").alias("file_mtime")
+        F.struct("*").alias("stored"),
+        line.alias("line_text"),
+        F.col("event_time").alias("file_mtime"),
     )
     is_usable = F.col("verdict") == ACCEPTED
 

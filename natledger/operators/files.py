@@ -89,7 +89,10 @@ def manifest_entries(pending: DataFrame, audit: DataFrame) -> DataFrame:
     """How far each pending file has been read once the audited lines are stored."""
     read = audit.select(F.col("source_file").alias("file_path"), "last_line_no")
     return pending.join(read, "file_path", "left").select(
-        "file_path", "mtime", "size_bytes", F.greatest("lines_done", "last_line_no").alias("lines_done")
+        "file_path",
+        "mtime",
+        "size_bytes",
+        F.greatest("lines_done", "last_line_no").alias("lines_done"),
     )
 
 

@@ -80,7 +80,7 @@ def source_range_audit(hotspots: DataFrame, connections: DataFrame) -> DataFrame
 
 
 def _cells(ranges: DataFrame) -> DataFrame:
-    """The winning block of every cell. A cell is its prefix behind a 1 bit that marks its length."""
+    """The winning block of every cell, which is a prefix behind a 1 bit that marks its length."""
     length = F.col("prefix_length")
     winner = F.max(F.struct("prefix_length", "range_id", "country", "isp")).alias("winner")
     newest = (

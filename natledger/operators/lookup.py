@@ -45,7 +45,8 @@ class ConnectionPage:
             (F.col("src_ip"), self.src_ip),
             (protocol_family("protocol"), self.protocol and self.protocol.upper()),
             (day_of("event_time"), self.day),
-            (F.col("hotspot_name" if isinstance(self.hotspot, str) else "hotspot_id"), self.hotspot),
+            (F.col("hotspot_id"), self.hotspot if isinstance(self.hotspot, int) else None),
+            (F.col("hotspot_name"), self.hotspot if isinstance(self.hotspot, str) else None),
         ]
         tests = (column == value for column, value in wanted if value is not None)
         return reduce(and_, tests, F.lit(True))

@@ -72,8 +72,10 @@ def similar_hotspots(visits: DataFrame, overlap: Fraction = ZONE_OVERLAP) -> Dat
         together = F.col("visitors") + F.col("other_visitors") - shared
         return shared * overlap.denominator >= together * overlap.numerator
 
-    visits = checkpoint(visits.withColumn("reach", F.count("*").over(Window.partitionBy("src_mac"))))
-    roamers = visits.where("reach > 1").join(lookup_table(_audiences(visits, overlap)), "hotspot_id")
+    reach = F.count("*").over(Window.partitionBy("src_mac"))
+    visits = checkpoint(visits.withColumn("reach", reach))
+    audiences = lookup_table(_audiences(visits, overlap))
+    roamers = visits.where("reach > 1").join(audiences, "hotspot_id")
     proposers = roamers.where("reach <= cutoff")
     others = proposers.select("src_mac", "hotspot_id", "visitors", "cutoff").toDF(
         "src_mac", "other_id", "other_visitors", "other_cutoff"
@@ -124,7 +126,7 @@ def link_rotating_macs(connections: DataFrame, handover: timedelta = MAC_HANDOVE
 
 
 def _audiences(visits: DataFrame, overlap: Fraction) -> DataFrame:
-    """Each hotspot's ``visitors``, and the ``set_aside`` among them, whose reach tops ``cutoff``."""
+    """Each hotspot's ``visitors``, and how many are ``set_aside`` for a reach above ``cutoff``."""
     hotspot = Window.partitionBy("hotspot_id")
     at_least_as_wide = F.sum("count").over(hotspot.orderBy(F.desc("reach")))
     everyone = F.sum("count").over(hotspot)

@@ -99,7 +99,8 @@ def with_statistics(hotspots: DataFrame, users: DataFrame, connections: DataFram
 def hotspot_statistics(hotspots: DataFrame, users: DataFrame, connections: DataFrame) -> DataFrame:
     """The statistics of every active hotspot."""
     return with_statistics(hotspots.where(F.col("status") == ACTIVE), users, connections).select(
-        "id", "name", "location", "unique_users", "total_connections", "total_bytes", "last_activity"
+        *("id", "name", "location"),
+        *("unique_users", "total_connections", "total_bytes", "last_activity"),
     )
 
 

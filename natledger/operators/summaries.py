@@ -37,7 +37,7 @@ def monthly_summaries(connections: DataFrame) -> DataFrame:
         with_summary_keys(connections)
         .groupBy(*MONTH_KEY)
         .agg(*traffic_measures(), days_active("event_time").alias("days"))
-        .withColumn("avg_daily_connections", F.expr("(2 * total_connections + days) div (2 * days)"))
+        .withColumn("avg_daily_connections", F.expr("(total_connections + days div 2) div days"))
         .drop("days")
     )
 

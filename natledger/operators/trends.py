@@ -38,6 +38,7 @@ def usage_trends(connections: DataFrame, grain: str = "monthly") -> DataFrame:
     unit = GRAIN_UNITS[grain]
     start, count = f"{unit}_start", F.col("total_connections")
     history = Window.partitionBy("hotspot_id").orderBy(start)
+    league = Window.partitionBy(start).orderBy(count.desc())
     before = F.lag(count).over(history)
     return (
         _at_hotspots(connections)
@@ -48,7 +49,7 @@ def usage_trends(connections: DataFrame, grain: str = "monthly") -> DataFrame:
                 f"previous_{unit}": F.lag(start).over(history),
                 "connection_change": count - before,
                 "change_ratio": (count - before) / before,
-                f"{unit}_rank": F.dense_rank().over(Window.partitionBy(start).orderBy(count.desc())),
+                f"{unit}_rank": F.dense_rank().over(league),
             }
         )
     )

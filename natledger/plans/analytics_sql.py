@@ -10,7 +10,8 @@ _PLACED = "(SELECT * FROM connections WHERE hotspot_id IS NOT NULL)"
 def _number(address: str) -> str:
     octets = f"try_cast(string_split({address}, '.') AS BIGINT[])"
     return rf"""CASE
-        WHEN regexp_full_match({address}, '\d{{1,3}}(\.\d{{1,3}}){{3}}') AND list_max({octets}) < 256
+        WHEN regexp_full_match({address}, '\d{{1,3}}(\.\d{{1,3}}){{3}}')
+            AND list_max({octets}) < 256
         THEN {octets}[1] * 16777216 + {octets}[2] * 65536 + {octets}[3] * 256 + {octets}[4] END"""
 
 
@@ -40,7 +41,8 @@ _LOCATED = f"""(
     winners AS (
         SELECT dst_ip, range_id, prefix_length, country, isp
         FROM targets JOIN {_with_bounds("ip_ranges", "cidr")} ON number BETWEEN low AND high
-        QUALIFY row_number() OVER (PARTITION BY dst_ip ORDER BY prefix_length DESC, range_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY dst_ip ORDER BY prefix_length DESC, range_id DESC) = 1)
     SELECT * FROM connections LEFT JOIN winners USING (dst_ip))"""
 
 ENRICH_IP_RANGES = f"SELECT id, dst_ip, range_id, prefix_length, country, isp FROM {_LOCATED}"
@@ -61,7 +63,7 @@ FROM judged GROUP BY hotspot_id, ip_range, is_block
 """
 
 TRAFFIC_BY_PROTOCOL_PORT = f"""
-SELECT (3 - grouping(connection_date) - grouping(protocol_family) - grouping(dst_port))::INT AS depth,
+SELECT (3 - bit_count(grouping(connection_date, protocol_family, dst_port)))::INT AS depth,
     connection_date, protocol_family, dst_port, {MEASURES}
 FROM (SELECT *, event_time::DATE AS connection_date, {PROTOCOL_FAMILY} AS protocol_family
     FROM connections)
@@ -72,7 +74,8 @@ USAGE_TRENDS = f"""
 SELECT *, lag(month_start) OVER history AS previous_month,
     total_connections - lag(total_connections) OVER history AS connection_change,
     connection_change / lag(total_connections) OVER history AS change_ratio,
-    (dense_rank() OVER (PARTITION BY month_start ORDER BY total_connections DESC))::INT AS month_rank
+    (dense_rank() OVER (PARTITION BY month_start ORDER BY total_connections DESC))::INT
+        AS month_rank
 FROM (SELECT hotspot_id, {_MONTH} AS month_start, count(*) AS total_connections
     FROM {_PLACED} GROUP BY ALL)
 WINDOW history AS (PARTITION BY hotspot_id ORDER BY month_start)
@@ -129,7 +132,8 @@ numbered AS (
         PARTITION BY src_mac, hotspot_id ORDER BY event_time, id))::BIGINT AS session_no
     FROM marked)
 SELECT src_mac AS mac_address, hotspot_id, session_no, min(event_time) AS session_start,
-    max(event_time) AS session_end, date_sub('second', session_start, session_end) AS duration_seconds,
+    max(event_time) AS session_end,
+    date_sub('second', session_start, session_end) AS duration_seconds,
     count(*) AS connection_count, {BYTES}, count(DISTINCT dst_ip) AS destination_count
 FROM numbered GROUP BY src_mac, hotspot_id, session_no
 """
@@ -166,10 +170,12 @@ FROM flows
 ROAMING_ZONES = f"""
 WITH visits AS (
     SELECT *, count(*) OVER (PARTITION BY hotspot_id) AS visitors
-    FROM (SELECT DISTINCT hotspot_id, src_mac FROM connections JOIN hotspots h ON h.id = hotspot_id)),
+    FROM (SELECT DISTINCT hotspot_id, src_mac
+        FROM connections JOIN hotspots h ON h.id = hotspot_id)),
 links AS (
     SELECT x.hotspot_id AS a, y.hotspot_id AS b FROM visits x JOIN visits y USING (src_mac)
-    GROUP BY a, b, x.visitors, y.visitors HAVING 10 * count(*) >= x.visitors + y.visitors - count(*)),
+    GROUP BY a, b, x.visitors, y.visitors
+    HAVING 10 * count(*) >= x.visitors + y.visitors - count(*)),
 zones AS {_components("(SELECT id AS node FROM hotspots)", "links")},
 audiences AS (
     SELECT lowest, count(DISTINCT src_mac) AS zone_devices

@@ -26,9 +26,10 @@ from natledger.store.tables import (
 
 
 def legal_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write the ``report`` that answers all requests and the ``invalid`` ones; return the report."""
+    """Write the answers to all valid requests and a list of the others; return the answers."""
     folder = out_dir or new_work_folder(spark, "disclosure")
-    report = legal.disclosure_report(*read_tables(spark, data_dir, LEGAL_REQUESTS, CONNECTIONS, HOTSPOTS))
+    inputs = read_tables(spark, data_dir, LEGAL_REQUESTS, CONNECTIONS, HOTSPOTS)
+    report = legal.disclosure_report(*inputs)
     write_export(invalid_legal_requests(spark, data_dir), f"{folder}/invalid", "parquet")
     write_export(report, f"{folder}/report", "parquet")
     return read_export(spark, f"{folder}/report", report.schema, "parquet")

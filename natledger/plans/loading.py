@@ -12,18 +12,11 @@ from natledger.jobs import loading, registry
 from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD
 from natledger.operators import documents, events, files
 from natledger.operators.hotspots import with_hotspot_name
-from natledger.operators.parsing import (
-    LENIENT,
-    LINE_KEY,
-    PARSED_FIELDS,
-    STRICT,
-    LineFormat,
-    judge_lines,
-)
+from natledger.operators.parsing import LENIENT, LINE_KEY, PARSED_FIELDS, STRICT, LineFormat
 from natledger.operators.periods import split_by_arrival
 from natledger.operators.statistics import month_inventory
 from natledger.plans import LOG_YEAR, REPORT_TIME
-from natledger.plans.lines import parse_connections
+from natledger.plans.lines import ingest_audit, parse_connections
 from natledger.sources.tables import new_store, read_lines, read_table, read_tables
 from natledger.store import append, upsert
 from natledger.store.tables import (
@@ -76,13 +69,17 @@ def activate_hotspots(
     registry.activate_folders(store, read_table(spark, data_dir, LOG_FILES), now)
     found = store.read(DISCOVERED_FOLDERS).withColumn("is_found", F.lit(True))
     outcome = (
-        F.when(F.col("is_new"), "inserted").when(F.col("is_found"), "activated").otherwise("untouched")
+        F.when(F.col("is_new"), "inserted")
+        .when(F.col("is_found"), "activated")
+        .otherwise("untouched")
     )
     hotspots = _marking_new(store.read(HOTSPOTS), before).join(found, "name", "left")
     return hotspots.select(*REGISTRY_COLUMNS, outcome.alias("outcome"))
 
 
-def dry_run_preview(spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME) -> DataFrame:
+def dry_run_preview(
+    spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME
+) -> DataFrame:
     """The loader's dry run: how the first ten lines of every file would parse."""
     listing, lines = read_tables(spark, data_dir, LOG_FILES, LOG_LINES)
     store, config = new_store(spark, data_dir, None), BATCH_LOAD.but(year=now.year)
@@ -116,7 +113,8 @@ def replay_quarantine_lenient(
     """Quarantine what the strict dialect rejects, then store what the lenient one recovers."""
     store = new_store(spark, data_dir, out_dir)
     loading.quarantine_rejects(store, read_lines(spark, data_dir), LineFormat(STRICT, now.year))
-    loading.replay_quarantine(store, BATCH_LOAD.but(dialect=LENIENT, year=now.year, outputs=()), now)
+    lenient = BATCH_LOAD.but(dialect=LENIENT, year=now.year, outputs=())
+    loading.replay_quarantine(store, lenient, now)
     stored = with_hotspot_name(store.read(CONNECTIONS), store.read(HOTSPOTS))
     return stored.select(*LINE_KEY, *PARSED_FIELDS, "raw_line")
 
@@ -126,7 +124,7 @@ def ingest_events(
 ) -> DataFrame:
     """Record each file's outcome in the system log, and return the log."""
     store = new_store(spark, data_dir, out_dir)
-    audit = files.audit_files(judge_lines(read_lines(spark, data_dir), LineFormat(STRICT, now.year)))
+    audit = ingest_audit(spark, data_dir, year=now.year)
     store.commit(append(SYSTEM_LOG, events.file_events(audit, now)))
     return events.file_outcomes(store.read(SYSTEM_LOG))
 

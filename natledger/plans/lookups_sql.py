@@ -11,7 +11,8 @@ NAMED_USERS = """(
 
 _NEWEST = "row_number() OVER (ORDER BY event_time DESC, id DESC) AS row_no"
 _LAST_SEEN = """
-    row_number() OVER (ORDER BY last_seen DESC, mac_address, hotspot_id NULLS FIRST, id) AS row_no"""
+    row_number() OVER (ORDER BY last_seen DESC, mac_address, hotspot_id NULLS FIRST, id) AS row_no
+"""
 
 
 def _page(request: str, numbering: str, rows: str, condition: str, page: int) -> str:

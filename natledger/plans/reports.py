@@ -110,7 +110,7 @@ def refresh_daily_summaries(
     store = new_store(spark, data_dir, out_dir, CONNECTIONS)
     earlier, arrivals = split_by_arrival(store.read(CONNECTIONS), summarized_until)
     store.commit(upsert(DAILY_SUMMARIES, summaries.daily_summaries(earlier)))
-    before = store.read(DAILY_SUMMARIES).select(*DAY_KEY, F.col("total_connections").alias("before"))
+    before = store.read(DAILY_SUMMARIES).selectExpr(*DAY_KEY, "total_connections AS before")
     refresh_summaries(store, arrivals)
     outcome = (
         F.when(F.isnull("before"), "inserted")

@@ -12,7 +12,9 @@ SELECT (SELECT count(*) FROM hotspots) AS hotspot_count,
 FROM connections
 """
 
-PROTOCOL_DISTRIBUTION = "SELECT protocol, count(*) AS connection_count FROM connections GROUP BY ALL"
+PROTOCOL_DISTRIBUTION = """
+SELECT protocol, count(*) AS connection_count FROM connections GROUP BY ALL
+"""
 
 HOTSPOT_STATISTICS = f"""
 SELECT h.id, name, location,

@@ -37,7 +37,7 @@ from natledger.store.tables import (
 
 
 def normalize_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connections in one standard form: one MAC spelling, protocol apart from flags, valid ports."""
+    """Connections in a standard form: one MAC spelling, protocol apart from flags, valid ports."""
     return cleaning.normalize(read_table(spark, data_dir, CONNECTIONS))
 
 

@@ -70,13 +70,11 @@ class LogSource(ABC):
         may come between the scan and this step as long as they keep every line in its place.
         """
         lines = number_rows(scanned, materialize=materialize)
-        blocks = (
-            _block_offsets(lines)
-            .withColumn("source_file", self._name_of(_decoded("file_uri")))
-            .where(self._is_wanted("source_file"))
-        )
+        named = _block_offsets(lines).withColumn("source_file", self._name_of(_decoded("file_uri")))
+        # Filtered last, or Spark would derive a test on the URI from it and run that on every line.
+        blocks = lookup_table(named).where(self._is_wanted("source_file"))
         return (
-            lines.join(lookup_table(blocks), ["file_uri", "block_start"])
+            lines.join(blocks, ["file_uri", "block_start"])
             .withColumn("line_no", F.col("row_no") + F.col("shift"))
             .withColumn("has_newline", ~F.col("line_no").eqNullSafe(F.col("open_line")))
             .drop("file_uri", "block_start", "line_bytes", "shift", "open_line")
@@ -207,7 +205,8 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     # The reader drops line feeds and a byte order mark, so only sizes show how a file ends.
     unaccounted = F.col("file_size") - F.sum("bytes").over(whole_file)
-    is_closed = unaccounted.isin(0, BYTE_ORDER_MARK_BYTES) | F.col("file_uri").rlike(COMPRESSED_FILE)
+    is_compressed = F.col("file_uri").rlike(COMPRESSED_FILE)
+    is_closed = unaccounted.isin(0, BYTE_ORDER_MARK_BYTES) | is_compressed
     return blocks.select(
         "file_uri",
         "block_start",

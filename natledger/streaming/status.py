@@ -42,7 +42,9 @@ DELIVERIES = Table(
 )
 
 
-def track_devices(lines: DataFrame, publisher: Publisher, line_format: LineFormat) -> StreamingQuery:
+def track_devices(
+    lines: DataFrame, publisher: Publisher, line_format: LineFormat
+) -> StreamingQuery:
     """Keep ``DEVICE_STATE`` current from raw lines, publishing the devices that changed."""
     latest_host = F.max(F.struct("event_time", "hotspot_name"))["hotspot_name"]
     devices = (
@@ -101,7 +103,7 @@ def track_deliveries(connections: DataFrame, publisher: Publisher) -> StreamingQ
 
 def hotspot_health(store: Store, hotspots: DataFrame, now: datetime) -> DataFrame:
     """Each active hotspot's deliveries. Silence triggers no batch, so it is judged on reading."""
-    active = hotspots.where(F.col("status") == ACTIVE).select(F.col("id").alias("hotspot_id"), "name")
+    active = hotspots.where(F.col("status") == ACTIVE).selectExpr("id AS hotspot_id", "name")
     is_silent = F.coalesce(F.col("last_received") < moment(now - SILENT_AFTER), F.lit(True))
     health = active.join(store.read(DELIVERIES), "hotspot_id", "left")
     return health.fillna(0).withColumn("is_silent", is_silent)

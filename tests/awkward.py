@@ -20,22 +20,24 @@ UNKNOWN_ID = len(NAMES) + 1
 HOSTS = [*NAMES[:4], "gw1", "GW2", "gw3", "Park", "new-site", "NEW-SITE", "a,b", "büfe", "stranger"]
 MACS = [WATCHED_DEVICE, WATCHED_DEVICE.upper(), "00:00:00:00:00:00", "00-00-00-00-00-00"]
 MACS += ["unknown", "", "02-00:00-00:00-01", mac(1) + "\n", *map(mac, range(1, 40))]
-SOURCES = [WATCHED_ADDRESS, "10.1.0.0", "10.1.255.255", "10.2.0.0", "010.001.0.1", "10.1.0.256", "::1"]
+SOURCES = [WATCHED_ADDRESS, "10.1.0.0", "10.1.255.255", "10.2.0.0", "010.001.0.1", "10.1.0.256"]
+SOURCES += ["::1"]
 TARGETS = ["203.0.113.53", "203.0.113.5", "203.0.113.130", "203.0.114.1", "198.18.0.1", "0.0.0.0"]
 TARGETS += ["255.255.255.255", "1.2.3", "1.2.3.4\n", "0203.0.113.5", "9.9.9.9", "203.0.113.054"]
 BLOCKS = ["203.0.113.0/24", "203.0.113.77/24", "203.0.113.128/25", "203.0.113.53/32", "128.0.0.0/1"]
 BLOCKS += ["203.0.112.0/22", "203.0.113.52/30", "198.18.0.0/015", "198.18.0.0/15", "0.0.0.0/08"]
 BLOCKS += [" 9.9.9.0/24", "9.9.9.0/33", "9.9.9.0", "9.9.256.0/8", "2001:db8::/32", "10.1.2.3/16"]
 PROTOCOLS = ["TCP (SYN)", "tcp (ack)", "UDP", "udp", "", " TCP", "X ()", "a)b(c", "I (a) (b)", None]
-TEXTS = ["", " ", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", " pad\t", "çş€", "\\N", "#x"]
-TEXTS += ["new", "null", None]
+TEXTS = ["", " ", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "a\r", " pad\t", "çş€", "\\N"]
+TEXTS += ["#x", "new", "null", None]
 EDGES = [NOW, datetime(2024, 3, 14, 18), datetime(2024, 3, 1), datetime(2024, 2, 29, 12)]
 EDGES += [datetime(2024, 2, day) for day in (1, 14, 15)] + [datetime(2024, 1, 1)]
 EDGES += [datetime(year, 3, 15) for year in (2019, 2022, 2023)] + [datetime(2024, 12, 31, 23, 45)]
-STEPS = [0, 0, 0, 1, -1, 0.5, -0.000001, 60, 61, 1799, 1800, 1800.5, 1801, -1800, 3600, -3600, 86400]
-FILES = ["r1/cafe/a.log", "r1/cafe/b c+d%20.log", "r2/cafe/a.log", "r1/new-site/[x]*.log", "r1/t.log"]
-FILES += ["r1/cafe/a.log.1", "r1/cafe/A.LOG", "r1/cafe/archived/x/o.log", "r2/gw3/d.log/in.log"]
-FILES += ["r2/büfe/ş.log", "r2/a=b/a.log", "r1/archived/e.log", "r1/Park/archived.log"]
+STEPS = [0, 0, 0, 1, -1, 0.5, -1e-6, 60, 61, 1799, 1800, 1800.5, 1801, -1800, 3600, -3600, 86400]
+FILES = ["r1/cafe/a.log", "r1/cafe/b c+d%20.log", "r2/cafe/a.log", "r1/new-site/[x]*.log"]
+FILES += ["r1/t.log", "r1/cafe/a.log.1", "r1/cafe/A.LOG", "r1/cafe/archived/x/o.log"]
+FILES += ["r2/gw3/d.log/in.log", "r2/büfe/ş.log", "r2/a=b/a.log", "r1/archived/e.log"]
+FILES += ["r1/Park/archived.log"]
 
 
 def damaged_line(random: Random) -> str:
@@ -51,7 +53,9 @@ def damaged_line(random: Random) -> str:
         host=mostly(random.choice(HOSTS), "h" * 255, "ş" * 256),
         out=mostly("wan1,", "wan1", "wan 1,", "wan 1  ", ",", "w" * 101),
         device=mostly(random.choice(MACS[8:14]), "unknown", "ş" * 17, "x" * 18, WATCHED_DEVICE),
-        protocol=mostly("TCP (SYN),", "UDP", "TCP (SYN)", "TCP (ACK,FIN),", "TCP (SYN ACK),", "  ,"),
+        protocol=mostly(
+            "TCP (SYN),", "UDP", "TCP (SYN)", "TCP (ACK,FIN),", "TCP (SYN ACK),", "  ,"
+        ),
         endpoints=mostly(
             "10.1.0.7:50000->203.0.113.9:443,",
             "10.1.0.7:50000->203.0.113.9:443",

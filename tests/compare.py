@@ -30,7 +30,7 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     have, want = bag(actual), bag(expected)
     extra, missing = list(have - want), list(want - have)
     assert not (extra or missing), (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
     )
 
 

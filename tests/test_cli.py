@@ -23,7 +23,8 @@ def natledger(spark, tmp_path_factory):
 
 def test_from_log_files_to_a_restored_report(natledger, tmp_path):
     store, root = tmp_path / "store", tmp_path / "remote"
-    write_file(tmp_path / "roster.csv", "entry_no,name,location,ip_range,description\n1,cafe,Pier,,\n")
+    roster = "entry_no,name,location,ip_range,description\n1,cafe,Pier,,\n"
+    write_file(tmp_path / "roster.csv", roster)
     write_file(tmp_path / "config.json", json.dumps({"log_directories": [str(root)]}))
     write_file(root / "park/a.log", f"{line()}\n{line(host='park')}\n")
     write_file(root / "park/a.log.1", "rotated\n")

@@ -5,7 +5,6 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from natledger.models import abuse, anomalies, forecast, segments
 from natledger.plans import estimates
@@ -55,7 +54,8 @@ def test_quantiles_are_real_sizes_of_nearly_the_right_rank(spark, tables):
 def test_heavy_destinations_are_all_found_and_light_ones_never(spark, tables):
     counts = f"""SELECT *, (sum(n) OVER (PARTITION BY month))::BIGINT
         FROM (SELECT {MONTH} AS month, dst_ip, count(*) AS n FROM connections GROUP BY ALL)"""
-    found = {row[:2]: row[2:] for row in estimates.approx_heavy_destinations(spark, tables).collect()}
+    heavy = estimates.approx_heavy_destinations(spark, tables)
+    found = {row[:2]: row[2:] for row in heavy.collect()}
     for month, address, count, total in exact(tables, counts):
         if (month, address) in found:
             estimate, month_connections = found.pop((month, address))
@@ -70,7 +70,8 @@ def test_the_classifier_ranks_held_out_abusers_high(spark, large_tables, tmp_pat
     scored = estimates.abusive_device_classifier(spark, large_tables, out_dir=str(tmp_path))
     verdicts = dict(exact(large_tables, "SELECT mac_address, abusive FROM device_labels"))
     held_out = values(scored.where("label_use = 'test'"), "mac_address", "abuse_score")
-    harmless, abusive = ([s for device, s in held_out if verdicts[device] == kind] for kind in (0, 1))
+    harmless = [score for device, score in held_out if verdicts[device] == 0]
+    abusive = [score for device, score in held_out if verdicts[device] == 1]
     area = (np.sign(np.subtract.outer(abusive, harmless)).mean() + 1) / 2
 
     assert area >= 0.87
@@ -86,8 +87,10 @@ def test_test_verdicts_do_not_stand_in_for_a_missing_class(spark, tmp_path):
         {"mac_address": mac(3), "abusive": 1},
     ]
     rows = connections(spark, *({"src_mac": mac(n), "dst_port": 23 + n} for n in (1, 2, 3)))
-    scored = abuse.classify_devices(rows, frame(spark, DEVICE_LABELS, verdicts), NOON, str(tmp_path))
-    assert values(scored, "label_use", "abuse_score") == [("none", 0.5), ("test", 0.5), ("train", 0.5)]
+    labels = frame(spark, DEVICE_LABELS, verdicts)
+    scored = abuse.classify_devices(rows, labels, NOON, str(tmp_path))
+    assert values(scored, "label_use") == ["none", "test", "train"]
+    assert values(scored, "abuse_score") == [0.5] * 3
 
 
 def test_segments_explain_most_of_the_variation(spark, large_tables, tmp_path):
@@ -145,7 +148,8 @@ def test_a_spike_a_scan_and_an_outage_get_the_highest_scores(spark):
         usual = round(random.gauss(40, 4)) if hour % 24 < 12 else 3
         count = {spike: 200, outage: 0}.get(hour, usual)
         ports = [22] if hour == scan else [443, 443, 53]
-        rows += [{"event_time": at(hour * 3600), "dst_port": random.choice(ports)} for _ in range(count)]
+        time = at(hour * 3600)
+        rows += [{"event_time": time, "dst_port": random.choice(ports)} for _ in range(count)]
     scores = anomalies.score_hours(connections(spark, *rows))
     flagged = {row.hour_start: row for row in scores.where("is_anomaly").collect()}
 
@@ -165,7 +169,11 @@ def test_every_busy_hour_is_scored_once(spark, tables):
 
 @pytest.mark.parametrize(
     "job",
-    [estimates.abusive_device_classifier, estimates.device_segments, estimates.hotspot_traffic_forecast],
+    [
+        estimates.abusive_device_classifier,
+        estimates.device_segments,
+        estimates.hotspot_traffic_forecast,
+    ],
 )
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_tables, empty_tables, job):
     result = job(spark, awkward_tables).toArrow()

@@ -45,7 +45,9 @@ def test_a_load_fills_every_table(spark, store, tmp_path):
     assert counts == [("WARNING", 5, 3, 1)]
     assert values(store.read(HOTSPOTS), "id", "name") == [(1, "cafe"), (2, "Cafe")]
     assert values(store.read(CONNECTIONS), "line_no", "hotspot_id", "raw_line", "event_month") == [
-        (number, hotspot, texts[number - 1], "2024_03") for number, hotspot in ((1, 1), (2, 1), (4, 2))
+        (1, 1, texts[0], "2024_03"),
+        (2, 1, texts[1], "2024_03"),
+        (4, 2, texts[3], "2024_03"),
     ]
     assert values(store.read(USERS), "mac_address", "total_connections", "total_bytes") == [
         (mac(1), 2, 120),
@@ -108,7 +110,8 @@ def test_passes_follow_a_file_that_grows_and_is_replaced(spark, store, tmp_path)
 
 def test_december_lines_loaded_in_january_keep_their_year(spark, store, tmp_path):
     new_year = datetime(2024, 1, 1, 6)
-    write_file(tmp_path / "a.log", f"{line('Dec 31 23:59:59')}\n{line('Jan  1 08:00:00')}", new_year)
+    texts = [line("Dec 31 23:59:59"), line("Jan  1 08:00:00")]
+    write_file(tmp_path / "a.log", "\n".join(texts), new_year)
     config = BATCH_LOAD.but(zone="Europe/Istanbul", outputs=())
     loading.load_files(store, [tmp_path / "a.log"], config, new_year)
     assert values(store.read(CONNECTIONS), "event_time") == [

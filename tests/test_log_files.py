@@ -11,7 +11,7 @@ from tests.samples import values, write_file
 
 def test_only_watched_files_of_existing_roots_are_read(spark, tmp_path):
     watched = ["r/cafe/a b+c%20.log", "r/x=1/[a]*{b,c}.log"]
-    others = ["r/top.log", "r/cafe/a.log.1", "r/cafe/A.LOG", "r/cafe/old/c.log", "r/cafe/d.log/e.log"]
+    others = ["r/top.log", "r/b/a.log.1", "r/b/A.LOG", "r/b/old/c.log", "r/b/d.log/e.log"]
     for name in watched + others:
         write_file(tmp_path / name, "text\n")
     (tmp_path / "r/empty").mkdir()
@@ -19,7 +19,7 @@ def test_only_watched_files_of_existing_roots_are_read(spark, tmp_path):
 
     assert values(tree.clean_lines(), "source_file") == watched
     assert values(tree.all_files().listing(), "file_path") == sorted(watched + others)
-    assert values(tree.folders(), "file_path") == ["r/cafe", "r/empty", "r/x=1"]
+    assert values(tree.folders(), "file_path") == ["r/b", "r/cafe", "r/empty", "r/x=1"]
 
 
 def test_a_tree_without_any_existing_root_is_empty(spark, tmp_path):

@@ -25,7 +25,8 @@ def test_search_knows_two_wildcards_and_takes_the_rest_literally(spark):
     terms = ["a\\b", "a.b", "a_b", "A%b", "/32", "CAF"]
     hits = lookup.search_connections(rows, hotspots(spark, "cafe"), terms, limit=2)
     assert values(hits, "term", "id") == sorted(
-        [("a\\b", 1), ("a.b", 2), ("a_b", 1), ("a_b", 2), ("A%b", 1), ("A%b", 2), ("CAF", 2), ("CAF", 3)]
+        [("a\\b", 1), ("a.b", 2), ("a_b", 1), ("a_b", 2), ("A%b", 1), ("A%b", 2)]
+        + [("CAF", 2), ("CAF", 3)]
     )
 
 
@@ -37,7 +38,8 @@ def test_an_empty_search_is_refused(spark, terms):
 
 def test_pages_cover_all_matches_once_wherever_the_days_fall(spark):
     times = [at(86400 * (n * n // 150)) for n in range(100)]
-    rows, registry = connections(spark, *({"event_time": t} for t in times)), hotspots(spark, "cafe")
+    rows = connections(spark, *({"event_time": time} for time in times))
+    registry = hotspots(spark, "cafe")
     requests = {str(page): ConnectionPage(page) for page in range(1, 18)}
     pages = lookup.browse_connections(rows, registry, requests, page_size=7)
     assert values(pages, "row_no", "id", "request", "total_pages") == [
@@ -48,7 +50,8 @@ def test_pages_cover_all_matches_once_wherever_the_days_fall(spark):
 
 
 def test_one_page_with_every_filter(spark):
-    others = [{"protocol": "UDP"}, {"src_ip": "10.1.0.8"}, {"hotspot_id": 2}, {"event_time": at(5e4)}]
+    others = [{"protocol": "UDP"}, {"src_ip": "10.1.0.8"}, {"hotspot_id": 2}]
+    others.append({"event_time": at(5e4)})
     request = ConnectionPage(1, "10.1.0.7", "tcp", date(2024, 3, 5), hotspot=1)
     rows, registry = connections(spark, {}, *others), hotspots(spark, "cafe", "park")
     assert values(lookup.browse_connections(rows, registry, {"it": request}), "id") == [1]

@@ -43,7 +43,8 @@ def test_retention_keeps_cut_off_days_and_never_recounts_what_it_dropped(spark,
     for _ in range(2):
         maintenance.prepare_retention(store)
         maintenance.drop_expired(store, POLICY)
-        assert values(store.read(CONNECTIONS), "id", "raw_line") == [(3, None), (4, None), (5, "kept")]
+        kept = values(store.read(CONNECTIONS), "id", "raw_line")
+        assert kept == [(3, None), (4, None), (5, "kept")]
         assert values(store.read(DAILY_SUMMARIES), "summary_date") == [date(*d) for d in days[1:]]
         months = values(store.read(MONTHLY_SUMMARIES), "summary_year", "total_connections")
         assert months == [(2019, 1), (2022, 2), (2023, 2)]

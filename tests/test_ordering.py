@@ -1,6 +1,7 @@
-"""The sliced windows against plain Python over the same rows, with one key far hotter than the rest."""
+"""The sliced windows against plain Python over the same rows, most of which share one key."""
 
 from itertools import groupby, pairwise
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -33,12 +34,13 @@ def changes():
 
 
 def histories(changes):
-    rows = sorted(connection_rows(*changes), key=lambda r: (r["hotspot_id"], r["event_time"], r["id"]))
+    rows = sorted(connection_rows(*changes), key=itemgetter("hotspot_id", "event_time", "id"))
     return {key: list(own) for key, own in groupby(rows, lambda row: row["hotspot_id"])}
 
 
 def test_events_are_numbered_per_key(spark, changes, slicing):
-    expected = [(row["id"], n) for own in histories(changes).values() for n, row in enumerate(own, 1)]
+    by_key = histories(changes).values()
+    expected = [(row["id"], number) for own in by_key for number, row in enumerate(own, 1)]
     numbered = ordering.number_events(connections(spark, *changes), KEY)
     assert values(numbered, "id", "row_no") == sorted(expected)
 

@@ -60,7 +60,8 @@ def test_a_line_is_taken_apart(spark):
 
 @pytest.mark.parametrize(("dialect", "column"), [(STRICT, 1), (LENIENT, 2)])
 def test_the_first_reason_that_applies_is_the_verdict(spark, dialect, column):
-    judged = judge_lines(log_lines(spark, *(case[0] for case in VERDICTS)), LineFormat(dialect, 2024))
+    lines = log_lines(spark, *(case[0] for case in VERDICTS))
+    judged = judge_lines(lines, LineFormat(dialect, 2024))
     expected = [(number, case[column]) for number, case in enumerate(VERDICTS, 1)]
     assert values(judged, "line_no", "verdict") == expected
 
@@ -75,7 +76,8 @@ def test_tuned_patterns_agree_with_the_plain_format(spark, tmp_path, dialect):
         return "".join(part + random.choice(filler) * (random.random() < 0.25) for part in kept)
 
     texts = (
-        f"Mar 5 09:15:02 h srcnat: in:i out:{jumbled('o', ',', ' ')}connection-state:s src-mac m proto"
+        f"Mar 5 09:15:02 h srcnat: in:i out:{jumbled('o', ',', ' ')}"
+        "connection-state:s src-mac m proto"
         + jumbled(" ", "UDP", ",", " ", "3.3.3.3:3->4.4.4.4:4", ",", " ", "len", " ", "5")
         for _ in range(20_000)
     )
@@ -124,7 +126,7 @@ def test_the_preview_spends_its_places_on_bad_lines_too(spark):
         ("Mar  2 00:00:01", datetime(2024, 3, 1), "UTC", (2023, datetime(2023, 3, 2, 0, 0, 1))),
         ("Feb 29 12:00:00", datetime(2024, 1, 1), "UTC", (2020, datetime(2020, 2, 29, 12))),
         ("Feb 29 12:00:00", datetime(2103, 6, 1), "UTC", (2096, datetime(2096, 2, 29, 12))),
-        ("Jul  1 12:00:00", datetime(2024, 1, 1), "Europe/Berlin", (2023, datetime(2023, 7, 1, 10))),
+        ("Jul  1 12:00:00", datetime(2024, 1, 1), "Europe/Oslo", (2023, datetime(2023, 7, 1, 10))),
     ],
 )
 def test_a_line_gets_the_latest_year_that_its_file_allows(spark, logged, mtime, zone, expected):

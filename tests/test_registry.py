@@ -13,7 +13,7 @@ def folders(spark, *paths):
 
 
 def test_setting_up_twice_changes_no_hotspot(spark, store):
-    entries = [{"entry_no": 2, "name": "cafe", "location": "later"}, {"entry_no": 1, "name": "cafe"}]
+    entries = [{"entry_no": 2, "name": "cafe", "location": "Pier"}, {"entry_no": 1, "name": "cafe"}]
     roster = frame(spark, tables.ROSTER, entries)
     registry.initialize(store, roster, NOW)
     registry.initialize(store, roster, at(0))
@@ -27,7 +27,8 @@ def test_a_retired_hotspot_is_not_woken_by_a_folder_seen_before(spark, store):
     registry.activate_folders(store, folders(spark, "r1/cafe", "r2/cafe", "r1/cafe/old"), NOW)
     store.commit(replace(HOTSPOTS, store.read(HOTSPOTS).withColumn("status", F.lit("inactive"))))
     registry.activate_folders(store, folders(spark, "r1/cafe", "r1/park"), NOW)
-    assert values(store.read(HOTSPOTS), "name", "status") == [("cafe", "inactive"), ("park", "active")]
+    statuses = values(store.read(HOTSPOTS), "name", "status")
+    assert statuses == [("cafe", "inactive"), ("park", "active")]
 
 
 def test_deleting_a_hotspot_is_one_commit_that_spares_other_months(spark, store):
@@ -63,7 +64,10 @@ def test_consolidation_moves_users_devices_and_summaries(spark, store):
     registry.consolidate_hotspots(store, NOW)
 
     merged = ("id", "first_seen", "last_seen", "total_connections", "device_info")
-    assert values(store.read(USERS), *merged) == [(1, at(1), at(6), 4, "{}"), (3, at(0), at(9), 2, None)]
+    assert values(store.read(USERS), *merged) == [
+        (1, at(1), at(6), 4, "{}"),
+        (3, at(0), at(9), 2, None),
+    ]
     assert values(store.read(DEVICES), "hotspot_id") == [1]
     summaries = store.read(DAILY_SUMMARIES)
     assert values(summaries, "hotspot_id", "total_connections", "unique_users") == [(1, 2, 1)]

@@ -10,7 +10,6 @@ from natledger.operators import joins, periods
 from natledger.plans import analytics, catalog, lines, lookups, reports
 from natledger.session import shared_folder, staging_area
 from natledger.sources.filesystem import Folder
-from natledger.store.tables import CONNECTIONS
 from tests.compare import assert_matches_sql
 from tests.samples import connections, values
 from tests.test_plans import STATEMENTS

@@ -30,7 +30,8 @@ def test_a_commit_shows_all_its_tables_or_none(spark, store, monkeypatch):
 
     store.commit(*writes)
     reopened = Store(spark, store.root)
-    assert (values(reopened.read(NOTES), "text"), values(reopened.read(COUNTS), "n")) == (["a"], [1])
+    assert values(reopened.read(NOTES), "text") == ["a"]
+    assert values(reopened.read(COUNTS), "n") == [1]
     assert set(reopened.tables()) == {NOTES, COUNTS}
     assert len(reopened.unused_folders()) == 1
 

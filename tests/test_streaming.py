@@ -54,8 +54,10 @@ def test_the_tree_is_loaded_once_across_restarts_and_loaders(spark, store, tmp_p
     write_file(tmp_path / "r2/park/old.log", line(host="park", out="wan 1"), datetime(2023, 4, 1))
     watch_tree(store, tree, once=True).awaitTermination()
 
-    assert values(store.read(HOTSPOTS), "name", "status") == [("cafe", "active"), ("park", "active")]
-    assert values(store.read(CONNECTIONS), "source_file", "hotspot_id", "event_month", "raw_line") == [
+    statuses = values(store.read(HOTSPOTS), "name", "status")
+    assert statuses == [("cafe", "active"), ("park", "active")]
+    stored = store.read(CONNECTIONS)
+    assert values(stored, "source_file", "hotspot_id", "event_month", "raw_line") == [
         ("r,1/cafe/a.log", 1, "2024_03", None),
         ("r2/park/old.log", 2, "2023_03", None),
         ("r2/park/synced.log", 1, "2024_03", None),
@@ -70,7 +72,8 @@ def test_a_running_view_picks_up_files_as_they_come(spark, store, tmp_path):
     query = status.track_deliveries(stream, Publisher(store, poll_seconds=1))
     try:
         for number, delay in enumerate((3601, -1)):
-            write_table(tmp_path / "draft", CONNECTION_ROWS, connection_rows({"created_at": at(delay)}))
+            rows = connection_rows({"created_at": at(delay)})
+            write_table(tmp_path / "draft", CONNECTION_ROWS, rows)
             (tmp_path / "draft").rename(tmp_path / f"inbox/{number}.parquet")
             query.processAllAvailable()
         query.processAllAvailable()
@@ -120,7 +123,8 @@ def test_device_state_survives_a_repeated_batch_and_a_late_line(store, deliver,
 
 
 def test_a_late_row_joins_two_sessions(store, deliver):
-    deliver(traffic.track_sessions, connection_rows(*({"event_time": at(s)} for s in (0, 3600, 5401))))
+    apart = ({"event_time": at(second)} for second in (0, 3600, 5401))
+    deliver(traffic.track_sessions, connection_rows(*apart))
     deliver(traffic.track_sessions, connection_rows({"event_time": at(1800)}))
     sessions = store.read(traffic.SESSIONS)
     assert values(sessions, "session_start", "session_end", "connection_count") == [
@@ -149,12 +153,14 @@ def test_rows_in_any_order_give_the_batch_result(
     for part in range(3):
         deliver(view, rows[part::3])
         store.compact(max_recent_writes=0)
-    assert_same_rows(store.read(table).select(table.columns), at_once(connections).select(table.columns))
+    expected = at_once(connections).select(table.columns)
+    assert_same_rows(store.read(table).select(table.columns), expected)
 
 
 def test_windows_add_up_across_batches(store, deliver):
     deliver(traffic.track_window_traffic, connection_rows({"event_time": at(900)}))
-    deliver(traffic.track_window_traffic, connection_rows({"event_time": at(899), "packet_size": None}))
+    late = connection_rows({"event_time": at(899), "packet_size": None})
+    deliver(traffic.track_window_traffic, late)
     windows = store.read(traffic.WINDOW_TRAFFIC)
     assert values(windows, "window_start", "connection_count", "total_bytes") == [
         (at(-2700), 1, 0),
@@ -166,7 +172,8 @@ def test_windows_add_up_across_batches(store, deliver):
 def test_a_scan_spread_over_batches_raises_one_alert(store, deliver):
     def probe(ports):
         deliver(traffic.track_scans, connection_rows(*({"dst_port": port} for port in ports)))
-        return values(store.read(traffic.SCAN_ALERTS), "target_count", "address_count", "port_count")
+        alerts = store.read(traffic.SCAN_ALERTS)
+        return values(alerts, "target_count", "address_count", "port_count")
 
     assert probe([*range(19), *range(19), None]) == []
     assert probe([19]) == [(20, 1, 20)]
