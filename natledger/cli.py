@@ -18,12 +18,13 @@ from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD, STREAM_LOAD, Loa
 from natledger.operators.hotspots import is_hotspot
 from natledger.operators.parsing import LENIENT, LineFormat
 from natledger.operators.periods import split_by_arrival
+from natledger.operators.retention import RetentionPolicy
 from natledger.plans import catalog
 from natledger.session import build_session
-from natledger.sources.exports import FORMAT_OPTIONS, write_export
+from natledger.sources.exports import FORMAT_OPTIONS, read_export, write_export
 from natledger.sources.log_files import LogTree
 from natledger.sources.tables import parquet_tables
-from natledger.store import ConcurrentCommitError, Store, tables
+from natledger.store import ConcurrentCommitError, Store, replace, tables
 from natledger.streaming import status, traffic
 from natledger.streaming.ingest import watch_tree
 from natledger.streaming.publishing import POLL_SECONDS, Publisher, stream_table
@@ -31,6 +32,7 @@ from natledger.streaming.publishing import POLL_SECONDS, Publisher, stream_table
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
+OPERATOR_LISTS = {table.name: table for table in tables.OPERATOR_LISTS}
 LIVE_VIEWS = {
     "dashboard": status.track_dashboard,
     "deliveries": status.track_deliveries,
@@ -103,7 +105,7 @@ def retain(spark: SparkSession, args: Arguments) -> None:
     store = _existing(spark, args)
     maintenance.prepare_retention(store)
     if args.drop:
-        maintenance.drop_expired(store, maintenance.RetentionPolicy(args.now.date()))
+        maintenance.drop_expired(store, RetentionPolicy(args.now.date()))
 
 
 def repair(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -117,7 +119,7 @@ def repair(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def delete_hotspot(spark: SparkSession, args: Arguments) -> None:
-    """Delete a hotspot together with its rows in all tables."""
+    """Delete a hotspot together with its connections, users and summaries."""
     registry.delete_hotspots(_existing(spark, args), is_hotspot(args.name))
 
 
@@ -157,6 +159,13 @@ def table(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read(stored[args.name])
 
 
+def put(spark: SparkSession, args: Arguments) -> None:
+    """Replace a list that the operator maintains, from files in --format with its columns."""
+    listed = OPERATOR_LISTS[args.list]
+    rows = read_export(spark, args.path, listed.fields, args.format)
+    _existing(spark, args).commit(replace(listed, rows))
+
+
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a report or another ready-made job over a store or a folder of Parquet tables."""
     return catalog.run(args.job, spark, args.store, args.settings, args.now)
@@ -188,14 +197,14 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("store", help="the store's folder")
         each.add_argument("--now", type=_time, default=utc_now(), help="act as of this ISO time")
         each.add_argument("--output", help="write the whole result to this new folder")
-        each.add_argument("--format", choices=FORMAT_OPTIONS, default="csv", help="for --output")
+        each.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
         each.add_argument("--rows", type=int, default=20, help="rows to print without --output")
         return each
 
     parsers = {
         command: add(command)
         for command in (init, load, sync, watch, replay, live, summarize, retain, repair)
-        + (delete_hotspot, backup, restore, expired_logs, unused, table)
+        + (delete_hotspot, backup, restore, expired_logs, unused, table, put)
     }
     as_written = argparse.RawDescriptionHelpFormatter
     parsers[run] = add(run, epilog=catalog.describe(), formatter_class=as_written)
@@ -218,6 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--drop", retain, action="store_true")
     option("flaw", repair, choices=("years", "fields", "hotspots"))
     option("name", delete_hotspot, restore, table)
+    option("list", put, choices=OPERATOR_LISTS)
+    option("path", put)
     option("job", run, choices=catalog.JOBS, metavar="job")
     option("settings", run, nargs="*", metavar="NAME=VALUE", help="the job's keyword arguments")
     return parser

@@ -47,7 +47,7 @@ def run(
     job = JOBS[name]
     known = _settings_of(job)
     given = dict(setting.partition("=")[::2] for setting in settings)
-    clock = {"now": now} if "now" in known else {}
+    clock = {name: value for name, value in (("now", now), ("year", now.year)) if name in known}
     return job(spark, data_dir, **clock | _converted_fields(given, known))
 
 

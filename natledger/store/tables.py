@@ -150,14 +150,6 @@ LEGAL_REQUESTS = Table(
 )
 DEVICE_LABELS = Table("device_labels", "mac_address STRING, abusive INT, reviewed_at TIMESTAMP_NTZ")
 
-# The tables that a new store can take over from another system.
-ADOPTABLE = (
-    HOTSPOTS,
-    ALIASES,
-    CONNECTIONS,
-    USERS,
-    MANIFEST,
-    IP_RANGES,
-    LEGAL_REQUESTS,
-    DEVICE_LABELS,
-)
+# The tables that people maintain, and those that a new store can take over from another system.
+OPERATOR_LISTS = (ALIASES, IP_RANGES, LEGAL_REQUESTS, DEVICE_LABELS)
+ADOPTABLE = (HOTSPOTS, CONNECTIONS, USERS, MANIFEST, *OPERATOR_LISTS)
