@@ -29,7 +29,7 @@ from natledger.operators.parsing import (
     rejected_lines,
 )
 from natledger.operators.users import tally_users, updated_devices, updated_users
-from natledger.session import Materializer, checkpoint, staging_area
+from natledger.session import Materializer, checkpoint, side_by_side, staging_area
 from natledger.sources.log_files import LogFiles, LogSource
 from natledger.store import Store, Write, append, replace, upsert
 from natledger.store.tables import (
@@ -108,10 +108,16 @@ def batch_writes(
 ) -> list[Write]:
     """All that the unread lines of some pending files change, once judged and numbered."""
     judged, registry = _assign_hotspots(store, judged, config, now)
-    audit = checkpoint(audit_files(judged))
+    audit, connections, tallies = side_by_side(
+        store.spark,
+        lambda: checkpoint(audit_files(judged)),
+        lambda: _connection_writes(store, judged, config, now),
+        lambda: _tally_writes(store, judged, config, now),
+    )
     return [
         *registry,
-        *_connection_writes(store, judged, config, now),
+        *connections,
+        *tallies,
         append(QUARANTINE, rejected_lines(judged)),
         append(SYSTEM_LOG, file_events(audit, now)),
         upsert(MANIFEST, manifest_entries(pending, audit)),
@@ -143,8 +149,12 @@ def replay_quarantine(store: Store, config: LoaderConfig, now: datetime) -> None
     )
     judged = number_rows(judge_lines(lines, config.line_format))
     judged, registry = _assign_hotspots(store, judged, config, now)
-    remaining = replace(QUARANTINE, rejected_lines(judged))
-    store.commit(*registry, *_connection_writes(store, judged, config, now), remaining)
+    store.commit(
+        *registry,
+        *_connection_writes(store, judged, config, now),
+        *_tally_writes(store, judged, config, now),
+        replace(QUARANTINE, rejected_lines(judged)),
+    )
 
 
 def merge_users(store: Store, parsed: DataFrame, now: datetime) -> None:
@@ -182,7 +192,7 @@ def _assign_hotspots(
 def _connection_writes(
     store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
 ) -> list[Write]:
-    """The accepted lines as connections, with ids after their ``row_no``, and all derived rows."""
+    """The accepted lines as connections, whose ids follow their ``row_no``, and as documents."""
     last_id = store.last_id(CONNECTIONS)
     last_row = judged.agg(F.max("row_no")).first()[0] or 0
     connections = accepted_lines(judged).withColumns(
@@ -193,12 +203,6 @@ def _connection_writes(
         }
     )
     writes = [append(CONNECTIONS, connections, last_id + last_row)]
-    if {"users", "devices"} & set(config.outputs):
-        tally = checkpoint(tally_users(connections))
-        if "users" in config.outputs:
-            writes.append(_user_write(store, tally, now))
-        if "devices" in config.outputs:
-            writes.append(upsert(DEVICES, updated_devices(store.read(DEVICES), tally)))
     if "search_documents" in config.outputs:
         writes.append(append(SEARCH_DOCUMENTS, search_documents(connections)))
     if "cache" in config.outputs:
@@ -206,6 +210,18 @@ def _connection_writes(
     return writes
 
 
+def _tally_writes(
+    store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
+) -> list[Write]:
+    if not {"users", "devices"} & set(config.outputs):
+        return []
+    tally = checkpoint(tally_users(accepted_lines(judged)))
+    writes = [_user_write(store, tally, now)] if "users" in config.outputs else []
+    if "devices" in config.outputs:
+        writes.append(upsert(DEVICES, updated_devices(store.read(DEVICES), tally)))
+    return writes
+
+
 def _user_write(store: Store, tally: DataFrame, now: datetime) -> Write:
     last_id = store.last_id(USERS)
     users = updated_users(store.read(USERS), tally, last_id, now)

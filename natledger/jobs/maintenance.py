@@ -21,7 +21,7 @@ from natledger.operators.retention import (
 )
 from natledger.session import checkpoint
 from natledger.store import Store, Table, replace
-from natledger.store.tables import CONNECTION_CACHE, CONNECTIONS, DAILY_SUMMARIES
+from natledger.store.tables import CONNECTION_CACHE, CONNECTIONS, DAILY_SUMMARIES, SEARCH_DOCUMENTS
 
 EXPIRED_FILES = Table("expired_files", "file_path STRING, size_bytes BIGINT, age_days BIGINT")
 
@@ -37,7 +37,7 @@ def prepare_retention(store: Store) -> None:
 
 
 def drop_expired(store: Store, policy: RetentionPolicy) -> None:
-    """Take the connections, raw lines, summaries and cache entries past their time off the store.
+    """Take the connections, raw lines, summaries and documents past their time off the store.
 
     Must follow ``prepare_retention`` directly, so that no connection goes unsummarised.
     """
@@ -47,6 +47,11 @@ def drop_expired(store: Store, policy: RetentionPolicy) -> None:
     writes = [store.rewrite(CONNECTIONS, overdue, lambda rows: retained_connections(rows, policy))]
     for table in filter(store.has, SUMMARIES):
         writes.append(replace(table, retained_summaries(store.read(table), policy)))
+    if store.has(SEARCH_DOCUMENTS):
+        is_kept = F.col("index_day") >= f"{policy.connections_from:%Y.%m.%d}"
+        past = store.read(SEARCH_DOCUMENTS).where(~is_kept).select("index_day").distinct()
+        days = {row.index_day for row in past.collect()}
+        writes.append(store.rewrite(SEARCH_DOCUMENTS, days, lambda rows: rows.where(is_kept)))
     if store.has(CONNECTION_CACHE):
         is_live = F.col("expires_at") > moment(start_of(policy.today))
         writes.append(replace(CONNECTION_CACHE, store.read(CONNECTION_CACHE).where(is_live)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from natledger.functions.times import moment, slot_number
 from natledger.models.services import SERVICE_PORTS, is_udp, uses, uses_high_port
+from natledger.models.training import in_fixed_order
 from natledger.session import checkpoint
 from natledger.sources.exports import write_export
 
@@ -60,12 +61,12 @@ def with_labels(devices: DataFrame, labels: DataFrame, test_from: datetime) -> D
 
 def train(devices: DataFrame, seed: int = 0) -> PipelineModel | None:
     """Learn from the training verdicts; ``None`` unless they include both kinds."""
-    training = devices.where(F.col("label_use") == "train").select(*FEATURES, "abusive")
+    training = devices.where(F.col("label_use") == "train").groupBy(*FEATURES, "abusive").count()
     if training.select("abusive").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(labelCol="abusive", numTrees=40, maxDepth=5, seed=seed)
+    forest = RandomForestClassifier(labelCol="abusive", weightCol="count", numTrees=40, seed=seed)
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[features, forest]).fit(training)
+    return Pipeline(stages=[features, forest]).fit(in_fixed_order(training))
 
 
 def score(devices: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natledger.models.services import is_udp, uses, uses_high_port
+from natledger.models.training import in_fixed_order
 from natledger.session import checkpoint
 
 SHARES = ("web_share", "dns_share", "system_share", "high_share", "udp_share")
@@ -27,7 +28,7 @@ def service_shares(connections: DataFrame) -> DataFrame:
 def segment_devices(connections: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Each device's shares and ``segment``. Devices with equal shares train as one heavy point."""
     devices = checkpoint(service_shares(connections))
-    profiles = checkpoint(devices.groupBy(*SHARES).count())
+    profiles = in_fixed_order(devices.groupBy(*SHARES).count())
     if len(profiles.take(2)) < 2:
         return devices.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(SHARES), outputCol="features")

@@ -79,22 +79,19 @@ def refill(connections: DataFrame, line_format: LineFormat) -> DataFrame:
 
     Stored values always win. Every row keeps its id and its place, so nothing is shuffled.
     """
-    line = F.when(is_incomplete(), F.col("raw_line"))
-    lines = connections.select(
-        F.struct("*").alias("stored"),
-        line.alias("line_text"),
-        F.col("event_time").alias("file_mtime"),
+    stored = {name: f"stored_{name}" for name in connections.columns}
+    lines = connections.withColumns(
+        {"line_text": F.when(is_incomplete(), F.col("raw_line")), "file_mtime": F.col("event_time")}
     )
     is_usable = F.col("verdict") == ACCEPTED
 
     def value(name: str) -> Column:
-        stored = F.col("stored")[name]
-        if name not in OPTIONAL_FIELDS:
-            return stored
-        return F.coalesce(stored, F.when(is_usable, F.col(name)))
+        if name in OPTIONAL_FIELDS:
+            return F.coalesce(stored[name], F.when(is_usable, F.col(name)))
+        return F.col(stored[name])
 
-    missing = sum(F.isnull(f"stored.{name}").cast("int") for name in OPTIONAL_FIELDS)
-    return judge_lines(lines, line_format).select(
+    missing = sum(F.isnull(stored[name]).cast("int") for name in OPTIONAL_FIELDS)
+    return judge_lines(lines.withColumnsRenamed(stored), line_format).select(
         *(value(name).alias(name) for name in connections.columns),
         F.when(is_usable, missing).otherwise(0).alias("filled_fields"),
     )

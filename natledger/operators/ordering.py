@@ -22,10 +22,11 @@ Order = Sequence[Column | str]
 SLICE = ("slice_hour", "slice_time", "slice_ids")
 SLICE_SECONDS = 3600
 
-# A key's hour with this many rows is cut further, into blocks of ids at each event time.
+# A key's hour is cut further, into blocks of ids at each event time, if it has this many rows and
+# also a share of all rows that only so many slices can have.
 CROWDED_SLICE_ROWS = 100_000
+MAX_CROWDED_SLICES = 5_000
 CROWDED_SAMPLE_ROWS = 50
-MAX_CROWDED_SLICES = 10_000
 ID_BLOCK_BITS = 15
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
@@ -82,16 +83,18 @@ def with_slices(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     events = events.withColumn("slice_hour", slot_number("event_time", SLICE_SECONDS))
     fingerprint = f"xxhash64({', '.join(keys)}, slice_hour)"
-    crowded = (
+    largest = (
         events.sample(min(1.0, CROWDED_SAMPLE_ROWS / CROWDED_SLICE_ROWS), seed=0)
-        .groupBy(F.expr(fingerprint))
+        .rollup(F.expr(fingerprint))
         .count()
         .where(F.col("count") >= min(CROWDED_SAMPLE_ROWS, CROWDED_SLICE_ROWS))
         .orderBy(F.desc("count"))
-        .take(MAX_CROWDED_SLICES)
+        .take(MAX_CROWDED_SLICES + 1)
     )
-    listed = ", ".join(f"{row[0]}L" for row in crowded)
-    is_crowded = F.expr(f"{fingerprint} IN ({listed})") if crowded else F.lit(False)
+    sizes = dict(largest)
+    sampled = sizes.pop(None, 0)
+    crowded = [f"{hour}L" for hour, size in sizes.items() if size * MAX_CROWDED_SLICES >= sampled]
+    is_crowded = F.expr(f"{fingerprint} IN ({', '.join(crowded)})") if crowded else F.lit(False)
     return events.withColumns(
         {
             "slice_time": F.when(is_crowded, F.col("event_time")),

@@ -5,13 +5,17 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from natledger.sources.filesystem import Folder, escape_glob
 
 Materializer = Callable[[DataFrame], DataFrame]
+Result = TypeVar("Result")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -52,6 +56,16 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return sibling
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that their small jobs don't leave the cluster idle.
+
+    All steps come to an end before the error of a failed one is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

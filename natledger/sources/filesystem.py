@@ -27,6 +27,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._child(""))
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._child("")).getLength()

@@ -18,15 +18,15 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.times import month_label
 from natledger.operators.joins import join_null_safe
+from natledger.session import side_by_side
 from natledger.sources.filesystem import Folder, escape_glob
 from natledger.store.tables import MONTH, Table
 
@@ -119,16 +119,17 @@ class Store:
         return ids.agg(F.max("id")).first()[0] or 0
 
     def rewrite(
-        self, table: Table, months: Collection[str], change: Callable[[DataFrame], DataFrame]
+        self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
     ) -> Write:
-        """Pass some months of a table through ``change``, and leave the others' files as they are.
+        """Pass some partitions of a table through ``change``, and leave the others' files alone.
 
-        Attached files may hold any month, so ``change`` must keep rows that don't concern it. It
-        must not invent ids.
+        Attached files may hold rows of any partition, so ``change`` must keep the rows that don't
+        concern it. It must not invent ids.
         """
         entry = self._entry(table)
-        chosen = {each for each in entry.settled + entry.recent if _partition_of(each) in months}
-        if months:
+        own = entry.settled + entry.recent
+        chosen = {folder for folder in own if _partition_of(folder) in partitions}
+        if partitions:
             chosen.update(entry.attached)
         rows = change(self._read(table, chosen.__contains__))
         return Write(table, rows, chosen.__contains__, last_id=entry.last_id)
@@ -148,15 +149,11 @@ class Store:
 
     def commit(self, *writes: Write, marks: Mapping[str, int] | None = None) -> None:
         """Run the writes side by side, then make all of them, and the marks, visible at once."""
-        with ThreadPoolExecutor(max(len(writes), 1)) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(self.write_files), write)
-                for write in writes
-            ]
+        written = side_by_side(self.spark, *(partial(self.write_files, each) for each in writes))
         entries = copy.deepcopy(self._entries)
-        for write, outcome in zip(writes, running):
+        for write, folders in zip(writes, written):
             entry = entries.setdefault(write.table.name, _Entry(asdict(write.table)))
-            _record(entry, write, outcome.result())
+            _record(entry, write, folders)
         self._publish(entries, {**self.marks, **(marks or {})})
 
     def compact(self, max_recent_writes: int = MAX_RECENT_WRITES) -> None:
@@ -235,7 +232,7 @@ class Store:
         if table.month_of:
             schema += f", {MONTH} STRING"
         if not folders:
-            return self.spark.read.schema(schema).parquet().limit(0)
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
         home = f"{self.root}/tables/{table.name}"
         paths = [escape_glob(f"{home}/{folder}") for folder in folders]
         return self.spark.read.load(paths, table.format, schema, basePath=home)

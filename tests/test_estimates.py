@@ -5,11 +5,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from natledger.models import abuse, anomalies, forecast, segments
+from natledger.operators.sketches import heavy_destinations
 from natledger.plans import estimates
 from natledger.plans.upkeep_sql import PROTOCOL_FAMILY
-from natledger.store.tables import DEVICE_LABELS
+from natledger.sources.tables import read_tables
+from natledger.store.tables import CONNECTIONS, DEVICE_LABELS
 from tests.compare import run_sql
 from tests.samples import NOON, at, connections, frame, mac, values
 
@@ -66,6 +69,15 @@ def test_heavy_destinations_are_all_found_and_light_ones_never(spark, tables):
     assert not found
 
 
+def test_a_tail_far_longer_than_the_sketch_hides_no_heavy_destination(spark):
+    rows = spark.range(1_000_000).selectExpr(
+        "TIMESTAMP_NTZ '2024-03-05' AS event_time",
+        "CASE WHEN id % 500 = 0 THEN 'heavy' WHEN id < 999 THEN 'light' ELSE hex(id) END AS dst_ip",
+    )
+    found = values(heavy_destinations(rows), "dst_ip", "estimated_connections")
+    assert found == [("heavy", pytest.approx(2000, abs=500))]
+
+
 def test_the_classifier_ranks_held_out_abusers_high(spark, large_tables, tmp_path):
     scored = estimates.abusive_device_classifier(spark, large_tables, out_dir=str(tmp_path))
     verdicts = dict(exact(large_tables, "SELECT mac_address, abusive FROM device_labels"))
@@ -80,6 +92,18 @@ def test_the_classifier_ranks_held_out_abusers_high(spark, large_tables, tmp_pat
     assert scored.where("NOT abuse_score BETWEEN 0 AND 1").isEmpty()
 
 
+def test_scores_depend_neither_on_mac_spellings_nor_on_test_verdicts(spark, sample_tables):
+    def scores(rows, labels):
+        devices = abuse.with_labels(abuse.device_features(rows), labels, NOON)
+        return values(abuse.score(devices, abuse.train(devices)), "abuse_score")
+
+    rows, labels = read_tables(spark, sample_tables, CONNECTIONS, DEVICE_LABELS)
+    flipped = F.expr(f"if(reviewed_at >= TIMESTAMP_NTZ '{NOON}', 1 - abusive, abusive)")
+    other_rows = rows.withColumn("src_mac", F.reverse("src_mac"))
+    other_labels = labels.withColumns({"mac_address": F.reverse("mac_address"), "abusive": flipped})
+    assert scores(rows, labels) == scores(other_rows, other_labels)
+
+
 def test_test_verdicts_do_not_stand_in_for_a_missing_class(spark, tmp_path):
     verdicts = [
         {"mac_address": mac(1), "abusive": 0, "reviewed_at": at(-1)},

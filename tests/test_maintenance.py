@@ -1,19 +1,23 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from natledger.jobs import maintenance
 from natledger.jobs.loading import import_connections
 from natledger.jobs.summaries import SUMMARIES, refresh_summaries, summarize
+from natledger.operators.documents import search_documents
 from natledger.operators.parsing import LineFormat
 from natledger.operators.retention import RetentionPolicy
 from natledger.operators.sketches import estimate_unique_users
+from natledger.store import append
 from natledger.store.tables import (
     CONNECTIONS,
     DAILY_SUMMARIES,
     DEVICE_DIGESTS,
     LOG_FILES,
     MONTHLY_SUMMARIES,
+    SEARCH_DOCUMENTS,
 )
 from tests.compare import assert_same_rows
 from tests.samples import NOW, at, connections, frame, line, mac, values
@@ -39,6 +43,8 @@ def test_retention_keeps_cut_off_days_and_never_recounts_what_it_dropped(spark,
     days = [(2019, 3, 14), (2022, 3, 14), (2022, 3, 15), (2023, 3, 14), (2023, 3, 15)]
     rows = [{"event_time": datetime(*day), "raw_line": "kept"} for day in days]
     import_connections(store, connections(spark, *rows))
+    documents = search_documents(store.read(CONNECTIONS).withColumn("hotspot_name", F.lit("cafe")))
+    store.commit(append(SEARCH_DOCUMENTS, documents))
     store.create(MONTHLY_SUMMARIES)
     for _ in range(2):
         maintenance.prepare_retention(store)
@@ -48,6 +54,8 @@ def test_retention_keeps_cut_off_days_and_never_recounts_what_it_dropped(spark,
         assert values(store.read(DAILY_SUMMARIES), "summary_date") == [date(*d) for d in days[1:]]
         months = values(store.read(MONTHLY_SUMMARIES), "summary_year", "total_connections")
         assert months == [(2019, 1), (2022, 2), (2023, 2)]
+        indexed = values(store.read(SEARCH_DOCUMENTS), "index_day")
+        assert indexed == ["2022.03.15", "2023.03.14", "2023.03.15"]
 
 
 def test_nothing_is_dropped_before_it_is_summarised(spark, store):
@@ -80,7 +88,11 @@ def test_the_backfill_stores_refilled_rows_and_keeps_the_rest(spark, store):
     gaps = {"protocol": None, "packet_size": None}
     rows = [{**gaps, "dst_port": 1, "raw_line": line(size=99)}, {**gaps, "raw_line": "junk"}, {}]
     import_connections(store, connections(spark, *rows))
+    summarize(store, *SUMMARIES)
+
     maintenance.backfill_from_raw_lines(store, LineFormat())
+
+    assert values(store.read(DAILY_SUMMARIES), "total_bytes") == [159]
     assert values(store.read(CONNECTIONS), "id", "protocol", "packet_size", "dst_port") == [
         (1, "TCP (SYN)", 99, 1),
         (2, None, None, 443),
