@@ -1,8 +1,9 @@
 """A forecast of each hotspot's daily connections: a level with a trend, times a weekday factor.
 
 Small hotspots are too noisy to show their own weekly rhythm or trend. So a weekday factor leans on
-the whole network's until the hotspot has the traffic to differ, and a trend counts only as far as
-it stands out from the noise. All hotspots are fitted at once, by grouped aggregates.
+the whole network's until the hotspot has the traffic to differ, and a trend or a sudden shift
+counts only as far as it stands out from the noise. All hotspots are fitted at once, by grouped
+aggregates.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from natledger.functions.times import day_of
 from natledger.operators.periods import on_days
 from natledger.session import checkpoint
 
-HISTORY_DAYS = 56
+HISTORY_DAYS, LATEST_DAYS = 56, 7
 # A day counts for at most this multiple of the hotspot's 90th percentile, plus the allowance.
 SPIKE_FACTOR, SPIKE_ALLOWANCE = 1.5, 20
 # The connections on a weekday at which a hotspot's own factor weighs as much as the network's.
 WEEKDAY_EVIDENCE = 4000
-# The squared t statistic below which a slope is taken for noise.
-TREND_EVIDENCE = 9
+# The squared t statistic below which a slope or a shift is taken for noise.
+EVIDENCE = 9
 TREND_DAMPING = 0.9
 
 
@@ -36,8 +37,8 @@ def forecast_traffic(connections: DataFrame, start: date, days: int = 14) -> Dat
         .count()
     )
     history = checkpoint(_recent_history(daily.where(F.col("day") < 0)))
-    factors = _weekday_factors(history)
-    trends = _trends(history.join(factors, ["hotspot_id", "weekday"]))
+    factors = checkpoint(_weekday_factors(history))
+    trends = _after_shifts(checkpoint(_trends(history.join(factors, ["hotspot_id", "weekday"]))))
     ahead = TREND_DAMPING * (1 - F.pow(F.lit(TREND_DAMPING), "day")) / (1 - TREND_DAMPING)
     level = F.greatest(F.col("level") + F.col("slope") * ahead, F.lit(0.0))
     return (
@@ -93,9 +94,39 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
 
 def _trends(history: DataFrame) -> DataFrame:
     """Each hotspot's ``level`` on the first forecast day and daily ``slope``, weekdays aside."""
-    adjusted = F.col("count") / F.col("factor")
-    explained = F.regr_r2(adjusted, "day")
-    noise = F.try_divide(TREND_EVIDENCE * (1 - explained), explained * (F.count("*") - 2))
-    slope = or_zero(F.regr_slope(adjusted, "day") * F.greatest(1 - noise, F.lit(0.0)))
-    level = F.sum("count") / F.sum("factor") - slope * F.avg("day")
-    return history.groupBy("hotspot_id").agg(level.alias("level"), slope.alias("slope"))
+    adjusted, day = F.col("count") / F.col("factor"), F.col("day")
+    step = adjusted - F.lag(adjusted).over(Window.partitionBy("hotspot_id").orderBy(day))
+    explained = F.regr_r2(adjusted, day)
+    slope_noise = F.try_divide(1 - explained, explained * (F.count("*") - 2))
+    slope = or_zero(F.regr_slope(adjusted, day) * _credibility(slope_noise))
+    mean = F.sum("count") / F.sum("factor")
+    return (
+        history.withColumn("step", step)
+        .groupBy("hotspot_id")
+        .agg(
+            (mean - slope * F.avg(day)).alias("level"),
+            slope.alias("slope"),
+            mean.alias("mean"),
+            F.avg(F.when(day >= -LATEST_DAYS, adjusted)).alias("latest"),
+            F.try_divide(F.avg(F.pow("step", 2)) / 2, mean).alias("dispersion"),
+        )
+    )
+
+
+def _after_shifts(trends: DataFrame) -> DataFrame:
+    """Follow the latest days where they break with the trend, as when a hotspot has closed.
+
+    Chance is judged by the network's typical ratio of variance to mean, which no one outage sways.
+    """
+    level, slope, latest = F.col("level"), F.col("slope"), F.col("latest")
+    surprise = latest - (level - slope * (LATEST_DAYS + 1) / 2)
+    variance = trends.agg(F.median("dispersion")).scalar() * F.col("mean") / LATEST_DAYS
+    weight = _credibility(F.try_divide(variance, surprise * surprise))
+    return trends.withColumns(
+        {"level": level + weight * (latest - level), "slope": slope * (1 - weight)}
+    )
+
+
+def _credibility(noise: Column) -> Column:
+    """The share of an effect to believe, given its variance over its square."""
+    return F.greatest(1 - EVIDENCE * noise, F.lit(0.0))

@@ -165,6 +165,19 @@ def test_the_forecast_follows_growth_and_ignores_the_future(spark):
     assert beside == [(1, pytest.approx(without[0][1]), 1), (2, pytest.approx(1), 0)]
 
 
+def test_the_forecast_notices_a_hotspot_that_closed_last_week(spark):
+    random = Random(4)
+    rows = [
+        {"hotspot_id": hotspot, "event_time": at(-86400 * back)}
+        for hotspot in (1, 2, 3)
+        for back in range(8 if hotspot == 3 else 1, 57)
+        for _ in range(round(random.gauss(100, 10)))
+    ]
+    predictions = forecast.forecast_traffic(connections(spark, *rows), NOON.date())
+    for hotspot, predicted in values(predictions, "hotspot_id", "predicted_connections"):
+        assert predicted == pytest.approx(0 if hotspot == 3 else 100, abs=15)
+
+
 def test_a_spike_a_scan_and_an_outage_get_the_highest_scores(spark):
     random, spike, scan, outage = Random(2), 24 * 9, 24 * 15, 24 * 20
     rows = []
