@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -15,12 +16,13 @@ from natledger.functions.times import naive_utc, utc_now
 from natledger.jobs import loading, maintenance, registry, summaries
 from natledger.jobs.backup import Backups
 from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD, STREAM_LOAD, LoaderConfig
+from natledger.operators import files
 from natledger.operators.hotspots import is_hotspot
 from natledger.operators.parsing import LENIENT, LineFormat
 from natledger.operators.periods import split_by_arrival
 from natledger.operators.retention import RetentionPolicy
 from natledger.plans import catalog
-from natledger.session import build_session
+from natledger.session import build_session, checkpoint
 from natledger.sources.exports import FORMAT_OPTIONS, read_export, write_export
 from natledger.sources.log_files import LogTree
 from natledger.sources.tables import parquet_tables
@@ -64,9 +66,13 @@ def sync(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load what is new in a log tree whose files may still grow."""
     store, config = Store(spark, args.store), _config(args, INCREMENTAL_LOAD)
     tree = LogTree(spark, args.roots or config.log_directories)
-    if not args.dry_run:
-        registry.activate_folders(store, tree.folders(), args.now)
-    return loading.load_source(store, tree, config, args.now, args.dry_run)
+    outcomes = loading.sync_tree(store, tree, config, args.now, args.dry_run)
+    while args.follow:
+        outcomes.show(args.rows, truncate=False)
+        time.sleep(config.poll_seconds)
+        store.refresh()
+        outcomes = loading.sync_tree(store, tree, config, utc_now(), args.dry_run)
+    return outcomes
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
@@ -137,6 +143,14 @@ def restore(spark: SparkSession, args: Arguments) -> None:
     Backups(spark, args.backups).restore(args.name, args.store)
 
 
+def inventory(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show each hotspot folder's number of log files, its newest one, and that one's last line."""
+    tree = LogTree(spark, args.roots).all_files()
+    listing = checkpoint(tree.listing().unionByName(tree.folders(), allowMissingColumns=True))
+    newest = files.newest_logs(listing).withColumnRenamed("source_file", "file_path")
+    return files.folder_inventory(listing, tree.number(tree.scan(newest)))
+
+
 def expired_logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the archived log files that are past their year."""
     listing = LogTree(spark, args.roots).all_files().listing()
@@ -194,7 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         each = commands.add_parser(name, help=purpose, description=purpose, **options)
         each.set_defaults(command=command)
-        each.add_argument("store", help="the store's folder")
+        if command is not inventory:
+            each.add_argument("store", help="the store's folder")
         each.add_argument("--now", type=_time, default=utc_now(), help="act as of this ISO time")
         each.add_argument("--output", help="write the whole result to this new folder")
         each.add_argument("--format", choices=FORMAT_OPTIONS, default="csv")
@@ -204,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     parsers = {
         command: add(command)
         for command in (init, load, sync, watch, replay, live, summarize, retain, repair)
-        + (delete_hotspot, backup, restore, expired_logs, unused, table, put)
+        + (delete_hotspot, backup, restore, inventory, expired_logs, unused, table, put)
     }
     as_written = argparse.RawDescriptionHelpFormatter
     parsers[run] = add(run, epilog=catalog.describe(), formatter_class=as_written)
@@ -217,9 +232,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--roster", init, help="CSV of entry_no, name, location, ip_range and description")
     option("files", load, nargs="+")
     option("backups", backup, restore, help="the folder of snapshots")
-    option("roots", sync, watch, backup, expired_logs, nargs="*", help="the log tree's roots")
+    option("roots", sync, watch, backup, inventory, expired_logs, nargs="*", help="of the log tree")
     option("--config", load, sync, watch, replay, type=Path, help="JSON with loader settings")
     option("--dry-run", load, sync, action="store_true", help="only preview each file's start")
+    option("--follow", sync, action="store_true", help="keep making passes")
     option("--once", watch, live, action="store_true", help="drain what is there, then stop")
     option("view", live, choices=LIVE_VIEWS)
     option("inbox", live)

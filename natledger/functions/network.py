@@ -49,9 +49,14 @@ def identifies_device(mac: ColumnOrName) -> Column:
     return _is_exactly(mac, _DEVICE_MAC)
 
 
+def standard_spelling(mac: ColumnOrName) -> Column:
+    """In lower case with colons."""
+    return F.replace(F.lower(mac), F.lit("-"), F.lit(":"))
+
+
 def standard_mac(mac: ColumnOrName) -> Column:
-    """A MAC that identifies a device, in lower case with colons."""
-    return F.when(identifies_device(mac), F.replace(F.lower(mac), F.lit("-"), F.lit(":")))
+    """A MAC that identifies a device, in its standard spelling."""
+    return F.when(identifies_device(mac), standard_spelling(mac))
 
 
 def valid_port(port: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import string
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -80,7 +81,8 @@ def slot_number(timestamp: ColumnOrName, seconds: int) -> Column:
 
 def syslog_time(year: int, month_name: Column, day: Column, clock: Column) -> Column:
     """The timestamp for ``Mar``, ``5`` and ``09:15:02`` in a year; null if there is none."""
-    month = F.find_in_set(F.lower(month_name), F.lit(MONTH_NAMES))
+    lowered = F.translate(month_name, string.ascii_uppercase, string.ascii_lowercase)
+    month = F.find_in_set(lowered, F.lit(MONTH_NAMES))
     hour, minute, second = (F.substring(clock, start, 2).cast("int") for start in (1, 4, 7))
     # Spark would read second 60 as the start of the next minute.
     return F.when(

@@ -18,18 +18,20 @@ class LoaderConfig:
         dialect, year, zone: as in ``LineFormat``.
         register_hosts: hosts match hotspot names exactly, and unseen ones become hotspots.
             Otherwise they match through the aliases and in any case, and unknown ones are rejected.
+        host_from_folder: take a file's folder as the host, whatever its lines say.
         keep_raw_lines: store each connection's line with it.
         hold_back_unfinished: leave a last line without a line feed to a later pass.
         outputs: which of ``OUTPUTS`` every load keeps up to date.
         log_directories: the roots of the log tree.
         files_per_batch: the most files that go into one commit.
-        poll_seconds: how often the stream looks for new files.
+        poll_seconds: how often a polling loader looks at the tree.
     """
 
     dialect: str = STRICT
     year: int | None = None
     zone: str = "UTC"
     register_hosts: bool = True
+    host_from_folder: bool = False
     keep_raw_lines: bool = True
     hold_back_unfinished: bool = False
     outputs: tuple[str, ...] = ("users", "search_documents", "cache")

@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 
 from natledger.functions.times import moment
 from natledger.jobs.config import LoaderConfig
-from natledger.jobs.registry import registration
+from natledger.jobs.registry import activate_folders, registration
 from natledger.operators.documents import cache_entries, search_documents
 from natledger.operators.events import file_events, file_outcomes
-from natledger.operators.files import audit_files, manifest_entries, pending_files, unread_lines
+from natledger.operators.files import (
+    audit_files,
+    folder_name,
+    manifest_entries,
+    pending_files,
+    unread_lines,
+)
 from natledger.operators.hotspots import logged_hosts, reject_unknown_hosts, with_hotspot_id
 from natledger.operators.ordering import number_rows
 from natledger.operators.parsing import (
@@ -30,7 +36,7 @@ from natledger.operators.parsing import (
 )
 from natledger.operators.users import tally_users, updated_devices, updated_users
 from natledger.session import Materializer, checkpoint, side_by_side, staging_area
-from natledger.sources.log_files import LogFiles, LogSource
+from natledger.sources.log_files import LogFiles, LogSource, LogTree
 from natledger.store import Store, Write, append, replace, upsert
 from natledger.store.tables import (
     ALIASES,
@@ -53,6 +59,15 @@ def load_files(
     return load_source(store, LogFiles(store.spark, paths), config, now, dry_run)
 
 
+def sync_tree(
+    store: Store, tree: LogTree, config: LoaderConfig, now: datetime, dry_run: bool = False
+) -> DataFrame:
+    """Register a tree's new folders as hotspots, and load its files. See ``load_source``."""
+    if not dry_run:
+        activate_folders(store, tree.folders(), now)
+    return load_source(store, tree, config, now, dry_run)
+
+
 def load_source(
     store: Store, source: LogSource, config: LoaderConfig, now: datetime, dry_run: bool = False
 ) -> DataFrame:
@@ -183,6 +198,8 @@ def _assign_hotspots(
     store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
 ) -> tuple[DataFrame, list[Write]]:
     """The lines with their ``hotspot_id``, and the change to the registry that this needs."""
+    if config.host_from_folder:
+        judged = judged.withColumn("hotspot_name", folder_name("source_file"))
     if not config.register_hosts:
         return reject_unknown_hosts(judged, store.read(ALIASES), store.read(HOTSPOTS)), []
     registry = registration(store, logged_hosts(accepted_lines(judged)), now)

@@ -96,14 +96,20 @@ def manifest_entries(pending: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def folder_inventory(listing: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each hotspot folder: its log files at any depth, the newest, and how that one ends."""
-    logs = _log_files(listing).where(_depth("file_path") > 2)
-    newest = (
-        logs.groupBy(F.substring_index("file_path", "/", 2).alias("dir_path"))
+def newest_logs(listing: DataFrame) -> DataFrame:
+    """For each hotspot folder with log files at any depth: how many, and the newest of them."""
+    return (
+        _log_files(listing)
+        .where(_depth("file_path") > 2)
+        .groupBy(F.substring_index("file_path", "/", 2).alias("dir_path"))
         .agg(F.count("*").alias("log_count"), F.max(F.struct("mtime", "file_path")).alias("file"))
         .select("dir_path", "log_count", "file.mtime", F.col("file.file_path").alias("source_file"))
     )
+
+
+def folder_inventory(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each hotspot folder: its number of log files, the newest, and how that one ends."""
+    newest = newest_logs(listing)
     last_lines = (
         lines.join(lookup_table(newest.select("source_file")), "source_file", "left_semi")
         .groupBy("source_file")

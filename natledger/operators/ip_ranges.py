@@ -29,11 +29,6 @@ def valid_blocks(ranges: DataFrame) -> DataFrame:
     return blocks.where("prefix_length IS NOT NULL").withColumn("prefix", block_prefix("cidr"))
 
 
-def malformed_ranges(ranges: DataFrame) -> DataFrame:
-    """The ranges that no address can match."""
-    return ranges.where(block_length("cidr").isNull())
-
-
 def with_block(rows: DataFrame, ranges: DataFrame, address: str = "dst_ip") -> DataFrame:
     """Add the ``BLOCK_COLUMNS`` of the longest, then newest, block around an address, or nulls.
 

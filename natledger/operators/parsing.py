@@ -16,6 +16,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natledger.functions import ColumnOrName
 from natledger.functions.text import strip
 from natledger.functions.times import (
     LEAP_YEAR,
@@ -63,21 +64,21 @@ CLOCK_TOLERANCE = timedelta(hours=24)
 
 PREVIEW_LINES = 10
 
-# The line format. A field that may hold white space shares at most a few characters with the gaps
-# around it; otherwise a damaged line with a long run of spaces would stall a task for hours.
-_TIME = r"(\w{3})\s+(\d\d?)\s+(\d\d:\d\d:\d\d)\s+"
-_LINE = (
-    r"{time}(\S+)\s+srcnat:\s+in:(\S+)\s+out:{out}connection-state:{word}src-mac\s+{word}"
-    r"proto(?:\s(?=\s{{5}}))*+\s+([^,]+){endpoints}len\s+(\d+)"
-)
-_WORD = r"([^\s,]+),?\s+"
+# The line format of each dialect. Its groups are month, day, clock, host, in-interface,
+# out-interface, state, MAC, protocol, endpoints and size. A field that may hold white space shares
+# at most a few characters with the gaps around it; otherwise a damaged line with a long run of
+# spaces would stall a task for hours.
+_TIME = r"(\w{3})\s+(\d{1,2})\s+(\d{2}:\d{2}:\d{2})\s+"
 _LINE_PATTERNS = {
-    STRICT: _LINE.format(time=_TIME, word=_WORD, out=_WORD, endpoints=r",\s([^,]+),\s+"),
-    LENIENT: _LINE.format(
-        time=_TIME,
-        word=_WORD,
-        out=r"([^,]+)(?:,\s+|\s)",
-        endpoints=r",?\s((?<=,\s)[^,]+|[^\s,]*[^,])(?:,\s+|\s)",
+    STRICT: (
+        _TIME + r"(\S+)\s+srcnat:\s+in:(\S+)\s+out:([^\s,]+),?\s+"
+        r"connection-state:([^\s,]+),?\s+src-mac\s+([^\s,]+),?\s+"
+        r"proto(?:\s(?=\s{5}))*+\s+([^,]+),\s([^,]+),\s+len\s+(\d+)"
+    ),
+    LENIENT: (
+        _TIME + r"(\S+)\s+srcnat:\s+in:(\S+)\s+out:([^,]+)(?:,\s+|\s)"
+        r"connection-state:([^\s,]+),?\s+src-mac\s+([^\s,]+),?\s+"
+        r"proto(?:\s(?=\s{5}))*+\s+([^,]+),?\s((?<=,\s)[^,]+|[^\s,]*[^,])(?:,\s+|\s)len\s+(\d+)"
     ),
 }
 # Only the host and the in-interface may hold commas. They go last, joined by a space.
@@ -114,10 +115,8 @@ def judge_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     rows = lines.withColumn("raw_line", strip("line_text"))
     rows = _with_match(rows, "parts", "raw_line", _LINE_PATTERNS[line_format.dialect], _LINE_PARTS)
     month, day, clock, out, state, mac, protocol, endpoints, size, origin = _items("parts", 10)
-    rows = rows.withColumn("ends", _computed_once(F.regexp_extract(endpoints, _ENDPOINTS, 0)))
-    source, destination = (F.substring_index("ends", "->", side) for side in (1, -1))
     local_time = syslog_time(line_format.year or LEAP_YEAR, month, day, clock)
-    rows = rows.withColumn("local_time", local_time)
+    rows = with_endpoints(rows, endpoints).withColumn("local_time", local_time)
     if not line_format.year:
         rows = _in_latest_year(rows, line_format.zone)
     rows = rows.withColumns(
@@ -129,15 +128,28 @@ def judge_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
             "connection_state": state,
             "src_mac": mac,
             "protocol": protocol,
+            "packet_size": size.try_cast("int"),
+        }
+    )
+    judged = rows.withColumn("verdict", _computed_once(_verdict()))
+    return judged.drop("line_text", "parts", "endpoints", "local_time")
+
+
+def with_endpoints(rows: DataFrame, text: ColumnOrName) -> DataFrame:
+    """Add the first ``address:port->address:port`` in a text as ``endpoints``, and its four parts.
+
+    Without such a pair the texts are empty and the ports null, as is a port beyond 32 bits.
+    """
+    source, destination = (F.substring_index("endpoints", "->", side) for side in (1, -1))
+    found = rows.withColumn("endpoints", _computed_once(F.regexp_extract(text, _ENDPOINTS, 0)))
+    return found.withColumns(
+        {
             "src_ip": F.substring_index(source, ":", 1),
             "src_port": F.substring_index(source, ":", -1).try_cast("int"),
             "dst_ip": F.substring_index(destination, ":", 1),
             "dst_port": F.substring_index(destination, ":", -1).try_cast("int"),
-            "packet_size": size.try_cast("int"),
         }
     )
-    judged = rows.withColumn("verdict", _computed_once(_verdict()))
-    return judged.drop("line_text", "parts", "ends", "local_time")
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
@@ -198,7 +210,7 @@ def _computed_once(value: Column) -> Column:
 
 
 def _with_match(
-    rows: DataFrame, name: str, text: Column | str, pattern: str, parts: tuple[str, ...]
+    rows: DataFrame, name: str, text: ColumnOrName, pattern: str, parts: tuple[str, ...]
 ) -> DataFrame:
     """Add the groups of a match at the start of ``text`` as an array, null without a match.
 
@@ -228,8 +240,8 @@ def _verdict() -> Column:
         F.when(F.col("raw_line") == "", BLANK)
         .when(F.isnull("parts"), "no_match")
         .when(F.isnull("event_time"), "bad_timestamp")
-        .when(F.col("ends") == "", "no_endpoints")
-        .when(~F.col("ends").rlike(_VALID_ENDPOINTS), "bad_ip")
+        .when(F.col("endpoints") == "", "no_endpoints")
+        .when(~F.col("endpoints").rlike(_VALID_ENDPOINTS), "bad_ip")
         .when(F.isnull("src_port") | F.isnull("dst_port") | F.isnull("packet_size"), "int_overflow")
         .when(excess > 0, "too_long")
         .otherwise(ACCEPTED)

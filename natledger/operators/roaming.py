@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.measures import or_zero, total
-from natledger.functions.network import standard_mac
+from natledger.functions.network import identifies_device, standard_spelling
 from natledger.operators.graph import connected_components
 from natledger.operators.hotspots import hotspot_ids
 from natledger.operators.joins import lookup_table
@@ -107,9 +107,8 @@ def link_rotating_macs(connections: DataFrame, handover: timedelta = MAC_HANDOVE
 
     Two MACs are one device if one takes over the other's hotspot address within ``handover``.
     """
-    rows = connections.withColumn("mac_address", standard_mac("src_mac")).dropna(
-        subset=["hotspot_id", "mac_address"]
-    )
+    usable = connections.where(F.col("hotspot_id").isNotNull() & identifies_device("src_mac"))
+    rows = usable.withColumn("mac_address", standard_spelling("src_mac"))
     changes = transitions(rows, ["hotspot_id", "src_ip"], "mac_address")
     links = changes.where(F.col("event_time") <= F.col("previous_time") + handover)
     devices = connected_components(links.select("previous_value", "mac_address"))

@@ -32,14 +32,26 @@ def number_sessions(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     return flagged.withColumn("session_no", F.count_if("starts").over(in_order)).drop("starts")
 
 
+def merged_spans() -> list[Column]:
+    """The aggregates that make one span of several."""
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("connection_count").alias("connection_count"),
+        F.sum("total_bytes").alias("total_bytes"),
+    ]
+
+
 def device_sessions(connections: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Every session with its length, connections, bytes and distinct destinations."""
     numbers = number_sessions(activity_spans(connections, gap), gap)
     return (
         _slotted(connections, gap)
-        .join(numbers.select(*USER_KEY, "slot", "session_no"), [*USER_KEY, "slot"])
+        .groupBy(*USER_KEY, "slot", "dst_ip")
+        .agg(*_session_measures())
+        .join(numbers.select(*USER_KEY, "slot", "session_no"), ["slot", *USER_KEY])
         .groupBy(*USER_KEY, "session_no")
-        .agg(*_session_measures(), F.count_distinct("dst_ip").alias("destination_count"))
+        .agg(*merged_spans(), F.count_distinct("dst_ip").alias("destination_count"))
         .select(
             *(*USER_KEY, "session_no", "session_start", "session_end"),
             seconds_between("session_start", "session_end").alias("duration_seconds"),

@@ -10,12 +10,29 @@ FIELDS = """event_time, hotspot_name, in_interface, out_interface, connection_st
     protocol, src_ip, src_port, dst_ip, dst_port, packet_size"""
 
 _MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
-_GAP = "[[:space:]]+"
-_TIME = rf"(\w{{3}}){_GAP}(\d{{1,2}}){_GAP}(\d\d):(\d\d):(\d\d)"
+
+# The line format of each dialect, in which a space stands for a run of white space.
+_TIME = r"(\w{3}) (\d{1,2}) (\d{2}):(\d{2}):(\d{2}) "
+_FORMATS = {
+    "strict": (
+        _TIME + r"(\S+) srcnat: in:(\S+) out:([^\s,]+),? connection-state:([^\s,]+),? "
+        r"src-mac ([^\s,]+),? proto ([^,]+), ([^,]+), len (\d+)"
+    ),
+    "lenient": (
+        _TIME + r"(\S+) srcnat: in:(\S+) out:([^,]+),? connection-state:([^\s,]+),? "
+        r"src-mac ([^\s,]+),? proto ([^,]+),? ([^,]+),? len (\d+)"
+    ),
+}
+
+
+def _pattern(text: str) -> str:
+    """A format as a pattern for DuckDB, whose short classes leave out the vertical tab."""
+    classes = text.replace(r"\S", "[^[:space:]]").replace(r"\s", "[:space:]")
+    return classes.replace(" ", "[[:space:]]+")
 
 
 def stripped(text: str) -> str:
-    return f"regexp_replace({text}, '^{_GAP}|{_GAP}$', '', 'g')"
+    return f"regexp_replace({text}, '^[[:space:]]+|[[:space:]]+$', '', 'g')"
 
 
 def watched(path: str) -> str:
@@ -24,25 +41,7 @@ def watched(path: str) -> str:
 
 def judged(dialect: str, lines: str = "log_lines") -> str:
     """A subquery with the place, raw line, parsed fields and verdict of every line."""
-    word = "([^[:space:],]+),?"
-    out, comma = (word, ",") if dialect == "strict" else ("([^,]+),?", ",?")
-    pattern = _GAP.join(
-        [
-            f"^{_TIME}",
-            "([^[:space:]]+)",
-            "srcnat:",
-            "in:([^[:space:]]+)",
-            f"out:{out}",
-            f"connection-state:{word}",
-            "src-mac",
-            word,
-            "proto",
-            f"([^,]+){comma}",
-            f"([^,]+){comma}",
-            "len",
-            r"(\d+)",
-        ]
-    )
+    pattern = "^" + _pattern(_FORMATS[dialect])
     return rf"""(
     WITH matched AS (
         SELECT source_file, line_no, {stripped("line_text")} AS raw_line,
@@ -97,7 +96,7 @@ GROUP BY ALL
 RESOLVE_EVENT_TIME = f"""
 WITH timed AS (
     SELECT source_file, line_no, coalesce(mtime, {NOW}) + INTERVAL 24 HOUR AS latest,
-        regexp_extract({stripped("line_text")}, '^{_TIME}{_GAP}',
+        regexp_extract({stripped("line_text")}, '^{_pattern(_TIME)}',
             ['mon', 'dd', 'hh', 'mi', 'ss']) AS m
     FROM log_lines LEFT JOIN log_files ON file_path = source_file),
 years AS (

@@ -30,7 +30,7 @@ def watch_tree(
     """Poll a log tree, or drain it ``once``. New folders become hotspots before lines are matched.
 
     Spark's file stream reads each path a single time, so this suits files that arrive complete.
-    For files that keep growing, run ``load_source``; the two share the manifest.
+    For files that keep growing, run ``sync_tree``; the two share the manifest.
     """
 
     def commit(scanned: DataFrame, marks: Mapping[str, int]) -> None:

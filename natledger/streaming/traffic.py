@@ -18,7 +18,7 @@ from natledger.operators.joins import broadcast_if_small, join_null_safe, lookup
 from natledger.operators.periods import during, near, spans_of
 from natledger.operators.statistics import per_device
 from natledger.operators.users import USER_KEY
-from natledger.operators.visits import SESSION_GAP, activity_spans, number_sessions
+from natledger.operators.visits import SESSION_GAP, activity_spans, merged_spans, number_sessions
 from natledger.session import checkpoint
 from natledger.store import Store, Table, Write, append, upsert
 from natledger.streaming.publishing import Publisher
@@ -135,16 +135,8 @@ def _session_writes(store: Store, batch: DataFrame) -> list[Write]:
         .where("session_end >= reach_from AND session_start <= reach_to")
         .select(SESSIONS.columns)
     )
-    sessions = checkpoint(
-        number_sessions(neighbours.unionByName(spans))
-        .groupBy(*USER_KEY, "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("connection_count").alias("connection_count"),
-            F.sum("total_bytes").alias("total_bytes"),
-        )
-    )
+    numbered = number_sessions(neighbours.unionByName(spans))
+    sessions = checkpoint(numbered.groupBy(*USER_KEY, "session_no").agg(*merged_spans()))
     superseded = neighbours.join(sessions, list(SESSIONS.key), "left_anti")
     return [upsert(SESSIONS, sessions, superseded)]
 

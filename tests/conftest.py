@@ -16,6 +16,10 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from natledger.cli import main
-from tests.samples import NOW, line, write_file
+from tests.samples import NOON, NOW, line, write_file
 
 
 @pytest.fixture
@@ -40,6 +40,23 @@ def test_from_log_files_to_a_restored_report(natledger, tmp_path):
     assert len(natledger("table", tmp_path / "copy", "log_lines")) == 3
 
 
+def test_the_inventory_reads_the_newest_file_of_each_folder(natledger, tmp_path):
+    write_file(tmp_path / "r/cafe/a.log", "older\n", NOON)
+    write_file(tmp_path / "r/cafe/spool/b.log", "first\nlast\n")
+    (tmp_path / "r/idle").mkdir()
+    rows = natledger("inventory", tmp_path / "r")
+    found = {row["dir_path"]: (row["log_count"], row.get("last_line")) for row in rows}
+    assert found == {"r/cafe": (2, "last"), "r/idle": (0, None)}
+
+
+def test_an_operator_list_is_replaced_from_a_file(natledger, tmp_path):
+    alias = {"host_alias": "gw1", "hotspot_name": "cafe"}
+    write_file(tmp_path / "aliases.json", json.dumps(alias))
+    natledger("init", tmp_path / "store")
+    natledger("put", tmp_path / "store", "hotspot_aliases", tmp_path / "aliases.json")
+    assert natledger("table", tmp_path / "store", "hotspot_aliases") == [alias]
+
+
 def test_settings_take_the_types_of_their_parameters(natledger, sample_tables):
     filters = ["hotspot=2", "start=", "end=2024-01-01T12:00", "limit=3"]
     rows = natledger("run", sample_tables, "filter_connections", *filters)

@@ -10,6 +10,8 @@ from hypothesis import strategies as st
 
 from natledger.jobs import loading
 from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD, STREAM_LOAD
+from natledger.operators.hotspots import with_hotspot_name
+from natledger.operators.statistics import monthly_growth
 from natledger.operators.users import drifted_users, tally_users, updated_devices
 from natledger.session import checkpoint
 from natledger.sources.log_files import LogTree
@@ -54,6 +56,8 @@ def test_a_load_fills_every_table(spark, store, tmp_path):
         (mac(2), 1, 60),
     ]
     assert values(store.read(QUARANTINE), "line_no", "reject_reason") == [(5, "int_overflow")]
+    growth = monthly_growth(with_hotspot_name(store.read(CONNECTIONS), store.read(HOTSPOTS)), 1)
+    assert values(growth, "total_connections", "new_connections") == [(1, 1), (2, 1)]
     assert values(store.read(tables.SEARCH_DOCUMENTS), "index_day") == ["2024.03.05"] * 3
     assert values(store.read(tables.CONNECTION_CACHE), "cache_key", "connection_id") == [
         (f"connection:{mac(1)}:20240305091502", 2),
@@ -120,6 +124,14 @@ def test_december_lines_loaded_in_january_keep_their_year(spark, store, tmp_path
     ]
 
 
+def test_the_folder_can_stand_in_for_the_host(spark, store, tmp_path):
+    write_file(tmp_path / "r/park/a.log", line(host="router") + "\n")
+    config = INCREMENTAL_LOAD.but(host_from_folder=True, outputs=())
+    loading.sync_tree(store, LogTree(spark, [tmp_path / "r"]), config, NOW)
+    assert values(store.read(HOTSPOTS), "id", "name") == [(1, "park")]
+    assert values(store.read(CONNECTIONS), "hotspot_id") == [1]
+
+
 def test_a_new_alias_releases_its_lines_from_quarantine(spark, store, tmp_path):
     config = STREAM_LOAD.but(outputs=())
     store.commit(append(HOTSPOTS, hotspots(spark, "Cafe")))
