@@ -1,8 +1,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,6 +14,8 @@ from natledger.session import build_session
 from natledger.store import Store
 from tests.awkward import write_awkward_tables
 
+JOBS_AT_ONCE = 4
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -54,6 +60,29 @@ def tables(request) -> str:
     return request.getfixturevalue(f"{request.param}_tables")
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Gives a named job's result on some tables.
+
+    Small jobs leave most cores idle, so the module's other selected jobs run ahead meanwhile.
+    """
+    cases = (item for item in request.session.items if item.module is request.module)
+    selected = [case.callspec.params.get("name") for case in cases if hasattr(case, "callspec")]
+    names = [name for name in dict.fromkeys(selected) if name]
+    pool, started = ThreadPoolExecutor(JOBS_AT_ONCE), {}
+
+    def result(jobs: Mapping[str, Callable], name: str, tables: str) -> pa.Table:
+        place = names.index(name)
+        for each in names[place : place + JOBS_AT_ONCE]:
+            if (each, tables) not in started:
+                run = partial(jobs[each], spark, tables)
+                started[each, tables] = pool.submit(lambda run=run: run().toArrow())
+        return started.pop((name, tables)).result()
+
+    yield result
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")

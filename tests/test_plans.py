@@ -28,8 +28,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, tables, empty_tables, name):
-    result = catalog.JOBS[name](spark, tables).toArrow()
+def test_job_matches_its_statement(result_of, tables, empty_tables, name):
+    result = result_of(catalog.JOBS, name, tables)
     assert_matches_sql(result, tables, STATEMENTS[name])
     assert len(result) or tables == empty_tables
 
