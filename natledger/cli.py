@@ -28,7 +28,7 @@ from natledger.sources.log_files import LogTree
 from natledger.sources.tables import parquet_tables
 from natledger.store import ConcurrentCommitError, Store, replace, tables
 from natledger.streaming import status, traffic
-from natledger.streaming.ingest import watch_tree
+from natledger.streaming.ingest import stream_connections, watch_tree
 from natledger.streaming.publishing import POLL_SECONDS, Publisher, stream_table
 
 Arguments = argparse.Namespace
@@ -84,21 +84,26 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def replay(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the quarantined lines that can be read now, and show those that remain."""
-    store = _existing(spark, args)
+    store = _existing(spark, args.store)
     loading.replay_quarantine(store, _config(args, BATCH_LOAD.but(dialect=LENIENT)), args.now)
     return store.read(tables.QUARANTINE)
 
 
 def live(spark: SparkSession, args: Arguments) -> None:
-    """Keep a live view current from the Parquet files of connections that arrive in a folder."""
+    """Keep a live view current, from a log tree or from arriving Parquet files of connections."""
+    if args.inbox:
+        arriving = stream_table(spark, args.inbox, tables.CONNECTION_ROWS)
+    else:
+        config = _config(args, STREAM_LOAD)
+        tree = LogTree(spark, args.roots or config.log_directories)
+        arriving = stream_connections(tree, _existing(spark, args.registry), config)
     publisher = Publisher(Store(spark, args.store), None if args.once else POLL_SECONDS)
-    arriving = stream_table(spark, args.inbox, tables.CONNECTION_ROWS)
     LIVE_VIEWS[args.view](arriving, publisher).awaitTermination()
 
 
 def summarize(spark: SparkSession, args: Arguments) -> None:
     """Fill the summary tables, or catch up with the connections stored since some time."""
-    store = _existing(spark, args)
+    store = _existing(spark, args.store)
     if args.since:
         _, arrivals = split_by_arrival(store.read(tables.CONNECTIONS), args.since)
         summaries.refresh_summaries(store, arrivals)
@@ -108,7 +113,7 @@ def summarize(spark: SparkSession, args: Arguments) -> None:
 
 def retain(spark: SparkSession, args: Arguments) -> None:
     """Summarise all connections and, only if told to, drop what is past its time."""
-    store = _existing(spark, args)
+    store = _existing(spark, args.store)
     maintenance.prepare_retention(store)
     if args.drop:
         maintenance.drop_expired(store, RetentionPolicy(args.now.date()))
@@ -116,7 +121,7 @@ def retain(spark: SparkSession, args: Arguments) -> None:
 
 def repair(spark: SparkSession, args: Arguments) -> DataFrame:
     """Mend rows dated a year ahead, missing fields, or hotspots registered twice."""
-    store = _existing(spark, args)
+    store = _existing(spark, args.store)
     if args.flaw == "years":
         return maintenance.repair_year_rollover(store)
     if args.flaw == "fields":
@@ -126,14 +131,14 @@ def repair(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def delete_hotspot(spark: SparkSession, args: Arguments) -> None:
     """Delete a hotspot together with its connections, users and summaries."""
-    registry.delete_hotspots(_existing(spark, args), is_hotspot(args.name))
+    registry.delete_hotspots(_existing(spark, args.store), is_hotspot(args.name))
 
 
 def backup(spark: SparkSession, args: Arguments) -> None:
     """Take a dated snapshot, with the raw lines of any roots given, and withdraw old snapshots."""
     backups = Backups(spark, args.backups)
     lines = LogTree(spark, args.roots).all_files().lines() if args.roots else None
-    print("taken:", backups.take(_existing(spark, args), args.now, lines))
+    print("taken:", backups.take(_existing(spark, args.store), args.now, lines))
     for folder in backups.expire(args.now):
         print("expired:", folder)
 
@@ -154,19 +159,19 @@ def inventory(spark: SparkSession, args: Arguments) -> DataFrame:
 def expired_logs(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the archived log files that are past their year."""
     listing = LogTree(spark, args.roots).all_files().listing()
-    archived = maintenance.list_expired_files(_existing(spark, args), listing, args.now)
+    archived = maintenance.list_expired_files(_existing(spark, args.store), listing, args.now)
     return archived.where("expired")
 
 
 def unused(spark: SparkSession, args: Arguments) -> None:
     """List the folders that the store's latest version no longer reads."""
-    for folder in _existing(spark, args).unused_folders():
+    for folder in _existing(spark, args.store).unused_folders():
         print(folder)
 
 
 def table(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show or export a stored table."""
-    store = _existing(spark, args)
+    store = _existing(spark, args.store)
     stored = {each.name: each for each in store.tables()}
     if args.name not in stored:
         raise ValueError(f"no table {args.name!r}; the store has {', '.join(sorted(stored))}")
@@ -177,7 +182,7 @@ def put(spark: SparkSession, args: Arguments) -> None:
     """Replace a list that the operator maintains, from files in --format with its columns."""
     listed = OPERATOR_LISTS[args.list]
     rows = read_export(spark, args.path, listed.fields, args.format)
-    _existing(spark, args).commit(replace(listed, rows))
+    _existing(spark, args.store).commit(replace(listed, rows))
 
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -232,13 +237,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--roster", init, help="CSV of entry_no, name, location, ip_range and description")
     option("files", load, nargs="+")
     option("backups", backup, restore, help="the folder of snapshots")
-    option("roots", sync, watch, backup, inventory, expired_logs, nargs="*", help="of the log tree")
-    option("--config", load, sync, watch, replay, type=Path, help="JSON with loader settings")
+    option("view", live, choices=LIVE_VIEWS)
+    tree_readers = (sync, watch, live, backup, inventory, expired_logs)
+    option("roots", *tree_readers, nargs="*", help="the log tree's roots")
+    option("--config", load, sync, watch, replay, live, type=Path, help="JSON with loader settings")
     option("--dry-run", load, sync, action="store_true", help="only preview each file's start")
     option("--follow", sync, action="store_true", help="keep making passes")
     option("--once", watch, live, action="store_true", help="drain what is there, then stop")
-    option("view", live, choices=LIVE_VIEWS)
-    option("inbox", live)
+    source = parsers[live].add_mutually_exclusive_group(required=True)
+    source.add_argument("--registry", help="read the roots, and find hotspots in this store")
+    source.add_argument("--inbox", help="read the Parquet files that arrive in this folder")
     option("--since", summarize, type=_time)
     option("--drop", retain, action="store_true")
     option("flaw", repair, choices=("years", "fields", "hotspots"))
@@ -258,8 +266,8 @@ def _config(args: Arguments, defaults: LoaderConfig) -> LoaderConfig:
     return defaults.with_json(args.config.read_text()) if args.config else defaults
 
 
-def _existing(spark: SparkSession, args: Arguments) -> Store:
-    store = Store(spark, args.store)
+def _existing(spark: SparkSession, root: str) -> Store:
+    store = Store(spark, root)
     if not store.version:
         raise FileNotFoundError(f"there is no store at {store.root}")
     return store

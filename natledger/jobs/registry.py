@@ -99,7 +99,8 @@ def delete_hotspots(store: Store, condition: Column) -> None:
 def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
     """Merge hotspots registered twice, under an alias or in other case, into the oldest id.
 
-    Their connections, users and devices move along. Returns each hotspot's ``survivor_id``.
+    Their connections, users and devices move along, and their summaries are counted again where
+    the connections are still kept. Returns each hotspot's ``survivor_id``.
     """
     hotspots, connections, users = (store.read(table) for table in (HOTSPOTS, CONNECTIONS, USERS))
     mapping = checkpoint(survivors(hotspots, store.read(ALIASES)))

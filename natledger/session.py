@@ -56,6 +56,15 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return sibling
 
 
+def streaming_session(spark: SparkSession) -> SparkSession:
+    """A sibling session whose streams shuffle into one partition per core.
+
+    The high number that suits batch jobs would make every micro-batch save as many pieces of state.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    return with_settings(spark, {"spark.sql.shuffle.partitions": cores})
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that their small jobs don't leave the cluster idle.
 

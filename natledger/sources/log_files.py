@@ -19,7 +19,7 @@ from natledger.functions.times import utc_wall_clock
 from natledger.operators.files import folder_name, is_watched
 from natledger.operators.joins import lookup_table
 from natledger.operators.ordering import number_rows
-from natledger.session import Materializer, checkpoint, with_settings
+from natledger.session import Materializer, checkpoint, streaming_session, with_settings
 from natledger.sources.filesystem import Folder, escape_glob
 
 # Spark's defaults suit large columnar files. Log files are many and small, and costly per byte.
@@ -35,14 +35,9 @@ class LogSource(ABC):
     """A set of log files, each known by a name that stays the same from pass to pass."""
 
     def __init__(self, spark: SparkSession) -> None:
-        listing_tasks = str(spark.sparkContext.defaultParallelism)
-        self.spark = with_settings(
-            spark,
-            {
-                **READER_SETTINGS,
-                "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-            },
-        )
+        cores = str(spark.sparkContext.defaultParallelism)
+        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        self.spark = with_settings(spark, READER_SETTINGS | listing_tasks)
 
     def listing(self) -> DataFrame:
         """The name, size and last change of each file."""
@@ -156,7 +151,7 @@ class LogTree(LogSource):
         if len({uri[1] for uri in uris}) > 1:
             raise ValueError("the roots of one stream must lie on one file system")
         any_root = uris[0][1] + "{" + ",".join(escape_glob(uri[2]) for uri in uris) + "}"
-        reader = self.spark.readStream.options(
+        reader = streaming_session(self.spark).readStream.options(
             lineSep="\n",
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,

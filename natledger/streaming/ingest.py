@@ -1,4 +1,4 @@
-"""The polling loader: store the lines of every log file that appears in a tree."""
+"""Streams over a log tree: the polling loader, and connections for the live views."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from natledger.functions.times import utc_now
@@ -13,10 +14,12 @@ from natledger.jobs.config import STREAM_LOAD, LoaderConfig
 from natledger.jobs.loading import batch_writes, judge_scan
 from natledger.jobs.registry import activate_folders
 from natledger.operators.files import pending_files, unread_lines
+from natledger.operators.hotspots import match_hosts
+from natledger.operators.parsing import parse_lines
 from natledger.session import checkpoint, staging_area
 from natledger.sources.log_files import LogTree
 from natledger.store import Store
-from natledger.store.tables import MANIFEST
+from natledger.store.tables import ALIASES, CONNECTION_COLUMNS, HOTSPOTS, MANIFEST
 from natledger.streaming.publishing import Publisher
 
 
@@ -30,7 +33,8 @@ def watch_tree(
     """Poll a log tree, or drain it ``once``. New folders become hotspots before lines are matched.
 
     Spark's file stream reads each path a single time, so this suits files that arrive complete.
-    For files that keep growing, run ``sync_tree``; the two share the manifest.
+    For files that keep growing, run ``sync_tree``; the two share the manifest. Folders are
+    looked for at the start and whenever files arrive.
     """
 
     def commit(scanned: DataFrame, marks: Mapping[str, int]) -> None:
@@ -47,3 +51,17 @@ def watch_tree(
     activate_folders(store, tree.folders(), clock())
     publisher = Publisher(store, None if once else config.poll_seconds)
     return publisher.start_committing("ingest", tree.stream(config.files_per_batch), commit)
+
+
+def stream_connections(
+    tree: LogTree, registry: Store, config: LoaderConfig = STREAM_LOAD
+) -> DataFrame:
+    """The connections in a tree's arriving files, to feed a live view without storing them.
+
+    Hosts are matched to the hotspots that ``registry`` holds now; others get a null ``hotspot_id``.
+    A row counts as received when its file last changed, and has no id.
+    """
+    parsed = parse_lines(tree.stream(config.files_per_batch), config.line_format)
+    matched = match_hosts(parsed, registry.read(ALIASES), registry.read(HOTSPOTS))
+    unstored = {"id": F.lit(None).cast("long"), "created_at": F.col("file_mtime")}
+    return matched.withColumns(unstored).select(*CONNECTION_COLUMNS)

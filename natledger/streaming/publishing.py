@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from natledger.session import with_settings
+from natledger.session import streaming_session
 from natledger.store import Store, Table, Write
 
 POLL_SECONDS = 30
@@ -17,17 +17,11 @@ POLL_SECONDS = 30
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below a folder.
-
-    The stream shuffles into one partition per core. The high number that suits batch jobs would
-    make every micro-batch save that many pieces of state.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    session = with_settings(spark, {"spark.sql.shuffle.partitions": cores})
-    reader = session.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    """The rows of the Parquet files that appear anywhere below a folder."""
+    reader = streaming_session(spark).readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

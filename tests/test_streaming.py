@@ -15,7 +15,7 @@ from natledger.sources.tables import read_table
 from natledger.store import Store, append, tables
 from natledger.store.tables import CONNECTION_ROWS, CONNECTIONS, HOTSPOTS, LOG_LINES
 from natledger.streaming import status, traffic
-from natledger.streaming.ingest import watch_tree
+from natledger.streaming.ingest import stream_connections, watch_tree
 from natledger.streaming.publishing import Publisher, stream_table
 from tests.compare import assert_same_rows
 from tests.samples import (
@@ -66,6 +66,20 @@ def test_the_tree_is_loaded_once_across_restarts_and_loaders(spark, store, tmp_p
     assert values(store.read(tables.DEVICES), "hotspot_id", "total_connections") == [(1, 3)]
 
 
+def test_views_can_be_fed_straight_from_a_tree(spark, store, tmp_path):
+    registry = Store(spark, tmp_path / "registry")
+    registry.commit(append(HOTSPOTS, hotspots(spark, "Cafe")))
+    write_file(tmp_path / "r/cafe/a.log", f"{line()}\njunk\n{line(host='stranger')}\n")
+    arriving = stream_connections(LogTree(spark, [tmp_path / "r"]), registry)
+    for view in (status.track_deliveries, status.track_dashboard):
+        view(arriving, Publisher(store, None)).awaitTermination()
+
+    deliveries = store.read(status.DELIVERIES)
+    assert values(deliveries, "hotspot_id", "last_received") == [(None, NOW), (1, NOW)]
+    shown = status.dashboard(store, registry.read(HOTSPOTS))
+    assert values(shown, "total_connections", "unique_users") == [(2, 1)]
+
+
 def test_a_running_view_picks_up_files_as_they_come(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     stream = stream_table(spark, tmp_path / "inbox", CONNECTION_ROWS, files_per_batch=1)
