@@ -173,7 +173,10 @@ class Store:
             self.commit(*writes)
 
     def unused_folders(self) -> list[str]:
-        """Folders that this version doesn't read: superseded data, and what failed jobs left."""
+        """Folders that this version doesn't read: superseded data, and what failed jobs left.
+
+        Those written for a later version are spared, since their job may still be running.
+        """
         unused = []
         for table in self.tables():
             entry, home = self._entry(table), f"tables/{table.name}"
