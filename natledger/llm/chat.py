@@ -34,15 +34,15 @@ def format_chats(
 ) -> DataFrame:
     """For each conversation: ``conv_id, part, n_messages, n_calls, problems, chat``.
 
-    ``tools`` gives the JSON Schema of each tool's arguments. ``chat`` is ``{"messages":[...]}`` with
-    sorted keys and no spacing. Messages follow their turns, except that a call moves behind all
-    calls that it depends on, and a result comes right after its call. A conversation with more than
-    ``max_messages`` goes on in further rows, numbered by ``part`` from 0.
+    ``tools`` gives the JSON Schema of each tool's arguments. ``chat`` is ``{"messages":[...]}``
+    with sorted keys and no spacing. Messages follow their turns, except that a call moves behind
+    all calls that it depends on, and a result comes right after its call. A conversation with more
+    than ``max_messages`` goes on in further rows, numbered by ``part`` from 0.
 
     No message is dropped. ``problems`` lists what is wrong with any of the row's messages:
     ``unknown_role``, ``malformed``, ``repeated_id``, ``unknown_tool``, ``invalid_arguments``,
-    ``no_result``, ``no_call``, ``unknown_dependency`` and ``cyclic_dependency``. A malformed call or
-    result is kept as plain text, and of those with the same id the first is linked.
+    ``no_result``, ``no_call``, ``unknown_dependency`` and ``cyclic_dependency``. A malformed call
+    or result is kept as plain text, and of those with the same id the first is linked.
 
     A null text is an empty one, and a null role is ``unknown``. Null turns come last, equal turns
     are ordered by a hash of role and text, and repeated rows count once. Messages without a

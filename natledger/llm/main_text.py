@@ -67,7 +67,8 @@ def fit_block_classifier(
 
     drawn = pages.select("html").where(uniform("html") * pages.count() < sample_pages).distinct()
     found = over_batches(declared_blocks, "html", "array<array<double>>")
-    blocks = drawn.select(F.xxhash64("html").alias("page"), F.posexplode(found))
+    blocks = drawn.select(F.xxhash64("html").alias("page"), found.alias("blocks"))
+    blocks = blocks.select("page", F.posexplode("blocks"))
     sample = blocks.orderBy(F.xxhash64("page", "pos")).limit(sample_blocks).select("col").collect()
     shown = np.array([row.col for row in sample]).reshape(-1, len(PRIOR_WEIGHTS))
     blind = shown * (np.arange(len(PRIOR_WEIGHTS)) >= 2)

@@ -122,11 +122,11 @@ class _Descent:
                 expected = tokens * self.rates(batch["member"])
                 sums[: self.n_domains] += expected @ chances
                 sums[self.n_domains :] += np.bincount(sources, expected, self.n_sources)
-            yield pa.RecordBatch.from_pydict({"target": np.arange(len(sums)), "tokens": sums})
+            yield pa.RecordBatch.from_pydict({"sums": [sums]})
 
-        parts = rows.select("member").mapInArrow(add_up, "target long, tokens double")
-        totals = dict(parts.groupBy("target").sum("tokens").collect())
-        return np.array([totals.get(n, 0.0) for n in range(self.n_domains + self.n_sources)])
+        totals = (f"nvl(sum(sums[{n}]), 0)" for n in range(self.n_domains + self.n_sources))
+        parts = rows.select("member").mapInArrow(add_up, "sums array<double>")
+        return np.array(parts.selectExpr(*totals).first())
 
     def _parts(self, members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         tokens, chances, sources = members.flatten()

@@ -21,7 +21,8 @@ WITH lines AS (
 )
 SELECT doc_id,
        CASE WHEN count(line) > 0
-            THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (stays), '') END AS text,
+            THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (stays), '')
+       END AS text,
        count(*) FILTER (len(tokens) > 0) AS n_lines, count(*) FILTER (NOT stays) AS n_removed
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """

@@ -101,7 +101,8 @@ def test_shuffled_calls_follow_the_results_that_they_need(chats):
         messages, answered = json.loads(row.chat)["messages"], set()
         for asked, answer in zip(messages[::2], messages[1::2]):
             [own] = asked["tool_calls"]
-            assert answered >= set(own.get("depends_on", [])) and answer["tool_call_id"] == own["id"]
+            assert answered >= set(own.get("depends_on", []))
+            assert answer["tool_call_id"] == own["id"]
             answered.add(own["id"])
         assert (len(answered), row.problems) == (6, [])
 
@@ -111,7 +112,8 @@ def test_odd_rows_and_long_conversations(spark):
     rows += [(1, turn, "user", str(turn)) for turn in range(25)] * 2 + [(2, 0, "user", "tie")]
     found = formatted(spark, rows, max_messages=10)
     texts = [[said["content"] for said in json.loads(row.chat)["messages"]] for row in found]
-    assert [row[:3] for row in found] == [(None, 0, 2), (1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 2)]
+    parts = [(None, 0, 2), (1, 0, 10), (1, 1, 10), (1, 2, 5), (2, 0, 2)]
+    assert [row[:3] for row in found] == parts
     assert sum(texts[:4], []) == ["", "last", *map(str, range(25))]
     assert sorted(texts[4]) == ["tie", "x" * 10**6]
     assert formatted(spark, []) == []

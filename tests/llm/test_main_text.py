@@ -21,7 +21,8 @@ LAYOUTS = [
     <aside><p>{other}</p></aside><footer>&copy; Site</footer>""",
     """<form><div id="topBar"><ul>{menu}</ul></div><div class="cookie-notice">{other}</div>
     <div class="post tag-social"><h2>{title}</h2><div>{first}</div><div>{short}</div>
-    <div hidden>{other}</div><div>{second}</div></div><div class="sidebar"><p>{other}</div></form>""",
+    <div hidden>{other}</div><div>{second}</div></div>
+    <div class="sidebar"><p>{other}</div></form>""",
 ]
 UNDECLARED = """<div><ul>{menu}</ul></div><div><h1>{title}</h1><p>{first}<p>{short}<p>{second}</div>
     <div><ul>{menu}</ul><div>&copy; 2020 Site</div></div>"""
@@ -34,7 +35,8 @@ def page_and_text(layout: str, seed: int) -> tuple[str, str]:
 
 
 def pages(spark, htmls):
-    return with_clashes(spark.createDataFrame([(h, "old") for h in htmls], "html string, text string"))
+    rows = [(html, "old") for html in htmls]
+    return with_clashes(spark.createDataFrame(rows, "html string, text string"))
 
 
 def extracted(spark, classifier, htmls, **settings) -> list[str]:

@@ -23,7 +23,7 @@ def classifier(spark):
 
 
 def test_expected_tokens_meet_the_targets(spark, classifier):
-    blends = [(n, f"{prose(n, 30, 'aa')} {prose(n, 20, 'bb')}", None, "big") for n in range(700, 800)]
+    blends = [(n, f"{prose(n, 30)} {prose(n, 20, 'bb')}", None, "big") for n in range(700, 800)]
     docs = documents(spark, ROWS + blends)
     recipe = Recipe({"aa": 2, "bb": 3, "cc": 5, "absent": 9}, {"big": 1, "small": 1}, 0.8, 9)
     found = collected(mixing_rates(docs, classifier, recipe))

@@ -25,7 +25,7 @@ def concentrated_in_memory(points: np.ndarray) -> np.ndarray:
         core = points[np.argsort(distances)[: len(points) * 3 // 4]]
         centred = points - core.mean(axis=0)
         distances = (centred @ np.linalg.inv(np.cov(core.T)) * centred).sum(axis=1)
-    # The inner three quarters of a normal distribution in the plane have this share of its variance.
+    # The inner three quarters of a planar normal distribution have this share of its variance.
     return distances * (1 - np.log(4) / 3)
 
 
@@ -68,7 +68,7 @@ def test_odd_rows_of_a_small_corpus_are_judged_by_the_base_rules(spark):
     rng, parts = random.Random(4), ["a ", "b ", "a b ", "\n", "\r\n", "é😀\t", "<#> ", " "]
     texts = ["".join(rng.choices(parts, k=rng.randrange(70))) for _ in range(80)]
     at_limit = " ".join(map(str, [*range(45), *range(5)]))
-    texts += [*BLANK_TEXTS, at_limit, at_limit.replace("44 ", ""), prose(1, 400_000), "x" * 99 + " y"]
+    texts += [*BLANK_TEXTS, at_limit, at_limit.replace("44 ", ""), prose(1, 400_000), "x" * 99]
     rows = [(None, text) for text in texts + texts[:3]]
     found = collected(judge_quality(documents(spark, rows).withColumnRenamed("n_chars", "kept")))
     assert Counter(row["text"] for row in found) == Counter(text for _, text in rows)
