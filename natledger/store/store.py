@@ -8,7 +8,8 @@ make up each table::
     tables/connections/write=000000000007-5f3a9c1e/event_month=2024_03/part-....parquet
 
 Nothing is overwritten or removed: a job that dies leaves only folders that no commit lists, and a
-DataFrame stays valid when the store moves on. A store takes one writer at a time.
+DataFrame stays valid when the store moves on. Of two writers at once the later is refused, unless
+its commit says what it relies on and the other has left that alone.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from natledger.sources.filesystem import Folder, escape_glob
 from natledger.store.tables import MONTH, Table
 
 MAX_RECENT_WRITES = 32
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+ATTEMPTS = 3
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -80,6 +83,9 @@ class _Entry:
     recent: list[str] = field(default_factory=list)
     last_id: int | None = None
 
+    def folders(self) -> set[str]:
+        return {*self.attached, *self.settled, *self.recent}
+
 
 class Store:
     """The tables under ``root`` as of one commit: the latest, unless a ``version`` is given."""
@@ -108,9 +114,17 @@ class Store:
         """A table's rows, with ``event_month`` if it is kept by month. A missing table is empty."""
         return self._read(table, lambda folder: True)
 
+    def added_since(self, table: Table, earlier: Store) -> DataFrame:
+        """At least the rows that a table without a key has gained since an earlier version."""
+        known = earlier._entry(table).folders()
+        return self._read(table, lambda folder: folder not in known)
+
+    def recorded_last_id(self, table: Table) -> int | None:
+        return self._entry(table).last_id
+
     def last_id(self, table: Table, also_used_in: Mapping[Table, str] | None = None) -> int:
         """A number that no id exceeds, in the table or in the given columns of other tables."""
-        known = self._entry(table).last_id
+        known = self.recorded_last_id(table)
         if known is not None:
             return known
         ids = self.read(table).select("id")
@@ -147,14 +161,47 @@ class Store:
         if len(entries) > len(self._entries):
             self._publish(entries, self.marks)
 
-    def commit(self, *writes: Write, marks: Mapping[str, int] | None = None) -> None:
-        """Run the writes side by side, then make all of them, and the marks, visible at once."""
+    def commit(
+        self,
+        *writes: Write,
+        marks: Mapping[str, int] | None = None,
+        relies_on: Collection[Table] | None = None,
+    ) -> None:
+        """Run the writes side by side, then make all of them, and the marks, visible at once.
+
+        With ``relies_on``, the commit may follow those of other writers, as long as they changed
+        none of those tables and nothing that these writes replace.
+        """
         written = side_by_side(self.spark, *(partial(self.write_files, each) for each in writes))
-        entries = copy.deepcopy(self._entries)
-        for write, folders in zip(writes, written):
-            entry = entries.setdefault(write.table.name, _Entry(asdict(write.table)))
-            _record(entry, write, folders)
-        self._publish(entries, {**self.marks, **(marks or {})})
+        seen, latest = self._entry, copy.copy(self)
+        while True:
+            entries = copy.deepcopy(latest._entries)
+            for write, folders in zip(writes, written):
+                entry = entries.setdefault(write.table.name, _Entry(asdict(write.table)))
+                _record(entry, write, folders, seen(write.table))
+            try:
+                latest._publish(entries, {**latest.marks, **(marks or {})})
+                break
+            except ConcurrentCommitError:
+                lost_at = latest.version
+                latest.refresh()
+                if (
+                    relies_on is None
+                    or latest.version == lost_at
+                    or any(latest._entry(table) != seen(table) for table in relies_on)
+                    or any(_clashes(w, seen(w.table), latest._entry(w.table)) for w in writes)
+                ):
+                    raise
+        self.version, self._entries, self.marks = latest.version, latest._entries, latest.marks
+
+    def retrying(self, job: Callable[[], None]) -> None:
+        """Run a job, and again on the newer version if another writer gets in its way."""
+        for _ in range(ATTEMPTS - 1):
+            try:
+                return job()
+            except ConcurrentCommitError:
+                self.refresh()
+        job()
 
     def compact(self, max_recent_writes: int = MAX_RECENT_WRITES) -> None:
         """Merge the small writes of every partition that has gathered too many."""
@@ -166,11 +213,13 @@ class Store:
             chosen = {each for each in folders if counts[_partition_of(each)] > max_recent_writes}
             if chosen and table.key and entry.attached:
                 chosen = {*folders, *entry.attached}
+            elif chosen and not table.key:
+                chosen |= self._small_folders(table, set(map(_partition_of, chosen)))
             if chosen:
                 rows = self._read(table, chosen.__contains__)
                 writes.append(Write(table, rows, chosen.__contains__, last_id=entry.last_id))
         if writes:
-            self.commit(*writes)
+            self.commit(*writes, relies_on=())
 
     def unused_folders(self) -> list[str]:
         """Folders that this version doesn't read: superseded data, and what failed jobs left.
@@ -205,6 +254,14 @@ class Store:
         rows.write.save(path, table.format, partitionBy=table.partition)
         return self._leaf_folders(table, name)
 
+    def _small_folders(self, table: Table, partitions: set[str]) -> set[str]:
+        """The small results of earlier compactions, in those partitions that have many."""
+        settled, home = self._entry(table).settled, f"{self.root}/tables/{table.name}"
+        counts = Counter(filter(partitions.__contains__, map(_partition_of, settled)))
+        crowded = (each for each in settled if counts[_partition_of(each)] > MAX_RECENT_WRITES)
+        sizes = {each: Folder(self.spark, f"{home}/{each}").size() for each in crowded}
+        return {each for each, size in sizes.items() if size < SMALL_FOLDER_BYTES}
+
     def _leaf_folders(self, table: Table, name: str) -> list[str]:
         if not table.partition:
             return [name]
@@ -284,15 +341,26 @@ def _latest_per_key(changes: DataFrame, table: Table) -> DataFrame:
     return changes.withColumn("age", age).where(F.col("age") == 1)
 
 
-def _record(entry: _Entry, write: Write, folders: list[str]) -> None:
-    """Enter a finished write into a table's part of the next commit."""
-    lists = (entry.attached, entry.settled, entry.recent)
-    if write.replaces:
-        for listed in lists:
-            listed[:] = [folder for folder in listed if not write.replaces(folder)]
+def _replaced(write: Write, seen: _Entry) -> set[str]:
+    return set(filter(write.replaces, seen.folders())) if write.replaces else set()
+
+
+def _clashes(write: Write, seen: _Entry, latest: _Entry) -> bool:
+    """Whether another writer has replaced the same folders, given out ids too, or upserted too."""
+    both_number = seen.last_id not in (write.last_id, latest.last_id)
+    both_upsert = write.table.key and not write.replaces and set(latest.recent) - seen.folders()
+    return bool(_replaced(write, seen) - latest.folders() or both_number or both_upsert)
+
+
+def _record(entry: _Entry, write: Write, folders: list[str], seen: _Entry) -> None:
+    """Enter a finished write, whose job saw the table as ``seen``, into the next commit."""
+    lists, replaced = (entry.attached, entry.settled, entry.recent), _replaced(write, seen)
+    for listed in lists:
+        listed[:] = [folder for folder in listed if folder not in replaced]
     starts_table = not any(lists) and write.deleted_keys is None
     (entry.settled if write.replaces or starts_table else entry.recent).extend(folders)
-    entry.last_id = write.last_id
+    if write.last_id is None or write.last_id != seen.last_id:
+        entry.last_id = write.last_id
 
 
 def _commit_file(version: int) -> str:

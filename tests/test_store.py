@@ -52,6 +52,27 @@ def test_the_second_of_two_writers_is_refused(spark, store):
     assert values(rival.read(NOTES), "text") == ["first"]
 
 
+def test_a_commit_may_follow_another_that_left_alone_what_it_relies_on(spark, store):
+    store.commit(append(NOTES, notes(spark, "old")))
+    cleaner, second_cleaner, counter = (Store(spark, store.root) for _ in range(3))
+    store.commit(append(NOTES, notes(spark, "new")))
+    cleaner.commit(replace(NOTES, notes(spark, "cleaned")), relies_on=())
+    with pytest.raises(ConcurrentCommitError):
+        second_cleaner.commit(replace(NOTES, notes(spark, "twice")), relies_on=())
+    with pytest.raises(ConcurrentCommitError):
+        counter.commit(upsert(COUNTS, counts(spark, (JANUARY, "notes", 1))), relies_on=[NOTES])
+    assert values(Store(spark, store.root).read(NOTES), "text") == ["cleaned", "new"]
+
+
+def test_the_small_results_of_compactions_are_merged_in_turn(spark, store, monkeypatch):
+    monkeypatch.setattr("natledger.store.store.MAX_RECENT_WRITES", 2)
+    for _ in range(4):
+        store.commit(append(NOTES, notes(spark, "same")))
+        store.compact(max_recent_writes=0)
+    assert values(store.read(NOTES), "text") == ["same"] * 4
+    assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 1
+
+
 def test_upserts_and_deletes_hold_before_and_after_compaction(spark, store):
     first = counts(spark, (JANUARY, "a", 1), (JANUARY, None, 2), (FEBRUARY, "a", 3))
     store.commit(upsert(COUNTS, first))
