@@ -17,6 +17,7 @@ from natledger.jobs import loading, maintenance, registry, summaries
 from natledger.jobs.backup import Backups
 from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD, STREAM_LOAD, LoaderConfig
 from natledger.operators import files
+from natledger.operators.documents import unexpired
 from natledger.operators.hotspots import is_hotspot
 from natledger.operators.parsing import LENIENT, LineFormat
 from natledger.operators.periods import split_by_arrival
@@ -76,7 +77,7 @@ def sync(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
-    """Poll a log tree, and load each file that appears."""
+    """Poll a log tree, and load each line that appears."""
     store, config = Store(spark, args.store), _config(args, STREAM_LOAD)
     tree = LogTree(spark, args.roots or config.log_directories)
     watch_tree(store, tree, config, args.once).awaitTermination()
@@ -114,9 +115,13 @@ def summarize(spark: SparkSession, args: Arguments) -> None:
 def retain(spark: SparkSession, args: Arguments) -> None:
     """Summarise all connections and, only if told to, drop what is past its time."""
     store = _existing(spark, args.store)
-    maintenance.prepare_retention(store)
-    if args.drop:
-        maintenance.drop_expired(store, RetentionPolicy(args.now.date()))
+
+    def enforce() -> None:
+        maintenance.prepare_retention(store)
+        if args.drop:
+            maintenance.drop_expired(store, RetentionPolicy(args.now.date()))
+
+    store.retrying(enforce)
 
 
 def repair(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -152,8 +157,9 @@ def inventory(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show each hotspot folder's number of log files, its newest one, and that one's last line."""
     tree = LogTree(spark, args.roots).all_files()
     listing = checkpoint(tree.listing().unionByName(tree.folders(), allowMissingColumns=True))
-    newest = files.newest_logs(listing).withColumnRenamed("source_file", "file_path")
-    return files.folder_inventory(listing, tree.number(tree.scan(newest)))
+    newest = files.newest_logs(listing).selectExpr("source_file AS file_path")
+    lines = tree.lines(checkpoint(listing.join(newest, "file_path")))
+    return files.folder_inventory(listing, lines)
 
 
 def expired_logs(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -175,7 +181,8 @@ def table(spark: SparkSession, args: Arguments) -> DataFrame:
     stored = {each.name: each for each in store.tables()}
     if args.name not in stored:
         raise ValueError(f"no table {args.name!r}; the store has {', '.join(sorted(stored))}")
-    return store.read(stored[args.name])
+    rows = store.read(stored[args.name])
+    return unexpired(rows, args.now) if args.name == tables.CONNECTION_CACHE.name else rows
 
 
 def put(spark: SparkSession, args: Arguments) -> None:

@@ -62,6 +62,6 @@ class LoaderConfig:
 
 BATCH_LOAD = LoaderConfig()
 INCREMENTAL_LOAD = LoaderConfig(dialect=LENIENT, hold_back_unfinished=True, outputs=("users",))
-STREAM_LOAD = LoaderConfig(
-    dialect=LENIENT, register_hosts=False, keep_raw_lines=False, outputs=("users", "devices")
+STREAM_LOAD = INCREMENTAL_LOAD.but(
+    register_hosts=False, keep_raw_lines=False, outputs=("users", "devices")
 )

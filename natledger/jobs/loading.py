@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from natledger.functions.times import moment
 from natledger.jobs.config import LoaderConfig
 from natledger.jobs.registry import activate_folders, registration
-from natledger.operators.documents import cache_entries, search_documents
-from natledger.operators.events import file_events, file_outcomes
+from natledger.operators.documents import cache_entries, search_documents, unexpired
+from natledger.operators.events import failure_events, file_events, file_outcomes
 from natledger.operators.files import (
     audit_files,
     folder_name,
@@ -28,6 +28,7 @@ from natledger.operators.files import (
 from natledger.operators.hotspots import logged_hosts, reject_unknown_hosts, with_hotspot_id
 from natledger.operators.ordering import number_rows
 from natledger.operators.parsing import (
+    PREVIEW_LINES,
     LineFormat,
     accepted_lines,
     judge_lines,
@@ -36,7 +37,7 @@ from natledger.operators.parsing import (
 )
 from natledger.operators.users import tally_users, updated_devices, updated_users
 from natledger.session import Materializer, checkpoint, side_by_side, staging_area
-from natledger.sources.log_files import LogFiles, LogSource, LogTree
+from natledger.sources.log_files import LogFiles, LogSource, LogTree, number_lines
 from natledger.store import Store, Write, append, replace, upsert
 from natledger.store.tables import (
     ALIASES,
@@ -73,20 +74,12 @@ def load_source(
 ) -> DataFrame:
     """Load what is new in the files that appeared, grew or were replaced since the last pass.
 
-    Returns each file's outcome. A dry run changes nothing, and shows instead how the first lines of
-    every file would parse.
+    Returns each file's outcome. A file that can't be read gets an ERROR and is tried again by the
+    next pass. A dry run changes nothing, and shows instead how each file's first lines would parse.
     """
     if dry_run:
-        return preview_lines(source.lines(), config.line_format)
-    pending = pending_files(source.listing(), store.read(MANIFEST))
-    pending = number_rows(pending.orderBy("file_path"))
-    for done in range(0, pending.count(), config.files_per_batch):
-        files = pending.where(F.col("row_no").between(done + 1, done + config.files_per_batch))
-        with staging_area(store.spark) as stage:
-            judged = judge_scan(source, source.scan(files), config, stage)
-            unread = unread_lines(judged, files, config.hold_back_unfinished)
-            store.commit(*batch_writes(store, unread, files, config, now))
-        store.compact()
+        return preview_lines(source.first_lines(PREVIEW_LINES), config.line_format)
+    store.retrying(lambda: _load_pending(store, source, config, now))
     return _outcomes_at(store, now)
 
 
@@ -111,15 +104,13 @@ def load_table(
     return _outcomes_at(store, now)
 
 
-def judge_scan(
-    source: LogSource, scanned: DataFrame, config: LoaderConfig, stage: Materializer
-) -> DataFrame:
-    """Judge and number scanned lines in a single pass over their files."""
-    return source.number(judge_lines(scanned, config.line_format), stage)
-
-
 def batch_writes(
-    store: Store, judged: DataFrame, pending: DataFrame, config: LoaderConfig, now: datetime
+    store: Store,
+    judged: DataFrame,
+    pending: DataFrame,
+    config: LoaderConfig,
+    now: datetime,
+    unreadable: DataFrame | None = None,
 ) -> list[Write]:
     """All that the unread lines of some pending files change, once judged and numbered."""
     judged, registry = _assign_hotspots(store, judged, config, now)
@@ -129,19 +120,25 @@ def batch_writes(
         lambda: _connection_writes(store, judged, config, now),
         lambda: _tally_writes(store, judged, config, now),
     )
+    events = file_events(audit, now)
+    if unreadable is not None and not unreadable.isEmpty():
+        events = events.union(failure_events(unreadable, now))
+        pending = pending.join(unreadable, F.expr("file_path = source_file"), "left_anti")
     return [
         *registry,
         *connections,
         *tallies,
         append(QUARANTINE, rejected_lines(judged)),
-        append(SYSTEM_LOG, file_events(audit, now)),
+        append(SYSTEM_LOG, events),
         upsert(MANIFEST, manifest_entries(pending, audit)),
     ]
 
 
-def quarantine_rejects(store: Store, lines: DataFrame, line_format: LineFormat) -> DataFrame:
+def quarantine_rejects(
+    store: Store, lines: DataFrame, line_format: LineFormat, now: datetime
+) -> DataFrame:
     """Put the lines that can't be stored into quarantine, and hand on the others, parsed."""
-    judged = judge_lines(lines, line_format)
+    judged = judge_lines(lines.withColumn("file_mtime", moment(now)), line_format)
     store.commit(append(QUARANTINE, rejected_lines(judged)))
     return accepted_lines(judged)
 
@@ -159,7 +156,7 @@ def replay_quarantine(store: Store, config: LoaderConfig, now: datetime) -> None
             "source_file",
             "line_no",
             F.col("raw_line").alias("line_text"),
-            F.coalesce("mtime", moment(now)).alias("file_mtime"),
+            F.coalesce("file_mtime", "mtime", moment(now)).alias("file_mtime"),
         )
     )
     judged = number_rows(judge_lines(lines, config.line_format))
@@ -194,6 +191,23 @@ def import_connections(store: Store, connections: DataFrame) -> None:
     store.commit(append(CONNECTIONS, rows))
 
 
+def _load_pending(store: Store, source: LogSource, config: LoaderConfig, now: datetime) -> None:
+    pending = checkpoint(pending_files(source.listing(), store.read(MANIFEST), by_size_too=True))
+    count, limit = pending.count(), config.files_per_batch
+    if count > limit:
+        pending = number_rows(pending.orderBy("file_path"), "place", after=-1)
+    for first in range(0, count, limit):
+        in_batch = F.col("place").between(first, first + limit - 1)
+        files = pending.where(in_batch) if count > limit else pending
+        with staging_area(store.spark) as stage:
+            judged = judge_lines(source.scan(files), config.line_format)
+            judged, unreadable = number_lines(judged, stage)
+            judged = judged.where("has_newline") if config.hold_back_unfinished else judged
+            writes = batch_writes(store, judged, files, config, now, unreadable)
+            store.commit(*writes, relies_on=(HOTSPOTS, MANIFEST, USERS, DEVICES))
+        store.compact()
+
+
 def _assign_hotspots(
     store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
 ) -> tuple[DataFrame, list[Write]]:
@@ -203,7 +217,8 @@ def _assign_hotspots(
     if not config.register_hosts:
         return reject_unknown_hosts(judged, store.read(ALIASES), store.read(HOTSPOTS)), []
     registry = registration(store, logged_hosts(accepted_lines(judged)), now)
-    return with_hotspot_id(judged, registry.rows), [registry]
+    is_unchanged = registry.last_id == store.recorded_last_id(HOTSPOTS)
+    return with_hotspot_id(judged, registry.rows), [] if is_unchanged else [registry]
 
 
 def _connection_writes(
@@ -223,10 +238,20 @@ def _connection_writes(
     if "search_documents" in config.outputs:
         writes.append(append(SEARCH_DOCUMENTS, search_documents(connections)))
     if "cache" in config.outputs:
-        writes.append(upsert(CONNECTION_CACHE, cache_entries(connections, now)))
+        writes.append(_cache_write(store, cache_entries(connections, now), now))
     return writes
 
 
+def _cache_write(store: Store, entries: DataFrame, now: datetime) -> Write:
+    """Add entries and drop the expired ones, so the cache never outgrows an hour of loads."""
+    stored = store.read(CONNECTION_CACHE)
+    if stored.where(F.col("expires_at") <= moment(now)).isEmpty():
+        return upsert(CONNECTION_CACHE, entries)
+    merged = unexpired(stored, now).unionByName(entries).groupBy("cache_key")
+    latest = F.max_by(F.struct(*CONNECTION_CACHE.columns), F.struct("expires_at", "connection_id"))
+    return replace(CONNECTION_CACHE, merged.agg(latest.alias("entry")).select("entry.*"))
+
+
 def _tally_writes(
     store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
 ) -> list[Write]:

@@ -25,6 +25,27 @@ def search_documents(parsed: DataFrame) -> DataFrame:
     ).select(SEARCH_DOCUMENTS.columns)
 
 
+def index_days(documents: DataFrame) -> set[str]:
+    """The partition names of the days that some documents fall on."""
+    return {row.index_day for row in documents.select("index_day").distinct().collect()}
+
+
+def unexpired(cache: DataFrame, now: datetime) -> DataFrame:
+    """The stored cache as a reader at ``now`` should see it."""
+    return cache.where(F.col("expires_at") > moment(now))
+
+
+def with_cached_hotspot(cache: DataFrame) -> DataFrame:
+    """Add the ``hotspot_id`` of each entry's record."""
+    return cache.withColumn("hotspot_id", F.get_json_object("record", "$.hotspot_id").cast("long"))
+
+
+def with_hotspot_in_record(cache: DataFrame) -> DataFrame:
+    """Write each entry's ``hotspot_id`` back into its record."""
+    field = F.format_string('"hotspot_id":%d', "hotspot_id")
+    return cache.withColumn("record", F.regexp_replace("record", r'"hotspot_id":-?\d+', field))
+
+
 def cache_entries(
     connections: DataFrame, now: datetime, lifetime: timedelta = CACHE_LIFETIME
 ) -> DataFrame:

@@ -32,6 +32,13 @@ def file_events(audit: DataFrame, now: datetime) -> DataFrame:
     return audit.select(_entry(level, message, LOADER, details, now))
 
 
+def failure_events(unreadable: DataFrame, now: datetime) -> DataFrame:
+    """An ERROR entry for each ``source_file`` that an ``error`` kept from being read."""
+    message = F.format_string("%s can't be read: %s", "source_file", "error")
+    details = {"source_file": F.col("source_file"), **dict.fromkeys(FILE_COUNTS, F.lit(0))}
+    return unreadable.select(_entry(F.lit("ERROR"), message, LOADER, details, now))
+
+
 def file_outcomes(system_log: DataFrame) -> DataFrame:
     """The loader's entries of a system log, with their details as typed columns."""
     details = F.col("details")

@@ -43,16 +43,18 @@ def hotspot_folders(listing: DataFrame) -> DataFrame:
     )
 
 
-def pending_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The files that changed since the manifest was written, why, and the ``lines_done`` to skip.
+def pending_files(files: DataFrame, manifest: DataFrame, by_size_too: bool = False) -> DataFrame:
+    """The files whose time changed since the manifest was written, why, and how much to skip.
 
-    A file that shrank was replaced, so it is read again from its start.
+    A file that shrank was replaced, so it is read again from its start. ``bytes_done`` is null
+    where only the ``lines_done`` are known. ``by_size_too`` catches changes within one clock tick.
     """
     known = manifest.select(
         "file_path",
         F.col("mtime").alias("known_mtime"),
         F.col("size_bytes").alias("known_size"),
         "lines_done",
+        "bytes_done",
     )
     size, known_size = F.col("size_bytes"), F.col("known_size")
     reason = (
@@ -63,7 +65,7 @@ def pending_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     return (
         files.join(known, "file_path", "left")
-        .where(~F.col("mtime").eqNullSafe(F.col("known_mtime")))
+        .where(F.expr("NOT mtime <=> known_mtime") | ((size != known_size) & by_size_too))
         .select(
             "file_path",
             folder_name("file_path").alias("source_dir"),
@@ -71,6 +73,7 @@ def pending_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
             "size_bytes",
             reason.alias("reason"),
             or_zero(F.when(size >= known_size, F.col("lines_done"))).alias("lines_done"),
+            F.when(size >= known_size, F.col("bytes_done")).alias("bytes_done"),
         )
     )
 
@@ -87,12 +90,14 @@ def unread_lines(lines: DataFrame, pending: DataFrame, hold_back_unfinished: boo
 
 def manifest_entries(pending: DataFrame, audit: DataFrame) -> DataFrame:
     """How far each pending file has been read once the audited lines are stored."""
-    read = audit.select(F.col("source_file").alias("file_path"), "last_line_no")
+    read = audit.select(F.col("source_file").alias("file_path"), "last_line_no", "last_byte")
+    bytes_done = F.when(F.isnull("last_line_no"), F.col("bytes_done")).otherwise(F.col("last_byte"))
     return pending.join(read, "file_path", "left").select(
         "file_path",
         "mtime",
-        "size_bytes",
+        F.greatest("size_bytes", bytes_done).alias("size_bytes"),
         F.greatest("lines_done", "last_line_no").alias("lines_done"),
+        bytes_done.alias("bytes_done"),
     )
 
 
@@ -147,12 +152,14 @@ def archived_files(listing: DataFrame, now: datetime, keep_days: int = ARCHIVE_D
 def audit_files(judged: DataFrame) -> DataFrame:
     """For each file: the lines read, and how many were blank, accepted, or rejected and why."""
     verdict = F.col("verdict")
+    line_end = F.col("line_end") if "line_end" in judged.columns else F.lit(None).cast("long")
     return judged.groupBy("source_file").agg(
         F.count("*").alias("lines_read"),
         F.count_if(verdict == BLANK).alias("blank_lines"),
         F.count_if(verdict == ACCEPTED).alias("accepted_lines"),
         *(F.count_if(verdict == reason).alias(reason) for reason in REJECT_REASONS),
         F.max("line_no").alias("last_line_no"),
+        F.max(line_end).alias("last_byte"),
     )
 
 

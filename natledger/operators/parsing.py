@@ -158,9 +158,9 @@ def accepted_lines(judged: DataFrame) -> DataFrame:
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The place, whole text and reason of every line that is neither blank nor accepted."""
+    """The place, whole text, reason and age of every line that is neither blank nor accepted."""
     return judged.where(~F.col("verdict").isin(ACCEPTED, BLANK)).select(
-        *LINE_KEY, "raw_line", F.col("verdict").alias("reject_reason")
+        *LINE_KEY, "raw_line", F.col("verdict").alias("reject_reason"), "file_mtime"
     )
 
 

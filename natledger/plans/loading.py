@@ -99,12 +99,13 @@ def ingest_incremental(
 
 
 def quarantine_rejected_lines(
-    spark: SparkSession, data_dir: str, *, year: int = LOG_YEAR, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME, out_dir: str | None = None
 ) -> DataFrame:
     """Keep every line that can't be stored, with its place and the reason."""
     store = new_store(spark, data_dir, out_dir)
-    loading.quarantine_rejects(store, read_lines(spark, data_dir), LineFormat(STRICT, year))
-    return store.read(QUARANTINE)
+    strict = LineFormat(STRICT, now.year)
+    loading.quarantine_rejects(store, read_lines(spark, data_dir), strict, now)
+    return store.read(QUARANTINE).drop("file_mtime")
 
 
 def replay_quarantine_lenient(
@@ -112,7 +113,8 @@ def replay_quarantine_lenient(
 ) -> DataFrame:
     """Quarantine what the strict dialect rejects, then store what the lenient one recovers."""
     store = new_store(spark, data_dir, out_dir)
-    loading.quarantine_rejects(store, read_lines(spark, data_dir), LineFormat(STRICT, now.year))
+    strict = LineFormat(STRICT, now.year)
+    loading.quarantine_rejects(store, read_lines(spark, data_dir), strict, now)
     lenient = BATCH_LOAD.but(dialect=LENIENT, year=now.year, outputs=())
     loading.replay_quarantine(store, lenient, now)
     stored = with_hotspot_name(store.read(CONNECTIONS), store.read(HOTSPOTS))

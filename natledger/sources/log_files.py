@@ -1,6 +1,6 @@
-"""Reading raw log files, as a batch or as a stream, and numbering their lines.
+"""Reading raw log files of any name, and numbering their lines.
 
-Spark's listings leave out empty files and files whose names start with ``_`` or ``.``.
+Files are listed and read by the executors, so no list of paths is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -8,76 +8,67 @@ from __future__ import annotations
 import copy
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from natledger.functions.measures import or_zero
+from natledger.functions.measures import or_zero, total
 from natledger.functions.text import drop_undecodable_bytes, strip
 from natledger.functions.times import utc_wall_clock
-from natledger.operators.files import folder_name, is_watched
-from natledger.operators.joins import lookup_table
+from natledger.operators.files import LOG_SUFFIX, folder_name
+from natledger.operators.joins import broadcast_if_small
 from natledger.operators.ordering import number_rows
-from natledger.session import Materializer, checkpoint, streaming_session, with_settings
+from natledger.session import Materializer, checkpoint, streaming_session
+from natledger.sources.file_access import CODECS, list_entries, read_blocks
 from natledger.sources.filesystem import Folder, escape_glob
 
-# Spark's defaults suit large columnar files. Log files are many and small, and costly per byte.
-READER_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "64k",
-    "spark.sql.files.maxPartitionBytes": "64m",
-}
-BYTE_ORDER_MARK_BYTES = 3
-COMPRESSED_FILE = r"\.(gz|bz2|deflate|lz4|snappy|zst)\z"
+BLOCK_BYTES = 64 * 1024 * 1024
 
 
 class LogSource(ABC):
     """A set of log files, each known by a name that stays the same from pass to pass."""
 
     def __init__(self, spark: SparkSession) -> None:
-        cores = str(spark.sparkContext.defaultParallelism)
-        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        self.spark = with_settings(spark, READER_SETTINGS | listing_tasks)
+        self.spark = spark
 
     def listing(self) -> DataFrame:
-        """The name, size and last change of each file."""
-        found = self.spark.read.load(self._paths(), "binaryFile", recursiveFileLookup=True)
-        files = found.select(
-            self._name_of(F.col("path")).alias("file_path"),
-            F.lit(False).alias("is_dir"),
-            F.col("length").alias("size_bytes"),
-            utc_wall_clock("modificationTime").alias("mtime"),
-        )
-        return files.where(self._is_wanted("file_path")).distinct()
+        """The name, size and last change of each file, empty ones too."""
+        return self._named(self._entries().where("NOT is_dir"))
 
     def scan(self, files: DataFrame | None = None) -> DataFrame:
-        """The lines, not yet numbered, of the whole listing or of a part of it."""
-        # Spark plans every file scan from a list of paths.
-        names = (self.listing() if files is None else files).select("file_path").collect()
-        paths = [escape_glob(self._path_of(name)) for (name,) in names]
-        return _scanned_lines(self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
-
-    def number(self, scanned: DataFrame, materialize: Materializer = checkpoint) -> DataFrame:
-        """Add ``source_file``, ``line_no``, ``has_newline`` and a ``row_no`` unique across files.
-
-        Large files are read in blocks by many tasks. Only each block's line count is shuffled, and
-        the files are read just once, so it does no harm if they grow meanwhile. Transformations
-        may come between the scan and this step as long as they keep every line in its place.
+        """The lines, not yet numbered, of the whole listing or of a checkpointed part of it.
+
+        A file with ``lines_done`` and ``bytes_done`` is read from there on.
         """
-        lines = number_rows(scanned, materialize=materialize)
-        named = _block_offsets(lines).withColumn("source_file", self._name_of(_decoded("file_uri")))
-        # Filtered last, or Spark would derive a test on the URI from it and run that on every line.
-        blocks = lookup_table(named).where(self._is_wanted("source_file"))
-        return (
-            lines.join(blocks, ["file_uri", "block_start"])
-            .withColumn("line_no", F.col("row_no") + F.col("shift"))
-            .withColumn("has_newline", ~F.col("line_no").eqNullSafe(F.col("open_line")))
-            .drop("file_uri", "block_start", "line_bytes", "shift", "open_line")
+        files = checkpoint(self.listing()) if files is None else files
+        if "bytes_done" not in files.columns:
+            files = files.withColumns({"lines_done": F.lit(0), "bytes_done": F.lit(0)})
+        is_packed = F.substring_index("source_file", ".", -1).isin(*CODECS)
+        first = or_zero("bytes_done").cast("long")
+        last = F.when(is_packed, first).otherwise(F.greatest(first, F.col("size_bytes") - 1))
+        blocks = self._in_blocks(files, F.sequence(first, last, F.lit(BLOCK_BYTES))).withColumn(
+            "lines_before", F.when(first > 0, F.col("lines_done")).otherwise(0)
         )
-
-    def lines(self) -> DataFrame:
-        """Every line of the listing's files, numbered."""
-        return self.number(self.scan())
+        size, count = blocks.agg(total(F.expr("block_end - block_start")), F.count("*")).first()
+        tasks = min(max(size // BLOCK_BYTES, self.spark.sparkContext.defaultParallelism), count)
+        carried = ["source_file", "file_mtime", "block_start", "lines_before", "lines_done"]
+        return _decoded(read_blocks(blocks.repartition(max(tasks, 1)), carried))
+
+    def first_lines(self, count: int) -> DataFrame:
+        """The first lines of every readable file, numbered. The rest of it isn't read."""
+        blocks = self._in_blocks(self.listing(), F.array(F.lit(0)))
+        blocks = blocks.repartition(self.spark.sparkContext.defaultParallelism, "path")
+        lines = _decoded(read_blocks(blocks, ["source_file", "file_mtime"], count))
+        return lines.withColumnRenamed("line_in_block", "line_no").where(F.isnull("error"))
+
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """Every line of the files, numbered. Raises OSError if a file can't be read."""
+        lines, unreadable = number_lines(self.scan(files))
+        if failure := unreadable.first():
+            raise OSError(f"{failure.source_file} can't be read: {failure.error}")
+        return lines
 
     def clean_lines(self) -> DataFrame:
         """Every line that isn't blank, stripped, with its file, folder and place in the file."""
@@ -89,28 +80,48 @@ class LogSource(ABC):
         )
 
     @abstractmethod
-    def _paths(self) -> list[str]:
-        """The glob patterns below which the files lie."""
-
-    def _is_wanted(self, name: str) -> Column:
-        return F.lit(True)
+    def _entries(self) -> DataFrame:
+        """The files, each once, as ``list_entries`` gives them."""
 
     def _name_of(self, path: Column) -> Column:
         return path
 
-    def _path_of(self, name: str) -> str:
+    def _path_of(self, name: Column) -> Column:
         return name
 
+    def _named(self, entries: DataFrame) -> DataFrame:
+        name = self._name_of(F.col("path")).alias("file_path")
+        return entries.select(name, "is_dir", "size_bytes", "mtime")
+
+    def _in_blocks(self, files: DataFrame, starts: Column) -> DataFrame:
+        return (
+            files.withColumnsRenamed({"file_path": "source_file", "mtime": "file_mtime"})
+            .withColumn("path", self._path_of(F.col("source_file")))
+            .withColumn("block_start", F.explode(starts))
+            .withColumn("block_end", F.least(F.col("block_start") + BLOCK_BYTES, "size_bytes"))
+        )
+
 
 class LogFiles(LogSource):
     """Files given one by one, by folder or by glob pattern. Each is known by its full path."""
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
         super().__init__(spark)
-        self._patterns = [str(path) for path in paths]
-
-    def _paths(self) -> list[str]:
-        return self._patterns
+        self._starts = []
+        for pattern in (each for path in paths for each in _alternatives(str(path))):
+            names = pattern.rstrip("/").split("/")
+            fixed = list(takewhile(lambda name: not re.search(r"(?<!\\)[*?\[]", name), names))
+            base = Folder(spark, re.sub(r"\\(.)", r"\1", "/".join([*fixed, "."])))
+            if not base.exists():
+                raise FileNotFoundError(f"{base.path} does not exist")
+            patterns = [re.sub(r"\\(.)", r"[\1]", name) for name in names[len(fixed) :]]
+            self._starts.append((base.path.rstrip("/"), patterns))
+        if not self._starts:
+            raise ValueError("no files were given")
+
+    def _entries(self) -> DataFrame:
+        entries = list_entries(self.spark, self._starts, recursive=True)
+        return entries.dropDuplicates(["path"]) if len(self._starts) > 1 else entries
 
 
 class LogTree(LogSource):
@@ -124,10 +135,10 @@ class LogTree(LogSource):
         super().__init__(spark)
         self._watched_only = True
         if isinstance(roots, Mapping):
-            self._roots = {name: Folder(spark, path) for name, path in roots.items()}
+            self._roots = {name: Folder(spark, path).path for name, path in roots.items()}
         else:
-            folders = [Folder(spark, path) for path in roots]
-            self._roots = {folder.path.rpartition("/")[2]: folder for folder in folders}
+            paths = [Folder(spark, path).path for path in roots]
+            self._roots = {path.rpartition("/")[2]: path for path in paths}
         if not roots or len(self._roots) < len(roots):
             raise ValueError("a tree needs roots with distinct last names, or a mapping of names")
 
@@ -139,15 +150,14 @@ class LogTree(LogSource):
 
     def folders(self) -> DataFrame:
         """The ``root/folder`` directories, empty ones too, as ``file_path`` and ``is_dir``."""
-        roots = self._roots.items()
-        paths = "\0".join(f"{name}/{each}" for name, root in roots for each in root.subfolders())
-        listed = F.explode(F.split(F.lit(paths), "\0")).alias("file_path")
-        rows = self.spark.range(1, numPartitions=1).select(listed, F.lit(True).alias("is_dir"))
-        return rows.where(F.col("file_path") != "")
+        return self._named(self._below_roots("*").where("is_dir")).select("file_path", "is_dir")
 
     def stream(self, files_per_batch: int) -> DataFrame:
-        """The lines, not yet numbered, of files as they appear, also under roots made later."""
-        uris = [re.match(r"(\w+:(?://[^/]*)?/)(.*)", root.path) for root in self._roots.values()]
+        """The lines of complete files as they appear, also under roots made later.
+
+        This is Spark's file stream, which reads each path once and skips hidden names.
+        """
+        uris = [re.match(r"(\w+:(?://[^/]*)?/)(.*)", root) for root in self._roots.values()]
         if len({uri[1] for uri in uris}) > 1:
             raise ValueError("the roots of one stream must lie on one file system")
         any_root = uris[0][1] + "{" + ",".join(escape_glob(uri[2]) for uri in uris) + "}"
@@ -158,58 +168,74 @@ class LogTree(LogSource):
             # Spark would otherwise ignore a file that arrives with a week-old date.
             maxFileAge="36500d",
         )
-        return _scanned_lines(reader.text(f"{any_root}/*/*.log"))
+        return reader.text(f"{any_root}/*/*{LOG_SUFFIX}").select(
+            F.col("_metadata.file_path").alias("file_uri"),
+            utc_wall_clock("_metadata.file_modification_time").alias("file_mtime"),
+            drop_undecodable_bytes("value").alias("line_text"),
+        )
 
-    def _paths(self) -> list[str]:
-        return [escape_glob(root.path) for root in self._roots.values() if root.exists()]
+    def _entries(self) -> DataFrame:
+        return self._below_roots(*(["*", f"*{LOG_SUFFIX}"] if self._watched_only else []))
 
-    def _is_wanted(self, name: str) -> Column:
-        return is_watched(name) if self._watched_only else F.lit(True)
+    def _below_roots(self, *patterns: str) -> DataFrame:
+        starts = [(root, patterns) for root in self._roots.values()]
+        return list_entries(self.spark, starts, recursive=not patterns)
 
     def _name_of(self, path: Column) -> Column:
-        names = {root.path: name for name, root in self._roots.items()}
+        names = {root: name for name, root in self._roots.items()}
         deepest_first = sorted(names, key=len, reverse=True)
         root = F.regexp_extract(path, rf"\A({'|'.join(map(re.escape, deepest_first))})/", 1)
-        lookup = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-        return F.concat(lookup[root], F.substr(path, F.length(root) + 1))
-
-    def _path_of(self, name: str) -> str:
-        root, _, below = name.partition("/")
-        return f"{self._roots[root].path}/{below}"
-
-
-def _scanned_lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        utc_wall_clock("_metadata.file_modification_time").alias("file_mtime"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.octet_length("value").alias("line_bytes"),
-        drop_undecodable_bytes("value").alias("line_text"),
-    )
+        return _with_new_start(path, root, names)
 
+    def _path_of(self, name: Column) -> Column:
+        return _with_new_start(name, F.substring_index(name, "/", 1), self._roots)
 
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Each block's ``shift`` from row to line numbers, and its file's unfinished ``open_line``."""
-    blocks = lines.groupBy("file_uri", "file_size", "block_start").agg(
-        F.min("row_no").alias("first_row"),
-        F.count("*").alias("lines"),
-        F.sum(F.col("line_bytes") + 1).alias("bytes"),
-    )
-    whole_file = Window.partitionBy("file_uri")
+
+def number_lines(
+    scanned: DataFrame, materialize: Materializer = checkpoint
+) -> tuple[DataFrame, DataFrame]:
+    """A scan's unread lines with their ``line_no`` and a ``row_no`` unique across files.
+
+    Also gives the ``source_file`` and ``error`` of the files that couldn't be read to their end;
+    none of their lines is returned.
+
+    Large files are read in blocks by many tasks. Only each block's line count is shuffled, and the
+    files are read just once, so it does no harm if they grow meanwhile. Transformations may come
+    between the scan and this step as long as they keep every line.
+    """
+    lines = number_rows(scanned, materialize=materialize)
+    whole_file = Window.partitionBy("source_file")
     earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    # The reader drops line feeds and a byte order mark, so only sizes show how a file ends.
-    unaccounted = F.col("file_size") - F.sum("bytes").over(whole_file)
-    is_compressed = F.col("file_uri").rlike(COMPRESSED_FILE)
-    is_closed = unaccounted.isin(0, BYTE_ORDER_MARK_BYTES) | is_compressed
-    return blocks.select(
-        "file_uri",
-        "block_start",
-        (or_zero(F.sum("lines").over(earlier)) + 1 - F.col("first_row")).alias("shift"),
-        F.when(~is_closed, F.sum("lines").over(whole_file)).alias("open_line"),
+    blocks = checkpoint(
+        lines.groupBy("source_file", "block_start")
+        .agg(F.count("*").alias("lines"), F.max("error").alias("error"))
+        .withColumn("shift", or_zero(F.sum("lines").over(earlier)))
+        .withColumn("error", F.max("error").over(whole_file))
+    )
+    shifts = broadcast_if_small(blocks.where(F.isnull("error")).drop("lines", "error"))
+    numbered = (
+        lines.join(shifts, ["source_file", "block_start"])
+        .withColumn("line_no", F.expr("lines_before + shift + line_in_block"))
+        .where("line_no > lines_done")
+        .drop("block_start", "lines_before", "shift", "line_in_block", "lines_done", "error")
     )
+    return numbered, blocks.where("error IS NOT NULL AND shift = 0")["source_file", "error"]
+
+
+def _decoded(lines: DataFrame) -> DataFrame:
+    text = drop_undecodable_bytes(F.col("data").cast("string"))
+    return lines.withColumn("line_text", text).drop("data")
+
+
+def _with_new_start(text: Column, start: Column, replacements: Mapping[str, str]) -> Column:
+    lookup = F.create_map(*(F.lit(part) for pair in replacements.items() for part in pair))
+    return F.concat(lookup[start], F.substr(text, F.length(start) + 1))
 
 
-def _decoded(uri: str) -> Column:
-    """A URI as a path. Unlike in a form, a plus sign isn't a space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def _alternatives(pattern: str) -> Iterator[str]:
+    """The patterns that one with ``{a,b}`` groups stands for."""
+    if group := re.search(r"(?<!\\)\{([^{}]*)\}", pattern):
+        for choice in group[1].split(","):
+            yield from _alternatives(pattern[: group.start()] + choice + pattern[group.end() :])
+    else:
+        yield pattern

@@ -130,11 +130,14 @@ LOG_FILES = Table(
 )
 MANIFEST = Table(
     "load_manifest",
-    "file_path STRING, mtime TIMESTAMP_NTZ, size_bytes BIGINT, lines_done BIGINT",
+    "file_path STRING, mtime TIMESTAMP_NTZ, size_bytes BIGINT, lines_done BIGINT, "
+    "bytes_done BIGINT",
     key=("file_path",),
 )
 QUARANTINE = Table(
-    "quarantine", "source_file STRING, line_no BIGINT, raw_line STRING, reject_reason STRING"
+    "quarantine",
+    "source_file STRING, line_no BIGINT, raw_line STRING, reject_reason STRING, "
+    "file_mtime TIMESTAMP_NTZ",
 )
 SYSTEM_LOG = Table(
     "system_log",

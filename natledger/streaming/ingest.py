@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,16 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from natledger.functions.times import utc_now
 from natledger.jobs.config import STREAM_LOAD, LoaderConfig
-from natledger.jobs.loading import batch_writes, judge_scan
-from natledger.jobs.registry import activate_folders
-from natledger.operators.files import pending_files, unread_lines
+from natledger.jobs.loading import sync_tree
 from natledger.operators.hotspots import match_hosts
 from natledger.operators.parsing import parse_lines
-from natledger.session import checkpoint, staging_area
+from natledger.session import new_work_folder
 from natledger.sources.log_files import LogTree
 from natledger.store import Store
-from natledger.store.tables import ALIASES, CONNECTION_COLUMNS, HOTSPOTS, MANIFEST
-from natledger.streaming.publishing import Publisher
+from natledger.store.tables import ALIASES, CONNECTION_COLUMNS, HOTSPOTS
 
 
 def watch_tree(
@@ -32,25 +29,19 @@ def watch_tree(
 ) -> StreamingQuery:
     """Poll a log tree, or drain it ``once``. New folders become hotspots before lines are matched.
 
-    Spark's file stream reads each path a single time, so this suits files that arrive complete.
-    For files that keep growing, run ``sync_tree``; the two share the manifest. Folders are
-    looked for at the start and whenever files arrive.
+    Every poll is a ``sync_tree`` pass, so it follows files as they grow. The manifest holds all
+    progress, and the stream only keeps time. For a last drain of files that won't grow any more,
+    turn off ``hold_back_unfinished`` to store their last lines even without a line feed.
     """
 
-    def commit(scanned: DataFrame, marks: Mapping[str, int]) -> None:
-        now = clock()
-        activate_folders(store, tree.folders(), now)
-        with staging_area(store.spark) as stage:
-            judged = judge_scan(tree, scanned, config, stage)
-            files = judged.select("source_file", "file_mtime", "file_size").distinct()
-            listing = files.toDF("file_path", "mtime", "size_bytes")
-            pending = checkpoint(pending_files(listing, store.read(MANIFEST)))
-            unread = unread_lines(judged, pending, config.hold_back_unfinished)
-            store.commit(*batch_writes(store, unread, pending, config, now), marks=marks)
+    def poll(*_) -> None:
+        store.refresh()
+        sync_tree(store, tree, config, clock())
 
-    activate_folders(store, tree.folders(), clock())
-    publisher = Publisher(store, None if once else config.poll_seconds)
-    return publisher.start_committing("ingest", tree.stream(config.files_per_batch), commit)
+    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    pace = {"once": True} if once else {"processingTime": f"{config.poll_seconds} seconds"}
+    writer = ticks.writeStream.foreachBatch(poll).trigger(**pace)
+    return writer.start(checkpointLocation=new_work_folder(store.spark, "polls"))
 
 
 def stream_connections(
@@ -59,9 +50,10 @@ def stream_connections(
     """The connections in a tree's arriving files, to feed a live view without storing them.
 
     Hosts are matched to the hotspots that ``registry`` holds now; others get a null ``hotspot_id``.
-    A row counts as received when its file last changed, and has no id.
+    A row counts as received when its file last changed. Its id is a hash of its file and line.
     """
     parsed = parse_lines(tree.stream(config.files_per_batch), config.line_format)
     matched = match_hosts(parsed, registry.read(ALIASES), registry.read(HOTSPOTS))
-    unstored = {"id": F.lit(None).cast("long"), "created_at": F.col("file_mtime")}
+    label = F.shiftrightunsigned(F.xxhash64("file_uri", "raw_line"), 1)
+    unstored = {"id": label, "created_at": F.col("file_mtime")}
     return matched.withColumns(unstored).select(*CONNECTION_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,25 +37,11 @@ class Publisher:
         stream: DataFrame,
         batch_writes: Callable[[Store, DataFrame], Sequence[Write]],
         output_mode: str = "append",
-    ) -> StreamingQuery:
-        """Start or resume the named query, committing the writes that each batch gives."""
-
-        def commit(batch: DataFrame, marks: Mapping[str, int]) -> None:
-            self.store.commit(*batch_writes(self.store, batch), marks=marks)
-
-        return self.start_committing(name, stream, commit, output_mode)
-
-    def start_committing(
-        self,
-        name: str,
-        stream: DataFrame,
-        commit: Callable[[DataFrame, Mapping[str, int]], None],
-        output_mode: str = "append",
     ) -> StreamingQuery:
         """Start or resume the named query, whose checkpoint lies beside the store's tables.
 
-        Spark may deliver a batch twice after a failure. ``commit`` stores the given marks together
-        with the batch's rows, so the repeat is recognised and changes nothing.
+        Spark may deliver a batch twice after a failure. The batch's number is committed together
+        with its writes, so the repeat is recognised and changes nothing.
         """
         store = self.store
 
@@ -64,7 +50,7 @@ class Publisher:
             mark = f"{name}:{query_id}"
             store.refresh()
             if batch_id > store.marks.get(mark, -1):
-                commit(batch, {mark: batch_id})
+                store.commit(*batch_writes(store, batch), marks={mark: batch_id})
                 store.compact()
             else:
                 # Stateful operators still have to run, to save their state for this batch.

@@ -43,10 +43,11 @@ def test_from_log_files_to_a_restored_report(natledger, tmp_path):
 def test_the_inventory_reads_the_newest_file_of_each_folder(natledger, tmp_path):
     write_file(tmp_path / "r/cafe/a.log", "older\n", NOON)
     write_file(tmp_path / "r/cafe/spool/b.log", "first\nlast\n")
+    write_file(tmp_path / "r/cafe/empty.log", "", NOON)
     (tmp_path / "r/idle").mkdir()
     rows = natledger("inventory", tmp_path / "r")
     found = {row["dir_path"]: (row["log_count"], row.get("last_line")) for row in rows}
-    assert found == {"r/cafe": (2, "last"), "r/idle": (0, None)}
+    assert found == {"r/cafe": (3, "last"), "r/idle": (0, None)}
 
 
 def test_an_operator_list_is_replaced_from_a_file(natledger, tmp_path):

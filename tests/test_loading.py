@@ -1,5 +1,6 @@
 """The loaders, on log files made up for the tests."""
 
+import gzip
 import json
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 
 from natledger.jobs import loading
 from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD, STREAM_LOAD
+from natledger.operators.files import pending_files
 from natledger.operators.hotspots import with_hotspot_name
 from natledger.operators.statistics import monthly_growth
 from natledger.operators.users import drifted_users, tally_users, updated_devices
@@ -108,10 +110,37 @@ def test_passes_follow_a_file_that_grows_and_is_replaced(spark, store, tmp_path)
     assert sizes_after(one + two, 3) == [11, 22]
     assert sizes_after(three, 4) == [11, 22, 33]
     assert values(store.read(MANIFEST), *MANIFEST.columns) == [
-        ("r/cafe/a.log", later(4), len(three), 1)
+        ("r/cafe/a.log", later(4), len(three), 1, len(three))
     ]
 
 
+def test_a_file_emptied_by_rotation_starts_again_and_finished_lines_are_not_reread(
+    spark, store, tmp_path
+):
+    log, tree = tmp_path / "r/_lobby/.10:00.log", LogTree(spark, [tmp_path / "r"])
+    for minutes, sizes in enumerate([(1, 2), (), (3, 4, 5)]):
+        write_file(log, "".join(f"{line(size=size)}\n" for size in sizes), later(minutes))
+        loading.load_source(store, tree, INCREMENTAL_LOAD.but(outputs=()), later(minutes))
+    assert values(store.read(CONNECTIONS), "packet_size") == [1, 2, 3, 4, 5]
+
+    write_file(log, log.read_text() + "new\n", later(2))
+    pending = checkpoint(pending_files(tree.listing(), store.read(MANIFEST), by_size_too=True))
+    assert values(tree.scan(pending), "line_text") == ["new"]
+
+
+def test_an_unreadable_file_is_logged_and_tried_again_and_the_cache_expires(store, tmp_path):
+    packed, config = gzip.compress(f"{line(size=2)}\n".encode()), BATCH_LOAD.but(outputs=("cache",))
+    write_file(tmp_path / "logs/_good.log", line(size=1, device=mac(7)))
+    write_file(tmp_path / "logs/cut.log.gz", packed[:-9])
+    outcomes = loading.load_files(store, [tmp_path / "logs"], config, NOW)
+    assert values(outcomes, "level", "rows_stored") == [("ERROR", 0), ("INFO", 1)]
+
+    write_file(tmp_path / "logs/cut.log.gz", packed)
+    loading.load_files(store, [tmp_path / "logs"], config, later(60))
+    assert values(store.read(CONNECTIONS), "packet_size") == [1, 2]
+    assert values(store.read(tables.CONNECTION_CACHE), "packet_size") == [2]
+
+
 def test_december_lines_loaded_in_january_keep_their_year(spark, store, tmp_path):
     new_year = datetime(2024, 1, 1, 6)
     texts = [line("Dec 31 23:59:59"), line("Jan  1 08:00:00")]

@@ -4,13 +4,14 @@ import gzip
 
 import pytest
 
-from natledger.sources import log_files
+from natledger.sources import file_access, log_files
 from natledger.sources.log_files import LogFiles, LogTree
 from tests.samples import values, write_file
 
 
 def test_only_watched_files_of_existing_roots_are_read(spark, tmp_path):
-    watched = ["r/cafe/a b+c%20.log", "r/x=1/[a]*{b,c}.log"]
+    watched = ["r/_lobby/d.log", "r/b/.c.log", "r/b/10:00.log", "r/b/_b.log"]
+    watched += ["r/cafe/a b+c%20.log", "r/x=1/[a]*{b,c}.log"]
     others = ["r/top.log", "r/b/a.log.1", "r/b/A.LOG", "r/b/old/c.log", "r/b/d.log/e.log"]
     for name in watched + others:
         write_file(tmp_path / name, "text\n")
@@ -19,7 +20,7 @@ def test_only_watched_files_of_existing_roots_are_read(spark, tmp_path):
 
     assert values(tree.clean_lines(), "source_file") == watched
     assert values(tree.all_files().listing(), "file_path") == sorted(watched + others)
-    assert values(tree.folders(), "file_path") == ["r/b", "r/cafe", "r/empty", "r/x=1"]
+    assert values(tree.folders(), "file_path") == ["r/_lobby", "r/b", "r/cafe", "r/empty", "r/x=1"]
 
 
 def test_a_tree_without_any_existing_root_is_empty(spark, tmp_path):
@@ -48,7 +49,8 @@ def test_lines_are_cleaned_but_keep_their_places(spark, tmp_path):
 
 
 def test_a_file_read_in_many_blocks_is_numbered_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(log_files.READER_SETTINGS, "spark.sql.files.maxPartitionBytes", "1k")
+    monkeypatch.setattr(log_files, "BLOCK_BYTES", 1024)
+    monkeypatch.setattr(file_access, "READ_BYTES", 300)
     texts = [f"{number}" + "x" * 3000 * (number == 700) for number in range(1, 3001)]
     write_file(tmp_path / "big.log", "\n".join(texts))
     source = LogFiles(spark, [tmp_path / "*.log"])
@@ -57,7 +59,6 @@ def test_a_file_read_in_many_blocks_is_numbered_as_one(spark, tmp_path, monkeypa
     assert values(source.lines(), "line_no", "line_text", "has_newline") == [
         (number, text, number < 3000) for number, text in enumerate(texts, 1)
     ]
-    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != "1k"
 
 
 def test_an_unfinished_last_line_is_recognised(spark, tmp_path):
@@ -77,3 +78,19 @@ def test_an_unfinished_last_line_is_recognised(spark, tmp_path):
         "marked open": False,
         "packed": True,
     }
+
+
+def test_patterns_reach_hidden_names_and_whole_folders(spark, tmp_path):
+    for name in ("_a/1.log", "b/2.txt", "b/3.csv", "c/4.log/deep/5", "d/[6].csv"):
+        write_file(tmp_path / name, name)
+    source = LogFiles(spark, [tmp_path / "*/*.{log,txt}", tmp_path / r"d/\[6\].csv"])
+    found = values(source.lines(), "line_text")
+    assert found == ["_a/1.log", "b/2.txt", "c/4.log/deep/5", "d/[6].csv"]
+    with pytest.raises(FileNotFoundError):
+        LogFiles(spark, [tmp_path / "missing.log"])
+
+
+def test_a_scan_does_not_pass_over_an_unreadable_file(spark, tmp_path):
+    write_file(tmp_path / "cut.log.gz", gzip.compress(b"text\n" * 100)[:-12])
+    with pytest.raises(OSError, match="cut.log.gz"):
+        LogFiles(spark, [tmp_path]).lines()
