@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from natledger.functions.measures import total
+from natledger.jobs.summaries import SUMMARIZED_AT
 from natledger.session import checkpoint
 from natledger.sources.filesystem import Folder
 from natledger.store import Store, Table, append
@@ -49,8 +50,12 @@ class Backups:
         return restored
 
     def expire(self, now: datetime, keep_for: timedelta = KEEP_FOR) -> list[str]:
-        """Withdraw the snapshots past their time, and return their folders for removal."""
-        expired = [name for name in self.names() if _taken_at(name) < now - keep_for]
+        """Withdraw the snapshots past their time, and return their folders for removal.
+
+        Every call lists them again until they are gone, and unfinished ones with them.
+        """
+        dated = filter(_taken_at, self._folder.subfolders())
+        expired = [name for name in dated if _taken_at(name) < now - keep_for]
         for name in expired:
             self._folder.publish_text(f"{name}/{EXPIRY_MARKER}", now.isoformat())
         return [f"{self._folder.path}/{name}" for name in expired]
@@ -113,7 +118,9 @@ def _copy(source: Store, target: Store, extra: dict[Table, DataFrame]) -> None:
     if target.version:
         raise FileExistsError(f"there is a store at {target.root} already")
     contents = {table: source.read(table) for table in source.tables()} | extra
-    target.commit(*(append(table, rows) for table, rows in contents.items()), marks=source.marks)
+    # The copy counts its versions anew.
+    marks = {name: value for name, value in source.marks.items() if name != SUMMARIZED_AT}
+    target.commit(*(append(table, rows) for table, rows in contents.items()), marks=marks)
 
 
 def _taken_at(name: str) -> datetime | None:

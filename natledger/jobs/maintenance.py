@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natledger.functions.times import moment, start_of
-from natledger.jobs.summaries import COMPLETE_FROM, SUMMARIES, summarize, summary_refresh
+from natledger.jobs.summaries import (
+    COMPLETE_FROM,
+    SUMMARIES,
+    SUMMARIZED_AT,
+    full_summaries,
+    summary_refresh,
+)
 from natledger.operators.cleaning import is_incomplete, is_misdated, redate, refill
+from natledger.operators.documents import index_days
 from natledger.operators.files import archived_files
 from natledger.operators.parsing import LineFormat
-from natledger.operators.periods import months_of
+from natledger.operators.periods import months_of, on_days, whole_months
 from natledger.operators.retention import (
     RetentionPolicy,
     overdue_connections,
@@ -21,42 +28,55 @@ from natledger.operators.retention import (
 )
 from natledger.session import checkpoint
 from natledger.store import Store, Table, replace
-from natledger.store.tables import CONNECTION_CACHE, CONNECTIONS, DAILY_SUMMARIES, SEARCH_DOCUMENTS
+from natledger.store.tables import (
+    CONNECTION_CACHE,
+    CONNECTIONS,
+    DAILY_SUMMARIES,
+    QUARANTINE,
+    SEARCH_DOCUMENTS,
+)
 
 EXPIRED_FILES = Table("expired_files", "file_path STRING, size_bytes BIGINT, age_days BIGINT")
 
-# The store's mark for the version at which all connections were last summarised.
-SUMMARIZED_AT = "summarized_at_version"
-
 
 def prepare_retention(store: Store) -> None:
-    """Summarise all connections while they are still there. Nothing is dropped yet."""
-    tables = {DAILY_SUMMARIES, *(table for table in SUMMARIES if store.has(table))}
-    summarize(store, *tables)
-    store.commit(marks={SUMMARIZED_AT: store.version + 1})
+    """Summarise the connections while they are still there. Nothing is dropped yet.
+
+    After the first run, only the periods that gained connections since are counted again.
+    """
+    store.create(DAILY_SUMMARIES)
+    tables, earlier = list(filter(store.has, SUMMARIES)), _as_last_summarised(store)
+    if all(map(earlier.has, tables)):
+        arrivals = store.added_since(CONNECTIONS, earlier)
+        writes = summary_refresh(store, store.read(CONNECTIONS), arrivals)
+    else:
+        writes = full_summaries(store, tables)
+    store.commit(*writes, marks={SUMMARIZED_AT: store.version}, relies_on=tables)
 
 
 def drop_expired(store: Store, policy: RetentionPolicy) -> None:
     """Take the connections, raw lines, summaries and documents past their time off the store.
 
-    Must follow ``prepare_retention`` directly, so that no connection goes unsummarised.
+    Refuses if that would drop a connection which ``prepare_retention`` hasn't summarised. A
+    quarantined line's age goes by its file's last change when it was read. A loader may run
+    meanwhile; the tables that it compacts often get short commits of their own.
     """
-    if store.marks.get(SUMMARIZED_AT) != store.version:
-        raise RuntimeError("the store has changed since its last prepare_retention; run that first")
+    [(_, last_day)] = whole_months([(policy.connections_from, policy.connections_from)])
+    unsummarised = store.added_since(CONNECTIONS, _as_last_summarised(store))
+    if not on_days(unsummarised, last=last_day).isEmpty():
+        raise RuntimeError("old connections have come since the last prepare_retention; run that")
     overdue = months_of(overdue_connections(store.read(CONNECTIONS), policy))
     writes = [store.rewrite(CONNECTIONS, overdue, lambda rows: retained_connections(rows, policy))]
     for table in filter(store.has, SUMMARIES):
         writes.append(replace(table, retained_summaries(store.read(table), policy)))
     if store.has(SEARCH_DOCUMENTS):
         is_kept = F.col("index_day") >= f"{policy.connections_from:%Y.%m.%d}"
-        past = store.read(SEARCH_DOCUMENTS).where(~is_kept).select("index_day").distinct()
-        days = {row.index_day for row in past.collect()}
+        days = index_days(store.read(SEARCH_DOCUMENTS).where(~is_kept))
         writes.append(store.rewrite(SEARCH_DOCUMENTS, days, lambda rows: rows.where(is_kept)))
-    if store.has(CONNECTION_CACHE):
-        is_live = F.col("expires_at") > moment(start_of(policy.today))
-        writes.append(replace(CONNECTION_CACHE, store.read(CONNECTION_CACHE).where(is_live)))
     complete_from = max(policy.connections_from.toordinal(), store.marks.get(COMPLETE_FROM, 1))
-    store.commit(*writes, marks={COMPLETE_FROM: complete_from})
+    store.commit(*writes, marks={COMPLETE_FROM: complete_from}, relies_on=SUMMARIES)
+    _drop_rows(store, QUARANTINE, F.col("file_mtime") < moment(start_of(policy.raw_lines_from)))
+    _drop_rows(store, CONNECTION_CACHE, F.col("expires_at") <= moment(start_of(policy.today)))
 
 
 def list_expired_files(store: Store, listing: DataFrame, now: datetime) -> DataFrame:
@@ -90,3 +110,16 @@ def backfill_from_raw_lines(store: Store, line_format: LineFormat) -> DataFrame:
         *summary_refresh(store, refill(connections, line_format), refilled),
     )
     return refilled
+
+
+def _as_last_summarised(store: Store) -> Store:
+    return Store(store.spark, store.root, store.marks.get(SUMMARIZED_AT, 0))
+
+
+def _drop_rows(store: Store, table: Table, is_expired: Column) -> None:
+    def drop() -> None:
+        rows = store.read(table)
+        if not rows.where(is_expired).isEmpty():
+            store.commit(replace(table, rows.where(~is_expired.eqNullSafe(True))), relies_on=())
+
+    store.retrying(drop)

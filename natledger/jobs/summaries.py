@@ -7,6 +7,7 @@ their periods are final.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -29,19 +30,23 @@ SUMMARIES = {
 
 # The store's mark for the first day, as an ordinal, whose connections are all still there.
 COMPLETE_FROM = "connections_complete_from"
+# The store's mark for the version whose connections retention last summarised.
+SUMMARIZED_AT = "summarized_at_version"
 
 
 def summarize(store: Store, *tables: Table) -> None:
     """Fill summary tables from all stored connections."""
-    connections = store.read(CONNECTIONS)
-    store.commit(
-        *(upsert(each, SUMMARIES[each](_recountable(store, each, connections))) for each in tables)
-    )
+    store.commit(*full_summaries(store, tables), relies_on=tables)
+
+
+def full_summaries(store: Store, tables: Iterable[Table]) -> list[Write]:
+    rows = store.read(CONNECTIONS)
+    return [upsert(each, SUMMARIES[each](_recountable(store, each, rows))) for each in tables]
 
 
 def refresh_summaries(store: Store, arrivals: DataFrame) -> None:
     """Update the summaries that newly stored connections touch, however late these are."""
-    store.commit(*summary_refresh(store, store.read(CONNECTIONS), arrivals))
+    store.commit(*summary_refresh(store, store.read(CONNECTIONS), arrivals), relies_on=SUMMARIES)
     store.compact()
 
 

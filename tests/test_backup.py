@@ -37,7 +37,7 @@ def test_unfinished_and_expired_snapshots_cannot_be_restored(spark, store, tmp_p
 
     (expired,) = backups.expire(NOW)
 
-    assert backups.names() == [kept]
+    assert backups.names() == [kept] and backups.expire(NOW) == [expired]
     assert expired.endswith(old) and Store(spark, expired).has(PAIRS)
     with pytest.raises(FileNotFoundError):
         backups.restore(old, tmp_path / "restored")

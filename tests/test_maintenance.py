@@ -4,23 +4,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from natledger.jobs import maintenance
-from natledger.jobs.loading import import_connections
+from natledger.jobs.config import BATCH_LOAD
+from natledger.jobs.loading import import_connections, load_files
 from natledger.jobs.summaries import SUMMARIES, refresh_summaries, summarize
 from natledger.operators.documents import search_documents
 from natledger.operators.parsing import LineFormat
 from natledger.operators.retention import RetentionPolicy
 from natledger.operators.sketches import estimate_unique_users
-from natledger.store import append
+from natledger.store import Store, append
 from natledger.store.tables import (
     CONNECTIONS,
     DAILY_SUMMARIES,
     DEVICE_DIGESTS,
     LOG_FILES,
     MONTHLY_SUMMARIES,
+    QUARANTINE,
     SEARCH_DOCUMENTS,
 )
 from tests.compare import assert_same_rows
-from tests.samples import NOW, at, connections, frame, line, mac, values
+from tests.samples import NOW, at, connections, frame, line, mac, values, write_file
 
 POLICY = RetentionPolicy(NOW.date())
 
@@ -66,6 +68,40 @@ def test_nothing_is_dropped_before_it_is_summarised(spark, store):
     assert store.read(CONNECTIONS).count() == 1
 
 
+def test_retention_runs_between_the_writes_and_the_commit_of_a_load(
+    spark, store, tmp_path, monkeypatch
+):
+    config, publish = BATCH_LOAD.but(outputs=()), Store._publish
+    write_file(tmp_path / "logs/old.log", f"{line()}\nold junk\n", datetime(2021, 4, 1))
+    load_files(store, [tmp_path / "logs"], config, NOW)
+
+    def retain_first(*arguments):
+        monkeypatch.setattr(Store, "_publish", publish)
+        nightly = Store(spark, store.root)
+        maintenance.prepare_retention(nightly)
+        maintenance.drop_expired(nightly, POLICY)
+        publish(*arguments)
+
+    write_file(tmp_path / "logs/new.log", f"{line()}\nnew junk\n")
+    monkeypatch.setattr(Store, "_publish", retain_first)
+    monkeypatch.setattr("natledger.store.store.ATTEMPTS", 1)
+    load_files(store, [tmp_path / "logs"], config, NOW)
+
+    assert values(store.read(CONNECTIONS), "event_month") == ["2024_03"]
+    assert values(store.read(QUARANTINE), "raw_line") == ["new junk"]
+    assert values(store.read(DAILY_SUMMARIES), "summary_date") == [date(2021, 3, 5)]
+
+
+def test_retention_summarises_only_the_days_that_changed(spark, store):
+    for days in (0, 1):
+        import_connections(store, connections(spark, {"event_time": at(86400 * days)}))
+        before = set(store.read(DAILY_SUMMARIES).inputFiles())
+        maintenance.prepare_retention(store)
+    written = spark.read.parquet(*set(store.read(DAILY_SUMMARIES).inputFiles()) - before)
+    assert values(written, "summary_date") == [date(2024, 3, 6)]
+    assert store.read(DAILY_SUMMARIES).count() == 2
+
+
 def test_the_year_repair_moves_rows_and_their_summaries_and_spares_other_months(spark, store):
     leap_day = {"event_time": datetime(2024, 2, 29, 8), "created_at": datetime(2024, 1, 2)}
     import_connections(store, connections(spark, {}, leap_day, {**leap_day, "created_at": None}))
