@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natledger.jobs.summaries import SUMMARIES, summary_refresh
+from natledger.operators.documents import index_days, with_cached_hotspot, with_hotspot_in_record
 from natledger.operators.events import notice
 from natledger.operators.files import hotspot_folders
 from natledger.operators.hotspots import (
     folder_hotspots,
     hotspot_ids,
+    hotspot_names,
     logged_hosts,
+    match_hosts,
     reactivated,
     roster_entries,
     survivors,
     unregistered,
+    with_hotspot_name,
     with_newcomers,
 )
 from natledger.operators.joins import broadcast_if_small, lookup_table
 from natledger.operators.periods import months_of
-from natledger.operators.users import merge_repeated_users
+from natledger.operators.summaries import merge_summaries
+from natledger.operators.users import merge_repeated_users, recounted_devices
 from natledger.session import checkpoint
 from natledger.store import Store, Write, append, replace
 from natledger.store.tables import (
     ALIASES,
+    CONNECTION_CACHE,
     CONNECTIONS,
     DAILY_SUMMARIES,
     DEVICES,
     DISCOVERED_FOLDERS,
     HOTSPOTS,
     MONTHLY_SUMMARIES,
+    SEARCH_DOCUMENTS,
     SYSTEM_LOG,
     USERS,
 )
 
 CORE_TABLES = (HOTSPOTS, USERS, CONNECTIONS, DAILY_SUMMARIES, MONTHLY_SUMMARIES, SYSTEM_LOG)
-DERIVED_TABLES = (USERS, DEVICES, *SUMMARIES)
+DERIVED_TABLES = (USERS, *SUMMARIES)
 
 
 def registration(
@@ -77,30 +85,43 @@ def activate_folders(store: Store, listing: DataFrame, now: datetime) -> None:
     if not names.isEmpty():
         known = reactivated(store.read(HOTSPOTS), names, now)
         registry = registration(store, folder_hotspots(names, now), now, known)
-        store.commit(registry, append(DISCOVERED_FOLDERS, names))
+        store.commit(registry, append(DISCOVERED_FOLDERS, names), relies_on=[HOTSPOTS])
 
 
 def delete_hotspots(store: Store, condition: Column) -> None:
-    """Delete the hotspots that meet a condition, with their connections, users and summaries."""
-    hotspots = store.read(HOTSPOTS)
+    """Delete the hotspots that meet a condition, with all their rows, in one commit.
+
+    A device that was seen there is counted again from its other hotspots, or goes if it has none.
+    """
+    hotspots, connections, users = (store.read(table) for table in (HOTSPOTS, CONNECTIONS, USERS))
     doomed = lookup_table(hotspot_ids(hotspots.where(condition)))
 
+    def theirs(rows: DataFrame) -> DataFrame:
+        return rows.join(doomed, "hotspot_id", "left_semi")
+
     def others(rows: DataFrame) -> DataFrame:
         return rows.join(doomed, "hotspot_id", "left_anti")
 
-    affected = store.read(CONNECTIONS).join(doomed, "hotspot_id", "left_semi")
-    store.commit(
+    writes = [
         replace(HOTSPOTS, hotspots.where(~condition.eqNullSafe(True)), _last_hotspot_id(store)),
-        store.rewrite(CONNECTIONS, months_of(affected), others),
+        store.rewrite(CONNECTIONS, months_of(theirs(connections)), others),
         *(replace(each, others(store.read(each))) for each in filter(store.has, DERIVED_TABLES)),
-    )
+        *_side_output_writes(store, doomed, others),
+    ]
+    if store.has(DEVICES):
+        devices = store.read(DEVICES)
+        sightings = theirs(devices).select("mac_address").union(theirs(users).select("mac_address"))
+        visitors = lookup_table(sightings.union(theirs(connections).select("src_mac")).distinct())
+        recounted = recounted_devices(devices, visitors, others(users), others(connections))
+        writes.append(replace(DEVICES, recounted))
+    store.commit(*writes)
 
 
 def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
     """Merge hotspots registered twice, under an alias or in other case, into the oldest id.
 
-    Their connections, users and devices move along, and their summaries are counted again where
-    the connections are still kept. Returns each hotspot's ``survivor_id``.
+    All their rows move along. Summaries are counted again where the connections are still kept,
+    and are otherwise combined by ``merge_summaries``. Returns each hotspot's ``survivor_id``.
     """
     hotspots, connections, users = (store.read(table) for table in (HOTSPOTS, CONNECTIONS, USERS))
     mapping = checkpoint(survivors(hotspots, store.read(ALIASES)))
@@ -119,14 +140,48 @@ def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
         replace(HOTSPOTS, remaining, _last_hotspot_id(store)),
         replace(USERS, merged.unionByName(users.join(registered, "hotspot_id", "left_anti"))),
         store.rewrite(CONNECTIONS, months_of(leaving), moved),
-        *summary_refresh(store, moved(connections), leaving.unionByName(moved(leaving))),
+        *_side_output_writes(store, moves, moved),
     ]
+    for table in filter(store.has, SUMMARIES):
+        writes.append(replace(table, merge_summaries(moved(store.read(table)), table.key)))
+    writes += summary_refresh(store, moved(connections), leaving.unionByName(moved(leaving)))
     if store.has(DEVICES):
         writes.append(replace(DEVICES, moved(store.read(DEVICES))))
     store.commit(*writes)
     return mapping
 
 
+def _side_output_writes(
+    store: Store, affected: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> list[Write]:
+    """Apply a change by ``hotspot_id`` to the cache and the search documents, which lack one."""
+    writes = []
+    if store.has(CONNECTION_CACHE):
+        entries = change(with_cached_hotspot(store.read(CONNECTION_CACHE)))
+        writes.append(replace(CONNECTION_CACHE, with_hotspot_in_record(entries)))
+    if store.has(SEARCH_DOCUMENTS):
+        hotspots, documents = store.read(HOTSPOTS), store.read(SEARCH_DOCUMENTS)
+        hosts = documents.select("hotspot_name").distinct()
+        exact = hotspot_names(hotspots).withColumnRenamed("hotspot_id", "exact_id")
+        hosts = checkpoint(
+            match_hosts(hosts, store.read(ALIASES), hotspots)
+            .join(exact, "hotspot_name", "left")
+            .selectExpr("hotspot_name AS host", "nvl(exact_id, hotspot_id) AS hotspot_id")
+            .join(affected, "hotspot_id", "left_semi")
+        )
+        staying = with_hotspot_name(change(hosts), hotspots).drop("hotspot_id")
+        fates = lookup_table(hosts.select("host").join(staying, "host", "left").toDF("host", "new"))
+
+        def renamed(rows: DataFrame) -> DataFrame:
+            rows = rows.join(fates, F.expr("hotspot_name = host"), "left")
+            kept = rows.where("host IS NULL OR new IS NOT NULL")
+            return kept.withColumn("hotspot_name", F.coalesce("new", "hotspot_name"))
+
+        days = index_days(documents.join(fates, F.expr("hotspot_name = host"), "left_semi"))
+        writes.append(store.rewrite(SEARCH_DOCUMENTS, days, renamed))
+    return writes
+
+
 def _last_hotspot_id(store: Store) -> int:
     """Adopted history may refer to hotspots that are gone, whose ids mustn't be given out again."""
     return store.last_id(HOTSPOTS, also_used_in={USERS: "hotspot_id", CONNECTIONS: "hotspot_id"})

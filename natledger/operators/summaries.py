@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natledger.functions.measures import days_active, traffic_measures
+from natledger.functions.measures import days_active, total, traffic_measures
 from natledger.functions.times import day_of
-from natledger.operators.ordering import top_per_group
 
 DAY_KEY = ["hotspot_id", "summary_date"]
 MONTH_KEY = ["hotspot_id", "summary_year", "summary_month"]
 TOP_LISTS = {"top_protocols": "protocol", "top_destinations": "dst_ip"}
+TOP = 5
+RANKING_SHARES = 32
 
 
 def with_summary_keys(connections: DataFrame) -> DataFrame:
@@ -22,13 +25,34 @@ def with_summary_keys(connections: DataFrame) -> DataFrame:
     )
 
 
-def daily_summaries(connections: DataFrame, top: int = 5) -> DataFrame:
-    """Totals and the most frequent protocols and destinations of each hotspot and day."""
-    rows = with_summary_keys(connections)
-    summaries = rows.groupBy(*DAY_KEY).agg(*traffic_measures())
-    for name, column in TOP_LISTS.items():
-        summaries = summaries.join(_most_frequent(rows, column, name, top), DAY_KEY, "left")
-    return summaries.withColumns({name: F.coalesce(name, F.array()) for name in TOP_LISTS})
+def daily_summaries(connections: DataFrame, top: int = TOP) -> DataFrame:
+    """Totals and the most frequent protocols and destinations of each hotspot and day.
+
+    One pass counts devices, protocols and destinations together. A day's values are ranked in
+    several shares, so that a busy hotspot's are never sorted by one task.
+    """
+    columns = ["src_mac", *TOP_LISTS.values()]
+    counts = (
+        with_summary_keys(connections)
+        .select(*DAY_KEY, "packet_size", F.posexplode(F.array(*columns)).alias("kind", "value"))
+        .groupBy(*DAY_KEY, "kind", "value")
+        .agg(F.count("*").alias("count"), F.sum("packet_size").alias("bytes"))
+    )
+    share = Window.partitionBy(*DAY_KEY, "kind", F.pmod(F.hash("value"), F.lit(RANKING_SHARES)))
+    rank = F.row_number().over(share.orderBy(F.isnull("value"), F.desc("count"), "value"))
+    is_device = F.col("kind") == 0
+
+    def top_list(column: str) -> Column:
+        leads = F.expr(f"kind = {columns.index(column)} AND rank <= {top} AND value IS NOT NULL")
+        return _leaders(F.collect_list(F.when(leads, F.struct("value", "count"))), top)
+
+    days = counts.withColumn("rank", rank).groupBy(*DAY_KEY)
+    return days.agg(
+        total(F.when(is_device, F.col("count"))).alias("total_connections"),
+        F.count(F.when(is_device, F.col("value"))).alias("unique_users"),
+        total(F.when(is_device, F.col("bytes"))).alias("total_bytes"),
+        *(top_list(column).alias(name) for name, column in TOP_LISTS.items()),
+    )
 
 
 def monthly_summaries(connections: DataFrame) -> DataFrame:
@@ -48,9 +72,38 @@ def top_list_text(top_list: str) -> Column:
     return F.array_join(entries, ";")
 
 
-def _most_frequent(rows: DataFrame, column: str, name: str, top: int) -> DataFrame:
-    value = F.col(column)
-    counts = rows.where(value.isNotNull()).groupBy(*DAY_KEY, value.alias("value")).count()
-    leaders = top_per_group(counts, DAY_KEY, [F.desc("count"), "value"], top)
-    ranked = F.collect_list(F.struct("row_no", F.struct("value", "count").alias("entry")))
-    return leaders.groupBy(*DAY_KEY).agg(F.sort_array(ranked)["entry"].alias(name))
+def merge_summaries(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Combine the summaries that have come to share a key, when their connections are gone.
+
+    Totals add up and digests unite. Nothing tells which devices or days they have in common, so
+    ``unique_users`` and the days behind the daily average are those of the largest. Top lists add
+    up what they list.
+    """
+
+    def top_list(name: str) -> Column:
+        entries = F.flatten(F.collect_list(name))
+
+        def added_up(value: Column) -> Column:
+            counts = F.filter(entries, lambda entry: entry["value"] == value)["count"]
+            count = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+            return F.struct(value.alias("value"), count.alias("count"))
+
+        return _leaders(F.transform(F.array_distinct(entries["value"]), added_up), TOP)
+
+    days = F.max(F.try_divide("total_connections", "avg_daily_connections"))
+    merged = {
+        "total_connections": F.sum("total_connections"),
+        "unique_users": F.max("unique_users"),
+        "total_bytes": F.sum("total_bytes"),
+        "avg_daily_connections": F.round(F.try_divide(F.sum("total_connections"), days)),
+        "digest": F.hll_union_agg("digest"),
+        **{name: top_list(name) for name in TOP_LISTS},
+    }
+    measures = (merged[name].alias(name) for name in summaries.columns if name not in key)
+    return summaries.groupBy(*key).agg(*measures)
+
+
+def _leaders(entries: Column, top: int) -> Column:
+    """The first entries by falling count, and then by value."""
+    keyed = F.transform(entries, lambda entry: F.struct(-entry["count"], entry.alias("entry")))
+    return F.slice(F.sort_array(keyed)["entry"], 1, top)

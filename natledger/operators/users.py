@@ -57,15 +57,21 @@ def updated_devices(devices: DataFrame, tally: DataFrame) -> DataFrame:
 
     A device is at the hotspot of its latest connection, so a late row never moves it back.
     """
-    return (
-        touched_by(devices, tally, ["mac_address"])
-        .unionByName(tally)
-        .groupBy("mac_address")
-        .agg(
-            F.max(F.struct("last_seen", "hotspot_id"))["hotspot_id"].alias("hotspot_id"),
-            *_merged_tally(),
-        )
-    )
+    return _per_device(touched_by(devices, tally, ["mac_address"]).unionByName(tally))
+
+
+def recounted_devices(
+    devices: DataFrame, macs: DataFrame, users: DataFrame, connections: DataFrame
+) -> DataFrame:
+    """All devices, with those of some ``mac_address`` values counted anew.
+
+    A device's user row speaks for it at each hotspot, or else its connections there.
+    """
+    counted = tally_users(connections.join(macs, F.expr("src_mac = mac_address"), "left_semi"))
+    stored = users.join(macs, "mac_address", "left_semi").dropna(subset="hotspot_id")
+    tally = counted.join(stored, USER_KEY, "left_anti").unionByName(stored.select(counted.columns))
+    anew = _per_device(tally).join(devices, "mac_address", "left_semi")
+    return devices.join(macs, "mac_address", "left_anti").unionByName(anew)
 
 
 def merge_repeated_users(users: DataFrame, now: datetime) -> DataFrame:
@@ -112,6 +118,11 @@ def user_totals(users: DataFrame) -> DataFrame:
     )
 
 
+def _per_device(tallies: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_seen", "hotspot_id"))["hotspot_id"].alias("hotspot_id")
+    return tallies.groupBy("mac_address").agg(latest, *_merged_tally())
+
+
 def _merged_tally() -> list[Column]:
     return [
         F.min("first_seen").alias("first_seen"),

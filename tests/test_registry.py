@@ -1,9 +1,14 @@
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
-from natledger.jobs import registry
+from natledger.jobs import maintenance, registry
 from natledger.jobs.loading import import_connections, merge_devices
-from natledger.jobs.summaries import summarize
-from natledger.store import append, replace, tables
+from natledger.jobs.summaries import SUMMARIES, summarize
+from natledger.operators.documents import cache_entries, search_documents, with_cached_hotspot
+from natledger.operators.hotspots import with_hotspot_name
+from natledger.operators.retention import RetentionPolicy
+from natledger.store import append, replace, tables, upsert
 from natledger.store.tables import CONNECTIONS, DAILY_SUMMARIES, DEVICES, HOTSPOTS, USERS
 from tests.samples import NOW, at, connections, frame, hotspots, mac, values
 
@@ -71,3 +76,45 @@ def test_consolidation_moves_users_devices_and_summaries(spark, store):
     assert values(store.read(DEVICES), "hotspot_id") == [1]
     summaries = store.read(DAILY_SUMMARIES)
     assert values(summaries, "hotspot_id", "total_connections", "unique_users") == [(1, 2, 1)]
+
+
+def with_side_outputs(store) -> None:
+    stored = store.read(CONNECTIONS)
+    documents = search_documents(with_hotspot_name(stored, store.read(HOTSPOTS)))
+    cache = upsert(tables.CONNECTION_CACHE, cache_entries(stored, NOW))
+    store.commit(append(tables.SEARCH_DOCUMENTS, documents), cache)
+
+
+def test_a_roaming_device_outlives_a_hotspot_that_no_table_mentions_any_more(spark, store):
+    store.commit(append(HOTSPOTS, hotspots(spark, "cafe", "Cafe")))
+    second = {"hotspot_id": 2, "event_time": at(9)}
+    import_connections(store, connections(spark, {}, second, {**second, "src_mac": mac(2)}))
+    merge_devices(store, store.read(CONNECTIONS))
+    with_side_outputs(store)
+
+    registry.delete_hotspots(store, F.col("id") == 2)
+
+    assert values(store.read(DEVICES), *DEVICES.columns) == [(mac(1), 1, at(0), at(0), 1, 60)]
+    assert values(store.read(tables.SEARCH_DOCUMENTS), "hotspot_name") == ["cafe"]
+    assert values(store.read(tables.CONNECTION_CACHE), "connection_id") == [1]
+
+
+def test_consolidation_moves_side_outputs_and_summaries_without_connections(spark, store):
+    store.commit(append(HOTSPOTS, hotspots(spark, "cafe", "CAFE")))
+    old = {"event_time": datetime(2021, 5, 1)}
+    rows = [old, {**old, "hotspot_id": 2}, {**old, "hotspot_id": 2, "protocol": "UDP"}]
+    import_connections(store, connections(spark, *rows, {"hotspot_id": 2}))
+    store.create(*SUMMARIES)
+    maintenance.prepare_retention(store)
+    maintenance.drop_expired(store, RetentionPolicy(NOW.date()))
+    with_side_outputs(store)
+
+    registry.consolidate_hotspots(store, NOW)
+
+    for table in SUMMARIES:
+        assert values(store.read(table), "hotspot_id") == [1, 1]
+    day = store.read(DAILY_SUMMARIES).orderBy("summary_date").first()
+    assert day[2:6] == (3, 1, 180, [("TCP (SYN)", 2), ("UDP", 1)])
+    assert values(store.read(tables.MONTHLY_SUMMARIES), "avg_daily_connections") == [1, 3]
+    assert values(store.read(tables.SEARCH_DOCUMENTS), "hotspot_name") == ["cafe"]
+    assert values(with_cached_hotspot(store.read(tables.CONNECTION_CACHE)), "hotspot_id") == [1]
