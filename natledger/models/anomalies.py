@@ -1,6 +1,7 @@
 """Scores for how unusual each hour is at a hotspot, in its volume and in its mix of services.
 
 The expected volume is the hotspot's level over the surrounding weeks, spread by its weekly rhythm.
+Only days with traffic set that level, so an outage of any length can't make itself look normal.
 The expected mix is that of its whole history. Both deviations are likelihood-ratio residuals,
 rescaled by their median size at that hotspot, so that a terminal and a café compare and the
 anomalies themselves don't shift the scale.
@@ -8,13 +9,16 @@ anomalies themselves don't shift the scale.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.measures import or_zero
 from natledger.functions.network import protocol_family
-from natledger.functions.times import day_of
+from natledger.functions.times import day_of, moment
 from natledger.models.services import service_name
+from natledger.operators.joins import lookup_table
 from natledger.session import checkpoint
 
 HOUR = ["hotspot_id", "day", "hour"]
@@ -24,33 +28,36 @@ HOURS_PER_WEEK = 168
 ORDINARY_HOURS = 0.99
 # The connections at which a hotspot's own weekly rhythm weighs as much as the network's.
 RHYTHM_EVIDENCE = 10_000
-# An hour without traffic is normal, and gets no row, unless this many connections were expected.
-NOTABLE_SILENCE = 5
 ALERT_SCORE = 4.0
 # The median size of a normal variable, in standard deviations.
 MEDIAN_DEVIATION = 0.6745
 
 
-def score_hours(connections: DataFrame) -> DataFrame:
-    """One row for every hour in which a hotspot had traffic, or should have had.
+def score_hours(connections: DataFrame, now: datetime) -> DataFrame:
+    """A row for every hour from a hotspot's first to ``now``, and for any later one with traffic.
 
     ``volume_score`` is negative for too little traffic. ``anomaly_score`` combines it with
     ``mix_score``, and ``surprising_service`` names what weighs most in the latter.
     """
     services = checkpoint(_hourly_services(connections))
     hours = checkpoint(_mix_deviations(services))
-    seen, expected = F.col("connection_count"), F.col("expected_connections")
-    deviance = 2 * (or_zero(seen * F.log(seen / expected)) - seen + expected)
-    deviations = checkpoint(
-        _with_expected_volume(hours).withColumn("volume", F.sign(seen - expected) * _root(deviance))
+    limits = hours.groupBy("hotspot_id").agg(
+        F.percentile("connection_count", ORDINARY_HOURS).alias("ceiling")
+    )
+    ordinary = hours.join(limits, "hotspot_id").withColumn(
+        "connection_count", F.least("connection_count", "ceiling")
     )
-    scales = deviations.where(seen > 0).groupBy("hotspot_id").agg(_scale("volume"), _scale("mix"))
+    rhythm, days = lookup_table(_weekly_rhythm(ordinary)), checkpoint(_busy_days(ordinary))
+    busy = hours.join(days.drop("busy", "next_day", "is_first"), ["hotspot_id", "day"])
+    scales = _with_volume(busy, rhythm).groupBy("hotspot_id").agg(_scale("volume"), _scale("mix"))
+    every_hour = busy.unionByName(_silent_hours(days, now), allowMissingColumns=True).fillna(0)
     volume, mix = (F.col(name) / F.col(f"{name}_scale") for name in ("volume", "mix"))
-    return deviations.join(scales, "hotspot_id").select(
+    deviations = _with_volume(every_hour, rhythm).join(lookup_table(scales), "hotspot_id")
+    return deviations.select(
         "hotspot_id",
         _hour_start().alias("hour_start"),
-        seen,
-        expected,
+        "connection_count",
+        "expected_connections",
         volume.alias("volume_score"),
         mix.alias("mix_score"),
         F.hypot(volume, mix).alias("anomaly_score"),
@@ -92,51 +99,44 @@ def _mix_deviations(services: DataFrame) -> DataFrame:
     )
 
 
-def _with_expected_volume(hours: DataFrame) -> DataFrame:
-    """The busy hours and the notable silent ones, with their ``expected_connections``."""
-    limits = hours.groupBy("hotspot_id").agg(
-        F.percentile("connection_count", ORDINARY_HOURS).alias("ceiling"),
-        F.min(_hour_start()).alias("first_hour"),
-        F.max(_hour_start()).alias("last_hour"),
-    )
-    ordinary = hours.join(limits, "hotspot_id").withColumn(
-        "connection_count", F.least("connection_count", "ceiling")
-    )
-    rhythm = checkpoint(_weekly_rhythm(ordinary))
-    peaks = rhythm.groupBy("hotspot_id").agg(F.max("share").alias("peak_share"))
-    silence_matters = F.col("weekly_level") * F.col("peak_share") >= NOTABLE_SILENCE
-    all_hours = F.sequence(F.lit(0), F.lit(23))
+def _with_volume(hours: DataFrame, rhythm: DataFrame) -> DataFrame:
+    """Add the ``expected_connections``, and the deviance residual from them as ``volume``."""
+    seen, expected = F.col("connection_count"), F.col("weekly_level") * F.col("share")
+    deviance = 2 * (or_zero(seen * F.log(seen / expected)) - seen + expected)
     return (
-        _weekly_levels(ordinary)
-        .join(peaks.join(limits, "hotspot_id"), "hotspot_id")
-        .withColumn("hour", F.explode(F.when(silence_matters, all_hours).otherwise(F.col("busy"))))
-        .where(_hour_start().between(F.col("first_hour"), F.col("last_hour")))
-        .withColumn("hour_of_week", _hour_of_week())
+        hours.withColumn("hour_of_week", _hour_of_week())
         .join(rhythm, ["hotspot_id", "hour_of_week"])
-        .select(*HOUR, (F.col("weekly_level") * F.col("share")).alias("expected_connections"))
-        .join(hours, HOUR, "left")
-        .fillna(0)
-        .where(f"connection_count > 0 OR expected_connections >= {NOTABLE_SILENCE}")
+        .withColumn("expected_connections", expected)
+        .withColumn("volume", F.sign(seen - expected) * _root(deviance))
     )
 
 
-def _weekly_levels(hours: DataFrame) -> DataFrame:
-    """For the days on and after busy ones: the ``busy`` hours, and a week's traffic around then."""
-    hotspot, number = Window.partitionBy("hotspot_id"), F.unix_date("day")
-    next_busy = F.coalesce(F.lead("day").over(hotspot.orderBy("day")), F.date_add("day", 1))
-    until = F.least(F.date_sub(next_busy, 1), F.date_add("day", LEVEL_RADIUS_DAYS))
-    is_busy = F.col("days_later") == 0
-    days = (
-        hours.groupBy("hotspot_id", "day")
-        .agg(F.sum("connection_count").alias("count"), F.collect_list("hour").alias("busy"))
+def _busy_days(hours: DataFrame) -> DataFrame:
+    """For each day with traffic: its ``busy`` hours, and a week's worth of the busy days around."""
+    in_order = Window.partitionBy("hotspot_id").orderBy(F.unix_date("day"))
+    around = in_order.rangeBetween(-LEVEL_RADIUS_DAYS, LEVEL_RADIUS_DAYS)
+    return hours.groupBy("hotspot_id", "day").agg(
+        F.collect_list("hour").alias("busy"),
+        (7 * F.avg(F.sum("connection_count")).over(around)).alias("weekly_level"),
+        F.lead("day").over(in_order).alias("next_day"),
+        F.isnull(F.lag("day").over(in_order)).alias("is_first"),
+    )
+
+
+def _silent_hours(days: DataFrame, now: datetime) -> DataFrame:
+    """The finished hours without traffic, each at the level of the last busy day."""
+    until = F.least(F.date_sub("next_day", 1), day_of(moment(now)))
+    first = F.when(F.col("is_first"), F.array_min("busy")).otherwise(0)
+    rest_of_day = F.array_except(F.sequence(first, F.lit(23)), "busy")
+    silent = F.when(F.col("days_later") == 0, rest_of_day).otherwise(F.expr("sequence(0, 23)"))
+    return (
+        days.where(F.col("day") <= until)
         .withColumn("days", F.sequence("day", until))
-        .select("hotspot_id", "count", "busy", F.posexplode("days").alias("days_later", "day"))
-        .withColumns({name: F.when(is_busy, F.col(name)) for name in ("count", "busy")})
+        .drop("day")
+        .select("*", F.posexplode("days").alias("days_later", "day"))
+        .select("hotspot_id", "day", "weekly_level", F.explode(silent).alias("hour"))
+        .where(_hour_start() <= moment(now - timedelta(hours=1)))
     )
-    around = hotspot.orderBy(number).rangeBetween(-LEVEL_RADIUS_DAYS, LEVEL_RADIUS_DAYS)
-    first = F.greatest(F.min(number).over(hotspot), number - LEVEL_RADIUS_DAYS)
-    last = F.least(F.max(number).over(hotspot), number + LEVEL_RADIUS_DAYS)
-    return days.withColumn("weekly_level", 7 * F.sum("count").over(around) / (last - first + 1))
 
 
 def _weekly_rhythm(hours: DataFrame) -> DataFrame:

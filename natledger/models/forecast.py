@@ -18,7 +18,7 @@ from natledger.functions.times import day_of
 from natledger.operators.periods import on_days
 from natledger.session import checkpoint
 
-HISTORY_DAYS, LATEST_DAYS = 56, 7
+HALF_LIFE_DAYS, LATEST_DAYS = 14, 7
 # A day counts for at most this multiple of the hotspot's 90th percentile, plus the allowance.
 SPIKE_FACTOR, SPIKE_ALLOWANCE = 1.5, 20
 # The connections on a weekday at which a hotspot's own factor weighs as much as the network's.
@@ -28,15 +28,20 @@ EVIDENCE = 9
 TREND_DAMPING = 0.9
 
 
-def forecast_traffic(connections: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """Predict the days from ``start`` on from earlier connections, beside what really came."""
+def forecast_traffic(
+    connections: DataFrame, start: date, days: int = 14, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
+    """Predict the days from ``start`` on from all earlier connections, beside what really came.
+
+    A day's weight halves with every ``half_life`` days of its age.
+    """
     daily = checkpoint(
         on_days(connections, last=start + timedelta(days=days - 1))
         .where(F.col("hotspot_id").isNotNull())
         .groupBy("hotspot_id", F.datediff(day_of("event_time"), F.lit(start)).alias("day"))
         .count()
     )
-    history = checkpoint(_recent_history(daily.where(F.col("day") < 0)))
+    history = checkpoint(_weighted_history(daily.where(F.col("day") < 0), half_life))
     factors = checkpoint(_weekday_factors(history))
     trends = _after_shifts(checkpoint(_trends(history.join(factors, ["hotspot_id", "weekday"]))))
     ahead = TREND_DAMPING * (1 - F.pow(F.lit(TREND_DAMPING), "day")) / (1 - TREND_DAMPING)
@@ -55,34 +60,49 @@ def forecast_traffic(connections: DataFrame, start: date, days: int = 14) -> Dat
     )
 
 
-def _recent_history(past: DataFrame) -> DataFrame:
-    """Every recent day since a hotspot's first, quiet ones as 0 and spikes cut down."""
-    first = F.greatest(F.min("day"), F.lit(-HISTORY_DAYS))
-    busy_day = F.percentile("count", 0.9).over(Window.partitionBy("hotspot_id"))
+def _weighted_history(past: DataFrame, half_life: float) -> DataFrame:
+    """Every day since a hotspot's first with its ``weight``; quiet ones as 0, spikes cut down."""
+    frequency = F.ceil(1e6 * F.col("weight"))
+    busy_day = F.percentile("count", 0.9, frequency).over(Window.partitionBy("hotspot_id"))
     return (
         past.groupBy("hotspot_id")
-        .agg(F.sequence(first, F.lit(-1)).alias("days"))
+        .agg(F.sequence(F.min("day"), F.lit(-1)).alias("days"))
         .select("hotspot_id", F.explode("days").alias("day"))
         .join(past, ["hotspot_id", "day"], "left")
         .fillna(0)
+        .withColumn("weight", F.pow(F.lit(2.0), (F.col("day") + 1) / half_life))
         .withColumn("count", F.least("count", SPIKE_FACTOR * busy_day + SPIKE_ALLOWANCE))
         .withColumn("weekday", F.pmod("day", 7))
     )
 
 
+def _mean(value: Column) -> Column:
+    return F.try_divide(F.sum(F.col("weight") * value), F.sum(F.nvl2(value, "weight", F.lit(0))))
+
+
+def _covariance(a: Column, b: Column) -> Column:
+    return _mean(a * b) - _mean(a) * _mean(b)
+
+
+def _slope(value: Column) -> Column:
+    day = F.col("day").cast("double")
+    return or_zero(F.try_divide(_covariance(value, day), _covariance(day, day)))
+
+
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """How each weekday compares with a straight line through a hotspot's history."""
-    hotspot = Window.partitionBy("hotspot_id")
-    from_middle = F.col("day") - F.avg("day").over(hotspot)
-    rise = or_zero(F.regr_slope("count", "day").over(hotspot)) * from_middle
-    line = F.greatest(F.avg("count").over(hotspot) + rise, F.lit(0.0))
+    count, day, weight = F.col("count"), F.col("day"), F.col("weight")
+    lines = history.groupBy("hotspot_id").agg(
+        (_mean(count) - _slope(count) * _mean(day)).alias("level"), _slope(count).alias("slope")
+    )
     weekday = F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")
-    whole_weeks = history.where(F.col("day") == -1).select("hotspot_id", weekday)
+    whole_weeks = history.where(day == -1).select("hotspot_id", weekday)
     weekdays = (
-        history.withColumn("line", line)
+        history.join(lines, "hotspot_id")
+        .withColumn("line", F.expr("greatest(level + slope * day, 0)"))
         .unionByName(whole_weeks, allowMissingColumns=True)
         .groupBy("hotspot_id", "weekday")
-        .agg(total("count").alias("seen"), total("line").alias("flat"))
+        .agg(total(weight * count).alias("seen"), total(weight * F.col("line")).alias("flat"))
     )
     network = weekdays.groupBy("weekday").agg(
         ((F.sum("seen") + 1) / (F.sum("flat") + 1)).alias("usual")
@@ -96,19 +116,21 @@ def _trends(history: DataFrame) -> DataFrame:
     """Each hotspot's ``level`` on the first forecast day and daily ``slope``, weekdays aside."""
     adjusted, day = F.col("count") / F.col("factor"), F.col("day")
     step = adjusted - F.lag(adjusted).over(Window.partitionBy("hotspot_id").orderBy(day))
-    explained = F.regr_r2(adjusted, day)
-    slope_noise = F.try_divide(1 - explained, explained * (F.count("*") - 2))
-    slope = or_zero(F.regr_slope(adjusted, day) * _credibility(slope_noise))
-    mean = F.sum("count") / F.sum("factor")
+    fitted = _slope(adjusted)
+    explained = F.try_divide(fitted * _covariance(adjusted, day), _covariance(adjusted, adjusted))
+    effective_days = F.sum("weight") ** 2 / F.sum(F.col("weight") ** 2)
+    slope_noise = F.abs(F.try_divide(1 - explained, explained * (effective_days - 2)))
+    slope = or_zero(F.when(effective_days > 2, fitted * _credibility(slope_noise)))
+    mean = _mean(F.col("count")) / _mean(F.col("factor"))
     return (
         history.withColumn("step", step)
         .groupBy("hotspot_id")
         .agg(
-            (mean - slope * F.avg(day)).alias("level"),
+            (mean - slope * _mean(day)).alias("level"),
             slope.alias("slope"),
             mean.alias("mean"),
             F.avg(F.when(day >= -LATEST_DAYS, adjusted)).alias("latest"),
-            F.try_divide(F.avg(F.pow("step", 2)) / 2, mean).alias("dispersion"),
+            F.try_divide(_mean(F.pow("step", 2)) / 2, mean).alias("dispersion"),
         )
     )
 

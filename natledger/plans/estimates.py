@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from natledger.jobs.summaries import summarize
 from natledger.models import abuse, anomalies, forecast, segments
 from natledger.operators import sketches
-from natledger.plans import LOG_YEAR
+from natledger.plans import LOG_YEAR, REPORT_TIME
 from natledger.session import new_work_folder
 from natledger.sources.exports import write_export
 from natledger.sources.tables import new_store, read_table, read_tables
@@ -50,9 +50,11 @@ def abusive_device_classifier(
     return abuse.classify_devices(connections, labels, test_from, folder)
 
 
-def traffic_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, now: datetime = REPORT_TIME
+) -> DataFrame:
     """How abnormal each hour is at each hotspot, in volume and in its mix of services."""
-    return anomalies.score_hours(read_table(spark, data_dir, CONNECTIONS))
+    return anomalies.score_hours(read_table(spark, data_dir, CONNECTIONS), now)
 
 
 def device_segments(
@@ -66,7 +68,13 @@ def device_segments(
 
 
 def hotspot_traffic_forecast(
-    spark: SparkSession, data_dir: str, *, start: date = date(LOG_YEAR, 3, 1), days: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = date(LOG_YEAR, 3, 1),
+    days: int = 14,
+    half_life: float = forecast.HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Each hotspot's predicted daily connections from a day on, beside the real ones."""
-    return forecast.forecast_traffic(read_table(spark, data_dir, CONNECTIONS), start, days)
+    connections = read_table(spark, data_dir, CONNECTIONS)
+    return forecast.forecast_traffic(connections, start, days, half_life)

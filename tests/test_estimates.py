@@ -187,7 +187,7 @@ def test_a_spike_a_scan_and_an_outage_get_the_highest_scores(spark):
         ports = [22] if hour == scan else [443, 443, 53]
         time = at(hour * 3600)
         rows += [{"event_time": time, "dst_port": random.choice(ports)} for _ in range(count)]
-    scores = anomalies.score_hours(connections(spark, *rows))
+    scores = anomalies.score_hours(connections(spark, *rows), at(28 * 86400))
     flagged = {row.hour_start: row for row in scores.where("is_anomaly").collect()}
 
     assert flagged.keys() == {at(hour * 3600) for hour in (spike, scan, outage)}
@@ -195,6 +195,20 @@ def test_a_spike_a_scan_and_an_outage_get_the_highest_scores(spark):
     assert flagged[at(scan * 3600)].surprising_service == "TCP/remote"
 
 
+def test_a_month_long_outage_and_an_ongoing_one_are_flagged_hour_by_hour(spark):
+    silent = {*range(24 * 14, 24 * 44), *range(24 * 58, 24 * 68)}
+    times = [at(hour * 3600) for hour in range(24 * 68) if hour not in silent]
+    rows = connections(spark, *({"event_time": time} for time in times * 40))
+    scores = anomalies.score_hours(rows, at(68 * 86400))
+    wanted = [(at(hour * 3600), hour in silent) for hour in range(24 * 68)]
+    assert values(scores, "hour_start", "is_anomaly") == wanted
+
+
+def test_the_width_of_a_scan_is_counted_in_full(spark):
+    rows = connections(spark, *({"dst_ip": f"10.0.{n // 256}.{n % 256}"} for n in range(500)))
+    assert values(abuse.device_features(rows), "peak_addresses", "peak_ports") == [(500, 1)]
+
+
 def test_every_busy_hour_is_scored_once(spark, tables):
     hours = """SELECT hotspot_id, date_trunc('hour', event_time), count(*) FROM connections
         WHERE hotspot_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
