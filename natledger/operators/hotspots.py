@@ -34,6 +34,14 @@ def select_hotspot(hotspots: DataFrame, hotspot: int | str | None) -> DataFrame:
     return hotspots if hotspot is None else hotspots.where(is_hotspot(hotspot))
 
 
+def belongs_to(hotspots: DataFrame, hotspot: int | str | None) -> Column:
+    """Whether a row is of one hotspot, or of any for ``None``, as a test that reaches the files."""
+    if hotspot is None:
+        return F.lit(True)
+    ids = [row.id for row in select_hotspot(hotspots, hotspot).select("id").collect()]
+    return F.col("hotspot_id").isin(ids)
+
+
 def with_hotspot_name(rows: DataFrame, hotspots: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``hotspot_name`` to connections or users, whatever the hotspot's status."""
     named = rows.join(hotspot_names(hotspots), "hotspot_id", how)

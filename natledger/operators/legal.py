@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natledger.functions.times import seconds_between, slot_number
+from natledger.functions.times import month_of, seconds_between, slot_number
 from natledger.operators.hotspots import with_hotspot_name
 from natledger.operators.joins import broadcast_if_small
 from natledger.operators.ordering import latest_as_of, number_events, runs
+from natledger.operators.periods import near
 from natledger.session import checkpoint
 
 ADDRESS_KEY = ["hotspot_id", "src_ip"]
@@ -90,10 +91,14 @@ def _matches(valid: DataFrame, connections: DataFrame) -> DataFrame:
     """Join on selectors and a time bucket about as long as the request's window.
 
     On selectors alone, each request about a popular address would meet that address's whole
-    history. A connection is offered once for each lookup and bucket length that is in use.
+    history. A connection is offered once for each lookup and bucket length that is in use, and
+    only the periods that some request asks about are read.
     """
     wanted = checkpoint(_request_buckets(valid))
-    in_use = wanted.select("lookup", "shift").distinct().collect() or [(0, 0)]
+    kinds = wanted.groupBy("lookup", "shift", month_of("window_start"))
+    kinds = kinds.agg(F.min("window_start"), F.max("window_end")).collect()
+    connections = near(connections, (kind[-2:] for kind in kinds))
+    in_use = sorted({kind[:2] for kind in kinds}) or [(0, 0)]
     offers = [
         F.struct(
             F.lit(lookup).alias("lookup"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from natledger.functions.measures import or_zero
 from natledger.functions.network import protocol_family
 from natledger.functions.times import day_of, end_of, moment, start_of
-from natledger.operators.hotspots import select_hotspot, with_hotspot_name
+from natledger.operators.hotspots import belongs_to, select_hotspot, with_hotspot_name
 from natledger.operators.joins import touched_by
 from natledger.operators.ordering import Order, number_rows, top_rows
 from natledger.operators.paging import Selection, newest_first, newest_pages, rows_before
@@ -109,8 +109,8 @@ def filter_connections(
     limit: int = 100,
 ) -> DataFrame:
     """The latest connections, optionally of one hotspot and between inclusive times."""
-    rows = during(connections, start, end).select(*CONNECTION_COLUMNS)
-    named = with_hotspot_name(rows, select_hotspot(hotspots, hotspot))
+    rows = during(connections, start, end).where(belongs_to(hotspots, hotspot))
+    named = with_hotspot_name(rows.select(*CONNECTION_COLUMNS), select_hotspot(hotspots, hotspot))
     return top_rows(named, newest_first(), limit)
 
 

@@ -23,7 +23,7 @@ from natledger.functions.times import (
 )
 from natledger.store.tables import MONTH
 
-# Two times or two dates within one month.
+# The first and last time, or the first and last day, of a period.
 Span = tuple[date, date]
 
 MAX_GAPS = 7
@@ -65,16 +65,24 @@ def whole_months(spans: Iterable[Span]) -> list[Span]:
 def near(rows: DataFrame, spans: Iterable[Span], column: str = "event_time") -> DataFrame:
     """At least the rows within some spans, in which a date stands for its whole day.
 
-    Only the widest gaps between the spans are cut out, which keeps the filter cheap.
+    Spans may overlap. Only the widest gaps between them are cut out, which keeps the filter cheap.
     """
-    ranges = sorted(
+    ranges: list[Span] = []
+    for first, last in sorted(
         (first, last) if isinstance(first, datetime) else (start_of(first), end_of(last))
-        for first, last in set(spans)
-    )
+        for first, last in spans
+    ):
+        if ranges and first <= ranges[-1][1]:
+            first, last = ranges[-1][0], max(ranges.pop()[1], last)
+        ranges.append((first, last))
     if not ranges:
         return rows.limit(0)
     if MONTH in rows.columns:
-        rows = rows.where(F.col(MONTH).isin(sorted({label_of(first) for first, _ in ranges})))
+        months = sorted({(label_of(first), label_of(last)) for first, last in ranges})
+        in_months = F.col(MONTH).isin([low for low, high in months if low == high])
+        for low, high in (pair for pair in months if pair[0] != pair[1]):
+            in_months |= F.col(MONTH).between(low, high)
+        rows = rows.where(in_months)
     gaps = [(before[1], after[0]) for before, after in pairwise(ranges)]
     widest = sorted(nlargest(MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
     kind = rows.schema[column].dataType.simpleString()

@@ -120,12 +120,9 @@ def daily_connection_stats(
 
 
 def daily_stats(connections: DataFrame, today: date, days: int = RECENT_DAYS) -> DataFrame:
-    """The hotspots' daily figures added up, so a device counts once at each hotspot it visits.
-
-    It looks back ``RECENT_DAYS`` at most; ``period_report`` covers any range.
-    """
+    """The hotspots' daily figures added up, so a device counts once at each hotspot it visits."""
     return (
-        daily_connection_stats(connections, today, min(days, RECENT_DAYS))
+        daily_connection_stats(connections, today, days)
         .groupBy("connection_date")
         .agg(
             F.sum("connection_count").alias("total_connections"),

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from natledger.operators import lookup
-from natledger.operators.hotspots import select_hotspot
+from natledger.operators.hotspots import belongs_to, select_hotspot
 from natledger.operators.lookup import ConnectionPage, UserPage
 from natledger.operators.statistics import row_count, with_statistics
 from natledger.plans import LOG_YEAR, REPORT_TIME
@@ -18,6 +18,7 @@ from natledger.store.tables import CONNECTIONS, HOTSPOTS, USERS
 WATCHED_HOTSPOT = "grand-terminal.example.net"
 WATCHED_DEVICE = "f2:00:5e:10:ab:01"
 WATCHED_ADDRESS = "10.1.255.2"
+SAVED_FILTER = (WATCHED_HOTSPOT, datetime(LOG_YEAR, 1, 1), datetime(LOG_YEAR, 3, 1))
 SAVED_SEARCHES = ("F2:00_5E", "TERMINAL", "113.5", "tcp%ack", "32")
 SAVED_CONNECTION_PAGES = {
     "all": ConnectionPage(page=3),
@@ -42,7 +43,9 @@ def hotspot_detail(
 ) -> DataFrame:
     """One hotspot, by id or name, with its statistics if it is active; no row if it is unknown."""
     hotspots, users, connections = read_tables(spark, data_dir, HOTSPOTS, USERS, CONNECTIONS)
-    return with_statistics(select_hotspot(hotspots, hotspot), users, connections)
+    is_own = belongs_to(hotspots, hotspot)
+    chosen = select_hotspot(hotspots, hotspot)
+    return with_statistics(chosen, users.where(is_own), connections.where(is_own))
 
 
 def monitor_status(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
@@ -78,12 +81,14 @@ def filter_connections(
     spark: SparkSession,
     data_dir: str,
     *,
-    hotspot: int | str | None = WATCHED_HOTSPOT,
-    start: datetime | None = datetime(LOG_YEAR, 1, 1),
-    end: datetime | None = datetime(LOG_YEAR, 3, 1),
+    hotspot: int | str | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
     limit: int = 100,
 ) -> DataFrame:
-    """The newest connections of a hotspot between two times; ``None`` lifts any of the three."""
+    """The newest connections by hotspot, start and end. Without any, the saved filter applies."""
+    if hotspot is start is end is None:
+        hotspot, start, end = SAVED_FILTER
     connections, hotspots = read_tables(spark, data_dir, CONNECTIONS, HOTSPOTS)
     return lookup.filter_connections(connections, hotspots, hotspot, start, end, limit)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from natledger.functions.times import months_before
 from natledger.jobs.summaries import refresh_summaries, summarize
 from natledger.operators import statistics, summaries
-from natledger.operators.hotspots import select_hotspot
+from natledger.operators.hotspots import belongs_to, select_hotspot
 from natledger.operators.periods import split_by_arrival
 from natledger.operators.statistics import GRAIN_UNITS, RECENT_DAYS
 from natledger.operators.summaries import DAY_KEY, TOP_LISTS
@@ -36,7 +36,9 @@ def hotspot_statistics(
 ) -> DataFrame:
     """Devices, connections, bytes and last activity of every active hotspot, or of one."""
     hotspots, users, connections = read_tables(spark, data_dir, HOTSPOTS, USERS, CONNECTIONS)
-    return statistics.hotspot_statistics(select_hotspot(hotspots, hotspot), users, connections)
+    is_own = belongs_to(hotspots, hotspot)
+    chosen = select_hotspot(hotspots, hotspot)
+    return statistics.hotspot_statistics(chosen, users.where(is_own), connections.where(is_own))
 
 
 def daily_connection_stats(

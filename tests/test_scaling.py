@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from natledger.jobs.loading import import_connections
-from natledger.operators import joins, periods
+from natledger.operators import joins, legal, periods
 from natledger.plans import analytics, catalog, lines, lookups, reports
 from natledger.session import shared_folder, staging_area
 from natledger.sources.filesystem import Folder
+from natledger.store.tables import CONNECTIONS, LEGAL_REQUESTS
 from tests.compare import assert_matches_sql
-from tests.samples import connections, values
+from tests.samples import NOON, connections, frame, values
 from tests.test_plans import STATEMENTS
 
 
@@ -44,6 +45,29 @@ def test_dated_reports_prune_months_and_columns(spark, store, plan_of):
     assert "raw_line" not in plan
 
 
+@pytest.mark.parametrize("job", [lookups.hotspot_detail, lookups.filter_connections])
+def test_the_id_of_a_named_hotspot_reaches_the_scan(spark, sample_tables, plan_of, job):
+    assert "EqualTo(hotspot_id," in plan_of(job(spark, sample_tables))
+
+
+def test_a_disclosure_request_reads_only_its_period(spark, store, plan_of):
+    import_connections(store, connections(spark, {}, {"event_time": datetime(2023, 1, 1)}))
+    request = {"src_ip": "10.1.0.7", "window_start": datetime(2024, 2, 28), "window_end": NOON}
+    matches = legal._matches(frame(spark, LEGAL_REQUESTS, [request]), store.read(CONNECTIONS))
+    plan = plan_of(matches)
+    assert "2024_02" in next(row for row in plan.splitlines() if row.startswith("PartitionFilters"))
+    assert "LessThanOrEqual(event_time" in plan and values(matches, "id") == [1]
+
+
+def test_daily_statistics_reach_back_as_far_as_asked(spark, store):
+    import_connections(store, connections(spark, {}, {"event_time": datetime(2023, 12, 16)}))
+    assert reports.daily_stats(spark, store.root, days=90).count() == 2
+
+
+def test_daily_summaries_scan_once(spark, sample_tables, plan_of):
+    assert plan_of(reports.daily_summaries(spark, sample_tables)).count("ReadSchema") == 1
+
+
 def test_the_latest_rows_need_no_shuffle(spark, sample_tables, plan_of):
     plan = plan_of(lookups.recent_connections(spark, sample_tables))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
