@@ -11,12 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from natledger.functions.measures import total
 from natledger.functions.times import moment
 from natledger.operators.hotspots import ACTIVE
-from natledger.operators.joins import touched_by
 from natledger.operators.lookup import recent_connections
 from natledger.operators.parsing import LineFormat, parse_lines
 from natledger.operators.statistics import row_count
 from natledger.session import checkpoint
-from natledger.store import Store, Table, Write, append, replace, upsert
+from natledger.store import Store, Table, Write, replace, upsert
 from natledger.streaming.publishing import Publisher
 
 LATE_AFTER = timedelta(hours=1)
@@ -29,7 +28,7 @@ DEVICE_STATE = Table(
     key=("mac_address",),
 )
 PROTOCOL_TOTALS = Table("live_protocols", "protocol STRING, connection_count BIGINT, bytes BIGINT")
-SEEN_DEVICES = Table("live_seen_devices", "src_mac STRING")
+DEVICE_COUNT = Table("live_device_count", "devices BIGINT")
 LATEST_CONNECTIONS = Table(
     "live_latest",
     "row_no BIGINT, id BIGINT, hotspot_id BIGINT, src_ip STRING, src_mac STRING, protocol STRING, "
@@ -65,7 +64,10 @@ def track_devices(
 def track_dashboard(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
     """Keep the totals, the protocol counts and the latest connections of ``dashboard`` current."""
     rows = connections.select(*LATEST_CONNECTIONS.columns[1:], "packet_size")
-    return publisher.start("dashboard", rows, _dashboard_writes)
+    # Spark's state store passes each device on once, so a batch looks up only its own.
+    newcomers = connections.select(F.col("src_mac").alias("new_device")).dropDuplicates()
+    both = rows.unionByName(newcomers, allowMissingColumns=True)
+    return publisher.start("dashboard", both, _dashboard_writes)
 
 
 def dashboard(store: Store, hotspots: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def dashboard(store: Store, hotspots: DataFrame) -> DataFrame:
         "protocol",
         "connection_count",
         row_count(hotspots).alias("hotspot_count"),
-        row_count(store.read(SEEN_DEVICES)).alias("unique_users"),
+        store.read(DEVICE_COUNT).agg(total("devices")).scalar().alias("unique_users"),
         protocols.agg(total("connection_count")).scalar().alias("total_connections"),
         protocols.agg(total("bytes")).scalar().alias("total_bytes"),
         store.read(LATEST_CONNECTIONS).agg(F.array_join(ids, ",")).scalar().alias("latest_ids"),
@@ -109,7 +111,9 @@ def hotspot_health(store: Store, hotspots: DataFrame, now: datetime) -> DataFram
     return health.fillna(0).withColumn("is_silent", is_silent)
 
 
-def _dashboard_writes(store: Store, batch: DataFrame) -> list[Write]:
+def _dashboard_writes(store: Store, both: DataFrame) -> list[Write]:
+    both = checkpoint(both)
+    batch = both.where(F.isnull("new_device"))
     protocols = (
         store.read(PROTOCOL_TOTALS)
         .union(batch.select("protocol", F.lit(1), "packet_size"))
@@ -117,10 +121,9 @@ def _dashboard_writes(store: Store, batch: DataFrame) -> list[Write]:
         .agg(F.sum("connection_count").alias("connection_count"), total("bytes").alias("bytes"))
     )
     contenders = store.read(LATEST_CONNECTIONS).unionByName(batch, allowMissingColumns=True)
-    devices = checkpoint(batch.select("src_mac").distinct())
-    known = touched_by(store.read(SEEN_DEVICES), devices, ["src_mac"])
+    devices = store.read(DEVICE_COUNT).union(both.agg(F.count("new_device")))
     return [
         replace(PROTOCOL_TOTALS, protocols),
         replace(LATEST_CONNECTIONS, recent_connections(contenders)),
-        append(SEEN_DEVICES, devices.join(known, "src_mac", "left_anti")),
+        replace(DEVICE_COUNT, devices.agg(F.sum("devices").alias("devices"))),
     ]

@@ -7,20 +7,21 @@ rows are written. Columns are chosen on the stream, since Spark can no longer pr
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from natledger.functions.measures import or_zero, total
-from natledger.functions.times import day_of
-from natledger.operators.joins import broadcast_if_small, join_null_safe, lookup_table, touched_by
-from natledger.operators.periods import during, near, spans_of
+from natledger.functions.measures import total
+from natledger.functions.times import day_of, seconds_between
+from natledger.operators.joins import broadcast_if_small, join_null_safe, touched_by
+from natledger.operators.periods import near, spans_of
 from natledger.operators.statistics import per_device
 from natledger.operators.users import USER_KEY
 from natledger.operators.visits import SESSION_GAP, activity_spans, merged_spans, number_sessions
 from natledger.session import checkpoint
-from natledger.store import Store, Table, Write, append, upsert
+from natledger.store import Store, Table, Write, append, replace, upsert
 from natledger.streaming.publishing import Publisher
 
 TRAFFIC_WINDOW, TRAFFIC_STEP = "60 minutes", "15 minutes"
@@ -52,12 +53,14 @@ SESSIONS = Table(
     key=("mac_address", "hotspot_id", "session_end"),
     month_of="session_end",
 )
+LONGEST_SESSION = Table(
+    "live_longest_session", "session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ"
+)
 SCAN_TARGETS = Table(
     "live_scan_targets",
     "hotspot_id BIGINT, mac_address STRING, window_start TIMESTAMP_NTZ, dst_ip STRING, "
     "dst_port INT",
     month_of="window_start",
-    in_arrival_order=True,
 )
 SCAN_ALERTS = Table(
     "live_scan_alerts",
@@ -122,15 +125,20 @@ def _window_traffic_writes(store: Store, batch: DataFrame) -> list[Write]:
 
 def _session_writes(store: Store, batch: DataFrame) -> list[Write]:
     spans = checkpoint(activity_spans(batch).drop("slot"))
-    earliest = spans.agg(F.min("session_start")).first()[0]
-    if earliest is None:
+    days = spans.groupBy(day_of("session_start")).agg(F.min("session_start"), F.max("session_end"))
+    # Sessions are filed by their end, which lies at most the longest one's length past a span.
+    lengths = store.read(LONGEST_SESSION if store.has(LONGEST_SESSION) else SESSIONS)
+    length = seconds_between("session_start", "session_end")
+    beyond = SESSION_GAP + timedelta(seconds=1 + (lengths.agg(F.max(length)).first()[0] or 0))
+    periods = [(first - SESSION_GAP, last + beyond) for _, first, last in days.collect()]
+    if not periods:
         return []
     reach = spans.groupBy(*USER_KEY).agg(
         (F.min("session_start") - SESSION_GAP).alias("reach_from"),
         (F.max("session_end") + SESSION_GAP).alias("reach_to"),
     )
     neighbours = checkpoint(
-        during(store.read(SESSIONS), earliest - SESSION_GAP, column="session_end")
+        near(store.read(SESSIONS), periods, "session_end")
         .join(broadcast_if_small(reach), USER_KEY)
         .where("session_end >= reach_from AND session_start <= reach_to")
         .select(SESSIONS.columns)
@@ -138,28 +146,23 @@ def _session_writes(store: Store, batch: DataFrame) -> list[Write]:
     numbered = number_sessions(neighbours.unionByName(spans))
     sessions = checkpoint(numbered.groupBy(*USER_KEY, "session_no").agg(*merged_spans()))
     superseded = neighbours.join(sessions, list(SESSIONS.key), "left_anti")
-    return [upsert(SESSIONS, sessions, superseded)]
+    bounds = LONGEST_SESSION.columns
+    longest = lengths.select(bounds).union(sessions.select(bounds)).orderBy(length.desc()).limit(1)
+    return [upsert(SESSIONS, sessions, superseded), replace(LONGEST_SESSION, longest)]
 
 
 def _scan_writes(store: Store, batch: DataFrame) -> list[Write]:
     key = list(SCAN_ALERTS.key)
-    targets = (
+    targets = checkpoint(
         batch.dropna(subset=["hotspot_id", "dst_port"])
         .withColumn("window_start", F.window("event_time", SCAN_WINDOW)["start"])
         .withColumnRenamed("src_mac", "mac_address")
         .select(SCAN_TARGETS.columns)
+        .distinct()
     )
-    sizes = checkpoint(targets.groupBy(key).count())
-    earlier = checkpoint(_stored(store, SCAN_TARGETS, sizes, key))
-    # Few windows have enough rows for an alert, and only those need their targets told apart.
-    suspects = (
-        sizes.join(earlier.groupBy(key).agg(F.count("*").alias("before")), key, "left")
-        .where(F.col("count") + or_zero("before") >= SCAN_TARGETS_TO_ALERT)
-        .select(key)
-    )
+    earlier = checkpoint(_stored(store, SCAN_TARGETS, targets, key))
     alerts = (
         earlier.unionByName(targets)
-        .join(lookup_table(suspects), key, "left_semi")
         .distinct()
         .groupBy(key)
         .agg(
@@ -169,7 +172,8 @@ def _scan_writes(store: Store, batch: DataFrame) -> list[Write]:
         )
         .where(F.col("target_count") >= SCAN_TARGETS_TO_ALERT)
     )
-    return [append(SCAN_TARGETS, targets), upsert(SCAN_ALERTS, alerts)]
+    new_targets = join_null_safe(targets, earlier, SCAN_TARGETS.columns, "left_anti")
+    return [append(SCAN_TARGETS, new_targets), upsert(SCAN_ALERTS, alerts)]
 
 
 def _stored(store: Store, table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import partial
+from threading import Semaphore
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,7 +53,8 @@ def test_the_tree_is_loaded_once_across_restarts_and_loaders(spark, store, tmp_p
     write_file(tmp_path / "r2/park/synced.log", f"{line(size=2)}\n")
     load_source(store, tree, STREAM_LOAD, NOW)
     write_file(tmp_path / "r2/park/old.log", line(host="park", out="wan 1"), datetime(2023, 4, 1))
-    watch_tree(store, tree, once=True).awaitTermination()
+    last_drain = STREAM_LOAD.but(hold_back_unfinished=False)
+    watch_tree(store, tree, last_drain, once=True).awaitTermination()
 
     statuses = values(store.read(HOTSPOTS), "name", "status")
     assert statuses == [("cafe", "active"), ("park", "active")]
@@ -66,6 +68,29 @@ def test_the_tree_is_loaded_once_across_restarts_and_loaders(spark, store, tmp_p
     assert values(store.read(tables.DEVICES), "hotspot_id", "total_connections") == [(1, 3)]
 
 
+def test_polls_follow_a_growing_file_and_notice_an_empty_folder(spark, store, tmp_path):
+    log, tree = tmp_path / "r/cafe/_a.log", LogTree(spark, [tmp_path / "r"])
+    config = STREAM_LOAD.but(outputs=(), poll_seconds=1)
+    write_file(log, line(size=14))
+    watch_tree(store, tree, config, once=True).awaitTermination()
+    write_file(log, f"{line(size=1400)}\n{line(size=7)}\n", at(0))
+    poll_started = Semaphore(0)
+
+    def clock() -> datetime:
+        if store.has(CONNECTIONS) and not store.read(CONNECTIONS).isEmpty():
+            (tmp_path / "r/park").mkdir(exist_ok=True)
+        poll_started.release()
+        return NOW
+
+    query = watch_tree(store, tree, config, clock=clock)
+    try:
+        assert all(poll_started.acquire(timeout=120) for _ in range(3))
+    finally:
+        query.stop()
+    assert values(store.read(CONNECTIONS), "line_no", "packet_size") == [(1, 1400), (2, 7)]
+    assert values(store.read(HOTSPOTS), "name") == ["cafe", "park"]
+
+
 def test_views_can_be_fed_straight_from_a_tree(spark, store, tmp_path):
     registry = Store(spark, tmp_path / "registry")
     registry.commit(append(HOTSPOTS, hotspots(spark, "Cafe")))
@@ -78,6 +103,7 @@ def test_views_can_be_fed_straight_from_a_tree(spark, store, tmp_path):
     assert values(deliveries, "hotspot_id", "last_received") == [(None, NOW), (1, NOW)]
     shown = status.dashboard(store, registry.read(HOTSPOTS))
     assert values(shown, "total_connections", "unique_users") == [(2, 1)]
+    assert len(set(shown.first().latest_ids.split(","))) == 2
 
 
 def test_a_running_view_picks_up_files_as_they_come(spark, store, tmp_path):
@@ -147,6 +173,14 @@ def test_a_late_row_joins_two_sessions(store, deliver):
     ]
 
 
+def test_a_late_row_finds_a_session_that_ended_days_later(store, deliver):
+    steady = ({"event_time": at(1800 * step)} for step in range(200))
+    deliver(traffic.track_sessions, connection_rows(*steady))
+    deliver(traffic.track_sessions, connection_rows({"event_time": at(-60)}))
+    sessions = store.read(traffic.SESSIONS)
+    assert values(sessions, "session_start", "connection_count") == [(at(-60), 201)]
+
+
 @pytest.mark.parametrize(
     ("view", "table", "at_once"),
     [
@@ -192,3 +226,4 @@ def test_a_scan_spread_over_batches_raises_one_alert(store, deliver):
     assert probe([*range(19), *range(19), None]) == []
     assert probe([19]) == [(20, 1, 20)]
     assert probe([0, 20]) == [(21, 1, 21)]
+    assert store.read(traffic.SCAN_TARGETS).count() == 21
