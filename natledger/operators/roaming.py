@@ -17,6 +17,7 @@ from natledger.operators.ordering import transitions
 from natledger.session import checkpoint
 
 ZONE_OVERLAP = Fraction(1, 10)
+BLOCK_HOTSPOTS = 128
 MAC_HANDOVER = timedelta(seconds=60)
 
 
@@ -64,8 +65,9 @@ def similar_hotspots(visits: DataFrame, overlap: Fraction = ZONE_OVERLAP) -> Dat
 
     ``visits`` holds each ``hotspot_id`` and ``src_mac`` once. The result is exact, by prefix
     filtering: each hotspot sets aside its most widely travelled visitors, too few to make up the
-    overlap alone, so a MAC seen everywhere proposes no pairs. The visitors set aside are counted
-    afterwards, and only for the pairs that they could still decide.
+    overlap alone. They are counted afterwards, and only for the pairs that they could still decide.
+    A hotspot with very few visitors can set none aside, so a MAC seen at many of those does pair
+    them all. Its hotspots are cut into blocks, and each two blocks meet under a key of their own.
     """
 
     def suffices(shared: Column) -> Column:
@@ -76,14 +78,20 @@ def similar_hotspots(visits: DataFrame, overlap: Fraction = ZONE_OVERLAP) -> Dat
     visits = checkpoint(visits.withColumn("reach", reach))
     audiences = lookup_table(_audiences(visits, overlap))
     roamers = visits.where("reach > 1").join(audiences, "hotspot_id")
-    proposers = roamers.where("reach <= cutoff")
-    others = proposers.select("src_mac", "hotspot_id", "visitors", "cutoff").toDF(
-        "src_mac", "other_id", "other_visitors", "other_cutoff"
+    blocks = F.ceil(F.col("reach") / BLOCK_HOTSPOTS)
+    proposers = (
+        roamers.where("reach <= cutoff")
+        .withColumn("block", F.pmod(F.xxhash64("hotspot_id"), blocks))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    )
+    cell = ["src_mac", "block", "other_block"]
+    others = proposers.select(*cell, "hotspot_id", "visitors", "cutoff").toDF(
+        "src_mac", "other_block", "block", "other_id", "other_visitors", "other_cutoff"
     )
     # Every shared visitor that proposed nothing was set aside by the hotspot with the lower cutoff.
     sets_aside_first = F.expr("(cutoff, hotspot_id) < (other_cutoff, other_id)")
     candidates = checkpoint(
-        proposers.join(others, "src_mac")
+        proposers.join(others.hint("merge"), cell)
         .where(sets_aside_first & suffices(F.least("visitors", "other_visitors")))
         .groupBy("hotspot_id", "other_id", "visitors", "other_visitors", "set_aside")
         .agg(F.count("*").alias("shared"))

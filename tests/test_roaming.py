@@ -18,7 +18,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 
 
 @pytest.mark.parametrize("overlap", [Fraction(1, 10), Fraction(2, 5)])
-def test_prefix_filtering_finds_exactly_the_similar_pairs(spark, overlap):
+def test_prefix_filtering_finds_exactly_the_similar_pairs(spark, monkeypatch, overlap):
+    monkeypatch.setattr("natledger.operators.roaming.BLOCK_HOTSPOTS", 4)
     random = Random(5)
     visitors = {
         hotspot: {"everywhere"}
