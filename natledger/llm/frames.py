@@ -65,11 +65,11 @@ def with_facts(
     ``facts`` has at most one row for each ``KEY``. It is as long as the corpus, so it is never
     broadcast.
     """
-    name = spare_name(docs)
-    packed = facts.select(F.struct(*KEY, F.struct(*facts.drop(*KEY).columns).alias("found")))
-    same = [mine == F.col(name)[theirs] for mine, theirs in zip(key, KEY)]
-    joined = docs.join(packed.toDF(name).hint("merge"), same, "left")
-    return with_fields(joined, derive(F.col(name)["found"])).drop(name)
+    own, name = [spare_name(docs, part) for part in KEY], spare_name(docs)
+    packed = facts.select(*KEY, F.struct(*facts.drop(*KEY).columns)).toDF(*own, name)
+    # With the key computed first, a text crosses the network only if the caller goes on to use it.
+    joined = docs.withColumns(dict(zip(own, key))).join(packed.hint("merge"), own, "left")
+    return with_fields(joined.drop(*own), derive(F.col(name))).drop(name)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
