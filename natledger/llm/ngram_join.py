@@ -97,10 +97,16 @@ def _groups_of_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame
 
 def _join_in_blocks(sets: DataFrame, limit: Fraction, stage: Materializer) -> DataFrame:
     """Rows of ``set_id``, a set that it is connected with, and some of its ``links``."""
-    heads = sets.select("set_id", F.size("tokens").alias("load"), F.explode("prefix").alias("head"))
+    heads = sets.selectExpr("set_id", "size(tokens) AS load", "prefix").selectExpr(
+        "set_id",
+        "load",
+        "inline(transform(prefix, (own, i) -> struct(own AS head, get(prefix, i - 1) AS before)))",
+    )
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("load") / BLOCK_TOKENS))
-    loads = heads.groupBy("head").agg(F.count("*").alias("sets"), blocks.alias("blocks"))
-    routes = heads.join(stage(loads.where("sets > 1")), "head").selectExpr(
+    # If all sets have the same token before the head, it is no pair's first common token.
+    is_needed = "count(*) > 1 AND (count(before) < count(*) OR min(before) < max(before))"
+    loads = heads.groupBy("head").agg(F.expr(is_needed).alias("is_needed"), blocks.alias("blocks"))
+    routes = heads.join(stage(loads.where("is_needed")), "head").selectExpr(
         "set_id",
         "head",
         "pmod(xxhash64(set_id), blocks) AS block",

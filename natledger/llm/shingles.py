@@ -139,7 +139,9 @@ def _shared_tokens(rows: pa.Table, hot: np.ndarray, buckets: int) -> pa.Table:
     shared = is_hot | (holders > 1)
     firsts, holders, classes, is_hot = (part[shared] for part in (firsts, holders, classes, is_hot))
 
-    levels = np.where(is_hot, _HOT_LEVEL, np.minimum(6 * np.log2(holders), _HOT_LEVEL - 1))
+    # Small counts stay exact, so that what only a group of copies has comes before all else it has.
+    levels = np.minimum(np.minimum(holders, 60 + 3 * np.log2(holders)), _HOT_LEVEL - 1)
+    levels = np.where(is_hot, _HOT_LEVEL, levels)
     tokens = (levels.astype(np.uint64) << 56) | (np.where(is_hot, shingles[firsts], classes) >> 8)
     tokens, example, weights = np.unique(tokens, return_index=True, return_counts=True)
     holders = holders[example]
