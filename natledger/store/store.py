@@ -188,7 +188,7 @@ class Store:
                 if (
                     relies_on is None
                     or latest.version == lost_at
-                    or any(latest._entry(table) != seen(table) for table in relies_on)
+                    or any(latest._entry(t).folders() != seen(t).folders() for t in relies_on)
                     or any(_clashes(w, seen(w.table), latest._entry(w.table)) for w in writes)
                 ):
                     raise
