@@ -35,7 +35,7 @@ from natledger.operators.parsing import (
     preview_lines,
     rejected_lines,
 )
-from natledger.operators.users import tally_users, updated_devices, updated_users
+from natledger.operators.users import tally_by_host, tally_users, updated_devices, updated_users
 from natledger.session import Materializer, checkpoint, side_by_side, staging_area
 from natledger.sources.log_files import LogFiles, LogSource, LogTree, number_lines
 from natledger.store import Store, Write, append, replace, upsert
@@ -171,10 +171,9 @@ def replay_quarantine(store: Store, config: LoaderConfig, now: datetime) -> None
 
 def merge_users(store: Store, parsed: DataFrame, now: datetime) -> None:
     """Add parsed lines to the user tally alone, registering their unseen hosts."""
-    needed = ["source_file", "line_no", "hotspot_name", "src_mac", "event_time", "packet_size"]
-    parsed = checkpoint(parsed.select(needed))
-    registry = registration(store, logged_hosts(parsed), now)
-    tally = checkpoint(tally_users(with_hotspot_id(parsed, registry.rows)))
+    pairs = checkpoint(tally_by_host(parsed))
+    registry = registration(store, logged_hosts(pairs.select("hotspot_name", "first_line.*")), now)
+    tally = checkpoint(with_hotspot_id(pairs, registry.rows).drop("hotspot_name", "first_line"))
     store.commit(registry, _user_write(store, tally, now))
 
 

@@ -23,15 +23,17 @@ def tally_users(connections: DataFrame) -> DataFrame:
     return (
         connections.where(F.col("hotspot_id").isNotNull())
         .groupBy(F.col("src_mac").alias("mac_address"), "hotspot_id")
-        .agg(
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.count("*").alias("total_connections"),
-            total("packet_size").alias("total_bytes"),
-        )
+        .agg(*_tally())
     )
 
 
+def tally_by_host(parsed: DataFrame) -> DataFrame:
+    """``tally_users`` by ``hotspot_name``, with the place and time of each ``first_line``."""
+    first_line = F.min(F.struct("source_file", "line_no", "event_time")).alias("first_line")
+    pairs = parsed.groupBy(F.col("src_mac").alias("mac_address"), "hotspot_name")
+    return pairs.agg(*_tally(), first_line)
+
+
 def updated_users(users: DataFrame, tally: DataFrame, last_id: int, now: datetime) -> DataFrame:
     """The user rows that a load's checkpointed tally changes or adds, as they are afterwards.
 
@@ -118,6 +120,15 @@ def user_totals(users: DataFrame) -> DataFrame:
     )
 
 
+def _tally() -> list[Column]:
+    return [
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        F.count("*").alias("total_connections"),
+        total("packet_size").alias("total_bytes"),
+    ]
+
+
 def _per_device(tallies: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_seen", "hotspot_id"))["hotspot_id"].alias("hotspot_id")
     return tallies.groupBy("mac_address").agg(latest, *_merged_tally())
