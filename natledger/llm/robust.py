@@ -1,8 +1,9 @@
 """Minimum-covariance-determinant estimates for many groups at once, over all of their rows.
 
-The concentration steps of Rousseeuw and Van Driessen (Technometrics, 1999) start from each group's
-medians and quartiles. A step sums the rows' moments by narrow bins of their distance, so that the
-nearest rows are chosen from a few hundred sums and no task ever holds a group.
+The concentration steps of Rousseeuw and Van Driessen (Technometrics, 1999) run from two starts:
+the rows nearest to a group's medians, and all its rows. Outliers that trap one rarely trap the
+other, and the smaller determinant wins. A step sums the rows' moments by narrow bins of their
+distance, so that the nearest rows are chosen from a few hundred sums and no task holds a group.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ MAX_STEPS = 20
 TOLERANCE = 0.001
 BINS_PER_DOUBLING = 16
 
-_ESTIMATE = "group long, centre array<double>, whitening array<double>, log_det double, gain double"
+_ESTIMATE = """group long, start string, centre array<double>, whitening array<double>,
+    log_det double, gain double"""
 _QUARTILES_APART = 1.349
 
 
@@ -54,15 +56,17 @@ def robust_distances(
     products = F.array(*(F.expr(f"sum(vector[{i}] * vector[{j}])") for i, j in pairs))
     distance_bin = F.floor(BINS_PER_DOUBLING * F.log2(1 + F.col("distance"))).alias("bin")
     for _ in range(MAX_STEPS):
-        bins = measured(estimates).groupBy("group", "log_det", distance_bin)
+        bins = measured(estimates).groupBy("group", "start", "log_det", distance_bin)
         bins = bins.agg(F.count("*").alias("count"), sums, products.alias("products"))
         estimates = stage(
-            bins.groupBy("group").applyInArrow(
+            bins.groupBy("group", "start").applyInArrow(
                 lambda own: _concentrated(own, floors, support), _ESTIMATE
             )
         )
         if estimates.where(F.abs("gain") > TOLERANCE).isEmpty():
             break
+    best = F.min_by(F.struct("centre", "whitening"), F.struct("log_det", "start")).alias("best")
+    estimates = stage(estimates.groupBy("group").agg(best).select("group", "best.*"))
     return measured(estimates).select(*rows.columns, "distance")
 
 
@@ -96,6 +100,7 @@ def _from_quartiles(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
         F.array(*(q[1] for q in quartiles)).alias("centre"),
         F.array(diagonal).alias("whitening"),
         F.lit(math.inf).alias("log_det"),
+        F.explode(F.lit(["medians", "all"])).alias("start"),
     )
 
 
@@ -103,6 +108,8 @@ def _concentrated(bins: pa.Table, floors: Sequence[float], support: float) -> pa
     """One group's next estimate, from the sums of its bins."""
     bins, size = bins.sort_by("bin"), len(floors)
     counts, lower = bins["count"].to_numpy(), np.tril_indices(size)
+    if bins["start"][0].as_py() == "all" and bins["log_det"][0].as_py() == math.inf:
+        support = 1.0
     core = support * counts.sum()
     shares = np.clip((core - np.cumsum(counts)) / counts + 1, 0, 1) / core
     centre, moments = shares @ np.array(bins["sums"].to_pylist()), np.zeros((size, size))
@@ -114,6 +121,7 @@ def _concentrated(bins: pa.Table, floors: Sequence[float], support: float) -> pa
     log_det = 2 * np.log(np.diag(root)).sum()
     estimate = {
         "group": bins["group"][0].as_py(),
+        "start": bins["start"][0].as_py(),
         "centre": centre,
         "whitening": np.linalg.inv(root)[lower],
         "log_det": log_det,

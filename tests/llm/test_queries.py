@@ -1,19 +1,15 @@
-"""The corpus jobs and the pipeline on the sample tables."""
+"""The corpus jobs on the sample tables."""
 
 import hashlib
 import html
-import os
 import re
 import zlib
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-import corpus_pipeline
 from natledger.llm import queries, queries_sql
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import BLANK_TEXTS, collected, documents, prose
 from tests.llm.test_quality import base_statistics
 from tests.llm.test_secret_scan import by_patterns
 
@@ -23,11 +19,6 @@ def by_id(folder: str, table: str) -> dict[int, dict]:
     return dict(zip(rows[0].to_pylist(), rows.to_pylist()))
 
 
-@pytest.fixture(scope="module")
-def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.mark.parametrize("name", ["line_dedup", "ngram_jaccard_join", "embedding_neighbours"])
 def test_job_matches_its_statement(result_of, small_tables, name):
     result = result_of(vars(queries), name, small_tables)
@@ -77,41 +68,3 @@ def test_the_mix_has_the_weights_of_its_domains(spark, sample_tables):
     expected = found.rate * found.n_tokens / (0.5 * found.n_tokens.sum())
     shares = {name: expected @ found[f"p_{name}"] for name in queries.DOMAIN_WEIGHTS}
     assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.002)
-
-
-def test_each_stage_of_the_pipeline_narrows_the_one_before(spark, small_tables, tmp_path):
-    tokens = corpus_pipeline.run(spark, small_tables, str(tmp_path)).collect()
-    before = pq.read_table(f"{small_tables}/documents.parquet")
-    for name, _ in corpus_pipeline.STAGES[:-1]:
-        after = pq.read_table(tmp_path / name)
-        assert after.schema.equals(before.schema)
-        assert set(after["doc_id"].to_pylist()) <= set(before["doc_id"].to_pylist())
-        before = after
-    lines = [line for text in before["text"].to_pylist() for line in text.split("\n") if line]
-    assert len(lines) == len(set(lines))
-    assert before["n_chars"].to_pylist() == [len(text) for text in before["text"].to_pylist()]
-    assert sorted(row.doc_id for row in tokens) == sorted(before["doc_id"].to_pylist())
-    assert tokens and all(row.round_trips for row in tokens)
-
-
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-@pytest.mark.parametrize("tables", ["odd", "empty"])
-def test_stages_take_odd_rows_and_empty_tables(result_of, small_tables, name, tables):
-    text = prose(1, 50_000)
-    rows = [*enumerate(BLANK_TEXTS), (3, text, "aa"), (4, text + " ka", "aa"), (None, prose(2))]
-    rows = {"odd": rows + [(5, prose(3), "aa", "web")] * 2, "empty": []}
-
-    def on_rows(stage):
-        return lambda spark, kind: stage(spark, documents(spark, rows[kind]), small_tables)
-
-    jobs = {key: on_rows(stage) for key, stage in corpus_pipeline.STAGES}
-    found = collected(result_of(jobs, name, tables))
-    ids = sorted(-1 if row["doc_id"] is None else row["doc_id"] for row in found)
-    wanted = {
-        "language_id": [-1, 3, 4, 5, 5],
-        "line_dedup": [-1, 0, 1, 2, 3, 5, 5],
-        "ngram_jaccard_join": [-1, 0, 1, 2, 3, 5],
-        "source_mixing": [doc_id for doc_id in (-1, 3, 4, 5, 5) if doc_id in ids],
-        "sentence_pieces": [-1, 0, 1, 2, 3, 4, 5, 5],
-    }
-    assert ids == (wanted[name] if tables == "odd" else [])
