@@ -8,11 +8,12 @@ has, never the pairs themselves.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natledger.llm.frames import KEY, document_key, exact_threshold, spare_name, workspace
@@ -23,6 +24,7 @@ from natledger.session import Materializer, checkpoint
 
 BLOCK_SETS = 1_024
 BLOCK_TOKENS = 1_000_000
+BUNDLE_TOKENS = 2_000_000
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -102,40 +104,60 @@ def _join_in_blocks(sets: DataFrame, limit: Fraction, stage: Materializer) -> Da
         "load",
         "inline(transform(prefix, (own, i) -> struct(own AS head, get(prefix, i - 1) AS before)))",
     )
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("load") / BLOCK_TOKENS))
-    # If all sets have the same token before the head, it is no pair's first common token.
-    is_needed = "count(*) > 1 AND (count(before) < count(*) OR min(before) < max(before))"
-    loads = heads.groupBy("head").agg(F.expr(is_needed).alias("is_needed"), blocks.alias("blocks"))
-    routes = heads.join(stage(loads.where("is_needed")), "head").selectExpr(
-        "set_id",
-        "head",
-        "pmod(xxhash64(set_id), blocks) AS block",
-        "explode(sequence(0, blocks - 1)) AS other",
+    routes = heads.join(stage(_bundles(heads)), "head").groupBy("set_id", "bundle", "blocks")
+    routes = routes.agg(F.collect_list("head").alias("heads")).selectExpr(
+        "*", "pmod(xxhash64(set_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
     )
     routes = routes.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-    cells = routes.drop("other").join(sets.drop("prefix"), "set_id").groupBy("head", "low", "high")
+    cells = routes.join(sets.drop("prefix"), "set_id").groupBy("bundle", "blocks", "low", "high")
     return cells.applyInArrow(
         lambda cell: _join_cell(cell, limit), "set_id long, connected_id long, links long"
     )
 
 
+def _bundles(heads: DataFrame) -> DataFrame:
+    """For each ``head`` under which sets must meet: its number of ``blocks``, and its ``bundle``.
+
+    Near copies meet under many heads. Those with the same first set go to the same tasks, up to a
+    bounded load, so that a set is sent once for all of them.
+    """
+    # If all sets have the same token before the head, it is no pair's first common token.
+    is_needed = "count(*) > 1 AND (count(before) < count(*) OR min(before) < max(before))"
+    loads = heads.groupBy("head").agg(
+        F.expr(is_needed).alias("is_needed"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("load") / BLOCK_TOKENS)).alias("blocks"),
+        F.sum("load").alias("load"),
+        F.min("set_id").alias("first_set"),
+    )
+    related = Window.partitionBy("first_set", "blocks").orderBy("head")
+    turn = F.floor(F.sum("load").over(related) / F.col("blocks") / BUNDLE_TOKENS)
+    bundle = F.xxhash64("first_set", turn).alias("bundle")
+    return loads.where("is_needed").select("head", "blocks", bundle)
+
+
 def _join_cell(cell: pa.Table, limit: Fraction) -> pa.Table:
-    cell = cell.sort_by([("block", "ascending"), ("set_id", "ascending")])
-    head, low, high = (cell[name][0].as_py() for name in ("head", "low", "high"))
+    cell = cell.sort_by([("block", "ascending"), ("set_id", "ascending")]).combine_chunks()
+    low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
     ids, copies, blocks = (cell[name].to_numpy() for name in ("set_id", "copies", "block"))
     sets = [
         OrderedSet(size.as_py(), tokens.values.to_numpy(), weights.values.to_numpy())
         for size, tokens, weights in zip(cell["size"], cell["tokens"], cell["weights"])
     ]
-    first_probe = int(np.searchsorted(blocks, high))
-    sides = (sets, None) if low == high else (sets[:first_probe], sets[first_probe:])
+    holders = defaultdict(list)
+    for index, heads in enumerate(cell["heads"].to_pylist()):
+        for head in heads:
+            holders[head].append(index)
 
     labels, links = ids.copy(), np.zeros(len(ids), np.int64)
-    for index, partners in similar_sets(*sides, limit, head):
-        partners = partners + first_probe
-        links[index] += copies[partners].sum()
-        links[partners] += copies[index]
-        met = np.append(labels[partners], labels[index])
-        if met.min() != met.max():
-            labels[np.isin(labels, met)] = met.min()
+    for head, members in holders.items():
+        own, members = [sets[index] for index in members], np.array(members)
+        first_probe = int(np.searchsorted(blocks[members], high))
+        sides = (own, None) if low == high else (own[:first_probe], own[first_probe:])
+        for stored, probes in similar_sets(*sides, limit, head):
+            index, partners = members[stored], members[probes + first_probe]
+            links[index] += copies[partners].sum()
+            links[partners] += copies[index]
+            met = np.append(labels[partners], labels[index])
+            if met.min() != met.max():
+                labels[np.isin(labels, met)] = met.min()
     return pa.table({"set_id": ids, "connected_id": labels, "links": links}).filter(links > 0)
