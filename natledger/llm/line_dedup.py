@@ -60,8 +60,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     under one id are ordered by a hash, and repeated rows are one document and get the same result.
     """
     limit, key = exact_threshold(threshold), document_key("text")
-    lines = docs.select(*key, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(~_is_blank(F.col("line")))
+    lines = _lines(docs, key)
     with workspace(docs.sparkSession) as stage:
         sets = stage(_first_of_each_set(lines, stage(_rarity(lines)), limit))
         entries = stage(_entries_with_partners(sets, limit))
@@ -74,21 +73,29 @@ def _is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" " + _OTHER_SPACES)) == ""
 
 
+def _lines(docs: DataFrame, key: list[Column]) -> DataFrame:
+    """The ``PLACE`` of every line that isn't blank, and its tokens between single spaces."""
+    text = F.col("text")
+    is_untidy = reduce(or_, map(text.contains, [*_OTHER_SPACES, "  "]))
+    tidy = F.when(is_untidy, F.regexp_replace(text, f"[ {_OTHER_SPACES}]+", " ")).otherwise(text)
+    # The key comes first, or it would be computed from the whole text again for every line.
+    texts = docs.select(*key, tidy.alias("text"))
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
+
+
 def _tokens(line: Column) -> Column:
-    """Splitting at one character is much cheaper than at a pattern, and mostly enough."""
-    needs_pattern = reduce(or_, map(line.contains, _OTHER_SPACES))
-    parts = F.when(needs_pattern, F.split(line, r"\s")).otherwise(F.split(line, " "))
-    return F.array_remove(parts, "")
+    return F.split(line, " ")
 
 
-def _slot(token_hash: Column) -> Column:
-    return F.shiftrightunsigned(token_hash, 64 - SLOT_BITS).cast("int")
+def _slot(token: Column) -> Column:
+    return F.shiftrightunsigned(F.hash(token), 32 - SLOT_BITS)
 
 
 def _rarity(lines: DataFrame) -> DataFrame:
     """One row: the ``levels`` of all slots, and ``cuts`` that share tokens out among bitmaps."""
     tokens = lines.select(F.explode(_tokens(F.col("line"))).alias("token"))
-    counts = tokens.groupBy(_slot(F.xxhash64("token")).alias("slot")).count()
+    counts = tokens.groupBy(_slot(F.col("token")).alias("slot")).count()
     level = (2 * F.log2("count")).cast("int")
     cell = F.when(F.col("count") >= 4, F.col("slot") * 128 + level)
     shares = [0.8 * part / len(BITMAPS) for part in range(1, len(BITMAPS))]
@@ -109,16 +116,17 @@ def _first_of_each_set(lines: DataFrame, rarity: DataFrame, limit: Fraction) ->
     levels = rarity.select("cuts").first()[0] or [0] * (len(BITMAPS) - 1)
     cuts = [F.lit((int(level) << HASH_BITS) + at).cast("long") for at, level in enumerate(levels)]
 
-    def code(token_hash: Column) -> Column:
-        level = F.coalesce(F.col("levels")[_slot(token_hash)].cast("long"), F.lit(0).cast("long"))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(token_hash.bitwiseAND(2**HASH_BITS - 1))
+    def code(token: Column) -> Column:
+        token_hash = F.shiftrightunsigned(F.xxhash64(token), 64 - HASH_BITS)
+        level = F.coalesce(F.col("levels")[_slot(token)], F.lit(0).cast("long"))
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(token_hash)
 
     def flip(bits: Column, token: Column) -> Column:
         place = token.bitwiseAND(63).cast("int")
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
     # Sorting the cuts in among the codes shows where each bitmap's share of the tokens ends.
-    codes = F.transform(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)), code)
+    codes = F.transform(_tokens(F.col("line")), code)
     ordered = lines.withColumn("levels", rarity.select("levels").scalar()).select(
         *PLACE, F.sort_array(F.concat(F.array_distinct(codes), F.array(cuts))).alias("codes")
     )
@@ -151,9 +159,7 @@ def _may_match(limit: Fraction) -> Column:
     shared, whole = limit.numerator, limit.denominator
     differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in BITMAPS)
     return F.expr(
-        f"""a.token = b.token
-        AND least(a.room, b.room) * {whole + shared} >= (a.size + b.size) * {shared}
-        AND least(a.size, b.size) * {whole} >= greatest(a.size, b.size) * {shared}
+        f"""a.token = b.token AND b.size <= a.largest_match AND a.size <= b.largest_match
         AND ({differing}) * {whole + shared} <= (a.size + b.size) * {whole - shared}"""
     )
 
@@ -161,8 +167,11 @@ def _may_match(limit: Fraction) -> Column:
 def _entries_with_partners(sets: DataFrame, limit: Fraction) -> DataFrame:
     """The prefix tokens under which a set may meet a match. Most sets have none, and are done."""
     entries = sets.select("set_id", "size", *BITMAPS, F.posexplode("prefix").alias("pos", "token"))
-    room = F.col("size") - F.col("pos") + _witnesses(F.col("size"), limit) - 1
-    entries = entries.withColumn("room", room).drop("pos")
+    # At most ``room`` tokens can be shared, which limits the size of a match.
+    size = F.col("size")
+    room = F.least(size, size - F.col("pos") + _witnesses(size, limit) - 1)
+    largest = room - size + F.call_function("div", room * limit.denominator, F.lit(limit.numerator))
+    entries = entries.withColumn("largest_match", largest).drop("pos")
     is_crowded = F.col("token") >= CROWDED_LEVEL << HASH_BITS
     quiet = entries.where(~is_crowded)
     has_partner = _may_match(limit) & F.expr("a.set_id != b.set_id")
@@ -203,8 +212,9 @@ def _candidates(later: DataFrame, earlier: DataFrame, limit: Fraction) -> DataFr
     meets = _may_match(limit) & F.expr("b.place < a.place")
     met = later.alias("a").join(earlier.alias("b"), meets)
     needed = _witnesses(F.least("a.size", "b.size"), limit).alias("needed")
-    pairs = met.groupBy("a.set_id", F.col("b.set_id").alias("other_id"), needed).count()
-    return pairs.where("count >= needed").select("set_id", "other_id")
+    sizes = F.expr("a.size + b.size AS sizes")
+    pairs = met.groupBy("a.set_id", F.col("b.set_id").alias("other_id"), sizes, needed).count()
+    return pairs.where("count >= needed").select("set_id", "other_id", "sizes")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, limit: Fraction) -> DataFrame:
@@ -212,8 +222,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, limit: Fraction) -> DataFrame:
     both = pairs.join(texts, "set_id").join(texts.toDF("other_id", "other_line"), "other_id")
     mine, theirs = _tokens(F.col("line")), _tokens(F.col("other_line"))
     shared = F.size(F.array_intersect(mine, theirs)).cast("long")
-    either = F.size(F.array_union(mine, theirs)).cast("long")
-    return both.where(shared * limit.denominator >= either * limit.numerator)
+    needed = F.col("sizes") * limit.numerator
+    return both.where(shared * (limit.numerator + limit.denominator) >= needed)
 
 
 def _with_only(kept: Column) -> Column:
