@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natledger.llm.frames import let
+from natledger.llm.frames import let, uniform
 
 KINDS = ("assign", "access", "hex", "random")
 
@@ -88,7 +88,8 @@ def labelled_samples(docs: DataFrame, sample_documents: int = 500, count: int =
     made of ``CODE_WORDS`` in the usual styles. Random ones are ``count`` digests in the usual
     encodings.
     """
-    texts = docs.select("text").dropna().orderBy(F.xxhash64("text")).limit(sample_documents)
+    texts = docs.select("text").where(uniform("text") * docs.count() < 2 * sample_documents)
+    texts = texts.dropna().distinct().orderBy(uniform("text")).limit(sample_documents)
     plain = F.regexp_extract_all("text", F.lit(r"(?<!\S)[A-Za-z][a-z]{2,}(?=[.,]?(\s|$))"), 0)
     words = texts.select(F.explode(F.array_distinct(plain)).alias("word")).distinct()
     prose = words.select(F.explode(F.array("word", F.initcap("word"), F.upper("word"))))
