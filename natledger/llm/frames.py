@@ -41,7 +41,9 @@ def workspace(spark: SparkSession) -> Iterator[Materializer]:
         try:
             yield stage
         finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
+            # Of blocks that overlap, only the one that turned the setting on turns it off.
+            if before != "true":
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def document_key(*content: str) -> list[Column]:
