@@ -36,7 +36,7 @@ from natledger.operators.parsing import (
     rejected_lines,
 )
 from natledger.operators.users import tally_by_host, tally_users, updated_devices, updated_users
-from natledger.session import Materializer, checkpoint, side_by_side, staging_area
+from natledger.session import checkpoint, side_by_side, staging_area
 from natledger.sources.log_files import LogFiles, LogSource, LogTree, number_lines
 from natledger.store import Store, Write, append, replace, upsert
 from natledger.store.tables import (
