@@ -115,13 +115,23 @@ def summarize(spark: SparkSession, args: Arguments) -> None:
 def retain(spark: SparkSession, args: Arguments) -> None:
     """Summarise all connections and, only if told to, drop what is past its time."""
     store = _existing(spark, args.store)
+    if args.drop:
+        maintenance.enforce_retention(store, RetentionPolicy(args.now.date()))
+    else:
+        store.retrying(lambda: maintenance.prepare_retention(store))
+
+
+def nightly(spark: SparkSession, args: Arguments) -> None:
+    """Take a dated snapshot, drop what is past its time, and withdraw old snapshots."""
+    backups = Backups(spark, args.backups)
+    print("taken:", maintenance.nightly_upkeep(_existing(spark, args.store), backups, args.now))
+    for folder in backups.expire(args.now):
+        print("expired:", folder)
 
-    def enforce() -> None:
-        maintenance.prepare_retention(store)
-        if args.drop:
-            maintenance.drop_expired(store, RetentionPolicy(args.now.date()))
 
-    store.retrying(enforce)
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the small files of each month of connections, and check that no row has changed."""
+    return maintenance.compact_connections(_existing(spark, args.store))
 
 
 def repair(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -232,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
         command: add(command)
         for command in (init, load, sync, watch, replay, live, summarize, retain, repair)
         + (delete_hotspot, backup, restore, inventory, expired_logs, unused, table, put)
+        + (nightly, compact)
     }
     as_written = argparse.RawDescriptionHelpFormatter
     parsers[run] = add(run, epilog=catalog.describe(), formatter_class=as_written)
@@ -243,7 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--adopt", init, help="a folder of <table>.parquet to start from, read in place")
     option("--roster", init, help="CSV of entry_no, name, location, ip_range and description")
     option("files", load, nargs="+")
-    option("backups", backup, restore, help="the folder of snapshots")
+    option("backups", backup, restore, nightly, help="the folder of snapshots")
     option("view", live, choices=LIVE_VIEWS)
     tree_readers = (sync, watch, live, backup, inventory, expired_logs)
     option("roots", *tree_readers, nargs="*", help="the log tree's roots")

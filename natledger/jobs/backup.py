@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from natledger.functions.measures import total
+from natledger.functions.times import month_label
 from natledger.jobs.summaries import SUMMARIZED_AT
 from natledger.session import checkpoint
 from natledger.sources.filesystem import Folder
 from natledger.store import Store, Table, append
-from natledger.store.tables import LOG_LINES
+from natledger.store.tables import LOG_LINES, MONTH
 
 NAME_FORMAT = "%Y%m%d_%H%M%S"
 KEEP_FOR = timedelta(days=30)
@@ -70,7 +71,7 @@ def compare_stores(source: Store, copy: Store) -> DataFrame:
     Each side is first reduced to a checksum, which needs no shuffle. Rows are matched one by one
     only in a table whose checksums disagree.
     """
-    sides = {table: _side_by_side(table, source, copy) for table in source.tables()}
+    sides = {each: _signed(each, source.read(each), copy.read(each)) for each in source.tables()}
     totals = checkpoint(reduce(DataFrame.unionByName, map(_totals, sides, sides.values())))
     damaged = {row.table_name for row in totals.where("checksum_difference != 0").collect()}
     differing = [
@@ -82,22 +83,41 @@ def compare_stores(source: Store, copy: Store) -> DataFrame:
     return report.drop("checksum_difference")
 
 
-def _side_by_side(table: Table, source: Store, copy: Store) -> DataFrame:
+def compare_months(table: Table, source: DataFrame, copy: DataFrame) -> DataFrame:
+    """For each month of either side: the ``differing_rows`` that only one has, repeats counted.
+
+    As in ``compare_stores``, only the rows of months whose checksums disagree are shuffled.
+    """
+    rows = _signed(table, source, copy).withColumn(MONTH, month_label(table.month_of))
+    months = checkpoint(rows.groupBy(MONTH).agg(_checksum_difference(table)))
+    damaged = [row[MONTH] for row in months.where("checksum_difference != 0").collect()]
+    alike = rows.where(F.col(MONTH).isin(damaged)).groupBy(MONTH, *_comparable(table))
+    balances = alike.agg(F.sum("sign").alias("balance")).groupBy(MONTH)
+    differing = balances.agg(total(F.abs("balance")).alias("differing_rows"))
+    return months.select(MONTH).join(differing, MONTH, "left").fillna(0)
+
+
+def _signed(table: Table, source: DataFrame, copy: DataFrame) -> DataFrame:
     """The rows of both sides, with a ``sign`` of 1 for the copy's and -1 for the source's."""
-    originals = source.read(table).withColumn("sign", F.lit(-1))
-    return originals.unionByName(copy.read(table).withColumn("sign", F.lit(1)))
+    originals = source.select(*table.columns, F.lit(-1).alias("sign"))
+    return originals.union(copy.select(*table.columns, F.lit(1)))
 
 
-def _totals(table: Table, rows: DataFrame) -> DataFrame:
+def _checksum_difference(table: Table) -> Column:
     # The hash skips nulls, so their places are hashed as well.
+    checksum = F.xxhash64(*_comparable(table), *map(F.isnull, table.columns)).cast("decimal(20,0)")
+    signed = F.when(F.col("sign") > 0, checksum).otherwise(-checksum)
+    return total(signed).alias("checksum_difference")
+
+
+def _totals(table: Table, rows: DataFrame) -> DataFrame:
     nulls = [F.isnull(name).cast("int") for name in table.columns]
-    checksum = F.xxhash64(*_comparable(table), *nulls).cast("decimal(20,0)")
     in_copy = F.col("sign") > 0
     return rows.agg(
         F.lit(table.name).alias("table_name"),
         F.count_if(in_copy).alias("row_count"),
         total(F.when(in_copy, sum(nulls))).alias("null_cells"),
-        total(F.when(in_copy, checksum).otherwise(-checksum)).alias("checksum_difference"),
+        _checksum_difference(table),
     )
 
 

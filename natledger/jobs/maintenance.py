@@ -1,4 +1,4 @@
-"""Retention and repairs. Each rewrites only the months that hold affected connections."""
+"""Retention, compaction and repairs. Each rewrites only the months that hold affected connections."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from natledger.functions.measures import total
 from natledger.functions.times import moment, start_of
+from natledger.jobs.backup import Backups, compare_months
 from natledger.jobs.summaries import (
     COMPLETE_FROM,
     SUMMARIES,
@@ -27,11 +29,13 @@ from natledger.operators.retention import (
     retained_summaries,
 )
 from natledger.session import checkpoint
-from natledger.store import Store, Table, replace
+from natledger.store import ConcurrentCommitError, Store, Table, replace
 from natledger.store.tables import (
     CONNECTION_CACHE,
+    CONNECTION_ROWS,
     CONNECTIONS,
     DAILY_SUMMARIES,
+    MONTH,
     QUARANTINE,
     SEARCH_DOCUMENTS,
 )
@@ -39,6 +43,50 @@ from natledger.store.tables import (
 EXPIRED_FILES = Table("expired_files", "file_path STRING, size_bytes BIGINT, age_days BIGINT")
 
 
+def nightly_upkeep(store: Store, backups: Backups, now: datetime) -> str:
+    """Snapshot the store as it stands, then enforce retention. Returns the snapshot's name.
+
+    Loads may go on meanwhile. The snapshot holds none of them, and retention undoes none.
+    """
+    name = backups.take(store, now)
+    enforce_retention(store, RetentionPolicy(now.date()))
+    return name
+
+
+def enforce_retention(store: Store, policy: RetentionPolicy) -> None:
+    """Summarise and then drop, starting again if a load brings old connections in between."""
+
+    def enforce() -> None:
+        prepare_retention(store)
+        drop_expired(store, policy)
+
+    store.retrying(enforce)
+
+
+def compact_connections(store: Store, source: DataFrame | None = None) -> DataFrame:
+    """Merge the small files that loads leave in each month, and show that no row has changed.
+
+    Gives each month's loads and files before, and its files, rows and bytes afterwards.
+    ``differing_rows`` compares those with ``source``, by default the connections as they were.
+    Readers and loaders may go on meanwhile. Adopted files are neither merged nor counted.
+    """
+    before = store.layout(CONNECTIONS).groupBy(MONTH)
+    before = before.agg(F.count("*").alias("load_count"), F.sum("files").alias("files_before"))
+    has_merged = store.retrying(lambda: store.merge_small_files(CONNECTIONS))
+    if source is None:
+        unmerged = Store(store.spark, store.root, store.version - 1) if has_merged else store
+        source = unmerged.read(CONNECTIONS)
+    after = store.layout(CONNECTIONS).groupBy(MONTH).agg(F.sum("files").alias("files_after"))
+    stored = store.read(CONNECTIONS)
+    sizes = F.count("*").alias("row_count"), total("packet_size").alias("total_bytes")
+    return (
+        before.join(after, MONTH, "full")
+        .join(stored.groupBy(MONTH).agg(*sizes), MONTH, "full")
+        .join(compare_months(CONNECTION_ROWS, source, stored), MONTH, "full")
+        .fillna(0)
+    )
+
+
 def prepare_retention(store: Store) -> None:
     """Summarise the connections while they are still there. Nothing is dropped yet.
 
@@ -64,7 +112,7 @@ def drop_expired(store: Store, policy: RetentionPolicy) -> None:
     [(_, last_day)] = whole_months([(policy.connections_from, policy.connections_from)])
     unsummarised = store.added_since(CONNECTIONS, _as_last_summarised(store))
     if not on_days(unsummarised, last=last_day).isEmpty():
-        raise RuntimeError("old connections have come since the last prepare_retention; run that")
+        raise ConcurrentCommitError("old connections have come since the last prepare_retention")
     overdue = months_of(overdue_connections(store.read(CONNECTIONS), policy))
     writes = [store.rewrite(CONNECTIONS, overdue, lambda rows: retained_connections(rows, policy))]
     for table in filter(store.has, SUMMARIES):

@@ -17,7 +17,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from natledger.functions.times import month_label
 from natledger.operators.joins import join_null_safe
-from natledger.session import side_by_side
+from natledger.session import Result, side_by_side
 from natledger.sources.filesystem import Folder, escape_glob
 from natledger.store.tables import MONTH, Table
 
 MAX_RECENT_WRITES = 32
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+ROWS_PER_FILE = 4_000_000
 ATTEMPTS = 3
 
 
@@ -44,7 +45,8 @@ class ConcurrentCommitError(RuntimeError):
 class Write:
     """Rows to add to a table in a commit, in place of the folders that ``replaces`` picks.
 
-    A writer that knows a ``last_id`` that no id will exceed saves the next writer a scan.
+    A writer that knows a ``last_id`` that no id will exceed saves the next writer a scan. One that
+    ``keeps_ids`` only moves stored rows, so others may give out ids meanwhile.
     """
 
     table: Table
@@ -52,6 +54,8 @@ class Write:
     replaces: Callable[[str], bool] | None = None
     deleted_keys: DataFrame | None = None
     last_id: int | None = None
+    keeps_ids: bool = False
+    files_per_month: int | None = None
 
 
 def append(table: Table, rows: DataFrame, last_id: int | None = None) -> Write:
@@ -146,7 +150,7 @@ class Store:
         if partitions:
             chosen.update(entry.attached)
         rows = change(self._read(table, chosen.__contains__))
-        return Write(table, rows, chosen.__contains__, last_id=entry.last_id)
+        return Write(table, rows, chosen.__contains__, keeps_ids=True)
 
     def create(self, *tables: Table, attach: Mapping[Table, str] | None = None) -> None:
         """Add the tables that are missing, leaving the others as they are.
@@ -194,14 +198,14 @@ class Store:
                     raise
         self.version, self._entries, self.marks = latest.version, latest._entries, latest.marks
 
-    def retrying(self, job: Callable[[], None]) -> None:
+    def retrying(self, job: Callable[[], Result]) -> Result:
         """Run a job, and again on the newer version if another writer gets in its way."""
         for _ in range(ATTEMPTS - 1):
             try:
                 return job()
             except ConcurrentCommitError:
                 self.refresh()
-        job()
+        return job()
 
     def compact(self, max_recent_writes: int = MAX_RECENT_WRITES) -> None:
         """Merge the small writes of every partition that has gathered too many."""
@@ -216,11 +220,46 @@ class Store:
             elif chosen and not table.key:
                 chosen |= self._small_folders(table, set(map(_partition_of, chosen)))
             if chosen:
-                rows = self._read(table, chosen.__contains__)
-                writes.append(Write(table, rows, chosen.__contains__, last_id=entry.last_id))
+                writes.append(self._merger(table, chosen))
         if writes:
             self.commit(*writes, relies_on=())
 
+    def layout(self, table: Table) -> DataFrame:
+        """The ``files`` and ``rows`` that each ``write`` has in each month, attached ones aside."""
+        entry = self._entry(table)
+        rows = self._scan(table, entry.settled + entry.recent)
+        files = rows.select(MONTH, "write", F.input_file_name().alias("file"))
+        folders = files.groupBy(files.columns).count().groupBy(MONTH, "write")
+        return folders.agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+
+    def merge_small_files(self, table: Table, rows_per_file: int = ROWS_PER_FILE) -> bool:
+        """Merge each month's small files into full ones in time order, if that leaves fewer.
+
+        Folders whose files are half full on average stay as they are, so a merge rewrites about
+        what was loaded since the last one. Returns whether anything was merged.
+        """
+        if table.key or not table.month_of:
+            raise ValueError(f"{table.name} is not appended to by month")
+        small = defaultdict(list)
+        layout = self.layout(table)
+        for folder in layout.where(F.col("rows") / F.col("files") < rows_per_file / 2).collect():
+            small[folder[MONTH]].append(folder)
+        writes, of_short_months = [], set()
+        for month, folders in small.items():
+            wanted = max(sum(each.rows for each in folders) // rows_per_file, 1)
+            if sum(each.files for each in folders) <= wanted:
+                continue
+            names = {f"write={each.write}/{MONTH}={month}" for each in folders}
+            if wanted == 1:
+                of_short_months |= names
+            else:
+                writes.append(self._merger(table, names, wanted))
+        if of_short_months:
+            writes.append(self._merger(table, of_short_months, 1))
+        if writes:
+            self.commit(*writes, relies_on=())
+        return bool(writes)
+
     def unused_folders(self) -> list[str]:
         """Folders that this version doesn't read: superseded data, and what failed jobs left.
 
@@ -246,14 +285,17 @@ class Store:
             deleted = write.deleted_keys.select(*table.key, F.lit(True).alias("is_deleted"))
             rows = rows.unionByName(deleted, allowMissingColumns=True)
         rows = _with_month(rows, table)
-        if table.month_of and not table.in_arrival_order:
-            # Few files for each month, in time order, so that a read can skip most of their pages.
-            rows = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, table.month_of)
+        if table.month_of and (write.files_per_month or not table.in_arrival_order):
+            rows = _in_time_order(rows, table, write.files_per_month)
         name = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/tables/{table.name}/{name}"
         rows.write.save(path, table.format, partitionBy=table.partition)
         return self._leaf_folders(table, name)
 
+    def _merger(self, table: Table, folders: set[str], files: int | None = None) -> Write:
+        rows = self._read(table, folders.__contains__)
+        return Write(table, rows, folders.__contains__, keeps_ids=True, files_per_month=files)
+
     def _small_folders(self, table: Table, partitions: set[str]) -> set[str]:
         """The small results of earlier compactions, in those partitions that have many."""
         settled, home = self._entry(table).settled, f"{self.root}/tables/{table.name}"
@@ -328,6 +370,18 @@ def _with_month(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(MONTH, month_label(table.month_of)) if table.month_of else rows
 
 
+def _in_time_order(rows: DataFrame, table: Table, files: int | None) -> DataFrame:
+    """Few files for each month, sorted so that a read can skip most of their pages."""
+    if files is None:
+        rows = rows.hint("rebalance", MONTH)
+    elif files == 1:
+        rows = rows.repartition(MONTH)
+    else:
+        # The first column splits a crowded second, such as that of clocks which were reset.
+        rows = rows.repartitionByRange(files, table.month_of, table.columns[0])
+    return rows.sortWithinPartitions(MONTH, table.month_of)
+
+
 def _without_keys_of(rows: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     # Not an anti-join, because Spark pushes a reader's semi-join only through an outer one.
     marked = join_null_safe(rows, changes.select(*table.key, "write"), table.key, "left")
@@ -347,7 +401,7 @@ def _replaced(write: Write, seen: _Entry) -> set[str]:
 
 def _clashes(write: Write, seen: _Entry, latest: _Entry) -> bool:
     """Whether another writer has replaced the same folders, given out ids too, or upserted too."""
-    both_number = seen.last_id not in (write.last_id, latest.last_id)
+    both_number = not write.keeps_ids and seen.last_id not in (write.last_id, latest.last_id)
     both_upsert = write.table.key and not write.replaces and set(latest.recent) - seen.folders()
     return bool(_replaced(write, seen) - latest.folders() or both_number or both_upsert)
 
@@ -359,7 +413,7 @@ def _record(entry: _Entry, write: Write, folders: list[str], seen: _Entry) -> No
         listed[:] = [folder for folder in listed if folder not in replaced]
     starts_table = not any(lists) and write.deleted_keys is None
     (entry.settled if write.replaces or starts_table else entry.recent).extend(folders)
-    if write.last_id is None or write.last_id != seen.last_id:
+    if not write.keeps_ids and (write.last_id is None or write.last_id != seen.last_id):
         entry.last_id = write.last_id
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from natledger.jobs import maintenance
+from natledger.jobs.backup import Backups
 from natledger.jobs.config import BATCH_LOAD
 from natledger.jobs.loading import import_connections, load_files
 from natledger.jobs.summaries import SUMMARIES, refresh_summaries, summarize
@@ -22,7 +23,7 @@ from natledger.store.tables import (
     SEARCH_DOCUMENTS,
 )
 from tests.compare import assert_same_rows
-from tests.samples import NOW, at, connections, frame, line, mac, values, write_file
+from tests.samples import NOW, at, connections, fail_on, frame, line, mac, values, write_file
 
 POLICY = RetentionPolicy(NOW.date())
 
@@ -92,6 +93,74 @@ def test_retention_runs_between_the_writes_and_the_commit_of_a_load(
     assert values(store.read(DAILY_SUMMARIES), "summary_date") == [date(2021, 3, 5)]
 
 
+def before_next_commit(monkeypatch, store, other_job):
+    """Let another job finish between the next writes to a store and their commit."""
+    publish = Store._publish
+
+    def overtaken(self, *arguments):
+        if self.root == store.root:
+            monkeypatch.setattr(Store, "_publish", publish)
+            other_job(Store(store.spark, store.root))
+        publish(self, *arguments)
+
+    monkeypatch.setattr(Store, "_publish", overtaken)
+
+
+def test_the_nightly_upkeep_summarises_old_rows_that_arrive_meanwhile(
+    spark, store, tmp_path, monkeypatch
+):
+    import_connections(store, connections(spark, {}, {"event_time": datetime(2021, 1, 1)}))
+    late = connections(spark, {"event_time": datetime(2021, 1, 2)}, first_id=3)
+    before_next_commit(monkeypatch, store, lambda other: import_connections(other, late))
+
+    name = maintenance.nightly_upkeep(store, Backups(spark, tmp_path / "backups"), NOW)
+
+    assert values(Store(spark, tmp_path / "backups" / name).read(CONNECTIONS), "id") == [1, 2]
+    assert values(store.read(CONNECTIONS), "id") == [1]
+    days = [date(2021, 1, 1), date(2021, 1, 2), date(2024, 3, 5)]
+    assert values(store.read(DAILY_SUMMARIES), "summary_date") == days
+
+
+def test_compaction_survives_a_stop_and_a_load_and_spares_merged_months(spark, store, monkeypatch):
+    import_connections(store, connections(spark, {}, {"event_time": datetime(2024, 1, 1)}))
+    import_connections(store, connections(spark, {}))
+    january = {file for file in store.read(CONNECTIONS).inputFiles() if "2024_01" in file}
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_on(patch, CONNECTIONS)
+        maintenance.compact_connections(store)
+    assert values(Store(spark, store.root).read(CONNECTIONS), "id") == [1, 1, 2]
+    arrival = store.read(CONNECTIONS).where("id = 2").withColumn("id", F.lit(7))
+    arrival = append(CONNECTIONS, arrival.withColumn("event_time", F.lit("2024-02-01")), last_id=7)
+    before_next_commit(monkeypatch, store, lambda other: other.commit(arrival))
+
+    report = maintenance.compact_connections(store)
+
+    assert values(report, *report.columns) == [
+        ("2024_01", 1, 1, 1, 1, 60, 0),
+        ("2024_02", 0, 0, 1, 1, 60, 0),
+        ("2024_03", 2, 2, 1, 2, 120, 0),
+    ]
+    assert january < set(store.read(CONNECTIONS).inputFiles())
+    assert store.recorded_last_id(CONNECTIONS) == 7
+    version = store.version
+    again = maintenance.compact_connections(store, source=connections(spark, {}, {}))
+    assert store.version == version
+    assert values(again, "differing_rows") == [1, 1, 2]
+
+
+def test_a_long_month_is_merged_into_full_files_that_later_merges_leave_alone(spark, store):
+    def load(first_id, count):
+        rows = connections(spark, *[{}] * count, first_id=first_id)
+        import_connections(store, rows.repartition(8))
+        store.merge_small_files(CONNECTIONS, rows_per_file=100)
+        return set(store.read(CONNECTIONS).inputFiles())
+
+    full = load(1, 300)
+    assert len(full) == 3 and full < load(301, 20)
+    assert values(store.layout(CONNECTIONS), "files", "rows") == [(1, 20), (3, 300)]
+    assert values(store.read(CONNECTIONS), "id") == list(range(1, 321))
+
+
 def test_retention_summarises_only_the_days_that_changed(spark, store):
     for days in (0, 1):
         import_connections(store, connections(spark, {"event_time": at(86400 * days)}))
