@@ -13,6 +13,8 @@ BLOCK_TAGS = frozenset(
     ol p pre section select summary table tbody td tfoot th thead tr ul""".split()
 )
 BREAK_TAGS = frozenset({"br", "hr"})
+# The inline elements in which pages put adverts and hidden text.
+WRAPPER_TAGS = frozenset({"a", "ins", "small", "span"})
 HEADING_TAGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # An open element of the second kind ends where one of the first kind starts.
 IMPLIED_ENDS = {
@@ -26,11 +28,12 @@ IMPLIED_ENDS = {
 
 # What authors call the parts of their pages, as tags and in class names, ids and roles.
 BOILERPLATE_TAGS = frozenset({"aside", "button", "dialog", "footer", "menu", "nav", "select"})
-BOILERPLATE_NAMES = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion foot footer masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+BOILERPLATE_NAMES = ADVERT_NAMES | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies dialog discussion foot footer masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup related replies reply share sidebar social subscribe toolbar
+    topbar widget""".split()
 )
 CONTENT_NAMES = frozenset({"article", "content", "entry", "main", "post", "story"})
 
@@ -86,12 +89,17 @@ class Block:
 
 
 def text_blocks(page: str) -> list[Block]:
-    """All visible text, in page order. Unclosed and stray tags are taken as a browser would."""
+    """All visible text but inline adverts, in page order.
+
+    Unclosed and stray tags are taken as a browser would.
+    """
     parts = _MARKUP.split(page)
     blocks: list[Block] = []
     stack, open_tags = [Element()], Counter()
     texts, linked, in_link = [html.unescape(parts[0])], 0, False
     last_depth = shallowest = 1
+    # While an inline element's text is skipped: its tag, how often that is open, and its depth.
+    skipped_tag, skipping, skipped_depth = "", 0, 0
 
     def end_block() -> None:
         nonlocal linked, last_depth, shallowest
@@ -104,10 +112,12 @@ def text_blocks(page: str) -> list[Block]:
         linked = 0
 
     def close() -> str:
-        nonlocal shallowest, in_link
+        nonlocal shallowest, in_link, skipping
         tag = stack.pop().tag
         open_tags[tag] -= 1
         shallowest, in_link = min(shallowest, len(stack)), False
+        if len(stack) < skipped_depth:
+            skipping = 0
         return tag
 
     events = zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5])
@@ -126,21 +136,35 @@ def text_blocks(page: str) -> list[Block]:
                     pass
         elif tag in BREAK_TAGS:
             end_block()
+        elif skipping:
+            if tag == skipped_tag:
+                skipping += -1 if is_end else 1
+        elif attributes and tag in WRAPPER_TAGS and not is_end and _is_aside(attributes):
+            skipped_tag, skipping, skipped_depth = tag, 1, len(stack)
         elif tag == "a":
             in_link = not is_end
-        if text:
+        if text and not skipping:
             texts.append(html.unescape(text))
             linked += in_link * len(texts[-1])
     end_block()
     return blocks
 
 
+def _names(attributes: str) -> set[str]:
+    naming = _ASIDE_REMARK.sub("", " ".join(_NAMING.findall(attributes)))
+    return {part.lower() for part in _NAME_PART.findall(naming)}
+
+
+def _is_aside(attributes: str) -> bool:
+    """Whether an inline element opens an advert or hidden text."""
+    is_marked = _names(attributes) & ADVERT_NAMES or _HIDDEN.search(attributes)
+    return bool(is_marked) and not attributes.endswith("/")
+
+
 def _child(parent: Element, tag: str, number: int, attributes: str) -> Element:
     names, is_hidden = set(), False
     if attributes and tag != "body":
-        naming = _ASIDE_REMARK.sub("", " ".join(_NAMING.findall(attributes)))
-        names = {part.lower() for part in _NAME_PART.findall(naming)}
-        is_hidden = bool(_HIDDEN.search(attributes))
+        names, is_hidden = _names(attributes), bool(_HIDDEN.search(attributes))
     if tag == "main" and not is_hidden:
         return Element(tag, number, parent.number, BY_MAIN)
     declared = BY_ARTICLE if tag == "article" else BY_NAME if names & CONTENT_NAMES else UNDECLARED

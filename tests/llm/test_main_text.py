@@ -68,6 +68,9 @@ def test_the_cut_is_the_smallest_best_labelling(gains, edges):
     [
         ("<P>a&amp;b &lt;p&gt; &#233;\n&nbsp;<B>c</B>d<br>e", ["a&b <p> é cd", "e"]),
         ('<p title="a>b">1 < 2</div> <!-- <p>no --> x<!-- open', ["1 < 2", "x"]),
+        ('<p>a <span class="inline-ad">b <span>c</span> d</span>e<img hidden> f', ["a e f"]),
+        ('<p>a<span style="display: none">b<p>c <span class="lead">d</span>', ["a", "c d"]),
+        ('<div><ins class="ads"><div>a</div>b</ins>c<span class="ad"/> d</div>', ["c d"]),
         ("<svg/>a<script>if (a<b) '</p>'", ["a"]),
     ],
 )
