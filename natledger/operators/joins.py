@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from natledger.session import checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# So many hashed slots of keys fit a broadcast even if all are taken.
+SLOT_BITS = 22
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -37,6 +39,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return _hinted(rows, _is_small(rows))
 
 
+def join_sparse(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Join with a checkpointed table that few of the rows match. Keys must agree in type.
+
+    If that table is too large to broadcast, the hashed slots of its keys are broadcast instead, and
+    only the rows that hit one are shuffled.
+    """
+    if _is_small(wanted):
+        return rows.join(F.broadcast(wanted), keys)
+    slot = F.shiftrightunsigned(F.xxhash64(*keys), 64 - SLOT_BITS)
+    taken = lookup_table(wanted.select(slot.alias("taken_slot")).distinct())
+    screened = rows.join(taken, slot == F.col("taken_slot"), "left_semi")
+    return screened.join(wanted.hint("merge"), keys)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from natledger.functions.times import month_of, seconds_between, slot_number
 from natledger.operators.hotspots import with_hotspot_name
-from natledger.operators.joins import broadcast_if_small
+from natledger.operators.joins import join_sparse
 from natledger.operators.ordering import latest_as_of, number_events, runs
 from natledger.operators.periods import near
 from natledger.session import checkpoint
@@ -111,7 +111,7 @@ def _matches(valid: DataFrame, connections: DataFrame) -> DataFrame:
     offered = connections.withColumns(
         {"mac_address": F.lower("src_mac"), "hour": slot_number("event_time", 3600)}
     ).select("*", F.inline(F.array(*offers)))
-    matches = offered.join(broadcast_if_small(wanted), ["lookup", "shift", "selected", "bucket"])
+    matches = join_sparse(offered, wanted, ["lookup", "shift", "selected", "bucket"])
     for name in SELECTORS:
         asked = F.col(f"asked_{name}")
         matches = matches.where(asked.isNull() | (asked == F.col(name)))

@@ -89,6 +89,14 @@ def test_results_hold_without_any_broadcast(
     assert_matches_sql(result, awkward_tables, STATEMENTS[name])
 
 
+def test_a_join_too_wide_to_broadcast_is_screened_before_its_shuffle(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    wanted = spark.range(3).selectExpr("id * 400 AS id", "repeat('x', 100) AS note")
+    joined = joins.join_sparse(spark.range(500), wanted, ["id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined) and "SortMergeJoin" in plan_of(joined)
+    assert values(joined, "id") == [0, 400]
+
+
 def test_scattered_days_are_all_kept_and_wide_gaps_cut_out(spark):
     wanted = [date(2024, month, day) for month in (1, 3) for day in (1, 3, 5, 7, 9, 31)]
     days = [*wanted, date(2024, 1, 20), date(2024, 2, 10), date(2024, 4, 1)]
