@@ -23,6 +23,7 @@ from natledger.operators.files import (
     folder_name,
     manifest_entries,
     pending_files,
+    restart_replaced,
     unread_lines,
 )
 from natledger.operators.hotspots import logged_hosts, reject_unknown_hosts, with_hotspot_id
@@ -65,7 +66,7 @@ def sync_tree(
 ) -> DataFrame:
     """Register a tree's new folders as hotspots, and load its files. See ``load_source``."""
     if not dry_run:
-        activate_folders(store, tree.folders(), now)
+        store.retrying(lambda: activate_folders(store, tree.folders(), now))
     return load_source(store, tree, config, now, dry_run)
 
 
@@ -192,7 +193,11 @@ def import_connections(store: Store, connections: DataFrame) -> None:
 
 def _load_pending(store: Store, source: LogSource, config: LoaderConfig, now: datetime) -> None:
     pending = checkpoint(pending_files(source.listing(), store.read(MANIFEST), by_size_too=True))
-    count, limit = pending.count(), config.files_per_batch
+    count, resumed = pending.agg(F.count("*"), F.count("first_line_hash")).first()
+    if resumed:
+        first_lines = source.first_lines(1, pending.dropna(subset="first_line_hash"))
+        pending = checkpoint(restart_replaced(pending, first_lines))
+    limit = config.files_per_batch
     if count > limit:
         pending = number_rows(pending.orderBy("file_path"), "place", after=-1)
     for first in range(0, count, limit):

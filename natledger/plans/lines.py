@@ -63,14 +63,14 @@ def resolve_hosts(spark: SparkSession, data_dir: str, *, year: int = LOG_YEAR) -
 def ingest_audit(spark: SparkSession, data_dir: str, *, year: int = LOG_YEAR) -> DataFrame:
     """What a load would make of each file: lines read, blank, accepted, and rejected by reason."""
     judged = parsing.judge_lines(read_lines(spark, data_dir), LineFormat(STRICT, year))
-    return files.audit_files(judged).drop("last_line_no", "last_byte")
+    return files.audit_files(judged).drop(*files.AUDITED_PROGRESS)
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched files that the next pass must read, and why."""
     watched = files.watched_files(read_table(spark, data_dir, LOG_FILES))
     pending = files.pending_files(watched, read_table(spark, data_dir, MANIFEST))
-    return pending.drop("lines_done", "bytes_done")
+    return pending.drop("lines_done", "bytes_done", "first_line_hash")
 
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,9 @@ class LogSource(ABC):
         carried = ["source_file", "file_mtime", "block_start", "lines_before", "lines_done"]
         return _decoded(read_blocks(blocks.repartition(max(tasks, 1)), carried))
 
-    def first_lines(self, count: int) -> DataFrame:
-        """The first lines of every readable file, numbered. The rest of it isn't read."""
-        blocks = self._in_blocks(self.listing(), F.array(F.lit(0)))
+    def first_lines(self, count: int, files: DataFrame | None = None) -> DataFrame:
+        """The first lines of all or some readable files, numbered. The rest isn't read."""
+        blocks = self._in_blocks(self.listing() if files is None else files, F.array(F.lit(0)))
         blocks = blocks.repartition(self.spark.sparkContext.defaultParallelism, "path")
         lines = _decoded(read_blocks(blocks, ["source_file", "file_mtime"], count))
         return lines.withColumnRenamed("line_in_block", "line_no").where(F.isnull("error"))

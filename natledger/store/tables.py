@@ -131,7 +131,7 @@ LOG_FILES = Table(
 MANIFEST = Table(
     "load_manifest",
     "file_path STRING, mtime TIMESTAMP_NTZ, size_bytes BIGINT, lines_done BIGINT, "
-    "bytes_done BIGINT",
+    "bytes_done BIGINT, first_line_hash BIGINT",
     key=("file_path",),
 )
 QUARANTINE = Table(

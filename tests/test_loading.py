@@ -109,9 +109,12 @@ def test_passes_follow_a_file_that_grows_and_is_replaced(spark, store, tmp_path)
     assert sizes_after(one + two, 2) == [11, 22]
     assert sizes_after(one + two, 3) == [11, 22]
     assert sizes_after(three, 4) == [11, 22, 33]
+    [first_hash] = spark.sql("SELECT xxhash64(?)", [three.strip()]).first()
     assert values(store.read(MANIFEST), *MANIFEST.columns) == [
-        ("r/cafe/a.log", later(4), len(three), 1, len(three))
+        ("r/cafe/a.log", later(4), len(three), 1, len(three), first_hash)
     ]
+    outgrown = "".join(f"{line(size=size)}\n" for size in (44, 55))
+    assert sizes_after(outgrown, 5) == [11, 22, 33, 44, 55]
 
 
 def test_a_file_emptied_by_rotation_starts_again_and_finished_lines_are_not_reread(
