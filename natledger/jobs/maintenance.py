@@ -1,4 +1,4 @@
-"""Retention, compaction and repairs. Each rewrites only the months that hold affected connections."""
+"""Retention, compaction and repairs. Each rewrites only the months that it affects."""
 
 from __future__ import annotations
 

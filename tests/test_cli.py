@@ -5,7 +5,8 @@ import json
 import pytest
 
 from natledger.cli import main
-from tests.samples import NOON, NOW, line, write_file
+from natledger.jobs.loading import import_connections
+from tests.samples import NOON, NOW, connections, line, write_file
 
 
 @pytest.fixture
@@ -74,3 +75,17 @@ def test_mistakes_are_explained(spark, sample_tables, tmp_path, capsys):
     assert main(["run", sample_tables, "daily_stats", "weeks=2"]) == 1
     errors = capsys.readouterr().err
     assert "there is no store" in errors and "unknown settings ['weeks']" in errors
+
+
+def test_upkeep_merges_files_and_drops_old_rows_after_saving_them(
+    natledger, spark, store, tmp_path
+):
+    for event_time in (NOON, NOON, NOON.replace(year=2020)):
+        import_connections(store, connections(spark, {"event_time": event_time}))
+
+    natledger("nightly", store.root, tmp_path / "backups")
+    [month] = natledger("compact", store.root)
+
+    assert (month["files_before"], month["files_after"], month["row_count"]) == (2, 1, 2)
+    [snapshot] = (tmp_path / "backups").iterdir()
+    assert len(natledger("table", snapshot, "connections")) == 3
