@@ -17,7 +17,13 @@ from natledger.functions.times import day_of, end_of, moment, start_of
 from natledger.operators.hotspots import belongs_to, select_hotspot, with_hotspot_name
 from natledger.operators.joins import touched_by
 from natledger.operators.ordering import Order, number_rows, top_rows
-from natledger.operators.paging import Selection, newest_first, newest_pages, rows_before
+from natledger.operators.paging import (
+    Selection,
+    newest_first,
+    newest_matches,
+    newest_pages,
+    rows_before,
+)
 from natledger.operators.periods import during, on_days
 from natledger.operators.statistics import row_count
 from natledger.operators.users import USER_KEY
@@ -115,18 +121,25 @@ def filter_connections(
 
 
 def search_connections(
-    connections: DataFrame, hotspots: DataFrame, terms: Sequence[str], limit: int = 100
+    connections: DataFrame,
+    hotspots: DataFrame,
+    terms: Sequence[str],
+    limit: int = 100,
+    today: date | None = None,
 ) -> DataFrame:
     """The latest connections that contain each term, in any case.
 
-    In a term, ``%`` stands for any text and ``_`` for one character.
+    In a term, ``%`` stands for any text and ``_`` for one character. History is read backwards from
+    ``today``, later rows included, until every term has its rows.
     """
     terms = [terms] if isinstance(terms, str) else list(dict.fromkeys(terms))
     if not terms or not all(terms):
         raise ValueError("a search needs a term that isn't empty")
-    named = with_hotspot_name(connections.select(*CONNECTION_COLUMNS), hotspots)
-    hits = newest_pages(named, {term: Selection(_contains(term)) for term in terms}, limit)
-    return hits.select(F.col("request").alias("term"), "row_no", *named.columns)
+    named = with_hotspot_name(connections, hotspots)
+    conditions = {term: _contains(term) for term in terms}
+    hits = newest_matches(named, conditions, limit, today or date.today())
+    term = F.col("request").alias("term")
+    return hits.select(term, "row_no", *CONNECTION_COLUMNS, "hotspot_name")
 
 
 def browse_connections(

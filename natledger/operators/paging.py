@@ -6,15 +6,20 @@ number of pages and the few days that a page lies in, and only those days are th
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.times import day_of
 from natledger.operators.ordering import Order, top_per_group
-from natledger.operators.periods import near
+from natledger.operators.periods import near, on_days
+
+# A search goes back this far, step by step, before it reads the rest of history.
+LOOK_BACK = (timedelta(days=7), timedelta(days=90))
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,6 +68,46 @@ def newest_pages(rows: DataFrame, selections: Mapping[str, Selection], size: int
     )
 
 
+def newest_matches(
+    rows: DataFrame, conditions: Mapping[str, Column], limit: int, today: date
+) -> DataFrame:
+    """The latest ``limit`` rows that meet each named condition, with ``request`` and ``row_no``.
+
+    Older periods are read only for the conditions that newer ones haven't filled. ``today`` only
+    decides where the periods are cut; any date gives the same rows.
+    """
+    if limit < 1:
+        raise ValueError("a search returns at least one row")
+    days = _latest_days(rows, conditions, limit, today)
+    on_own_days = [
+        ((day_of("event_time") >= min(own)) & conditions[name], _tag(name))
+        for name, own in days.items()
+    ]
+    nearby = near(rows, [(day, day) for own in days.values() for day in own])
+    matches = _tagged(nearby, on_own_days or [(F.lit(False), _tag(""))])
+    latest = top_per_group(matches, ["request"], newest_first(), limit)
+    return latest.select("request", "row_no", *rows.columns)
+
+
+def _latest_days(
+    rows: DataFrame, conditions: Mapping[str, Column], limit: int, today: date
+) -> dict[str, list[date]]:
+    """The days that hold the latest ``limit`` matches of each condition that has any."""
+    days, missing, last = defaultdict(list), dict.fromkeys(conditions, limit), None
+    for first in (*(today - age for age in LOOK_BACK), None):
+        unfilled = [(conditions[name], _tag(name)) for name in conditions if missing[name] > 0]
+        if not unfilled:
+            break
+        matches = _tagged(on_days(rows, first, last), unfilled)
+        counts = matches.groupBy(day_of("event_time"), "request").count().collect()
+        for day, name, count in sorted(counts, reverse=True):
+            if missing[name] > 0:
+                days[name].append(day)
+                missing[name] -= count
+        last = first and first - timedelta(days=1)
+    return days
+
+
 def _tag(request: str, **numbers: int) -> Column:
     fields = (F.lit(number).cast("long").alias(name) for name, number in numbers.items())
     return F.struct(F.lit(request).alias("request"), *fields)

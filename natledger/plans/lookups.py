@@ -94,11 +94,16 @@ def filter_connections(
 
 
 def search_connections(
-    spark: SparkSession, data_dir: str, *, terms: Sequence[str] = SAVED_SEARCHES, limit: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: Sequence[str] = SAVED_SEARCHES,
+    limit: int = 100,
+    now: datetime = REPORT_TIME,
 ) -> DataFrame:
     """The newest connections whose MAC, addresses, protocol or hotspot name contain each term."""
     connections, hotspots = read_tables(spark, data_dir, CONNECTIONS, HOTSPOTS)
-    return lookup.search_connections(connections, hotspots, terms, limit)
+    return lookup.search_connections(connections, hotspots, terms, limit, now.date())
 
 
 def browse_connections(

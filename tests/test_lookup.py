@@ -30,6 +30,18 @@ def test_search_knows_two_wildcards_and_takes_the_rest_literally(spark):
     )
 
 
+@pytest.mark.parametrize("today", [date(2020, 1, 1), date(2024, 3, 5), date(2030, 1, 1)])
+def test_search_goes_back_until_each_term_is_full(spark, today):
+    ages = {"UDP": [-200, 0, 1, 2, 400], "GRE": [7, 8, 90, 91], "ICMP": [8, 900]}
+    logged = [(protocol, age) for protocol in ages for age in ages[protocol]]
+    rows = connections(spark, *({"protocol": p, "event_time": at(-86400 * n)} for p, n in logged))
+    hits = lookup.search_connections(rows, hotspots(spark, "cafe"), [*ages, "none"], 3, today)
+    latest = {"GRE": [6, 7, 8], "ICMP": [10, 11], "UDP": [1, 2, 3]}
+    assert values(hits, "term", "row_no", "id") == [
+        (term, *hit) for term, ids in latest.items() for hit in enumerate(ids, 1)
+    ]
+
+
 @pytest.mark.parametrize("terms", ["", [], ["tcp", ""]])
 def test_an_empty_search_is_refused(spark, terms):
     with pytest.raises(ValueError, match="term"):

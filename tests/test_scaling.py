@@ -10,9 +10,10 @@ from natledger.operators import joins, legal, periods
 from natledger.plans import analytics, catalog, lines, lookups, reports
 from natledger.session import shared_folder, staging_area
 from natledger.sources.filesystem import Folder
-from natledger.store.tables import CONNECTIONS, LEGAL_REQUESTS
+from natledger.store import append
+from natledger.store.tables import CONNECTIONS, HOTSPOTS, LEGAL_REQUESTS
 from tests.compare import assert_matches_sql
-from tests.samples import NOON, connections, frame, values
+from tests.samples import NOON, connections, frame, hotspots, values
 from tests.test_plans import STATEMENTS
 
 
@@ -59,6 +60,15 @@ def test_a_disclosure_request_reads_only_its_period(spark, store, plan_of):
     assert "LessThanOrEqual(event_time" in plan and values(matches, "id") == [1]
 
 
+def test_a_search_that_is_full_opens_no_older_month(spark, store, tmp_path):
+    import_connections(store, connections(spark, {}, {"event_time": datetime(2023, 1, 1)}))
+    store.commit(append(HOTSPOTS, hotspots(spark, "cafe")))
+    # Damage made up for the test: reading this file would fail.
+    (old_file,) = tmp_path.rglob("event_month=2023_01/*.parquet")
+    old_file.write_bytes(b"not Parquet")
+    assert values(lookups.search_connections(spark, store.root, terms="caf", limit=1), "id") == [1]
+
+
 def test_daily_statistics_reach_back_as_far_as_asked(spark, store):
     import_connections(store, connections(spark, {}, {"event_time": datetime(2023, 12, 16)}))
     assert reports.daily_stats(spark, store.root, days=90).count() == 2
