@@ -68,6 +68,7 @@ def similar_hotspots(visits: DataFrame, overlap: Fraction = ZONE_OVERLAP) -> Dat
     overlap alone. They are counted afterwards, and only for the pairs that they could still decide.
     A hotspot with very few visitors can set none aside, so a MAC seen at many of those does pair
     them all. Its hotspots are cut into blocks, and each two blocks meet under a key of their own.
+    A pair leaves that join only if both hotspots have enough visitors that were seen elsewhere.
     """
 
     def suffices(shared: Column) -> Column:
@@ -78,21 +79,16 @@ def similar_hotspots(visits: DataFrame, overlap: Fraction = ZONE_OVERLAP) -> Dat
     visits = checkpoint(visits.withColumn("reach", reach))
     audiences = lookup_table(_audiences(visits, overlap))
     roamers = visits.where("reach > 1").join(audiences, "hotspot_id")
-    blocks = F.ceil(F.col("reach") / BLOCK_HOTSPOTS)
-    proposers = (
-        roamers.where("reach <= cutoff")
-        .withColumn("block", F.pmod(F.xxhash64("hotspot_id"), blocks))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    )
-    cell = ["src_mac", "block", "other_block"]
-    others = proposers.select(*cell, "hotspot_id", "visitors", "cutoff").toDF(
-        "src_mac", "other_block", "block", "other_id", "other_visitors", "other_cutoff"
+    proposers = _in_cells(roamers.where("reach <= cutoff"))
+    cell, sizes = ["src_mac", "block", "other_block"], ["visitors", "roamers", "cutoff"]
+    others = proposers.select(*cell, "hotspot_id", *sizes).toDF(
+        "src_mac", "other_block", "block", "other_id", *(f"other_{name}" for name in sizes)
     )
     # Every shared visitor that proposed nothing was set aside by the hotspot with the lower cutoff.
     sets_aside_first = F.expr("(cutoff, hotspot_id) < (other_cutoff, other_id)")
     candidates = checkpoint(
         proposers.join(others.hint("merge"), cell)
-        .where(sets_aside_first & suffices(F.least("visitors", "other_visitors")))
+        .where(sets_aside_first & suffices(F.least("roamers", "other_roamers")))
         .groupBy("hotspot_id", "other_id", "visitors", "other_visitors", "set_aside")
         .agg(F.count("*").alias("shared"))
         .where(suffices(F.col("shared") + F.col("set_aside")))
@@ -132,8 +128,18 @@ def link_rotating_macs(connections: DataFrame, handover: timedelta = MAC_HANDOVE
     )
 
 
+def _in_cells(visits: DataFrame) -> DataFrame:
+    """Each visit in its own ``block`` of the MAC's hotspots, once for every ``other_block``."""
+    blocks = F.ceil(F.col("reach") / BLOCK_HOTSPOTS)
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("hotspot_id"), blocks))
+    return visits.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+
+
 def _audiences(visits: DataFrame, overlap: Fraction) -> DataFrame:
-    """Each hotspot's ``visitors``, and how many are ``set_aside`` for a reach above ``cutoff``."""
+    """Each hotspot's ``visitors``, the ``roamers`` among them, and how many are ``set_aside``.
+
+    Those set aside have a reach above ``cutoff``.
+    """
     hotspot = Window.partitionBy("hotspot_id")
     at_least_as_wide = F.sum("count").over(hotspot.orderBy(F.desc("reach")))
     everyone = F.sum("count").over(hotspot)
@@ -145,6 +151,7 @@ def _audiences(visits: DataFrame, overlap: Fraction) -> DataFrame:
         .groupBy("hotspot_id")
         .agg(
             F.sum("count").alias("visitors"),
+            total(F.when(F.col("reach") > 1, F.col("count"))).alias("roamers"),
             total(F.when(F.col("too_few"), F.col("count"))).alias("set_aside"),
             F.max(F.when(~F.col("too_few"), F.col("reach"))).alias("cutoff"),
         )

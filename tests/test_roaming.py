@@ -3,9 +3,10 @@ from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from natledger.operators.graph import connected_components
-from natledger.operators.roaming import similar_hotspots
+from natledger.operators.roaming import BLOCK_HOTSPOTS, _in_cells, similar_hotspots
 from tests.samples import values
 
 
@@ -36,3 +37,13 @@ def test_prefix_filtering_finds_exactly_the_similar_pairs(spark, monkeypatch, ov
     visits = spark.createDataFrame(rows, "hotspot_id BIGINT, src_mac STRING")
     found = [tuple(sorted(pair)) for pair in similar_hotspots(visits, overlap).collect()]
     assert expected and sorted(found) == sorted(expected)
+
+
+def test_a_mac_at_thousands_of_small_hotspots_is_paired_in_bounded_cells(spark):
+    everywhere = spark.range(3_000).selectExpr("id AS hotspot_id", "'everywhere' AS src_mac")
+    # Each hotspot has nine visitors of its own, but the first two have the same nine.
+    local = spark.range(27_000).selectExpr("id DIV 9", "string(if(id < 18, id % 9, id))")
+    found = similar_hotspots(everywhere.union(local), Fraction(1, 10))
+    assert [sorted(pair) for pair in found.collect()] == [[0, 1]]
+    cells = _in_cells(everywhere.withColumn("reach", F.lit(3_000)))
+    assert max(values(cells.groupBy("block", "other_block").count(), "count")) < 2 * BLOCK_HOTSPOTS
