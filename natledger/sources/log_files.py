@@ -206,20 +206,25 @@ def number_lines(
     lines = number_rows(scanned, materialize=materialize)
     whole_file = Window.partitionBy("source_file")
     earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = checkpoint(
-        lines.groupBy("source_file", "block_start")
+    block = ["source_file", "block_start"]
+    # Most files are one readable block, whose lines have their numbers already.
+    corrections = checkpoint(
+        lines.groupBy(block)
         .agg(F.count("*").alias("lines"), F.max("error").alias("error"))
         .withColumn("shift", or_zero(F.sum("lines").over(earlier)))
-        .withColumn("error", F.max("error").over(whole_file))
+        .select(*block, "shift", F.max("error").over(whole_file).alias("error"))
+        .where("shift > 0 OR error IS NOT NULL")
     )
-    shifts = broadcast_if_small(blocks.where(F.isnull("error")).drop("lines", "error"))
+    line_no = F.expr("lines_before + line_in_block").cast("long")
+    if not corrections.isEmpty():
+        corrected = lines.drop("error").join(broadcast_if_small(corrections), block, "left")
+        lines, line_no = corrected.where(F.isnull("error")), line_no + or_zero("shift")
     numbered = (
-        lines.join(shifts, ["source_file", "block_start"])
-        .withColumn("line_no", F.expr("lines_before + shift + line_in_block"))
+        lines.withColumn("line_no", line_no)
         .where("line_no > lines_done")
         .drop("block_start", "lines_before", "shift", "line_in_block", "lines_done", "error")
     )
-    return numbered, blocks.where("error IS NOT NULL AND shift = 0")["source_file", "error"]
+    return numbered, corrections.where("error IS NOT NULL AND shift = 0")["source_file", "error"]
 
 
 def _decoded(lines: DataFrame) -> DataFrame:

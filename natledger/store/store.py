@@ -287,6 +287,9 @@ class Store:
         rows = _with_month(rows, table)
         if table.month_of and (write.files_per_month or not table.in_arrival_order):
             rows = _in_time_order(rows, table, write.files_per_month)
+        elif table.partition_by and not table.in_arrival_order:
+            # Otherwise every task would leave a small file in every partition.
+            rows = rows.hint("rebalance", table.partition_by)
         name = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/tables/{table.name}/{name}"
         rows.write.save(path, table.format, partitionBy=table.partition)

@@ -112,7 +112,6 @@ SEARCH_DOCUMENTS = Table(
     "dst_ip STRING, protocol STRING, packet_size INT, connection_state STRING, "
     "in_interface STRING, out_interface STRING",
     partition_by="index_day",
-    in_arrival_order=True,
     format="json",
 )
 CONNECTION_CACHE = Table(
