@@ -30,7 +30,8 @@ from natledger.operators.joins import lookup_table
 from natledger.session import Materializer, checkpoint
 
 PLACE = [*KEY, "line_no"]
-BITMAPS = ["rare_bits", "middle_bits", "common_bits"]
+SHARES = ["rare", "middle", "common"]
+BITMAPS = [f"{share}_bits" for share in SHARES]
 
 # Tokens are counted in 2**22 hashed slots, so the table that every task gets has a fixed size.
 # Any order of tokens keeps the join exact; a shared slot only makes a rare token look common.
@@ -132,12 +133,14 @@ def _first_of_each_set(lines: DataFrame, rarity: DataFrame, limit: Fraction) ->
     )
     edges = [F.lit(0), *(F.array_position("codes", cut) for cut in cuts), F.size("codes") + 1]
     parts = (F.slice("codes", after + 1, before - after - 1) for after, before in pairwise(edges))
-    bitmaps = (F.aggregate(part, F.lit(0).cast("long"), flip) for part in parts)
-    size = (F.size("codes") - len(cuts)).cast("long")
+    # Spark interprets a lambda's input too, so the shares are cut in a projection of their own.
+    shares = ordered.select(*PLACE, *parts).toDF(*PLACE, *SHARES)
+    bitmaps = (F.aggregate(share, F.lit(0).cast("long"), flip) for share in SHARES)
+    size = sum(map(F.size, SHARES)).cast("long")
     prefix_size = size - _least_overlap(size, limit) + _witnesses(size, limit)
-    prefix = F.slice(reduce(F.array_remove, cuts, F.col("codes")), 1, prefix_size.cast("int"))
-    described = ordered.select(
-        F.xxhash64("codes"), size, *bitmaps, F.struct(*PLACE, prefix.alias("prefix"))
+    prefix = F.slice(F.concat(*SHARES), 1, prefix_size.cast("int"))
+    described = shares.select(
+        F.xxhash64(*SHARES), size, *bitmaps, F.struct(*PLACE, prefix.alias("prefix"))
     ).toDF("set_hash", "size", *BITMAPS, "line")
     firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(F.min("line").alias("line"))
     set_id = F.monotonically_increasing_id().alias("set_id")
