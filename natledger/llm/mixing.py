@@ -12,9 +12,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natledger.functions.measures import or_zero
 from natledger.llm.domains import DomainClassifier
 from natledger.llm.frames import (
     KEY,
@@ -25,10 +26,12 @@ from natledger.llm.frames import (
     with_facts,
     workspace,
 )
-from natledger.session import checkpoint
+from natledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
+from natledger.session import Materializer, checkpoint
 
 MAX_STEPS = 60
-# The descent ends once all totals are within this share of the mix, or no longer move.
+# The descent ends once all totals are within this share of the mix, or no longer move. The
+# sources' misses are added up, since among many sources each one alone is below any such share.
 TOLERANCE = 1e-3
 
 
@@ -37,34 +40,32 @@ class Recipe:
     """Relative weights by tokens, which are the words between ASCII white space.
 
     ``size`` is the share of the corpus's tokens that the mix should have, and ``max_rate`` how
-    often one document may be expected in it. A domain that isn't named has weight 0. In ``sources``
-    the key None stands for null and all unnamed sources; without ``sources`` any mix of them will
-    do. A weight that no token can serve is left out, and the others are scaled up.
+    often one document may be expected in it. A domain that isn't named has weight 0. ``sources`` is
+    a mapping, or a table of ``source`` and ``weight`` of any length. In it None stands for null and
+    all unnamed sources; without ``sources`` any mix of them will do. A weight that no token can
+    serve is left out, and the others are scaled up.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str | None, float] | None = None
+    sources: Mapping[str | None, float] | DataFrame | None = None
     size: float = 1.0
     max_rate: float = 4.0
     seed: int = 0
 
     def __post_init__(self) -> None:
-        numbers = [*self.domains.values(), *(self.sources or {}).values(), self.size, self.max_rate]
+        sources = self.sources if isinstance(self.sources, Mapping) else {}
+        numbers = [*self.domains.values(), *sources.values(), self.size, self.max_rate]
         if not all(0 <= number < np.inf for number in numbers):
             raise ValueError("weights, size and max_rate must be finite and not negative")
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_sources: int = 1_000
-) -> dict[str | None, float]:
-    """Source weights that grow with a power of their text's size, so that none drowns the others.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` with a power of its text's size as ``weight``, so that none drowns the rest.
 
-    Sources beyond the ``max_sources`` largest are pooled with the null source.
+    The null source has a row like any other.
     """
-    sizes = checkpoint(docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("size")))
-    largest = dict(sizes.dropna().orderBy(F.desc("size"), "source").limit(max_sources).collect())
-    rest = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(largest.values())
-    return {name: size**exponent for name, size in {**largest, None: rest}.items()}
+    size = or_zero(F.sum(F.octet_length("text")))
+    return docs.groupBy("source").agg((size**exponent).alias("weight"))
 
 
 def mixing_rates(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFrame:
@@ -91,101 +92,163 @@ def mix(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFr
 
 @dataclass(frozen=True)
 class _Descent:
-    """The steps so far, each with an entry for every domain and then for every source.
+    """The steps so far: those of the domains here, and each source's in its row of ``sources``.
 
     A document's rate follows from the steps and its own memberships. Tasks replay them, so no table
     of rates is rewritten between steps, and a lost task loses nothing.
     """
 
     n_domains: int
-    n_sources: int
-    first_rate: float
     max_rate: float
+    sources: DataFrame
+    join_hint: str
     steps: tuple[np.ndarray, ...] = ()
 
-    def rates(self, members: pa.StructArray) -> np.ndarray:
-        tokens, chances, sources = self._parts(members)
-        rates = ahead = np.full(len(members), self.first_rate, float)
-        for number, step in enumerate(self.steps):
-            moved = ahead - chances @ step[: self.n_domains] - step[self.n_domains + sources]
-            moved = moved.clip(0, self.max_rate)
-            rates, ahead = moved, _with_momentum(moved, rates, number)
-        return np.where(tokens > 0, rates, 0)
-
-    def totals(self, rows: DataFrame) -> np.ndarray:
-        """The expected tokens of every domain and source. Each task returns just its sums."""
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(self.n_domains + self.n_sources)
-            for batch in batches:
-                tokens, chances, sources = self._parts(batch["member"])
-                expected = tokens * self.rates(batch["member"])
-                sums[: self.n_domains] += expected @ chances
-                sums[self.n_domains :] += np.bincount(sources, expected, self.n_sources)
-            yield pa.RecordBatch.from_pydict({"sums": [sums]})
-
-        totals = (f"nvl(sum(sums[{n}]), 0)" for n in range(self.n_domains + self.n_sources))
-        parts = rows.select("member").mapInArrow(add_up, "sums array<double>")
-        return np.array(parts.selectExpr(*totals).first())
-
-    def _parts(self, members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tokens, chances, sources = members.flatten()
-        chances = chances.flatten().to_numpy().reshape(len(members), self.n_domains)
-        return tokens.to_numpy(), chances, sources.to_numpy()
-
-
-def _with_momentum(new: np.ndarray, old: np.ndarray, step_number: int) -> np.ndarray:
+    def rated(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``rate``, from the ``first_rate`` and the ``steps`` of its source."""
+        n_domains, max_rate, steps = self.n_domains, self.max_rate, self.steps
+
+        def replay(members: pa.StructArray) -> pa.Array:
+            tokens, chances, first_rates, own_steps = members.flatten()
+            chances = chances.flatten().to_numpy().reshape(len(members), n_domains)
+            own_steps = own_steps.flatten().to_numpy().reshape(len(members), len(steps))
+            rates = ahead = first_rates.to_numpy()
+            for number, step in enumerate(steps):
+                moved = (ahead - chances @ step - own_steps[:, number]).clip(0, max_rate)
+                rates, ahead = moved, _with_momentum(moved, rates, number)
+            return pa.array(np.where(tokens.to_numpy() > 0, rates, 0))
+
+        own = self.sources.select("source", "first_rate", "steps").hint(self.join_hint)
+        course = F.struct("member.n_tokens", "member.chances", "first_rate", "steps")
+        rate = over_batches(lambda arrays: map(replay, arrays), "course", "double").alias("rate")
+        return rows.join(own, "source").withColumn("course", course).select(*rows.columns, rate)
+
+
+def _with_momentum(
+    new: np.ndarray | Column, old: np.ndarray | Column, step_number: int
+) -> np.ndarray | Column:
     return new + step_number / (step_number + 3) * (new - old)
 
 
 def _drawn(
     docs: DataFrame, classifier: DomainClassifier, recipe: Recipe, key: list[Column]
 ) -> DataFrame:
-    named = [name for name in recipe.sources or {} if name is not None]
-    place = F.array_position(F.lit(named).cast("array<string>"), F.col("source").cast("string"))
-    member = classifier.memberships().withField("source", F.coalesce(place, F.lit(0)))
-    weights = [
-        np.array([recipe.domains.get(name, 0) for name in classifier.domains], float),
-        np.array([(recipe.sources or {}).get(name, 0) for name in (None, *named)], float),
-    ]
+    domain_weights = np.array([recipe.domains.get(name, 0) for name in classifier.domains], float)
     with workspace(docs.sparkSession) as stage:
-        rows = stage(docs.select(*key, member.alias("member")))
-        descent = _descend(rows, weights, recipe)
-        rates = over_batches(lambda own: map(pa.array, map(descent.rates, own)), "member", "double")
+        weights = _source_weights(docs.sparkSession, recipe, stage)
+        named = broadcast_if_small(weights.select(F.col("source").alias("named")))
+        rows = docs.select(*key, _source_key(), classifier.memberships().alias("member"))
+        rows = rows.join(named, F.col("source") == F.col("named"), "left")
+        rows = stage(rows.select(*KEY, F.coalesce("named", F.lit("")).alias("source"), "member"))
+        descent = _descend(rows, domain_weights, weights, recipe, stage)
         domains = F.lit(list(classifier.domains)).cast("array<string>")
-        rated = rows.dropDuplicates(KEY).select(
+        rated = descent.rated(rows.dropDuplicates(KEY)).select(
             *KEY,
             "member.n_tokens",
             F.map_from_arrays(domains, "member.chances").alias("posteriors"),
-            rates.alias("rate"),
+            "rate",
         )
         copies = F.floor(F.col("rate") + uniform(F.lit(recipe.seed), *KEY))
         return checkpoint(rated.withColumn("copies", copies))
 
 
-def _descend(rows: DataFrame, weights: list[np.ndarray], recipe: Recipe) -> _Descent:
+def _source_key() -> Column:
+    """``source`` in a form that joins: empty for null, and else with a mark in front."""
+    marked = F.concat(F.lit("="), F.col("source").cast("string"))
+    return F.coalesce(marked, F.lit("")).alias("source")
+
+
+def _source_weights(spark: SparkSession, recipe: Recipe, stage: Materializer) -> DataFrame:
+    given = recipe.sources
+    if not isinstance(given, DataFrame):
+        pairs = [(name, float(weight)) for name, weight in (given or {}).items()]
+        given = spark.createDataFrame(pairs, "source string, weight double")
+    weight = F.col("weight").cast("double")
+    is_valid = F.every(weight.isNotNull() & (weight >= 0) & (weight < np.inf)).alias("is_valid")
+    weights = stage(given.groupBy(_source_key()).agg(F.sum(weight).alias("weight"), is_valid))
+    if not weights.where("NOT is_valid").isEmpty():
+        raise ValueError("weights must be finite and not negative")
+    return weights.drop("is_valid")
+
+
+def _by_source(rated: DataFrame, n_domains: int) -> DataFrame:
+    """Each source's expected tokens, in ``total`` and ``by_domain``."""
+    expected = F.col("rate") * F.col("member.n_tokens")
+    by_domain = _sums("member.chances", n_domains, expected).alias("by_domain")
+    return rated.groupBy("source").agg(F.sum(expected).alias("total"), by_domain)
+
+
+def _sums(arrays: str, length: int, factor: Column | float = 1.0) -> Column:
+    return F.array(*(F.sum(factor * F.col(arrays)[n]) for n in range(length))).cast("array<double>")
+
+
+def _summary(sources: DataFrame, n_domains: int, *measures: Column) -> tuple:
+    """The tokens of every domain, followed by other aggregates of all sources."""
+    by_domain, *others = sources.agg(_sums("by_domain", n_domains), *measures).first()
+    return np.array([own or 0 for own in by_domain], float), *(own or 0 for own in others)
+
+
+def _descend(
+    rows: DataFrame,
+    domain_weights: np.ndarray,
+    source_weights: DataFrame,
+    recipe: Recipe,
+    stage: Materializer,
+) -> _Descent:
     """Minimise the sum of each target's squared miss over the tokens that it can draw on.
 
     Measured by tokens, that sum curves by at most the number of kinds of targets, which gives a
-    safe step length without a search.
+    safe step length without a search. Only sums over all sources are collected.
     """
-    everything = _Descent(*map(len, weights), first_rate=1.0, max_rate=recipe.max_rate)
-    available = everything.totals(rows)
-    by_kind = np.split(available, [everything.n_domains])
-    wanted = recipe.size * by_kind[1].sum()
-    weights = [own * (tokens > 0) for own, tokens in zip(weights, by_kind)]
-    targets = np.concatenate([wanted * own / (own.sum() or 1) for own in weights])
-    is_binding = np.concatenate([np.full(len(own), own.any()) for own in weights]) & (available > 0)
-    step_lengths = is_binding / np.maximum(available, 1) / max(sum(map(np.any, weights)), 1)
-
-    descent = replace(everything, first_rate=min(recipe.size, recipe.max_rate))
-    totals = ahead = descent.first_rate * available
+    n_domains, total, supply = len(domain_weights), F.col("total"), F.col("available")
+    sources = _by_source(rows.withColumn("rate", F.lit(1.0)), n_domains)
+    sources = sources.join(source_weights, "source", "left")
+    weight = F.when(total > 0, or_zero("weight")).otherwise(0)
+    sources = stage(sources.withColumns({"available": total, "weight": weight}))
+    row_bytes = F.octet_length("source") + 8 * (MAX_STEPS + 6)
+    available, tokens, weight_sum, n_bytes = _summary(
+        sources, n_domains, F.sum(supply), F.sum("weight"), F.sum(row_bytes)
+    )
+    shares = domain_weights * (available > 0)
+    shares, share = shares / (shares.sum() or 1), F.col("weight") / (weight_sum or 1)
+    domains_bind, sources_bind = float(shares.any()), float(weight_sum > 0)
+    kinds = max(domains_bind + sources_bind, 1)
+    step_lengths = domains_bind / kinds / np.maximum(available, 1)
+    step_length = sources_bind / kinds / F.greatest(supply, F.lit(1))
+    wanted = recipe.size * tokens
+
+    # Each source starts on its own target, so even one far below the tolerance gets its due.
+    due = wanted * share / F.greatest(supply, F.lit(1)) if sources_bind else wanted / (tokens or 1)
+    first_rate = F.least(F.lit(due), F.lit(float(recipe.max_rate)))
+    sources = sources.withColumns(
+        {
+            "first_rate": first_rate,
+            "steps": F.array().cast("array<double>"),
+            "total": first_rate * supply,
+            "ahead": first_rate * supply,
+            "by_domain": F.transform("by_domain", lambda own: first_rate * own),
+        }
+    )
+    join_hint = "broadcast" if n_bytes <= BROADCAST_LIMIT_BYTES else "merge"
+    descent = _Descent(n_domains, recipe.max_rate, sources, join_hint)
+    totals, missed = _summary(sources, n_domains, F.sum(F.abs(total - wanted * share)))
+    ahead = totals
     for number in range(MAX_STEPS):
-        if np.abs(is_binding * (totals - targets)).max() <= TOLERANCE * wanted:
+        misses = [sources_bind * missed, *domains_bind * np.abs(totals - wanted * shares)]
+        if max(misses) <= TOLERANCE * wanted:
             break
-        descent = replace(descent, steps=(*descent.steps, step_lengths * (ahead - targets)))
-        moved = descent.totals(rows)
-        if max(np.abs(moved - totals).max(), np.abs(moved - ahead).max()) < TOLERANCE * wanted / 20:
+        own_steps = F.array_append("steps", step_length * (F.col("ahead") - wanted * share))
+        sources = descent.sources.withColumn("steps", own_steps)
+        steps = (*descent.steps, step_lengths * (ahead - wanted * shares))
+        descent = replace(descent, sources=sources, steps=steps)
+        sources = sources.withColumn("before", total).drop("total", "by_domain")
+        sources = stage(_by_source(descent.rated(rows), n_domains).join(sources, "source"))
+        own_ahead = _with_momentum(total, F.col("before"), number)
+        descent = replace(descent, sources=sources.withColumn("ahead", own_ahead))
+
+        gaps = (total - other for other in (wanted * share, F.col("before"), F.col("ahead")))
+        moved, missed, *moves = _summary(sources, n_domains, *(F.sum(F.abs(gap)) for gap in gaps))
+        if max(*moves, *np.abs(moved - totals), *np.abs(moved - ahead)) < TOLERANCE * wanted / 20:
             break
         totals, ahead = moved, _with_momentum(moved, totals, number)
     return descent

@@ -57,8 +57,35 @@ def test_without_labels_only_sources_are_mixed(spark):
     assert collected(mix(empty, blind, Recipe({}, tempered_weights(empty)))) == []
 
 
-def test_small_sources_are_pooled(spark):
-    rows = [(1, "x" * size, None, name) for name, size in [("a", 16), ("b", 5), (None, 4)]]
-    assert tempered_weights(documents(spark, rows), max_sources=1) == {"a": 4, None: 3}
+def test_every_source_has_its_own_weight(spark):
+    sizes = [("a", 16), ("b", 9), ("", 1), (None, 4)]
+    rows = [(1, "x" * size, None, name) for name, size in sizes] + [(2, None, None, "blank")]
+    found = dict(tempered_weights(documents(spark, rows)).collect())
+    assert found == {"a": 4, "b": 3, "": 1, None: 2, "blank": 0}
+
+
+def test_negative_weights_are_refused(spark, classifier):
     with pytest.raises(ValueError):
         Recipe({"aa": -1})
+    weights = spark.createDataFrame([("big", -1.0)], "source string, weight double")
+    with pytest.raises(ValueError):
+        mix(documents(spark, ROWS), classifier, Recipe({}, weights))
+
+
+@pytest.mark.parametrize("fits_broadcast", [True, False])
+def test_thousands_of_sources_each_meet_their_own_target(
+    spark, classifier, monkeypatch, fits_broadcast
+):
+    if not fits_broadcast:
+        monkeypatch.setattr("natledger.llm.mixing.BROADCAST_LIMIT_BYTES", 0)
+    # Every other source has four times the text, so it is due twice the tokens.
+    texts = [prose(1, 30), prose(2, 30, "bb")]
+    rows = [(n, text, None, f"s{n}") for n in range(3_000) for text in texts * (1 + n % 2 * 3)]
+    docs = documents(spark, rows)
+    recipe = Recipe({"aa": 3, "bb": 2}, tempered_weights(docs), size=0.3, max_rate=1)
+    found = mixing_rates(docs, classifier, recipe).selectExpr(
+        "doc_id", "rate * n_tokens AS expected", "posteriors.aa"
+    )
+    found = found.toPandas()
+    assert list(found.groupby("doc_id").expected.sum()) == pytest.approx([30, 60] * 1_500, rel=0.01)
+    assert found.expected @ found.aa / found.expected.sum() == pytest.approx(0.6, abs=0.002)
