@@ -50,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words, mostly from clean text and with no source drowning the others.
+    """Draw all the words that the weights allow: mostly clean text, no source drowning the others.
 
     No row is drawn twice, and null and blank texts never are. Null sources form one source, and
     repeated rows stay or go together.

@@ -33,6 +33,10 @@ MAX_STEPS = 60
 # The descent ends once all totals are within this share of the mix, or no longer move. The
 # sources' misses are added up, since among many sources each one alone is below any such share.
 TOLERANCE = 1e-3
+# An open size is lowered when so many steps like the last wouldn't close the largest miss.
+STALLED_STEPS = 5
+# It then falls by at most so many times that miss, as a nearly flat slope would overshoot.
+MAX_CUT_IN_MISSES = 3
 
 
 @dataclass(frozen=True)
@@ -44,19 +48,24 @@ class Recipe:
     a mapping, or a table of ``source`` and ``weight`` of any length. In it None stands for null and
     all unnamed sources; without ``sources`` any mix of them will do. A weight that no token can
     serve is left out, and the others are scaled up.
+
+    A ``size`` of None asks for the largest mix that meets the targets. One scarce source or domain
+    can make that tiny, so the size stays at ``min_size`` or above, and the targets yield instead.
     """
 
     domains: Mapping[str, float]
     sources: Mapping[str | None, float] | DataFrame | None = None
-    size: float = 1.0
+    size: float | None = 1.0
     max_rate: float = 4.0
     seed: int = 0
+    min_size: float = 0.0
 
     def __post_init__(self) -> None:
         sources = self.sources if isinstance(self.sources, Mapping) else {}
-        numbers = [*self.domains.values(), *sources.values(), self.size, self.max_rate]
+        sizes = self.size or 0, self.min_size
+        numbers = [*self.domains.values(), *sources.values(), *sizes, self.max_rate]
         if not all(0 <= number < np.inf for number in numbers):
-            raise ValueError("weights, size and max_rate must be finite and not negative")
+            raise ValueError("weights, sizes and max_rate must be finite and not negative")
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -206,8 +215,9 @@ def _descend(
     weight = F.when(total > 0, or_zero("weight")).otherwise(0)
     sources = stage(sources.withColumns({"available": total, "weight": weight}))
     row_bytes = F.octet_length("source") + 8 * (MAX_STEPS + 6)
-    available, tokens, weight_sum, n_bytes = _summary(
-        sources, n_domains, F.sum(supply), F.sum("weight"), F.sum(row_bytes)
+    per_weight = F.try_divide(supply, F.col("weight"))
+    available, tokens, weight_sum, scarcest, n_bytes = _summary(
+        sources, n_domains, F.sum(supply), F.sum("weight"), F.min(per_weight), F.sum(row_bytes)
     )
     shares = domain_weights * (available > 0)
     shares, share = shares / (shares.sum() or 1), F.col("weight") / (weight_sum or 1)
@@ -215,7 +225,14 @@ def _descend(
     kinds = max(domains_bind + sources_bind, 1)
     step_lengths = domains_bind / kinds / np.maximum(available, 1)
     step_length = sources_bind / kinds / F.greatest(supply, F.lit(1))
-    wanted = recipe.size * tokens
+    if recipe.size is None:
+        # No mix can meet the targets beyond the size at which the first of them runs out of tokens.
+        limits = [tokens, *available[shares > 0] / shares[shares > 0]]
+        limits += [scarcest * weight_sum] if sources_bind else []
+        least = recipe.min_size * tokens
+        wanted = max(recipe.max_rate * float(min(limits)), least)
+    else:
+        wanted = least = recipe.size * tokens
 
     # Each source starts on its own target, so even one far below the tolerance gets its due.
     due = wanted * share / F.greatest(supply, F.lit(1)) if sources_bind else wanted / (tokens or 1)
@@ -247,8 +264,20 @@ def _descend(
         descent = replace(descent, sources=sources.withColumn("ahead", own_ahead))
 
         gaps = (total - other for other in (wanted * share, F.col("before"), F.col("ahead")))
-        moved, missed, *moves = _summary(sources, n_domains, *(F.sum(F.abs(gap)) for gap in gaps))
-        if max(*moves, *np.abs(moved - totals), *np.abs(moved - ahead)) < TOLERANCE * wanted / 20:
+        own_lack = wanted * share - total
+        terms = step_length * own_lack**2, step_length * own_lack * share, *map(F.abs, gaps)
+        moved, loss, slope, missed, *moves = _summary(sources, n_domains, *map(F.sum, terms))
+        lack = domains_bind * (wanted * shares - moved)
+        loss, slope = loss + step_lengths @ lack**2, slope + step_lengths @ (lack * shares)
+        miss = max([sources_bind * missed, *np.abs(lack)])
+        move = max(*moves, *np.abs(moved - totals), *np.abs(moved - ahead))
+        if wanted > least and slope > 0 and miss > max(STALLED_STEPS * move, TOLERANCE * wanted):
+            # Targets that compete for the same documents run out sooner than each would alone.
+            # Half a Newton step on the size nears that point from above.
+            cut = float(min(loss / slope / 2, MAX_CUT_IN_MISSES * miss))
+            wanted = max(wanted - cut, least)
+            missed = sources.agg(F.sum(F.abs(total - wanted * share))).first()[0]
+        elif move < TOLERANCE * wanted / 20:
             break
         totals, ahead = moved, _with_momentum(moved, totals, number)
     return descent

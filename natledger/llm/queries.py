@@ -27,6 +27,8 @@ from natledger.llm.secret_scan import find_secrets, fit_randomness_model, labell
 from natledger.sources.filesystem import Folder, escape_glob
 
 DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.07, "toxic": 0.03}
+# Without a floor, one source of a few words would shrink the whole mix to match it.
+MIN_MIX_SIZE = 0.5
 PIECE_MODEL = "piece_bpe_32k.model"
 
 # This many compressed bytes of text are worth a task, but Spark cuts no file that finely.
@@ -52,14 +54,19 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 
 def mixing_plan(docs: DataFrame, labels: DataFrame) -> tuple[DomainClassifier, Recipe]:
-    """Half of the tokens, by ``DOMAIN_WEIGHTS`` and with tempered sources, and no row twice."""
+    """As many tokens as ``DOMAIN_WEIGHTS`` and tempered sources allow with no row twice.
+
+    If that is below ``MIN_MIX_SIZE``, the mix aims at that size and misses the scarce targets.
+    """
     domain = (
         F.when(F.col("toxic") == 1, "toxic")
         .when((F.col("toxic") == 0) & (F.col("quality") == 0), "low_quality")
         .when((F.col("toxic") == 0) & (F.col("quality") == 1), "clean")
     )
     classifier = fit_domain_classifier(docs, labels.select("doc_id", domain.alias("domain")))
-    return classifier, Recipe(DOMAIN_WEIGHTS, tempered_weights(docs), size=0.5, max_rate=1.0)
+    sources = tempered_weights(docs)
+    recipe = Recipe(DOMAIN_WEIGHTS, sources, size=None, max_rate=1.0, min_size=MIN_MIX_SIZE)
+    return classifier, recipe
 
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:

@@ -1,6 +1,8 @@
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from natledger.llm.domains import fit_domain_classifier
 from natledger.llm.mixing import Recipe, mix, mixing_rates, tempered_weights
@@ -89,3 +91,29 @@ def test_thousands_of_sources_each_meet_their_own_target(
     found = found.toPandas()
     assert list(found.groupby("doc_id").expected.sum()) == pytest.approx([30, 60] * 1_500, rel=0.01)
     assert found.expected @ found.aa / found.expected.sum() == pytest.approx(0.6, abs=0.002)
+
+
+@pytest.mark.parametrize(
+    "domains, sources, min_size, wanted",
+    [
+        ({"aa": 1, "bb": 1}, {"x": 1, "y": 1}, 0, 1),
+        ({"aa": 4, "bb": 1}, None, 0, 0.5 / 0.8),
+        ({}, {"x": 3, "y": 1}, 0, 0.5 / 0.75),
+        # Each target alone allows 0.5, but x has just 0.05 of the tokens in bb.
+        ({"aa": 7, "bb": 1}, {"x": 1}, 0, 0.05 * 8),
+        # The targets allow 0.625. At 0.9, x gives all that it has and y its fifth.
+        ({}, {"x": 4, "y": 1}, 0.9, 0.5 + 0.9 / 5),
+    ],
+)
+def test_an_open_size_is_the_largest_that_meets_the_targets(
+    spark, domains, sources, min_size, wanted
+):
+    known = SimpleNamespace(
+        domains=("aa", "bb"), memberships=lambda: F.struct("n_tokens", "chances")
+    )
+    parts = [("x", 900, 1.0), ("x", 100, 0.0), ("y", 100, 1.0), ("y", 900, 0.0)]
+    rows = [(n, "", source, size, [aa, 1 - aa]) for n, (source, size, aa) in enumerate(parts)]
+    columns = "doc_id long, text string, source string, n_tokens long, chances array<double>"
+    recipe = Recipe(domains, sources, size=None, max_rate=1, min_size=min_size)
+    found = mixing_rates(spark.createDataFrame(rows, columns).coalesce(1), known, recipe).collect()
+    assert sum(row.rate * row.n_tokens for row in found) / 2_000 == pytest.approx(wanted, rel=0.01)

@@ -65,6 +65,8 @@ def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, sample_ta
 
 def test_the_mix_has_the_weights_of_its_domains(spark, sample_tables):
     found = queries.source_mixing(spark, sample_tables).toPandas()
-    expected = found.rate * found.n_tokens / (0.5 * found.n_tokens.sum())
+    expected = found.rate * found.n_tokens / (found.rate @ found.n_tokens)
     shares = {name: expected @ found[f"p_{name}"] for name in queries.DOMAIN_WEIGHTS}
     assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.002)
+    clean = found.n_tokens * found.p_clean
+    assert found.rate.max() <= 1 and found.rate @ clean >= 0.85 * clean.sum()
