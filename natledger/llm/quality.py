@@ -65,9 +65,10 @@ def judge_quality(
     windows that it repeats. The others are kept unless their Mahalanobis ``distance`` is one that
     only the share ``false_alarms`` of a normal distribution would exceed.
 
-    The distance is taken within the group, of all its texts that pass the base rules. A group with
-    fewer than ``min_group_size`` of them is widened by leaving out the last columns of ``group_by``
-    in turn. If even the corpus is that small, the distance is null and the base rules decide.
+    The distance is taken within the group, of all its texts that pass the base rules. Every group
+    has an estimate of its own, which is shrunk smoothly towards that of the group without the last
+    column of ``group_by``, and so on up to the corpus. From ``min_group_size`` texts on, its own
+    estimate weighs more. Only a text that fails the base rules has a null distance.
 
     A null text is an empty one, and fails. A null language or source is a group like any other.
     Repeated rows count once in the estimates, and get the same verdict.
@@ -82,17 +83,17 @@ def judge_quality(
     with workspace(docs.sparkSession) as stage:
         rows = with_fields(rows, measures).drop("text").dropDuplicates(KEY)
         rows = stage(rows.withColumn("base_failed", F.expr(fails)))
+        wider = [f"wider_{n}" for n in range(len(group_by))]
         members = rows.where("NOT base_failed").select(
             *KEY,
             F.array(*map(F.expr, FEATURES)).alias("vector"),
-            F.posexplode("groups").alias("level", "group"),
+            *(F.col("groups")[n].alias(name) for n, name in enumerate([*wider, "group"])),
         )
-        sizes = members.groupBy("group").count().where(F.col("count") >= min_group_size)
-        members = stage(members.join(stage(sizes), "group", "left_semi"))
-        distances = robust_distances(members, list(FEATURES.values()), support, stage)
-        finest = distances.groupBy(KEY).agg(F.sqrt(F.max_by("distance", "level")).alias("distance"))
-        kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
-        verdicts = rows.drop("groups").join(finest, KEY, "left")
+        floors = list(FEATURES.values())
+        distances = robust_distances(stage(members), floors, support, stage, wider, min_group_size)
+        distances = distances.select(*KEY, F.sqrt("distance").alias("distance"))
+        kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
+        verdicts = rows.drop("groups").join(distances, KEY, "left")
         verdicts = checkpoint(verdicts.withColumn("kept", kept))
     return with_facts(docs, verdicts, key)
 

@@ -9,7 +9,7 @@ distance, so that the nearest rows are chosen from a few hundred sums and no tas
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +25,37 @@ TOLERANCE = 0.001
 BINS_PER_DOUBLING = 16
 
 _ESTIMATE = """group long, start string, centre array<double>, whitening array<double>,
-    log_det double, gain double"""
+    log_det double, gain double, size long"""
 _QUARTILES_APART = 1.349
 
 
 def robust_distances(
-    rows: DataFrame, floors: Sequence[float], support: float, stage: Materializer
+    rows: DataFrame,
+    floors: Sequence[float],
+    support: float,
+    stage: Materializer,
+    wider: Sequence[str] = (),
+    even_size: int = 0,
 ) -> DataFrame:
     """Add the squared Mahalanobis ``distance`` of each ``vector`` from the core of its ``group``.
 
     The core is the share ``support`` of the group with the smallest determinant that the steps
     find. Rows that tie at its edge count in equal parts. ``floors`` are standard deviations added
     to each coordinate, so that one which is constant in the core doesn't make it singular.
+
+    ``wider`` names the columns of the groups that contain ``group``, widest first; no two levels
+    share an id. The estimate from a group's n rows is shrunk towards that of the next wider group,
+    with weights n² and ``even_size``². The squares keep a lone outlier from vouching for itself.
     """
     if not 0.5 <= support < 1:
         raise ValueError("the support must be at least 0.5 and less than 1")
-    estimates = stage(_from_quartiles(rows, floors))
+    levels = F.posexplode(F.array(*wider, "group")).alias("level", "group")
+    members = rows.select("vector", levels)
+    estimates = stage(_from_quartiles(members, floors))
     is_small = estimates.count() * 8 * (len(floors) + 4) ** 2 <= BROADCAST_LIMIT_BYTES
     pairs = list(zip(*np.tril_indices(len(floors))))
 
-    def measured(estimates: DataFrame) -> DataFrame:
+    def measured(rows: DataFrame, estimates: DataFrame) -> DataFrame:
         terms: list[list[str]] = [[] for _ in floors]
         for place, (i, j) in enumerate(pairs):
             terms[i].append(f"whitening[{place}] * (vector[{j}] - centre[{j}])")
@@ -56,7 +67,7 @@ def robust_distances(
     products = F.array(*(F.expr(f"sum(vector[{i}] * vector[{j}])") for i, j in pairs))
     distance_bin = F.floor(BINS_PER_DOUBLING * F.log2(1 + F.col("distance"))).alias("bin")
     for _ in range(MAX_STEPS):
-        bins = measured(estimates).groupBy("group", "start", "log_det", distance_bin)
+        bins = measured(members, estimates).groupBy("group", "start", "log_det", distance_bin)
         bins = bins.agg(F.count("*").alias("count"), sums, products.alias("products"))
         estimates = stage(
             bins.groupBy("group", "start").applyInArrow(
@@ -66,8 +77,15 @@ def robust_distances(
         if estimates.where(F.abs("gain") > TOLERANCE).isEmpty():
             break
     best = F.min_by(F.struct("centre", "whitening"), F.struct("log_det", "start")).alias("best")
-    estimates = stage(estimates.groupBy("group").agg(best).select("group", "best.*"))
-    return measured(estimates).select(*rows.columns, "distance")
+    estimates = estimates.groupBy("group").agg(best, F.max("size").alias("size"))
+    chains = rows.select(*wider, "group").distinct().select(F.col("group").alias("own"), levels)
+    link = F.struct("level", "size", "best.centre", "best.whitening")
+    chains = chains.join(estimates, "group").groupBy("own")
+    estimates = chains.agg(F.sort_array(F.collect_list(link)).alias("chain")).mapInArrow(
+        lambda batches: _shrunk(batches, len(wider) + 1, len(floors), even_size),
+        "group long, centre array<double>, whitening array<double>",
+    )
+    return measured(rows, stage(estimates)).select(*rows.columns, "distance")
 
 
 def chi_square_quantile(chance: float, degrees: int) -> float:
@@ -126,5 +144,31 @@ def _concentrated(bins: pa.Table, floors: Sequence[float], support: float) -> pa
         "whitening": np.linalg.inv(root)[lower],
         "log_det": log_det,
         "gain": bins["log_det"][0].as_py() - log_det,
+        "size": int(counts.sum()),
     }
     return pa.Table.from_pylist([estimate])
+
+
+def _shrunk(
+    batches: Iterator[pa.RecordBatch], depth: int, width: int, even_size: int
+) -> Iterator[pa.RecordBatch]:
+    """The mean and covariance of the weighted mixture of the estimates in each group's chain."""
+    lower = np.tril_indices(width)
+    for batch in filter(len, batches):
+        links, shape = batch["chain"].flatten(), (len(batch), depth, -1)
+        sizes = links.field("size").to_numpy().reshape(shape)
+        centres = links.field("centre").flatten().to_numpy().reshape(shape)
+        whitenings = np.zeros((len(batch), depth, width, width))
+        whitenings[..., *lower] = links.field("whitening").flatten().to_numpy().reshape(shape)
+        roots = np.linalg.inv(whitenings)
+        covariances = roots @ roots.swapaxes(-1, -2)
+        centre, covariance = centres[:, 0], covariances[:, 0]
+        for level in range(1, depth):
+            own, gap = 1 / (1 + (even_size / sizes[:, level]) ** 2), centres[:, level] - centre
+            centre, own = centre + own * gap, own[:, None]
+            between = own * (1 - own) * gap[:, :, None] * gap[:, None]
+            covariance = own * covariances[:, level] + (1 - own) * covariance + between
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance))[:, *lower]
+        yield pa.RecordBatch.from_pydict(
+            {"group": batch["own"], "centre": centre.tolist(), "whitening": whitening.tolist()}
+        )

@@ -65,7 +65,21 @@ def test_texts_are_judged_within_their_own_group(spark):
     assert all(row["kept"] == (row["doc_id"] < 400) for row in found)
 
 
-def test_odd_rows_of_a_small_corpus_are_judged_by_the_base_rules(spark):
+def test_a_small_group_has_its_own_estimate(spark):
+    rows = [(n, prose(n, 60 + n), "aa", "prose") for n in range(200)]
+    rows += [(n, prose(n, 100).replace(" ", " | "), "aa", "tables") for n in range(200, 240)]
+    rows += [(400, prose(1, 100).upper(), "aa", "tables")]
+    found = collected(judge_quality(documents(spark, rows)))
+    assert [row["doc_id"] for row in found if not row["kept"]] == [400]
+
+
+def test_a_small_corpus_loses_its_outliers(spark):
+    rows = [(n, prose(n, 60 + n)) for n in range(30)] + [(400, prose(1, 100).upper())]
+    found = collected(judge_quality(documents(spark, rows)))
+    assert [row["doc_id"] for row in found if not row["kept"]] == [400]
+
+
+def test_odd_rows_of_a_small_corpus_are_all_judged(spark):
     rng, parts = random.Random(4), ["a ", "b ", "a b ", "\n", "\r\n", "é😀\t", "<#> ", " "]
     texts = ["".join(rng.choices(parts, k=rng.randrange(70))) for _ in range(80)]
     at_limit = " ".join(map(str, [*range(45), *range(5)]))
@@ -73,11 +87,14 @@ def test_odd_rows_of_a_small_corpus_are_judged_by_the_base_rules(spark):
     rows = [(None, text) for text in texts + texts[:3]]
     found = collected(judge_quality(documents(spark, rows).withColumnRenamed("n_chars", "kept")))
     assert Counter(row["text"] for row in found) == Counter(text for _, text in rows)
+    cutoff = chi_square_quantile(1 - 1e-6, 7)
     for row in found:
         wanted = base_statistics(row["text"])
         assert [row[name] for name in STATISTICS[:5]] == wanted
         fails = wanted[0] < 10 or 100 * wanted[4] > 20 * wanted[0]
-        assert (row["base_failed"], row["kept"], row["distance"]) == (fails, not fails, None)
+        assert (row["base_failed"], row["distance"] is None) == (fails, fails)
+        assert row["kept"] == (not fails and row["distance"] ** 2 <= cutoff)
+    assert [row["kept"] for row in found if row["n_words"] == 400_000] == [False]
 
 
 def test_an_empty_table_stays_empty(spark):
