@@ -17,6 +17,7 @@ from natledger.sources.filesystem import Folder, escape_glob
 
 KEY = ["doc_order", "doc_hash"]
 MAX_LABELS = 1_000
+HOT_KEYS = 10_000
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = 2**63 - 1
@@ -74,6 +75,24 @@ def with_facts(
     return with_fields(joined.drop(*own), derive(F.col(name))).drop(name)
 
 
+def join_skewed(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    weight: str,
+    how: str = "inner",
+    hot_keys: int = HOT_KEYS,
+) -> DataFrame:
+    """Join stored rows with stored ``facts``, whose one row for each key tells its ``weight``.
+
+    The facts of the ``hot_keys`` heaviest keys are broadcast, so no key that is shuffled holds more
+    than that fraction of the weight.
+    """
+    hot = facts.orderBy(F.desc(weight), key).limit(hot_keys)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return others.join(facts.hint("merge"), key, how).unionByName(rows.join(F.broadcast(hot), key))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once, and add its fields as columns."""
     name = spare_name(rows)

@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of tables: each job takes ``(spark, data_dir)``.
 
 The folder holds ``<table>.parquet`` for ``documents`` (doc_id, text, lang, source, n_chars),
-``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding).
+``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding) and ``benchmark`` (item_id, text).
 """
 
 from __future__ import annotations
@@ -13,8 +13,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natledger.llm.conversation_trie import PrefixTrie
+from natledger.llm.digests import id_digests
 from natledger.llm.domains import DomainClassifier, fit_domain_classifier
 from natledger.llm.language import LanguageModel, fit_language_model, identify_languages
+from natledger.llm.lexical_search import search
 from natledger.llm.line_dedup import dedup_lines
 from natledger.llm.main_text import extract_main_text, fit_block_classifier
 from natledger.llm.mixing import Recipe, mixing_rates, tempered_weights
@@ -24,6 +27,7 @@ from natledger.llm.piece_model import PieceModel, load_piece_model
 from natledger.llm.pieces import encode
 from natledger.llm.quality import judge_quality
 from natledger.llm.secret_scan import find_secrets, fit_randomness_model, labelled_samples
+from natledger.llm.substring_dedup import remove_repeats
 from natledger.sources.filesystem import Folder, escape_glob
 
 DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.07, "toxic": 0.03}
@@ -151,3 +155,30 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    items, docs = (read_table(spark, data_dir, name) for name in ("benchmark", "documents"))
+    return search(items, docs, k=10)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 100 earlier bytes, and a digest of what is left."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=100)
+    n_removed = F.expr("aggregate(removed, 0L, (sum, span) -> sum + span.end - span.start)")
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node by its smallest member and depth, with a digest of the members that end there."""
+    nodes = trie.nodes.join(id_digests(trie.ends, "node_id", "conv_id"), "node_id", "left")
+    figures = ("depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.select("conv_id", *figures, digest)

@@ -72,3 +72,30 @@ SELECT query_id,
        vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+LEXICAL_SEARCH = r"""
+WITH terms AS (
+    SELECT is_item, id, term, count(*) AS tf FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+              UNION ALL SELECT true, item_id, text FROM benchmark))
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS n_own,
+           count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER () AS n_terms,
+           count(DISTINCT id) OVER () AS n_docs
+    FROM terms WHERE NOT is_item
+), scored AS (
+    SELECT item.id AS item_id, doc_id, sum(
+        item.tf * floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * p.tf // (1000 * p.tf + 8 * (25 + 75 * n_own * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM terms item JOIN postings p USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -34,6 +34,18 @@ def chunks(
             start += count
 
 
+def within_budget(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The first row and the row count of runs whose ``offsets`` span at most ``limit``.
+
+    A larger row is a run of its own.
+    """
+    first = 0
+    while first < len(offsets) - 1:
+        count = max(int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1 - first, 1)
+        yield first, count
+        first += count
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes, and the offsets between which each text lies in them."""
     texts = texts.cast(pa.large_binary())
@@ -56,8 +68,14 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where every word starts and ends, and how many words each text has."""
-    inside = (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4)
-    joined = np.zeros(len(data) + 1, bool)
+    return marked_spans((data != ord(" ")) & (data - np.uint8(ord("\t")) > 4), offsets)
+
+
+def marked_spans(
+    inside: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where every run of marked bytes starts and ends, and how many runs each text has."""
+    joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
     starts = np.flatnonzero(inside & ~joined[:-1])

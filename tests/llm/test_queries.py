@@ -12,6 +12,7 @@ from natledger.llm import queries, queries_sql
 from tests.compare import assert_matches_sql
 from tests.llm.test_quality import base_statistics
 from tests.llm.test_secret_scan import by_patterns
+from tests.llm.test_substring_dedup import brute_force as repeats_by_brute_force
 
 
 def by_id(folder: str, table: str) -> dict[int, dict]:
@@ -19,7 +20,9 @@ def by_id(folder: str, table: str) -> dict[int, dict]:
     return dict(zip(rows[0].to_pylist(), rows.to_pylist()))
 
 
-@pytest.mark.parametrize("name", ["line_dedup", "ngram_jaccard_join", "embedding_neighbours"])
+@pytest.mark.parametrize(
+    "name", ["line_dedup", "ngram_jaccard_join", "embedding_neighbours", "lexical_search"]
+)
 def test_job_matches_its_statement(result_of, small_tables, name):
     result = result_of(vars(queries), name, small_tables)
     assert_matches_sql(result, small_tables, getattr(queries_sql, name.upper()))
@@ -70,3 +73,14 @@ def test_the_mix_has_the_weights_of_its_domains(spark, sample_tables):
     assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.002)
     clean = found.n_tokens * found.p_clean
     assert found.rate.max() <= 1 and found.rate @ clean >= 0.85 * clean.sum()
+
+
+def test_substring_digests_are_those_of_a_plain_pass(spark, sample_tables):
+    docs = sorted((key, doc["text"]) for key, doc in by_id(sample_tables, "documents").items())
+    wanted = [
+        (key, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept))
+        for (key, text), (spans, kept) in zip(docs, repeats_by_brute_force(docs, 100))
+    ]
+    found = sorted(map(tuple, queries.substring_dedup(spark, sample_tables).collect()))
+    assert found == [(*counts, digest.hexdigest()) for *counts, digest in wanted]
+    assert 50 < sum(row[2] > 0 for row in found) < len(found) / 2
