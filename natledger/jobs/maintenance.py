@@ -10,33 +10,31 @@ from pyspark.sql import functions as F
 from natledger.functions.measures import total
 from natledger.functions.times import moment, start_of
 from natledger.jobs.backup import Backups, compare_months
-from natledger.jobs.summaries import (
-    COMPLETE_FROM,
-    SUMMARIES,
-    SUMMARIZED_AT,
-    full_summaries,
-    summary_refresh,
-)
+from natledger.jobs.summaries import SUMMARIES, SUMMARIZED_AT, full_summaries, summary_refresh
 from natledger.operators.cleaning import is_incomplete, is_misdated, redate, refill
 from natledger.operators.documents import index_days
 from natledger.operators.files import archived_files
 from natledger.operators.parsing import LineFormat
-from natledger.operators.periods import months_of, on_days, whole_months
+from natledger.operators.periods import label_of, months_of, on_days, whole_months
 from natledger.operators.retention import (
     RetentionPolicy,
+    expired_connections,
+    expired_summaries,
     overdue_connections,
     retained_connections,
-    retained_summaries,
 )
+from natledger.operators.summaries import day_counts
 from natledger.session import checkpoint
-from natledger.store import ConcurrentCommitError, Store, Table, replace
+from natledger.store import ConcurrentCommitError, Store, Table, Write, append, replace, upsert
 from natledger.store.tables import (
     CONNECTION_CACHE,
     CONNECTION_ROWS,
     CONNECTIONS,
     DAILY_SUMMARIES,
     MONTH,
+    MONTHLY_SUMMARIES,
     QUARANTINE,
+    RETIRED_COUNTS,
     SEARCH_DOCUMENTS,
 )
 
@@ -92,7 +90,7 @@ def prepare_retention(store: Store) -> None:
 
     After the first run, only the periods that gained connections since are counted again.
     """
-    store.create(DAILY_SUMMARIES)
+    store.create(DAILY_SUMMARIES, MONTHLY_SUMMARIES)
     tables, earlier = list(filter(store.has, SUMMARIES)), _as_last_summarised(store)
     if all(map(earlier.has, tables)):
         arrivals = store.added_since(CONNECTIONS, earlier)
@@ -105,8 +103,10 @@ def prepare_retention(store: Store) -> None:
 def drop_expired(store: Store, policy: RetentionPolicy) -> None:
     """Take the connections, raw lines, summaries and documents past their time off the store.
 
-    Refuses if that would drop a connection which ``prepare_retention`` hasn't summarised. A
-    quarantined line's age goes by its file's last change when it was read. A loader may run
+    Refuses if that would drop a connection which ``prepare_retention`` hasn't summarised. Dropped
+    connections leave their day counts in the same commit, so each is always counted exactly once.
+
+    A quarantined line's age goes by its file's last change when it was read. A loader may run
     meanwhile; the tables that it compacts often get short commits of their own.
     """
     [(_, last_day)] = whole_months([(policy.connections_from, policy.connections_from)])
@@ -115,14 +115,12 @@ def drop_expired(store: Store, policy: RetentionPolicy) -> None:
         raise ConcurrentCommitError("old connections have come since the last prepare_retention")
     overdue = months_of(overdue_connections(store.read(CONNECTIONS), policy))
     writes = [store.rewrite(CONNECTIONS, overdue, lambda rows: retained_connections(rows, policy))]
-    for table in filter(store.has, SUMMARIES):
-        writes.append(replace(table, retained_summaries(store.read(table), policy)))
+    writes += _summary_expiry(store, policy)
     if store.has(SEARCH_DOCUMENTS):
         is_kept = F.col("index_day") >= f"{policy.connections_from:%Y.%m.%d}"
         days = index_days(store.read(SEARCH_DOCUMENTS).where(~is_kept))
         writes.append(store.rewrite(SEARCH_DOCUMENTS, days, lambda rows: rows.where(is_kept)))
-    complete_from = max(policy.connections_from.toordinal(), store.marks.get(COMPLETE_FROM, 1))
-    store.commit(*writes, marks={COMPLETE_FROM: complete_from}, relies_on=SUMMARIES)
+    store.commit(*writes, relies_on=SUMMARIES)
     _drop_rows(store, QUARANTINE, F.col("file_mtime") < moment(start_of(policy.raw_lines_from)))
     _drop_rows(store, CONNECTION_CACHE, F.col("expires_at") <= moment(start_of(policy.today)))
 
@@ -160,6 +158,19 @@ def backfill_from_raw_lines(store: Store, line_format: LineFormat) -> DataFrame:
     return refilled
 
 
+def _summary_expiry(store: Store, policy: RetentionPolicy) -> list[Write]:
+    """Retire the counts of expired connections, and drop the counts and summaries that are over."""
+    leaving = day_counts(expired_connections(store.read(CONNECTIONS), policy))
+    writes, first_month = [append(RETIRED_COUNTS, leaving)], label_of(policy.summaries_from)
+    if months := {month for month in store.partitions(RETIRED_COUNTS) if month < first_month}:
+        writes.append(store.rewrite(RETIRED_COUNTS, months, lambda rows: rows.limit(0)))
+    for table in filter(store.has, SUMMARIES):
+        expired = expired_summaries(store.read(table), policy)
+        if not expired.isEmpty():
+            writes.append(upsert(table, expired.limit(0), deleted_keys=expired))
+    return writes
+
+
 def _as_last_summarised(store: Store) -> Store:
     return Store(store.spark, store.root, store.marks.get(SUMMARIZED_AT, 0))
 

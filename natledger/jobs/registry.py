@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natledger.jobs.summaries import SUMMARIES, summary_refresh
+from natledger.jobs.summaries import SUMMARIES, dated, summary_refresh
 from natledger.operators.documents import index_days, with_cached_hotspot, with_hotspot_in_record
 from natledger.operators.events import notice
 from natledger.operators.files import hotspot_folders
@@ -40,13 +40,14 @@ from natledger.store.tables import (
     DISCOVERED_FOLDERS,
     HOTSPOTS,
     MONTHLY_SUMMARIES,
+    RETIRED_COUNTS,
     SEARCH_DOCUMENTS,
     SYSTEM_LOG,
     USERS,
 )
 
 CORE_TABLES = (HOTSPOTS, USERS, CONNECTIONS, DAILY_SUMMARIES, MONTHLY_SUMMARIES, SYSTEM_LOG)
-DERIVED_TABLES = (USERS, *SUMMARIES)
+DERIVED_TABLES = (USERS, RETIRED_COUNTS, *SUMMARIES)
 
 
 def registration(
@@ -120,8 +121,8 @@ def delete_hotspots(store: Store, condition: Column) -> None:
 def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
     """Merge hotspots registered twice, under an alias or in other case, into the oldest id.
 
-    All their rows move along. Summaries are counted again where the connections are still kept,
-    and are otherwise combined by ``merge_summaries``. Returns each hotspot's ``survivor_id``.
+    All their rows move along. Summaries are counted again from connections and retired counts;
+    any without either are combined by ``merge_summaries``. Returns each hotspot's ``survivor_id``.
     """
     hotspots, connections, users = (store.read(table) for table in (HOTSPOTS, CONNECTIONS, USERS))
     mapping = checkpoint(survivors(hotspots, store.read(ALIASES)))
@@ -144,7 +145,12 @@ def consolidate_hotspots(store: Store, now: datetime) -> DataFrame:
     ]
     for table in filter(store.has, SUMMARIES):
         writes.append(replace(table, merge_summaries(moved(store.read(table)), table.key)))
-    writes += summary_refresh(store, moved(connections), leaving.unionByName(moved(leaving)))
+    retired = store.read(RETIRED_COUNTS)
+    counted = dated(retired).join(moves, "hotspot_id", "left_semi")
+    if store.has(RETIRED_COUNTS):
+        writes.append(store.rewrite(RETIRED_COUNTS, months_of(counted), moved))
+    days = leaving["hotspot_id", "event_time"].union(counted["hotspot_id", "event_time"])
+    writes += summary_refresh(store, moved(connections), days.union(moved(days)), moved(retired))
     if store.has(DEVICES):
         writes.append(replace(DEVICES, moved(store.read(DEVICES))))
     store.commit(*writes)

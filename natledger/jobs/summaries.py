@@ -1,26 +1,32 @@
 """Keeping the summary tables in step with the connections.
 
 Distinct counts and top lists don't add up, so a summary that new rows touch is counted again from
-the stored connections of its own period. Once retention has dropped connections, the summaries of
-their periods are final.
+the stored connections of its own period, and from the counts that dropped ones have left. Counting
+again is harmless, so a job that stops can simply be run once more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from natledger.functions.times import day_of, month_of
-from natledger.operators.joins import touched_by
+from natledger.functions.times import day_of
+from natledger.operators.joins import measured, touched_by
 from natledger.operators.periods import near, spans_of, whole_months
 from natledger.operators.sketches import device_digests
 from natledger.operators.summaries import daily_summaries, monthly_summaries, with_summary_keys
-from natledger.session import checkpoint
+from natledger.session import checkpoint, side_by_side
 from natledger.store import Store, Table, Write, upsert
-from natledger.store.tables import CONNECTIONS, DAILY_SUMMARIES, DEVICE_DIGESTS, MONTHLY_SUMMARIES
+from natledger.store.tables import (
+    CONNECTIONS,
+    DAILY_SUMMARIES,
+    DEVICE_DIGESTS,
+    MONTHLY_SUMMARIES,
+    RETIRED_COUNTS,
+)
 
 SUMMARIES = {
     DAILY_SUMMARIES: daily_summaries,
@@ -28,8 +34,6 @@ SUMMARIES = {
     DEVICE_DIGESTS: device_digests,
 }
 
-# The store's mark for the first day, as an ordinal, whose connections are all still there.
-COMPLETE_FROM = "connections_complete_from"
 # The store's mark for the version whose connections retention last summarised.
 SUMMARIZED_AT = "summarized_at_version"
 
@@ -40,8 +44,8 @@ def summarize(store: Store, *tables: Table) -> None:
 
 
 def full_summaries(store: Store, tables: Iterable[Table]) -> list[Write]:
-    rows = store.read(CONNECTIONS)
-    return [upsert(each, SUMMARIES[each](_recountable(store, each, rows))) for each in tables]
+    rows, retired = store.read(CONNECTIONS), store.read(RETIRED_COUNTS)
+    return [upsert(table, SUMMARIES[table](rows, retired)) for table in tables]
 
 
 def refresh_summaries(store: Store, arrivals: DataFrame) -> None:
@@ -50,33 +54,34 @@ def refresh_summaries(store: Store, arrivals: DataFrame) -> None:
     store.compact()
 
 
-def summary_refresh(store: Store, connections: DataFrame, changed: DataFrame) -> list[Write]:
+def summary_refresh(
+    store: Store, connections: DataFrame, changed: DataFrame, retired: DataFrame | None = None
+) -> list[Write]:
     """The writes that recount, from ``connections``, the summaries that ``changed`` rows belong to.
 
-    A summary that is left without connections is deleted.
+    ``retired`` takes the place of the stored counts. A summary with nothing left is deleted.
     """
     tables = [table for table in SUMMARIES if store.has(table)]
     if not tables:
         return []
     days = changed.select("hotspot_id", day_of("event_time").alias("event_time")).distinct()
-    days = checkpoint(with_summary_keys(days))
-    spans = spans_of(days)
-    writes = []
-    for table in tables:
-        keys = _recountable(store, table, days).select(*table.key).distinct()
-        rows = near(connections, whole_months(spans) if _is_monthly(table) else spans)
-        rows = touched_by(with_summary_keys(rows), keys, table.key)
-        recounted = checkpoint(SUMMARIES[table](rows))
-        writes.append(upsert(table, recounted, keys.join(recounted, list(table.key), "left_anti")))
-    return writes
-
-
-def _recountable(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose day or month has lost no connections to retention."""
-    if COMPLETE_FROM not in store.marks:
-        return rows
-    period = month_of("event_time") if _is_monthly(table) else day_of("event_time")
-    return rows.where(period >= F.lit(date.fromordinal(store.marks[COMPLETE_FROM])))
+    days, are_few = measured(with_summary_keys(days))
+    spans, retired = spans_of(days), store.read(RETIRED_COUNTS) if retired is None else retired
+
+    def recount(table: Table) -> Write:
+        keys = days.select(*table.key).distinct()
+        periods = whole_months(spans) if _is_monthly(table) else spans
+        inputs = near(connections, periods), dated(near(retired, periods, "summary_date"))
+        touched = (touched_by(with_summary_keys(rows), keys, table.key, are_few) for rows in inputs)
+        recounted = checkpoint(SUMMARIES[table](*touched))
+        return upsert(table, recounted, keys.join(recounted, list(table.key), "left_anti"))
+
+    return side_by_side(store.spark, *(partial(recount, table) for table in tables if spans))
+
+
+def dated(retired: DataFrame) -> DataFrame:
+    """Retired counts with their day as ``event_time``, so that they can stand for connections."""
+    return retired.withColumn("event_time", F.col("summary_date").cast("timestamp_ntz"))
 
 
 def _is_monthly(table: Table) -> bool:

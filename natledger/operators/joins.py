@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natledger.session import checkpoint
+from natledger.session import observed
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # So many hashed slots of keys fit a broadcast even if all are taken.
@@ -21,8 +21,14 @@ SLOT_BITS = 22
 
 def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint a table of flat columns, and tell whether it is small enough to broadcast."""
-    rows = checkpoint(rows)
-    return rows, _is_small(rows)
+    return observed(rows, fits_broadcast(rows))
+
+
+def fits_broadcast(rows: DataFrame) -> Column:
+    """An aggregate that tells whether a table of flat columns is small enough to broadcast."""
+    fixed = str(8 * (len(rows.columns) + 1))
+    texts = (f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
+    return F.expr(f"nvl(sum({' + '.join([fixed, *texts])}), 0) <= {BROADCAST_LIMIT_BYTES}")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -62,16 +68,19 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose keys occur in a checkpointed batch; a small batch costs no shuffle."""
-    return join_null_safe(stored, broadcast_if_small(batch.select(*keys)), keys, "left_semi")
+def touched_by(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], is_small: bool = False
+) -> DataFrame:
+    """The stored rows whose keys occur in a checkpointed batch; a small batch costs no shuffle.
+
+    Its keys are measured here, unless the caller has found that the whole batch ``is_small``.
+    """
+    wanted = batch.select(*keys)
+    return join_null_safe(stored, _hinted(wanted, is_small or _is_small(wanted)), keys, "left_semi")
 
 
 def _is_small(rows: DataFrame) -> bool:
-    fixed = str(8 * (len(rows.columns) + 1))
-    texts = (f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
-    size = rows.selectExpr(f"sum({' + '.join([fixed, *texts])})").first()[0] or 0
-    return size <= BROADCAST_LIMIT_BYTES
+    return rows.select(fits_broadcast(rows)).first()[0]
 
 
 def _hinted(rows: DataFrame, is_small: bool) -> DataFrame:

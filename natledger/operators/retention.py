@@ -42,17 +42,23 @@ def overdue_connections(connections: DataFrame, policy: RetentionPolicy) -> Data
     return on_days(connections, last=newest).where(_before(policy.connections_from) | has_old_line)
 
 
+def expired_connections(connections: DataFrame, policy: RetentionPolicy) -> DataFrame:
+    """The connections that must go, as far as their month still has a summary."""
+    first = policy.summaries_from.replace(day=1)
+    return on_days(connections, first, policy.connections_from - timedelta(days=1))
+
+
 def retained_connections(connections: DataFrame, policy: RetentionPolicy) -> DataFrame:
     raw_line = F.when(~_before(policy.raw_lines_from), F.col("raw_line"))
     return on_days(connections, policy.connections_from).withColumn("raw_line", raw_line)
 
 
-def retained_summaries(summaries: DataFrame, policy: RetentionPolicy) -> DataFrame:
-    """Daily or monthly summaries that are still kept; a month stays as long as its last day."""
+def expired_summaries(summaries: DataFrame, policy: RetentionPolicy) -> DataFrame:
+    """The daily or monthly summaries that must go; a month stays as long as its last day."""
     if "summary_date" in summaries.columns:
-        return summaries.where(F.col("summary_date") >= policy.summaries_from)
+        return summaries.where(F.col("summary_date") < policy.summaries_from)
     last_day = F.last_day(F.make_date("summary_year", "summary_month", F.lit(1)))
-    return summaries.where(last_day >= policy.summaries_from)
+    return summaries.where(last_day < policy.summaries_from)
 
 
 def compliance(hotspots: DataFrame, connections: DataFrame, policy: RetentionPolicy) -> DataFrame:

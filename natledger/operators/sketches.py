@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from natledger.functions.network import protocol_family
 from natledger.functions.times import month_of
-from natledger.operators.summaries import DAY_KEY, with_summary_keys
+from natledger.operators.summaries import DAY_KEY, device_sightings
 
 # 2^13 registers: 8 KB at most, and a standard error of about 1.2%.
 DIGEST_BITS = 13
@@ -19,11 +19,11 @@ PERCENTILES = (50, 95, 99)
 RANK_ERROR = 0.001
 
 
-def device_digests(connections: DataFrame) -> DataFrame:
+def device_digests(connections: DataFrame, retired: DataFrame | None = None) -> DataFrame:
     """A HyperLogLog ``digest`` of the devices at each hotspot and day."""
     # Hashed first, because the sketch would skip an empty MAC.
-    digest = F.hll_sketch_agg(F.xxhash64("src_mac"), DIGEST_BITS)
-    return with_summary_keys(connections).groupBy(*DAY_KEY).agg(digest.alias("digest"))
+    digest = F.hll_sketch_agg(F.xxhash64("value"), DIGEST_BITS)
+    return device_sightings(connections, retired).groupBy(*DAY_KEY).agg(digest.alias("digest"))
 
 
 def estimate_unique_users(digests: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Daily and monthly summaries per hotspot, which outlive the connections that they describe."""
+"""Daily and monthly summaries per hotspot, which outlive the connections that they describe.
+
+Distinct counts and top lists don't add up, but the day counts behind them do. So connections that
+are dropped leave their ``day_counts``, and every summary takes such ``retired`` counts along with
+the connections. It then equals the summary of all rows, however they were split or ordered.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natledger.functions.measures import days_active, total, traffic_measures
+from natledger.functions.measures import days_active, total
 from natledger.functions.times import day_of
 
 DAY_KEY = ["hotspot_id", "summary_date"]
 MONTH_KEY = ["hotspot_id", "summary_year", "summary_month"]
 TOP_LISTS = {"top_protocols": "protocol", "top_destinations": "dst_ip"}
+# A day count's ``kind`` is the place of its column here.
+COUNTED = ("src_mac", *TOP_LISTS.values())
 TOP = 5
 RANKING_SHARES = 32
 
@@ -25,28 +32,39 @@ def with_summary_keys(connections: DataFrame) -> DataFrame:
     )
 
 
-def daily_summaries(connections: DataFrame, top: int = TOP) -> DataFrame:
+def day_counts(connections: DataFrame, retired: DataFrame | None = None) -> DataFrame:
+    """The ``count`` and ``bytes`` of each ``value`` of each ``kind``, by hotspot and day."""
+    values = F.posexplode(F.array(*COUNTED)).alias("kind", "value")
+    return (
+        _with_retired(connections, [values], retired)
+        .groupBy(*DAY_KEY, "kind", "value")
+        .agg(F.sum("count").alias("count"), F.sum("bytes").alias("bytes"))
+    )
+
+
+def device_sightings(connections: DataFrame, retired: DataFrame | None = None) -> DataFrame:
+    """Rows like the ``day_counts`` of the devices alone, not yet added up."""
+    device = [F.lit(0).alias("kind"), F.col("src_mac").alias("value")]
+    return _with_retired(connections, device, retired).where("kind = 0")
+
+
+def daily_summaries(
+    connections: DataFrame, retired: DataFrame | None = None, top: int = TOP
+) -> DataFrame:
     """Totals and the most frequent protocols and destinations of each hotspot and day.
 
     One pass counts devices, protocols and destinations together. A day's values are ranked in
     several shares, so that a busy hotspot's are never sorted by one task.
     """
-    columns = ["src_mac", *TOP_LISTS.values()]
-    counts = (
-        with_summary_keys(connections)
-        .select(*DAY_KEY, "packet_size", F.posexplode(F.array(*columns)).alias("kind", "value"))
-        .groupBy(*DAY_KEY, "kind", "value")
-        .agg(F.count("*").alias("count"), F.sum("packet_size").alias("bytes"))
-    )
     share = Window.partitionBy(*DAY_KEY, "kind", F.pmod(F.hash("value"), F.lit(RANKING_SHARES)))
     rank = F.row_number().over(share.orderBy(F.isnull("value"), F.desc("count"), "value"))
     is_device = F.col("kind") == 0
 
     def top_list(column: str) -> Column:
-        leads = F.expr(f"kind = {columns.index(column)} AND rank <= {top} AND value IS NOT NULL")
+        leads = F.expr(f"kind = {COUNTED.index(column)} AND rank <= {top} AND value IS NOT NULL")
         return _leaders(F.collect_list(F.when(leads, F.struct("value", "count"))), top)
 
-    days = counts.withColumn("rank", rank).groupBy(*DAY_KEY)
+    days = day_counts(connections, retired).withColumn("rank", rank).groupBy(*DAY_KEY)
     return days.agg(
         total(F.when(is_device, F.col("count"))).alias("total_connections"),
         F.count(F.when(is_device, F.col("value"))).alias("unique_users"),
@@ -55,17 +73,43 @@ def daily_summaries(connections: DataFrame, top: int = TOP) -> DataFrame:
     )
 
 
-def monthly_summaries(connections: DataFrame) -> DataFrame:
+def monthly_summaries(connections: DataFrame, retired: DataFrame | None = None) -> DataFrame:
     """Totals of each hotspot and month, and the connections on an average day with traffic."""
+    day = F.col("summary_date")
     return (
-        with_summary_keys(connections)
+        device_sightings(connections, retired)
+        .withColumns({"summary_year": F.year(day), "summary_month": F.month(day)})
         .groupBy(*MONTH_KEY)
-        .agg(*traffic_measures(), days_active("event_time").alias("days"))
+        .agg(
+            total("count").alias("total_connections"),
+            F.count_distinct("value").alias("unique_users"),
+            total("bytes").alias("total_bytes"),
+            days_active(day).alias("days"),
+        )
         .withColumn("avg_daily_connections", F.expr("(total_connections + days div 2) div days"))
         .drop("days")
     )
 
 
+def period_summaries(daily: DataFrame, monthly: DataFrame, connections: DataFrame) -> DataFrame:
+    """Both kinds of summary by ``grain``, each with the ``rows_kept`` of its connections."""
+    keys = ["grain", "hotspot_id", "period_start"]
+    days = daily.withColumns({"grain": F.lit("day"), "period_start": F.col("summary_date")})
+    first_day = F.make_date("summary_year", "summary_month", F.lit(1))
+    months = monthly.withColumns({"grain": F.lit("month"), "period_start": first_day})
+    both = "stack(2, 'day', summary_date, 'month', trunc(summary_date, 'month'))"
+    kept = (
+        with_summary_keys(connections)
+        .groupBy(*DAY_KEY)
+        .count()
+        .selectExpr("hotspot_id", "count", f"{both} AS (grain, period_start)")
+        .groupBy(keys)
+        .agg(F.sum("count").alias("rows_kept"))
+    )
+    columns = [*keys, "total_connections", "unique_users", "total_bytes"]
+    return days.select(columns).union(months.select(columns)).join(kept, keys, "left").fillna(0)
+
+
 def top_list_text(top_list: str) -> Column:
     """A top list on one line, such as ``TCP (SYN)=7;UDP=3``."""
     entries = F.transform(top_list, lambda entry: F.concat_ws("=", entry["value"], entry["count"]))
@@ -73,7 +117,7 @@ def top_list_text(top_list: str) -> Column:
 
 
 def merge_summaries(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Combine the summaries that have come to share a key, when their connections are gone.
+    """Combine the summaries that have come to share a key, where nothing is left to count.
 
     Totals add up and digests unite. Nothing tells which devices or days they have in common, so
     ``unique_users`` and the days behind the daily average are those of the largest. Top lists add
@@ -103,6 +147,14 @@ def merge_summaries(summaries: DataFrame, key: Sequence[str]) -> DataFrame:
     return summaries.groupBy(*key).agg(*measures)
 
 
+def _with_retired(
+    connections: DataFrame, kind_and_value: Sequence[Column], retired: DataFrame | None
+) -> DataFrame:
+    one, size = F.lit(1).cast("long").alias("count"), F.col("packet_size").alias("bytes")
+    rows = with_summary_keys(connections).select(*DAY_KEY, *kind_and_value, one, size)
+    return rows if retired is None else rows.union(retired.select(rows.columns))
+
+
 def _leaders(entries: Column, top: int) -> Column:
     """The first entries by falling count, and then by value."""
     keyed = F.transform(entries, lambda entry: F.struct(-entry["count"], entry.alias("entry")))

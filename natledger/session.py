@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from natledger.sources.filesystem import Folder, escape_glob
 
@@ -102,6 +102,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, *measures: Column, materialize: Materializer = checkpoint) -> tuple:
+    """The stored rows, and then some aggregates of them, which are taken while they are written."""
+    observation = Observation()
+    named = (measure.alias(str(place)) for place, measure in enumerate(measures))
+    stored = materialize(rows.observe(observation, *named))
+    return stored, *observation.get.values()
+
+
 @contextmanager
 def staging_area(spark: SparkSession) -> Iterator[Materializer]:
     """Like ``checkpoint``, but as Parquet and only for the duration of the block.

@@ -118,6 +118,11 @@ class Store:
         """A table's rows, with ``event_month`` if it is kept by month. A missing table is empty."""
         return self._read(table, lambda folder: True)
 
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions that the store has written, attached files aside."""
+        entry = self._entry(table)
+        return set(map(_partition_of, entry.settled + entry.recent))
+
     def added_since(self, table: Table, earlier: Store) -> DataFrame:
         """At least the rows that a table without a key has gained since an earlier version."""
         known = earlier._entry(table).folders()

@@ -106,6 +106,14 @@ DEVICE_DIGESTS = Table(
     key=("hotspot_id", "summary_date"),
 )
 
+# What summaries need of dropped connections: how often each device, protocol and destination came
+# on a day. Nothing here tells which device went where, or when.
+RETIRED_COUNTS = Table(
+    "retired_counts",
+    "hotspot_id BIGINT, summary_date DATE, kind INT, value STRING, count BIGINT, bytes BIGINT",
+    month_of="summary_date",
+)
+
 SEARCH_DOCUMENTS = Table(
     "search_documents",
     "index_day STRING, timestamp STRING, hotspot_name STRING, src_mac STRING, src_ip STRING, "
