@@ -21,6 +21,7 @@ class LoaderConfig:
         host_from_folder: take a file's folder as the host, whatever its lines say.
         keep_raw_lines: store each connection's line with it.
         hold_back_unfinished: leave a last line without a line feed to a later pass.
+        follow_rotation: in a tree, also read ``name.log.1``, ``name.log.2.gz`` and the like.
         outputs: which of ``OUTPUTS`` every load keeps up to date.
         log_directories: the roots of the log tree.
         files_per_batch: the most files that go into one commit.
@@ -34,6 +35,7 @@ class LoaderConfig:
     host_from_folder: bool = False
     keep_raw_lines: bool = True
     hold_back_unfinished: bool = False
+    follow_rotation: bool = True
     outputs: tuple[str, ...] = ("users", "search_documents", "cache")
     log_directories: tuple[str, ...] = ()
     files_per_batch: int = 10_000

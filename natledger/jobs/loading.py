@@ -2,20 +2,25 @@
 
 A batch is parsed once and staged. Everything derived from it, and the manifest entries that
 mark its lines as read, goes into a single commit, so each line counts exactly once however often
-its file is submitted and wherever a run stops.
+its file is submitted and wherever a run stops. Counts, sizes and highest ids are observed while
+rows are written anyway, and cost no job of their own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from natledger.functions.measures import total
 from natledger.functions.times import moment
+from natledger.jobs.compaction import compact
 from natledger.jobs.config import LoaderConfig
 from natledger.jobs.registry import activate_folders, registration
+from natledger.operators import rotation
 from natledger.operators.documents import cache_entries, search_documents, unexpired
 from natledger.operators.events import failure_events, file_events, file_outcomes
 from natledger.operators.files import (
@@ -23,11 +28,11 @@ from natledger.operators.files import (
     folder_name,
     manifest_entries,
     pending_files,
-    restart_replaced,
     unread_lines,
 )
 from natledger.operators.hotspots import logged_hosts, reject_unknown_hosts, with_hotspot_id
-from natledger.operators.ordering import number_rows
+from natledger.operators.joins import fits_broadcast, touched_by
+from natledger.operators.ordering import label_rows, number_rows
 from natledger.operators.parsing import (
     PREVIEW_LINES,
     LineFormat,
@@ -36,15 +41,30 @@ from natledger.operators.parsing import (
     preview_lines,
     rejected_lines,
 )
-from natledger.operators.users import tally_by_host, tally_users, updated_devices, updated_users
-from natledger.session import checkpoint, side_by_side, staging_area
-from natledger.sources.log_files import LogFiles, LogSource, LogTree, number_lines
+from natledger.operators.users import (
+    USER_KEY,
+    tally_by_host,
+    tally_users,
+    updated_devices,
+    updated_users,
+)
+from natledger.session import checkpoint, observed, side_by_side, staging_area
+from natledger.sources.log_files import (
+    LogFiles,
+    LogSource,
+    LogTree,
+    NumberedLines,
+    Workload,
+    number_lines,
+    workload,
+)
 from natledger.store import Store, Write, append, replace, upsert
 from natledger.store.tables import (
     ALIASES,
     CONNECTION_CACHE,
     CONNECTIONS,
     DEVICES,
+    DISPLACED_FILES,
     HOTSPOTS,
     MANIFEST,
     QUARANTINE,
@@ -67,7 +87,8 @@ def sync_tree(
     """Register a tree's new folders as hotspots, and load its files. See ``load_source``."""
     if not dry_run:
         store.retrying(lambda: activate_folders(store, tree.folders(), now))
-    return load_source(store, tree, config, now, dry_run)
+    source = tree.with_generations() if config.follow_rotation else tree
+    return load_source(store, source, config, now, dry_run)
 
 
 def load_source(
@@ -75,8 +96,10 @@ def load_source(
 ) -> DataFrame:
     """Load what is new in the files that appeared, grew or were replaced since the last pass.
 
-    Returns each file's outcome. A file that can't be read gets an ERROR and is tried again by the
-    next pass. A dry run changes nothing, and shows instead how each file's first lines would parse.
+    A file that a rotation has renamed or compressed goes on where it was left.
+
+    Returns each file's outcome. A file that can't be read gets an ERROR, once, and every pass tries
+    it again. A dry run changes nothing, and shows instead how each file's first lines would parse.
     """
     if dry_run:
         return preview_lines(source.first_lines(PREVIEW_LINES), config.line_format)
@@ -95,44 +118,52 @@ def load_table(
     """``load_source`` for logs that a shipper delivers as tables of files and numbered lines."""
     if dry_run:
         return preview_lines(lines.withColumn("file_mtime", moment(now)), config.line_format)
-    pending = checkpoint(pending_files(files, store.read(MANIFEST)))
-    if not pending.isEmpty():
+    pending, count = observed(pending_files(files, store.read(MANIFEST)), F.count("*"))
+    if count:
         unread = unread_lines(lines, pending, config.hold_back_unfinished)
         with staging_area(store.spark) as stage:
-            judged = number_rows(judge_lines(unread, config.line_format), materialize=stage)
-            store.commit(*batch_writes(store, judged, pending, config, now))
-        store.compact()
+            judged = label_rows(judge_lines(unread, config.line_format), materialize=stage)
+            writes, audit = _line_writes(store, NumberedLines(*judged), config, now)
+            unopened = dict.fromkeys(("head_bytes", "head_hash", "error"), F.lit(None))
+            entries = manifest_entries(pending, audit).withColumns(unopened)
+            store.commit(*writes, upsert(MANIFEST, entries))
+        compact(store)
     return _outcomes_at(store, now)
 
 
-def batch_writes(
-    store: Store,
-    judged: DataFrame,
-    pending: DataFrame,
-    config: LoaderConfig,
-    now: datetime,
-    unreadable: DataFrame | None = None,
-) -> list[Write]:
-    """All that the unread lines of some pending files change, once judged and numbered."""
-    judged, registry = _assign_hotspots(store, judged, config, now)
-    audit, connections, tallies = side_by_side(
-        store.spark,
-        lambda: checkpoint(audit_files(judged)),
-        lambda: _connection_writes(store, judged, config, now),
-        lambda: _tally_writes(store, judged, config, now),
+def pending_batches(
+    store: Store, source: LogSource, config: LoaderConfig
+) -> Iterator[tuple[DataFrame, Workload, bool]]:
+    """The files that have changed, as ``resume_files`` gives them, in batches for one commit each.
+
+    With each comes its workload, and whether any file of the pass has moved. Records pass between
+    the files of a log, so those are never parted.
+    """
+    drains = not config.hold_back_unfinished
+    compared = rotation.compare_with_manifest(source.listing(), store.read(MANIFEST), drains)
+    tasks = store.spark.sparkContext.defaultParallelism
+    spread = compared.repartition(tasks, rotation.unpacked_name("file_path"))
+    changes = rotation.without_twins(source.with_heads(rotation.worth_opening(spread)))
+    changes, count, size, known = observed(
+        changes, F.count("mtime"), total("size_bytes"), F.count("known")
     )
-    events = file_events(audit, now)
-    if unreadable is not None and not unreadable.isEmpty():
-        events = events.union(failure_events(unreadable, now))
-        pending = pending.join(unreadable, F.expr("file_path = source_file"), "left_anti")
-    return [
-        *registry,
-        *connections,
-        *tallies,
-        append(QUARANTINE, rejected_lines(judged)),
-        append(SYSTEM_LOG, events),
-        upsert(MANIFEST, manifest_entries(pending, audit)),
-    ]
+    if not count:
+        return
+    if known or store.has(DISPLACED_FILES):
+        resumed = rotation.resume_files(changes, store.read(DISPLACED_FILES))
+        measures = *workload(F.col("has_unread")), F.bool_or(rotation.has_moved())
+        files, unread, size, have_moved = observed(resumed, *measures)
+    else:
+        files, unread, have_moved = rotation.resume_files(changes, None), count, False
+    batches = math.ceil(count / config.files_per_batch)
+    work, batch = Workload(math.ceil(unread / batches), size // batches), F.lit(0)
+    if batches > 1:
+        log = rotation.log_name("file_path")
+        placed = number_rows(files.orderBy(log, "file_path"), "place", after=-1)
+        files = checkpoint(placed.withColumn("place", F.min("place").over(Window.partitionBy(log))))
+        batch = F.expr(f"place div {config.files_per_batch}")
+    for number in range(batches):
+        yield files.where(batch == number), work, have_moved
 
 
 def quarantine_rejects(
@@ -160,12 +191,12 @@ def replay_quarantine(store: Store, config: LoaderConfig, now: datetime) -> None
             F.coalesce("file_mtime", "mtime", moment(now)).alias("file_mtime"),
         )
     )
-    judged = number_rows(judge_lines(lines, config.line_format))
+    judged, last_row = label_rows(judge_lines(lines, config.line_format))
     judged, registry = _assign_hotspots(store, judged, config, now)
     store.commit(
         *registry,
-        *_connection_writes(store, judged, config, now),
-        *_tally_writes(store, judged, config, now),
+        *_connection_writes(store, judged, last_row, config, now),
+        *_tally_writes(store, tally_users(accepted_lines(judged)), config.outputs, now),
         replace(QUARANTINE, rejected_lines(judged)),
     )
 
@@ -174,14 +205,13 @@ def merge_users(store: Store, parsed: DataFrame, now: datetime) -> None:
     """Add parsed lines to the user tally alone, registering their unseen hosts."""
     pairs = checkpoint(tally_by_host(parsed))
     registry = registration(store, logged_hosts(pairs.select("hotspot_name", "first_line.*")), now)
-    tally = checkpoint(with_hotspot_id(pairs, registry.rows).drop("hotspot_name", "first_line"))
-    store.commit(registry, _user_write(store, tally, now))
+    tally = with_hotspot_id(pairs, registry.rows).drop("hotspot_name", "first_line")
+    store.commit(registry, *_tally_writes(store, tally, ["users"], now))
 
 
 def merge_devices(store: Store, connections: DataFrame) -> None:
     """Add a load of connections to the device tally alone."""
-    tally = checkpoint(tally_users(connections))
-    store.commit(upsert(DEVICES, updated_devices(store.read(DEVICES), tally)))
+    store.commit(*_tally_writes(store, tally_users(connections), ["devices"]))
 
 
 def import_connections(store: Store, connections: DataFrame) -> None:
@@ -192,24 +222,50 @@ def import_connections(store: Store, connections: DataFrame) -> None:
 
 
 def _load_pending(store: Store, source: LogSource, config: LoaderConfig, now: datetime) -> None:
-    pending = checkpoint(pending_files(source.listing(), store.read(MANIFEST), by_size_too=True))
-    count, resumed = pending.agg(F.count("*"), F.count("first_line_hash")).first()
-    if resumed:
-        first_lines = source.first_lines(1, pending.dropna(subset="first_line_hash"))
-        pending = checkpoint(restart_replaced(pending, first_lines))
-    limit = config.files_per_batch
-    if count > limit:
-        pending = number_rows(pending.orderBy("file_path"), "place", after=-1)
-    for first in range(0, count, limit):
-        in_batch = F.col("place").between(first, first + limit - 1)
-        files = pending.where(in_batch) if count > limit else pending
+    for files, work, have_moved in pending_batches(store, source, config):
         with staging_area(store.spark) as stage:
-            judged = judge_lines(source.scan(files), config.line_format)
-            judged, unreadable = number_lines(judged, stage)
-            judged = judged.where("has_newline") if config.hold_back_unfinished else judged
-            writes = batch_writes(store, judged, files, config, now, unreadable)
+            scanned = source.scan(files.where("has_unread").drop("known", "record"), work)
+            lines = number_lines(judge_lines(scanned, config.line_format), stage)
+            if config.hold_back_unfinished:
+                lines = lines._replace(rows=lines.rows.where("has_newline"))
+            files = rotation.with_errors(files, lines.unreadable)
+            failures = failure_events(rotation.new_failures(files), now)
+            writes, audit = _line_writes(store, lines, config, now, failures)
+            writes += _manifest_writes(files, audit, have_moved)
             store.commit(*writes, relies_on=(HOTSPOTS, MANIFEST, USERS, DEVICES))
-        store.compact()
+        compact(store)
+
+
+def _manifest_writes(files: DataFrame, audit: DataFrame, have_moved: bool) -> list[Write]:
+    entries = rotation.with_fingerprints(manifest_entries(files, audit))
+    if not have_moved:
+        return [upsert(MANIFEST, entries)]
+    vacated, displaced, found_again = rotation.record_moves(files)
+    return [upsert(MANIFEST, entries, vacated), upsert(DISPLACED_FILES, displaced, found_again)]
+
+
+def _line_writes(
+    store: Store,
+    lines: NumberedLines,
+    config: LoaderConfig,
+    now: datetime,
+    failures: DataFrame | None = None,
+) -> tuple[list[Write], DataFrame]:
+    """All that some judged lines change but the manifest, and the audit of their files."""
+    judged, registry = _assign_hotspots(store, lines.rows, config, now)
+    as_stored = judged
+    if "origin" in judged.columns:
+        as_stored = judged.withColumn("source_file", F.col("origin"))
+    audit, connections, tallies = side_by_side(
+        store.spark,
+        lambda: checkpoint(audit_files(judged)),
+        lambda: _connection_writes(store, as_stored, lines.last_row, config, now),
+        lambda: _tally_writes(store, tally_users(accepted_lines(judged)), config.outputs, now),
+    )
+    events = file_events(audit, now)
+    logged = append(SYSTEM_LOG, events if failures is None else events.union(failures))
+    rejects = append(QUARANTINE, rejected_lines(as_stored))
+    return [*registry, *connections, *tallies, rejects, logged], audit
 
 
 def _assign_hotspots(
@@ -226,11 +282,10 @@ def _assign_hotspots(
 
 
 def _connection_writes(
-    store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
+    store: Store, judged: DataFrame, last_row: int, config: LoaderConfig, now: datetime
 ) -> list[Write]:
     """The accepted lines as connections, whose ids follow their ``row_no``, and as documents."""
     last_id = store.last_id(CONNECTIONS)
-    last_row = judged.agg(F.max("row_no")).first()[0] or 0
     connections = accepted_lines(judged).withColumns(
         {
             "id": F.col("row_no") + last_id,
@@ -257,22 +312,22 @@ def _cache_write(store: Store, entries: DataFrame, now: datetime) -> Write:
 
 
 def _tally_writes(
-    store: Store, judged: DataFrame, config: LoaderConfig, now: datetime
+    store: Store, tally: DataFrame, outputs: Collection[str], now: datetime | None = None
 ) -> list[Write]:
-    if not {"users", "devices"} & set(config.outputs):
+    """Add a tally to the users, the devices or both. Only the buckets of its MACs are read."""
+    if not {"users", "devices"} & set(outputs):
         return []
-    tally = checkpoint(tally_users(accepted_lines(judged)))
-    writes = [_user_write(store, tally, now)] if "users" in config.outputs else []
-    if "devices" in config.outputs:
-        writes.append(upsert(DEVICES, updated_devices(store.read(DEVICES), tally)))
+    tally, is_small, buckets = observed(tally, fits_broadcast(tally), F.collect_set(USERS.bucket))
+    writes = []
+    if "users" in outputs:
+        touched = touched_by(store.read_buckets(USERS, buckets), tally, USER_KEY, is_small)
+        users, last_id = updated_users(touched, tally, store.last_id(USERS), now)
+        writes.append(upsert(USERS, users, last_id=last_id))
+    if "devices" in outputs:
+        touched = touched_by(store.read_buckets(DEVICES, buckets), tally, DEVICES.key, is_small)
+        writes.append(upsert(DEVICES, updated_devices(touched, tally)))
     return writes
 
 
-def _user_write(store: Store, tally: DataFrame, now: datetime) -> Write:
-    last_id = store.last_id(USERS)
-    users = updated_users(store.read(USERS), tally, last_id, now)
-    return upsert(USERS, users, last_id=last_id + tally.count())
-
-
 def _outcomes_at(store: Store, now: datetime) -> DataFrame:
     return file_outcomes(store.read(SYSTEM_LOG).where(F.col("created_at") == moment(now)))

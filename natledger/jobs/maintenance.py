@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from natledger.functions.measures import total
 from natledger.functions.times import moment, start_of
 from natledger.jobs.backup import Backups, compare_months
+from natledger.jobs.compaction import compact, layout, merge_small_files
 from natledger.jobs.summaries import SUMMARIES, SUMMARIZED_AT, full_summaries, summary_refresh
 from natledger.operators.cleaning import is_incomplete, is_misdated, redate, refill
 from natledger.operators.documents import index_days
@@ -31,6 +32,7 @@ from natledger.store.tables import (
     CONNECTION_ROWS,
     CONNECTIONS,
     DAILY_SUMMARIES,
+    DISPLACED_FILES,
     MONTH,
     MONTHLY_SUMMARIES,
     QUARANTINE,
@@ -59,28 +61,29 @@ def enforce_retention(store: Store, policy: RetentionPolicy) -> None:
         drop_expired(store, policy)
 
     store.retrying(enforce)
+    store.retrying(lambda: compact(store))
 
 
 def compact_connections(store: Store, source: DataFrame | None = None) -> DataFrame:
     """Merge the small files that loads leave in each month, and show that no row has changed.
 
     Gives each month's loads and files before, and its files, rows and bytes afterwards.
-    ``differing_rows`` compares those with ``source``, by default the connections as they were.
+    ``differing_rows`` compares the merged months with what they were, or else all with ``source``.
     Readers and loaders may go on meanwhile. Adopted files are neither merged nor counted.
     """
-    before = store.layout(CONNECTIONS).groupBy(MONTH)
+    before = layout(store, CONNECTIONS).groupBy(MONTH)
     before = before.agg(F.count("*").alias("load_count"), F.sum("files").alias("files_before"))
-    has_merged = store.retrying(lambda: store.merge_small_files(CONNECTIONS))
+    months = store.retrying(lambda: merge_small_files(store, CONNECTIONS))
+    compared = stored = store.read(CONNECTIONS)
     if source is None:
-        unmerged = Store(store.spark, store.root, store.version - 1) if has_merged else store
-        source = unmerged.read(CONNECTIONS)
-    after = store.layout(CONNECTIONS).groupBy(MONTH).agg(F.sum("files").alias("files_after"))
-    stored = store.read(CONNECTIONS)
+        unmerged = Store(store.spark, store.root, store.version - bool(months)).read(CONNECTIONS)
+        source, compared = (rows.where(F.col(MONTH).isin(months)) for rows in (unmerged, stored))
+    after = layout(store, CONNECTIONS).groupBy(MONTH).agg(F.sum("files").alias("files_after"))
     sizes = F.count("*").alias("row_count"), total("packet_size").alias("total_bytes")
     return (
         before.join(after, MONTH, "full")
         .join(stored.groupBy(MONTH).agg(*sizes), MONTH, "full")
-        .join(compare_months(CONNECTION_ROWS, source, stored), MONTH, "full")
+        .join(compare_months(CONNECTION_ROWS, source, compared), MONTH, "full")
         .fillna(0)
     )
 
@@ -122,6 +125,7 @@ def drop_expired(store: Store, policy: RetentionPolicy) -> None:
         writes.append(store.rewrite(SEARCH_DOCUMENTS, days, lambda rows: rows.where(is_kept)))
     store.commit(*writes, relies_on=SUMMARIES)
     _drop_rows(store, QUARANTINE, F.col("file_mtime") < moment(start_of(policy.raw_lines_from)))
+    _drop_rows(store, DISPLACED_FILES, F.col("mtime") < moment(start_of(policy.raw_lines_from)))
     _drop_rows(store, CONNECTION_CACHE, F.col("expires_at") <= moment(start_of(policy.today)))
 
 

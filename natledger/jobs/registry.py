@@ -29,7 +29,7 @@ from natledger.operators.joins import broadcast_if_small, lookup_table
 from natledger.operators.periods import months_of
 from natledger.operators.summaries import merge_summaries
 from natledger.operators.users import merge_repeated_users, recounted_devices
-from natledger.session import checkpoint
+from natledger.session import checkpoint, observed
 from natledger.store import Store, Write, append, replace
 from natledger.store.tables import (
     ALIASES,
@@ -55,8 +55,8 @@ def registration(
 ) -> Write:
     """The registry's next version: the stored or given hotspots, plus the wanted ones they lack."""
     hotspots = store.read(HOTSPOTS) if hotspots is None else hotspots
-    newcomers = checkpoint(unregistered(wanted, hotspots))
-    last_id, count = _last_hotspot_id(store), newcomers.count()
+    newcomers, count = observed(unregistered(wanted, hotspots), F.count("*"))
+    last_id = _last_hotspot_id(store)
     if count:
         hotspots = with_newcomers(hotspots, newcomers, last_id, now)
     return replace(HOTSPOTS, hotspots, last_id + count)
@@ -82,8 +82,8 @@ def activate_folders(store: Store, listing: DataFrame, now: datetime) -> None:
     Names are remembered, so a hotspot that is retired later stays so though its folder remains.
     """
     found = hotspot_folders(listing).select("name")
-    names = checkpoint(found.subtract(store.read(DISCOVERED_FOLDERS)))
-    if not names.isEmpty():
+    names, count = observed(found.subtract(store.read(DISCOVERED_FOLDERS)), F.count("*"))
+    if count:
         known = reactivated(store.read(HOTSPOTS), names, now)
         registry = registration(store, folder_hotspots(names, now), now, known)
         store.commit(registry, append(DISCOVERED_FOLDERS, names), relies_on=[HOTSPOTS])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natledger.functions.times import day_of
+from natledger.jobs.compaction import compact
 from natledger.operators.joins import measured, touched_by
 from natledger.operators.periods import near, spans_of, whole_months
 from natledger.operators.sketches import device_digests
@@ -51,7 +52,7 @@ def full_summaries(store: Store, tables: Iterable[Table]) -> list[Write]:
 def refresh_summaries(store: Store, arrivals: DataFrame) -> None:
     """Update the summaries that newly stored connections touch, however late these are."""
     store.commit(*summary_refresh(store, store.read(CONNECTIONS), arrivals), relies_on=SUMMARIES)
-    store.compact()
+    compact(store)
 
 
 def summary_refresh(

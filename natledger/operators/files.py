@@ -21,7 +21,7 @@ ARCHIVE_FOLDER = "archived"
 ARCHIVE_DAYS = 365
 LAST_LINE_WIDTH = 100
 # The columns of an audit that only the manifest needs.
-AUDITED_PROGRESS = ("last_line_no", "last_byte", "first_hash")
+AUDITED_PROGRESS = ("last_line_no", "last_byte")
 
 
 def is_watched(path: str) -> Column:
@@ -45,11 +45,11 @@ def hotspot_folders(listing: DataFrame) -> DataFrame:
     )
 
 
-def pending_files(files: DataFrame, manifest: DataFrame, by_size_too: bool = False) -> DataFrame:
+def pending_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """The files whose time changed since the manifest was written, why, and how much to skip.
 
     A file that shrank was replaced, so it is read again from its start. ``bytes_done`` is null
-    where only the ``lines_done`` are known. ``by_size_too`` catches changes within one clock tick.
+    where only the ``lines_done`` are known.
     """
     known = manifest.select(
         "file_path",
@@ -57,7 +57,6 @@ def pending_files(files: DataFrame, manifest: DataFrame, by_size_too: bool = Fal
         F.col("size_bytes").alias("known_size"),
         "lines_done",
         "bytes_done",
-        "first_line_hash",
     )
     size, known_size = F.col("size_bytes"), F.col("known_size")
     reason = (
@@ -68,7 +67,7 @@ def pending_files(files: DataFrame, manifest: DataFrame, by_size_too: bool = Fal
     )
     return (
         files.join(known, "file_path", "left")
-        .where(F.expr("NOT mtime <=> known_mtime") | ((size != known_size) & by_size_too))
+        .where("NOT mtime <=> known_mtime")
         .select(
             "file_path",
             folder_name("file_path").alias("source_dir"),
@@ -77,25 +76,10 @@ def pending_files(files: DataFrame, manifest: DataFrame, by_size_too: bool = Fal
             reason.alias("reason"),
             or_zero(F.when(size >= known_size, F.col("lines_done"))).alias("lines_done"),
             F.when(size >= known_size, F.col("bytes_done")).alias("bytes_done"),
-            F.when(size >= known_size, F.col("first_line_hash")).alias("first_line_hash"),
         )
     )
 
 
-def restart_replaced(pending: DataFrame, first_lines: DataFrame) -> DataFrame:
-    """Pending files, with nothing to skip in those whose first line isn't the one that was loaded.
-
-    Its size doesn't give away a file that was rotated and has outgrown the old one since.
-    """
-    found = first_lines.select(
-        F.col("source_file").alias("file_path"), F.xxhash64(strip("line_text")).alias("found_hash")
-    )
-    is_replaced = F.col("found_hash") != F.col("first_line_hash")
-    anew = {"reason": "replaced", "lines_done": 0, "bytes_done": None, "first_line_hash": None}
-    progress = {name: F.when(is_replaced, anew[name]).otherwise(F.col(name)) for name in anew}
-    return pending.join(found, "file_path", "left").withColumns(progress).drop("found_hash")
-
-
 def unread_lines(lines: DataFrame, pending: DataFrame, hold_back_unfinished: bool) -> DataFrame:
     """The lines of checkpointed pending files that no pass has read, with their ``file_mtime``."""
     progress = pending.select(
@@ -107,17 +91,11 @@ def unread_lines(lines: DataFrame, pending: DataFrame, hold_back_unfinished: boo
 
 
 def manifest_entries(pending: DataFrame, audit: DataFrame) -> DataFrame:
-    """How far each pending file has been read once the audited lines are stored."""
+    """The pending files, with how far each has been read once the audited lines are stored."""
     read = audit.select(F.col("source_file").alias("file_path"), *AUDITED_PROGRESS)
     bytes_done = F.when(F.isnull("last_line_no"), F.col("bytes_done")).otherwise(F.col("last_byte"))
-    return pending.join(read, "file_path", "left").select(
-        "file_path",
-        "mtime",
-        F.greatest("size_bytes", bytes_done).alias("size_bytes"),
-        F.greatest("lines_done", "last_line_no").alias("lines_done"),
-        bytes_done.alias("bytes_done"),
-        F.coalesce("first_hash", "first_line_hash").alias("first_line_hash"),
-    )
+    progress = {"lines_done": F.greatest("lines_done", "last_line_no"), "bytes_done": bytes_done}
+    return pending.join(read, "file_path", "left").withColumns(progress)
 
 
 def newest_logs(listing: DataFrame) -> DataFrame:
@@ -171,10 +149,7 @@ def archived_files(listing: DataFrame, now: datetime, keep_days: int = ARCHIVE_D
 def audit_files(judged: DataFrame) -> DataFrame:
     """For each file: the lines read, and how many were blank, accepted, or rejected and why."""
     verdict = F.col("verdict")
-    line_end = first_hash = F.lit(None).cast("long")
-    if "line_end" in judged.columns:
-        line_end = F.col("line_end")
-        first_hash = F.when(F.expr("line_no = 1 AND has_newline"), F.xxhash64("raw_line"))
+    line_end = F.col("line_end") if "line_end" in judged.columns else F.lit(None).cast("long")
     return judged.groupBy("source_file").agg(
         F.count("*").alias("lines_read"),
         F.count_if(verdict == BLANK).alias("blank_lines"),
@@ -182,7 +157,6 @@ def audit_files(judged: DataFrame) -> DataFrame:
         *(F.count_if(verdict == reason).alias(reason) for reason in REJECT_REASONS),
         F.max("line_no").alias("last_line_no"),
         F.max(line_end).alias("last_byte"),
-        F.max(first_hash).alias("first_hash"),
     )
 
 

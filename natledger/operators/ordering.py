@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from natledger.functions.measures import or_zero
 from natledger.functions.times import day_of, slot_number
 from natledger.operators.joins import join_null_safe, measured
-from natledger.session import Materializer, checkpoint
+from natledger.session import Materializer, checkpoint, observed
 
 Order = Sequence[Column | str]
 
@@ -51,6 +51,24 @@ def number_rows(
     return rows.withColumn(name, first + F.col(name) % (1 << _ROW_BITS))
 
 
+def label_rows(
+    rows: DataFrame, *measures: Column, after: int = 0, materialize: Materializer = checkpoint
+) -> tuple:
+    """The stored rows with a rising ``row_no``, a number that none exceeds, and some aggregates.
+
+    Unlike in ``number_rows`` there are gaps, since every partition gets as many numbers as the
+    longest needs. In return, storing the rows is the only job.
+    """
+    partition, place = F.shiftright("row_no", _ROW_BITS), F.col("row_no") % (1 << _ROW_BITS) + 1
+    rows, partitions, longest, *values = observed(
+        rows.withColumn("row_no", F.monotonically_increasing_id()),
+        *(or_zero(F.max(partition + 1)), or_zero(F.max(place)), *measures),
+        materialize=materialize,
+    )
+    labelled = rows.withColumn("row_no", after + partition * longest + place)
+    return labelled, after + partitions * longest, *values
+
+
 def top_rows(rows: DataFrame, order: Order, limit: int, skip: int = 0) -> DataFrame:
     """``limit`` rows after the first ``skip``, with their ``row_no`` among all rows.
 

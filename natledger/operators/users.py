@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from natledger.functions.measures import or_zero, total
 from natledger.functions.times import moment
-from natledger.operators.joins import touched_by
-from natledger.operators.ordering import number_rows
+from natledger.operators.ordering import label_rows
 
 USER_KEY = ["mac_address", "hotspot_id"]
 
@@ -34,15 +33,18 @@ def tally_by_host(parsed: DataFrame) -> DataFrame:
     return pairs.agg(*_tally(), first_line)
 
 
-def updated_users(users: DataFrame, tally: DataFrame, last_id: int, now: datetime) -> DataFrame:
-    """The user rows that a load's checkpointed tally changes or adds, as they are afterwards.
+def updated_users(
+    touched: DataFrame, tally: DataFrame, last_id: int, now: datetime
+) -> tuple[DataFrame, int]:
+    """The user rows that a load's tally changes or adds, as they are afterwards.
 
-    New users get ids above ``last_id``, by no more than the tally has rows.
+    ``touched`` holds at least the stored rows of the tally's users. New users get ids above
+    ``last_id``; the second result is a number that none of those exceeds.
     """
-    stored = touched_by(users, tally, USER_KEY).select(*USER_KEY, F.struct("*").alias("old"))
-    pairs = number_rows(tally.join(stored, USER_KEY, "left"), "new_id", after=last_id)
-    return pairs.select(
-        F.coalesce("old.id", "new_id").alias("id"),
+    stored = touched.select(*USER_KEY, F.struct("*").alias("old"))
+    pairs, last_id = label_rows(tally.join(stored, USER_KEY, "left"), after=last_id)
+    updated = pairs.select(
+        F.coalesce("old.id", "row_no").alias("id"),
         *USER_KEY,
         F.least("old.first_seen", "first_seen").alias("first_seen"),
         F.greatest("old.last_seen", "last_seen").alias("last_seen"),
@@ -52,14 +54,15 @@ def updated_users(users: DataFrame, tally: DataFrame, last_id: int, now: datetim
         F.when(F.isnull("old"), moment(now)).otherwise(F.col("old.created_at")).alias("created_at"),
         moment(now).alias("updated_at"),
     )
+    return updated, last_id
 
 
-def updated_devices(devices: DataFrame, tally: DataFrame) -> DataFrame:
-    """The device rows that a load's checkpointed tally changes or adds, as they are afterwards.
+def updated_devices(touched: DataFrame, tally: DataFrame) -> DataFrame:
+    """Some stored device rows and the new ones, once a load's tally is added to them.
 
     A device is at the hotspot of its latest connection, so a late row never moves it back.
     """
-    return _per_device(touched_by(devices, tally, ["mac_address"]).unionByName(tally))
+    return _per_device(touched.unionByName(tally))
 
 
 def recounted_devices(

@@ -17,17 +17,20 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from natledger.operators.rotation import CODECS
+
 # Tasks carry this module's code with them, so executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CODECS = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "lz4": "lz4", "zst": "zstd"}
+HEAD_BYTES = 1024
 READ_BYTES = 1024 * 1024
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+_SYSTEMS: dict[str, FileSystem] = {"file:": LocalFileSystem()}
 _ENTRIES = pa.schema(
     {
         "path": pa.string(),
@@ -37,6 +40,7 @@ _ENTRIES = pa.schema(
         "mtime": pa.timestamp("us"),
     }
 )
+_HEAD = pa.schema({"head": pa.binary(), "size_bytes": pa.int64(), "error": pa.string()})
 _LINES = pa.schema(
     {
         "line_in_block": pa.int64(),
@@ -65,7 +69,7 @@ def list_entries(
                 yield entry
             return
         try:
-            children = system.get_file_info(FileSelector(_inner_path(entry["path"]), True))
+            children = system.get_file_info(FileSelector(inner_path(entry["path"]), True))
         except OSError:
             children = []
             yield entry | {"is_dir": False, "patterns": []}
@@ -76,7 +80,7 @@ def list_entries(
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for system, start in _with_systems(batches):
-            info = system.get_file_info(_inner_path(start["path"]))
+            info = system.get_file_info(inner_path(start["path"]))
             if info.type != FileType.NotFound:
                 yield from visit(system, _entry(start["path"], start["patterns"], info), 1)
 
@@ -103,20 +107,41 @@ def list_entries(
     return rows.drop("patterns")
 
 
+def read_head(path: Column, unpack: bool = True) -> Column:
+    """A file's first bytes as ``head`` and its ``size_bytes``, or else the ``error``.
+
+    Both come from one opening, so they agree even if the path is given to another file meanwhile.
+    """
+
+    def opened(path: str) -> dict:
+        try:
+            with system_of(path).open_input_file(inner_path(path)) as file:
+                size, codec = file.size(), unpack and _codec_of(path)
+                return {"head": _unpacked(file, codec).read(HEAD_BYTES), "size_bytes": size}
+        except (OSError, pa.ArrowException) as error:
+            return {"error": str(error)}
+
+    def heads(paths: pa.Array) -> pa.Array:
+        return pa.array([path and opened(path) for path in paths.to_pylist()], pa.struct(_HEAD))
+
+    return F.arrow_udf(heads, from_arrow_schema(_HEAD)).asNondeterministic()(path)
+
+
 def read_blocks(
     blocks: DataFrame, carried: Sequence[str], max_lines: float = math.inf
 ) -> DataFrame:
     """The lines that start from ``block_start`` to before ``block_end`` in each block's ``path``.
 
     A line has the block's ``carried`` columns, its ``line_in_block`` from 1, its bytes as ``data``,
-    ``has_newline``, and the offset behind it as ``line_end``. A compressed file is read whole, and
-    has no offsets. Where reading fails, a last row holds the ``error``.
+    ``has_newline``, and the offset behind it as ``line_end``. A compressed file is one block, whose
+    offsets count unpacked bytes. Where reading fails, or a file no longer starts with the block's
+    ``head``, a last row holds the ``error``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, (system, block) in enumerate(_with_systems([batch])):
-                for lines in _lines_or_error(system, block, max_lines):
+            for index, block in enumerate(batch.to_pylist()):
+                for lines in _lines_or_error(block, max_lines):
                     for name in carried:
                         lines = lines.append_column(name, pa.repeat(batch[name][index], len(lines)))
                     yield lines
@@ -127,39 +152,65 @@ def read_blocks(
     return blocks.mapInArrow(read, schema)
 
 
-def _with_systems(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[FileSystem, dict]]:
-    systems = {"file:": LocalFileSystem()}
-    for batch in batches:
-        for row in batch.to_pylist():
-            service = re.match(r"\w+:(//[^/]*)?", row["path"])[0]
-            if service not in systems:
-                systems[service] = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", service) + "/")[0]
-            yield systems[service], row
+def read_chunks(path: str, offset: int, head: bytes, unpack: bool = True) -> Iterator[bytes]:
+    """A file's bytes from an offset on. Raises OSError unless it starts with ``head``."""
+    with system_of(path).open_input_file(inner_path(path)) as file:
+        stream = _unpacked(file, codec := unpack and _codec_of(path))
+        if stream.read(len(head)) != head:
+            raise OSError("the file was replaced while it was being read")
+        if offset < len(head):
+            yield head[offset:]
+        elif not codec:
+            file.seek(offset)
+        ahead = max(offset - len(head), 0) if codec else 0
+        while chunk := stream.read(READ_BYTES):
+            if ahead < len(chunk):
+                yield chunk[ahead:]
+            ahead = max(ahead - len(chunk), 0)
 
 
-def _inner_path(path: str) -> str:
+def system_of(path: str) -> FileSystem:
+    service = re.match(r"\w+:(//[^/]*)?", path)[0]
+    if service not in _SYSTEMS:
+        _SYSTEMS[service] = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", service) + "/")[0]
+    return _SYSTEMS[service]
+
+
+def inner_path(path: str) -> str:
     """A Hadoop path as Arrow spells it, which for an object store starts with the bucket."""
     scheme, authority, inner = re.match(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups()
     has_buckets = scheme not in ("file", "hdfs", "viewfs")
     return authority.partition("@")[0] + inner if has_buckets else inner or "/"
 
 
+def _with_systems(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[FileSystem, dict]]:
+    return ((system_of(row["path"]), row) for batch in batches for row in batch.to_pylist())
+
+
+def _codec_of(path: str) -> str | None:
+    return CODECS.get(path.rpartition(".")[2])
+
+
+def _unpacked(file: pa.NativeFile, codec: str | None) -> pa.NativeFile:
+    return pa.CompressedInputStream(file, codec) if codec else file
+
+
 def _entry(path: str, patterns: list[str], info: FileInfo) -> dict:
     is_dir, milliseconds = info.type == FileType.Directory, (info.mtime_ns or 0) // 10**6
     return dict(zip(_ENTRIES.names, (path, patterns, is_dir, info.size or 0, 1000 * milliseconds)))
 
 
-def _lines_or_error(system: FileSystem, block: dict, max_lines: float) -> Iterator[pa.RecordBatch]:
-    codec, count = CODECS.get(block["path"].rpartition(".")[2]), 0
+def _lines_or_error(block: dict, max_lines: float) -> Iterator[pa.RecordBatch]:
+    codec, count = _codec_of(block["path"]), 0
     try:
-        for offset, lines, has_newline in _runs_of_lines(system, block, codec):
+        for offset, lines, has_newline in _runs_of_lines(block, codec):
             lines = lines[: min(len(lines), max_lines - count)]
             ends = offset + np.cumsum([len(line) + has_newline for line in lines])
             if not offset:
                 lines[0] = lines[0].removeprefix(BYTE_ORDER_MARK)
             columns = [
                 count + 1 + np.arange(len(lines)),
-                pa.nulls(len(lines), pa.int64()) if codec else ends,
+                ends,
                 np.full(len(lines), has_newline or bool(codec)),
                 lines,
                 pa.nulls(len(lines), pa.string()),
@@ -171,24 +222,21 @@ def _lines_or_error(system: FileSystem, block: dict, max_lines: float) -> Iterat
         yield pa.RecordBatch.from_pylist([{"data": b"", "error": str(error)}], _LINES)
 
 
-def _runs_of_lines(
-    system: FileSystem, block: dict, codec: str | None
-) -> Iterator[tuple[int, list[bytes], bool]]:
+def _runs_of_lines(block: dict, codec: str | None) -> Iterator[tuple[int, list[bytes], bool]]:
     """Consecutive lines, with the offset of the first and whether they end in line feeds."""
-    start, end = (0, math.inf) if codec else (block["block_start"], block["block_end"])
-    with system.open_input_file(_inner_path(block["path"])) as file:
-        # The line that holds the byte before the block belongs to an earlier block.
-        offset, rest, skips = max(start - 1, 0), bytearray(), start > 0
-        file.seek(offset)
-        stream = pa.CompressedInputStream(file, codec) if codec else file
-        while offset < end and (chunk := stream.read(READ_BYTES)):
-            rest += chunk
-            if b"\n" not in chunk:
-                continue
-            first = rest.index(b"\n") + 1 if skips else 0
-            last = rest.find(b"\n", min(end - offset - 1, len(rest))) + 1 or rest.rindex(b"\n") + 1
-            if first < last:
-                yield offset + first, bytes(rest[first : last - 1]).split(b"\n"), True
-            offset, rest, skips = offset + last, rest[last:], False
-        if rest and offset < end and not skips:
-            yield offset, [bytes(rest)], False
+    start, end = block["block_start"], math.inf if codec else block["block_end"]
+    # The line that holds the byte before the block belongs to an earlier block.
+    offset, rest, skips = max(start - 1, 0), bytearray(), start > 0
+    for chunk in read_chunks(block["path"], offset, block.get("head") or b""):
+        rest += chunk
+        if b"\n" not in chunk:
+            continue
+        first = rest.index(b"\n") + 1 if skips else 0
+        last = rest.find(b"\n", min(end - offset - 1, len(rest))) + 1 or rest.rindex(b"\n") + 1
+        if first < last and offset < end:
+            yield offset + first, bytes(rest[first : last - 1]).split(b"\n"), True
+        offset, rest, skips = offset + last, rest[last:], False
+        if offset >= end:
+            return
+    if rest and offset < end and not skips:
+        yield offset, [bytes(rest)], False

@@ -10,6 +10,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,15 +19,35 @@ from natledger.functions.measures import or_zero, total
 from natledger.functions.text import drop_undecodable_bytes, strip
 from natledger.functions.times import utc_wall_clock
 from natledger.operators.files import LOG_SUFFIX, folder_name
-from natledger.operators.joins import broadcast_if_small
-from natledger.operators.ordering import number_rows
-from natledger.session import Materializer, checkpoint, streaming_session
-from natledger.sources.file_access import CODECS, list_entries, read_blocks
+from natledger.operators.joins import lookup_table
+from natledger.operators.ordering import label_rows
+from natledger.operators.rotation import is_packed, log_name
+from natledger.session import Materializer, checkpoint, observed, streaming_session
+from natledger.sources.file_access import list_entries, read_blocks, read_head
 from natledger.sources.filesystem import Folder, escape_glob
 
 BLOCK_BYTES = 64 * 1024 * 1024
 
 
+class Workload(NamedTuple):
+    """About how many files and bytes a scan will read, which decides its number of tasks."""
+
+    files: int
+    size: int
+
+
+class NumberedLines(NamedTuple):
+    """Lines with a ``line_no``, and with a ``row_no`` up to ``last_row`` that is unique among them.
+
+    ``unreadable`` holds the ``source_file`` and ``error`` of the files that couldn't be read to
+    their end, if there are any. None of their lines is among ``rows``.
+    """
+
+    rows: DataFrame
+    last_row: int
+    unreadable: DataFrame | None = None
+
+
 class LogSource(ABC):
     """A set of log files, each known by a name that stays the same from pass to pass."""
 
@@ -37,24 +58,36 @@ class LogSource(ABC):
         """The name, size and last change of each file, empty ones too."""
         return self._named(self._entries().where("NOT is_dir"))
 
-    def scan(self, files: DataFrame | None = None) -> DataFrame:
-        """The lines, not yet numbered, of the whole listing or of a checkpointed part of it.
+    def with_heads(self, files: DataFrame, unpack: bool = True) -> DataFrame:
+        """Add the fields of ``read_head`` to files of the listing; not to those without ``mtime``."""
+        path = F.when(F.isnotnull("mtime"), self.path_of(F.col("file_path")))
+        opened = files.drop("size_bytes").withColumn("opened", read_head(path, unpack))
+        return opened.select("*", "opened.*").drop("opened")
+
+    def scan(self, files: DataFrame | None = None, work: Workload | None = None) -> DataFrame:
+        """The lines, not yet numbered, of the whole listing or of a part of it.
 
-        A file with ``lines_done`` and ``bytes_done`` is read from there on.
+        A file with ``lines_done`` and ``bytes_done`` is read from there on. Files that come with
+        an estimate of their ``work`` must be checkpointed.
         """
-        files = checkpoint(self.listing()) if files is None else files
+        files = self.listing() if files is None else files
         if "bytes_done" not in files.columns:
             files = files.withColumns({"lines_done": F.lit(0), "bytes_done": F.lit(0)})
-        is_packed = F.substring_index("source_file", ".", -1).isin(*CODECS)
+        if work is None:
+            files, *work = observed(files, *workload())
         first = or_zero("bytes_done").cast("long")
-        last = F.when(is_packed, first).otherwise(F.greatest(first, F.col("size_bytes") - 1))
-        blocks = self._in_blocks(files, F.sequence(first, last, F.lit(BLOCK_BYTES))).withColumn(
-            "lines_before", F.when(first > 0, F.col("lines_done")).otherwise(0)
+        last = F.greatest(first, F.when(~is_packed("source_file"), F.col("size_bytes") - 1))
+        blocks = self._in_blocks(files, F.sequence(first, last, F.lit(BLOCK_BYTES))).withColumns(
+            {
+                "lines_before": F.when(first > 0, F.col("lines_done")).otherwise(0),
+                "origin": self.origin(F.col("source_file")),
+                "block_no": ((F.col("block_start") - first) / BLOCK_BYTES).cast("int"),
+            }
         )
-        size, count = blocks.agg(total(F.expr("block_end - block_start")), F.count("*")).first()
-        tasks = min(max(size // BLOCK_BYTES, self.spark.sparkContext.defaultParallelism), count)
-        carried = ["source_file", "file_mtime", "block_start", "lines_before", "lines_done"]
-        return _decoded(read_blocks(blocks.repartition(max(tasks, 1)), carried))
+        count, size = work
+        tasks = max(size // BLOCK_BYTES, min(self.spark.sparkContext.defaultParallelism, count), 1)
+        carried = ["source_file", "origin", "file_mtime", "block_no", "lines_before", "lines_done"]
+        return _decoded(read_blocks(blocks.repartition(tasks), carried))
 
     def first_lines(self, count: int, files: DataFrame | None = None) -> DataFrame:
         """The first lines of all or some readable files, numbered. The rest isn't read."""
@@ -65,8 +98,9 @@ class LogSource(ABC):
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         """Every line of the files, numbered. Raises OSError if a file can't be read."""
-        lines, unreadable = number_lines(self.scan(files))
-        if failure := unreadable.first():
+        lines, _, unreadable = number_lines(self.scan(files))
+        if unreadable is not None:
+            failure = unreadable.first()
             raise OSError(f"{failure.source_file} can't be read: {failure.error}")
         return lines
 
@@ -79,6 +113,14 @@ class LogSource(ABC):
             .where(F.col("line_text") != "")
         )
 
+    def origin(self, name: Column) -> Column:
+        """The name that a file's lines are stored under."""
+        return name
+
+    def path_of(self, name: Column) -> Column:
+        """Where the file of a name lies."""
+        return name
+
     @abstractmethod
     def _entries(self) -> DataFrame:
         """The files, each once, as ``list_entries`` gives them."""
@@ -86,9 +128,6 @@ class LogSource(ABC):
     def _name_of(self, path: Column) -> Column:
         return path
 
-    def _path_of(self, name: Column) -> Column:
-        return name
-
     def _named(self, entries: DataFrame) -> DataFrame:
         name = self._name_of(F.col("path")).alias("file_path")
         return entries.select(name, "is_dir", "size_bytes", "mtime")
@@ -96,7 +135,7 @@ class LogSource(ABC):
     def _in_blocks(self, files: DataFrame, starts: Column) -> DataFrame:
         return (
             files.withColumnsRenamed({"file_path": "source_file", "mtime": "file_mtime"})
-            .withColumn("path", self._path_of(F.col("source_file")))
+            .withColumn("path", self.path_of(F.col("source_file")))
             .withColumn("block_start", F.explode(starts))
             .withColumn("block_end", F.least(F.col("block_start") + BLOCK_BYTES, "size_bytes"))
         )
@@ -133,21 +172,35 @@ class LogTree(LogSource):
 
     def __init__(self, spark: SparkSession, roots: Sequence[str] | Mapping[str, str]) -> None:
         super().__init__(spark)
-        self._watched_only = True
+        self._patterns: tuple[str, ...] = ("*", f"*{LOG_SUFFIX}")
+        self._has_generations = False
         if isinstance(roots, Mapping):
-            self._roots = {name: Folder(spark, path).path for name, path in roots.items()}
+            self.roots = {name: Folder(spark, path).path for name, path in roots.items()}
         else:
             paths = [Folder(spark, path).path for path in roots]
-            self._roots = {path.rpartition("/")[2]: path for path in paths}
-        if not roots or len(self._roots) < len(roots):
+            self.roots = {path.rpartition("/")[2]: path for path in paths}
+        if not roots or len(self.roots) < len(roots):
             raise ValueError("a tree needs roots with distinct last names, or a mapping of names")
 
     def all_files(self) -> LogTree:
         """The same tree with its unwatched files too, such as rotated and archived ones."""
         whole = copy.copy(self)
-        whole._watched_only = False
+        whole._patterns, whole._has_generations = (), False
         return whole
 
+    def with_generations(self) -> LogTree:
+        """The same tree with the files that a rotation has made of the watched ones."""
+        wider = copy.copy(self)
+        if self._patterns:
+            wider._patterns, wider._has_generations = ("*", f"*{LOG_SUFFIX}*"), True
+        return wider
+
+    def origin(self, name: Column) -> Column:
+        return log_name(name) if self._has_generations else name
+
+    def path_of(self, name: Column) -> Column:
+        return _with_new_start(name, F.substring_index(name, "/", 1), self.roots)
+
     def folders(self) -> DataFrame:
         """The ``root/folder`` directories, empty ones too, as ``file_path`` and ``is_dir``."""
         return self._named(self._below_roots("*").where("is_dir")).select("file_path", "is_dir")
@@ -157,7 +210,7 @@ class LogTree(LogSource):
 
         This is Spark's file stream, which reads each path once and skips hidden names.
         """
-        uris = [re.match(r"(\w+:(?://[^/]*)?/)(.*)", root) for root in self._roots.values()]
+        uris = [re.match(r"(\w+:(?://[^/]*)?/)(.*)", root) for root in self.roots.values()]
         if len({uri[1] for uri in uris}) > 1:
             raise ValueError("the roots of one stream must lie on one file system")
         any_root = uris[0][1] + "{" + ",".join(escape_glob(uri[2]) for uri in uris) + "}"
@@ -175,56 +228,62 @@ class LogTree(LogSource):
         )
 
     def _entries(self) -> DataFrame:
-        return self._below_roots(*(["*", f"*{LOG_SUFFIX}"] if self._watched_only else []))
+        entries = self._below_roots(*self._patterns)
+        is_of_a_log = log_name("path").endswith(LOG_SUFFIX)
+        return entries.where(is_of_a_log) if self._has_generations else entries
 
     def _below_roots(self, *patterns: str) -> DataFrame:
-        starts = [(root, patterns) for root in self._roots.values()]
+        starts = [(root, patterns) for root in self.roots.values()]
         return list_entries(self.spark, starts, recursive=not patterns)
 
     def _name_of(self, path: Column) -> Column:
-        names = {root: name for name, root in self._roots.items()}
+        names = {root: name for name, root in self.roots.items()}
         deepest_first = sorted(names, key=len, reverse=True)
         root = F.regexp_extract(path, rf"\A({'|'.join(map(re.escape, deepest_first))})/", 1)
         return _with_new_start(path, root, names)
 
-    def _path_of(self, name: Column) -> Column:
-        return _with_new_start(name, F.substring_index(name, "/", 1), self._roots)
 
+def workload(is_read: Column | None = None) -> list[Column]:
+    """The aggregates that make the ``Workload`` of all or some files with ``bytes_done``."""
+    done = F.when(~is_packed("file_path"), F.col("bytes_done"))
+    unread = F.col("size_bytes") - or_zero(done)
+    unread = unread if is_read is None else F.when(is_read, unread)
+    return [F.count(unread), total(unread)]
 
-def number_lines(
-    scanned: DataFrame, materialize: Materializer = checkpoint
-) -> tuple[DataFrame, DataFrame]:
-    """A scan's unread lines with their ``line_no`` and a ``row_no`` unique across files.
 
-    Also gives the ``source_file`` and ``error`` of the files that couldn't be read to their end;
-    none of their lines is returned.
+def number_lines(scanned: DataFrame, materialize: Materializer = checkpoint) -> NumberedLines:
+    """Store a scan's unread lines, and number them.
 
     Large files are read in blocks by many tasks. Only each block's line count is shuffled, and the
     files are read just once, so it does no harm if they grow meanwhile. Transformations may come
     between the scan and this step as long as they keep every line.
     """
-    lines = number_rows(scanned, materialize=materialize)
-    whole_file = Window.partitionBy("source_file")
-    earlier = whole_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    block = ["source_file", "block_start"]
-    # Most files are one readable block, whose lines have their numbers already.
-    corrections = checkpoint(
-        lines.groupBy(block)
-        .agg(F.count("*").alias("lines"), F.max("error").alias("error"))
-        .withColumn("shift", or_zero(F.sum("lines").over(earlier)))
-        .select(*block, "shift", F.max("error").over(whole_file).alias("error"))
-        .where("shift > 0 OR error IS NOT NULL")
+    lines, last_row, in_later_blocks, errors = label_rows(
+        scanned, F.count_if(F.col("block_no") > 0), F.count("error"), materialize=materialize
     )
-    line_no = F.expr("lines_before + line_in_block").cast("long")
-    if not corrections.isEmpty():
-        corrected = lines.drop("error").join(broadcast_if_small(corrections), block, "left")
+    line_no, unreadable = F.expr("lines_before + line_in_block").cast("long"), None
+    # Most files are one readable block, whose lines have their numbers already.
+    if in_later_blocks or errors:
+        whole_file, block = Window.partitionBy("source_file"), ["source_file", "block_no"]
+        earlier = whole_file.orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
+        corrections = lookup_table(
+            lines.groupBy(block)
+            .agg(F.count("*").alias("lines"), F.max("error").alias("error"))
+            .withColumn("shift", or_zero(F.sum("lines").over(earlier)))
+            .select(*block, "shift", F.max("error").over(whole_file).alias("error"))
+            .where("shift > 0 OR error IS NOT NULL")
+        )
+        corrected = lines.drop("error").join(corrections, block, "left")
         lines, line_no = corrected.where(F.isnull("error")), line_no + or_zero("shift")
+        if errors:
+            failed = corrections.where("error IS NOT NULL AND shift = 0")
+            unreadable = failed.select("source_file", "error")
     numbered = (
         lines.withColumn("line_no", line_no)
         .where("line_no > lines_done")
-        .drop("block_start", "lines_before", "shift", "line_in_block", "lines_done", "error")
+        .drop("block_no", "lines_before", "shift", "line_in_block", "lines_done", "error")
     )
-    return numbered, corrections.where("error IS NOT NULL AND shift = 0")["source_file", "error"]
+    return NumberedLines(numbered, last_row, unreadable)
 
 
 def _decoded(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -29,12 +28,11 @@ from natledger.functions.times import month_label
 from natledger.operators.joins import join_null_safe
 from natledger.session import Result, side_by_side
 from natledger.sources.filesystem import Folder, escape_glob
-from natledger.store.tables import MONTH, Table
+from natledger.store.tables import BUCKET, MONTH, Table
 
-MAX_RECENT_WRITES = 32
-SMALL_FOLDER_BYTES = 128 * 1024 * 1024
-ROWS_PER_FILE = 4_000_000
 ATTEMPTS = 3
+# Upserts are small, so they stay in one folder until compaction sorts them into their buckets.
+ANY_BUCKET = "any"
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -46,7 +44,8 @@ class Write:
     """Rows to add to a table in a commit, in place of the folders that ``replaces`` picks.
 
     A writer that knows a ``last_id`` that no id will exceed saves the next writer a scan. One that
-    ``keeps_ids`` only moves stored rows, so others may give out ids meanwhile.
+    ``keeps_ids`` only moves stored rows, so others may give out ids meanwhile. One that
+    ``keeps_rows`` changes nothing but the files.
     """
 
     table: Table
@@ -55,6 +54,7 @@ class Write:
     deleted_keys: DataFrame | None = None
     last_id: int | None = None
     keeps_ids: bool = False
+    keeps_rows: bool = False
     files_per_month: int | None = None
 
 
@@ -79,13 +79,17 @@ def replace(table: Table, rows: DataFrame, last_id: int | None = None) -> Write:
 
 @dataclass
 class _Entry:
-    """One table in a commit file. Only ``recent`` folders can supersede rows of other folders."""
+    """One table in a commit file. Only ``recent`` folders can supersede rows of other folders.
+
+    ``edited_at`` is the last version that replaced any of its rows.
+    """
 
     definition: dict
     attached: list[str] = field(default_factory=list)
     settled: list[str] = field(default_factory=list)
     recent: list[str] = field(default_factory=list)
     last_id: int | None = None
+    edited_at: int = 0
 
     def folders(self) -> set[str]:
         return {*self.attached, *self.settled, *self.recent}
@@ -108,8 +112,10 @@ class Store:
         self._move_to(self._latest_version())
 
     def tables(self) -> list[Table]:
-        definitions = (entry.definition for entry in self._entries.values())
-        return [Table(**{**each, "key": tuple(each["key"])}) for each in definitions]
+        return [
+            Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in each.definition.items()})
+            for each in self._entries.values()
+        ]
 
     def has(self, table: Table) -> bool:
         return table.name in self._entries
@@ -118,16 +124,46 @@ class Store:
         """A table's rows, with ``event_month`` if it is kept by month. A missing table is empty."""
         return self._read(table, lambda folder: True)
 
+    def read_buckets(self, table: Table, buckets: Collection[str]) -> DataFrame:
+        """At least the rows of some buckets. The files of the other buckets aren't opened."""
+        wanted, attached = {*buckets, ANY_BUCKET}, self._entry(table).attached
+        return self._read(table, lambda each: each in attached or partition_of(each) in wanted)
+
+    def folders(self, table: Table) -> tuple[list[str], list[str], list[str]]:
+        """A table's attached paths, its settled folders, and the recent ones on top of those."""
+        entry = self._entry(table)
+        return list(entry.attached), list(entry.settled), list(entry.recent)
+
     def partitions(self, table: Table) -> set[str]:
         """The partitions that the store has written, attached files aside."""
         entry = self._entry(table)
-        return set(map(_partition_of, entry.settled + entry.recent))
+        return set(map(partition_of, entry.settled + entry.recent))
 
     def added_since(self, table: Table, earlier: Store) -> DataFrame:
         """At least the rows that a table without a key has gained since an earlier version."""
         known = earlier._entry(table).folders()
         return self._read(table, lambda folder: folder not in known)
 
+    def appended_since(self, table: Table, version: int) -> DataFrame | None:
+        """Exactly the rows that later commits have appended to a table without a key.
+
+        They are read from the folders that they came in, even if those are superseded by now.
+        Gives ``None`` if such a folder has been removed, or if rows were attached instead.
+        """
+        earlier, appended = Store(self.spark, self.root, version), []
+        for later in range(version + 1, self.version + 1):
+            before = earlier._entry(table).folders()
+            earlier._move_to(later)
+            if before <= (after := earlier._entry(table).folders()):
+                appended += after - before
+        recent = set(self._entry(table).recent)
+        homes = (f"tables/{table.name}/{each}" for each in appended if each not in recent)
+        return self.scan(table, appended) if all(map(self._folder.exists, homes)) else None
+
+    def was_edited_since(self, table: Table, version: int) -> bool:
+        """Whether a later commit has changed or dropped rows of a table without a key."""
+        return self._entry(table).edited_at > version
+
     def recorded_last_id(self, table: Table) -> int | None:
         return self._entry(table).last_id
 
@@ -151,12 +187,17 @@ class Store:
         """
         entry = self._entry(table)
         own = entry.settled + entry.recent
-        chosen = {folder for folder in own if _partition_of(folder) in partitions}
+        chosen = {folder for folder in own if partition_of(folder) in partitions}
         if partitions:
             chosen.update(entry.attached)
         rows = change(self._read(table, chosen.__contains__))
         return Write(table, rows, chosen.__contains__, keeps_ids=True)
 
+    def merger(self, table: Table, folders: set[str], files: int | None = None) -> Write:
+        """Write the rows of some folders anew, in so many ``files`` for each month if given."""
+        rows, merged = self._read(table, folders.__contains__), folders.__contains__
+        return Write(table, rows, merged, keeps_ids=True, keeps_rows=True, files_per_month=files)
+
     def create(self, *tables: Table, attach: Mapping[Table, str] | None = None) -> None:
         """Add the tables that are missing, leaving the others as they are.
 
@@ -187,7 +228,7 @@ class Store:
             entries = copy.deepcopy(latest._entries)
             for write, folders in zip(writes, written):
                 entry = entries.setdefault(write.table.name, _Entry(asdict(write.table)))
-                _record(entry, write, folders, seen(write.table))
+                _record(entry, write, folders, seen(write.table), latest.version + 1)
             try:
                 latest._publish(entries, {**latest.marks, **(marks or {})})
                 break
@@ -212,59 +253,6 @@ class Store:
                 self.refresh()
         return job()
 
-    def compact(self, max_recent_writes: int = MAX_RECENT_WRITES) -> None:
-        """Merge the small writes of every partition that has gathered too many."""
-        writes = []
-        for table in self.tables():
-            entry = self._entry(table)
-            counts = Counter(map(_partition_of, entry.recent))
-            folders = entry.recent + (entry.settled if table.key else [])
-            chosen = {each for each in folders if counts[_partition_of(each)] > max_recent_writes}
-            if chosen and table.key and entry.attached:
-                chosen = {*folders, *entry.attached}
-            elif chosen and not table.key:
-                chosen |= self._small_folders(table, set(map(_partition_of, chosen)))
-            if chosen:
-                writes.append(self._merger(table, chosen))
-        if writes:
-            self.commit(*writes, relies_on=())
-
-    def layout(self, table: Table) -> DataFrame:
-        """The ``files`` and ``rows`` that each ``write`` has in each month, attached ones aside."""
-        entry = self._entry(table)
-        rows = self._scan(table, entry.settled + entry.recent)
-        files = rows.select(MONTH, "write", F.input_file_name().alias("file"))
-        folders = files.groupBy(files.columns).count().groupBy(MONTH, "write")
-        return folders.agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
-
-    def merge_small_files(self, table: Table, rows_per_file: int = ROWS_PER_FILE) -> bool:
-        """Merge each month's small files into full ones in time order, if that leaves fewer.
-
-        Folders whose files are half full on average stay as they are, so a merge rewrites about
-        what was loaded since the last one. Returns whether anything was merged.
-        """
-        if table.key or not table.month_of:
-            raise ValueError(f"{table.name} is not appended to by month")
-        small = defaultdict(list)
-        layout = self.layout(table)
-        for folder in layout.where(F.col("rows") / F.col("files") < rows_per_file / 2).collect():
-            small[folder[MONTH]].append(folder)
-        writes, of_short_months = [], set()
-        for month, folders in small.items():
-            wanted = max(sum(each.rows for each in folders) // rows_per_file, 1)
-            if sum(each.files for each in folders) <= wanted:
-                continue
-            names = {f"write={each.write}/{MONTH}={month}" for each in folders}
-            if wanted == 1:
-                of_short_months |= names
-            else:
-                writes.append(self._merger(table, names, wanted))
-        if of_short_months:
-            writes.append(self._merger(table, of_short_months, 1))
-        if writes:
-            self.commit(*writes, relies_on=())
-        return bool(writes)
-
     def unused_folders(self) -> list[str]:
         """Folders that this version doesn't read: superseded data, and what failed jobs left.
 
@@ -287,7 +275,8 @@ class Store:
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) `{f.name}`" for f in table.fields)
         )
         if write.deleted_keys is not None:
-            deleted = write.deleted_keys.select(*table.key, F.lit(True).alias("is_deleted"))
+            place = dict.fromkeys(filter(None, (*table.key, table.bucket_by)))
+            deleted = write.deleted_keys.select(*place, F.lit(True).alias("is_deleted"))
             rows = rows.unionByName(deleted, allowMissingColumns=True)
         rows = _with_month(rows, table)
         if table.month_of and (write.files_per_month or not table.in_arrival_order):
@@ -295,22 +284,25 @@ class Store:
         elif table.partition_by and not table.in_arrival_order:
             # Otherwise every task would leave a small file in every partition.
             rows = rows.hint("rebalance", table.partition_by)
+        elif table.bucket_by and _settles(write, self._entry(table)):
+            rows = rows.withColumn(BUCKET, table.bucket).hint("rebalance", BUCKET)
+        elif table.bucket_by:
+            rows = rows.withColumn(BUCKET, F.lit(ANY_BUCKET))
         name = f"{_write_prefix(self.version + 1)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/tables/{table.name}/{name}"
-        rows.write.save(path, table.format, partitionBy=table.partition)
+        rows.write.save(path, table.format, partitionBy=table.partition, **table.write_options)
         return self._leaf_folders(table, name)
 
-    def _merger(self, table: Table, folders: set[str], files: int | None = None) -> Write:
-        rows = self._read(table, folders.__contains__)
-        return Write(table, rows, folders.__contains__, keeps_ids=True, files_per_month=files)
-
-    def _small_folders(self, table: Table, partitions: set[str]) -> set[str]:
-        """The small results of earlier compactions, in those partitions that have many."""
-        settled, home = self._entry(table).settled, f"{self.root}/tables/{table.name}"
-        counts = Counter(filter(partitions.__contains__, map(_partition_of, settled)))
-        crowded = (each for each in settled if counts[_partition_of(each)] > MAX_RECENT_WRITES)
-        sizes = {each: Folder(self.spark, f"{home}/{each}").size() for each in crowded}
-        return {each for each, size in sizes.items() if size < SMALL_FOLDER_BYTES}
+    def scan(self, table: Table, folders: list[str]) -> DataFrame:
+        """All that some of a table's own folders hold, superseded rows and deletions included."""
+        schema = f"{table.schema}, is_deleted BOOLEAN, write STRING"
+        if table.month_of:
+            schema += f", {MONTH} STRING"
+        if not folders:
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        home = f"{self.root}/tables/{table.name}"
+        paths = [escape_glob(f"{home}/{folder}") for folder in folders]
+        return self.spark.read.load(paths, table.format, schema, basePath=home)
 
     def _leaf_folders(self, table: Table, name: str) -> list[str]:
         if not table.partition:
@@ -323,7 +315,7 @@ class Store:
         attached, settled, recent = (
             list(filter(wanted, each)) for each in (entry.attached, entry.settled, entry.recent)
         )
-        rows = self._scan(table, settled if table.key else settled + recent)
+        rows = self.scan(table, settled if table.key else settled + recent)
         rows = rows.select(*table.columns, *([MONTH] if table.month_of else []))
         if attached:
             paths = [escape_glob(path) for path in attached]
@@ -331,22 +323,12 @@ class Store:
             rows = rows.unionByName(_with_month(given, table))
         if not (table.key and recent):
             return rows
-        changes = self._scan(table, recent)
+        changes = self.scan(table, recent)
         unchanged = _without_keys_of(rows, changes, table)
         if len({folder.partition("/")[0] for folder in recent}) > 1:
             changes = _latest_per_key(changes, table)
         return unchanged.unionByName(changes.where(F.isnull("is_deleted")).select(rows.columns))
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, is_deleted BOOLEAN, write STRING"
-        if table.month_of:
-            schema += f", {MONTH} STRING"
-        if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
-        home = f"{self.root}/tables/{table.name}"
-        paths = [escape_glob(f"{home}/{folder}") for folder in folders]
-        return self.spark.read.load(paths, table.format, schema, basePath=home)
-
     def _entry(self, table: Table) -> _Entry:
         return self._entries.get(table.name) or _Entry(asdict(table))
 
@@ -414,13 +396,19 @@ def _clashes(write: Write, seen: _Entry, latest: _Entry) -> bool:
     return bool(_replaced(write, seen) - latest.folders() or both_number or both_upsert)
 
 
-def _record(entry: _Entry, write: Write, folders: list[str], seen: _Entry) -> None:
+def _settles(write: Write, entry: _Entry) -> bool:
+    """Whether a write supersedes no row of the folders that stay beside it."""
+    return bool(write.replaces) or not entry.folders() and write.deleted_keys is None
+
+
+def _record(entry: _Entry, write: Write, folders: list[str], seen: _Entry, version: int) -> None:
     """Enter a finished write, whose job saw the table as ``seen``, into the next commit."""
-    lists, replaced = (entry.attached, entry.settled, entry.recent), _replaced(write, seen)
-    for listed in lists:
+    replaced, settles = _replaced(write, seen), _settles(write, entry)
+    for listed in (entry.attached, entry.settled, entry.recent):
         listed[:] = [folder for folder in listed if folder not in replaced]
-    starts_table = not any(lists) and write.deleted_keys is None
-    (entry.settled if write.replaces or starts_table else entry.recent).extend(folders)
+    (entry.settled if settles else entry.recent).extend(folders)
+    if replaced and not write.keeps_rows:
+        entry.edited_at = version
     if not write.keeps_ids and (write.last_id is None or write.last_id != seen.last_id):
         entry.last_id = write.last_id
 
@@ -433,6 +421,6 @@ def _write_prefix(version: int) -> str:
     return f"write={version:012d}"
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
     """``2024_03`` for ``write=.../event_month=2024_03``, and nothing for an undivided write."""
     return folder.partition("/")[2].partition("=")[2]

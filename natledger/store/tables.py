@@ -5,9 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MONTH = "event_month"
+BUCKET = "bucket"
+# Stored rows lie by this number, so it can't change without rewriting the bucketed tables.
+BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -18,6 +23,10 @@ class Table:
     whose calendar month the table is partitioned, and ``partition_by`` a column whose own values
     are the partitions. Rows of a table ``in_arrival_order`` reach a task a few partitions at a
     time, so they are written without a shuffle.
+
+    ``bucket_by`` names a column whose hash partitions a table with a key; a row must keep its value
+    there. The columns that a table is ``searched_by`` get Bloom filters, so that a search for a
+    value skips the row groups without it.
     """
 
     name: str
@@ -27,6 +36,9 @@ class Table:
     partition_by: str | None = None
     in_arrival_order: bool = False
     format: str = "parquet"
+    bucket_by: str | None = None
+    searched_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         if self.key and self.month_of and self.month_of not in self.key:
@@ -42,7 +54,22 @@ class Table:
 
     @property
     def partition(self) -> str | None:
-        return MONTH if self.month_of else self.partition_by
+        return MONTH if self.month_of else BUCKET if self.bucket_by else self.partition_by
+
+    @property
+    def bucket(self) -> Column:
+        """The name of the partition that a row of a bucketed table belongs in."""
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(BUCKETS)).cast("string")
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        options = {"compression": self.compression} if self.compression else {}
+        for name in self.searched_by:
+            options[f"parquet.bloom.filter.enabled#{name}"] = "true"
+            # The writer picks the smallest filter that will do, from 1 KB to 1 MB.
+            options["parquet.bloom.filter.adaptive.enabled"] = "true"
+            options[f"parquet.bloom.filter.candidates.number#{name}"] = "11"
+        return options
 
 
 HOTSPOTS = Table(
@@ -66,6 +93,7 @@ CONNECTION_ROWS = Table(
     "created_at TIMESTAMP_NTZ",
     month_of="event_time",
     in_arrival_order=True,
+    searched_by=("src_mac", "src_ip", "dst_ip"),
 )
 CONNECTION_COLUMNS = tuple(column.split()[0] for column in CONNECTION_ROWS.schema.split(","))
 # In a store they also say which line they came from; imported history leaves that empty.
@@ -79,12 +107,15 @@ USERS = Table(
     "last_seen TIMESTAMP_NTZ, total_connections BIGINT, total_bytes BIGINT, device_info STRING, "
     "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ",
     key=("id",),
+    bucket_by="mac_address",
+    searched_by=("mac_address",),
 )
 DEVICES = Table(
     "devices",
     "mac_address STRING, hotspot_id BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, "
     "total_connections BIGINT, total_bytes BIGINT",
     key=("mac_address",),
+    bucket_by="mac_address",
 )
 
 DAILY_SUMMARIES = Table(
@@ -135,12 +166,16 @@ LOG_LINES = Table(
 LOG_FILES = Table(
     "log_files", "file_path STRING, is_dir BOOLEAN, size_bytes BIGINT, mtime TIMESTAMP_NTZ"
 )
+# How far each file has been loaded, a hash of its first bytes, and why it last couldn't be read.
+# In a compressed file, ``bytes_done`` and the head count what comes out of it.
 MANIFEST = Table(
     "load_manifest",
     "file_path STRING, mtime TIMESTAMP_NTZ, size_bytes BIGINT, lines_done BIGINT, "
-    "bytes_done BIGINT, first_line_hash BIGINT",
+    "bytes_done BIGINT, head_bytes INT, head_hash BIGINT, error STRING",
     key=("file_path",),
 )
+# The records of files that went missing when another took their path. They may yet turn up.
+DISPLACED_FILES = replace(MANIFEST, name="displaced_files", key=("file_path", "mtime", "head_hash"))
 QUARANTINE = Table(
     "quarantine",
     "source_file STRING, line_no BIGINT, raw_line STRING, reject_reason STRING, "

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from natledger.jobs.compaction import compact
 from natledger.session import streaming_session
 from natledger.store import Store, Table, Write
 
@@ -51,7 +52,7 @@ class Publisher:
             store.refresh()
             if batch_id > store.marks.get(mark, -1):
                 store.commit(*batch_writes(store, batch), marks={mark: batch_id})
-                store.compact()
+                compact(store)
             else:
                 # Stateful operators still have to run, to save their state for this batch.
                 batch.write.format("noop").mode("append").save()

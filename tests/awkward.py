@@ -141,7 +141,7 @@ def _tables(random: Random) -> dict[Table, list[tuple]]:
         ],
         tables.LOG_FILES: files + [(path, True, 0, time()) for path in sorted(folders)],
         tables.MANIFEST: [
-            (path, pick([mtime, time(), time()]), 10, pick([0, 30, 60]), None, None)
+            (path, pick([mtime, time(), time()]), 10, pick([0, 30, 60]), *[None] * 4)
             for path, _, _, mtime in [*files[1:], ("r1/cafe/gone.log", False, 0, NOW)]
         ],
         tables.IP_RANGES: [

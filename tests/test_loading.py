@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql.classic.dataframe import DataFrame
 
 from natledger.jobs import loading
+from natledger.jobs.compaction import compact
 from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD, STREAM_LOAD
-from natledger.operators.files import pending_files
 from natledger.operators.hotspots import with_hotspot_name
 from natledger.operators.statistics import monthly_growth
 from natledger.operators.users import drifted_users, tally_users, updated_devices
@@ -109,9 +110,9 @@ def test_passes_follow_a_file_that_grows_and_is_replaced(spark, store, tmp_path)
     assert sizes_after(one + two, 2) == [11, 22]
     assert sizes_after(one + two, 3) == [11, 22]
     assert sizes_after(three, 4) == [11, 22, 33]
-    [first_hash] = spark.sql("SELECT xxhash64(?)", [three.strip()]).first()
+    [head_hash] = spark.sql("SELECT xxhash64(?)", [three]).first()
     assert values(store.read(MANIFEST), *MANIFEST.columns) == [
-        ("r/cafe/a.log", later(4), len(three), 1, len(three), first_hash)
+        ("r/cafe/a.log", later(4), len(three), 1, len(three), len(three), head_hash, None)
     ]
     outgrown = "".join(f"{line(size=size)}\n" for size in (44, 55))
     assert sizes_after(outgrown, 5) == [11, 22, 33, 44, 55]
@@ -127,7 +128,7 @@ def test_a_file_emptied_by_rotation_starts_again_and_finished_lines_are_not_rere
     assert values(store.read(CONNECTIONS), "packet_size") == [1, 2, 3, 4, 5]
 
     write_file(log, log.read_text() + "new\n", later(2))
-    pending = checkpoint(pending_files(tree.listing(), store.read(MANIFEST), by_size_too=True))
+    [(pending, *_)] = loading.pending_batches(store, tree, INCREMENTAL_LOAD)
     assert values(tree.scan(pending), "line_text") == ["new"]
 
 
@@ -193,6 +194,46 @@ def test_devices_come_out_the_same_however_the_loads_are_split(spark, drawn):
     assert_same_rows(devices, at_once)
 
 
+def test_a_small_load_reads_and_rewrites_only_the_buckets_of_its_devices(store, tmp_path):
+    config, tallies = BATCH_LOAD.but(outputs=("users", "devices")), (USERS, tables.DEVICES)
+    write_file(tmp_path / "logs/all.log", "".join(f"{line(device=mac(n))}\n" for n in range(12)))
+    loading.load_files(store, [tmp_path / "logs"], config, NOW)
+    [own] = store.read(USERS).where(f"mac_address = '{mac(1)}'").select(USERS.bucket).first()
+    files = tmp_path.glob("store/tables/*/*/bucket=*/*.parquet")
+    others = {file: file.read_bytes() for file in files if file.parent.name != f"bucket={own}"}
+    # Damage made up for the test: reading any of these files would fail.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+
+    write_file(tmp_path / "logs/one.log", line(device=mac(1)))
+    loading.load_files(store, [tmp_path / "logs"], config, later(1))
+    compact(store, max_recent_writes=0)
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    in_use = {file.removeprefix("file://") for t in tallies for file in store.read(t).inputFiles()}
+    assert in_use > set(map(str, others)) and len(in_use) == len(others) + 2 > 12
+    for table in tallies:
+        assert values(store.read(table), "total_connections") == [1] * 11 + [2]
+
+
+def test_a_running_loader_takes_no_count_or_maximum_in_a_job_of_its_own(
+    spark, store, tmp_path, monkeypatch
+):
+    log, tree = tmp_path / "r/cafe/a.log", LogTree(spark, [tmp_path / "r"])
+    config = INCREMENTAL_LOAD.but(outputs=("users", "devices"))
+    write_file(log, f"{line()}\n")
+    loading.sync_tree(store, tree, config, NOW)
+    write_file(log, f"{line()}\n{line(device=mac(2))}\njunk\n", later(1))
+    with monkeypatch.context() as patch:
+        for action in ("collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(DataFrame, action, lambda _: pytest.fail("a job that only measures"))
+        loading.sync_tree(store, tree, config, later(1))
+    for table in (CONNECTIONS, USERS):
+        ids = values(store.read(table), "id")
+        assert len(set(ids)) == 2 and max(ids) <= store.recorded_last_id(table)
+
+
 def test_settings_are_read_from_json_and_checked():
     config = STREAM_LOAD.with_json(json.dumps({"log_directories": ["/logs"], "year": 2023}))
     assert (config.log_directories, config.year, config.dialect) == (("/logs",), 2023, "lenient")

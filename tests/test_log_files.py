@@ -55,7 +55,7 @@ def test_a_file_read_in_many_blocks_is_numbered_as_one(spark, tmp_path, monkeypa
     write_file(tmp_path / "big.log", "\n".join(texts))
     source = LogFiles(spark, [tmp_path / "*.log"])
 
-    assert source.scan().select("block_start").distinct().count() > 10
+    assert source.scan().select("block_no").distinct().count() > 10
     assert values(source.lines(), "line_no", "line_text", "has_newline") == [
         (number, text, number < 3000) for number, text in enumerate(texts, 1)
     ]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from natledger.jobs import maintenance
 from natledger.jobs.backup import Backups
+from natledger.jobs.compaction import layout, merge_small_files
 from natledger.jobs.config import BATCH_LOAD
 from natledger.jobs.loading import import_connections, load_files
 from natledger.jobs.summaries import SUMMARIES, refresh_summaries, summarize
@@ -152,12 +153,12 @@ def test_a_long_month_is_merged_into_full_files_that_later_merges_leave_alone(sp
     def load(first_id, count):
         rows = connections(spark, *[{}] * count, first_id=first_id)
         import_connections(store, rows.repartition(8))
-        store.merge_small_files(CONNECTIONS, rows_per_file=100)
+        merge_small_files(store, CONNECTIONS, rows_per_file=100)
         return set(store.read(CONNECTIONS).inputFiles())
 
     full = load(1, 300)
     assert len(full) == 3 and full < load(301, 20)
-    assert values(store.layout(CONNECTIONS), "files", "rows") == [(1, 20), (3, 300)]
+    assert values(layout(store, CONNECTIONS), "files", "rows") == [(1, 20), (3, 300)]
     assert values(store.read(CONNECTIONS), "id") == list(range(1, 321))
 
 

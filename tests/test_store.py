@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from natledger.jobs.compaction import compact
 from natledger.jobs.loading import import_connections
 from natledger.store import ConcurrentCommitError, Store, Table, append, replace, upsert
 from natledger.store.tables import CONNECTION_ROWS, CONNECTIONS
@@ -65,10 +66,10 @@ def test_a_commit_may_follow_another_that_left_alone_what_it_relies_on(spark, st
 
 
 def test_the_small_results_of_compactions_are_merged_in_turn(spark, store, monkeypatch):
-    monkeypatch.setattr("natledger.store.store.MAX_RECENT_WRITES", 2)
+    monkeypatch.setattr("natledger.jobs.compaction.MAX_RECENT_WRITES", 2)
     for _ in range(4):
         store.commit(append(NOTES, notes(spark, "same")))
-        store.compact(max_recent_writes=0)
+        compact(store, max_recent_writes=0)
     assert values(store.read(NOTES), "text") == ["same"] * 4
     assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 1
 
@@ -83,7 +84,7 @@ def test_upserts_and_deletes_hold_before_and_after_compaction(spark, store):
     before = store.read(COUNTS)
     assert values(before, *COUNTS.columns) == expected
 
-    store.compact(max_recent_writes=1)
+    compact(store, max_recent_writes=1)
     after = store.read(COUNTS)
     assert values(after, *COUNTS.columns) == expected
     kept = set(before.inputFiles()) & set(after.inputFiles())
@@ -93,7 +94,7 @@ def test_upserts_and_deletes_hold_before_and_after_compaction(spark, store):
 def test_compaction_merges_small_appends_without_losing_repeats(spark, store):
     for _ in range(4):
         store.commit(append(NOTES, notes(spark, "same")))
-    store.compact(max_recent_writes=2)
+    compact(store, max_recent_writes=2)
     assert values(store.read(NOTES), "text") == ["same"] * 4
     assert len({Path(file).parent for file in store.read(NOTES).inputFiles()}) == 2
 

@@ -7,6 +7,7 @@ from threading import Semaphore
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from natledger.jobs.compaction import compact
 from natledger.jobs.config import STREAM_LOAD
 from natledger.jobs.loading import load_source
 from natledger.operators import statistics, visits
@@ -135,7 +136,7 @@ def deliver_and_die(deliver, monkeypatch):
 
     def run(*delivery):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Store, "compact", die)
+            patch.setattr("natledger.streaming.publishing.compact", die)
             deliver(*delivery)
 
     return run
@@ -200,7 +201,7 @@ def test_rows_in_any_order_give_the_batch_result(
     rows = connections.toArrow().to_pylist()
     for part in range(3):
         deliver(view, rows[part::3])
-        store.compact(max_recent_writes=0)
+        compact(store, max_recent_writes=0)
     expected = at_once(connections).select(table.columns)
     assert_same_rows(store.read(table).select(table.columns), expected)
 
