@@ -2,12 +2,12 @@
 
 A window over a key sorts all its rows in one task, and one device or address can hold a large part
 of a log. The functions here run their windows over short slices of a key's history instead, and
-connect the slices through a row or two from each.
+connect the slices through a row or two from each: first within each day, and then across the days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -125,8 +125,7 @@ def number_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``row_no``, which counts each key's rows in ``event_time`` and ``id`` order."""
     sliced = with_slices(events, keys)
     sizes = sliced.groupBy(*keys, *SLICE).count()
-    earlier = or_zero(F.sum("count").over(_earlier_slices(keys)))
-    offsets = sizes.select(*keys, *SLICE, earlier.alias("earlier"))
+    offsets = _sum_before(sizes, keys, F.col("count")).select(*keys, *SLICE, "earlier")
     numbered = sliced.withColumn("row_no", F.row_number().over(_within_slice(keys)))
     return join_null_safe(numbered, offsets, [*keys, *SLICE]).select(
         *events.columns, (F.col("earlier") + F.col("row_no")).alias("row_no")
@@ -148,20 +147,19 @@ def transitions(events: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     is_edge = F.isnull("previous_time") | F.isnull("next_id")
     differs = F.col("previous_value") != F.col(value)
-    # A slice's first row follows the last row of the slice before. Inner rows already know their
-    # neighbour, so each goes its own way.
-    across = Window.partitionBy(*keys, F.when(~is_edge, F.col("id"))).orderBy("event_time", "id")
-    return (
-        rows.where(is_edge | differs)
-        .select(
-            *keys,
-            "event_time",
-            value,
-            F.coalesce("previous_time", F.lag("event_time").over(across)).alias("previous_time"),
-            F.coalesce("previous_value", F.lag(value).over(across)).alias("previous_value"),
+    # A slice's first row follows the last row of the slice before, and a day's that of the day
+    # before. Inner rows already know their neighbours, so each goes its own way.
+    for scope in ([*keys, _slice_day()], keys):
+        across = Window.partitionBy(*scope, F.when(~is_edge, F.col("id")))
+        across = across.orderBy("event_time", "id")
+        rows = rows.where(is_edge | differs).withColumns(
+            {
+                "previous_value": F.coalesce("previous_value", F.lag(value).over(across)),
+                "previous_time": F.coalesce("previous_time", F.lag("event_time").over(across)),
+                "next_id": F.coalesce("next_id", F.lead("id").over(across)),
+            }
         )
-        .where(differs)
-    )
+    return rows.where(differs).select(*keys, "event_time", value, "previous_time", "previous_value")
 
 
 def runs(events: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -176,10 +174,12 @@ def runs(events: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.max_by(value, "piece_no").alias("last_value"),
         F.count("*").alias("pieces"),
     )
-    last_before = F.lag("last_value").over(Window.partitionBy(*keys).orderBy(*SLICE))
-    ends = ends.withColumn("continues", last_before.eqNullSafe(F.col("first_value")).cast("int"))
-    started = or_zero(F.sum(F.col("pieces") - F.col("continues")).over(_earlier_slices(keys)))
-    offsets = ends.select(*keys, *SLICE, (started - F.col("continues")).alias("offset"))
+    ends = _aggregate_before(ends, keys, F.max, F.struct(*SLICE, "last_value"))
+    last_before = F.coalesce("that_day", "earlier_days")["last_value"]
+    continues = last_before.eqNullSafe(F.col("first_value")).cast("int").alias("continues")
+    ends = checkpoint(ends.select(*keys, *SLICE, "pieces", continues))
+    started = _sum_before(ends, keys, F.col("pieces") - F.col("continues"))
+    offsets = started.select(*keys, *SLICE, F.expr("earlier - continues").alias("offset"))
     # Each piece reports to its own run, and tells the run before when it was replaced.
     placed = join_null_safe(pieces, offsets, [*keys, *SLICE])
     reports = placed.withColumn("back", F.explode(F.lit([0, 1])))
@@ -250,5 +250,28 @@ def _within_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*SLICE, *keys).orderBy("event_time", "id")
 
 
-def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _slice_day() -> Column:
+    return F.floor(F.col("slice_hour") * SLICE_SECONDS / 86400)
+
+
+def _sum_before(slices: DataFrame, keys: Sequence[str], amount: Column) -> DataFrame:
+    """Add ``earlier``, the sum of an amount over the key's earlier slices."""
+    earlier = or_zero("that_day") + or_zero("earlier_days")
+    return _aggregate_before(slices, keys, F.sum, amount).withColumn("earlier", earlier)
+
+
+def _aggregate_before(
+    slices: DataFrame, keys: Sequence[str], aggregate: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Add an aggregate over the key's earlier slices of ``that_day``, and over ``earlier_days``.
+
+    The only window over a whole key has one row for each of its days.
+    """
+    day, before = [*keys, "slice_day"], (Window.unboundedPreceding, -1)
+    slices = slices.withColumn("slice_day", _slice_day()).repartition(*day)
+    across_days = Window.partitionBy(*keys).orderBy("slice_day").rowsBetween(*before)
+    days = slices.groupBy(day).agg(aggregate(value).alias("whole_day"))
+    days = days.select(*day, aggregate(F.col("whole_day")).over(across_days).alias("earlier_days"))
+    within_day = Window.partitionBy(day).orderBy(*SLICE).rowsBetween(*before)
+    slices = slices.withColumn("that_day", aggregate(value).over(within_day))
+    return join_null_safe(slices, days, day)

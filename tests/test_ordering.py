@@ -3,11 +3,13 @@
 from itertools import groupby, pairwise
 from operator import itemgetter
 from random import Random
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from natledger.operators import ordering
+from natledger.session import with_settings
 from tests.samples import at, connection_rows, connections, values
 
 KEY = ["hotspot_id"]
@@ -78,6 +80,30 @@ def test_a_flood_of_copies_is_split_into_small_slices(spark):
     assert max(values(sizes, "count")) <= 2**ordering.ID_BLOCK_BITS
 
 
+@pytest.mark.parametrize("operator", [ordering.number_events, ordering.runs, ordering.transitions])
+def test_no_window_holds_all_slices_of_a_key(spark, monkeypatch, operator):
+    """Spark is told to spill any window of over 100 rows, and the key has 720 slices in 30 days."""
+    limit = {f"spark.sql.windowExec.buffer.{to}.threshold": "100" for to in ("in.memory", "spill")}
+    hours = with_settings(spark, limit).range(720).selectExpr(
+        *("id", "1 AS hotspot_id", "'a' AS src_mac"),
+        "TIMESTAMP_NTZ '2024-03-01' + id * INTERVAL 1 HOUR AS event_time",
+    )
+
+    def spilled_by(job) -> int:
+        spark.sparkContext.setJobGroup(group := uuid4().hex, "")
+        job().collect()
+        context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (context.statusStore().lastStageAttempt(s) for job in jobs for s in job.stageIds)
+        return sum(stage.memoryBytesSpilled() for stage in stages)
+
+    whole_key = F.expr("lag(id) OVER (PARTITION BY hotspot_id ORDER BY id)")
+    assert spilled_by(lambda: hours.select(whole_key)) > 0
+    arguments = [] if operator is ordering.number_events else ["src_mac"]
+    assert spilled_by(lambda: operator(hours, KEY, *arguments)) == 0
+
+
 def test_each_question_gets_the_last_event_until_its_time(spark, changes):
     asked = [(key, at(second)) for key in (1, 3, 9) for second in (-1, 0, 3599.5, 90_000, 9e6)]
     by_key, expected = histories(changes), []
