@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from itertools import product
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,8 @@ LOOKUPS = (
 )
 # A request's window is covered by at most 17 buckets of 1, 16, 256, ... hours.
 BUCKET_STEP_BITS = 4
+# With more values than this in a filter, hardly a row group would be without one of them.
+MAX_PUSHED_VALUES = 5_000
 
 
 def judge_requests(requests: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def _matches(valid: DataFrame, connections: DataFrame) -> DataFrame:
     wanted = checkpoint(_request_buckets(valid))
     kinds = wanted.groupBy("lookup", "shift", month_of("window_start"))
     kinds = kinds.agg(F.min("window_start"), F.max("window_end")).collect()
-    connections = near(connections, (kind[-2:] for kind in kinds))
+    connections = near(connections, (kind[-2:] for kind in kinds)).where(_is_selected(wanted))
     in_use = sorted({kind[:2] for kind in kinds}) or [(0, 0)]
     offers = [
         F.struct(
@@ -118,6 +125,39 @@ def _matches(valid: DataFrame, connections: DataFrame) -> DataFrame:
     return matches.where(F.col("event_time").between(F.col("window_start"), F.col("window_end")))
 
 
+def _is_selected(wanted: DataFrame) -> Column:
+    """A test that all answers pass, and that lets Parquet's Bloom filters skip row groups.
+
+    It lists one selector of each request, if they are few. Only plain equality reaches the files,
+    so a MAC is listed in every spelling. Any other case gets a test that all rows pass.
+    """
+    first = F.when(F.isnotnull("asked_mac_address"), "src_mac")
+    first = first.when(F.isnotnull("asked_src_ip"), "src_ip").otherwise("dst_ip")
+    selectors = wanted.select(first, F.coalesce(*(f"asked_{name}" for name in SELECTORS[:3])))
+    listed, count = {}, 0
+    for column, value in selectors.distinct().take(MAX_PUSHED_VALUES + 1):
+        spellings = _spellings(value) if column == "src_mac" else [value]
+        count += len(spellings)
+        if not spellings or count > MAX_PUSHED_VALUES:
+            return F.lit(True)
+        listed.setdefault(column, []).extend(spellings)
+    tests = (_is_among(column, values) for column, values in listed.items())
+    return reduce(or_, tests, F.lit(False))
+
+
+def _spellings(mac: str) -> list[str]:
+    """All texts that are this one in lower case; none if it isn't made like a MAC."""
+    if not re.fullmatch(r"(?:[0-9a-f][:.-]?){1,12}", mac):
+        return []
+    return list(map("".join, product(*({each, each.upper()} for each in mac))))
+
+
+def _is_among(column: str, values: list[str]) -> Column:
+    # One expression is far quicker to hand to Spark than thousands of literals.
+    literals = (f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{column} IN ({', '.join(literals)})")
+
+
 def _request_buckets(valid: DataFrame) -> DataFrame:
     def filled(number: int, names: tuple[str, ...]) -> Column:
         chosen = F.struct(F.lit(number).alias("lookup"), F.xxhash64(*names).alias("selected"))

@@ -21,6 +21,7 @@ from natledger.operators.paging import (
     Selection,
     newest_first,
     newest_matches,
+    newest_months,
     newest_pages,
     rows_before,
 )
@@ -78,14 +79,21 @@ def list_hotspots(hotspots: DataFrame) -> DataFrame:
     return number_rows(hotspots.select(columns).orderBy("name")).select("row_no", *columns)
 
 
-def recent_connections(connections: DataFrame, limit: int = 10) -> DataFrame:
+def recent_connections(
+    connections: DataFrame, limit: int = 10, today: date | None = None
+) -> DataFrame:
+    """The latest connections. Older months are read only if those around ``today`` are too few."""
     columns = ["id", "hotspot_id", "src_ip", "src_mac", "protocol", "event_time"]
-    return top_rows(connections.select(columns), newest_first(), limit)
+    recent = newest_months(connections, limit, today or date.today())
+    return top_rows(recent.select(columns), newest_first(), limit)
 
 
-def recent_activity(connections: DataFrame, hotspots: DataFrame, limit: int = 5) -> DataFrame:
+def recent_activity(
+    connections: DataFrame, hotspots: DataFrame, limit: int = 5, today: date | None = None
+) -> DataFrame:
     """Where the latest connections were made, and between which addresses."""
-    latest = top_rows(with_hotspot_name(connections, hotspots), newest_first(), limit)
+    recent = newest_months(with_hotspot_name(connections, hotspots), limit, today or date.today())
+    latest = top_rows(recent, newest_first(), limit)
     return latest.select("row_no", "hotspot_name", "src_ip", "dst_ip", "event_time")
 
 

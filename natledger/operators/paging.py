@@ -14,12 +14,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from natledger.functions.times import day_of
+from natledger.functions.times import day_of, months_before
 from natledger.operators.ordering import Order, top_per_group
 from natledger.operators.periods import near, on_days
 
 # A search goes back this far, step by step, before it reads the rest of history.
 LOOK_BACK = (timedelta(days=7), timedelta(days=90))
+# The same for the latest rows of all, in whole months before the present one.
+LOOK_BACK_MONTHS = (0, 1, 3, 12)
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,6 +42,18 @@ def rows_before(page: int, size: int) -> int:
     return (page - 1) * size
 
 
+def newest_months(rows: DataFrame, limit: int, today: date) -> DataFrame:
+    """At least the latest ``limit`` rows: those from a month on that leaves so many, or else all.
+
+    No older month is opened. ``today`` only tells where to look first.
+    """
+    for months in LOOK_BACK_MONTHS:
+        latest = on_days(rows, months_before(today.replace(day=1), months))
+        if len(latest.select().take(limit)) == limit:
+            return latest
+    return rows
+
+
 def newest_pages(rows: DataFrame, selections: Mapping[str, Selection], size: int) -> DataFrame:
     """The rows on the page of each named selection; all selections share the two passes.
 

@@ -48,16 +48,20 @@ def hotspot_detail(
     return with_statistics(chosen, users.where(is_own), connections.where(is_own))
 
 
-def monitor_status(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
+def monitor_status(
+    spark: SparkSession, data_dir: str, *, limit: int = 5, now: datetime = REPORT_TIME
+) -> DataFrame:
     """A check that loading works: the latest connections, beside the size of the store."""
     connections, hotspots = read_tables(spark, data_dir, CONNECTIONS, HOTSPOTS)
     sizes = {"hotspot_count": row_count(hotspots), "connection_count": row_count(connections)}
-    return lookup.recent_activity(connections, hotspots, limit).withColumns(sizes)
+    return lookup.recent_activity(connections, hotspots, limit, now.date()).withColumns(sizes)
 
 
-def recent_connections(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+def recent_connections(
+    spark: SparkSession, data_dir: str, *, limit: int = 10, now: datetime = REPORT_TIME
+) -> DataFrame:
     """The newest connections."""
-    return lookup.recent_connections(read_table(spark, data_dir, CONNECTIONS), limit)
+    return lookup.recent_connections(read_table(spark, data_dir, CONNECTIONS), limit, now.date())
 
 
 def recent_users(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:

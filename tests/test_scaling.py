@@ -3,10 +3,12 @@
 from datetime import date, datetime
 from types import SimpleNamespace
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from natledger.jobs.loading import import_connections
-from natledger.operators import joins, legal, periods
+from natledger.operators import joins, legal, lookup, periods
 from natledger.plans import analytics, catalog, lines, lookups, reports
 from natledger.session import shared_folder, staging_area
 from natledger.sources.filesystem import Folder
@@ -60,6 +62,51 @@ def test_a_disclosure_request_reads_only_its_period(spark, store, plan_of):
     assert "LessThanOrEqual(event_time" in plan and values(matches, "id") == [1]
 
 
+@pytest.mark.parametrize(
+    ("selector", "pushed", "ids"),
+    [
+        ({"mac_address": "02:00:00:00:00:aB"}, "02:00:00:00:00:Ab", [2, 3]),
+        ({"src_ip": "10.1.0.8", "hotspot_id": 1}, "EqualTo(src_ip,10.1.0.8)", [4]),
+        ({"dst_ip": "it's"}, "EqualTo(dst_ip,it's)", [5]),
+        ({"mac_address": "UNKNOWN"}, "", [6]),
+    ],
+)
+def test_the_selector_of_a_request_reaches_the_files(spark, store, plan_of, selector, pushed, ids):
+    macs = ({"src_mac": f"02:00:00:00:00:{end}"} for end in ("Ab", "ab"))
+    others = {"src_ip": "10.1.0.8"}, {"dst_ip": "it's"}, {"src_mac": "unknown"}
+    import_connections(store, connections(spark, {}, *macs, *others))
+    request = frame(spark, LEGAL_REQUESTS, [{**selector, "window_start": NOON, "window_end": NOON}])
+    matches = legal._matches(request, store.read(CONNECTIONS))
+    [filters] = (row for row in plan_of(matches).splitlines() if row.startswith("PushedFilters"))
+    assert pushed in filters and values(matches, "id") == ids
+
+
+def test_stored_files_can_rule_out_a_device_or_an_address(spark, store, tmp_path):
+    searched = dict.fromkeys(CONNECTIONS.searched_by, F.md5(F.col("id").cast("string")))
+    many = connections(spark, {}).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(5_000))))
+    import_connections(store, many.withColumns(searched).coalesce(1))
+    [file] = tmp_path.rglob("*.parquet")
+    for column in searched:
+        probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{file}', '{column}', %s)"
+        verdicts = [duckdb.sql(probe % f"md5('{number}')").fetchall() for number in (1, 0)]
+        assert verdicts == [[(False,)], [(True,)]]
+    assert file.stat().st_size < 1_000_000
+
+
+def test_the_latest_rows_open_an_older_month_only_to_fill_their_limit(spark, store, tmp_path):
+    february, unregistered = {"event_time": datetime(2024, 2, 29)}, {"hotspot_id": 2}
+    import_connections(store, connections(spark, {}, february, unregistered))
+    store.commit(append(HOTSPOTS, hotspots(spark, "cafe")))
+    tables = store.read(CONNECTIONS), store.read(HOTSPOTS)
+    assert values(lookups.recent_connections(spark, store.root), "id") == [1, 2, 3]
+    assert lookup.recent_activity(*tables, 2, NOON.date()).count() == 2
+    # Damage made up for the test: reading this file would fail.
+    (old_file,) = tmp_path.rglob("event_month=2024_02/*.parquet")
+    old_file.write_bytes(b"not Parquet")
+    assert values(lookups.recent_connections(spark, store.root, limit=2), "id") == [1, 3]
+    assert values(lookup.recent_activity(*tables, 1, NOON.date()), "event_time") == [NOON]
+
+
 def test_a_search_that_is_full_opens_no_older_month(spark, store, tmp_path):
     import_connections(store, connections(spark, {}, {"event_time": datetime(2023, 1, 1)}))
     store.commit(append(HOTSPOTS, hotspots(spark, "cafe")))
