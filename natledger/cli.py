@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import sys
-import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -13,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from natledger.functions.times import naive_utc, utc_now
-from natledger.jobs import loading, maintenance, registry, summaries
+from natledger.jobs import loading, maintenance, registry, summaries, takeover
 from natledger.jobs.backup import Backups
 from natledger.jobs.config import BATCH_LOAD, INCREMENTAL_LOAD, STREAM_LOAD, LoaderConfig
 from natledger.operators import files
@@ -29,20 +28,23 @@ from natledger.sources.log_files import LogTree
 from natledger.sources.tables import parquet_tables
 from natledger.store import ConcurrentCommitError, Store, replace, tables
 from natledger.streaming import status, traffic
-from natledger.streaming.ingest import stream_connections, watch_tree
+from natledger.streaming.following import follow_store
+from natledger.streaming.ingest import watch_tree
+from natledger.streaming.polling import Pace, logging_failures
 from natledger.streaming.publishing import POLL_SECONDS, Publisher, stream_table
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 OPERATOR_LISTS = {table.name: table for table in tables.OPERATOR_LISTS}
+# Each view as it is fed from a stream, and from a store. The dashboard depends on which store.
 LIVE_VIEWS = {
-    "dashboard": status.track_dashboard,
-    "deliveries": status.track_deliveries,
-    "daily-stats": traffic.track_daily_stats,
-    "window-traffic": traffic.track_window_traffic,
-    "sessions": traffic.track_sessions,
-    "scans": traffic.track_scans,
+    "dashboard": (status.track_dashboard, None),
+    "deliveries": (status.track_deliveries, status.DELIVERIES_VIEW),
+    "daily-stats": (traffic.track_daily_stats, traffic.DAILY_STATS_VIEW),
+    "window-traffic": (traffic.track_window_traffic, traffic.WINDOW_TRAFFIC_VIEW),
+    "sessions": (traffic.track_sessions, traffic.SESSIONS_VIEW),
+    "scans": (traffic.track_scans, traffic.SCANS_VIEW),
 }
 
 
@@ -57,30 +59,38 @@ def init(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.read(tables.HOTSPOTS)
 
 
+def import_dump(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fill an empty store from a plain-text PostgreSQL dump of hotspots, users and connections."""
+    return takeover.import_dump(Store(spark, args.store), args.path, args.now, args.salvage)
+
+
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load log files, folders of them or glob patterns."""
     store, config = Store(spark, args.store), _config(args, BATCH_LOAD)
     return loading.load_files(store, args.files, config, args.now, args.dry_run)
 
 
-def sync(spark: SparkSession, args: Arguments) -> DataFrame:
+def sync(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Load what is new in a log tree whose files may still grow."""
     store, config = Store(spark, args.store), _config(args, INCREMENTAL_LOAD)
     tree = LogTree(spark, args.roots or config.log_directories)
-    outcomes = loading.sync_tree(store, tree, config, args.now, args.dry_run)
-    while args.follow:
-        outcomes.show(args.rows, truncate=False)
-        time.sleep(config.poll_seconds)
-        store.refresh()
-        outcomes = loading.sync_tree(store, tree, config, utc_now(), args.dry_run)
-    return outcomes
+    if args.dry_run or not args.follow:
+        return loading.sync_tree(store, tree, config, args.now, args.dry_run)
+    watch_tree(store, tree, config).awaitTermination()
+    return None
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
-    """Poll a log tree, and load each line that appears."""
+    """Poll a log tree, load each line that appears, and perhaps keep the dashboard current."""
     store, config = Store(spark, args.store), _config(args, STREAM_LOAD)
     tree = LogTree(spark, args.roots or config.log_directories)
-    watch_tree(store, tree, config, args.once).awaitTermination()
+    views = args.dashboard and Store(spark, args.dashboard)
+    watch_tree(store, tree, config, args.once, dashboard=views).awaitTermination()
+
+
+def dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the dashboard that was last published for a loader to this store of views."""
+    return status.service_dashboard(_existing(spark, args.store))
 
 
 def replay(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -91,15 +101,17 @@ def replay(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def live(spark: SparkSession, args: Arguments) -> None:
-    """Keep a live view current, from a log tree or from arriving Parquet files of connections."""
+    """Keep a live view current, from a loader's store or from arriving files of connections."""
+    views, (track, view) = Store(spark, args.store), LIVE_VIEWS[args.view]
     if args.inbox:
         arriving = stream_table(spark, args.inbox, tables.CONNECTION_ROWS)
+        publisher = Publisher(views, None if args.once else POLL_SECONDS)
+        with logging_failures(arriving.sparkSession, views):
+            track(arriving, publisher).awaitTermination()
     else:
-        config = _config(args, STREAM_LOAD)
-        tree = LogTree(spark, args.roots or config.log_directories)
-        arriving = stream_connections(tree, _existing(spark, args.registry), config)
-    publisher = Publisher(Store(spark, args.store), None if args.once else POLL_SECONDS)
-    LIVE_VIEWS[args.view](arriving, publisher).awaitTermination()
+        source, pace = _existing(spark, args.source), Pace(once=args.once)
+        view = view or status.service_dashboard_view(source)
+        follow_store(source, views, view, pace, not args.keep_counted).awaitTermination()
 
 
 def summarize(spark: SparkSession, args: Arguments) -> None:
@@ -123,8 +135,8 @@ def retain(spark: SparkSession, args: Arguments) -> None:
 
 def nightly(spark: SparkSession, args: Arguments) -> None:
     """Take a dated snapshot, drop what is past its time, and withdraw old snapshots."""
-    backups = Backups(spark, args.backups)
-    print("taken:", maintenance.nightly_upkeep(_existing(spark, args.store), backups, args.now))
+    store, backups = _existing(spark, args.store), Backups(spark, args.backups)
+    print("taken:", maintenance.nightly_upkeep(store, backups, args.now, _config_to_save(args)))
     for folder in backups.expire(args.now):
         print("expired:", folder)
 
@@ -150,19 +162,27 @@ def delete_hotspot(spark: SparkSession, args: Arguments) -> None:
 
 
 def backup(spark: SparkSession, args: Arguments) -> None:
-    """Take a dated snapshot, with the raw lines of any roots given, and withdraw old snapshots."""
+    """Take a dated snapshot, with the settings and log files if given, and withdraw old ones."""
     backups = Backups(spark, args.backups)
-    lines = LogTree(spark, args.roots).all_files().lines() if args.roots else None
-    print("taken:", backups.take(_existing(spark, args.store), args.now, lines))
+    lines = LogTree(spark, args.roots).all_files().lines() if args.lines else None
+    store, config = _existing(spark, args.store), _config_to_save(args)
+    print("taken:", backups.take(store, args.now, lines, config))
     for folder in backups.expire(args.now):
         print("expired:", folder)
 
 
 def restore(spark: SparkSession, args: Arguments) -> None:
-    """Copy a snapshot into a new store."""
+    """Copy a snapshot's tables into a new store."""
     Backups(spark, args.backups).restore(args.name, args.store)
 
 
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the store, the log files and the settings of a snapshot in a new folder."""
+    store, config = Backups(spark, args.backups).recover(args.name, args.place)
+    print("store:", store.root)
+    print("roots:", *config.log_directories)
+
+
 def inventory(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show each hotspot folder's number of log files, its newest one, and that one's last line."""
     tree = LogTree(spark, args.roots).all_files()
@@ -230,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         each = commands.add_parser(name, help=purpose, description=purpose, **options)
         each.set_defaults(command=command)
-        if command is not inventory:
+        if command not in (inventory, recover):
             each.add_argument("store", help="the store's folder")
         each.add_argument("--now", type=_time, default=utc_now(), help="act as of this ISO time")
         each.add_argument("--output", help="write the whole result to this new folder")
@@ -242,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
         command: add(command)
         for command in (init, load, sync, watch, replay, live, summarize, retain, repair)
         + (delete_hotspot, backup, restore, inventory, expired_logs, unused, table, put)
-        + (nightly, compact)
+        + (nightly, compact, recover, import_dump, dashboard)
     }
     as_written = argparse.RawDescriptionHelpFormatter
     parsers[run] = add(run, epilog=catalog.describe(), formatter_class=as_written)
@@ -254,23 +274,29 @@ def _parser() -> argparse.ArgumentParser:
     option("--adopt", init, help="a folder of <table>.parquet to start from, read in place")
     option("--roster", init, help="CSV of entry_no, name, location, ip_range and description")
     option("files", load, nargs="+")
-    option("backups", backup, restore, nightly, help="the folder of snapshots")
+    option("place", recover, help="the folder that gets store, logs and config.json")
+    option("backups", backup, restore, recover, nightly, help="the folder of snapshots")
     option("view", live, choices=LIVE_VIEWS)
-    tree_readers = (sync, watch, live, backup, inventory, expired_logs)
+    tree_readers = (sync, watch, backup, nightly, inventory, expired_logs)
     option("roots", *tree_readers, nargs="*", help="the log tree's roots")
-    option("--config", load, sync, watch, replay, live, type=Path, help="JSON with loader settings")
+    configured = (load, sync, watch, replay, backup, nightly)
+    option("--config", *configured, type=Path, help="JSON with loader settings")
+    option("--lines", backup, action="store_true", help="also save the roots as a table of lines")
+    option("--salvage", import_dump, action="store_true", help="take what a damaged dump has left")
+    option("--dashboard", watch, help="publish the dashboard to this store after every poll")
+    option("--keep-counted", live, action="store_true", help="don't recount after rows are dropped")
     option("--dry-run", load, sync, action="store_true", help="only preview each file's start")
     option("--follow", sync, action="store_true", help="keep making passes")
     option("--once", watch, live, action="store_true", help="drain what is there, then stop")
     source = parsers[live].add_mutually_exclusive_group(required=True)
-    source.add_argument("--registry", help="read the roots, and find hotspots in this store")
+    source.add_argument("--source", help="follow the connections that are loaded into this store")
     source.add_argument("--inbox", help="read the Parquet files that arrive in this folder")
     option("--since", summarize, type=_time)
     option("--drop", retain, action="store_true")
     option("flaw", repair, choices=("years", "fields", "hotspots"))
-    option("name", delete_hotspot, restore, table)
+    option("name", delete_hotspot, restore, recover, table)
     option("list", put, choices=OPERATOR_LISTS)
-    option("path", put)
+    option("path", put, import_dump)
     option("job", run, choices=catalog.JOBS, metavar="job")
     option("settings", run, nargs="*", metavar="NAME=VALUE", help="the job's keyword arguments")
     return parser
@@ -284,6 +310,12 @@ def _config(args: Arguments, defaults: LoaderConfig) -> LoaderConfig:
     return defaults.with_json(args.config.read_text()) if args.config else defaults
 
 
+def _config_to_save(args: Arguments) -> LoaderConfig | None:
+    config = _config(args, STREAM_LOAD)
+    config = config.but(log_directories=tuple(args.roots or config.log_directories))
+    return config if args.config or args.roots else None
+
+
 def _existing(spark: SparkSession, root: str) -> Store:
     store = Store(spark, root)
     if not store.version:

@@ -1,7 +1,11 @@
-"""Dated snapshots of a store. A snapshot is a store itself, complete once its commit is there."""
+"""Dated snapshots of an installation: its store, and perhaps its log files and settings.
+
+A snapshot is a store itself, complete once its commit is there. The log files are a table in it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -11,15 +15,25 @@ from pyspark.sql.types import MapType
 
 from natledger.functions.measures import total
 from natledger.functions.times import month_label
+from natledger.jobs.config import LoaderConfig
 from natledger.jobs.summaries import SUMMARIZED_AT
 from natledger.session import checkpoint
+from natledger.sources.file_copies import file_pieces, write_files
 from natledger.sources.filesystem import Folder
+from natledger.sources.log_files import LogTree
 from natledger.store import Store, Table, append
 from natledger.store.tables import LOG_LINES, MONTH
 
 NAME_FORMAT = "%Y%m%d_%H%M%S"
 KEEP_FOR = timedelta(days=30)
 EXPIRY_MARKER = "EXPIRED"
+CONFIG_FILE = "config.json"
+
+SAVED_FILES = Table(
+    "saved_files",
+    "file_path STRING, size_bytes BIGINT, mtime TIMESTAMP_NTZ, offset BIGINT, data BINARY",
+    compression="zstd",
+)
 
 
 class Backups:
@@ -29,11 +43,29 @@ class Backups:
         self.spark = spark
         self._folder = Folder(spark, path)
 
-    def take(self, store: Store, now: datetime, raw_lines: DataFrame | None = None) -> str:
-        """Copy one version of all tables, and the raw log lines if given, and return the name."""
-        name = now.strftime(NAME_FORMAT)
-        extra = {} if raw_lines is None else {LOG_LINES: raw_lines}
-        _copy(store, self._open(name), extra)
+    def take(
+        self,
+        store: Store,
+        now: datetime,
+        raw_lines: DataFrame | None = None,
+        config: LoaderConfig | None = None,
+    ) -> str:
+        """Copy one version of all tables, and a table of raw lines if given, and return the name.
+
+        With a ``config``, it and all files in its ``log_directories`` are saved too. The files are
+        read after the version is fixed, so they hold at least what that version has loaded.
+        """
+        name, contents = now.strftime(NAME_FORMAT), _contents(store)
+        snapshot = _new_store(self.spark, f"{self._folder.path}/{name}")
+        if raw_lines is not None:
+            contents[LOG_LINES] = raw_lines
+        if config and config.log_directories:
+            tree = LogTree(self.spark, config.log_directories)
+            contents[SAVED_FILES] = file_pieces(tree)
+            config = config.but(log_directories=tuple(tree.roots.values()))
+        if config:
+            self._folder.publish_text(f"{name}/{CONFIG_FILE}", config.to_json())
+        _copy(store, snapshot, contents)
         return name
 
     def names(self) -> list[str]:
@@ -43,13 +75,30 @@ class Backups:
         return [name for name in live if self._open(name).version]
 
     def restore(self, name: str, root: str) -> Store:
-        """Copy a snapshot into a new store."""
-        if name not in self.names():
-            raise FileNotFoundError(f"{self._folder.path} has no usable snapshot {name}")
-        restored = Store(self.spark, root)
-        _copy(self._open(name), restored, {})
+        """Copy a snapshot's tables into a new store."""
+        snapshot, restored = self._usable(name), _new_store(self.spark, root)
+        _copy(snapshot, restored, _contents(snapshot))
         return restored
 
+    def recover(self, name: str, place: str) -> tuple[Store, LoaderConfig]:
+        """Rebuild an installation as ``store``, ``logs/<root>`` and ``config.json`` in a place.
+
+        The settings, and all rows that name a log file by its full path, are pointed at the new
+        roots. So any loader goes on where the snapshot's had got to. The store appears last.
+        """
+        snapshot, home = self._usable(name), Folder(self.spark, place)
+        if not snapshot.has(SAVED_FILES):
+            raise FileNotFoundError(f"snapshot {name} holds no log files; restore it instead")
+        store, logs = _new_store(self.spark, f"{place}/store"), Folder(self.spark, f"{place}/logs")
+        config = LoaderConfig().with_json(self._folder.read_text(f"{name}/{CONFIG_FILE}"))
+        moves = {old: f"{logs.path}/{old.rpartition('/')[2]}" for old in config.log_directories}
+        config = config.but(log_directories=tuple(moves.values()))
+        write_files(snapshot.read(SAVED_FILES), logs)
+        home.publish_text(CONFIG_FILE, config.to_json())
+        contents = {table: _relocated(rows, moves) for table, rows in _contents(snapshot).items()}
+        _copy(snapshot, store, contents)
+        return store, config
+
     def expire(self, now: datetime, keep_for: timedelta = KEEP_FOR) -> list[str]:
         """Withdraw the snapshots past their time, and return their folders for removal.
 
@@ -61,6 +110,11 @@ class Backups:
             self._folder.publish_text(f"{name}/{EXPIRY_MARKER}", now.isoformat())
         return [f"{self._folder.path}/{name}" for name in expired]
 
+    def _usable(self, name: str) -> Store:
+        if name not in self.names():
+            raise FileNotFoundError(f"{self._folder.path} has no usable snapshot {name}")
+        return self._open(name)
+
     def _open(self, name: str) -> Store:
         return Store(self.spark, f"{self._folder.path}/{name}")
 
@@ -134,13 +188,36 @@ def _comparable(table: Table) -> list[Column]:
     ]
 
 
-def _copy(source: Store, target: Store, extra: dict[Table, DataFrame]) -> None:
-    if target.version:
-        raise FileExistsError(f"there is a store at {target.root} already")
-    contents = {table: source.read(table) for table in source.tables()} | extra
+def _new_store(spark: SparkSession, root: str) -> Store:
+    store = Store(spark, root)
+    if store.version:
+        raise FileExistsError(f"there is a store at {store.root} already")
+    return store
+
+
+def _contents(store: Store) -> dict[Table, DataFrame]:
+    return {table: store.read(table) for table in store.tables() if table != SAVED_FILES}
+
+
+def _copy(source: Store, target: Store, contents: Mapping[Table, DataFrame]) -> None:
     # The copy counts its versions anew.
     marks = {name: value for name, value in source.marks.items() if name != SUMMARIZED_AT}
-    target.commit(*(append(table, rows) for table, rows in contents.items()), marks=marks)
+    writes = (append(table, contents[table], source.recorded_last_id(table)) for table in contents)
+    target.commit(*writes, marks=marks)
+
+
+def _relocated(rows: DataFrame, moves: Mapping[str, str]) -> DataFrame:
+    """Rows with the paths of their log files moved from the old folders to the new ones."""
+
+    def moved(path: Column) -> Column:
+        below = (
+            F.when(path.startswith(f"{old}/"), F.overlay(path, F.lit(moves[old]), 1, len(old)))
+            for old in sorted(moves, key=len, reverse=True)
+        )
+        return F.coalesce(*below, path)
+
+    names = {"source_file", "file_path"} & set(rows.columns)
+    return rows.withColumns({name: moved(F.col(name)) for name in names})
 
 
 def _taken_at(name: str) -> datetime | None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, fields, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 from natledger.operators.parsing import LENIENT, STRICT, LineFormat
 
@@ -26,6 +26,7 @@ class LoaderConfig:
         log_directories: the roots of the log tree.
         files_per_batch: the most files that go into one commit.
         poll_seconds: how often a polling loader looks at the tree.
+        retry_seconds: how long it waits after a failed poll; twice as long after each further one.
     """
 
     dialect: str = STRICT
@@ -40,6 +41,7 @@ class LoaderConfig:
     log_directories: tuple[str, ...] = ()
     files_per_batch: int = 10_000
     poll_seconds: int = 30
+    retry_seconds: int = 10
 
     def __post_init__(self) -> None:
         if unknown := set(self.outputs) - set(OUTPUTS):
@@ -54,6 +56,9 @@ class LoaderConfig:
     def but(self, **changes) -> LoaderConfig:
         return replace(self, **changes)
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2)
+
     def with_json(self, text: str) -> LoaderConfig:
         """These settings, overridden by those in a JSON object."""
         given = json.loads(text)

@@ -11,6 +11,7 @@ from natledger.functions.measures import total
 from natledger.functions.times import moment, start_of
 from natledger.jobs.backup import Backups, compare_months
 from natledger.jobs.compaction import compact, layout, merge_small_files
+from natledger.jobs.config import LoaderConfig
 from natledger.jobs.summaries import SUMMARIES, SUMMARIZED_AT, full_summaries, summary_refresh
 from natledger.operators.cleaning import is_incomplete, is_misdated, redate, refill
 from natledger.operators.documents import index_days
@@ -43,12 +44,15 @@ from natledger.store.tables import (
 EXPIRED_FILES = Table("expired_files", "file_path STRING, size_bytes BIGINT, age_days BIGINT")
 
 
-def nightly_upkeep(store: Store, backups: Backups, now: datetime) -> str:
+def nightly_upkeep(
+    store: Store, backups: Backups, now: datetime, config: LoaderConfig | None = None
+) -> str:
     """Snapshot the store as it stands, then enforce retention. Returns the snapshot's name.
 
+    With the loader's ``config``, the snapshot also holds it and the log files, ready for recovery.
     Loads may go on meanwhile. The snapshot holds none of them, and retention undoes none.
     """
-    name = backups.take(store, now)
+    name = backups.take(store, now, config=config)
     enforce_retention(store, RetentionPolicy(now.date()))
     return name
 

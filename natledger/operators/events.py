@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from natledger.functions.times import moment
 
-LOADER = "loader"
+LOADER, POLLING = "loader", "polling"
 FILE_COUNTS = ("lines_read", "rows_stored", "rows_rejected")
 
 
-def notice(spark: SparkSession, source: str, message: str, now: datetime) -> DataFrame:
-    """A single INFO entry."""
-    entry = _entry(F.lit("INFO"), F.lit(message), source, {}, now)
+def notice(
+    spark: SparkSession, source: str, message: str, now: datetime, level: str = "INFO"
+) -> DataFrame:
+    """A single entry."""
+    entry = _entry(F.lit(level), F.lit(message), source, {}, now)
     return spark.range(1, numPartitions=1).select(entry)
 
 
@@ -51,6 +53,10 @@ def file_outcomes(system_log: DataFrame) -> DataFrame:
     )
 
 
+def failed_polls(system_log: DataFrame) -> DataFrame:
+    return system_log.where((F.col("source") == POLLING) & (F.col("level") == "ERROR"))
+
+
 def _entry(
     level: Column, message: Column, source: str, details: dict[str, Column], now: datetime
 ) -> list[Column]:

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from natledger.functions.measures import or_zero, total
 from natledger.functions.text import drop_undecodable_bytes, strip
-from natledger.functions.times import utc_wall_clock
 from natledger.operators.files import LOG_SUFFIX, folder_name
 from natledger.operators.joins import lookup_table
 from natledger.operators.ordering import label_rows
 from natledger.operators.rotation import is_packed, log_name
-from natledger.session import Materializer, checkpoint, observed, streaming_session
+from natledger.session import Materializer, checkpoint, observed
 from natledger.sources.file_access import list_entries, read_blocks, read_head
-from natledger.sources.filesystem import Folder, escape_glob
+from natledger.sources.filesystem import Folder
 
 BLOCK_BYTES = 64 * 1024 * 1024
 
@@ -59,7 +58,7 @@ class LogSource(ABC):
         return self._named(self._entries().where("NOT is_dir"))
 
     def with_heads(self, files: DataFrame, unpack: bool = True) -> DataFrame:
-        """Add the fields of ``read_head`` to files of the listing; not to those without ``mtime``."""
+        """Add the fields of ``read_head`` to listed files; null for those without ``mtime``."""
         path = F.when(F.isnotnull("mtime"), self.path_of(F.col("file_path")))
         opened = files.drop("size_bytes").withColumn("opened", read_head(path, unpack))
         return opened.select("*", "opened.*").drop("opened")
@@ -205,28 +204,6 @@ class LogTree(LogSource):
         """The ``root/folder`` directories, empty ones too, as ``file_path`` and ``is_dir``."""
         return self._named(self._below_roots("*").where("is_dir")).select("file_path", "is_dir")
 
-    def stream(self, files_per_batch: int) -> DataFrame:
-        """The lines of complete files as they appear, also under roots made later.
-
-        This is Spark's file stream, which reads each path once and skips hidden names.
-        """
-        uris = [re.match(r"(\w+:(?://[^/]*)?/)(.*)", root) for root in self.roots.values()]
-        if len({uri[1] for uri in uris}) > 1:
-            raise ValueError("the roots of one stream must lie on one file system")
-        any_root = uris[0][1] + "{" + ",".join(escape_glob(uri[2]) for uri in uris) + "}"
-        reader = streaming_session(self.spark).readStream.options(
-            lineSep="\n",
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=files_per_batch,
-            # Spark would otherwise ignore a file that arrives with a week-old date.
-            maxFileAge="36500d",
-        )
-        return reader.text(f"{any_root}/*/*{LOG_SUFFIX}").select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            utc_wall_clock("_metadata.file_modification_time").alias("file_mtime"),
-            drop_undecodable_bytes("value").alias("line_text"),
-        )
-
     def _entries(self) -> DataFrame:
         entries = self._below_roots(*self._patterns)
         is_of_a_log = log_name("path").endswith(LOG_SUFFIX)

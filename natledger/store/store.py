@@ -158,7 +158,8 @@ class Store:
                 appended += after - before
         recent = set(self._entry(table).recent)
         homes = (f"tables/{table.name}/{each}" for each in appended if each not in recent)
-        return self.scan(table, appended) if all(map(self._folder.exists, homes)) else None
+        are_there = all(map(self._folder.exists, homes))
+        return self.scan(table, appended).select(table.columns) if are_there else None
 
     def was_edited_since(self, table: Table, version: int) -> bool:
         """Whether a later commit has changed or dropped rows of a table without a key."""

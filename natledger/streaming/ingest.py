@@ -1,23 +1,20 @@
-"""Streams over a log tree: the polling loader, and connections for the live views."""
+"""The polling loader, alone or as the service that also publishes the dashboard."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from natledger.functions.times import utc_now
 from natledger.jobs.config import STREAM_LOAD, LoaderConfig
 from natledger.jobs.loading import sync_tree
-from natledger.operators.hotspots import match_hosts
-from natledger.operators.parsing import parse_lines
-from natledger.session import new_work_folder
 from natledger.sources.log_files import LogTree
 from natledger.store import Store
-from natledger.store.tables import ALIASES, CONNECTION_COLUMNS, HOTSPOTS
+from natledger.streaming.following import catch_up
+from natledger.streaming.polling import Pace, poll
+from natledger.streaming.status import service_dashboard_view
 
 
 def watch_tree(
@@ -26,34 +23,22 @@ def watch_tree(
     config: LoaderConfig = STREAM_LOAD,
     once: bool = False,
     clock: Callable[[], datetime] = utc_now,
+    dashboard: Store | None = None,
 ) -> StreamingQuery:
     """Poll a log tree, or drain it ``once``. New folders become hotspots before lines are matched.
 
-    Every poll is a ``sync_tree`` pass, so it follows files as they grow. The manifest holds all
-    progress, and the stream only keeps time. For a last drain of files that won't grow any more,
-    turn off ``hold_back_unfinished`` to store their last lines even without a line feed.
+    Every poll is a ``sync_tree`` pass, so it follows files as they grow and rotate. What it commits
+    is then added to the dashboard and the device states in the ``dashboard`` store, if given.
+    A poll that fails is logged, and polling goes on after ``retry_seconds``.
+
+    For a last drain of files that won't grow any more, turn off ``hold_back_unfinished`` to store
+    their last lines even without a line feed.
     """
 
-    def poll(*_) -> None:
-        store.refresh()
+    def load_and_publish() -> None:
         sync_tree(store, tree, config, clock())
+        if dashboard:
+            catch_up(store, dashboard, service_dashboard_view(store))
 
-    ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    pace = {"once": True} if once else {"processingTime": f"{config.poll_seconds} seconds"}
-    writer = ticks.writeStream.foreachBatch(poll).trigger(**pace)
-    return writer.start(checkpointLocation=new_work_folder(store.spark, "polls"))
-
-
-def stream_connections(
-    tree: LogTree, registry: Store, config: LoaderConfig = STREAM_LOAD
-) -> DataFrame:
-    """The connections in a tree's arriving files, to feed a live view without storing them.
-
-    Hosts are matched to the hotspots that ``registry`` holds now; others get a null ``hotspot_id``.
-    A row counts as received when its file last changed. Its id is a hash of its file and line.
-    """
-    parsed = parse_lines(tree.stream(config.files_per_batch), config.line_format)
-    matched = match_hosts(parsed, registry.read(ALIASES), registry.read(HOTSPOTS))
-    label = F.shiftrightunsigned(F.xxhash64("file_uri", "raw_line"), 1)
-    unstored = {"id": label, "created_at": F.col("file_mtime")}
-    return matched.withColumns(unstored).select(*CONNECTION_COLUMNS)
+    pace = Pace(config.poll_seconds, config.retry_seconds, once, clock)
+    return poll(store, load_and_publish, pace)

@@ -1,23 +1,33 @@
-"""Live views of the present: each device's state, the dashboard and each hotspot's health."""
+"""Live views of the present: each device's state, the dashboard and each hotspot's health.
+
+The ``track_`` functions feed them from any stream, and the ``View`` objects from a loader's store.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from natledger.functions.measures import total
 from natledger.functions.times import moment
-from natledger.operators.hotspots import ACTIVE
-from natledger.operators.lookup import recent_connections
+from natledger.operators.events import failed_polls
+from natledger.operators.hotspots import ACTIVE, with_hotspot_name
+from natledger.operators.joins import fits_broadcast, touched_by
+from natledger.operators.ordering import Order, top_rows
+from natledger.operators.paging import newest_first
 from natledger.operators.parsing import LineFormat, parse_lines
 from natledger.operators.statistics import row_count
-from natledger.session import checkpoint
+from natledger.session import checkpoint, observed
 from natledger.store import Store, Table, Write, replace, upsert
+from natledger.store.tables import HOTSPOTS, SYSTEM_LOG
+from natledger.streaming.following import View
 from natledger.streaming.publishing import Publisher
 
+LATEST_SHOWN = 10
 LATE_AFTER = timedelta(hours=1)
 SILENT_AFTER = timedelta(hours=24)
 
@@ -26,6 +36,7 @@ DEVICE_STATE = Table(
     "mac_address STRING, hotspot_name STRING, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, "
     "total_connections BIGINT",
     key=("mac_address",),
+    bucket_by="mac_address",
 )
 PROTOCOL_TOTALS = Table("live_protocols", "protocol STRING, connection_count BIGINT, bytes BIGINT")
 DEVICE_COUNT = Table("live_device_count", "devices BIGINT")
@@ -34,6 +45,7 @@ LATEST_CONNECTIONS = Table(
     "row_no BIGINT, id BIGINT, hotspot_id BIGINT, src_ip STRING, src_mac STRING, protocol STRING, "
     "event_time TIMESTAMP_NTZ",
 )
+SERVICE_STATE = Table("live_service", "hotspot_count BIGINT, failed_polls BIGINT")
 DELIVERIES = Table(
     "live_deliveries",
     "hotspot_id BIGINT, rows_received BIGINT, last_received TIMESTAMP_NTZ, late_rows BIGINT, "
@@ -45,17 +57,7 @@ def track_devices(
     lines: DataFrame, publisher: Publisher, line_format: LineFormat
 ) -> StreamingQuery:
     """Keep ``DEVICE_STATE`` current from raw lines, publishing the devices that changed."""
-    latest_host = F.max(F.struct("event_time", "hotspot_name"))["hotspot_name"]
-    devices = (
-        parse_lines(lines, line_format)
-        .groupBy(F.col("src_mac").alias("mac_address"))
-        .agg(
-            latest_host.alias("hotspot_name"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.count("*").alias("total_connections"),
-        )
-    )
+    devices = _device_states(parse_lines(lines, line_format))
     return publisher.start(
         "devices", devices, lambda _, changed: [upsert(DEVICE_STATE, changed)], "update"
     )
@@ -72,23 +74,75 @@ def track_dashboard(connections: DataFrame, publisher: Publisher) -> StreamingQu
 
 def dashboard(store: Store, hotspots: DataFrame) -> DataFrame:
     """The last published dashboard: a row per protocol, each with the overall figures."""
-    protocols = store.read(PROTOCOL_TOTALS)
-    ids = F.sort_array(F.collect_list(F.struct("row_no", "id")))["id"].cast("array<string>")
-    return protocols.select(
+    return _overview(store, row_count(hotspots)).withColumn("latest_ids", _latest(store, "id"))
+
+
+def service_dashboard_view(source: Store) -> View:
+    """The tables behind ``service_dashboard``, and ``DEVICE_STATE``, for a loader's store."""
+    tables = (PROTOCOL_TOTALS, LATEST_CONNECTIONS, DEVICE_COUNT, DEVICE_STATE, SERVICE_STATE)
+    return View("dashboard", tables, partial(_service_writes, source))
+
+
+def service_dashboard(views: Store) -> DataFrame:
+    """``dashboard`` as last published for a loader, with the latest MACs and its failed polls."""
+    hotspots, failures = (_total(views, SERVICE_STATE, name) for name in SERVICE_STATE.columns)
+    figures = {"latest_macs": _latest(views, "src_mac"), "failed_polls": failures}
+    return _overview(views, hotspots).withColumns(figures)
+
+
+def track_deliveries(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
+    """Keep the counts behind ``hotspot_health`` current: what each hotspot delivers, and when."""
+    counts = _deliveries(connections)
+    return publisher.start(
+        "deliveries", counts, lambda _, state: [replace(DELIVERIES, state)], "complete"
+    )
+
+
+def hotspot_health(store: Store, hotspots: DataFrame, now: datetime) -> DataFrame:
+    """Each active hotspot's deliveries. Silence triggers no batch, so it is judged on reading."""
+    active = hotspots.where(F.col("status") == ACTIVE).selectExpr("id AS hotspot_id", "name")
+    is_silent = F.coalesce(F.col("last_received") < moment(now - SILENT_AFTER), F.lit(True))
+    health = active.join(store.read(DELIVERIES), "hotspot_id", "left")
+    return health.fillna(0).withColumn("is_silent", is_silent)
+
+
+def _overview(store: Store, hotspot_count: Column) -> DataFrame:
+    return store.read(PROTOCOL_TOTALS).select(
         "protocol",
         "connection_count",
-        row_count(hotspots).alias("hotspot_count"),
-        store.read(DEVICE_COUNT).agg(total("devices")).scalar().alias("unique_users"),
-        protocols.agg(total("connection_count")).scalar().alias("total_connections"),
-        protocols.agg(total("bytes")).scalar().alias("total_bytes"),
-        store.read(LATEST_CONNECTIONS).agg(F.array_join(ids, ",")).scalar().alias("latest_ids"),
+        hotspot_count.alias("hotspot_count"),
+        _total(store, DEVICE_COUNT, "devices").alias("unique_users"),
+        _total(store, PROTOCOL_TOTALS, "connection_count").alias("total_connections"),
+        _total(store, PROTOCOL_TOTALS, "bytes").alias("total_bytes"),
     )
 
 
-def track_deliveries(connections: DataFrame, publisher: Publisher) -> StreamingQuery:
-    """Keep the counts behind ``hotspot_health`` current: what each hotspot delivers, and when."""
+def _total(store: Store, table: Table, column: str) -> Column:
+    return store.read(table).agg(total(column)).scalar()
+
+
+def _latest(store: Store, column: str) -> Column:
+    values = F.sort_array(F.collect_list(F.struct("row_no", column)))[column].cast("array<string>")
+    return store.read(LATEST_CONNECTIONS).agg(F.array_join(values, ",")).scalar()
+
+
+def _device_states(connections: DataFrame) -> DataFrame:
+    sighting = "event_time AS first_seen", "event_time AS last_seen", "1L AS total_connections"
+    return _merged(connections.selectExpr("src_mac AS mac_address", "hotspot_name", *sighting))
+
+
+def _merged(device_states: DataFrame) -> DataFrame:
+    return device_states.groupBy("mac_address").agg(
+        F.max(F.struct("last_seen", "hotspot_name"))["hotspot_name"].alias("hotspot_name"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("total_connections").alias("total_connections"),
+    )
+
+
+def _deliveries(connections: DataFrame) -> DataFrame:
     happened, received = F.col("event_time"), F.col("created_at")
-    deliveries = (
+    return (
         connections.where(received.isNotNull())
         .groupBy("hotspot_id")
         .agg(
@@ -98,32 +152,55 @@ def track_deliveries(connections: DataFrame, publisher: Publisher) -> StreamingQ
             F.count_if(happened > received).alias("future_rows"),
         )
     )
-    return publisher.start(
-        "deliveries", deliveries, lambda _, state: [replace(DELIVERIES, state)], "complete"
-    )
 
 
-def hotspot_health(store: Store, hotspots: DataFrame, now: datetime) -> DataFrame:
-    """Each active hotspot's deliveries. Silence triggers no batch, so it is judged on reading."""
-    active = hotspots.where(F.col("status") == ACTIVE).selectExpr("id AS hotspot_id", "name")
-    is_silent = F.coalesce(F.col("last_received") < moment(now - SILENT_AFTER), F.lit(True))
-    health = active.join(store.read(DELIVERIES), "hotspot_id", "left")
-    return health.fillna(0).withColumn("is_silent", is_silent)
+def _delivery_writes(store: Store, batch: DataFrame) -> list[Write]:
+    sums = (F.sum(name).alias(name) for name in ("rows_received", "late_rows", "future_rows"))
+    hotspots = store.read(DELIVERIES).unionByName(_deliveries(batch)).groupBy("hotspot_id")
+    return [replace(DELIVERIES, hotspots.agg(F.max("last_received").alias("last_received"), *sums))]
 
 
 def _dashboard_writes(store: Store, both: DataFrame) -> list[Write]:
     both = checkpoint(both)
-    batch = both.where(F.isnull("new_device"))
+    batch, newcomers = both.where(F.isnull("new_device")), both.agg(F.count("new_device"))
+    return _overview_writes(store, batch, newcomers, newest_first())
+
+
+def _service_writes(source: Store, store: Store, batch: DataFrame) -> list[Write]:
+    hotspots = source.read(HOTSPOTS)
+    seen = _device_states(with_hotspot_name(batch, hotspots, "left"))
+    measures = F.count("*"), fits_broadcast(seen), F.collect_set(DEVICE_STATE.bucket)
+    seen, seen_count, is_small, buckets = observed(seen, *measures)
+    known = touched_by(store.read_buckets(DEVICE_STATE, buckets), seen, DEVICE_STATE.key, is_small)
+    known, known_count = observed(known, F.count("*"))
+    one_row = store.spark.range(1, numPartitions=1)
+    counts = map(row_count, (hotspots, failed_polls(source.read(SYSTEM_LOG))))
+    # Ids depend on how lines fell into polls, so they only break the ties that the MAC leaves.
+    order = [F.desc("event_time"), F.desc("src_mac"), F.desc("id")]
+    return [
+        *_overview_writes(store, batch, one_row.select(F.lit(seen_count - known_count)), order),
+        upsert(DEVICE_STATE, _merged(known.unionByName(seen))),
+        replace(SERVICE_STATE, one_row.select(*counts).toDF(*SERVICE_STATE.columns)),
+    ]
+
+
+def _overview_writes(
+    store: Store, batch: DataFrame, new_devices: DataFrame, latest_first: Order
+) -> list[Write]:
     protocols = (
         store.read(PROTOCOL_TOTALS)
         .union(batch.select("protocol", F.lit(1), "packet_size"))
         .groupBy("protocol")
         .agg(F.sum("connection_count").alias("connection_count"), total("bytes").alias("bytes"))
     )
-    contenders = store.read(LATEST_CONNECTIONS).unionByName(batch, allowMissingColumns=True)
-    devices = store.read(DEVICE_COUNT).union(both.agg(F.count("new_device")))
+    shown = LATEST_CONNECTIONS.columns[1:]
+    contenders = store.read(LATEST_CONNECTIONS).select(shown).union(batch.select(shown))
+    devices = store.read(DEVICE_COUNT).union(new_devices)
     return [
         replace(PROTOCOL_TOTALS, protocols),
-        replace(LATEST_CONNECTIONS, recent_connections(contenders)),
+        replace(LATEST_CONNECTIONS, top_rows(contenders, latest_first, LATEST_SHOWN)),
         replace(DEVICE_COUNT, devices.agg(F.sum("devices").alias("devices"))),
     ]
+
+
+DELIVERIES_VIEW = View("deliveries", (DELIVERIES,), _delivery_writes)

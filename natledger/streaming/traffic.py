@@ -22,6 +22,7 @@ from natledger.operators.users import USER_KEY
 from natledger.operators.visits import SESSION_GAP, activity_spans, merged_spans, number_sessions
 from natledger.session import checkpoint
 from natledger.store import Store, Table, Write, append, replace, upsert
+from natledger.streaming.following import View
 from natledger.streaming.publishing import Publisher
 
 TRAFFIC_WINDOW, TRAFFIC_STEP = "60 minutes", "15 minutes"
@@ -192,3 +193,10 @@ def _add_to_totals(store: Store, table: Table, added: DataFrame) -> Write:
     sums = (F.sum(name).alias(name) for name in table.columns if name not in table.key)
     before = _stored(store, table, added, table.key)
     return upsert(table, before.unionByName(added).groupBy(*table.key).agg(*sums))
+
+
+# The same views, to be fed from a loader's store.
+DAILY_STATS_VIEW = View("daily_stats", (DAILY_STATS, DAILY_DEVICES), _daily_stats_writes)
+WINDOW_TRAFFIC_VIEW = View("window_traffic", (WINDOW_TRAFFIC,), _window_traffic_writes)
+SESSIONS_VIEW = View("sessions", (SESSIONS, LONGEST_SESSION), _session_writes)
+SCANS_VIEW = View("scans", (SCAN_ALERTS, SCAN_TARGETS), _scan_writes)

@@ -1,12 +1,17 @@
 from datetime import timedelta
+from random import Random
 
 import pytest
 
 from natledger.jobs.backup import Backups, compare_stores
+from natledger.jobs.config import INCREMENTAL_LOAD, LoaderConfig
+from natledger.jobs.loading import sync_tree
 from natledger.operators.events import notice
+from natledger.sources import file_copies
+from natledger.sources.log_files import LogTree
 from natledger.store import Store, Table, append, replace
-from natledger.store.tables import LOG_LINES, SYSTEM_LOG
-from tests.samples import NOW, fail_on, frame, log_lines, values
+from natledger.store.tables import CONNECTIONS, LOG_LINES, SYSTEM_LOG
+from tests.samples import NOON, NOW, fail_on, frame, line, log_lines, values, write_file
 
 PAIRS = Table("pairs", "a STRING, b STRING")
 
@@ -41,3 +46,37 @@ def test_unfinished_and_expired_snapshots_cannot_be_restored(spark, store, tmp_p
     assert expired.endswith(old) and Store(spark, expired).has(PAIRS)
     with pytest.raises(FileNotFoundError):
         backups.restore(old, tmp_path / "restored")
+
+
+def test_an_installation_comes_back_byte_for_byte_and_loads_on(spark, store, tmp_path, monkeypatch):
+    def contents(root):
+        files = (path for path in root.rglob("*") if path.is_file())
+        return {p.relative_to(root): (p.read_bytes(), p.stat().st_mtime) for p in files}
+
+    monkeypatch.setattr(file_copies, "BLOCK_BYTES", 50_000)
+    old, texts = tmp_path / "remote", [f"{line(size=size)}\n" for size in (1, 2, 3)]
+    config = INCREMENTAL_LOAD.but(log_directories=(str(old),), outputs=(), zone="Europe/Istanbul")
+    write_file(old / "cafe/a.log", texts[0])
+    sync_tree(store, LogTree(spark, [old]), config, NOW)
+    write_file(old / "cafe/a.log", texts[0] + texts[1][:30])
+    # Made up for the test: bytes that are neither text nor the archive that their name promises.
+    write_file(old / "cafe/archived/_10:00 ş.gz", Random(1).randbytes(120_001), NOON)
+    write_file(old / "cafe/notes.txt", texts[0] * 20_000)
+    write_file(old / ".empty", "")
+    (old / "idle").mkdir()
+    name = Backups(spark, tmp_path / "backups").take(store, NOW, config=config)
+    saved = contents(old)
+    write_file(old / "cafe/a.log", "lost")
+
+    store, moved = Backups(spark, tmp_path / "backups").recover(name, tmp_path / "new")
+
+    new = tmp_path / "new/logs/remote"
+    assert contents(new) == saved and (new / "idle").is_dir() and [*new.parent.iterdir()] == [new]
+    assert sum(len(data) for data, _ in contents(tmp_path / "backups").values()) < 300_000
+    assert moved == config.but(log_directories=(f"file:{new}",))
+    assert moved == LoaderConfig().with_json((tmp_path / "new/config.json").read_text())
+    write_file(new / "cafe/a.log", "".join(texts), NOW + timedelta(hours=1))
+    sync_tree(store, LogTree(spark, moved.log_directories), moved, NOW)
+    assert values(store.read(CONNECTIONS), "line_no", "packet_size") == [(1, 1), (2, 2), (3, 3)]
+    with pytest.raises(FileExistsError):
+        Backups(spark, tmp_path / "backups").recover(name, tmp_path / "new")

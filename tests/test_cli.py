@@ -7,6 +7,7 @@ import pytest
 from natledger.cli import main
 from natledger.jobs.loading import import_connections
 from tests.samples import NOON, NOW, connections, line, write_file
+from tests.test_takeover import CONNECTION_COLUMNS, REGISTRY, block, connection
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def test_from_log_files_to_a_restored_report(natledger, tmp_path):
 
     natledger("init", store, "--roster", tmp_path / "roster.csv")
     (outcome,) = natledger("sync", store, "--config", tmp_path / "config.json")
-    natledger("backup", store, tmp_path / "backups", root)
+    natledger("backup", store, tmp_path / "backups", root, "--lines")
     natledger("restore", tmp_path / "copy", tmp_path / "backups", "20240315_180000")
 
     assert (outcome["source_file"], outcome["rows_stored"]) == ("remote/park/a.log", 2)
@@ -89,3 +90,19 @@ def test_upkeep_merges_files_and_drops_old_rows_after_saving_them(
     assert (month["files_before"], month["files_after"], month["row_count"]) == (2, 1, 2)
     [snapshot] = (tmp_path / "backups").iterdir()
     assert len(natledger("table", snapshot, "connections")) == 3
+
+
+def test_a_service_that_took_over_a_dump_is_recovered_from_its_nightly_backup(natledger, tmp_path):
+    store, root, new = tmp_path / "store", tmp_path / "remote", tmp_path / "new"
+    write_file(tmp_path / "dump.sql", REGISTRY + block(CONNECTION_COLUMNS, connection(1)))
+    write_file(tmp_path / "config.json", json.dumps({"outputs": []}))
+    write_file(root / "cafe/a.log", f"{line()}\n")
+
+    report = natledger("import-dump", store, tmp_path / "dump.sql")
+    assert sum(row["stored_rows"] for row in report) == 3
+    natledger("nightly", store, tmp_path / "backups", root, "--config", tmp_path / "config.json")
+    natledger("recover", new, tmp_path / "backups", "20240315_180000")
+    options = "--config", new / "config.json", "--dashboard", new / "views", "--once"
+    natledger("watch", new / "store", *options)
+
+    assert [row["total_connections"] for row in natledger("dashboard", new / "views")] == [2, 2]

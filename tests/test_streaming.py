@@ -17,7 +17,8 @@ from natledger.sources.tables import read_table
 from natledger.store import Store, append, tables
 from natledger.store.tables import CONNECTION_ROWS, CONNECTIONS, HOTSPOTS, LOG_LINES
 from natledger.streaming import status, traffic
-from natledger.streaming.ingest import stream_connections, watch_tree
+from natledger.streaming.following import catch_up
+from natledger.streaming.ingest import watch_tree
 from natledger.streaming.publishing import Publisher, stream_table
 from tests.compare import assert_same_rows
 from tests.samples import (
@@ -92,17 +93,17 @@ def test_polls_follow_a_growing_file_and_notice_an_empty_folder(spark, store, tm
     assert values(store.read(HOTSPOTS), "name") == ["cafe", "park"]
 
 
-def test_views_can_be_fed_straight_from_a_tree(spark, store, tmp_path):
-    registry = Store(spark, tmp_path / "registry")
-    registry.commit(append(HOTSPOTS, hotspots(spark, "Cafe")))
+def test_views_can_be_fed_from_a_tree_through_its_loader(spark, store, tmp_path):
+    loaded = Store(spark, tmp_path / "loaded")
     write_file(tmp_path / "r/cafe/a.log", f"{line()}\njunk\n{line(host='stranger')}\n")
-    arriving = stream_connections(LogTree(spark, [tmp_path / "r"]), registry)
-    for view in (status.track_deliveries, status.track_dashboard):
-        view(arriving, Publisher(store, None)).awaitTermination()
+    config = STREAM_LOAD.but(register_hosts=True, outputs=())
+    load_source(loaded, LogTree(spark, [tmp_path / "r"]), config, NOW)
+    for view in (status.DELIVERIES_VIEW, status.service_dashboard_view(loaded)):
+        catch_up(loaded, store, view)
 
     deliveries = store.read(status.DELIVERIES)
-    assert values(deliveries, "hotspot_id", "last_received") == [(None, NOW), (1, NOW)]
-    shown = status.dashboard(store, registry.read(HOTSPOTS))
+    assert values(deliveries, "hotspot_id", "last_received") == [(1, NOW), (2, NOW)]
+    shown = status.dashboard(store, loaded.read(HOTSPOTS))
     assert values(shown, "total_connections", "unique_users") == [(2, 1)]
     assert len(set(shown.first().latest_ids.split(","))) == 2
 
