@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,10 @@ from natledger.llm.lyndon_sort import suffix_arrays
 from natledger.llm.words import (
     as_lists,
     as_structs,
+    bounds,
     chunks,
     ranges,
     run_starts,
-    scramble,
     text_bytes,
     within_budget,
 )
@@ -177,27 +178,35 @@ def _shards(passages: DataFrame, stage: Materializer) -> DataFrame:
 def _judge(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shards in batches:
-            offsets = text_bytes(shards["passages"].flatten().field("data"))[1]
-            for first, count in within_budget(offsets[_list_offsets(shards)], SORTED_BYTES):
-                yield _verdicts(shards.slice(first, count), width)
+            passages, shard = _flattened(shards)
+            lengths = pc.binary_length(passages.field("data")).to_numpy()
+            distinct, _ = _distinct(passages, shard)
+            sizes = np.bincount(shard[distinct], lengths[distinct])
+            # Shards that are sorted together take as many steps as the longest of them.
+            order = np.argsort(sizes)
+            costs = (sizes + np.bincount(shard, lengths) / 2)[order]
+            for first, count in within_budget(bounds(costs), SORTED_BYTES):
+                yield _verdicts(shards.take(order[first : first + count]), width)
 
     return judge
 
 
 def _verdicts(shards: pa.RecordBatch, width: int) -> pa.RecordBatch:
     """The spans of the repeated windows, and with their ``data`` those that are still in doubt."""
-    passages, firsts = shards["passages"].flatten(), _list_offsets(shards)
-    data, offsets = text_bytes(passages.field("data"))
-    starts, counts = passages.field("start").to_numpy(), np.diff(offsets) - width + 1
-    windows = ranges(offsets[:-1], counts)
+    passages, shard = _flattened(shards)
+    distinct, spelling = _distinct(passages, shard)
+    data, offsets = text_bytes(passages.field("data").take(distinct))
+    suffixes = suffix_arrays(data, offsets[bounds(np.bincount(shard[distinct]))])
+    starts, counts = passages.field("start").to_numpy(), np.diff(offsets)[spelling] - width + 1
+    windows = ranges(offsets[spelling], counts)
+    intervals = _intervals(data, suffixes, windows, width)
     stretch_order = np.unique(passages.field("stretch"), return_inverse=True)[1]
-    places = np.full(len(data), -1)
-    places[windows] = ranges(stretch_order << 32 | starts, counts)
-    suffixes = suffix_arrays(data, offsets[firsts])
-    is_repeat = _repeats(data, suffixes[places[suffixes] >= 0], places, width)[windows]
+    places, earliest = ranges(stretch_order << 32 | starts, counts), np.full(len(data), 2**63 - 1)
+    np.minimum.at(earliest, intervals, places)
+    is_repeat = places > earliest[intervals]
 
-    shard = np.repeat(np.arange(len(shards)), np.diff(firsts))
-    is_judged = np.arange(len(passages)) < (firsts[:-1] + shards["judged"].to_numpy())[shard]
+    firsts = run_starts(shard)
+    is_judged = np.arange(len(passages)) < (firsts + shards["judged"].to_numpy())[shard]
     is_unsure = np.array(shards["is_split"])[shard] & ~np.array(passages.field("is_home"))
     owners = np.repeat(np.arange(len(passages)), counts)
     runs = run_starts(owners, is_repeat)
@@ -205,7 +214,7 @@ def _verdicts(shards: pa.RecordBatch, width: int) -> pa.RecordBatch:
     is_told = is_judged[owners[runs]] & (is_repeat[runs] | is_unsure[owners[runs]])
     runs, lengths = runs[is_told], lengths[is_told]
     owners, at = owners[runs], windows[runs]
-    start = starts[owners] + at - offsets[owners]
+    start = starts[owners] + at - offsets[spelling[owners]]
     spans = zip(at.tolist(), lengths.tolist(), is_repeat[runs].tolist())
     doubted = [None if repeats else data[at : at + size].tobytes() for at, size, repeats in spans]
     return pa.record_batch(
@@ -218,28 +227,45 @@ def _verdicts(shards: pa.RecordBatch, width: int) -> pa.RecordBatch:
     )
 
 
-def _repeats(data: np.ndarray, suffixes: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
-    """Marks the sorted suffixes that share ``width`` bytes with one from an earlier place."""
+def _flattened(shards: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray]:
+    """All passages, and the shard of each."""
+    counts = shards["passages"].value_lengths().to_numpy()
+    return shards["passages"].flatten(), np.repeat(np.arange(len(shards)), counts)
+
+
+def _distinct(passages: pa.StructArray, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's text spells equal passages once: which those are, and which each passage is."""
+    codes = passages.field("data").dictionary_encode().indices.to_numpy()
+    return np.unique(shard << 32 | codes, return_index=True, return_inverse=True)[1:]
+
+
+def _intervals(
+    data: np.ndarray, suffixes: np.ndarray, windows: np.ndarray, width: int
+) -> np.ndarray:
+    """For each window, the number of the run of sorted suffixes that start with it."""
+    starts_window = np.zeros(len(data), bool)
+    starts_window[windows] = True
+    suffixes = suffixes[starts_window[suffixes]]
     strings = np.ndarray(len(data) - width + 1, f"S{width}", data, strides=1)
-    is_new, step = np.ones(len(suffixes), bool), _COMPARED_BYTES // width + 1
+    differs, step = np.zeros(len(suffixes), bool), _COMPARED_BYTES // width + 1
     for first in range(1, len(suffixes), step):
         neighbours = strings[suffixes[first - 1 : first + step]]
-        is_new[first : first + step] = neighbours[1:] != neighbours[:-1]
-    sorted_places = places[suffixes]
-    earliest = np.minimum.reduceat(sorted_places, np.flatnonzero(is_new))
-    is_repeat = np.zeros(len(data), bool)
-    is_repeat[suffixes] = sorted_places > earliest[np.cumsum(is_new) - 1]
-    return is_repeat
+        differs[first : first + step] = neighbours[1:] != neighbours[:-1]
+    numbers = np.zeros(len(data), np.intp)
+    numbers[suffixes] = np.cumsum(differs)
+    return numbers[windows]
 
 
 def _anchor_runs(stretches: pa.Array, width: int, anchor_bytes: int) -> pa.StructArray:
     """Each stretch's successive ``anchors``, and the ``ends`` of their runs of windows."""
     data, offsets = text_bytes(stretches)
-    hashes = data.astype(np.uint64)
-    for step in _doublings(anchor_bytes):
+    size, padded = min(anchor_bytes, 8), np.concatenate([data, np.zeros(8, np.uint8)])
+    hashes = np.ndarray(len(data) - size + 1, "<u8", padded, strides=1) << 8 * (8 - size)
+    hashes ^= hashes >> 32
+    for step in _doublings(size, anchor_bytes):
         hashes = hashes[:-step] * np.uint64(pow(_HASH_BASE, step, 2**64)) + hashes[step:]
-    anchors = hashes = scramble(hashes).view(np.int64)
-    for step in _doublings(width - anchor_bytes + 1):
+    anchors = hashes = (hashes * np.uint64(_HASH_BASE | 1)).view(np.int64)
+    for step in _doublings(1, width - anchor_bytes + 1):
         anchors = np.minimum(anchors[:-step], anchors[step:])
     beyond = offsets[1:] - width + 1
     is_edge = np.ones(len(anchors) + 1, bool)
@@ -256,20 +282,14 @@ def _anchor_runs(stretches: pa.Array, width: int, anchor_bytes: int) -> pa.Struc
     return as_structs(anchors=as_lists(anchors[edges[runs]], counts), ends=as_lists(ends, counts))
 
 
-def _doublings(length: int) -> Iterator[int]:
-    """The shifts by which runs of one value are combined into runs of ``length``."""
-    reached = 1
+def _doublings(reached: int, length: int) -> Iterator[int]:
+    """The shifts by which runs of the length ``reached`` are combined into runs of ``length``."""
     while reached < length:
         step = min(reached, length - reached)
         yield step
         reached += step
 
 
-def _list_offsets(shards: pa.RecordBatch) -> np.ndarray:
-    offsets = shards["passages"].offsets.to_numpy()
-    return offsets - offsets[0]
-
-
 def _bytes_of(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
