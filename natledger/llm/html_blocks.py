@@ -29,17 +29,20 @@ IMPLIED_ENDS = {
 # What authors call the parts of their pages, as tags and in class names, ids and roles.
 BOILERPLATE_TAGS = frozenset({"aside", "button", "dialog", "footer", "menu", "nav", "select"})
 ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
-BOILERPLATE_NAMES = ADVERT_NAMES | frozenset(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies dialog discussion foot footer masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup related replies reply share sidebar social subscribe toolbar
-    topbar widget""".split()
-)
+NOTICE_NAMES = frozenset("consent cookie cookies gdpr".split())
+COMMENT_NAMES = frozenset("comment commentlist comments disqus replies reply respond".split())
+BOILERPLATE_NAMES = frozenset(
+    """alert banner breadcrumb breadcrumbs complementary contentinfo dialog discussion foot footer
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup related share
+    sidebar social subscribe toolbar topbar widget""".split()
+).union(ADVERT_NAMES, NOTICE_NAMES, COMMENT_NAMES)
 CONTENT_NAMES = frozenset({"article", "content", "entry", "main", "post", "story"})
 
 # How firmly the markup declares an element to be the content.
 UNDECLARED, BY_NAME, BY_MAIN, BY_ARTICLE = range(4)
 
+LEAD_WORDS = 12
+
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))
       |(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>])
@@ -50,18 +53,25 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 # Names such as "has-sidebar" and "tag-cookies" don't say what the element itself is.
-_ASIDE_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_ASIDE_REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\bcomments-(?:open|closed)")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """The flags and ``declared`` take in what the element's ancestors say."""
+    """An element, what it holds, and what it is taken for in view of that and of its ancestors."""
 
     tag: str = ""
-    number: int = 0
-    parent: int = -1
+    parent: Element | None = None
+    names: frozenset[str] = frozenset()
+    is_hidden: bool = False
+    # The characters outside links, the first heading, and the firmest declaration, within it.
+    prose: float = 0
+    heading: str = ""
+    has_title: bool = False
+    holds: int = UNDECLARED
+
     declared: int = UNDECLARED
     in_boilerplate: bool = False
     in_form: bool = False
@@ -84,18 +94,21 @@ class Block:
     @property
     def is_declared_boilerplate(self) -> bool:
         element = self.element
-        is_headline = self.is_heading and element.declared > UNDECLARED
-        return element.in_boilerplate or element.in_form or (element.in_header and not is_headline)
+        # An article's own header holds its title and its lead, and also bylines and dates.
+        is_lead = element.declared == BY_ARTICLE and self.text.count(" ") >= LEAD_WORDS
+        is_opening = is_lead or self.is_heading and element.declared > UNDECLARED
+        return element.in_boilerplate or element.in_form or (element.in_header and not is_opening)
 
 
 def text_blocks(page: str) -> list[Block]:
-    """All visible text but inline adverts, in page order.
+    """All visible text but inline adverts and notices, in page order.
 
     Unclosed and stray tags are taken as a browser would.
     """
     parts = _MARKUP.split(page)
     blocks: list[Block] = []
     stack, open_tags = [Element()], Counter()
+    elements = stack.copy()
     texts, linked, in_link = [html.unescape(parts[0])], 0, False
     last_depth = shallowest = 1
     # While an inline element's text is skipped: its tag, how often that is open, and its depth.
@@ -121,7 +134,7 @@ def text_blocks(page: str) -> list[Block]:
         return tag
 
     events = zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5])
-    for number, (is_end, tag, attributes, text) in enumerate(events, 1):
+    for is_end, tag, attributes, text in events:
         tag = tag.lower() if tag else ""
         if tag in BLOCK_TAGS or "-" in tag:
             if texts:
@@ -129,7 +142,8 @@ def text_blocks(page: str) -> list[Block]:
             if not is_end:
                 while stack[-1].tag == "p" or stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
                     close()
-                stack.append(_child(stack[-1], tag, number, attributes))
+                stack.append(_child(stack[-1], tag, attributes))
+                elements.append(stack[-1])
                 open_tags[tag] += 1
             elif open_tags[tag]:
                 while close() != tag:
@@ -147,35 +161,115 @@ def text_blocks(page: str) -> list[Block]:
             texts.append(html.unescape(text))
             linked += in_link * len(texts[-1])
     end_block()
+    _measure(elements, blocks)
+    _interpret(elements)
     return blocks
 
 
-def _names(attributes: str) -> set[str]:
+def _names(attributes: str) -> frozenset[str]:
     naming = _ASIDE_REMARK.sub("", " ".join(_NAMING.findall(attributes)))
-    return {part.lower() for part in _NAME_PART.findall(naming)}
+    return frozenset(part.lower() for part in _NAME_PART.findall(naming))
 
 
 def _is_aside(attributes: str) -> bool:
-    """Whether an inline element opens an advert or hidden text."""
-    is_marked = _names(attributes) & ADVERT_NAMES or _HIDDEN.search(attributes)
+    """Whether an inline element opens an advert, a notice or hidden text."""
+    is_marked = _names(attributes) & (ADVERT_NAMES | NOTICE_NAMES) or _HIDDEN.search(attributes)
     return bool(is_marked) and not attributes.endswith("/")
 
 
-def _child(parent: Element, tag: str, number: int, attributes: str) -> Element:
-    names, is_hidden = set(), False
-    if attributes and tag != "body":
-        names, is_hidden = _names(attributes), bool(_HIDDEN.search(attributes))
-    if tag == "main" and not is_hidden:
-        return Element(tag, number, parent.number, BY_MAIN)
-    declared = BY_ARTICLE if tag == "article" else BY_NAME if names & CONTENT_NAMES else UNDECLARED
-    is_boilerplate = is_hidden or tag in BOILERPLATE_TAGS or bool(names & BOILERPLATE_NAMES)
-    return Element(
-        tag,
-        number,
-        parent.number,
-        max(declared, parent.declared),
-        parent.in_boilerplate or is_boilerplate,
-        # Some sites wrap the whole page in a form.
-        tag == "form" or (parent.in_form and not declared),
-        tag == "header" or "header" in names or (parent.in_header and tag != "article"),
+def _child(parent: Element, tag: str, attributes: str) -> Element:
+    if not attributes or tag == "body":
+        return Element(tag, parent)
+    return Element(tag, parent, _names(attributes), bool(_HIDDEN.search(attributes)))
+
+
+def _declaration(element: Element) -> int:
+    by_name = BY_NAME if element.names & CONTENT_NAMES else UNDECLARED
+    return {"article": BY_ARTICLE, "main": BY_MAIN}.get(element.tag, by_name)
+
+
+def _is_surely_boilerplate(element: Element) -> bool:
+    return element.is_hidden or element.tag in BOILERPLATE_TAGS
+
+
+def _measure(elements: list[Element], blocks: list[Block]) -> None:
+    """Sum up what each element holds, from the leaves to the root."""
+    for block in reversed(blocks):
+        element = block.element
+        element.prose += len(block.text) * (1 - block.link_share)
+        element.has_title |= element.tag == "h1"
+        if block.is_heading:
+            element.parent.heading = block.text
+    for element in reversed(elements[1:]):
+        if not _is_surely_boilerplate(element):
+            parent = element.parent
+            parent.prose += element.prose
+            parent.has_title |= element.has_title
+            parent.holds = max(parent.holds, element.holds, _declaration(element))
+
+
+def _main_line(elements: list[Element]) -> set[Element]:
+    """The element that holds the page's own text, and its ancestors. No name counts against these.
+
+    That is the article with the title, or else the first sizeable one outside any comments. Without
+    either, it is ``main``, or the innermost element with the title and most of the prose.
+    """
+    all_prose, elsewhere, articles = elements[0].prose, set(), []
+    for element in elements[1:]:
+        is_comments = element.names & COMMENT_NAMES and not element.has_title
+        is_minor = element.names & BOILERPLATE_NAMES and 2 * element.prose < all_prose
+        if element.parent in elsewhere or _is_surely_boilerplate(element):
+            elsewhere.add(element)
+        elif element.tag == "article" and (not is_comments or element.names & CONTENT_NAMES):
+            articles.append(element)
+        elif is_comments or is_minor and not element.has_title:
+            elsewhere.add(element)
+    longest = max((article.prose for article in articles), default=0)
+    sizeable = [each for each in articles if 3 * each.prose >= longest or each.has_title]
+    wrappers = (
+        each
+        for each in reversed(elements)
+        if each not in elsewhere
+        and 2 * each.prose > all_prose
+        and (each.has_title or each.holds or each.tag == "main")
     )
+    core = max(sizeable, key=lambda each: each.has_title and each.prose, default=None)
+    core, line = core or next(wrappers, None), set()
+    while core:
+        line.add(core)
+        core = core.parent
+    return line
+
+
+def _interpret(elements: list[Element]) -> None:
+    """Pass declarations and marks of boilerplate down the tree.
+
+    A name is only a guess. It doesn't count on the main line, where it describes the layout, as in
+    ``sidebar-right``, nor in the article where it echoes a heading, as in ``related-work``.
+    """
+    main_line = _main_line(elements)
+    has_article = any(element.tag == "article" for element in main_line)
+    for element in elements[1:]:
+        parent, tag, own = element.parent, element.tag, _declaration(element)
+        if tag == "main" and not element.is_hidden:
+            element.declared = BY_MAIN
+            continue
+        is_chapter = (
+            tag == "section"
+            and parent.declared == BY_ARTICLE
+            and element.names <= set(re.findall("[a-z]+", element.heading.lower())) - COMMENT_NAMES
+        )
+        names = frozenset() if is_chapter or element in main_line else element.names
+        is_body = parent.declared == BY_ARTICLE and 3 * element.prose > 2 * elements[0].prose
+        is_other = tag == "article" and has_article and not (element in main_line or is_body)
+        element.declared = max(own, parent.declared)
+        element.in_boilerplate = bool(
+            parent.in_boilerplate
+            or _is_surely_boilerplate(element)
+            or is_other
+            or names & BOILERPLATE_NAMES
+        )
+        # Some sites wrap the whole page in a form.
+        element.in_form = tag == "form" or (parent.in_form and not own)
+        is_header = tag == "header" or "header" in names
+        element.in_header = is_header or (parent.in_header and tag != "article")

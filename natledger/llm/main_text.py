@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natledger.llm.frames import over_batches, uniform, with_fields
-from natledger.llm.html_blocks import BY_ARTICLE, BY_MAIN, BY_NAME, UNDECLARED, Block, text_blocks
+from natledger.llm.html_blocks import (
+    BY_ARTICLE,
+    BY_MAIN,
+    BY_NAME,
+    UNDECLARED,
+    Block,
+    Element,
+    text_blocks,
+)
 from natledger.llm.min_cut import source_side
 from natledger.llm.regression import fit_softmax
 from natledger.llm.words import as_structs, chunks
@@ -88,7 +96,8 @@ def extract_main_text(
     two blocks different labels costs ``smoothness`` over one more than their distance in the tree.
 
     A null or empty page, or one without content, gives an empty text. Where two labellings tie, the
-    one with fewer blocks wins. Rows are handled one by one, repeated or not.
+    one with fewer blocks wins. Rows are handled one by one, repeated or not, so an empty table
+    gives an empty one. Other columns stay, unless they are named like the added ones.
     """
     weights = np.array(classifier.weights)
 
@@ -140,7 +149,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
 
 def _ties(blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
     """Edges to the block before, and to the last sibling if others lie between."""
-    last_child: dict[int, int] = {}
+    last_child: dict[Element | None, int] = {}
     for index, block in enumerate(blocks):
         if index:
             yield index - 1, index, round(strength / (1 + block.distance))

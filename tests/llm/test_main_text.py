@@ -26,6 +26,24 @@ LAYOUTS = [
 ]
 UNDECLARED = """<div><ul>{menu}</ul></div><div><h1>{title}</h1><p>{first}<p>{short}<p>{second}</div>
     <div><ul>{menu}</ul><div>&copy; 2020 Site</div></div>"""
+BODY = "<h1>{title}</h1><p>{first}</p><p>{short}</p><p>{second}</p>"
+UNTITLED = BODY.replace("h1", "h2")
+# Layouts whose names mislead, and which no classifier here is fitted on.
+MISLEADING = [
+    f'<div class="content-sidebar-wrap"><article>{BODY}</article><aside>{{other}}</aside></div>',
+    f'<main><div class="layout sidebar-right"><article>{UNTITLED}</article></div></main>',
+    f'<article class="post comments-open">{UNTITLED}</article>',
+    f'<div class="site header-fixed"><ul>{{menu}}</ul><div class="content">{BODY}</div></div>',
+    f'<div class="menu-closed"><div class="sidebar">{{other}}</div><div>{BODY}</div></div>',
+    "<article><header><h1>{title}</h1><p>By A. Writer<p>{first}</header><p>{short}<p>{second}",
+    f'<article>{BODY}<ol class="commentlist"><li><p>{{other}}</p></ol></article>',
+    f'<main>{BODY}<div id="disqus_thread"><p>{{other}}</p></div></main>',
+    f"<main><article>{UNTITLED}</article><article><p>{{other}}</p></article></main>",
+    f'<article>{UNTITLED}</article><div id="comments">{"<article><p>{other}</article>" * 20}</div>',
+    f'<div class="widget"><article><p>{{other}}</p></article></div><article>{UNTITLED}</article>',
+    '<article class="comments-open"><h2>{title}</h2><article><p>{first}<p>{short}<p>{second}',
+    f'<article><span class="cookie-notice">{{other}}</span>{BODY}</article>',
+]
 
 
 def page_and_text(layout: str, seed: int) -> tuple[str, str]:
@@ -84,6 +102,15 @@ def test_unseen_pages_lose_all_but_their_article(spark, classifier):
     assert extracted(spark, classifier, [page for page, _ in made]) == [text for _, text in made]
 
 
+def test_misleading_names_neither_lose_the_article_nor_keep_comments(spark, classifier):
+    made = [page_and_text(layout, seed) for seed, layout in enumerate(MISLEADING)]
+    for name in ("Related work", "Social history"):
+        chapter = f'<section id="{name.replace(" ", "-")}"><h2>{name}</h2><p>Short.</section>'
+        page, text = page_and_text(f"<article>{BODY}{chapter}</article>", 1)
+        made.append((page, f"{text}\n{name}\nShort."))
+    assert extracted(spark, classifier, [page for page, _ in made]) == [text for _, text in made]
+
+
 def test_neighbours_keep_a_block_that_would_go_alone(spark):
     page = f'<div><p>{prose(1)}<p><a href="/">see this</a><p>{prose(2)}</div>'
     assert "see this" in extracted(spark, BlockClassifier(), [page])[0]
