@@ -188,7 +188,8 @@ def inventory(spark: SparkSession, args: Arguments) -> DataFrame:
     tree = LogTree(spark, args.roots).all_files()
     listing = checkpoint(tree.listing().unionByName(tree.folders(), allowMissingColumns=True))
     newest = files.newest_logs(listing).selectExpr("source_file AS file_path")
-    lines = tree.lines(checkpoint(listing.join(newest, "file_path")))
+    # Offsets order the lines as well as numbers would, and don't need them stored.
+    lines = tree.scan(listing.join(newest, "file_path")).withColumnRenamed("line_end", "line_no")
     return files.folder_inventory(listing, lines)
 
 

@@ -5,6 +5,7 @@ A snapshot is a store itself, complete once its commit is there. The log files a
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
@@ -27,7 +28,7 @@ from natledger.store.tables import LOG_LINES, MONTH
 NAME_FORMAT = "%Y%m%d_%H%M%S"
 KEEP_FOR = timedelta(days=30)
 EXPIRY_MARKER = "EXPIRED"
-CONFIG_FILE = "config.json"
+CONFIG_FILE, ROOTS_FILE = "config.json", "roots.json"
 
 SAVED_FILES = Table(
     "saved_files",
@@ -62,7 +63,7 @@ class Backups:
         if config and config.log_directories:
             tree = LogTree(self.spark, config.log_directories)
             contents[SAVED_FILES] = file_pieces(tree)
-            config = config.but(log_directories=tuple(tree.roots.values()))
+            self._folder.publish_text(f"{name}/{ROOTS_FILE}", json.dumps(tree.roots))
         if config:
             self._folder.publish_text(f"{name}/{CONFIG_FILE}", config.to_json())
         _copy(store, snapshot, contents)
@@ -91,7 +92,8 @@ class Backups:
             raise FileNotFoundError(f"snapshot {name} holds no log files; restore it instead")
         store, logs = _new_store(self.spark, f"{place}/store"), Folder(self.spark, f"{place}/logs")
         config = LoaderConfig().with_json(self._folder.read_text(f"{name}/{CONFIG_FILE}"))
-        moves = {old: f"{logs.path}/{old.rpartition('/')[2]}" for old in config.log_directories}
+        roots = json.loads(self._folder.read_text(f"{name}/{ROOTS_FILE}"))
+        moves = {old: f"{logs.path}/{root}" for root, old in roots.items()}
         config = config.but(log_directories=tuple(moves.values()))
         write_files(snapshot.read(SAVED_FILES), logs)
         home.publish_text(CONFIG_FILE, config.to_json())

@@ -141,8 +141,7 @@ def pending_batches(
     """
     drains = not config.hold_back_unfinished
     compared = rotation.compare_with_manifest(source.listing(), store.read(MANIFEST), drains)
-    tasks = store.spark.sparkContext.defaultParallelism
-    spread = compared.repartition(tasks, rotation.unpacked_name("file_path"))
+    spread = compared.repartition(store.spark.sparkContext.defaultParallelism, "log")
     changes = rotation.without_twins(source.with_heads(rotation.worth_opening(spread)))
     changes, count, size, known = observed(
         changes, F.count("mtime"), total("size_bytes"), F.count("known")
@@ -158,9 +157,9 @@ def pending_batches(
     batches = math.ceil(count / config.files_per_batch)
     work, batch = Workload(math.ceil(unread / batches), size // batches), F.lit(0)
     if batches > 1:
-        log = rotation.log_name("file_path")
-        placed = number_rows(files.orderBy(log, "file_path"), "place", after=-1)
-        files = checkpoint(placed.withColumn("place", F.min("place").over(Window.partitionBy(log))))
+        placed = number_rows(files.orderBy("log", "file_path"), "place", after=-1)
+        first_of_log = F.min("place").over(Window.partitionBy("log"))
+        files = checkpoint(placed.withColumn("place", first_of_log))
         batch = F.expr(f"place div {config.files_per_batch}")
     for number in range(batches):
         yield files.where(batch == number), work, have_moved

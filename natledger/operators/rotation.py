@@ -30,11 +30,6 @@ def is_packed(path: ColumnOrName) -> Column:
     return F.substring_index(path, ".", -1).isin(*CODECS)
 
 
-def unpacked_name(path: ColumnOrName) -> Column:
-    """A file's path before it was compressed."""
-    return F.regexp_replace(path, rf"{_PACKED}\z", "")
-
-
 def log_name(path: ColumnOrName) -> Column:
     """A file's path while it was written."""
     return F.regexp_replace(path, _GENERATION, "")
@@ -51,26 +46,36 @@ def compare_with_manifest(listing: DataFrame, manifest: DataFrame, drains: bool)
     has_rest = F.expr("known.bytes_done < known.size_bytes") & ~is_packed("file_path") & drains
     has_changed = ~is_same | F.isnotnull("known.error") | has_rest.eqNullSafe(True)
     return listing.join(known, "file_path", "full").select(
-        "file_path", "mtime", "known", has_changed.alias("has_changed")
+        *("file_path", log_name("file_path").alias("log"), "mtime", "known"),
+        has_changed.alias("has_changed"),
     )
 
 
 def worth_opening(compared: DataFrame) -> DataFrame:
-    """The files that changed, and their plain or compressed namesakes."""
-    is_wanted = F.bool_or("has_changed").over(_namesakes())
+    """The files that changed, and the plain ones beside a compressed file that did."""
+    packed, has_changed = is_packed("file_path"), F.col("has_changed")
+    is_wanted = has_changed | ~packed & F.max(has_changed & packed).over(Window.partitionBy("log"))
     return compared.withColumn("is_wanted", is_wanted).where("is_wanted").drop("is_wanted")
 
 
 def without_twins(opened: DataFrame) -> DataFrame:
     """The changed files, but no compressed copy of a plain file that is still there.
 
-    A rotation removes the plain file only once the copy is complete.
+    A rotation removes the plain file only once the copy is complete. The copy has its head, and
+    either its name or its size. It is loaded by the first pass that finds it alone.
     """
     packed = is_packed("file_path")
-    plain_head = F.max(F.when(~packed, F.col("head"))).over(_namesakes())
-    is_twin = (packed & (F.col("head") == plain_head)).eqNullSafe(True)
-    kept = opened.withColumn("is_twin", is_twin).where("has_changed AND NOT is_twin")
-    return kept.drop("has_changed", "is_twin")
+    plain = F.when(~packed & (F.length("head") > 0), F.struct("file_path", "size_bytes"))
+
+    def is_original(other: Column) -> Column:
+        has_name = other["file_path"] == F.regexp_replace("file_path", rf"{_PACKED}\z", "")
+        has_size = other["size_bytes"] % 2**32 == F.col("gzip_size")
+        return has_name | has_size & (other["file_path"] != F.col("log"))
+
+    same_head = Window.partitionBy("log", "head")
+    alike = opened.withColumn("alike", F.collect_list(plain).over(same_head))
+    is_twin = (packed & F.exists("alike", is_original)).eqNullSafe(True)
+    return alike.where(F.col("has_changed") & ~is_twin).drop("has_changed", "alike", "gzip_size")
 
 
 def resume_files(changes: DataFrame, displaced: DataFrame | None) -> DataFrame:
@@ -162,8 +167,7 @@ def _candidates(files: DataFrame, records: DataFrame) -> DataFrame:
     )
     is_long_enough = is_packed("file_path") | F.expr("size_bytes >= nvl(record.bytes_done, 0)")
     same_content = (
-        files.withColumn("log", log_name("file_path"))
-        .join(by_head.select("log", "head_bytes").distinct(), "log")
+        files.join(by_head.select("log", "head_bytes").distinct(), "log")
         .withColumn("head_hash", F.xxhash64(F.substring("head", 1, F.col("head_bytes"))))
         .join(by_head, fingerprint)
         .where(is_long_enough & (_age("file_path") >= _age("record.file_path")))

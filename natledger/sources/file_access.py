@@ -15,6 +15,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,9 @@ _ENTRIES = pa.schema(
         "mtime": pa.timestamp("us"),
     }
 )
-_HEAD = pa.schema({"head": pa.binary(), "size_bytes": pa.int64(), "error": pa.string()})
+_HEAD = pa.schema(
+    {"head": pa.binary(), "size_bytes": pa.int64(), "gzip_size": pa.int64(), "error": pa.string()}
+)
 _LINES = pa.schema(
     {
         "line_in_block": pa.int64(),
@@ -111,13 +114,18 @@ def read_head(path: Column, unpack: bool = True) -> Column:
     """A file's first bytes as ``head`` and its ``size_bytes``, or else the ``error``.
 
     Both come from one opening, so they agree even if the path is given to another file meanwhile.
+    A gzip file also tells the size of its content, modulo 2**32, as ``gzip_size``.
     """
 
     def opened(path: str) -> dict:
         try:
             with system_of(path).open_input_file(inner_path(path)) as file:
                 size, codec = file.size(), unpack and _codec_of(path)
-                return {"head": _unpacked(file, codec).read(HEAD_BYTES), "size_bytes": size}
+                found = {"size_bytes": size}
+                if codec == "gzip" and size > 4:
+                    found["gzip_size"] = int.from_bytes(file.read_at(4, size - 4), "little")
+                    file.seek(0)
+                return found | {"head": _unpacked(file, codec).read(HEAD_BYTES)}
         except (OSError, pa.ArrowException) as error:
             return {"error": str(error)}
 
@@ -203,11 +211,12 @@ def _entry(path: str, patterns: list[str], info: FileInfo) -> dict:
 def _lines_or_error(block: dict, max_lines: float) -> Iterator[pa.RecordBatch]:
     codec, count = _codec_of(block["path"]), 0
     try:
-        for offset, lines, has_newline in _runs_of_lines(block, codec):
+        for offset, run, has_newline in _runs_of_lines(block, codec):
+            if not offset and run.startswith(BYTE_ORDER_MARK):
+                offset, run = len(BYTE_ORDER_MARK), run.removeprefix(BYTE_ORDER_MARK)
+            lines = pc.split_pattern(pa.array([run]), b"\n").flatten()
             lines = lines[: min(len(lines), max_lines - count)]
-            ends = offset + np.cumsum([len(line) + has_newline for line in lines])
-            if not offset:
-                lines[0] = lines[0].removeprefix(BYTE_ORDER_MARK)
+            ends = offset + np.cumsum(pc.binary_length(lines).to_numpy() + has_newline)
             columns = [
                 count + 1 + np.arange(len(lines)),
                 ends,
@@ -222,7 +231,7 @@ def _lines_or_error(block: dict, max_lines: float) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"data": b"", "error": str(error)}], _LINES)
 
 
-def _runs_of_lines(block: dict, codec: str | None) -> Iterator[tuple[int, list[bytes], bool]]:
+def _runs_of_lines(block: dict, codec: str | None) -> Iterator[tuple[int, bytes, bool]]:
     """Consecutive lines, with the offset of the first and whether they end in line feeds."""
     start, end = block["block_start"], math.inf if codec else block["block_end"]
     # The line that holds the byte before the block belongs to an earlier block.
@@ -234,9 +243,9 @@ def _runs_of_lines(block: dict, codec: str | None) -> Iterator[tuple[int, list[b
         first = rest.index(b"\n") + 1 if skips else 0
         last = rest.find(b"\n", min(end - offset - 1, len(rest))) + 1 or rest.rindex(b"\n") + 1
         if first < last and offset < end:
-            yield offset + first, bytes(rest[first : last - 1]).split(b"\n"), True
+            yield offset + first, bytes(rest[first : last - 1]), True
         offset, rest, skips = offset + last, rest[last:], False
         if offset >= end:
             return
     if rest and offset < end and not skips:
-        yield offset, [bytes(rest)], False
+        yield offset, bytes(rest), False

@@ -27,6 +27,11 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._child(name))
 
+    def resolved(self) -> str:
+        """The path on the file system that really holds it, if it is given by a mount point."""
+        is_mounted = self.path.startswith("viewfs:") and self.exists()
+        return self._fs.resolvePath(self._child("")).toString() if is_mounted else self.path
+
     def create(self) -> None:
         self._fs.mkdirs(self._child(""))
 

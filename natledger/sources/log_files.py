@@ -1,6 +1,7 @@
 """Reading raw log files of any name, and numbering their lines.
 
-Files are listed and read by the executors, so no list of paths is ever gathered in one place.
+A plain scan leaves every file that it can to Spark's text reader. Loads must resume files at an
+offset and outlive damaged ones, which that reader can't do, so their tasks open the files.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from natledger.operators.rotation import is_packed, log_name
 from natledger.session import Materializer, checkpoint, observed
 from natledger.sources.file_access import list_entries, read_blocks, read_head
 from natledger.sources.filesystem import Folder
+from natledger.sources.text import read_numbered
 
 BLOCK_BYTES = 64 * 1024 * 1024
 
+_REFUSED_BY_SPARK = r"/(?:[_.][^/]*|[^/]*:[^/]*|[^/]*\._COPYING_)\z"
+
 
 class Workload(NamedTuple):
     """About how many files and bytes a scan will read, which decides its number of tasks."""
@@ -105,9 +109,17 @@ class LogSource(ABC):
 
     def clean_lines(self) -> DataFrame:
         """Every line that isn't blank, stripped, with its file, folder and place in the file."""
+        files = checkpoint(self.listing())
+        is_ordinary = ~F.col("file_path").rlike(_REFUSED_BY_SPARK) & ~is_packed("file_path")
+        paths = files.where(is_ordinary).select(self.path_of(F.col("file_path")))
+        # Spark's reader keeps the list of its files in one place anyway.
+        ordinary = read_numbered(self.spark, [row[0] for row in paths.collect()], "\n").select(
+            self._name_of(F.col("path")), "line_no", drop_undecodable_bytes("value")
+        )
+        others = self.lines(files.where(~is_ordinary)).select("source_file", "line_no", "line_text")
         folder, text = folder_name("source_file"), strip("line_text")
         return (
-            self.lines()
+            others.union(ordinary)
             .select("source_file", folder.alias("source_dir"), "line_no", text.alias("line_text"))
             .where(F.col("line_text") != "")
         )
@@ -153,7 +165,7 @@ class LogFiles(LogSource):
             if not base.exists():
                 raise FileNotFoundError(f"{base.path} does not exist")
             patterns = [re.sub(r"\\(.)", r"[\1]", name) for name in names[len(fixed) :]]
-            self._starts.append((base.path.rstrip("/"), patterns))
+            self._starts.append((base.resolved().rstrip("/"), patterns))
         if not self._starts:
             raise ValueError("no files were given")
 
@@ -174,10 +186,10 @@ class LogTree(LogSource):
         self._patterns: tuple[str, ...] = ("*", f"*{LOG_SUFFIX}")
         self._has_generations = False
         if isinstance(roots, Mapping):
-            self.roots = {name: Folder(spark, path).path for name, path in roots.items()}
+            self.roots = {name: Folder(spark, path).resolved() for name, path in roots.items()}
         else:
-            paths = [Folder(spark, path).path for path in roots]
-            self.roots = {path.rpartition("/")[2]: path for path in paths}
+            folders = [Folder(spark, path) for path in roots]
+            self.roots = {each.path.rpartition("/")[2]: each.resolved() for each in folders}
         if not roots or len(self.roots) < len(roots):
             raise ValueError("a tree needs roots with distinct last names, or a mapping of names")
 

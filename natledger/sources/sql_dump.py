@@ -11,14 +11,14 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 
 from natledger.functions.times import utc_wall_clock
-from natledger.operators.joins import lookup_table
-from natledger.session import Materializer, observed
+from natledger.session import Materializer
 from natledger.sources.filesystem import escape_glob
+from natledger.sources.text import read_numbered
 
 MAX_BLOCKS = 10_000
 END_OF_BLOCK, NULL = "\\.", "\\N"
@@ -52,17 +52,12 @@ class SqlDump:
     """One dump file, plain or compressed. Its lines are read once, and kept by ``stage``."""
 
     def __init__(self, spark: SparkSession, path: str, stage: Materializer) -> None:
-        text = spark.read.text(escape_glob(str(path)))
-        if len(text.inputFiles()) != 1:
+        if len(spark.read.text(escape_glob(str(path))).inputFiles()) != 1:
             raise ValueError(f"{path} must be one file that isn't empty or hidden")
-        split = F.col("_metadata.file_block_start").alias("split")
-        lines, line_count, last_split = observed(
-            text.select("value", split, F.monotonically_increasing_id().alias("place")),
-            *(F.count("*"), F.max("split")),
-            materialize=stage,
-        )
-        self._lines = _numbered(lines)
-        self.blocks = self._find_blocks((line_count + 1, last_split))
+        lines = read_numbered(spark, [path], materialize=stage)
+        self._lines = lines.selectExpr("split", "line_no AS dump_line", "value")
+        end_of_file = lines.agg(F.count("*") + 1, F.max("split")).first()
+        self.blocks = self._find_blocks(tuple(end_of_file))
 
     def rows(
         self,
@@ -125,14 +120,6 @@ class SqlDump:
         return blocks
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add each line's ``dump_line``, from the number of lines in the splits before its own."""
-    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
-    shift = F.sum("lines").over(Window.orderBy("split")) - F.col("last")
-    shifted = lines.join(lookup_table(splits.select("split", shift.alias("shift"))), "split")
-    return shifted.select("split", (F.col("place") + F.col("shift")).alias("dump_line"), "value")
-
-
 def _identifier(written: str) -> str:
     return written[1:-1].replace('""', '"') if written.startswith('"') else written.lower()
 

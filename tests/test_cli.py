@@ -32,11 +32,12 @@ def test_from_log_files_to_a_restored_report(natledger, tmp_path):
     write_file(root / "park/a.log.1", "rotated\n")
 
     natledger("init", store, "--roster", tmp_path / "roster.csv")
-    (outcome,) = natledger("sync", store, "--config", tmp_path / "config.json")
+    outcomes = natledger("sync", store, "--config", tmp_path / "config.json")
     natledger("backup", store, tmp_path / "backups", root, "--lines")
     natledger("restore", tmp_path / "copy", tmp_path / "backups", "20240315_180000")
 
-    assert (outcome["source_file"], outcome["rows_stored"]) == ("remote/park/a.log", 2)
+    stored = {each["source_file"]: each["rows_stored"] for each in outcomes}
+    assert stored == {"remote/park/a.log": 2, "remote/park/a.log.1": 0}
     (cafe,) = natledger("run", tmp_path / "copy", "hotspot_statistics", "hotspot=cafe")
     assert (cafe["location"], cafe["unique_users"], cafe["total_bytes"]) == ("Pier", 1, 60)
     assert len(natledger("table", tmp_path / "copy", "log_lines")) == 3

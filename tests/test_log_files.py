@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 
+from natledger.session import with_settings
 from natledger.sources import file_access, log_files
 from natledger.sources.log_files import LogFiles, LogTree
 from tests.samples import values, write_file
@@ -94,3 +95,21 @@ def test_a_scan_does_not_pass_over_an_unreadable_file(spark, tmp_path):
     write_file(tmp_path / "cut.log.gz", gzip.compress(b"text\n" * 100)[:-12])
     with pytest.raises(OSError, match="cut.log.gz"):
         LogFiles(spark, [tmp_path]).lines()
+
+
+def test_a_scan_leaves_ordinary_files_to_spark_also_behind_a_mount(spark, tmp_path, monkeypatch):
+    texts = list(map(str, range(1, 3001)))
+    write_file(tmp_path / "r/cafe/a.log", "\n".join(texts))
+    write_file(tmp_path / "r/cafe/_b.log", "1")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./m", tmp_path.as_uri())
+    opened, scan = [], LogTree.scan
+
+    def watched_scan(tree, files):
+        opened.extend(values(files, "file_path"))
+        return scan(tree, files)
+
+    monkeypatch.setattr(LogTree, "scan", watched_scan)
+    splitting = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = LogTree(splitting, ["viewfs://logs/m/r"]).clean_lines()
+    assert values(lines, "line_no", "line_text") == [(1, "1"), *enumerate(texts, 1)]
+    assert opened == ["r/cafe/_b.log"]

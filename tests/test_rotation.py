@@ -101,7 +101,9 @@ def test_an_archive_is_read_neither_beside_its_original_nor_after_a_mere_rename(
     host.write("a.log-20240314", whole[:-1])
     assert host.load() == list(range(1, 20))
     host.write("a.log-20240314.gz", whole[:-1])
+    host.write("a.log.2.gz", whole[:-1])
     assert host.load() == list(range(1, 20))
+    (host.folder / "a.log.2.gz").unlink()
     (host.folder / "a.log-20240314").unlink()
     host.write("b.log.1.gz", text(21))
     assert host.load() == list(range(1, 22))
