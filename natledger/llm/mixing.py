@@ -7,6 +7,7 @@ misses of the expected token totals, by accelerated projected gradient descent o
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -29,7 +30,6 @@ from natledger.llm.frames import (
 from natledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
 from natledger.session import Materializer, checkpoint
 
-MAX_STEPS = 60
 # The descent ends once all totals are within this share of the mix, or no longer move. The
 # sources' misses are added up, since among many sources each one alone is below any such share.
 TOLERANCE = 1e-3
@@ -49,8 +49,11 @@ class Recipe:
     all unnamed sources; without ``sources`` any mix of them will do. A weight that no token can
     serve is left out, and the others are scaled up.
 
-    A ``size`` of None asks for the largest mix that meets the targets. One scarce source or domain
-    can make that tiny, so the size stays at ``min_size`` or above, and the targets yield instead.
+    A ``size`` of None asks for the largest mix that meets the targets, but at least ``min_size``.
+    The sources that run out first don't hold that mix back, as long as they have less than the
+    share ``scarce`` of the tokens between them: they give all they have, and the others fill in.
+
+    A fit that hasn't settled after ``max_steps`` warns of its remaining miss.
     """
 
     domains: Mapping[str, float]
@@ -59,6 +62,8 @@ class Recipe:
     max_rate: float = 4.0
     seed: int = 0
     min_size: float = 0.0
+    scarce: float = 0.02
+    max_steps: int = 60
 
     def __post_init__(self) -> None:
         sources = self.sources if isinstance(self.sources, Mapping) else {}
@@ -66,6 +71,8 @@ class Recipe:
         numbers = [*self.domains.values(), *sources.values(), *sizes, self.max_rate]
         if not all(0 <= number < np.inf for number in numbers):
             raise ValueError("weights, sizes and max_rate must be finite and not negative")
+        if not 0 <= self.scarce < 1 or self.max_steps < 1:
+            raise ValueError("scarce must be a share below 1, and max_steps at least 1")
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -85,7 +92,7 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe)
 
     A null or wordless text has rate 0. A null id or source is a value like any other. Repeated rows
     all count, and get the same result. If the classifier knows no weighted domain, only the sources
-    are mixed.
+    are mixed. An empty table gives an empty one.
     """
     key = document_key("text", "source")
     return with_facts(docs, _drawn(docs, classifier, recipe, key), key)
@@ -214,7 +221,9 @@ def _descend(
     sources = sources.join(source_weights, "source", "left")
     weight = F.when(total > 0, or_zero("weight")).otherwise(0)
     sources = stage(sources.withColumns({"available": total, "weight": weight}))
-    row_bytes = F.octet_length("source") + 8 * (MAX_STEPS + 6)
+    if recipe.size is None:
+        sources = _limited_to_supply(sources, recipe.scarce)
+    row_bytes = F.octet_length("source") + 8 * (recipe.max_steps + 6)
     per_weight = F.try_divide(supply, F.col("weight"))
     available, tokens, weight_sum, scarcest, n_bytes = _summary(
         sources, n_domains, F.sum(supply), F.sum("weight"), F.min(per_weight), F.sum(row_bytes)
@@ -250,7 +259,7 @@ def _descend(
     descent = _Descent(n_domains, recipe.max_rate, sources, join_hint)
     totals, missed = _summary(sources, n_domains, F.sum(F.abs(total - wanted * share)))
     ahead = totals
-    for number in range(MAX_STEPS):
+    for number in range(recipe.max_steps):
         misses = [sources_bind * missed, *domains_bind * np.abs(totals - wanted * shares)]
         if max(misses) <= TOLERANCE * wanted:
             break
@@ -280,4 +289,17 @@ def _descend(
         elif move < TOLERANCE * wanted / 20:
             break
         totals, ahead = moved, _with_momentum(moved, totals, number)
+    else:
+        if miss > TOLERANCE * wanted:
+            warnings.warn(f"after {number + 1} steps a target is missed by {miss / wanted:.2%}")
     return descent
+
+
+def _limited_to_supply(sources: DataFrame, scarce: float) -> DataFrame:
+    """Lower the weights of the scarcest sources, so that they run out only with the next one."""
+    per_weight = F.try_divide("available", "weight")
+    # Rounded, the values are few enough for an exact quantile however many sources there are.
+    rounded = F.pow(2, F.floor(1024 * F.log2(per_weight)) / 1024)
+    reach = sources.agg(F.percentile(rounded, scarce, F.col("available").cast("long"))).first()[0]
+    limit = F.try_divide("available", F.lit(reach or 0))
+    return sources.withColumn("weight", F.least("weight", limit))

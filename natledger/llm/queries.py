@@ -31,8 +31,6 @@ from natledger.llm.substring_dedup import remove_repeats
 from natledger.sources.filesystem import Folder, escape_glob
 
 DOMAIN_WEIGHTS = {"clean": 0.90, "low_quality": 0.07, "toxic": 0.03}
-# Without a floor, one source of a few words would shrink the whole mix to match it.
-MIN_MIX_SIZE = 0.5
 PIECE_MODEL = "piece_bpe_32k.model"
 
 # This many compressed bytes of text are worth a task, but Spark cuts no file that finely.
@@ -58,24 +56,21 @@ def language_model(docs: DataFrame) -> LanguageModel:
 
 
 def mixing_plan(docs: DataFrame, labels: DataFrame) -> tuple[DomainClassifier, Recipe]:
-    """As many tokens as ``DOMAIN_WEIGHTS`` and tempered sources allow with no row twice.
-
-    If that is below ``MIN_MIX_SIZE``, the mix aims at that size and misses the scarce targets.
-    """
+    """As many tokens as ``DOMAIN_WEIGHTS`` and tempered sources allow with no row twice."""
     domain = (
         F.when(F.col("toxic") == 1, "toxic")
         .when((F.col("toxic") == 0) & (F.col("quality") == 0), "low_quality")
         .when((F.col("toxic") == 0) & (F.col("quality") == 1), "clean")
     )
     classifier = fit_domain_classifier(docs, labels.select("doc_id", domain.alias("domain")))
-    sources = tempered_weights(docs)
-    recipe = Recipe(DOMAIN_WEIGHTS, sources, size=None, max_rate=1.0, min_size=MIN_MIX_SIZE)
-    return classifier, recipe
+    return classifier, Recipe(DOMAIN_WEIGHTS, tempered_weights(docs), size=None, max_rate=1.0)
 
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The model in ``tokenizer_dir``, or else in the folder that TOKENIZER_DIR names."""
-    return load_piece_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL)
+    if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"give tokenizer_dir or set TOKENIZER_DIR to the folder of {PIECE_MODEL}")
+    return load_piece_model(Path(folder) / PIECE_MODEL)
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 from collections import Counter
+from dataclasses import replace
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,12 +110,36 @@ def test_thousands_of_sources_each_meet_their_own_target(
 def test_an_open_size_is_the_largest_that_meets_the_targets(
     spark, domains, sources, min_size, wanted
 ):
+    parts = [("x", 900, 1.0), ("x", 100, 0.0), ("y", 100, 1.0), ("y", 900, 0.0)]
+    found = rated(spark, parts, Recipe(domains, sources, size=None, max_rate=1, min_size=min_size))
+    assert sum(row.rate * row.n_tokens for row in found) / 2_000 == pytest.approx(wanted, rel=0.01)
+
+
+def rated(spark, parts, recipe: Recipe) -> list:
+    """The rows of documents that are given by their source, tokens and chance of domain aa."""
     known = SimpleNamespace(
         domains=("aa", "bb"), memberships=lambda: F.struct("n_tokens", "chances")
     )
-    parts = [("x", 900, 1.0), ("x", 100, 0.0), ("y", 100, 1.0), ("y", 900, 0.0)]
     rows = [(n, "", source, size, [aa, 1 - aa]) for n, (source, size, aa) in enumerate(parts)]
     columns = "doc_id long, text string, source string, n_tokens long, chances array<double>"
-    recipe = Recipe(domains, sources, size=None, max_rate=1, min_size=min_size)
-    found = mixing_rates(spark.createDataFrame(rows, columns).coalesce(1), known, recipe).collect()
-    assert sum(row.rate * row.n_tokens for row in found) / 2_000 == pytest.approx(wanted, rel=0.01)
+    docs = spark.createDataFrame(rows, columns).coalesce(1)
+    return sorted(mixing_rates(docs, known, recipe).collect())
+
+
+def test_a_tiny_source_gives_all_it_has_and_does_not_shrink_the_mix(spark):
+    parts = [("x", 90_000, 1.0), ("y", 10_000, 1.0), ("tiny", 3, 1.0)]
+    weights = {source: size**0.5 for source, size, _ in parts}
+    found = rated(spark, parts, Recipe({}, weights, size=None, max_rate=1))
+    assert [row.rate for row in found] == pytest.approx([1 / 3, 1, 1], rel=0.005)
+
+
+def test_the_rates_solve_the_bounded_least_squares_or_say_that_they_do_not_yet(spark):
+    parts = [("x", 500, 0.9), ("x", 300, 0.5), ("x", 200, 0.1)]
+    recipe = Recipe({"aa": 1, "bb": 3}, size=0.5, max_rate=1)
+    tokens = np.array([[size * aa, size * (1 - aa)] for _, size, aa in parts])
+    grid = np.stack(np.meshgrid(*[np.linspace(0, 1, 101)] * 3), axis=-1).reshape(-1, 3)
+    losses = ((grid @ tokens - [125, 375]) ** 2 / tokens.sum(axis=0)).sum(axis=1)
+    found = [row.rate for row in rated(spark, parts, recipe)]
+    assert found == pytest.approx(grid[losses.argmin()], abs=0.02)
+    with pytest.warns(UserWarning, match="after 1 steps"):
+        rated(spark, parts, replace(recipe, max_steps=1))
