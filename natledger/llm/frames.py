@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natledger.operators.ordering import top_per_group
-from natledger.session import Materializer, shared_folder
+from natledger.session import Materializer, checkpoint, shared_folder
 from natledger.sources.filesystem import Folder, escape_glob
 
 KEY = ["doc_order", "doc_hash"]
@@ -137,16 +137,18 @@ def exact_threshold(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(100_000)
 
 
-def sample_per_label(rows: DataFrame, limit: int) -> tuple[DataFrame, dict]:
+def sample_per_label(
+    rows: DataFrame, limit: int, max_labels: int = MAX_LABELS
+) -> tuple[DataFrame, dict]:
     """Up to ``limit`` distinct rows of each ``label``, and how many rows each label has in all.
 
-    The sample is numbered by ``row_no`` in random order, and depends on the rows' values alone.
+    Only the ``max_labels`` most frequent labels are sampled, so stray values can't swell a sample.
+    It is numbered by ``row_no`` in random order, and depends on the rows' values alone.
     """
     rows = rows.where(F.col("label").isNotNull())
-    counts = dict(sorted(rows.groupBy("label").count().limit(MAX_LABELS + 1).collect()))
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"there are more than {MAX_LABELS} different labels")
-    count = F.create_map(*(F.lit(part) for item in counts.items() for part in item))
-    chance = (2 * limit + 50) / count[F.col("label")] if counts else F.lit(0)
-    draw = uniform(*rows.columns)
-    return top_per_group(rows.where(draw < chance).distinct(), ["label"], [draw], limit), counts
+    frequent = rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_labels)
+    frequent, draw = checkpoint(frequent), uniform(*rows.columns)
+    chance = (2 * limit + 50) / F.col("count")
+    drawn = rows.join(F.broadcast(frequent), "label").where(draw < chance)
+    sample = top_per_group(drawn.select(rows.columns).distinct(), ["label"], [draw], limit)
+    return sample, dict(sorted(frequent.collect()))

@@ -44,20 +44,27 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, sample_per_language: int = 1_500, landmarks: int = 512, ridge: float = 0.01
+    docs: DataFrame,
+    sample_per_language: int = 1_500,
+    landmarks: int = 512,
+    ridge: float = 0.01,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, on at most ``sample_per_language`` whole texts of each.
 
-    The landmarks are drawn from that sample in equal shares. Repeated texts count once, and rows
-    without a language or a letter not at all. Without any other row the model knows no language.
+    The sample covers the ``max_languages`` most frequent ones. The landmarks are drawn from it in
+    equal shares, as far as each has texts. Repeated texts count once, and rows without a language
+    or a letter not at all. Without any other row the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text")
-    sample, counts = sample_per_label(labelled, sample_per_language)
-    languages = tuple(counts)
+    sample, counts = sample_per_label(labelled, sample_per_language, max_languages)
+    languages, shares = tuple(counts), np.arange(1, landmarks + 1)
+    drawn = np.minimum.outer(shares, list(counts.values())).sum(axis=1)
+    share = int(shares[drawn < landmarks + len(counts)].max(initial=1))
     with workspace(docs.sparkSession) as stage:
         sample = sample.where(F.col("text").rlike(r"\p{L}")).repartition(TRAINING_TASKS)
         sample = stage(sample)
-        chosen = sample.where(F.col("row_no") <= max(landmarks // max(len(languages), 1), 1))
+        chosen = sample.where(F.col("row_no") <= share)
         slots, holders = _landmark_table(chosen)
         if not len(slots):
             return LanguageModel((), slots, np.zeros((0, 0), np.float32))
@@ -77,7 +84,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged by the whole ``text`` alone.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the model knows no
-    language. Ties go to the first language by name. Rows are judged one by one, repeated or not.
+    language. Ties go to the first language by name. Rows are judged one by one, repeated or not,
+    so an empty table gives an empty one.
     """
     return with_fields(docs, _prediction(docs, model))
 

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -53,3 +55,26 @@ def test_a_model_without_training_rows_knows_no_language(spark):
     model, docs = fit_language_model(documents(spark, [])), documents(spark, [(1, "ka"), (2, "7")])
     assert {row.lang_pred for row in identify_languages(docs, model).collect()} == {"und"}
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [1]
+
+
+def test_with_every_text_a_landmark_the_scores_are_those_of_dense_ridge_regression(spark):
+    known, asked = labelled(range(20, 28)), labelled(range(100, 104))
+    model = fit_language_model(documents(spark, known), landmarks=len(known), ridge=0.1)
+    [(_, vectors)] = _Spectra().batches(pa.array([text for _, text, _ in known + asked]))
+    kernel, n = vectors @ vectors[: len(known)].T, len(known)
+    labels = np.equal.outer([lang for *_, lang in known], model.languages)
+    scores = kernel[n:] @ np.linalg.solve(kernel[:n] + 0.1 * np.eye(n), labels)
+    found = identify_languages(documents(spark, asked), model).collect()
+    assert [row.score for row in found] == pytest.approx(scores.max(axis=1).clip(0, 1), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    assert identify_languages(documents(spark, [(1, "да")]), undecided).first().lang_pred == "aa"
+
+
+def test_thousands_of_stray_labels_do_not_spoil_the_fit(spark):
+    stray = [(n, prose(n, 3, "aa"), f"label {n}") for n in range(2_000)]
+    model = fit_language_model(documents(spark, labelled(range(60)) + stray), landmarks=60)
+    found = identify_languages(documents(spark, labelled(range(130, 160))), model).collect()
+    assert all(row.lang_pred == row.lang for row in found)
