@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natledger.llm.frames import workspace
-from natledger.llm.tool_schemas import canonical, conforms
+from natledger.llm.tool_schemas import canonical, conforms, has_long_number
 from natledger.operators.ordering import number_rows
 from natledger.session import Materializer, checkpoint
 
@@ -30,23 +30,26 @@ _LAST_TURN = 2**63 - 1
 
 
 def format_chats(
-    messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int = 10_000
+    messages: DataFrame, tools: Mapping[str, Mapping], max_messages: int | None = 10_000
 ) -> DataFrame:
-    """For each conversation: ``conv_id, part, n_messages, n_calls, problems, chat``.
+    """For each conversation: ``conv_id, part, n_messages, n_calls, problems, chat, n_parts``.
 
     ``tools`` gives the JSON Schema of each tool's arguments. ``chat`` is ``{"messages":[...]}``
     with sorted keys and no spacing. Messages follow their turns, except that a call moves behind
     all calls that it depends on, and a result comes right after its call. A conversation with more
-    than ``max_messages`` goes on in further rows, numbered by ``part`` from 0.
+    than ``max_messages`` goes on in further rows, numbered by ``part`` from 0; with None it never
+    does. A call is never parted from its result, so a part may have one message more.
 
     No message is dropped. ``problems`` lists what is wrong with any of the row's messages:
     ``unknown_role``, ``malformed``, ``repeated_id``, ``unknown_tool``, ``invalid_arguments``,
-    ``no_result``, ``no_call``, ``unknown_dependency`` and ``cyclic_dependency``. A malformed call
-    or result is kept as plain text, and of those with the same id the first is linked.
+    ``no_result``, ``no_call``, ``unknown_dependency``, ``cyclic_dependency`` and ``long_number``, a
+    number that canonical JSON may have rounded. A malformed call or result is kept as plain text,
+    and of those with the same id the first is linked.
 
     A null text is an empty one, and a null role is ``unknown``. Null turns come last, equal turns
     are ordered by a hash of role and text, and repeated rows count once. Messages without a
-    ``conv_id`` form one conversation. Other columns are not read.
+    ``conv_id`` form one conversation. Other columns are not read. Texts of any length are kept
+    whole, and an empty table gives an empty one.
     """
     rows = messages.select(
         F.struct("conv_id").alias("conversation"),
@@ -66,8 +69,9 @@ def format_chats(
         rendered = spoken.union(checkpoint(_rendered_tool_messages(linked)))
 
     sizes = rows.groupBy("conversation").count()
-    long_ones = checkpoint(sizes.where(F.col("count") > max_messages).select("conversation"))
-    parts = _in_parts(rendered, long_ones, max_messages).groupBy("conversation", "part")
+    is_long = F.col("count") > F.lit(max_messages)
+    long_ones = checkpoint(sizes.where(is_long).select("conversation"))
+    parts = _in_parts(rendered, long_ones, max_messages).groupBy("conversation", "part", "n_parts")
     listed = parts.agg(F.sort_array(F.collect_set("message")).alias("messages"))
     return listed.select(
         "conversation.conv_id",
@@ -76,6 +80,7 @@ def format_chats(
         F.size(F.array_remove("messages.is_call", False)).cast("long").alias("n_calls"),
         F.sort_array(F.array_distinct(F.flatten("messages.problems"))).alias("problems"),
         F.format_string('{"messages":[%s]}', F.array_join("messages.json", ",")).alias("chat"),
+        "n_parts",
     )
 
 
@@ -183,6 +188,7 @@ def _rendered_tool_messages(linked: DataFrame) -> DataFrame:
         no_call=is_first & F.col("call").isNull(),
         unknown_dependency=F.col("unknown_dependency"),
         cyclic_dependency=F.col("cyclic_dependency"),
+        long_number=has_long_number(F.col("text")) | is_call & has_long_number(F.col("body")),
     )
 
 
@@ -204,15 +210,18 @@ def _rendered(rows: DataFrame, order: Column, json: Column, **problems: Column)
 
 
 def _in_parts(rendered: DataFrame, long_ones: DataFrame, max_messages: int) -> DataFrame:
-    """Add each message's ``part``. Long conversations are numbered by a sort across all tasks."""
-    first_part = F.lit(0).cast("long")
+    """Add ``part`` and ``n_parts``. Long conversations are numbered by a sort across all tasks."""
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     if long_ones.isEmpty():
-        return rendered.withColumn("part", first_part)
+        return rendered.withColumns(whole)
     long = rendered.join(long_ones, "conversation", "left_semi").distinct()
     long = number_rows(long.orderBy("conversation", "message.order"))
-    firsts = checkpoint(long.groupBy("conversation").agg(F.min("row_no").alias("first_no")))
-    long = long.join(firsts, "conversation").selectExpr(
-        "conversation", "message", f"(row_no - first_no) DIV {max_messages} AS part"
+    # A result takes the place of the message before it, which is its call.
+    long = long.withColumn("at", F.expr("row_no - int(message.order.is_result)"))
+    ends = F.min("row_no").alias("first"), F.max("at").alias("last")
+    spans = checkpoint(long.groupBy("conversation").agg(*ends))
+    long = long.join(spans, "conversation").selectExpr(
+        *("conversation", "message", f"greatest(at - first, 0) DIV {max_messages}"),
+        f"greatest(last - first, 0) DIV {max_messages} + 1",
     )
-    short = rendered.join(long_ones, "conversation", "left_anti")
-    return short.withColumn("part", first_part).union(long)
+    return rendered.join(long_ones, "conversation", "left_anti").withColumns(whole).union(long)

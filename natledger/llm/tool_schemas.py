@@ -30,6 +30,7 @@ _BOUNDS = {
     "minItems": ("array", ge),
     "maxItems": ("array", le),
 }
+_LONG_NUMBER = r"\d(?:[\d.]{38}|[\d.]{15}[eE]|[eE][+-]?0*(?:[3-9]\d\d|\d{4}))"
 _KNOWN = {
     *_BOUNDS,
     *"type enum const pattern anyOf items properties required additionalProperties".split(),
@@ -42,6 +43,12 @@ def canonical(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def has_long_number(text: Column) -> Column:
+    """Whether JSON text has a number beyond 38 digits, or with an exponent beyond a double."""
+    outside_strings = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
+    return text.rlike(_LONG_NUMBER) & outside_strings.rlike(_LONG_NUMBER)
+
+
 def conforms(value: Column, schema: Mapping | bool) -> Column:
     """Whether the canonical JSON text ``value`` satisfies ``schema``.
 

@@ -54,7 +54,9 @@ BROKEN = {
     ("unknown_tool",): [call("a", name="other"), result("a")],
     ("invalid_arguments",): [call("a", name="weather"), result("a")],
     ("invalid_arguments", "no_result"): [call("a", arguments="{cut")],
-    ("no_call",): [result("a")],
+    ("no_call",): [result("a", "1e400 " + "7" * 50)],
+    ("long_number",): [call("a", arguments="[1e400]"), result("a")],
+    ("long_number", "no_result"): [call("a", arguments={"n": 10**41 + 1})],
     ("unknown_dependency",): [call("a", "b"), result("a")],
     ("cyclic_dependency", "no_result"): [call("a", "b"), call("b", "a"), call("c", "c")],
 }
@@ -88,7 +90,7 @@ def test_a_worked_example_is_linked_ordered_and_canonical(chats):
         {"role": "assistant", "content": "One moment."},
     ]
     style = {"sort_keys": True, "separators": ",:", "ensure_ascii": False}
-    assert tuple(chats[0]) == (0, 0, 6, 2, [], json.dumps({"messages": messages}, **style))
+    assert tuple(chats[0]) == (0, 0, 6, 2, [], json.dumps({"messages": messages}, **style), 1)
 
 
 def test_problems_are_named_and_no_message_is_lost(chats):
@@ -107,6 +109,35 @@ def test_shuffled_calls_follow_the_results_that_they_need(chats):
         assert (len(answered), row.problems) == (6, [])
 
 
+def linked_by_hand(script: list[tuple]) -> list[str]:
+    """The calls by the latest turn that they wait for, the chain that waits with them, and turn."""
+    calls = {
+        (own := json.loads(text))["id"]: (turn, own["depends_on"])
+        for turn, (role, text) in enumerate(script)
+        if role == "tool_call"
+    }
+
+    def place(call_id: str) -> tuple[int, int, int]:
+        turn, needs = calls[call_id][0], list(map(place, calls[call_id][1]))
+        slot = max([turn, *(need[0] for need in needs)])
+        return slot, max((need[1] + 1 for need in needs if need[0] == slot), default=0), turn
+
+    return sorted(calls, key=place)
+
+
+def test_shuffled_calls_come_in_the_order_of_a_plain_linker(chats):
+    for seed, row in enumerate(chats[-20:]):
+        answers = json.loads(row.chat)["messages"][1::2]
+        assert [answer["tool_call_id"] for answer in answers] == linked_by_hand(tangled(seed))
+
+
+def test_no_cut_parts_a_call_from_its_result(spark):
+    rows = [(1, turn, *said) for turn, said in enumerate(WORKED)]
+    for limit, wanted in ((2, [(3, 3), (2, 3), (1, 3)]), (None, [(6, 1)])):
+        found = formatted(spark, rows, max_messages=limit)
+        assert [(row.n_messages, row.n_parts) for row in found] == wanted
+
+
 def test_odd_rows_and_long_conversations(spark):
     rows = [(None, None, "user", "last"), (None, 1, None, None), (2, 0, "user", "x" * 10**6)]
     rows += [(1, turn, "user", str(turn)) for turn in range(25)] * 2 + [(2, 0, "user", "tie")]
