@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natledger.llm.frames import KEY, document_key, over_batches, with_facts, with_fields, workspace
-from natledger.llm.robust import chi_square_quantile, robust_distances
+from natledger.llm.robust import MAX_STEPS, chi_square_quantile, robust_distances
 from natledger.llm.words import (
     as_structs,
     bounds,
@@ -58,6 +58,7 @@ def judge_quality(
     support: float = 0.75,
     false_alarms: float = 1e-6,
     min_group_size: int = 100,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Add the ``STATISTICS`` of the whole ``text``, ``base_failed``, ``distance`` and ``kept``.
 
@@ -68,10 +69,11 @@ def judge_quality(
     The distance is taken within the group, of all its texts that pass the base rules. Every group
     has an estimate of its own, which is shrunk smoothly towards that of the group without the last
     column of ``group_by``, and so on up to the corpus. From ``min_group_size`` texts on, its own
-    estimate weighs more. Only a text that fails the base rules has a null distance.
+    estimate weighs more. Only a text that fails the base rules has a null distance. Estimates that
+    haven't settled after ``max_steps`` are used as they are, with a warning.
 
     A null text is an empty one, and fails. A null language or source is a group like any other.
-    Repeated rows count once in the estimates, and get the same verdict.
+    Repeated rows count once in the estimates, and get the same verdict. No rows give no rows.
     """
     key = document_key("text", *group_by)
     levels = (F.to_json(F.struct(F.lit(n), *group_by[:n])) for n in range(len(group_by) + 1))
@@ -90,7 +92,9 @@ def judge_quality(
             *(F.col("groups")[n].alias(name) for n, name in enumerate([*wider, "group"])),
         )
         floors = list(FEATURES.values())
-        distances = robust_distances(stage(members), floors, support, stage, wider, min_group_size)
+        distances = robust_distances(
+            stage(members), floors, support, stage, wider, min_group_size, max_steps
+        )
         distances = distances.select(*KEY, F.sqrt("distance").alias("distance"))
         kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
         verdicts = rows.drop("groups").join(distances, KEY, "left")

@@ -9,6 +9,7 @@ distance, so that the nearest rows are chosen from a few hundred sums and no tas
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -36,6 +37,7 @@ def robust_distances(
     stage: Materializer,
     wider: Sequence[str] = (),
     even_size: int = 0,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Add the squared Mahalanobis ``distance`` of each ``vector`` from the core of its ``group``.
 
@@ -66,7 +68,7 @@ def robust_distances(
     sums = F.array(*(F.expr(f"sum(vector[{i}])") for i in range(len(floors)))).alias("sums")
     products = F.array(*(F.expr(f"sum(vector[{i}] * vector[{j}])") for i, j in pairs))
     distance_bin = F.floor(BINS_PER_DOUBLING * F.log2(1 + F.col("distance"))).alias("bin")
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         bins = measured(members, estimates).groupBy("group", "start", "log_det", distance_bin)
         bins = bins.agg(F.count("*").alias("count"), sums, products.alias("products"))
         estimates = stage(
@@ -76,6 +78,9 @@ def robust_distances(
         )
         if estimates.where(F.abs("gain") > TOLERANCE).isEmpty():
             break
+    else:
+        gain = estimates.agg(F.max(F.abs("gain"))).first()[0]
+        warnings.warn(f"after {max_steps} steps a group's log determinant still changes by {gain}")
     best = F.min_by(F.struct("centre", "whitening"), F.struct("log_det", "start")).alias("best")
     estimates = estimates.groupBy("group").agg(best, F.max("size").alias("size"))
     chains = rows.select(*wider, "group").distinct().select(F.col("group").alias("own"), levels)
