@@ -59,6 +59,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Every row is returned, and blank lines stay. A null or empty text stays as it is, with 0 lines.
     Texts of any length are compared whole. Documents without an id come last, different texts
     under one id are ordered by a hash, and repeated rows are one document and get the same result.
+    An empty table gives an empty one.
     """
     limit, key = exact_threshold(threshold), document_key("text")
     lines = _lines(docs, key)

@@ -38,7 +38,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 
     A null or wordless text has an empty set and no links. Every row is a document, so repeated rows
     are linked with each other. A row without an id links like any other, but gives no component its
-    id. Columns other than ``doc_id`` and ``text`` are not read.
+    id. Columns other than ``doc_id`` and ``text`` are not read. An empty table gives an empty one.
     """
     groups = _groups_of_texts(docs, width, threshold)
     found = docs.select("doc_id", _digest()).join(groups.hint("merge"), "digest")

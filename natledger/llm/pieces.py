@@ -37,7 +37,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     looks like such a mark is ordinary text. ``round_trips`` tells whether decoding gives the text
     back. It doesn't for U+2581, which stands for a space, or where the model squeezes spaces.
 
-    A null text is an empty one, and has no ids. Rows are encoded one by one, repeated or not.
+    A null text is an empty one, and has no ids. Rows are encoded one by one, repeated or not, so an
+    empty table gives an empty one. A very long run without a space takes a step for each character.
     """
 
     def work(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:

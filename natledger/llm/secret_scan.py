@@ -126,7 +126,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = 12.0
     - ``hex``: 16 or more lower-case hexadecimal digits.
     - ``random``: a token of 16 or more characters with ``min_bits`` of evidence from the model.
 
-    A null or empty text has no findings. Rows are scanned one by one, repeated or not.
+    A null or empty text has no findings. Rows are scanned one by one, repeated or not, so an empty
+    table gives an empty one.
     """
     text = F.coalesce("text", F.lit(""))
     rules = [

@@ -37,4 +37,5 @@ def test_odd_rows(spark):
     assert [row[:3] for row in found] == [(1, 1, 2), (1, 2, 2), (2, 1, 1)]
     assert [row.score for row in found] == pytest.approx([0.6] * 3)
     empty = vectors(spark, [])
-    assert nearest_neighbours(corpus, empty).collect() == nearest_neighbours(empty, empty).collect()
+    assert nearest_neighbours(corpus, empty).collect() == []
+    assert nearest_neighbours(empty, empty).collect() == []

@@ -37,7 +37,7 @@ def test_stages_take_odd_rows_and_empty_tables(result_of, small_tables, name, ta
         "language_id": [-1, 3, 4, 5, 5],
         "line_dedup": [-1, 0, 1, 2, 3, 5, 5],
         "ngram_jaccard_join": [-1, 0, 1, 2, 3, 5],
-        "source_mixing": [doc_id for doc_id in (-1, 3, 4, 5, 5) if doc_id in ids],
+        "source_mixing": [-1, 3, 4, 5, 5],
         "sentence_pieces": [-1, 0, 1, 2, 3, 4, 5, 5],
     }
     assert ids == (wanted[name] if tables == "odd" else [])

@@ -84,3 +84,9 @@ def test_substring_digests_are_those_of_a_plain_pass(spark, sample_tables):
     found = sorted(map(tuple, queries.substring_dedup(spark, sample_tables).collect()))
     assert found == [(*counts, digest.hexdigest()) for *counts, digest in wanted]
     assert 50 < sum(row[2] > 0 for row in found) < len(found) / 2
+
+
+def test_every_document_is_tokenised_and_decodes_to_its_text(spark, small_tables):
+    found = queries.sentence_pieces(spark, small_tables).collect()
+    assert sorted(row.doc_id for row in found) == sorted(by_id(small_tables, "documents"))
+    assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in found)

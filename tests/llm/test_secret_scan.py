@@ -1,10 +1,13 @@
 """All keys and passwords here are made up for the tests."""
 
+import math
 import random
 import re
 import string
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from natledger.llm.secret_scan import find_secrets, fit_randomness_model, labelled_samples
 from tests.llm.corpus import BLANK_TEXTS, assert_runs_no_python, collected, documents, prose
@@ -62,3 +65,19 @@ def test_without_samples_only_the_patterns_report(spark):
     model = fit_randomness_model(spark.createDataFrame([], "sample string, is_random boolean"))
     assert scan(spark, model, ["0f9e8d7c6b5a4f3e"]) == [[("hex", 0, 16)]]
     assert scan(spark, model, []) == []
+
+
+def test_the_evidence_is_the_log_likelihood_ratio_of_the_two_chains(spark):
+    samples = {True: ["q7Zq7x", "Zq"], False: ["queue", "user_7"]}
+    rows = [(sample, is_random) for is_random, own in samples.items() for sample in own]
+    model = fit_randomness_model(spark.createDataFrame(rows, ["sample", "is_random"]), 0.1)
+
+    def bits(token: str, is_random: bool) -> float:
+        pairs, even = [pair for own in samples[is_random] for pair in pairwise(own)], 1 / 67
+        firsts = [first for first, _ in pairs]
+        shares = ((pairs.count(p) + even) / (firsts.count(p[0]) + 1) for p in pairwise(token))
+        return sum(math.log2(0.9 * share + 0.1 * even) for share in shares)
+
+    tokens = ["q7Zq", "queuser", "AB=", "Zqu"]
+    found = spark.range(1).select(*(model.evidence(F.lit(token)) for token in tokens)).first()
+    assert list(found) == pytest.approx([bits(t, True) - bits(t, False) for t in tokens], abs=0.01)
