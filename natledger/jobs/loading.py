@@ -230,13 +230,17 @@ def _load_pending(store: Store, source: LogSource, config: LoaderConfig, now: da
             files = rotation.with_errors(files, lines.unreadable)
             failures = failure_events(rotation.new_failures(files), now)
             writes, audit = _line_writes(store, lines, config, now, failures)
-            writes += _manifest_writes(files, audit, have_moved)
+            writes += _manifest_writes(files, audit, config, have_moved)
             store.commit(*writes, relies_on=(HOTSPOTS, MANIFEST, USERS, DEVICES))
         compact(store)
 
 
-def _manifest_writes(files: DataFrame, audit: DataFrame, have_moved: bool) -> list[Write]:
+def _manifest_writes(
+    files: DataFrame, audit: DataFrame, config: LoaderConfig, have_moved: bool
+) -> list[Write]:
     entries = rotation.with_fingerprints(manifest_entries(files, audit))
+    if not config.hold_back_unfinished:
+        entries = rotation.as_drained(entries)
     if not have_moved:
         return [upsert(MANIFEST, entries)]
     vacated, displaced, found_again = rotation.record_moves(files)

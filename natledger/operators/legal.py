@@ -31,7 +31,9 @@ LOOKUPS = (
 )
 # A request's window is covered by at most 17 buckets of 1, 16, 256, ... hours.
 BUCKET_STEP_BITS = 4
-# With more values than this in a filter, hardly a row group would be without one of them.
+# With more selectors than this in a filter, hardly a row group would be without one of them.
+MAX_PUSHED_SELECTORS = 100
+# Enough for the 4,096 spellings of a MAC that is all letters.
 MAX_PUSHED_VALUES = 5_000
 
 
@@ -134,8 +136,10 @@ def _is_selected(wanted: DataFrame) -> Column:
     first = F.when(F.isnotnull("asked_mac_address"), "src_mac")
     first = first.when(F.isnotnull("asked_src_ip"), "src_ip").otherwise("dst_ip")
     selectors = wanted.select(first, F.coalesce(*(f"asked_{name}" for name in SELECTORS[:3])))
-    listed, count = {}, 0
-    for column, value in selectors.distinct().take(MAX_PUSHED_VALUES + 1):
+    few, listed, count = selectors.distinct().take(MAX_PUSHED_SELECTORS + 1), {}, 0
+    if len(few) > MAX_PUSHED_SELECTORS:
+        return F.lit(True)
+    for column, value in few:
         spellings = _spellings(value) if column == "src_mac" else [value]
         count += len(spellings)
         if not spellings or count > MAX_PUSHED_VALUES:

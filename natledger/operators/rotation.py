@@ -52,9 +52,13 @@ def compare_with_manifest(listing: DataFrame, manifest: DataFrame, drains: bool)
 
 
 def worth_opening(compared: DataFrame) -> DataFrame:
-    """The files that changed, and the plain ones beside a compressed file that did."""
+    """The files that changed or vanished, and the plain ones beside a changed compressed one.
+
+    A log in which files have only vanished has nothing to load or to follow.
+    """
     packed, has_changed = is_packed("file_path"), F.col("has_changed")
-    is_wanted = has_changed | ~packed & F.max(has_changed & packed).over(Window.partitionBy("log"))
+    is_new, log = has_changed & F.isnotnull("mtime"), Window.partitionBy("log")
+    is_wanted = has_changed & F.max(is_new).over(log) | ~packed & F.max(is_new & packed).over(log)
     return compared.withColumn("is_wanted", is_wanted).where("is_wanted").drop("is_wanted")
 
 
@@ -138,6 +142,12 @@ def with_fingerprints(resumed: DataFrame) -> DataFrame:
     )
 
 
+def as_drained(entries: DataFrame) -> DataFrame:
+    """Entries of a pass that held nothing back, even if it only found the end of a stored line."""
+    size = F.when(~is_packed("file_path") & F.isnull("error"), F.col("size_bytes"))
+    return entries.withColumn("bytes_done", F.greatest("bytes_done", size))
+
+
 def record_moves(resumed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What becomes of old records once all resumed files of some logs have new ones.
 

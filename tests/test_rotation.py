@@ -147,6 +147,9 @@ def test_a_last_pass_stores_the_line_that_was_held_back(host):
     host.write("a.log", text(1, 2)[:-1])
     assert host.load() == [1]
     assert host.load(hold_back_unfinished=False) == [1, 2]
+    host.write("a.log", text(1, 2))
+    assert host.load(hold_back_unfinished=False) == [1, 2]
+    assert not list(loading.pending_batches(host.store, host.tree, BATCH_LOAD))
 
 
 def test_only_generations_of_watched_files_are_followed(spark, host):
