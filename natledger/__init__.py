@@ -1,3 +1,3 @@
 """Load, keep and analyse the NAT logs of Wi-Fi hotspot routers with Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
