@@ -96,6 +96,8 @@ class Backups:
         moves = {old: f"{logs.path}/{root}" for root, old in roots.items()}
         config = config.but(log_directories=tuple(moves.values()))
         write_files(snapshot.read(SAVED_FILES), logs)
+        for root in moves.values():
+            Folder(self.spark, root).create()
         home.publish_text(CONFIG_FILE, config.to_json())
         contents = {table: _relocated(rows, moves) for table, rows in _contents(snapshot).items()}
         _copy(snapshot, store, contents)
