@@ -2,5 +2,6 @@
 
 No watermark is set anywhere, because a late row must still count. State that is keyed by device or
 hotspot lives in Spark's state store. State that is keyed by time would grow there for ever, so it
-lives in monthly tables, of which a batch reads only the days that it touches.
+lives in monthly tables, of which a batch reads only the days that it touches. Views that follow a
+loader's store keep all their state in tables.
 """
