@@ -112,11 +112,13 @@ def _search_block(asked: pa.Table, docs: DataFrame, k: int, scoring: Scoring) ->
 
         sizes, terms, repeats = _count_terms(coded.indices.to_numpy(), lengths)
         numbers = np.flatnonzero(sizes)
-        items = Items(numbers, sizes[numbers], ranks[terms], weights[terms] * repeats)
+        # A broadcast can't carry a class along, so it holds only plain values.
+        items = numbers, sizes[numbers], ranks[terms], weights[terms] * repeats
         shared = spark.sparkContext.broadcast((items, ranks, asked["item_no"].to_pylist()))
 
         def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _best_of_task(batches, *shared.value, k)
+            fields, term_ranks, item_nos = shared.value
+            yield _best_of_task(batches, Items(*fields), term_ranks, item_nos, k)
 
         norm = scoring.norm("length", n_docs, max(n_terms, 1))
         candidates = vectors.where(F.size("terms") > 0).withColumn("norm", norm)
