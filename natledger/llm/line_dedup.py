@@ -12,6 +12,7 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
+from math import log2
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,8 @@ CROWDED_LEVEL = 30
 TOKENS_PER_WITNESS = 64
 # About so many of a token's lines are offered as matches at first, and so many times more next.
 FIRST_WAVE, WAVE_GROWTH = 8, 32
+# A crowded token's lines meet in blocks of about this many.
+BLOCK_ENTRIES = 4_096
 
 _OTHER_SPACES = "\t\x0b\x0c\r"
 
@@ -212,8 +215,36 @@ def _waves(entries: DataFrame) -> DataFrame:
     return largest.agg(F.ceil(F.log(float(WAVE_GROWTH), turn)).alias("wave"))
 
 
+def _in_blocks(later: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides, copied so that any two entries of a token share one ``a_block`` and ``b_block``.
+
+    Each side of a crowded token is cut into blocks, and every pair of blocks is a join key of its
+    own. Other tokens have one block on each side.
+    """
+
+    def blocks(side: str) -> Column:
+        return F.ceil(F.count_if(F.col("side") == side) / BLOCK_ENTRIES).alias(f"{side}_blocks")
+
+    sides = later.select("token", F.lit("a")).union(earlier.select("token", F.lit("b")))
+    frequent = sides.where(F.col("token") >= int(2 * log2(BLOCK_ENTRIES)) << HASH_BITS)
+    grids = frequent.toDF("token", "side").groupBy("token").agg(blocks("a"), blocks("b"))
+    grids = lookup_table(grids.where("a_blocks > 1 OR b_blocks > 1"))
+
+    def spread(entries: DataFrame, own: str, other: str) -> DataFrame:
+        sized = entries.join(grids, "token", "left").fillna(1, ["a_blocks", "b_blocks"])
+        return sized.where(f"{other}_blocks > 0").selectExpr(
+            *entries.columns,
+            f"pmod(xxhash64(token, set_id), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+        )
+
+    return spread(later, "a", "b"), spread(earlier, "b", "a")
+
+
 def _candidates(later: DataFrame, earlier: DataFrame, limit: Fraction) -> DataFrame:
-    meets = _may_match(limit) & F.expr("b.place < a.place")
+    later, earlier = _in_blocks(later, earlier)
+    same_blocks = F.expr("a.a_block = b.a_block AND a.b_block = b.b_block")
+    meets = _may_match(limit) & same_blocks & F.expr("b.place < a.place")
     met = later.alias("a").join(earlier.alias("b"), meets)
     needed = _witnesses(F.least("a.size", "b.size"), limit).alias("needed")
     sizes = F.expr("a.size + b.size AS sizes")

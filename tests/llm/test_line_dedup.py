@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from natledger.llm.line_dedup import dedup_lines
+from natledger.llm.line_dedup import _in_blocks, dedup_lines
 from tests.llm.corpus import (
     BLANK_TEXTS,
     assert_runs_no_python,
@@ -27,8 +27,9 @@ def brute_force(texts: list[str], percent: int) -> list[str]:
     return results
 
 
-@pytest.mark.parametrize("percent, crowded_level", [(80, 30), (55, 12)])
-def test_agrees_with_comparing_all_pairs(spark, monkeypatch, percent, crowded_level):
+@pytest.mark.parametrize("percent, crowded_level, block", [(80, 30, 4_096), (55, 12, 16)])
+def test_agrees_with_comparing_all_pairs(spark, monkeypatch, percent, crowded_level, block):
+    monkeypatch.setattr("natledger.llm.line_dedup.BLOCK_ENTRIES", block)
     monkeypatch.setattr("natledger.llm.line_dedup.CROWDED_LEVEL", crowded_level)
     rng = random.Random(percent)
     lines = [prose(seed, rng.choice([1, 2, 5, 9, 20, 40, 700])) for seed in range(60)]
@@ -42,6 +43,17 @@ def test_agrees_with_comparing_all_pairs(spark, monkeypatch, percent, crowded_le
     assert [row["text"] for row in found] == brute_force(texts, percent)
 
 
+def test_the_lines_of_a_crowded_token_meet_once_and_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr("natledger.llm.line_dedup.BLOCK_ENTRIES", 50)
+    entries = spark.range(610).selectExpr("id AS set_id", "if(id < 600, 40L << 56, 7) AS token")
+    later, earlier = _in_blocks(entries, entries.where("set_id % 2 = 0"))
+    key = ["token", "a_block", "b_block"]
+    for side in (later, earlier):
+        assert side.groupBy(key).count().where("count > 100").isEmpty()
+    pairs = later.join(earlier.withColumnRenamed("set_id", "other_id"), key).drop(*key)
+    assert pairs.count() == pairs.distinct().count() == 600 * 300 + 10 * 5
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"t{number}" for number in range(30_000))
     many_lines = "\n".join(f"n{number % 9_000}" for number in range(10_000))
