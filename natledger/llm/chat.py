@@ -12,6 +12,7 @@ Calls, results and dependencies are matched by joins, so no task needs a whole c
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ SPEAKERS = ("system", "user", "assistant")
 
 # A struct of the conversation's id, so that joins take null for a value like any other.
 _CALL_KEY = ["conversation", "call_id"]
+_NEED_KEY = ["conversation", "needs"]
 _LAST_TURN = 2**63 - 1
+_ENDLESS = 2**31 - 1
 
 
 def format_chats(
@@ -125,40 +128,82 @@ def _linked(parsed: DataFrame, stage: Materializer) -> DataFrame:
 def _schedule(calls: DataFrame, stage: Materializer) -> DataFrame:
     """A topological order of the calls with dependencies, as a ``slot`` and a ``depth`` in it.
 
-    The slot is the latest turn of the call and of all that it needs, directly or not. Kahn's
-    algorithm then orders the calls within each slot. Both loops take one step for each link of the
-    longest chain that is out of order; calls that are in order already cost none.
+    The slot is the latest turn of the call and of all that it needs, directly or not, and the depth
+    is the longest chain that it waits for within that slot. A chain that is out of order takes
+    logarithmically many rounds; where chains interweave, every round still advances by a link at
+    least. Calls that are in order already cost none.
     """
+    needed = calls.select(*_CALL_KEY, "turn", F.size("depends_on"))
+    needed = needed.toDF(*_NEED_KEY, "needed_turn", "further_needs")
+    edges = calls.select(*_CALL_KEY, "turn", F.explode("depends_on").alias("needs"))
+    edges = stage(edges.join(needed, _NEED_KEY, "left"))
+    slots = direct = stage(
+        edges.groupBy(_CALL_KEY).agg(
+            F.max(F.greatest("turn", "needed_turn")).alias("value"),
+            *_first_jump(),
+            F.bool_or(F.col("needed_turn") > F.col("turn")).alias("has_moved"),
+            F.bool_or(F.col("needed_turn").isNull()).alias("unknown_dependency"),
+        )
+    )
+    while not slots.where("has_moved").isEmpty():
+        slots = stage(_passed_on(slots, edges, gain=0))
+    slots = slots.select(*_CALL_KEY, F.col("value").alias("slot"))
 
-    def of_needed(rows: DataFrame, column: str) -> DataFrame:
-        return rows.select(*_CALL_KEY, column).toDF("conversation", "needs", f"needed_{column}")
+    placed = edges.join(slots, _CALL_KEY)
+    placed = placed.join(slots.toDF(*_NEED_KEY, "needed_slot"), _NEED_KEY, "left")
+    waiting = stage(placed.where("slot = nvl(needed_slot, needed_turn)").select(edges.columns))
+    slots = slots.join(direct.select(*_CALL_KEY, "unknown_dependency"), _CALL_KEY)
+    return slots.join(_depths(waiting, stage), _CALL_KEY, "left")
 
-    by_need = ["conversation", "needs"]
-    edges = calls.select(*_CALL_KEY, "turn", F.explode("depends_on").alias("needs"))
-    edges = stage(edges.join(of_needed(calls, "turn"), by_need, "left"))
-    slots = edges.groupBy(_CALL_KEY).agg(
-        F.max(F.greatest("turn", "needed_turn")).alias("slot"),
-        F.bool_or(F.col("needed_turn") > F.col("turn")).alias("has_moved"),
-        F.bool_or(F.col("needed_turn").isNull()).alias("unknown_dependency"),
+
+def _depths(edges: DataFrame, stage: Materializer) -> DataFrame:
+    """The longest chain of needs of each call. On a cycle or behind one it is endless.
+
+    A conversation is done when no depth moves. With a cycle some always do, but after ``n`` rounds
+    all depths up to ``n`` are final, and if none is ``n``, no chain with an end can be longer.
+    """
+    depths = edges.groupBy(_CALL_KEY).agg(F.lit(1).cast("long").alias("value"), *_first_jump())
+    for rounds in count(1):
+        depths = stage(_passed_on(depths, edges, gain=1))
+        progress = depths.groupBy("conversation").agg(
+            F.bool_or("has_moved").alias("is_moving"),
+            F.bool_or(F.col("value") == rounds).alias("may_end"),
+        )
+        if progress.where("is_moving AND may_end").isEmpty():
+            break
+    is_cyclic = F.col("is_moving") & (F.col("value") > rounds)
+    return depths.join(progress, "conversation").select(
+        *_CALL_KEY,
+        F.when(is_cyclic, _ENDLESS).otherwise(F.col("value")).cast("int").alias("depth"),
+        is_cyclic.alias("cyclic_dependency"),
     )
-    while not (slots := stage(slots)).where("has_moved").isEmpty():
-        pushes = edges.join(of_needed(slots.where("has_moved"), "slot"), by_need)
-        pushes = pushes.groupBy(_CALL_KEY).agg(F.max("needed_slot").alias("pushed"))
-        moves = {"slot": F.greatest("slot", "pushed"), "has_moved": F.expr("pushed > slot")}
-        slots = slots.join(pushes, _CALL_KEY, "left").withColumns(moves).drop("pushed")
-
-    waiting = edges.join(slots, _CALL_KEY).join(of_needed(slots, "slot"), by_need, "left")
-    waiting = stage(waiting.where("slot = nvl(needed_slot, needed_turn)")[*_CALL_KEY, "needs"])
-    rounds, depth, before = waiting.withColumn("depth", F.lit(1)), 1, 0
-    while (left := waiting.count()) not in (0, before):
-        waiting = stage(waiting.join(waiting[_CALL_KEY].toDF(*by_need), by_need, "left_semi"))
-        depth, before = depth + 1, left
-        rounds = rounds.unionByName(waiting.withColumn("depth", F.lit(depth)))
-    # What still waits in the last round lies on a cycle or behind one.
-    depths = rounds.groupBy(_CALL_KEY).agg(
-        F.max("depth").alias("depth"), (F.max("depth") == depth).alias("cyclic_dependency")
+
+
+def _first_jump() -> list[Column]:
+    """Of a call's needs, that with the most needs of its own is likeliest to lead far."""
+    jump = F.max(F.struct("further_needs", "needs"))["needs"]
+    return [jump.alias("jump"), F.lit(1).cast("long").alias("links")]
+
+
+def _passed_on(calls: DataFrame, edges: DataFrame, gain: int) -> DataFrame:
+    """Raise each call's ``value`` to those of its needs, plus ``gain`` for every link between them.
+
+    Besides its direct needs a call asks its ``jump``, which it needs by way of so many ``links``.
+    It then takes over that call's jump, so the distance doubles from round to round.
+    """
+    direct = edges.select(*_CALL_KEY, "needs", F.lit(1), F.lit(False))
+    jumps = calls.select(*_CALL_KEY, "jump", "links", F.lit(True)).where(F.col("links") < _ENDLESS)
+    paths = direct.union(jumps).toDF(*_CALL_KEY, "needs", "links", "is_jump")
+    needed = calls.select(*_CALL_KEY, F.struct("value", "jump", "links")).toDF(*_NEED_KEY, "needed")
+    reached = paths.join(needed, _NEED_KEY).groupBy(_CALL_KEY)
+    offers = reached.agg(
+        F.expr(f"max(needed.value + {gain} * links) AS offer"),
+        F.expr("max(if(is_jump, needed.jump, NULL)) AS jump"),
+        F.expr("max(if(is_jump, needed.links + links, NULL)) AS links"),
     )
-    return slots.drop("has_moved").join(depths, _CALL_KEY, "left")
+    offered = calls.select(*_CALL_KEY, "value").join(offers, _CALL_KEY, "left")
+    moves = {"value": F.greatest("value", "offer"), "has_moved": F.expr("offer > value")}
+    return offered.withColumns(moves).drop("offer")
 
 
 def _rendered_tool_messages(linked: DataFrame) -> DataFrame:

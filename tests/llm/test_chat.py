@@ -2,10 +2,12 @@
 
 import json
 import random
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
+from natledger.llm import chat
 from natledger.llm.chat import format_chats
 from natledger.llm.tool_schemas import canonical, conforms
 from tests.llm.corpus import assert_runs_no_python, with_clashes
@@ -117,6 +119,7 @@ def linked_by_hand(script: list[tuple]) -> list[str]:
         if role == "tool_call"
     }
 
+    @cache
     def place(call_id: str) -> tuple[int, int, int]:
         turn, needs = calls[call_id][0], list(map(place, calls[call_id][1]))
         slot = max([turn, *(need[0] for need in needs)])
@@ -131,6 +134,32 @@ def test_shuffled_calls_come_in_the_order_of_a_plain_linker(chats):
         assert [answer["tool_call_id"] for answer in answers] == linked_by_hand(tangled(seed))
 
 
+def test_long_chains_take_logarithmically_many_rounds(spark, monkeypatch):
+    rounds, passed_on = [], chat._passed_on
+
+    def counted(calls, edges, gain):
+        rounds.append(gain)
+        assert_runs_no_python(following := passed_on(calls, edges, gain))
+        return following
+
+    monkeypatch.setattr(chat, "_passed_on", counted)
+    ids = [f"c{n}" for n in random.Random(0).sample(range(60), 60)]
+    chain = [call(own, *ids[:n][-1:]) for n, own in enumerate(ids)]
+    cumulative = [call(own, *ids[:n]) for n, own in enumerate(ids)]
+    ring = [call(own, ids[n - 1]) for n, own in enumerate(ids)]
+    beside_ring = [call("behind", ids[0]), call("z"), call("y", "z"), call("x", "y")]
+    rows = [(1, turn, *said) for turn, said in enumerate(reversed(chain))]
+    for conv_id, script in enumerate([chain, cumulative, ring + beside_ring], 2):
+        rows += [(conv_id, 0, *said) for said in script]
+
+    found = formatted(spark, rows)
+    orders = [[m["tool_calls"][0]["id"] for m in json.loads(row.chat)["messages"]] for row in found]
+    assert orders[:3] == [ids] * 3
+    assert orders[3][:3] == ["z", "y", "x"] and sorted(orders[3][3:]) == sorted(["behind", *ids])
+    assert ["cyclic_dependency" in row.problems for row in found] == [False, False, False, True]
+    assert rounds.count(0) <= 7 and rounds.count(1) <= 7
+
+
 def test_no_cut_parts_a_call_from_its_result(spark):
     rows = [(1, turn, *said) for turn, said in enumerate(WORKED)]
     for limit, wanted in ((2, [(3, 3), (2, 3), (1, 3)]), (None, [(6, 1)])):
