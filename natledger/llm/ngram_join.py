@@ -4,6 +4,9 @@ Copies of a text are one set. Sets meet under each token of their prefixes, wher
 joins them, and a pair counts only under its first common token. A token with many sets is cut into
 blocks, which are joined two at a time. Tasks return who is connected and how many links each set
 has, never the pairs themselves.
+
+Where links needn't be counted, each block first meets only its two neighbours. That connects nearly
+all of a group of near copies, and only the sets left outside go on to meet every block.
 """
 
 from __future__ import annotations
@@ -20,14 +23,19 @@ from natledger.llm.frames import KEY, document_key, exact_threshold, spare_name,
 from natledger.llm.prefix_tree import OrderedSet, similar_sets
 from natledger.llm.shingles import ordered_sets, with_set_sizes
 from natledger.operators.graph import connected_components
+from natledger.operators.joins import lookup_table
 from natledger.session import Materializer, checkpoint
 
 BLOCK_SETS = 1_024
 BLOCK_TOKENS = 1_000_000
 BUNDLE_TOKENS = 2_000_000
+# In a ring of up to so many blocks, all are neighbours.
+_FEW_BLOCKS = 3
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A document's set
@@ -36,18 +44,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     similarity of their sets is ``threshold`` or more. ``component_id`` is the smallest id that
     links lead to, and ``n_links`` counts the other rows that are linked directly.
 
+    Counting takes time quadratic in the size of a group of different near copies. Without
+    ``count_links`` there is no ``n_links``, and such a group takes linear time.
+
     A null or wordless text has an empty set and no links. Every row is a document, so repeated rows
     are linked with each other. A row without an id links like any other, but gives no component its
     id. Columns other than ``doc_id`` and ``text`` are not read. An empty table gives an empty one.
     """
-    groups = _groups_of_texts(docs, width, threshold)
+    groups = _groups_of_texts(docs, width, threshold, count_links)
     found = docs.select("doc_id", _digest()).join(groups.hint("merge"), "digest")
     has_words = F.col("size") > 0
+    n_links = F.when(has_words, F.col("links") + F.col("copies") - 1).otherwise(0)
     return found.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("leader.doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("links") + F.col("copies") - 1).otherwise(0).alias("n_links"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
@@ -57,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Among equal or missing ids a hash of the text decides, and of repeated rows one stays. Wordless
     documents are like no other, so all of them stay but for repeated rows.
     """
-    groups = _groups_of_texts(docs, width, threshold)
+    groups = _groups_of_texts(docs, width, threshold, count_links=False)
     leaders = groups.where("size > 0 AND first = leader").select("leader.*").select(KEY)
     key, names = document_key("text"), [spare_name(docs, name) for name in KEY]
     wordless = docs.where(F.col("text").isNull() | ~F.col("text").rlike(r"\S")).select(key)
@@ -70,8 +82,11 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
 
 
-def _groups_of_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """A row for each distinct text, with its ``first`` document and its group's, the ``leader``."""
+def _groups_of_texts(docs: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
+    """A row for each distinct text, with its ``first`` document and its group's, the ``leader``.
+
+    Its ``links`` are complete only with ``count_links``.
+    """
     if width < 1:
         raise ValueError("a shingle needs at least one word")
     limit = exact_threshold(threshold)
@@ -85,7 +100,7 @@ def _groups_of_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame
         facts = texts.select("set_id", "digest", "first", "size", "copies")
         sets = ordered_sets(texts, width, limit)
         sets = stage(sets.join(facts.select("set_id", "size", "copies"), "set_id"))
-        found = stage(_join_in_blocks(sets, limit, stage))
+        found = (_all_links if count_links else _connecting_links)(sets, limit, stage)
 
         members = connected_components(found.select("set_id", "connected_id"))
         members = members.select(F.col("node").alias("set_id"), "component")
@@ -97,17 +112,70 @@ def _groups_of_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame
         return checkpoint(groups.withColumn("leader", F.coalesce("leader", "first")))
 
 
-def _join_in_blocks(sets: DataFrame, limit: Fraction, stage: Materializer) -> DataFrame:
+def _all_links(sets: DataFrame, limit: Fraction, stage: Materializer) -> DataFrame:
     """Rows of ``set_id``, a set that it is connected with, and some of its ``links``."""
-    heads = sets.selectExpr("set_id", "size(tokens) AS load", "prefix").selectExpr(
+    members = _members(sets, stage(_bundles(_heads(sets))))
+    return stage(_join_in_blocks(members, "sequence(0, blocks - 1)", sets, limit))
+
+
+def _connecting_links(sets: DataFrame, limit: Fraction, stage: Materializer) -> DataFrame:
+    """Like ``_all_links``, but for some links between sets that are connected anyway."""
+    bundles = stage(_bundles(_heads(sets)))
+    ring = "array(pmod(block - 1, blocks), pmod(block + 1, blocks))"
+    neighbours = f"if(blocks <= {_FEW_BLOCKS}, sequence(0, blocks - 1), {ring})"
+    found = stage(_join_in_blocks(_members(sets, bundles), neighbours, sets, limit))
+    crowded = bundles.where(F.col("blocks") > _FEW_BLOCKS)
+    if crowded.isEmpty():
+        return found
+
+    known = connected_components(found.select("set_id", "connected_id"))
+    known = stage(known.selectExpr("node AS set_id", "component AS connected_id", "0L AS links"))
+    members = _members(sets, crowded).join(known, "set_id", "left")
+    members = stage(members.withColumn("component", F.coalesce("connected_id", "set_id")))
+    unmet = "sequence(-outer_blocks, if(block < 0, blocks - 1, -1))"
+    return known.union(stage(_join_in_blocks(_outsiders_apart(members), unmet, sets, limit)))
+
+
+def _outsiders_apart(members: DataFrame) -> DataFrame:
+    """Move the sets outside their bundle's largest component to ``outer_blocks`` below 0.
+
+    Bundles without such sets are left out, since no link in them could connect anything new.
+    """
+    bundle = ["bundle", "blocks"]
+    sizes = members.groupBy(*bundle, "component").agg(
+        F.count("*").alias("sets"), F.sum("load").alias("load")
+    )
+    largest = F.max(F.struct("sets", "load", "component"))
+    outside = F.greatest(*(1 - largest[name] / F.sum(name) for name in ("sets", "load")))
+    plans = sizes.groupBy(bundle).agg(
+        largest["component"].alias("largest"),
+        F.ceil(outside * F.col("blocks")).alias("outer_blocks"),
+    )
+    block = F.expr("if(component = largest, block, -1 - pmod(xxhash64(set_id), outer_blocks))")
+    members = members.join(lookup_table(plans.where("outer_blocks > 0")), bundle)
+    return members.withColumn("block", block)
+
+
+def _heads(sets: DataFrame) -> DataFrame:
+    """A row for each token of each set's prefix, with the token ``before`` it."""
+    return sets.selectExpr("set_id", "size(tokens) AS load", "prefix").selectExpr(
         "set_id",
         "load",
         "inline(transform(prefix, (own, i) -> struct(own AS head, get(prefix, i - 1) AS before)))",
     )
-    routes = heads.join(stage(_bundles(heads)), "head").groupBy("set_id", "bundle", "blocks")
-    routes = routes.agg(F.collect_list("head").alias("heads")).selectExpr(
-        "*", "pmod(xxhash64(set_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    )
+
+
+def _members(sets: DataFrame, bundles: DataFrame) -> DataFrame:
+    """The sets of each bundle, with their ``heads`` and their ``block`` in it."""
+    members = _heads(sets).join(bundles, "head").groupBy("set_id", "load", "bundle", "blocks")
+    members = members.agg(F.collect_list("head").alias("heads"))
+    return members.withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))
+
+
+def _join_in_blocks(members: DataFrame, others: str, sets: DataFrame, limit: Fraction) -> DataFrame:
+    """Join each member's block with the blocks that the SQL expression ``others`` lists."""
+    own = ["set_id", "bundle", "blocks", "heads", "block"]
+    routes = members.selectExpr(*own, f"explode({others}) AS other")
     routes = routes.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
     cells = routes.join(sets.drop("prefix"), "set_id").groupBy("bundle", "blocks", "low", "high")
     return cells.applyInArrow(

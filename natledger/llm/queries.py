@@ -136,7 +136,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where links join four-word shingle sets that are 85% alike."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, width=4, threshold=0.85, count_links=False)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

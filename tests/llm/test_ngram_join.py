@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from natledger.llm import ngram_join
 from natledger.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 from natledger.llm.prefix_tree import OrderedSet, similar_sets
 from tests.compare import bag
@@ -79,6 +80,27 @@ def test_agrees_with_comparing_all_pairs(spark, monkeypatch, width, percent, is_
     assert sorted(bag(found).elements()) == brute_force(texts, width, percent)
 
 
+def test_groups_are_the_same_if_connected_sets_do_not_meet(spark, monkeypatch):
+    meetings, join_in_blocks = [], ngram_join._join_in_blocks
+
+    def counted(members, others, *rest):
+        meetings.append(members.selectExpr(f"sum(size({others}))", "sum(blocks)").first())
+        return join_in_blocks(members, others, *rest)
+
+    monkeypatch.setattr(ngram_join, "_join_in_blocks", counted)
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 8)
+    crowd, passage = prose("crowd", 100), prose("passage", 100)
+    texts = [f"{crowd} own{number}" for number in range(400)]
+    # All of these meet under the passage, but each is like the bare passage alone.
+    texts += [passage, *(passage + "".join(f" t{n}x{at}" for at in range(20)) for n in range(60))]
+    random.Random(0).shuffle(texts)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), count_links=False)
+    wanted = [row[:3] for row in brute_force(texts, 5, 80)]
+    assert sorted(bag(found).elements()) == wanted and len({row[2] for row in wanted}) == 2
+    (with_neighbours, with_all), (with_outsiders, _) = meetings
+    assert with_outsiders and with_neighbours + with_outsiders < with_all / 5
+
+
 def test_odd_rows(spark):
     assert bag(near_duplicate_groups(documents(spark, ODD_ROWS))) == {
         (None, 1, 1, 1): 1,
