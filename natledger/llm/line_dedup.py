@@ -75,18 +75,23 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(" " + _OTHER_SPACES)) == ""
+    return F.ltrim(line, F.lit(" " + _OTHER_SPACES)) == ""
 
 
 def _lines(docs: DataFrame, key: list[Column]) -> DataFrame:
-    """The ``PLACE`` of every line that isn't blank, and its tokens between single spaces."""
-    text = F.col("text")
-    is_untidy = reduce(or_, map(text.contains, [*_OTHER_SPACES, "  "]))
-    tidy = F.when(is_untidy, F.regexp_replace(text, f"[ {_OTHER_SPACES}]+", " ")).otherwise(text)
+    """Every ``line`` that isn't blank, with its ``PLACE``."""
     # The key comes first, or it would be computed from the whole text again for every line.
-    texts = docs.select(*key, tidy.alias("text"))
+    texts = docs.select(*key, "text")
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.trim("line")).where(F.col("line") != "")
+    return lines.where(~_is_blank(F.col("line")))
+
+
+def _tidied(lines: DataFrame) -> DataFrame:
+    """The lines with single spaces between their tokens."""
+    line = F.col("line")
+    is_untidy = reduce(or_, map(line.contains, [*_OTHER_SPACES, "  "]))
+    tidy = F.when(is_untidy, F.regexp_replace(line, f"[ {_OTHER_SPACES}]+", " ")).otherwise(line)
+    return lines.withColumn("line", F.trim(tidy))
 
 
 def _tokens(line: Column) -> Column:
@@ -99,7 +104,7 @@ def _slot(token: Column) -> Column:
 
 def _rarity(lines: DataFrame) -> DataFrame:
     """One row: the ``levels`` of all slots, and ``cuts`` that share tokens out among bitmaps."""
-    tokens = lines.select(F.explode(_tokens(F.col("line"))).alias("token"))
+    tokens = _tidied(lines).select(F.explode(_tokens(F.col("line"))).alias("token"))
     counts = tokens.groupBy(_slot(F.col("token")).alias("slot")).count()
     level = (2 * F.log2("count")).cast("int")
     cell = F.when(F.col("count") >= 4, F.col("slot") * 128 + level)
@@ -132,7 +137,7 @@ def _first_of_each_set(lines: DataFrame, rarity: DataFrame, limit: Fraction) ->
 
     # Sorting the cuts in among the codes shows where each bitmap's share of the tokens ends.
     codes = F.transform(_tokens(F.col("line")), code)
-    ordered = lines.withColumn("levels", rarity.select("levels").scalar()).select(
+    ordered = _tidied(lines).withColumn("levels", rarity.select("levels").scalar()).select(
         *PLACE, F.sort_array(F.concat(F.array_distinct(codes), F.array(cuts))).alias("codes")
     )
     edges = [F.lit(0), *(F.array_position("codes", cut) for cut in cuts), F.size("codes") + 1]
@@ -196,7 +201,7 @@ def _later_matches(
     first few of them, and never yields all its pairs.
     """
     places = _waves(entries).join(sets.select("set_id", *PLACE), "set_id")
-    texts = stage(lines.join(lookup_table(places), PLACE))
+    texts = stage(_tidied(lines.join(lookup_table(places), PLACE)))
     placed = texts.select("set_id", "wave", F.struct(*PLACE).alias("place"))
     entries = stage(entries.join(placed, "set_id"))
     settled = entries.select("set_id").limit(0)
