@@ -17,6 +17,7 @@ from pyspark.sql.types import MapType
 from natledger.functions.measures import total
 from natledger.functions.times import month_label
 from natledger.jobs.config import LoaderConfig
+from natledger.jobs.expiry import EXPIRY_MARKS
 from natledger.jobs.summaries import SUMMARIZED_AT
 from natledger.session import checkpoint
 from natledger.sources.file_copies import file_pieces, write_files
@@ -205,7 +206,8 @@ def _contents(store: Store) -> dict[Table, DataFrame]:
 
 def _copy(source: Store, target: Store, contents: Mapping[Table, DataFrame]) -> None:
     # The copy counts its versions anew.
-    marks = {name: value for name, value in source.marks.items() if name != SUMMARIZED_AT}
+    of_own_history = (SUMMARIZED_AT, *EXPIRY_MARKS)
+    marks = {name: value for name, value in source.marks.items() if name not in of_own_history}
     writes = (append(table, contents[table], source.recorded_last_id(table)) for table in contents)
     target.commit(*writes, marks=marks)
 

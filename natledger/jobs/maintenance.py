@@ -12,6 +12,7 @@ from natledger.functions.times import moment, start_of
 from natledger.jobs.backup import Backups, compare_months
 from natledger.jobs.compaction import compact, layout, merge_small_files
 from natledger.jobs.config import LoaderConfig
+from natledger.jobs.expiry import expiry_marks
 from natledger.jobs.summaries import SUMMARIES, SUMMARIZED_AT, full_summaries, summary_refresh
 from natledger.operators.cleaning import is_incomplete, is_misdated, redate, refill
 from natledger.operators.documents import index_days
@@ -127,7 +128,7 @@ def drop_expired(store: Store, policy: RetentionPolicy) -> None:
         is_kept = F.col("index_day") >= f"{policy.connections_from:%Y.%m.%d}"
         days = index_days(store.read(SEARCH_DOCUMENTS).where(~is_kept))
         writes.append(store.rewrite(SEARCH_DOCUMENTS, days, lambda rows: rows.where(is_kept)))
-    store.commit(*writes, relies_on=SUMMARIES)
+    store.commit(*writes, marks=expiry_marks(store, policy.connections_from), relies_on=SUMMARIES)
     _drop_rows(store, QUARANTINE, F.col("file_mtime") < moment(start_of(policy.raw_lines_from)))
     _drop_rows(store, DISPLACED_FILES, F.col("mtime") < moment(start_of(policy.raw_lines_from)))
     _drop_rows(store, CONNECTION_CACHE, F.col("expires_at") <= moment(start_of(policy.today)))

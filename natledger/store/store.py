@@ -161,9 +161,13 @@ class Store:
         are_there = all(map(self._folder.exists, homes))
         return self.scan(table, appended).select(table.columns) if are_there else None
 
+    def edited_at(self, table: Table) -> int:
+        """The last version that changed or dropped rows of a table without a key, or else 0."""
+        return self._entry(table).edited_at
+
     def was_edited_since(self, table: Table, version: int) -> bool:
         """Whether a later commit has changed or dropped rows of a table without a key."""
-        return self._entry(table).edited_at > version
+        return self.edited_at(table) > version
 
     def recorded_last_id(self, table: Table) -> int | None:
         return self._entry(table).last_id

@@ -7,13 +7,14 @@ they reach, so no batch is missed or counted twice, wherever either side stops.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from natledger.jobs.compaction import compact
+from natledger.jobs.expiry import Expiry, expiries_since
 from natledger.store import Store, Table, Write, replace
 from natledger.store.tables import CONNECTIONS, MONTH
 from natledger.streaming.polling import Pace, poll
@@ -21,11 +22,16 @@ from natledger.streaming.polling import Pace, poll
 
 @dataclass(frozen=True)
 class View:
-    """Some tables, and the writes that ``add`` a batch of connections to them in a store."""
+    """Some tables, and the writes that ``add`` a batch of connections to them in a store.
+
+    ``expire`` gives the writes that take out what retention has dropped. A view without it is
+    counted anew after each such run.
+    """
 
     name: str
     tables: tuple[Table, ...]
     add: Callable[[Store, DataFrame], Sequence[Write]]
+    expire: Callable[[Store, Expiry], Sequence[Write]] | None = None
 
 
 def follow_store(
@@ -38,8 +44,9 @@ def follow_store(
 def catch_up(source: Store, views: Store, view: View, recount: bool = True) -> None:
     """Add the connections that ``source`` has gained since the view was last published.
 
-    A new view starts from all stored connections. So does one whose source has had rows dropped or
-    repaired since, unless ``recount`` is off: then it keeps what it has counted.
+    A new view starts from all stored connections. Rows that retention has dropped are taken out,
+    and after any other change to stored rows the view starts again. With ``recount`` off, it keeps
+    what it has counted in both cases.
     """
     source.refresh()
     views.refresh()
@@ -47,13 +54,41 @@ def catch_up(source: Store, views: Store, view: View, recount: bool = True) -> N
     reached = views.marks.get(mark, 0)
     if reached == source.version:
         return
-    is_stale = reached > source.version or recount and source.was_edited_since(CONNECTIONS, reached)
-    batch = None if is_stale or not reached else source.appended_since(CONNECTIONS, reached)
-    writes = _anew(source, views, view) if batch is None else view.add(views, batch)
-    views.commit(*writes, marks={mark: source.version}, relies_on=view.tables)
+
+    def publish(version: int, writes: Sequence[Write]) -> None:
+        views.commit(*writes, marks={mark: version}, relies_on=view.tables)
+
+    if 0 < reached < source.version:
+        for version, writes in _steps(source, views, view, reached, recount):
+            publish(version, writes)
+    if views.marks.get(mark) != source.version:
+        publish(source.version, _anew(source, views, view))
     compact(views)
 
 
+def _steps(
+    source: Store, views: Store, view: View, reached: int, recount: bool
+) -> Iterator[tuple[int, Sequence[Write]]]:
+    """The writes that take a view to ever later versions, as far as the changes can be followed.
+
+    Each step builds on the one before, which must have been published by then.
+    """
+    expiries = []
+    if recount and source.was_edited_since(CONNECTIONS, reached):
+        expiries = expiries_since(source, reached) if view.expire else None
+    if expiries is None:
+        return
+    for expiry in (*expiries, None):
+        loaded = expiry.before if expiry else source
+        if loaded.version > reached:
+            if (batch := loaded.appended_since(CONNECTIONS, reached)) is None:
+                return
+            yield loaded.version, view.add(views, batch)
+        if expiry:
+            reached = loaded.version + 1
+            yield reached, [] if expiry.dropped.isEmpty() else view.expire(views, expiry)
+
+
 def _anew(source: Store, views: Store, view: View) -> list[Write]:
     empty = Store(views.spark, views.root, version=0)
     writes = view.add(empty, source.read(CONNECTIONS).drop(MONTH))

@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from natledger.functions.measures import total
+from natledger.functions.measures import or_zero, total
 from natledger.functions.times import moment
+from natledger.jobs.expiry import Expiry
 from natledger.operators.events import failed_polls
 from natledger.operators.hotspots import ACTIVE, with_hotspot_name
-from natledger.operators.joins import fits_broadcast, touched_by
+from natledger.operators.joins import fits_broadcast, join_null_safe, lookup_table, touched_by
 from natledger.operators.ordering import Order, top_rows
 from natledger.operators.paging import newest_first
 from natledger.operators.parsing import LineFormat, parse_lines
@@ -51,6 +52,7 @@ DELIVERIES = Table(
     "hotspot_id BIGINT, rows_received BIGINT, last_received TIMESTAMP_NTZ, late_rows BIGINT, "
     "future_rows BIGINT",
 )
+DELIVERY_COUNTS = ("rows_received", "late_rows", "future_rows")
 
 
 def track_devices(
@@ -80,7 +82,7 @@ def dashboard(store: Store, hotspots: DataFrame) -> DataFrame:
 def service_dashboard_view(source: Store) -> View:
     """The tables behind ``service_dashboard``, and ``DEVICE_STATE``, for a loader's store."""
     tables = (PROTOCOL_TOTALS, LATEST_CONNECTIONS, DEVICE_COUNT, DEVICE_STATE, SERVICE_STATE)
-    return View("dashboard", tables, partial(_service_writes, source))
+    return View("dashboard", tables, partial(_service_writes, source), _service_expiry)
 
 
 def service_dashboard(views: Store) -> DataFrame:
@@ -155,11 +157,25 @@ def _deliveries(connections: DataFrame) -> DataFrame:
 
 
 def _delivery_writes(store: Store, batch: DataFrame) -> list[Write]:
-    sums = (F.sum(name).alias(name) for name in ("rows_received", "late_rows", "future_rows"))
+    sums = (F.sum(name).alias(name) for name in DELIVERY_COUNTS)
     hotspots = store.read(DELIVERIES).unionByName(_deliveries(batch)).groupBy("hotspot_id")
     return [replace(DELIVERIES, hotspots.agg(F.max("last_received").alias("last_received"), *sums))]
 
 
+def _delivery_expiry(store: Store, expiry: Expiry) -> list[Write]:
+    """Subtract the dropped rows. Only a hotspot that lost its last delivery is counted again."""
+    key = ["hotspot_id"]
+    gone = _deliveries(expiry.dropped).select(*key, F.struct("*").alias("gone"))
+    both = join_null_safe(store.read(DELIVERIES), gone, key, "left")
+    fewer = {name: F.col(name) - or_zero(f"gone.{name}") for name in DELIVERY_COUNTS}
+    lost_last = F.expr("last_received <=> gone.last_received")
+    left, lost = observed(both.withColumns(fewer).where("rows_received > 0"), F.count_if(lost_last))
+    rows = left.where(~lost_last).drop("gone")
+    if lost:
+        rows = rows.unionByName(_deliveries(touched_by(expiry.kept, left.where(lost_last), key)))
+    return [replace(DELIVERIES, rows)]
+
+
 def _dashboard_writes(store: Store, both: DataFrame) -> list[Write]:
     both = checkpoint(both)
     batch, newcomers = both.where(F.isnull("new_device")), both.agg(F.count("new_device"))
@@ -184,23 +200,51 @@ def _service_writes(source: Store, store: Store, batch: DataFrame) -> list[Write
     ]
 
 
-def _overview_writes(
-    store: Store, batch: DataFrame, new_devices: DataFrame, latest_first: Order
-) -> list[Write]:
-    protocols = (
+def _service_expiry(store: Store, expiry: Expiry) -> list[Write]:
+    """Subtract the dropped rows. Of the kept ones, only the new first sightings are looked up."""
+    key, stays = list(DEVICE_STATE.key), F.col("total_connections") > 0
+    gone = expiry.dropped.groupBy(F.col("src_mac").alias("mac_address")).count()
+    touched, leaving = observed(
+        store.read(DEVICE_STATE)
+        .join(lookup_table(gone), key)
+        .withColumn("total_connections", F.col("total_connections") - F.col("count"))
+        .drop("first_seen"),
+        F.count_if(~stays),
+    )
+    sightings = expiry.kept.selectExpr("src_mac AS mac_address", "event_time")
+    returns = touched_by(sightings, touched.where(stays), key).groupBy(key)
+    staying = touched.join(returns.agg(F.min("event_time").alias("first_seen")), key)
+    latest, devices = store.read(LATEST_CONNECTIONS), store.read(DEVICE_COUNT)
+    return [
+        replace(PROTOCOL_TOTALS, _protocol_totals(store, expiry.dropped, sign=-1)),
+        replace(LATEST_CONNECTIONS, latest.where(~expiry.covers("event_time"))),
+        replace(DEVICE_COUNT, devices.withColumn("devices", F.col("devices") - leaving)),
+        upsert(DEVICE_STATE, staying, touched.where(~stays)),
+    ]
+
+
+def _protocol_totals(store: Store, connections: DataFrame, sign: int = 1) -> DataFrame:
+    size = F.col("packet_size").cast("long")
+    return (
         store.read(PROTOCOL_TOTALS)
-        .union(batch.select("protocol", F.lit(1), "packet_size"))
+        .union(connections.select("protocol", F.lit(sign), sign * size))
         .groupBy("protocol")
         .agg(F.sum("connection_count").alias("connection_count"), total("bytes").alias("bytes"))
+        .where("connection_count > 0")
     )
+
+
+def _overview_writes(
+    store: Store, batch: DataFrame, new_devices: DataFrame, latest_first: Order
+) -> list[Write]:
     shown = LATEST_CONNECTIONS.columns[1:]
     contenders = store.read(LATEST_CONNECTIONS).select(shown).union(batch.select(shown))
     devices = store.read(DEVICE_COUNT).union(new_devices)
     return [
-        replace(PROTOCOL_TOTALS, protocols),
+        replace(PROTOCOL_TOTALS, _protocol_totals(store, batch)),
         replace(LATEST_CONNECTIONS, top_rows(contenders, latest_first, LATEST_SHOWN)),
         replace(DEVICE_COUNT, devices.agg(F.sum("devices").alias("devices"))),
     ]
 
 
-DELIVERIES_VIEW = View("deliveries", (DELIVERIES,), _delivery_writes)
+DELIVERIES_VIEW = View("deliveries", (DELIVERIES,), _delivery_writes, _delivery_expiry)

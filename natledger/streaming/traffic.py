@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from natledger.functions.measures import total
 from natledger.functions.times import day_of, seconds_between
+from natledger.jobs.expiry import Expiry
 from natledger.operators.joins import broadcast_if_small, join_null_safe, touched_by
-from natledger.operators.periods import near, spans_of
+from natledger.operators.periods import during, label_of, near, on_days, spans_of
 from natledger.operators.statistics import per_device
 from natledger.operators.users import USER_KEY
 from natledger.operators.visits import SESSION_GAP, activity_spans, merged_spans, number_sessions
@@ -113,15 +114,29 @@ def _daily_stats_writes(store: Store, batch: DataFrame) -> list[Write]:
     ]
 
 
-def _window_traffic_writes(store: Store, batch: DataFrame) -> list[Write]:
-    added = (
-        batch.where(F.col("hotspot_id").isNotNull())
+def _daily_stats_expiry(store: Store, expiry: Expiry) -> list[Write]:
+    return [_forget(store, table, "connection_date", expiry) for table in DAILY_STATS_VIEW.tables]
+
+
+def _window_totals(connections: DataFrame) -> DataFrame:
+    return (
+        connections.where(F.col("hotspot_id").isNotNull())
         .withColumn("window", F.window("event_time", TRAFFIC_WINDOW, TRAFFIC_STEP))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .groupBy(*WINDOW_TRAFFIC.key)
         .agg(F.count("*").alias("connection_count"), total("packet_size").alias("total_bytes"))
     )
-    return [_add_to_totals(store, WINDOW_TRAFFIC, added)]
+
+
+def _window_traffic_writes(store: Store, batch: DataFrame) -> list[Write]:
+    return [_add_to_totals(store, WINDOW_TRAFFIC, _window_totals(batch))]
+
+
+def _window_traffic_expiry(store: Store, expiry: Expiry) -> list[Write]:
+    """The windows that reach across the cutoff are counted again, from the first day kept."""
+    first_day = on_days(expiry.kept, last=expiry.cutoff.date())
+    across = _window_totals(first_day).where(expiry.covers("window_start"))
+    return [_forget(store, WINDOW_TRAFFIC, "window_start", expiry, across)]
 
 
 def _session_writes(store: Store, batch: DataFrame) -> list[Write]:
@@ -152,6 +167,31 @@ def _session_writes(store: Store, batch: DataFrame) -> list[Write]:
     return [upsert(SESSIONS, sessions, superseded), replace(LONGEST_SESSION, longest)]
 
 
+def _session_expiry(store: Store, expiry: Expiry) -> list[Write]:
+    """A session across the cutoff loses its dropped rows, and starts within a gap of the cutoff.
+
+    ``LONGEST_SESSION`` stays as it is, since it only has to be an upper bound.
+    """
+    touched = checkpoint(store.read(SESSIONS).where(expiry.covers("session_start")))
+    is_over = expiry.covers("session_end")
+    across = touched.where(~is_over).select(SESSIONS.columns)
+    rows = expiry.dropped.unionByName(during(expiry.kept, end=expiry.cutoff + SESSION_GAP))
+    is_dropped = expiry.covers("event_time")
+    lost_bytes = total(F.when(is_dropped, F.col("packet_size")))
+    shortened = (
+        rows.withColumnRenamed("src_mac", "mac_address")
+        .join(broadcast_if_small(across), USER_KEY)
+        .where("event_time >= session_start")
+        .groupBy(*SESSIONS.key)
+        .agg(
+            F.min(F.when(~is_dropped, F.col("event_time"))).alias("session_start"),
+            (F.max("connection_count") - F.count_if(is_dropped)).alias("connection_count"),
+            (F.max("total_bytes") - lost_bytes).alias("total_bytes"),
+        )
+    )
+    return [upsert(SESSIONS, shortened, touched.where(is_over))]
+
+
 def _scan_writes(store: Store, batch: DataFrame) -> list[Write]:
     key = list(SCAN_ALERTS.key)
     targets = checkpoint(
@@ -177,6 +217,24 @@ def _scan_writes(store: Store, batch: DataFrame) -> list[Write]:
     return [append(SCAN_TARGETS, new_targets), upsert(SCAN_ALERTS, alerts)]
 
 
+def _scan_expiry(store: Store, expiry: Expiry) -> list[Write]:
+    return [_forget(store, table, "window_start", expiry) for table in SCANS_VIEW.tables]
+
+
+def _forget(
+    store: Store, table: Table, time: str, expiry: Expiry, instead: DataFrame | None = None
+) -> Write:
+    """Remove a table's rows of the dropped period. One with a key may get some ``instead``."""
+    is_over = expiry.covers(time)
+    if not table.key:
+        months = {month for month in store.partitions(table) if month <= label_of(expiry.cutoff)}
+        return store.rewrite(table, months, lambda rows: rows.where(~is_over))
+    over = during(store.read(table), end=expiry.cutoff, column=time).where(is_over)
+    if instead is None:
+        return upsert(table, over.limit(0), over)
+    return upsert(table, instead, join_null_safe(over, instead, table.key, "left_anti"))
+
+
 def _stored(store: Store, table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows that share keys with a checkpointed batch, read from its days alone."""
     rows = store.read(table)
@@ -196,7 +254,11 @@ def _add_to_totals(store: Store, table: Table, added: DataFrame) -> Write:
 
 
 # The same views, to be fed from a loader's store.
-DAILY_STATS_VIEW = View("daily_stats", (DAILY_STATS, DAILY_DEVICES), _daily_stats_writes)
-WINDOW_TRAFFIC_VIEW = View("window_traffic", (WINDOW_TRAFFIC,), _window_traffic_writes)
-SESSIONS_VIEW = View("sessions", (SESSIONS, LONGEST_SESSION), _session_writes)
-SCANS_VIEW = View("scans", (SCAN_ALERTS, SCAN_TARGETS), _scan_writes)
+DAILY_STATS_VIEW = View(
+    "daily_stats", (DAILY_STATS, DAILY_DEVICES), _daily_stats_writes, _daily_stats_expiry
+)
+WINDOW_TRAFFIC_VIEW = View(
+    "window_traffic", (WINDOW_TRAFFIC,), _window_traffic_writes, _window_traffic_expiry
+)
+SESSIONS_VIEW = View("sessions", (SESSIONS, LONGEST_SESSION), _session_writes, _session_expiry)
+SCANS_VIEW = View("scans", (SCAN_ALERTS, SCAN_TARGETS), _scan_writes, _scan_expiry)
