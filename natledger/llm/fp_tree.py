@@ -2,7 +2,8 @@
 
 A document is a path of its terms, the most frequent first, so documents with the same common terms
 share a subtree. A score rises with each term's count and falls with the document's length norm. So
-a subtree's largest counts and smallest norm give a score that nothing in it can beat.
+a subtree's largest counts and smallest norm give a score that nothing in it can beat. Its
+smallest id tells whether a tie would do, so a large group of copies is cut off like any other.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ import numpy as np
 
 from natledger.llm.words import bounds, ranges
 
+_LAST_ID = 2**63 - 1
+# The depth that equal paths are said to share, so that no fork parts them.
+_SAME_PATH = 2**62
+
 
 class Items(NamedTuple):
     """Some items by their ``numbers``. Each has ``sizes`` consecutive terms, with their weights."""
@@ -43,13 +48,18 @@ class Leaders:
     def __init__(self, n_items: int, k: int) -> None:
         self._k = k
         self._heaps: list[list[tuple]] = [[] for _ in range(n_items)]
-        self.needed = np.ones(n_items, np.int64)
+        self._needed, self._last_ids = np.ones(n_items, np.int64), np.full(n_items, _LAST_ID)
+
+    def may_join(self, items: np.ndarray, scores: np.ndarray, least_id: int) -> np.ndarray:
+        """Whether each item may have room for its score, with no id below ``least_id``."""
+        return scores >= self._needed[items] + (least_id > self._last_ids[items])
 
     def offer(self, item: int, score: int, doc_id: int | None) -> None:
         heap, entry = self._heaps[item], (score, doc_id is not None, -(doc_id or 0))
         (heapq.heappush if len(heap) < self._k else heapq.heappushpop)(heap, entry)
         if len(heap) == self._k:
-            self.needed[item] = heap[0][0]
+            self._needed[item], has_id, negated_id = heap[0]
+            self._last_ids[item] = -negated_id if has_id else _LAST_ID
 
     def __iter__(self) -> Iterator[tuple[int, int | None, int]]:
         """Item, document and score of all leaders, in no order."""
@@ -77,11 +87,12 @@ class DocumentTree:
         along_paths = np.argsort(np.repeat(np.arange(len(sizes)) << 32, sizes) | terms)
         spelled = terms[along_paths].astype(">u4").tobytes()
         paths = [spelled[start:end] for start, end in pairwise((4 * offsets).tolist())]
-        order = sorted(range(len(paths)), key=paths.__getitem__)
+        ids = np.array([_LAST_ID if each is None else each for each in doc_ids], np.int64)
+        order = sorted(np.lexsort((ids, norms)).tolist(), key=paths.__getitem__)
         entries = along_paths[ranges(offsets[order], sizes[order])]
         self._doc_ids, self._norms = [doc_ids[place] for place in order], norms[order]
         self._terms, self._counts = terms[entries].astype(np.intp), counts[entries].astype(np.int64)
-        self._offsets = bounds(sizes[order]).tolist()
+        self._offsets, self._id_order = bounds(sizes[order]).tolist(), ids[order]
         self._shared = _shared_depths(self._terms, sizes[order])
 
     def search(self, items: Items, leaders: Leaders, n_terms: int) -> int:
@@ -99,7 +110,7 @@ class DocumentTree:
             limits = items.scores(maxima, self._norms[first:beyond].min())
             maxima[self._terms[entries]] = 0
             computed += len(limits)
-            is_hopeful = limits >= leaders.needed[items.numbers]
+            is_hopeful = leaders.may_join(items.numbers, limits, self._id_order[first:beyond].min())
             if not is_hopeful.any():
                 continue
             if beyond - first == 1:
@@ -112,9 +123,14 @@ class DocumentTree:
         return computed
 
     def _children(self, first: int, beyond: int) -> list[tuple[int, int]]:
-        """A subtree forks between the neighbours that have the shortest path in common."""
+        """A subtree forks between the neighbours that have the shortest path in common.
+
+        The documents of one path lie by norm and id, and are halved instead.
+        """
         shared = self._shared[first : beyond - 1]
-        forks = np.flatnonzero(shared == shared.min()) + first + 1
+        if (depth := shared.min()) == _SAME_PATH:
+            return list(pairwise([first, (first + beyond) // 2, beyond]))
+        forks = np.flatnonzero(shared == depth) + first + 1
         return list(pairwise([first, *forks.tolist(), beyond]))
 
 
@@ -126,4 +142,4 @@ def _shared_depths(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         reached = depths[pairs]
         pairs = pairs[terms[starts[pairs] + reached] == terms[starts[pairs + 1] + reached]]
         depths[pairs] += 1
-    return depths
+    return np.where(depths == np.maximum(sizes[:-1], sizes[1:]), _SAME_PATH, depths)

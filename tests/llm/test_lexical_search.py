@@ -83,3 +83,30 @@ def test_bounds_spare_most_of_a_tree():
     leaders = Leaders(1, k=5)
     assert tree.search(item, leaders, n_terms) < n_docs / 2
     assert [held[doc, [30, 50]].any() for _, doc, _ in leaders] == [True] * 5
+
+
+def tree_of(doc_ids: list, norms: np.ndarray, counts: np.ndarray) -> DocumentTree:
+    held = counts > 0
+    return DocumentTree(doc_ids, norms, held.sum(axis=1), held.nonzero()[1], counts[held])
+
+
+def test_a_large_group_of_copies_is_cut_off_after_its_first_ids():
+    doc_ids = np.random.default_rng(1).permutation(20_000).tolist()
+    tree = tree_of(doc_ids, np.full(20_000, 800), np.ones((20_000, 3), np.int64))
+    item, leaders = Items(*map(np.array, ([0], [2], [0, 2], [500, 900]))), Leaders(1, k=5)
+    assert tree.search(item, leaders, 3) < 60
+    assert sorted(doc for _, doc, _ in leaders) == [0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_no_tie_is_cut_off_wrongly_within_or_across_trees(seed):
+    rng, k = np.random.default_rng(seed), 1 + seed % 7
+    item, leaders = Items(*map(np.array, ([0], [3], [0, 1, 2], [0, 700, 700]))), Leaders(1, k)
+    hits = []
+    for size in rng.integers(1, 30, 3):
+        doc_ids = rng.choice([None, 2**63 - 1, *range(-4, 9)], size).tolist()
+        norms, counts = rng.choice([400, 800], size), rng.integers([1, 0, 0, 0], 2, (size, 4))
+        tree_of(doc_ids, norms, counts).search(item, leaders, 4)
+        hits += zip(doc_ids, (item.scores(*each).item() for each in zip(counts, norms)))
+    hits.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0]))
+    assert Counter(hit[1:] for hit in leaders) == Counter(hit for hit in hits[:k] if hit[1])
