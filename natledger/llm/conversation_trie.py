@@ -26,6 +26,8 @@ from natledger.operators.ordering import number_rows
 from natledger.session import Materializer, checkpoint
 
 SHARD_CONVERSATIONS = 4_096
+# A conversation counts once more for every so many turns, so that long ones make no larger trees.
+TURNS_PER_PLACE = 16
 
 _DIGEST_BYTES = 16
 _SUMS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
@@ -103,14 +105,23 @@ def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
 
 
 def _range_shards(paths: DataFrame, stage: Materializer) -> DataFrame:
-    """The distinct paths by ``shard``. Each shard also sees the path that ``is_next`` after it."""
+    """The distinct paths by ``shard``. Each shard also sees the path that ``is_next`` after it.
+
+    A path takes up one or more consecutive places, and lies in the shard of the last of them.
+    """
     distinct = paths.groupBy("path", "sizes").agg(
         F.min("conv_id").alias("conv_id"), F.count("*").alias("copies")
     )
-    ordered = number_rows(distinct.orderBy("path"), "place", after=-1, materialize=stage)
-    opens_shard = F.expr(f"place > 0 AND place % {SHARD_CONVERSATIONS} = 0")
+    further = f"size(sizes) div {TURNS_PER_PLACE}"
+    places = distinct.orderBy("path").selectExpr("*", f"explode(sequence(0, {further})) AS nth")
+    places = places.select(F.when(F.col("nth") == 0, F.struct(*distinct.columns)).alias("row"))
+    numbered = number_rows(places, "place", after=-1, materialize=stage)
+    ordered = numbered.where(F.isnotnull("row")).select("row.*", "place")
+    own = F.expr(f"(place + {further}) div {SHARD_CONVERSATIONS}")
+    before = F.expr(f"(place - 1) div {SHARD_CONVERSATIONS}")
+    opens_shard = (F.col("place") > 0) & (own != before)
     roles = F.when(opens_shard, F.lit([False, True])).otherwise(F.lit([False]))
-    shard = F.expr(f"place div {SHARD_CONVERSATIONS} - int(is_next)")
+    shard = F.when(F.col("is_next"), before).otherwise(own)
     return ordered.withColumn("is_next", F.explode(roles)).withColumn("shard", shard)
 
 

@@ -54,6 +54,27 @@ def test_shards_of_any_size_merge_into_the_whole_trie(spark, monkeypatch, shard)
     assert report(spark, rows, chats) == brute_force(chats)
 
 
+def test_long_conversations_make_no_larger_shards(spark, monkeypatch):
+    sizes, cut = [], conversation_trie._range_shards
+
+    def measured(*arguments):
+        shards = cut(*arguments)
+        own = shards.where("NOT is_next").selectExpr("shard", "size(sizes) AS turns")
+        sizes.extend(turns for _, turns in own.groupBy("shard").sum("turns").collect())
+        return shards
+
+    monkeypatch.setattr(conversation_trie, "SHARD_CONVERSATIONS", 20)
+    monkeypatch.setattr(conversation_trie, "_range_shards", measured)
+    rng, opening = random.Random(4), [("user", "hi")] * 60
+    chats = {
+        number: opening[: rng.randrange(60)] + [("bot", str(number))] * rng.choice([0, 40, 40])
+        for number in range(60)
+    }
+    rows = [(key, turn, *each) for key, chat in chats.items() for turn, each in enumerate(chat)]
+    assert report(spark, rows, chats) == brute_force(chats)
+    assert max(sizes) <= 20 * conversation_trie.TURNS_PER_PLACE + 100 < sum(sizes) / 4
+
+
 def test_odd_rows_have_defined_results(spark):
     long, deep = "x" * 300_000, [("user", str(number)) for number in range(1_500)]
     rows = [(1, 0, "b", long), (1, None, None, None), (1, 0, "a", "tie"), (None, 0, "a", "lost")]
