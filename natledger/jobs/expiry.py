@@ -43,7 +43,8 @@ def expiry_marks(store: Store, kept_from: date) -> dict[str, int]:
 def expiries_since(store: Store, version: int) -> list[Expiry] | None:
     """The runs of retention that have changed connections since a version, oldest first.
 
-    Gives ``None`` if anything else has changed them too, or if the files of a run were removed.
+    Gives ``None`` if anything else has changed them too, if the files of a run were removed, or if
+    old rows were loaded during a run and so outlived it.
     """
     expiries = []
     while (edited_at := store.edited_at(CONNECTIONS)) > version:
@@ -58,6 +59,9 @@ def expiries_since(store: Store, version: int) -> list[Expiry] | None:
                 raise
             return None
         kept_from = date.fromordinal(after.marks[KEPT_FROM])
-        dropped = on_days(everything, last=kept_from - timedelta(days=1))
+        last_day = kept_from - timedelta(days=1)
+        dropped, spared = (on_days(rows, last=last_day) for rows in (everything, kept))
+        if not spared.isEmpty():
+            return None
         expiries.append(Expiry(store, start_of(kept_from), dropped, kept))
     return expiries[::-1]

@@ -5,15 +5,18 @@ from functools import partial
 from random import Random
 from shutil import rmtree
 
+import pytest
+
 from natledger.jobs.expiry import expiries_since
 from natledger.jobs.loading import import_connections
-from natledger.jobs.maintenance import enforce_retention
+from natledger.jobs.maintenance import drop_expired, enforce_retention, prepare_retention
 from natledger.operators.retention import RetentionPolicy
 from natledger.session import side_by_side
 from natledger.store import Store
+from natledger.store.tables import CONNECTIONS
 from natledger.streaming import following, status, traffic
 from tests.compare import assert_same_rows
-from tests.samples import connections, mac, values
+from tests.samples import connections, fail_on, mac, values
 
 POLICY, CUTOFF = RetentionPolicy(date(2024, 3, 1)), datetime(2022, 3, 1)
 
@@ -77,6 +80,26 @@ def test_every_view_follows_two_nights_of_retention_without_a_recount(
     side_by_side(spark, *(partial(compare, *pair) for pair in zip(views, followed)))
 
 
+def test_old_rows_that_arrive_during_retention_are_taken_out_once(spark, store, tmp_path):
+    def received() -> list[int]:
+        following.catch_up(store, views, status.DELIVERIES_VIEW)
+        return values(views.read(status.DELIVERIES), "rows_received")
+
+    views = Store(spark, tmp_path / "views")
+    import_connections(store, connections(spark, seen(-1, 1), seen(0, 1), seen(1, 1)))
+    assert received() == [3]
+    prepare_retention(store)
+    import_connections(Store(spark, store.root), connections(spark, seen(-2, 1), first_id=4))
+    drop_expired(store, POLICY)
+    assert received() == [store.read(CONNECTIONS).count()] == [3]
+
+    enforce_retention(store, POLICY)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        fail_on(patch, status.DELIVERIES)
+        received()
+    assert received() == received() == [2]
+
+
 def test_a_view_starts_again_if_the_dropped_rows_are_off_the_disk(spark, store, tmp_path):
     views = Store(spark, tmp_path / "views")
     import_connections(store, connections(spark, seen(-1, 1), seen(0, 1)))
