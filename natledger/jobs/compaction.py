@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from natledger.operators.joins import size_in_bytes
 from natledger.sources.filesystem import Folder
 from natledger.store import Store, Table
 from natledger.store.store import partition_of
@@ -15,6 +18,12 @@ from natledger.store.tables import MONTH
 MAX_RECENT_WRITES = 32
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 ROWS_PER_FILE = 4_000_000
+# One task sorts each file, so a file is also full once its rows take this much memory.
+BYTES_PER_FILE = 512 * 1024 * 1024
+# A month with fewer rows becomes one file, however wide they are.
+SHORT_MONTH_ROWS = 100_000
+# Spark's name for the partition of rows without a time.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def compact(store: Store, max_recent_writes: int = MAX_RECENT_WRITES) -> None:
@@ -37,20 +46,28 @@ def merge_small_files(store: Store, table: Table, rows_per_file: int = ROWS_PER_
     """Merge each month's small files into full ones in time order, if that leaves fewer.
 
     Folders whose files are half full on average stay as they are, so a merge rewrites about what
-    was loaded since the last one. Returns the months that were merged.
+    was loaded since the last one. No task gets much more than one full file, however long a month
+    is. Returns the months that were merged.
     """
     if table.key or not table.month_of:
         raise ValueError(f"{table.name} is not appended to by month")
+
+    def full_files(folders: list[Row]) -> Fraction:
+        rows, size = sum(each.rows for each in folders), sum(each.bytes for each in folders)
+        by_size = min(Fraction(size, BYTES_PER_FILE), Fraction(rows, 2 * SHORT_MONTH_ROWS))
+        return max(Fraction(rows, rows_per_file), by_size)
+
     small = defaultdict(list)
-    for folder in layout(store, table).where(f"rows / files < {rows_per_file} / 2").collect():
-        small[folder[MONTH]].append(folder)
+    for folder in _with_short_files(store, table, rows_per_file):
+        if 2 * full_files([folder]) < folder.files:
+            small[folder[MONTH]].append(folder)
     writes, of_short_months, merged = [], set(), set()
     for month, folders in small.items():
-        wanted = max(sum(each.rows for each in folders) // rows_per_file, 1)
+        wanted = math.ceil(full_files(folders))
         if sum(each.files for each in folders) <= wanted:
             continue
         merged.add(month)
-        names = {f"write={each.write}/{MONTH}={month}" for each in folders}
+        names = set(map(_folder_name, folders))
         if wanted == 1:
             of_short_months |= names
         else:
@@ -62,6 +79,27 @@ def merge_small_files(store: Store, table: Table, rows_per_file: int = ROWS_PER_
     return merged
 
 
+def _with_short_files(store: Store, table: Table, rows_per_file: int) -> list[Row]:
+    """The ``layout`` and ``bytes`` of folders with few rows a file, where a month has several such.
+
+    The rows are measured and not the files, whose size a merge would change.
+    """
+    short, files = layout(store, table).where(f"rows / files < {rows_per_file} / 2"), Counter()
+    for folder in (folders := short.collect()):
+        files[folder[MONTH]] += folder.files
+    named = {_folder_name(each): each for each in folders if files[each[MONTH]] > 1}
+    if not named:
+        return []
+    rows = store.scan(table, list(named))
+    size = size_in_bytes(rows.select(table.columns)).alias("bytes")
+    sizes = rows.groupBy(MONTH, "write").agg(size).collect()
+    return [Row(**named[_folder_name(each)].asDict(), bytes=each.bytes) for each in sizes]
+
+
+def _folder_name(folder: Row) -> str:
+    return f"write={folder.write}/{MONTH}={folder[MONTH] or NO_MONTH}"
+
+
 def _crowded(store: Store, table: Table, max_recent_writes: int) -> set[str]:
     """The recent folders of crowded partitions, and the older ones to merge with them."""
     attached, settled, recent = store.folders(table)

@@ -24,11 +24,16 @@ def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     return observed(rows, fits_broadcast(rows))
 
 
-def fits_broadcast(rows: DataFrame) -> Column:
-    """An aggregate that tells whether a table of flat columns is small enough to broadcast."""
+def size_in_bytes(rows: DataFrame) -> Column:
+    """An aggregate of about how much memory a table of flat columns takes."""
     fixed = str(8 * (len(rows.columns) + 1))
     texts = (f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string")
-    return F.expr(f"nvl(sum({' + '.join([fixed, *texts])}), 0) <= {BROADCAST_LIMIT_BYTES}")
+    return F.expr(f"nvl(sum({' + '.join([fixed, *texts])}), 0)")
+
+
+def fits_broadcast(rows: DataFrame) -> Column:
+    """An aggregate that tells whether a table of flat columns is small enough to broadcast."""
+    return size_in_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

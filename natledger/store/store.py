@@ -285,7 +285,8 @@ class Store:
             rows = rows.unionByName(deleted, allowMissingColumns=True)
         rows = _with_month(rows, table)
         if table.month_of and (write.files_per_month or not table.in_arrival_order):
-            rows = _in_time_order(rows, table, write.files_per_month)
+            months = sorted(set(map(partition_of, _replaced(write, self._entry(table)))))
+            rows = _in_time_order(rows, table, write.files_per_month, months)
         elif table.partition_by and not table.in_arrival_order:
             # Otherwise every task would leave a small file in every partition.
             rows = rows.hint("rebalance", table.partition_by)
@@ -365,12 +366,16 @@ def _with_month(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(MONTH, month_label(table.month_of)) if table.month_of else rows
 
 
-def _in_time_order(rows: DataFrame, table: Table, files: int | None) -> DataFrame:
+def _in_time_order(
+    rows: DataFrame, table: Table, files: int | None, months: list[str]
+) -> DataFrame:
     """Few files for each month, sorted so that a read can skip most of their pages."""
     if files is None:
         rows = rows.hint("rebalance", MONTH)
     elif files == 1:
-        rows = rows.repartition(MONTH)
+        # Hashing would send several months to the same task.
+        place = F.find_in_set(MONTH, F.lit(",".join(months)))
+        rows = rows.repartitionById(len(months) + 1, F.coalesce(place, F.lit(0)))
     else:
         # The first column splits a crowded second, such as that of clocks which were reset.
         rows = rows.repartitionByRange(files, table.month_of, table.columns[0])

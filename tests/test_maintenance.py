@@ -162,6 +162,33 @@ def test_a_long_month_is_merged_into_full_files_that_later_merges_leave_alone(sp
     assert values(store.read(CONNECTIONS), "id") == list(range(1, 321))
 
 
+def test_a_merge_overfills_no_file(spark, store):
+    import_connections(store, connections(spark, *[{}] * 190).repartition(8))
+    merge_small_files(store, CONNECTIONS, rows_per_file=100)
+    assert values(layout(store, CONNECTIONS), "files", "rows") == [(2, 190)]
+    assert not merge_small_files(store, CONNECTIONS, rows_per_file=100)
+
+
+def test_wide_rows_fill_a_file_sooner_except_in_a_short_month(spark, store, monkeypatch):
+    monkeypatch.setattr("natledger.jobs.compaction.BYTES_PER_FILE", 50_000)
+    monkeypatch.setattr("natledger.jobs.compaction.SHORT_MONTH_ROWS", 10)
+    january = {"event_time": datetime(2024, 1, 1), "raw_line": "x" * 20_000}
+    rows = connections(spark, *[{"raw_line": "x" * 1_000}] * 100, *[january] * 9)
+    import_connections(store, rows.repartition(8))
+    merge_small_files(store, CONNECTIONS)
+    assert values(layout(store, CONNECTIONS), "files", "rows") == [(1, 9), (3, 100)]
+    assert not merge_small_files(store, CONNECTIONS)
+
+
+def test_every_short_month_is_merged_by_a_task_of_its_own(spark, store):
+    months = [{"event_time": datetime(2023, month, 1)} for month in range(1, 11)]
+    for first_id in (1, 11):
+        import_connections(store, connections(spark, *months, first_id=first_id))
+    merge_small_files(store, CONNECTIONS)
+    tasks = [file.rpartition("/part-")[2][:5] for file in store.read(CONNECTIONS).inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 10
+
+
 def test_retention_summarises_only_the_days_that_changed(spark, store):
     for days in (0, 1):
         import_connections(store, connections(spark, {"event_time": at(86400 * days)}))
