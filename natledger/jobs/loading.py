@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from natledger.operators.files import (
     unread_lines,
 )
 from natledger.operators.hotspots import logged_hosts, reject_unknown_hosts, with_hotspot_id
-from natledger.operators.joins import fits_broadcast, touched_by
+from natledger.operators.joins import fits_broadcast, screened_by, touched_by
 from natledger.operators.ordering import label_rows, number_rows
 from natledger.operators.parsing import (
     PREVIEW_LINES,
@@ -58,7 +59,7 @@ from natledger.sources.log_files import (
     number_lines,
     workload,
 )
-from natledger.store import Store, Write, append, replace, upsert
+from natledger.store import Store, Table, Write, append, replace, upsert
 from natledger.store.tables import (
     ALIASES,
     CONNECTION_CACHE,
@@ -321,14 +322,19 @@ def _tally_writes(
     if not {"users", "devices"} & set(outputs):
         return []
     tally, is_small, buckets = observed(tally, fits_broadcast(tally), F.collect_set(USERS.bucket))
+
+    def touched(table: Table, keys: Sequence[str]) -> DataFrame:
+        if not is_small:
+            return touched_by(store.read_buckets(table, buckets), tally, keys)
+        screen = partial(screened_by, batch=tally, key=table.bucket_by)
+        return store.read_buckets(table, buckets, screen)
+
     writes = []
     if "users" in outputs:
-        touched = touched_by(store.read_buckets(USERS, buckets), tally, USER_KEY, is_small)
-        users, last_id = updated_users(touched, tally, store.last_id(USERS), now)
+        users, last_id = updated_users(touched(USERS, USER_KEY), tally, store.last_id(USERS), now)
         writes.append(upsert(USERS, users, last_id=last_id))
     if "devices" in outputs:
-        touched = touched_by(store.read_buckets(DEVICES, buckets), tally, DEVICES.key, is_small)
-        writes.append(upsert(DEVICES, updated_devices(touched, tally)))
+        writes.append(upsert(DEVICES, updated_devices(touched(DEVICES, DEVICES.key), tally)))
     return writes
 
 

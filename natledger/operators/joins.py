@@ -84,6 +84,15 @@ def touched_by(
     return join_null_safe(stored, _hinted(wanted, is_small or _is_small(wanted)), keys, "left_semi")
 
 
+def screened_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in a small batch, and the rare ones that hash alike.
+
+    Only the hashes are broadcast. The key must have the same type on both sides.
+    """
+    hashes = F.broadcast(batch.select(F.hash(key).alias("wanted_hash")))
+    return stored.join(hashes, F.hash(key) == F.col("wanted_hash"), "left_semi")
+
+
 def _is_small(rows: DataFrame) -> bool:
     return rows.select(fits_broadcast(rows)).first()[0]
 

@@ -7,6 +7,9 @@ head with the progress in that file. Whenever files have changed, their heads ar
 records that no longer have an unchanged file, and the progress follows the content.
 
 Files of different logs are never taken for each other, however alike they are.
+
+Spark takes a listing to be about as small as the few roots it grew from, and would broadcast any
+number of files with their heads. So the joins over all files of a pass are told to shuffle.
 """
 
 from __future__ import annotations
@@ -96,7 +99,7 @@ def resume_files(changes: DataFrame, displaced: DataFrame | None) -> DataFrame:
     else:
         records = changes.where(F.isnotnull("known")).select(record.alias("record"))
         records = records.union(displaced.select(F.struct("*", F.lit(True).alias("is_displaced"))))
-        files = files.join(_assign(_candidates(files, records)), "file_path", "left")
+        files = files.join(_assign(_candidates(files, records)).hint("merge"), "file_path", "left")
     same_size = F.expr("size_bytes = record.size_bytes AND record.error IS NULL")
     is_done = F.when(is_packed("file_path"), is_packed("record.file_path") & same_size).otherwise(
         F.expr("size_bytes = nvl(record.bytes_done, 0)")
@@ -177,13 +180,13 @@ def _candidates(files: DataFrame, records: DataFrame) -> DataFrame:
     )
     is_long_enough = is_packed("file_path") | F.expr("size_bytes >= nvl(record.bytes_done, 0)")
     same_content = (
-        files.join(by_head.select("log", "head_bytes").distinct(), "log")
+        files.join(by_head.select("log", "head_bytes").distinct().hint("merge"), "log")
         .withColumn("head_hash", F.xxhash64(F.substring("head", 1, F.col("head_bytes"))))
-        .join(by_head, fingerprint)
+        .join(by_head.hint("merge"), fingerprint)
         .where(is_long_enough & (_age("file_path") >= _age("record.file_path")))
         .where("NOT record.is_displaced OR file_path != log")
     )
-    same_path = files.join(records, F.expr("file_path = record.file_path")).where(
+    same_path = files.join(records.hint("merge"), F.expr("file_path = record.file_path")).where(
         "NOT record.is_displaced"
         " AND (head IS NULL OR record.head_hash IS NULL AND size_bytes >= record.size_bytes)"
     )

@@ -41,7 +41,7 @@ def updated_users(
     ``touched`` holds at least the stored rows of the tally's users. New users get ids above
     ``last_id``; the second result is a number that none of those exceeds.
     """
-    stored = touched.select(*USER_KEY, F.struct("*").alias("old"))
+    stored = touched.select(*USER_KEY, F.struct("*").alias("old")).hint("shuffle_hash")
     pairs, last_id = label_rows(tally.join(stored, USER_KEY, "left"), after=last_id)
     updated = pairs.select(
         F.coalesce("old.id", "row_no").alias("id"),

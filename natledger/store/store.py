@@ -30,6 +30,8 @@ from natledger.session import Result, side_by_side
 from natledger.sources.filesystem import Folder, escape_glob
 from natledger.store.tables import BUCKET, MONTH, Table
 
+Screen = Callable[[DataFrame], DataFrame]
+
 ATTEMPTS = 3
 # Upserts are small, so they stay in one folder until compaction sorts them into their buckets.
 ANY_BUCKET = "any"
@@ -124,10 +126,18 @@ class Store:
         """A table's rows, with ``event_month`` if it is kept by month. A missing table is empty."""
         return self._read(table, lambda folder: True)
 
-    def read_buckets(self, table: Table, buckets: Collection[str]) -> DataFrame:
-        """At least the rows of some buckets. The files of the other buckets aren't opened."""
+    def read_buckets(
+        self, table: Table, buckets: Collection[str], screen: Screen | None = None
+    ) -> DataFrame:
+        """At least the rows of some buckets. The files of the other buckets aren't opened.
+
+        A ``screen`` picks rows by their ``bucket_by`` column alone. Only the versions of those
+        rows are then merged, however many others recent commits have upserted.
+        """
         wanted, attached = {*buckets, ANY_BUCKET}, self._entry(table).attached
-        return self._read(table, lambda each: each in attached or partition_of(each) in wanted)
+        return self._read(
+            table, lambda each: each in attached or partition_of(each) in wanted, screen
+        )
 
     def folders(self, table: Table) -> tuple[list[str], list[str], list[str]]:
         """A table's attached paths, its settled folders, and the recent ones on top of those."""
@@ -316,7 +326,9 @@ class Store:
         partitions = self._folder.subfolders(f"tables/{table.name}/{name}")
         return [f"{name}/{partition}" for partition in partitions]
 
-    def _read(self, table: Table, wanted: Callable[[str], bool]) -> DataFrame:
+    def _read(
+        self, table: Table, wanted: Callable[[str], bool], screen: Screen | None = None
+    ) -> DataFrame:
         entry = self._entry(table)
         attached, settled, recent = (
             list(filter(wanted, each)) for each in (entry.attached, entry.settled, entry.recent)
@@ -327,9 +339,13 @@ class Store:
             paths = [escape_glob(path) for path in attached]
             given = self.spark.read.load(paths, table.format, table.schema)
             rows = rows.unionByName(_with_month(given, table))
+        rows = screen(rows) if screen else rows
         if not (table.key and recent):
             return rows
         changes = self.scan(table, recent)
+        if screen:
+            # Few rows are left to shuffle, while a broadcast would be collected for every batch.
+            rows, changes = rows.hint("merge"), screen(changes)
         unchanged = _without_keys_of(rows, changes, table)
         if len({folder.partition("/")[0] for folder in recent}) > 1:
             changes = _latest_per_key(changes, table)
