@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natledger.functions.measures import total
@@ -49,7 +50,14 @@ from natledger.operators.users import (
     updated_devices,
     updated_users,
 )
-from natledger.session import checkpoint, observed, side_by_side, staging_area
+from natledger.session import (
+    Materializer,
+    checkpoint,
+    in_relay,
+    observed,
+    side_by_side,
+    staging_area,
+)
 from natledger.sources.log_files import (
     LogFiles,
     LogSource,
@@ -133,12 +141,13 @@ def load_table(
 
 
 def pending_batches(
-    store: Store, source: LogSource, config: LoaderConfig
+    store: Store, source: LogSource, config: LoaderConfig, materialize: Materializer = checkpoint
 ) -> Iterator[tuple[DataFrame, Workload, bool]]:
     """The files that have changed, as ``resume_files`` gives them, in batches for one commit each.
 
     With each comes its workload, and whether any file of the pass has moved. Records pass between
-    the files of a log, so those are never parted.
+    the files of a log, so those are never parted. Where there are several batches, ``materialize``
+    stores the files, each with the number of its ``batch``.
     """
     drains = not config.hold_back_unfinished
     compared = rotation.compare_with_manifest(source.listing(), store.read(MANIFEST), drains)
@@ -158,10 +167,7 @@ def pending_batches(
     batches = math.ceil(count / config.files_per_batch)
     work, batch = Workload(math.ceil(unread / batches), size // batches), F.lit(0)
     if batches > 1:
-        placed = number_rows(files.orderBy("log", "file_path"), "place", after=-1)
-        first_of_log = F.min("place").over(Window.partitionBy("log"))
-        files = checkpoint(placed.withColumn("place", first_of_log))
-        batch = F.expr(f"place div {config.files_per_batch}")
+        files, batch = materialize(_with_batch(files, config.files_per_batch)), F.col("batch")
     for number in range(batches):
         yield files.where(batch == number), work, have_moved
 
@@ -221,20 +227,37 @@ def import_connections(store: Store, connections: DataFrame) -> None:
     store.commit(append(CONNECTIONS, rows))
 
 
+def _with_batch(files: DataFrame, files_per_batch: int) -> DataFrame:
+    """Add the ``batch`` that the first file of each log falls in, and gather each batch's files."""
+    placed = number_rows(files.select("log").orderBy("log"), "place", after=-1)
+    logs = placed.groupBy("log").agg(F.expr(f"min(place) div {files_per_batch} AS batch"))
+    return files.join(logs.hint("merge"), "log").hint("rebalance", "batch")
+
+
 def _load_pending(store: Store, source: LogSource, config: LoaderConfig, now: datetime) -> None:
-    for files, work, have_moved in pending_batches(store, source, config):
+    """Reading a batch needs nothing of the store, so it goes on while the one before is written."""
+
+    @contextmanager
+    def read(files: DataFrame, work: Workload, have_moved: bool) -> Iterator[tuple]:
         with staging_area(store.spark) as stage:
             scanned = source.scan(files.where("has_unread").drop("known", "record"), work)
-            lines = number_lines(judge_lines(scanned, config.line_format), stage)
-            if config.hold_back_unfinished:
-                lines = lines._replace(rows=lines.rows.where("has_newline"))
-            files = rotation.with_errors(files, lines.unreadable)
-            failures = failure_events(rotation.new_failures(files), now)
-            writes, audit = _line_writes(store, lines, config, now, failures)
-            writes += _manifest_writes(files, audit, config, have_moved)
-            store.commit(*writes, relies_on=(HOTSPOTS, MANIFEST, USERS, DEVICES))
+            yield files, number_lines(judge_lines(scanned, config.line_format), stage), have_moved
+
+    def commit(batch: tuple[DataFrame, NumberedLines, bool]) -> None:
+        files, lines, have_moved = batch
+        if config.hold_back_unfinished:
+            lines = lines._replace(rows=lines.rows.where("has_newline"))
+        files = rotation.with_errors(files, lines.unreadable)
+        failures = failure_events(rotation.new_failures(files), now)
+        writes, audit = _line_writes(store, lines, config, now, failures)
+        writes += _manifest_writes(files, audit, config, have_moved)
+        store.commit(*writes, relies_on=(HOTSPOTS, MANIFEST, USERS, DEVICES))
         compact(store)
 
+    with staging_area(store.spark) as stage:
+        batches = pending_batches(store, source, config, partial(stage, partition_by="batch"))
+        in_relay(store.spark, (read(*batch) for batch in batches), commit)
+
 
 def _manifest_writes(
     files: DataFrame, audit: DataFrame, config: LoaderConfig, have_moved: bool

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -75,6 +76,30 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     return [step.result() for step in running]
 
 
+def in_relay(
+    spark: SparkSession,
+    contexts: Iterable[AbstractContextManager[Result]],
+    use: Callable[[Result], None],
+) -> None:
+    """Use what each context gives, in order, and enter the next context meanwhile.
+
+    At most two are open at a time. A failure to enter one doesn't cut short the use before it.
+    """
+
+    def use_and_leave(entered: ExitStack, value: Result) -> None:
+        with entered:
+            use(value)
+
+    with ExitStack() as unfinished:
+        waiting = []
+        for context in contexts:
+            entered = unfinished.enter_context(ExitStack())
+            *_, value = side_by_side(spark, *waiting, partial(entered.enter_context, context))
+            waiting = [partial(use_and_leave, entered, value)]
+        for last in waiting:
+            last()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -114,13 +139,14 @@ def observed(rows: DataFrame, *measures: Column, materialize: Materializer = che
 def staging_area(spark: SparkSession) -> Iterator[Materializer]:
     """Like ``checkpoint``, but as Parquet and only for the duration of the block.
 
-    For wide rows that many steps read, each of which needs just a few columns.
+    For wide rows that many steps read, each of which needs just a few columns. Steps that each
+    need just one value of a column can have the rows stored with ``partition_by``.
     """
     with Folder(spark, shared_folder(spark)).scratch() as folder:
 
-        def stage(rows: DataFrame) -> DataFrame:
+        def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=partition_by)
             return spark.read.schema(rows.schema.toNullable().toDDL()).parquet(escape_glob(path))
 
         yield stage

@@ -1,14 +1,19 @@
 """What a batch costs when many come before and after it. All lines are made up for the tests."""
 
 import re
+from threading import Event
+
+import pytest
+from pyspark.sql import functions as F
 
 from natledger.jobs import loading
 from natledger.jobs.config import BATCH_LOAD
 from natledger.operators import rotation
 from natledger.operators.users import tally_users
+from natledger.sources.filesystem import Folder
 from natledger.sources.log_files import LogFiles
 from natledger.store import upsert
-from natledger.store.tables import DEVICES
+from natledger.store.tables import CONNECTIONS, DEVICES
 from tests.samples import NOW, connections, line, mac, values, write_file
 
 ONE_BY_ONE = BATCH_LOAD.but(files_per_batch=1, outputs=())
@@ -48,3 +53,29 @@ def test_files_find_their_records_without_a_broadcast(spark, store, tmp_path, mo
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert values(files, "lines_done") == [1]
+
+
+def test_a_batch_has_its_own_list_and_is_read_beside_the_last(spark, store, tmp_path, monkeypatch):
+    lists, second_is_begun, commit = [], Event(), store.commit
+
+    class FailingSecond(LogFiles):
+        def scan(self, files, work):
+            lists.extend(values(files.select(F.input_file_name().alias("list")), "list"))
+            if len(lists) == 2:
+                second_is_begun.set()
+                raise OSError("the disk is gone")
+            return super().scan(files, work)
+
+    def late_commit(*writes, **options):
+        assert second_is_begun.wait(60)
+        commit(*writes, **options)
+
+    for size in (1, 2, 3):
+        write_file(tmp_path / f"logs/{size}.log", line(size=size))
+    monkeypatch.setattr(store, "commit", late_commit)
+
+    with pytest.raises(OSError, match="the disk is gone"):
+        loading.load_source(store, FailingSecond(spark, [tmp_path / "logs"]), ONE_BY_ONE, NOW)
+
+    assert len(set(lists)) == 2 and not any(Folder(spark, each).exists() for each in lists)
+    assert values(store.read(CONNECTIONS), "packet_size") == [1]
