@@ -148,11 +148,11 @@ def read_blocks(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, block in enumerate(batch.to_pylist()):
-                for lines in _lines_or_error(block, max_lines):
-                    for name in carried:
-                        lines = lines.append_column(name, pa.repeat(batch[name][index], len(lines)))
-                    yield lines
+            for runs in _gathered_runs(batch.to_pylist(), max_lines):
+                indexes, lines = zip(*runs)
+                own = batch.select(carried).take(np.repeat(indexes, [len(each) for each in lines]))
+                columns = map(pa.concat_arrays, zip(*(each.columns for each in lines)))
+                yield pa.record_batch([*columns, *own.columns], names=[*_LINES.names, *carried])
 
     schema = from_arrow_schema(_LINES)
     for name in carried:
@@ -208,6 +208,21 @@ def _entry(path: str, patterns: list[str], info: FileInfo) -> dict:
     return dict(zip(_ENTRIES.names, (path, patterns, is_dir, info.size or 0, 1000 * milliseconds)))
 
 
+def _gathered_runs(
+    blocks: list[dict], max_lines: float
+) -> Iterator[list[tuple[int, pa.RecordBatch]]]:
+    """Runs of lines with the index of their block. Short ones go to Spark together."""
+    runs, size = [], 0
+    for index, block in enumerate(blocks):
+        for lines in _lines_or_error(block, max_lines):
+            runs.append((index, lines))
+            if (size := size + lines.get_total_buffer_size()) >= READ_BYTES:
+                yield runs
+                runs, size = [], 0
+    if runs:
+        yield runs
+
+
 def _lines_or_error(block: dict, max_lines: float) -> Iterator[pa.RecordBatch]:
     codec, count = _codec_of(block["path"]), 0
     try:

@@ -2,6 +2,7 @@
 
 import re
 from threading import Event
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from natledger.jobs import loading
 from natledger.jobs.config import BATCH_LOAD
 from natledger.operators import rotation
 from natledger.operators.users import tally_users
+from natledger.sources.file_access import read_blocks
 from natledger.sources.filesystem import Folder
 from natledger.sources.log_files import LogFiles
 from natledger.store import upsert
@@ -79,3 +81,18 @@ def test_a_batch_has_its_own_list_and_is_read_beside_the_last(spark, store, tmp_
 
     assert len(set(lists)) == 2 and not any(Folder(spark, each).exists() for each in lists)
     assert values(store.read(CONNECTIONS), "packet_size") == [1]
+
+
+def test_short_files_reach_spark_together_and_keep_their_own_lines(spark, tmp_path):
+    for name, text in {"a": "1\n2\n", "b": "", "d": "3"}.items():
+        write_file(tmp_path / name, text)
+    rows = [(name, f"file:{tmp_path}/{name}", 0, 4) for name in "abcd"]
+    blocks = spark.createDataFrame(rows, ["name", "path", "block_start", "block_end"])
+    given = blocks.toArrow().combine_chunks().to_batches()
+    one_task = SimpleNamespace(schema=blocks.schema, mapInArrow=lambda read, _: read(given))
+
+    [lines] = read_blocks(one_task, ["name"])
+
+    found = [(row["name"], row["line_in_block"], row["data"]) for row in lines.to_pylist()]
+    assert found == [("a", 1, b"1"), ("a", 2, b"2"), ("c", None, b""), ("d", 1, b"3")]
+    assert lines["error"].is_valid().to_pylist() == [False, False, True, False]
