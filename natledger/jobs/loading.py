@@ -330,9 +330,9 @@ def _connection_writes(
 
 def _cache_write(store: Store, entries: DataFrame, now: datetime) -> Write:
     """Add entries and drop the expired ones, so the cache never outgrows an hour of loads."""
-    stored = store.read(CONNECTION_CACHE)
-    if stored.where(F.col("expires_at") <= moment(now)).isEmpty():
+    if not store.holds_any(CONNECTION_CACHE, F.col("expires_at") <= moment(now)):
         return upsert(CONNECTION_CACHE, entries)
+    stored = store.read(CONNECTION_CACHE)
     merged = unexpired(stored, now).unionByName(entries).groupBy("cache_key")
     latest = F.max_by(F.struct(*CONNECTION_CACHE.columns), F.struct("expires_at", "connection_id"))
     return replace(CONNECTION_CACHE, merged.agg(latest.alias("entry")).select("entry.*"))

@@ -21,7 +21,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natledger.functions.times import month_label
@@ -139,6 +139,16 @@ class Store:
             table, lambda each: each in attached or partition_of(each) in wanted, screen
         )
 
+    def holds_any(self, table: Table, condition: Column) -> bool:
+        """Whether a row meets a condition.
+
+        Versions are merged only if one of them does, which the files' statistics often rule out.
+        """
+        attached, settled, recent = self.folders(table)
+        if not attached and self.scan(table, settled + recent).where(condition).isEmpty():
+            return False
+        return not self.read(table).where(condition).isEmpty()
+
     def folders(self, table: Table) -> tuple[list[str], list[str], list[str]]:
         """A table's attached paths, its settled folders, and the recent ones on top of those."""
         entry = self._entry(table)

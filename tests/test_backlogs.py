@@ -1,6 +1,7 @@
 """What a batch costs when many come before and after it. All lines are made up for the tests."""
 
 import re
+from datetime import timedelta
 from threading import Event
 from types import SimpleNamespace
 
@@ -15,8 +16,8 @@ from natledger.sources.file_access import read_blocks
 from natledger.sources.filesystem import Folder
 from natledger.sources.log_files import LogFiles
 from natledger.store import upsert
-from natledger.store.tables import CONNECTIONS, DEVICES
-from tests.samples import NOW, connections, line, mac, values, write_file
+from natledger.store.tables import CONNECTION_CACHE, CONNECTIONS, DEVICES
+from tests.samples import NOW, connections, frame, line, mac, values, write_file
 
 ONE_BY_ONE = BATCH_LOAD.but(files_per_batch=1, outputs=())
 
@@ -96,3 +97,20 @@ def test_short_files_reach_spark_together_and_keep_their_own_lines(spark, tmp_pa
     found = [(row["name"], row["line_in_block"], row["data"]) for row in lines.to_pylist()]
     assert found == [("a", 1, b"1"), ("a", 2, b"2"), ("c", None, b""), ("d", 1, b"3")]
     assert lines["error"].is_valid().to_pylist() == [False, False, True, False]
+
+
+def test_the_cache_is_not_merged_before_an_entry_has_expired(spark, store, monkeypatch):
+    def entry(key, minutes):
+        row = {"cache_key": key, "expires_at": NOW + timedelta(minutes=minutes)}
+        return frame(spark, CONNECTION_CACHE, [row])
+
+    def write_after(minutes):
+        return loading._cache_write(store, entry("new", 90), NOW + timedelta(minutes=minutes))
+
+    for key, minutes in (("a", 10), ("a", 30), ("b", 60)):
+        store.commit(upsert(CONNECTION_CACHE, entry(key, minutes)))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "read", lambda table: pytest.fail(f"{table.name} was merged"))
+        assert not write_after(0).replaces
+    assert not write_after(20).replaces
+    assert values(write_after(30).rows, "cache_key") == ["b", "new"]
