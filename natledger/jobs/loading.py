@@ -82,6 +82,9 @@ from natledger.store.tables import (
     USERS,
 )
 
+# The stored rows of more users than this aren't broadcast, which a backlog would do for each batch.
+MAX_BROADCAST_USERS = 10_000
+
 
 def load_files(
     store: Store, paths: Sequence[str], config: LoaderConfig, now: datetime, dry_run: bool = False
@@ -344,7 +347,8 @@ def _tally_writes(
     """Add a tally to the users, the devices or both. Only the buckets of its MACs are read."""
     if not {"users", "devices"} & set(outputs):
         return []
-    tally, is_small, buckets = observed(tally, fits_broadcast(tally), F.collect_set(USERS.bucket))
+    measures = F.count("*"), fits_broadcast(tally), F.collect_set(USERS.bucket)
+    tally, count, is_small, buckets = observed(tally, *measures)
 
     def touched(table: Table, keys: Sequence[str]) -> DataFrame:
         if not is_small:
@@ -354,7 +358,9 @@ def _tally_writes(
 
     writes = []
     if "users" in outputs:
-        users, last_id = updated_users(touched(USERS, USER_KEY), tally, store.last_id(USERS), now)
+        stored = touched(USERS, USER_KEY)
+        stored = stored.hint("merge") if count > MAX_BROADCAST_USERS else stored
+        users, last_id = updated_users(stored, tally, store.last_id(USERS), now)
         writes.append(upsert(USERS, users, last_id=last_id))
     if "devices" in outputs:
         writes.append(upsert(DEVICES, updated_devices(touched(DEVICES, DEVICES.key), tally)))
