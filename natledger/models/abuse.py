@@ -66,7 +66,8 @@ def train(devices: DataFrame, seed: int = 0) -> PipelineModel | None:
         return None
     forest = RandomForestClassifier(labelCol="abusive", weightCol="count", numTrees=40, seed=seed)
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[features, forest]).fit(in_fixed_order(training))
+    # A copy has no training summary. That holds the session, which can't always be sent to tasks.
+    return Pipeline(stages=[features, forest]).fit(in_fixed_order(training)).copy()
 
 
 def score(devices: DataFrame, model: PipelineModel | None) -> DataFrame:

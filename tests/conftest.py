@@ -27,6 +27,8 @@ def spark() -> SparkSession:
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
         "spark.ui.showConsoleProgress": "false",
+        # Tests look up the stages of their jobs. Past so many, skipped ones are forgotten first.
+        "spark.ui.retainedStages": "20000",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
