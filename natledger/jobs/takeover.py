@@ -45,9 +45,14 @@ class _Parsed(NamedTuple):
     complaint: str | None
 
 
-def import_dump(store: Store, path: str, now: datetime, salvage: bool = False) -> DataFrame:
+def import_dump(
+    store: Store, path: str, now: datetime, salvage: bool = False, in_pieces: bool = False
+) -> DataFrame:
     """Fill a store's empty hotspots, users and connections from a dump, with their ids, at once.
 
+    The dump is one file. With ``in_pieces`` it is a folder of plain files that were cut between
+    lines, as by ``split -C``, and that make up the dump in the order of their names.
+
     A damaged dump raises ``DamagedDumpError`` and changes nothing. With ``salvage``, the readable
     rows are stored anyway, the others go to ``dump_rejects``, and each flaw is logged as an ERROR.
 
@@ -57,7 +62,7 @@ def import_dump(store: Store, path: str, now: datetime, salvage: bool = False) -
     if filled := [table.name for table, _ in IMPORTED.values() if not store.read(table).isEmpty()]:
         raise FileExistsError(f"{store.root} has {' and '.join(filled)} already")
     with staging_area(store.spark) as stage:
-        dump = SqlDump(store.spark, path, stage)
+        dump = SqlDump(store.spark, path, stage, in_pieces)
         found = {block.table for block in dump.blocks}
         steps = (partial(_parse, dump, name, stage) for name in IMPORTED if name in found)
         parsed = side_by_side(store.spark, *steps)

@@ -53,6 +53,17 @@ class Folder:
         finally:
             stream.close()
 
+    def read_edges(self, name: str, count: int) -> tuple[bytes, bytes]:
+        """The first and the last ``count`` bytes of a file."""
+        size = self._fs.getFileStatus(self._child(name)).getLen()
+        stream = self._fs.open(self._child(name))
+        try:
+            head = bytes(stream.readNBytes(count))
+            stream.seek(max(size - count, 0))
+            return head, bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole or not at all. False if the name is taken."""
         draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 from natledger.functions.times import utc_wall_clock
 from natledger.session import Materializer
 from natledger.sources.filesystem import escape_glob
-from natledger.sources.text import read_numbered
+from natledger.sources.text import read_numbered, read_pieces
 
 MAX_BLOCKS = 10_000
 END_OF_BLOCK, NULL = "\\.", "\\N"
@@ -40,8 +40,8 @@ class Block:
     first_line: int
     last_line: int
     is_closed: bool
-    # The first and the last piece of the file that hold them, by their offsets.
-    splits: tuple[int, int]
+    # The first and the last split that hold them, each by its file and its offset there.
+    splits: tuple[tuple[str, int], tuple[str, int]]
 
     @property
     def row_count(self) -> int:
@@ -49,14 +49,23 @@ class Block:
 
 
 class SqlDump:
-    """One dump file, plain or compressed. Its lines are read once, and kept by ``stage``."""
-
-    def __init__(self, spark: SparkSession, path: str, stage: Materializer) -> None:
-        if len(spark.read.text(escape_glob(str(path))).inputFiles()) != 1:
+    """One dump: a file, plain or compressed, or a folder that holds it ``in_pieces``.
+
+    Its lines are read once, and kept by ``stage``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, stage: Materializer, in_pieces: bool = False
+    ) -> None:
+        files = len(spark.read.text(escape_glob(str(path))).inputFiles())
+        if files == 1:
+            lines = read_numbered(spark, [path], materialize=stage)
+        elif files and in_pieces:
+            lines = read_pieces(spark, path, stage)
+        else:
             raise ValueError(f"{path} must be one file that isn't empty or hidden")
-        lines = read_numbered(spark, [path], materialize=stage)
-        self._lines = lines.selectExpr("split", "line_no AS dump_line", "value")
-        end_of_file = lines.agg(F.count("*") + 1, F.max("split")).first()
+        self._lines = lines.selectExpr("(uri, split) AS origin", "line_no AS dump_line", "value")
+        end_of_file = self._lines.agg(F.count("*") + 1, F.max("origin")).first()
         self.blocks = self._find_blocks(tuple(end_of_file))
 
     def rows(
@@ -88,7 +97,7 @@ class SqlDump:
         for name in required:
             problem = problem.when(F.isnull(name), f"missing_{name}")
         return (
-            self._lines.where(F.col("split").between(*block.splits))
+            self._lines.where(_in_splits(*block.splits))
             .where(F.col("dump_line").between(block.first_line, block.last_line))
             .withColumn("parts", F.split("value", "\t"))
             .select("dump_line", "value", "parts", *typed)
@@ -97,9 +106,9 @@ class SqlDump:
             .drop("value", "parts")
         )
 
-    def _find_blocks(self, end_of_file: tuple[int, int]) -> list[Block]:
+    def _find_blocks(self, end_of_file: tuple[int, tuple[str, int]]) -> list[Block]:
         """No row looks like a block's end, so the first opening after each end is a true one."""
-        closing = self._lines.where(F.col("value") == END_OF_BLOCK).select("dump_line", "split")
+        closing = self._lines.where(F.col("value") == END_OF_BLOCK).select("dump_line", "origin")
         ends = [*map(tuple, closing.orderBy("dump_line").take(MAX_BLOCKS)), end_of_file]
         if len(ends) > MAX_BLOCKS:
             raise ValueError(f"the dump has {MAX_BLOCKS} tables or more; dump only those needed")
@@ -108,7 +117,7 @@ class SqlDump:
             self._lines.where(F.col("value").startswith("COPY "))
             .where(F.col("value").rlike(rf"\A{_OPENING}\z"))
             .groupBy(F.size(earlier_ends))
-            .agg(F.min(F.struct("dump_line", "split", "value")))
+            .agg(F.min(F.struct("dump_line", "origin", "value")))
         )
         blocks = []
         for number, (opening, split, text) in sorted(openings.collect()):
@@ -120,6 +129,14 @@ class SqlDump:
         return blocks
 
 
+def _in_splits(first: tuple[str, int], last: tuple[str, int]) -> Column:
+    """Compared field by field, since only such a test lets Parquet skip the other lines."""
+    (first_uri, start), (last_uri, end) = first, last
+    uri, split = F.col("origin.uri"), F.col("origin.split")
+    from_first = (uri > first_uri) | (uri == first_uri) & (split >= start)
+    return from_first & ((uri < last_uri) | (uri == last_uri) & (split <= end))
+
+
 def _identifier(written: str) -> str:
     return written[1:-1].replace('""', '"') if written.startswith('"') else written.lower()
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natledger.operators.joins import lookup_table
 from natledger.session import Materializer, checkpoint
-from natledger.sources.filesystem import escape_glob
+from natledger.sources.filesystem import Folder, escape_glob
 
 
 def read_numbered(
@@ -21,7 +23,8 @@ def read_numbered(
     """Each line's ``path``, ``line_no`` and ``value``, and the offset of the ``split`` it lies in.
 
     Lines end at ``line_end``, by default at any of the usual three. They are stored in the order in
-    which they are read, so only the number of lines in each split has to be shuffled.
+    which they are read, so only the number of lines in each split has to be shuffled. A filter on
+    ``split`` and on ``uri``, which is the path as Spark spells it, skips the other stored lines.
     """
     text = spark.read.text([escape_glob(str(path)) for path in paths], lineSep=line_end)
     origin = "_metadata.file_path AS uri", "_metadata.file_block_start AS split"
@@ -31,4 +34,30 @@ def read_numbered(
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     shifts = splits.select("uri", "split", path.alias("path"), shift.alias("shift"))
     shifted = lines.join(lookup_table(shifts), ["uri", "split"])
-    return shifted.selectExpr("path", "split", "place + shift AS line_no", "value")
+    return shifted.selectExpr("path", "uri", "split", "place + shift AS line_no", "value")
+
+
+def read_pieces(spark: SparkSession, path: str, materialize: Materializer) -> DataFrame:
+    """``read_numbered`` for one plain text that was cut between lines into the files of a folder.
+
+    The line numbers run on from piece to piece, in the order of their names.
+    """
+    folder, uris = Folder(spark, path), spark.read.text(escape_glob(str(path))).inputFiles()
+    names = (unquote(uri.rpartition("/")[2]) for uri in sorted(uris))
+    edges = [(name, *folder.read_edges(name, len(BOM_UTF8))) for name in names]
+    filled = [(name, head, tail) for name, head, tail in edges if head]
+    for name, _, tail in filled[:-1]:
+        if not tail.endswith(b"\n"):
+            raise ValueError(f"{path}/{name} must be plain text that ends with a line feed")
+    lines = read_numbered(spark, [path], materialize=materialize)
+    earlier = F.sum("count").over(Window.orderBy("uri")) - F.col("count")
+    shifts = lines.groupBy("uri").count().select("uri", earlier.alias("earlier"))
+    # Spark drops a byte order mark from every file, but after the first it is part of the text.
+    marked = [name for name, head, _ in filled[1:] if head == BOM_UTF8]
+    lost_mark = (F.col("line_no") == 1) & F.substring_index("path", "/", -1).isin(marked)
+    value = F.when(lost_mark, F.concat(F.lit(BOM_UTF8.decode()), "value")).otherwise(F.col("value"))
+    return (
+        lines.join(lookup_table(shifts), "uri")
+        .withColumns({"line_no": F.col("earlier") + F.col("line_no"), "value": value})
+        .drop("earlier")
+    )

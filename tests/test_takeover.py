@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import datetime
+from itertools import batched
 
 import pytest
 
@@ -95,3 +96,48 @@ def test_a_dump_without_its_tables_is_refused(store, tmp_path):
     write_file(tmp_path / "dump.sql", "INSERT INTO public.hotspots VALUES (1, 'cafe');\n")
     with pytest.raises(DamagedDumpError, match="public.hotspots is missing"):
         import_dump(store, tmp_path / "dump.sql", NOW)
+
+
+def write_pieces(folder, dump: str, lines_each: int) -> None:
+    for number, lines in enumerate(batched(dump.splitlines(keepends=True), lines_each)):
+        write_file(folder / f"piece +{number:03d}", "".join(lines))
+
+
+def test_a_dump_in_pieces_is_read_as_one_file(spark, tmp_path):
+    columns = 'public.connections (raw_line, src_mac, "timestamp", id, src_ip, dst_ip)'
+    # Every row starts with the character that marks the byte order at the start of a file.
+    texts = [f"\ufeff{'x' * number}" for number in range(150)]
+    rows = (f"{text}|{mac(1)}|{TIME}|{n}|10.0.0.1|9.9.9.9" for n, text in enumerate(texts))
+    write_pieces(folder := tmp_path / "nightly [1]", f"\ufeff{block(columns, *rows)}{REGISTRY}", 40)
+    write_file(folder / "piece +001 empty", "")
+    splitting = with_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"})
+    store = Store(splitting, tmp_path / "store")
+    with pytest.raises(ValueError, match="must be one file"):
+        import_dump(store, folder, NOW)
+
+    report = import_dump(store, folder, NOW, in_pieces=True)
+
+    assert values(store.read(CONNECTIONS), "id", "raw_line") == list(enumerate(texts))
+    assert values(report, "table_name", "dump_rows", "stored_rows") == [
+        ("archive.hotspots", 1, 0),
+        ("public.connections", 150, 150),
+        ("public.hotspots", 1, 1),
+        ("public.notes", 2, 0),
+        ("public.users", 1, 1),
+    ]
+
+
+def test_damage_in_a_piece_is_reported_by_its_line_in_the_whole_dump(store, tmp_path):
+    dump = REGISTRY + block(CONNECTION_COLUMNS, connection(1), connection("x"), connection(3))
+    write_pieces(tmp_path / "dump", dump[:-9], 4)
+    with pytest.raises(DamagedDumpError, match=r"cut off; .* 2 unreadable rows.* line 24 \(bad_id"):
+        import_dump(store, tmp_path / "dump", NOW, in_pieces=True)
+
+
+def test_pieces_that_were_cut_within_a_line_are_refused(store, tmp_path):
+    dump = REGISTRY + block(CONNECTION_COLUMNS, connection(1, raw_line="a whole line"))
+    write_file(tmp_path / "dump/aa", dump[:-9])
+    write_file(tmp_path / "dump/ab", dump[-9:])
+    with pytest.raises(ValueError, match="aa must be plain text that ends with a line feed"):
+        import_dump(store, tmp_path / "dump", NOW, salvage=True, in_pieces=True)
+    assert not store.version
