@@ -24,18 +24,20 @@ _LAST_ID = 2**63 - 1
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Materializer]:
+def workspace(spark: SparkSession, dictionaries: bool = True) -> Iterator[Materializer]:
     """Gives a function that writes rows to the shared folder until the block ends.
 
     A written step survives the loss of any executor, so its shuffle files are freed at once, and a
-    job needs the disk of its largest step rather than that of all steps together.
+    job needs the disk of its largest step rather than that of all steps together. Rows that are
+    mostly hashes are written faster without Parquet's ``dictionaries``.
     """
+    options = {} if dictionaries else {"parquet.enable.dictionary": "false"}
     before = spark.conf.get(_FREE_SHUFFLES)
     with Folder(spark, shared_folder(spark)).scratch() as folder:
 
         def stage(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path, compression="zstd")
+            rows.write.options(**options).parquet(path, compression="zstd")
             return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
         spark.conf.set(_FREE_SHUFFLES, "true")

@@ -27,7 +27,7 @@ from natledger.llm.frames import (
     with_facts,
     workspace,
 )
-from natledger.operators.joins import lookup_table
+from natledger.operators.joins import broadcast_if_small, lookup_table
 from natledger.session import Materializer, checkpoint
 
 PLACE = [*KEY, "line_no"]
@@ -39,7 +39,7 @@ BITMAPS = [f"{share}_bits" for share in SHARES]
 SLOT_BITS = 22
 # A token's code is its level, 2 * log2(count), above this many bits of its hash.
 HASH_BITS = 56
-# From this level on (32,768 occurrences), a token's lines may be too many for one task.
+# From this level on (32,768 distinct sets), a token's lines may be too many for one task.
 CROWDED_LEVEL = 30
 # The prefixes must share one more token for every so many tokens that the lines must share.
 TOKENS_PER_WITNESS = 64
@@ -65,12 +65,15 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     An empty table gives an empty one.
     """
     limit, key = exact_threshold(threshold), document_key("text")
-    lines = _lines(docs, key)
-    with workspace(docs.sparkSession) as stage:
-        sets = stage(_first_of_each_set(lines, stage(_rarity(lines)), limit))
+    # The key comes first, or it would be computed from the whole text again for every line.
+    texts = docs.select(*key, "text")
+    with workspace(docs.sparkSession, dictionaries=False) as stage:
+        sets = stage(_described(_first_of_each_set(_lines(texts)), limit))
         entries = stage(_entries_with_partners(sets, limit))
-        kept = sets.join(_later_matches(entries, sets, lines, limit, stage), "set_id", "left_anti")
-        kept = checkpoint(kept.groupBy(KEY).agg(F.collect_list("line_no").alias("kept")))
+        kept = sets.join(_later_matches(entries, sets, texts, limit, stage), "set_id", "left_anti")
+        # A document's sets are scattered, so listing them before the shuffle would merge nothing.
+        kept = kept.repartition(*KEY).groupBy(KEY).agg(F.collect_list("line_no").alias("kept"))
+        kept = checkpoint(kept)
     return with_facts(docs, kept, key, lambda found: _with_only(found["kept"]))
 
 
@@ -78,34 +81,35 @@ def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" " + _OTHER_SPACES)) == ""
 
 
-def _lines(docs: DataFrame, key: list[Column]) -> DataFrame:
-    """Every ``line`` that isn't blank, with its ``PLACE``."""
-    # The key comes first, or it would be computed from the whole text again for every line.
-    texts = docs.select(*key, "text")
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(~_is_blank(F.col("line")))
+def _lines(texts: DataFrame) -> DataFrame:
+    """Every ``line`` that isn't blank, with its ``PLACE`` and only spaces between its tokens."""
+    text, other_space = F.col("text"), f"[{_OTHER_SPACES}]"
+    spaced = F.when(text.rlike(other_space), F.regexp_replace(text, other_space, " "))
+    parts = F.split(spaced.otherwise(text), "\n")
+    lines = texts.select(*KEY, F.posexplode(parts).alias("line_no", "line"))
+    return lines.where(F.ltrim("line") != "")
 
 
-def _tidied(lines: DataFrame) -> DataFrame:
-    """The lines with single spaces between their tokens."""
-    line = F.col("line")
-    is_untidy = reduce(or_, map(line.contains, [*_OTHER_SPACES, "  "]))
-    tidy = F.when(is_untidy, F.regexp_replace(line, f"[ {_OTHER_SPACES}]+", " ")).otherwise(line)
-    return lines.withColumn("line", F.trim(tidy))
+def _tokens(line: Column | str) -> Column:
+    return F.array_remove(F.split(line, " "), "")
 
 
-def _tokens(line: Column) -> Column:
-    return F.split(line, " ")
+def _slot(token_hash: Column | str) -> Column:
+    return F.shiftrightunsigned(token_hash, 64 - SLOT_BITS)
 
 
-def _slot(token: Column) -> Column:
-    return F.shiftrightunsigned(F.hash(token), 32 - SLOT_BITS)
+def _first_of_each_set(lines: DataFrame) -> DataFrame:
+    """The token ``hashes`` of every distinct set, and the place of its first line."""
+    hashes = F.transform(_tokens("line"), lambda token: F.xxhash64(token))
+    hashed = lines.select(*PLACE, F.sort_array(F.array_distinct(hashes)).alias("hashes"))
+    copies = hashed.groupBy(F.xxhash64("hashes"), F.hash("hashes"), F.size("hashes"))
+    return copies.agg(F.min(F.struct(*PLACE, "hashes")).alias("first")).select("first.*")
 
 
-def _rarity(lines: DataFrame) -> DataFrame:
+def _rarity(sets: DataFrame) -> DataFrame:
     """One row: the ``levels`` of all slots, and ``cuts`` that share tokens out among bitmaps."""
-    tokens = _tidied(lines).select(F.explode(_tokens(F.col("line"))).alias("token"))
-    counts = tokens.groupBy(_slot(F.col("token")).alias("slot")).count()
+    tokens = sets.select(F.explode("hashes").alias("token"))
+    counts = tokens.groupBy(_slot("token").cast("int").alias("slot")).count()
     level = (2 * F.log2("count")).cast("int")
     cell = F.when(F.col("count") >= 4, F.col("slot") * 128 + level)
     shares = [0.8 * part / len(BITMAPS) for part in range(1, len(BITMAPS))]
@@ -113,33 +117,39 @@ def _rarity(lines: DataFrame) -> DataFrame:
         F.sort_array(F.array_append(F.collect_list(cell), 128 << SLOT_BITS)).alias("cells"),
         F.percentile(level, shares, F.col("count")).alias("cuts"),
     )
-    return listed.selectExpr(
+    levels = F.expr(
         """flatten(transform(cells, (cell, i) -> array_append(
              array_repeat(0Y, int(cell DIV 128 - coalesce(get(cells, i - 1) DIV 128, -1) - 1)),
-             tinyint(cell % 128)))) AS levels""",
-        "cuts",
+             tinyint(cell % 128))))"""
+    )
+    cuts = (
+        F.shiftleft(F.coalesce(F.col("cuts")[at].cast("long"), F.lit(0)), HASH_BITS) + at
+        for at in range(len(shares))
     )
+    return listed.select(levels.alias("levels"), F.array(*cuts).alias("cuts"))
 
 
-def _first_of_each_set(lines: DataFrame, rarity: DataFrame, limit: Fraction) -> DataFrame:
-    """Every distinct token set with its size, bitmaps, prefix and the place of its first line."""
-    levels = rarity.select("cuts").first()[0] or [0] * (len(BITMAPS) - 1)
-    cuts = [F.lit((int(level) << HASH_BITS) + at).cast("long") for at, level in enumerate(levels)]
+def _described(sets: DataFrame, limit: Fraction) -> DataFrame:
+    """Every set's ``set_id``, size, bitmaps, place and prefix.
+
+    The counts are a subquery, so they read the same shuffle of the sets, and texts are split once.
+    """
+    rarity = _rarity(sets)
+    cuts = [_never_null(rarity.select("cuts").scalar()[at]) for at in range(len(BITMAPS) - 1)]
 
     def code(token: Column) -> Column:
-        token_hash = F.shiftrightunsigned(F.xxhash64(token), 64 - HASH_BITS)
         level = F.coalesce(F.col("levels")[_slot(token)], F.lit(0).cast("long"))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(token_hash)
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(token, 64 - HASH_BITS))
 
     def flip(bits: Column, token: Column) -> Column:
         place = token.bitwiseAND(63).cast("int")
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
     # Sorting the cuts in among the codes shows where each bitmap's share of the tokens ends.
-    codes = F.transform(_tokens(F.col("line")), code)
-    ordered = _tidied(lines).withColumn("levels", rarity.select("levels").scalar()).select(
-        *PLACE, F.sort_array(F.concat(F.array_distinct(codes), F.array(cuts))).alias("codes")
-    )
+    codes = F.sort_array(F.concat(F.transform("hashes", code), F.array(cuts)))
+    # Added alone and used once, the levels are inlined rather than copied into every row.
+    ranked = sets.withColumn("levels", rarity.select("levels").scalar())
+    ordered = ranked.select(*PLACE, codes.alias("codes"))
     edges = [F.lit(0), *(F.array_position("codes", cut) for cut in cuts), F.size("codes") + 1]
     parts = (F.slice("codes", after + 1, before - after - 1) for after, before in pairwise(edges))
     # Spark interprets a lambda's input too, so the shares are cut in a projection of their own.
@@ -148,12 +158,13 @@ def _first_of_each_set(lines: DataFrame, rarity: DataFrame, limit: Fraction) ->
     size = sum(map(F.size, SHARES)).cast("long")
     prefix_size = size - _least_overlap(size, limit) + _witnesses(size, limit)
     prefix = F.slice(F.concat(*SHARES), 1, prefix_size.cast("int"))
-    described = shares.select(
-        F.xxhash64(*SHARES), size, *bitmaps, F.struct(*PLACE, prefix.alias("prefix"))
-    ).toDF("set_hash", "size", *BITMAPS, "line")
-    firsts = described.groupBy("set_hash", "size", *BITMAPS).agg(F.min("line").alias("line"))
-    set_id = F.monotonically_increasing_id().alias("set_id")
-    return firsts.select(set_id, "size", *BITMAPS, "line.*")
+    described = shares.select(F.monotonically_increasing_id(), size, *bitmaps, *PLACE, prefix)
+    return described.toDF("set_id", "size", *BITMAPS, *PLACE, "prefix")
+
+
+def _never_null(number: Column | str) -> Column:
+    """A number that is always there, in a form for which Spark generates no tests for null."""
+    return F.coalesce(number, F.lit(0))
 
 
 def _least_overlap(size: Column, limit: Fraction) -> Column:
@@ -170,9 +181,11 @@ def _may_match(limit: Fraction) -> Column:
     """The prefix, positional, length and bitmap filters between entries ``a`` and ``b``."""
     shared, whole = limit.numerator, limit.denominator
     differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in BITMAPS)
+    # The bitmaps come first, as they alone reject nearly every pair.
     return F.expr(
-        f"""a.token = b.token AND b.size <= a.largest_match AND a.size <= b.largest_match
-        AND ({differing}) * {whole + shared} <= (a.size + b.size) * {whole - shared}"""
+        f"""a.token = b.token
+        AND ({differing}) * {whole + shared} <= (a.size + b.size) * {whole - shared}
+        AND b.size <= a.largest_match AND a.size <= b.largest_match"""
     )
 
 
@@ -184,6 +197,7 @@ def _entries_with_partners(sets: DataFrame, limit: Fraction) -> DataFrame:
     room = F.least(size, size - F.col("pos") + _witnesses(size, limit) - 1)
     largest = room - size + F.call_function("div", room * limit.denominator, F.lit(limit.numerator))
     entries = entries.withColumn("largest_match", largest).drop("pos")
+    entries = entries.withColumns({name: _never_null(name) for name in entries.columns})
     is_crowded = F.col("token") >= CROWDED_LEVEL << HASH_BITS
     quiet = entries.where(~is_crowded)
     has_partner = _may_match(limit) & F.expr("a.set_id != b.set_id")
@@ -192,7 +206,7 @@ def _entries_with_partners(sets: DataFrame, limit: Fraction) -> DataFrame:
 
 
 def _later_matches(
-    entries: DataFrame, sets: DataFrame, lines: DataFrame, limit: Fraction, stage: Materializer
+    entries: DataFrame, sets: DataFrame, texts: DataFrame, limit: Fraction, stage: Materializer
 ) -> DataFrame:
     """The ``set_id`` of every set that matches an earlier one.
 
@@ -200,16 +214,17 @@ def _later_matches(
     and only unsettled lines meet the next wave. A large group of near copies is settled by the
     first few of them, and never yields all its pairs.
     """
-    places = _waves(entries).join(sets.select("set_id", *PLACE), "set_id")
-    texts = stage(_tidied(lines.join(lookup_table(places), PLACE)))
-    placed = texts.select("set_id", "wave", F.struct(*PLACE).alias("place"))
+    places = sets.select("set_id", *PLACE).join(lookup_table(_waves(entries)), "set_id")
+    places = lookup_table(places)
+    lines = stage(_lines(texts.join(places, KEY, "left_semi")).join(places, PLACE))
+    placed = places.select("set_id", "wave", F.struct(*PLACE).alias("place"))
     entries = stage(entries.join(placed, "set_id"))
     settled = entries.select("set_id").limit(0)
-    for (wave,) in sorted(texts.select("wave").distinct().collect()):
-        unsettled = entries.join(settled, "set_id", "left_anti")
+    for (wave,) in sorted(lines.select("wave").distinct().collect()):
+        unsettled = entries.join(broadcast_if_small(settled), "set_id", "left_anti")
         pairs = _candidates(unsettled, entries.where(F.col("wave") == wave), limit)
-        settled = settled.union(stage(_verified(pairs, texts, limit).select("set_id").distinct()))
-    return settled
+        settled = settled.union(stage(_verified(pairs, lines, limit).distinct()))
+    return broadcast_if_small(settled)
 
 
 def _waves(entries: DataFrame) -> DataFrame:
@@ -257,13 +272,13 @@ def _candidates(later: DataFrame, earlier: DataFrame, limit: Fraction) -> DataFr
     return pairs.where("count >= needed").select("set_id", "other_id", "sizes")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, limit: Fraction) -> DataFrame:
-    texts = texts.select("set_id", "line")
-    both = pairs.join(texts, "set_id").join(texts.toDF("other_id", "other_line"), "other_id")
-    mine, theirs = _tokens(F.col("line")), _tokens(F.col("other_line"))
-    shared = F.size(F.array_intersect(mine, theirs)).cast("long")
+def _verified(pairs: DataFrame, lines: DataFrame, limit: Fraction) -> DataFrame:
+    """The later ``set_id`` of each pair whose tokens, as written, match."""
+    both = pairs.join(lines.alias("a"), "set_id").alias("a")
+    both = both.join(lines.alias("b"), F.expr("other_id = b.set_id"))
+    shared = F.size(F.array_intersect(_tokens("a.line"), _tokens("b.line"))).cast("long")
     needed = F.col("sizes") * limit.numerator
-    return both.where(shared * (limit.numerator + limit.denominator) >= needed)
+    return both.where(shared * (limit.numerator + limit.denominator) >= needed).select("a.set_id")
 
 
 def _with_only(kept: Column) -> Column:

@@ -54,6 +54,16 @@ def test_the_lines_of_a_crowded_token_meet_once_and_in_small_blocks(spark, monke
     assert pairs.count() == pairs.distinct().count() == 600 * 300 + 10 * 5
 
 
+def test_one_pass_over_the_texts_both_counts_and_orders_their_tokens(spark):
+    texts = ["a b c d e\nx y", "  e\x0bd\x0cc  b a f \n \t", "y x\nx\u00a0y"]
+    reads = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize(enumerate(texts), 2).map(lambda row: reads.add(1) or row)
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [row["text"] for row in sorted(found)] == brute_force(texts, 80)
+    # The other two passes fetch the candidate lines and rebuild the texts.
+    assert reads.value == 3 * len(texts)
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"t{number}" for number in range(30_000))
     many_lines = "\n".join(f"n{number % 9_000}" for number in range(10_000))
