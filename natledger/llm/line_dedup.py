@@ -107,7 +107,7 @@ def _first_of_each_set(lines: DataFrame) -> DataFrame:
 
 
 def _rarity(sets: DataFrame) -> DataFrame:
-    """One row: the ``levels`` of all slots, and ``cuts`` that share tokens out among bitmaps."""
+    """One array: the levels of all slots, and then those that share tokens out among bitmaps."""
     tokens = sets.select(F.explode("hashes").alias("token"))
     counts = tokens.groupBy(_slot("token").cast("int").alias("slot")).count()
     level = (2 * F.log2("count")).cast("int")
@@ -122,20 +122,18 @@ def _rarity(sets: DataFrame) -> DataFrame:
              array_repeat(0Y, int(cell DIV 128 - coalesce(get(cells, i - 1) DIV 128, -1) - 1)),
              tinyint(cell % 128))))"""
     )
-    cuts = (
-        F.shiftleft(F.coalesce(F.col("cuts")[at].cast("long"), F.lit(0)), HASH_BITS) + at
-        for at in range(len(shares))
-    )
-    return listed.select(levels.alias("levels"), F.array(*cuts).alias("cuts"))
+    cuts = (_never_null(F.col("cuts")[at]).cast("tinyint") for at in range(len(shares)))
+    return listed.select(F.concat(levels, F.array(*cuts)))
 
 
 def _described(sets: DataFrame, limit: Fraction) -> DataFrame:
     """Every set's ``set_id``, size, bitmaps, place and prefix.
 
     The counts are a subquery, so they read the same shuffle of the sets, and texts are split once.
+    Every mention of it puts a copy of all levels in the task, so the cuts are read into a column.
     """
-    rarity = _rarity(sets)
-    cuts = [_never_null(rarity.select("cuts").scalar()[at]) for at in range(len(BITMAPS) - 1)]
+    rarity, n_cuts = _rarity(sets), len(BITMAPS) - 1
+    cuts = [F.shiftleft(F.col("cuts")[at].cast("long"), HASH_BITS) + at for at in range(n_cuts)]
 
     def code(token: Column) -> Column:
         level = F.coalesce(F.col("levels")[_slot(token)], F.lit(0).cast("long"))
@@ -145,11 +143,12 @@ def _described(sets: DataFrame, limit: Fraction) -> DataFrame:
         place = token.bitwiseAND(63).cast("int")
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
-    # Sorting the cuts in among the codes shows where each bitmap's share of the tokens ends.
-    codes = F.sort_array(F.concat(F.transform("hashes", code), F.array(cuts)))
     # Added alone and used once, the levels are inlined rather than copied into every row.
-    ranked = sets.withColumn("levels", rarity.select("levels").scalar())
-    ordered = ranked.select(*PLACE, codes.alias("codes"))
+    ranked = sets.withColumn("levels", rarity.scalar())
+    cut_levels = F.slice(rarity.scalar(), -n_cuts, n_cuts).alias("cuts")
+    coded = ranked.select(*PLACE, cut_levels, F.transform("hashes", code).alias("codes"))
+    # Sorting the cuts in among the codes shows where each bitmap's share of the tokens ends.
+    ordered = coded.withColumn("codes", F.sort_array(F.concat("codes", F.array(cuts))))
     edges = [F.lit(0), *(F.array_position("codes", cut) for cut in cuts), F.size("codes") + 1]
     parts = (F.slice("codes", after + 1, before - after - 1) for after, before in pairwise(edges))
     # Spark interprets a lambda's input too, so the shares are cut in a projection of their own.

@@ -8,11 +8,12 @@ misses of the expected token totals, by accelerated projected gradient descent o
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from natledger.llm.frames import (
     workspace,
 )
 from natledger.operators.joins import BROADCAST_LIMIT_BYTES, broadcast_if_small
-from natledger.session import Materializer, checkpoint
+from natledger.session import Materializer, checkpoint, observed
 
 # The descent ends once all totals are within this share of the mix, or no longer move. The
 # sources' misses are added up, since among many sources each one alone is below any such share.
@@ -37,6 +38,10 @@ TOLERANCE = 1e-3
 STALLED_STEPS = 5
 # It then falls by at most so many times that miss, as a nearly flat slope would overshoot.
 MAX_CUT_IN_MISSES = 3
+# The sources travel with the tasks if their names and all their steps take at most so many bytes.
+FEW_SOURCES_BYTES = 1024 * 1024
+
+_MEMBERSHIP = ["member.n_tokens", "member.chances"]
 
 
 @dataclass(frozen=True)
@@ -108,36 +113,147 @@ def mix(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe) -> DataFr
 
 @dataclass(frozen=True)
 class _Descent:
-    """The steps so far: those of the domains here, and each source's in its row of ``sources``.
+    """The steps of the domains so far.
 
-    A document's rate follows from the steps and its own memberships. Tasks replay them, so no table
-    of rates is rewritten between steps, and a lost task loses nothing.
+    A document's rate follows from these, those of its source and its own memberships. Tasks replay
+    them, so no table of rates is rewritten between steps, and a lost task loses nothing.
     """
 
     n_domains: int
     max_rate: float
-    sources: DataFrame
-    join_hint: str
     steps: tuple[np.ndarray, ...] = ()
 
-    def rated(self, rows: DataFrame) -> DataFrame:
+    def matrix(self, chances: pa.Array) -> np.ndarray:
+        return chances.flatten().to_numpy().reshape(len(chances), self.n_domains)
+
+    def rates(
+        self, tokens: pa.Array, chances: pa.Array, first_rates: np.ndarray, own_steps: Iterable
+    ) -> np.ndarray:
+        rates = ahead = first_rates
+        chances = self.matrix(chances)
+        for number, (step, own_step) in enumerate(zip(self.steps, own_steps, strict=True)):
+            moved = (ahead - chances @ step - own_step).clip(0, self.max_rate)
+            rates, ahead = moved, _with_momentum(moved, rates, number)
+        return np.where(tokens.to_numpy() > 0, rates, 0)
+
+
+@dataclass(frozen=True)
+class _ManySources:
+    """Each source's steps and totals in a ``table`` of any length, which every step writes anew."""
+
+    table: DataFrame
+    join_hint: str
+    stage: Materializer
+
+    def rated(self, rows: DataFrame, descent: _Descent) -> DataFrame:
         """Add each row's ``rate``, from the ``first_rate`` and the ``steps`` of its source."""
-        n_domains, max_rate, steps = self.n_domains, self.max_rate, self.steps
 
-        def replay(members: pa.StructArray) -> pa.Array:
-            tokens, chances, first_rates, own_steps = members.flatten()
-            chances = chances.flatten().to_numpy().reshape(len(members), n_domains)
-            own_steps = own_steps.flatten().to_numpy().reshape(len(members), len(steps))
-            rates = ahead = first_rates.to_numpy()
-            for number, step in enumerate(steps):
-                moved = (ahead - chances @ step - own_steps[:, number]).clip(0, max_rate)
-                rates, ahead = moved, _with_momentum(moved, rates, number)
-            return pa.array(np.where(tokens.to_numpy() > 0, rates, 0))
+        def replay(tokens: pa.Array, chances: pa.Array, first_rates: pa.Array, steps: pa.Array):
+            own_steps = steps.flatten().to_numpy().reshape(len(steps), len(descent.steps))
+            return descent.rates(tokens, chances, first_rates.to_numpy(), own_steps.T)
 
-        own = self.sources.select("source", "first_rate", "steps").hint(self.join_hint)
-        course = F.struct("member.n_tokens", "member.chances", "first_rate", "steps")
-        rate = over_batches(lambda arrays: map(replay, arrays), "course", "double").alias("rate")
-        return rows.join(own, "source").withColumn("course", course).select(*rows.columns, rate)
+        own = self.table.select("source", "first_rate", "steps").hint(self.join_hint)
+        rated = _with_rate(rows.join(own, "source"), replay, "first_rate", "steps")
+        return rated.select(*rows.columns, "rate")
+
+    def missed(self, wanted: float) -> float:
+        """By how many tokens in all the sources miss their shares of ``wanted``."""
+        return self.table.agg(F.sum(F.abs(F.col("total") - wanted * F.col("share")))).first()[0]
+
+    def stepped(self, rows: DataFrame, descent: _Descent, wanted: float) -> tuple:
+        """The sources after the descent's last step, the domains' tokens, and ``_progress``."""
+        share, length, total, before, ahead = map(
+            F.col, ("share", "step_length", "total", "before", "ahead")
+        )
+        steps = F.array_append("steps", length * (ahead - wanted * share))
+        table = self.table.withColumns({"steps": steps, "before": total}).drop("total", "by_domain")
+        sums = _by_source(replace(self, table=table).rated(rows, descent), descent.n_domains)
+        by_domain = _sums("by_domain", descent.n_domains)
+        progress = map(F.sum, _progress(wanted, share, length, total, before, ahead, F.abs))
+        table, by_domain, *progress = observed(
+            sums.join(table, "source"), by_domain, *progress, materialize=self.stage
+        )
+        table = table.withColumn("ahead", _with_momentum(total, before, len(descent.steps) - 1))
+        return replace(self, table=table), np.array(by_domain, float), *progress
+
+
+@dataclass(frozen=True)
+class _FewSources:
+    """Like ``_ManySources``, but in arrays, so a step is one scan with no join, shuffle or write.
+
+    Spark holds on to the plans and broadcasts of past queries, and a descent runs dozens of steps.
+    """
+
+    names: pa.Array
+    first_rate: np.ndarray
+    share: np.ndarray
+    step_length: np.ndarray
+    total: np.ndarray
+    ahead: np.ndarray
+    steps: tuple[np.ndarray, ...] = ()
+
+    @classmethod
+    def of(cls, table: DataFrame) -> _FewSources:
+        table = table.select("source", "first_rate", "share", "step_length", "total", "ahead")
+        names, *figures = table.toArrow().sort_by("source").columns
+        return cls(names.combine_chunks(), *(column.to_numpy() for column in figures))
+
+    def rated(self, rows: DataFrame, descent: _Descent) -> DataFrame:
+        return _with_rate(rows, lambda *columns: self._replay(descent, *columns)[1], "source")
+
+    def missed(self, wanted: float) -> float:
+        return np.abs(self.total - wanted * self.share).sum()
+
+    def stepped(self, rows: DataFrame, descent: _Descent, wanted: float) -> tuple:
+        share, length, before, ahead = self.share, self.step_length, self.total, self.ahead
+        moved = replace(self, steps=(*self.steps, length * (ahead - wanted * share)))
+        by_domain, total = np.split(moved._expected(rows, descent), [descent.n_domains])
+        progress = map(np.sum, _progress(wanted, share, length, total, before, ahead, np.abs))
+        ahead = _with_momentum(total, before, len(self.steps))
+        return replace(moved, total=total, ahead=ahead), by_domain, *progress
+
+    def _replay(
+        self, descent: _Descent, tokens: pa.Array, chances: pa.Array, names: pa.Array
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's place among the sources, and its rate."""
+        places = pc.index_in(names, self.names).to_numpy()
+        own_steps = (step[places] for step in self.steps)
+        return places, descent.rates(tokens, chances, self.first_rate[places], own_steps)
+
+    def _expected(self, rows: DataFrame, descent: _Descent) -> np.ndarray:
+        """The expected tokens of every domain and then of every source. Each core sends one sum."""
+        width = descent.n_domains + len(self.names)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(width)
+            for tokens, chances, names in (batch.columns for batch in batches):
+                places, rates = self._replay(descent, tokens, chances, names)
+                expected = rates * tokens.to_numpy()
+                by_source = np.bincount(places, expected, len(self.names))
+                sums += np.concatenate([expected @ descent.matrix(chances), by_source])
+            yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        parts = rows.select(*_MEMBERSHIP, "source").coalesce(cores)
+        parts = parts.mapInArrow(add_up, "sums binary").collect()
+        return sum((np.frombuffer(part.sums) for part in parts), np.zeros(width))
+
+
+def _with_rate(rows: DataFrame, replay: Callable[..., np.ndarray], *columns: str) -> DataFrame:
+    """Add the ``rate`` that ``replay`` makes of the arrays of tokens, chances and ``columns``."""
+
+    def rates(courses: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+        return (pa.array(replay(*course.flatten())) for course in courses)
+
+    packed = rows.withColumn("course", F.struct(*_MEMBERSHIP, *columns))
+    return packed.select(*rows.columns, over_batches(rates, "course", "double").alias("rate"))
+
+
+def _progress(wanted: float, share, step_length, total, before, ahead, absolute: Callable) -> tuple:
+    """Each source's part, as arrays or columns, in the loss, its slope, the miss and two moves."""
+    lack = wanted * share - total
+    gaps = lack, total - before, total - ahead
+    return step_length * lack**2, step_length * lack * share, *map(absolute, gaps)
 
 
 def _with_momentum(
@@ -156,9 +272,9 @@ def _drawn(
         rows = docs.select(*key, _source_key(), classifier.memberships().alias("member"))
         rows = rows.join(named, F.col("source") == F.col("named"), "left")
         rows = stage(rows.select(*KEY, F.coalesce("named", F.lit("")).alias("source"), "member"))
-        descent = _descend(rows, domain_weights, weights, recipe, stage)
+        descent, sources = _descend(rows, domain_weights, weights, recipe, stage)
         domains = F.lit(list(classifier.domains)).cast("array<string>")
-        rated = descent.rated(rows.dropDuplicates(KEY)).select(
+        rated = sources.rated(rows.dropDuplicates(KEY), descent).select(
             *KEY,
             "member.n_tokens",
             F.map_from_arrays(domains, "member.chances").alias("posteriors"),
@@ -210,11 +326,11 @@ def _descend(
     source_weights: DataFrame,
     recipe: Recipe,
     stage: Materializer,
-) -> _Descent:
+) -> tuple[_Descent, _FewSources | _ManySources]:
     """Minimise the sum of each target's squared miss over the tokens that it can draw on.
 
     Measured by tokens, that sum curves by at most the number of kinds of targets, which gives a
-    safe step length without a search. Only sums over all sources are collected.
+    safe step length without a search. Of many sources, only sums over all of them are collected.
     """
     n_domains, total, supply = len(domain_weights), F.col("total"), F.col("available")
     sources = _by_source(rows.withColumn("rate", F.lit(1.0)), n_domains)
@@ -249,33 +365,27 @@ def _descend(
     sources = sources.withColumns(
         {
             "first_rate": first_rate,
+            "share": share,
+            "step_length": step_length,
             "steps": F.array().cast("array<double>"),
             "total": first_rate * supply,
             "ahead": first_rate * supply,
             "by_domain": F.transform("by_domain", lambda own: first_rate * own),
         }
     )
-    join_hint = "broadcast" if n_bytes <= BROADCAST_LIMIT_BYTES else "merge"
-    descent = _Descent(n_domains, recipe.max_rate, sources, join_hint)
     totals, missed = _summary(sources, n_domains, F.sum(F.abs(total - wanted * share)))
-    ahead = totals
+    if n_bytes <= FEW_SOURCES_BYTES:
+        sources = _FewSources.of(sources)
+    else:
+        join_hint = "broadcast" if n_bytes <= BROADCAST_LIMIT_BYTES else "merge"
+        sources = _ManySources(sources, join_hint, stage)
+    descent, ahead = _Descent(n_domains, recipe.max_rate), totals
     for number in range(recipe.max_steps):
         misses = [sources_bind * missed, *domains_bind * np.abs(totals - wanted * shares)]
         if max(misses) <= TOLERANCE * wanted:
             break
-        own_steps = F.array_append("steps", step_length * (F.col("ahead") - wanted * share))
-        sources = descent.sources.withColumn("steps", own_steps)
-        steps = (*descent.steps, step_lengths * (ahead - wanted * shares))
-        descent = replace(descent, sources=sources, steps=steps)
-        sources = sources.withColumn("before", total).drop("total", "by_domain")
-        sources = stage(_by_source(descent.rated(rows), n_domains).join(sources, "source"))
-        own_ahead = _with_momentum(total, F.col("before"), number)
-        descent = replace(descent, sources=sources.withColumn("ahead", own_ahead))
-
-        gaps = (total - other for other in (wanted * share, F.col("before"), F.col("ahead")))
-        own_lack = wanted * share - total
-        terms = step_length * own_lack**2, step_length * own_lack * share, *map(F.abs, gaps)
-        moved, loss, slope, missed, *moves = _summary(sources, n_domains, *map(F.sum, terms))
+        descent = replace(descent, steps=(*descent.steps, step_lengths * (ahead - wanted * shares)))
+        sources, moved, loss, slope, missed, *moves = sources.stepped(rows, descent, wanted)
         lack = domains_bind * (wanted * shares - moved)
         loss, slope = loss + step_lengths @ lack**2, slope + step_lengths @ (lack * shares)
         miss = max([sources_bind * missed, *np.abs(lack)])
@@ -285,14 +395,14 @@ def _descend(
             # Half a Newton step on the size nears that point from above.
             cut = float(min(loss / slope / 2, MAX_CUT_IN_MISSES * miss))
             wanted = max(wanted - cut, least)
-            missed = sources.agg(F.sum(F.abs(total - wanted * share))).first()[0]
+            missed = sources.missed(wanted)
         elif move < TOLERANCE * wanted / 20:
             break
         totals, ahead = moved, _with_momentum(moved, totals, number)
     else:
         if miss > TOLERANCE * wanted:
             warnings.warn(f"after {number + 1} steps a target is missed by {miss / wanted:.2%}")
-    return descent
+    return descent, sources
 
 
 def _limited_to_supply(sources: DataFrame, scarce: float) -> DataFrame:

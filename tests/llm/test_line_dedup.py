@@ -1,8 +1,9 @@
 import random
+from fractions import Fraction
 
 import pytest
 
-from natledger.llm.line_dedup import _in_blocks, dedup_lines
+from natledger.llm.line_dedup import PLACE, _described, _in_blocks, dedup_lines
 from tests.llm.corpus import (
     BLANK_TEXTS,
     assert_runs_no_python,
@@ -64,6 +65,16 @@ def test_one_pass_over_the_texts_both_counts_and_orders_their_tokens(spark):
     assert reads.value == 3 * len(texts)
 
 
+def test_the_table_of_levels_is_copied_neither_for_every_cut_nor_into_rows(spark):
+    places = (f"id AS {name}" for name in PLACE)
+    sets = spark.range(50).selectExpr(*places, "array(xxhash64(id), xxhash64(-1)) AS hashes")
+    described = _described(sets, Fraction(4, 5))
+    plan = described._jdf.queryExecution().optimizedPlan()
+    assert plan.subqueriesAll().size() <= 2
+    assert " AS levels#" not in plan.toString()
+    assert [row.size for row in described.collect()] == [2] * 50
+
+
 def test_odd_rows(spark):
     long_line = " ".join(f"t{number}" for number in range(30_000))
     many_lines = "\n".join(f"n{number % 9_000}" for number in range(10_000))

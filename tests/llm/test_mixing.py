@@ -1,6 +1,7 @@
 from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -143,3 +144,28 @@ def test_the_rates_solve_the_bounded_least_squares_or_say_that_they_do_not_yet(s
     assert found == pytest.approx(grid[losses.argmin()], abs=0.02)
     with pytest.warns(UserWarning, match="after 1 steps"):
         rated(spark, parts, replace(recipe, max_steps=1))
+
+
+def test_a_step_over_few_sources_is_a_single_job(spark):
+    context, parts = spark.sparkContext, [("x", 500, 0.9), ("y", 300, 0.5), (None, 200, 0.1)]
+    recipe = Recipe({"aa": 1, "bb": 3}, {"x": 1, "y": 1, None: 1}, size=0.5, max_rate=1)
+
+    def jobs_for(steps: int) -> int:
+        context.setJobGroup(group := uuid4().hex, "")
+        with pytest.warns(UserWarning, match=f"after {steps} steps"):
+            rated(spark, parts, replace(recipe, max_steps=steps))
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(4) - jobs_for(1) == 3
+
+
+@pytest.mark.parametrize("domains", [{"aa": 3, "bb": 1}, {}])
+def test_few_and_many_sources_get_the_same_rates(spark, monkeypatch, domains):
+    parts = [("x", 900, 0.9), ("x", 100, 0.0), ("", 300, 0.6), (None, 700, 0.1), ("z", 0, 0.5)]
+    recipe = Recipe(domains, {"x": 3, "": 1, None: 1, "z": 1}, size=None, max_rate=1, min_size=0.7)
+    few = rated(spark, parts, recipe)
+    monkeypatch.setattr("natledger.llm.mixing.FEW_SOURCES_BYTES", 0)
+    many = rated(spark, parts, recipe)
+    assert [row.rate for row in few] == pytest.approx([row.rate for row in many], abs=1e-9)
+    assert [row.copies for row in few] == [row.copies for row in many]
